@@ -1,0 +1,17 @@
+"""List paths on whatever file system Spark reads from."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """``path`` with its wildcard characters escaped, so that Spark takes it as it is."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, sorted. A missing folder has none."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
+    matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return sorted(status.getPath().toString() for status in matches or [])

@@ -1,0 +1,102 @@
+"""A Parquet table that resumable and streaming jobs can add to safely.
+
+Each load goes to a new numbered folder and counts only once Spark has marked that folder complete. Nothing is
+ever rewritten or deleted, so a job can stop at any point without losing or doubling a row, and the cost of a
+write follows the size of the load, not of the table. A table has one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Sequence
+from itertools import takewhile
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from lapforge.operators.dedup import keep_last
+from lapforge.operators.joins import KeySet
+from lapforge.sources.files import find_paths, literal_path
+
+_SNAPSHOT = "@snapshot"
+
+
+class _Load(NamedTuple):
+    number: int
+    label: str
+    folder: str
+
+
+class StoredTable:
+    """The table at ``path``. With ``keys`` a row replaces the earlier row of its key; without, rows add up."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = keys
+
+    def is_new(self) -> bool:
+        """Whether no load is complete yet."""
+        return not self._loads()
+
+    def has(self, label: str) -> bool:
+        """Whether the load with this label is complete."""
+        return any(load.label == label for load in self._loads())
+
+    def add(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store ``rows`` whole or not at all. A load of a keyed table has one row per key.
+
+        A load with a ``label``, made of letters, digits, ``_`` and ``-``, is stored only once.
+        """
+        if label is None:
+            self._write(rows, "")
+        elif not re.fullmatch(r"[\w-]+", label, re.ASCII):
+            raise ValueError(f"{label!r} cannot be the label of a load")
+        elif not self.has(label):
+            self._write(rows, label)
+
+    def read(self, only: KeySet | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or those that were current just ``before`` the load with that label.
+
+        ``only`` narrows the rows before anything is shuffled. In a keyed table it must consist of key columns.
+        """
+        loads = list(takewhile(lambda load: load.label != before, self._loads()))
+        since = max((load.number for load in loads if load.label == _SNAPSHOT), default=0)
+        loads = [load for load in loads if load.number >= since]
+        rows = self._scan(loads)
+        if only is not None:
+            rows = only.narrow(rows)
+        if self.keys and len(loads) > 1:
+            rows = keep_last(rows, self.keys, ["_load"])
+        return rows.drop("_load")
+
+    def read_load(self, label: str) -> DataFrame:
+        """The rows of one load."""
+        return self._scan([load for load in self._loads() if load.label == label]).drop("_load")
+
+    def compact(self) -> None:
+        """Store the current rows as a snapshot, after which reading skips all earlier loads."""
+        self._write(self.read(), _SNAPSHOT)
+
+    def _scan(self, loads: list[_Load]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_load", IntegerType())])
+        if not loads:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(literal_path(load.folder) for load in loads))
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        number = max((load.number for load in self._loads()), default=0) + 1
+        (
+            rows.selectExpr(*self.schema.names, f"{number} AS _load")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex}")
+        )
+
+    def _loads(self) -> list[_Load]:
+        loads = []
+        for marker in find_paths(self.spark, self.path, "*.*.*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            number, label, _ = folder.rsplit("/", 1)[1].split(".")
+            loads.append(_Load(int(number), label, folder))
+        return loads
