@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapforge.runtime import materialize
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_FIELD = 12
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,25 +45,27 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self._keys = materialize(keys.distinct())
+        names = keys.columns
+        row_bytes = f"{_BYTES_PER_FIELD * len(names)} + octet_length(concat_ws('', {', '.join(names)}))"
         self._bytes, *self._ranges = self._keys.selectExpr(
-            "coalesce(sum(octet_length(to_json(struct(*)))), 0)",
-            *(f"if(count({name}) = count(*), array(min({name}), max({name})), NULL)" for name in self._ranged()),
+            f"coalesce(sum({row_bytes}), 0)",
+            *(f"if(count({name}) = count(*), array(string(min({name})), string(max({name}))), NULL)" for name in names),
         ).first()
 
-    def _ranged(self) -> list[str]:
-        return [name for name, data_type in self._keys.dtypes if data_type in ("int", "bigint", "string")]
-
     def is_empty(self) -> bool:
         """Whether there are no keys."""
         return self._bytes == 0
 
     def narrow(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that have one of the keys. Null matches null."""
-        for name, bounds in zip(self._ranged(), self._ranges):
+        for (name, data_type), bounds in zip(self._keys.dtypes, self._ranges):
             if bounds:
-                df = df.where(F.col(name).between(*bounds))
+                df = df.where(F.col(name).between(*(F.lit(bound).cast(data_type) for bound in bounds)))
         keys = F.broadcast(self._keys) if self._bytes <= MAX_BROADCAST_BYTES else self._keys
-        return join_with_null_keys(df, keys, self._keys.columns, "left_semi")
+        # A column has a range only if it has no nulls, and then plain equality is enough and cheaper.
+        if all(self._ranges):
+            return df.join(keys, keys.columns, "left_semi").selectExpr(*df.columns)
+        return join_with_null_keys(df, keys, keys.columns, "left_semi")
 
 
 def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -90,6 +90,11 @@ def least_before(value: Column | str) -> Measure:
     return Measure(lambda window: F.min(value).over(before_here(window)), lambda _: F.min(value), F.min, F.least)
 
 
+def greatest_before(value: Column | str) -> Measure:
+    """The greatest value among the earlier rows."""
+    return Measure(lambda window: F.max(value).over(before_here(window)), lambda _: F.max(value), F.max, F.greatest)
+
+
 def nulls_last(name: str) -> list[Column]:
     """The ordering terms that sort a column ascending with its nulls at the end."""
     return [F.col(name).isNull(), F.col(name)]
@@ -145,24 +150,24 @@ class OrderedScan:
         hashes = sorted({json.loads(cut)["group_hash"] for cut in self.cuts})
         return _group_hash(self.keys).isin(hashes)
 
-    def slice_number(self) -> Column:
-        """A number that is constant within a slice and grows from one slice of a group to the next."""
+    def with_slice(self, df: DataFrame, name: str = "_slice") -> DataFrame:
+        """``df`` with each row's slice: 0 in an uncut group, else a positive number that grows along the order."""
         if not self.cuts:
-            return F.lit(0)
+            return df.withColumn(name, F.lit(0))
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.position_type)))
-        position = F.struct(_group_hash(self.keys), *self.order).cast(self.position_type)
-        halving_steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-        cuts_passed = F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-        )
-        return F.when(self.is_cut(), cuts_passed).otherwise(0)
+        position = F.when(self.is_cut(), F.struct(_group_hash(self.keys), *self.order))
+        df = df.withColumn("_position", position).withColumn(name, F.expr("int(_position IS NOT NULL)"))
+        # A binary search of the cuts, one projection per step, which Spark compiles into straight code.
+        for step in (1 << bit for bit in reversed(range(len(self.cuts).bit_length()))):
+            has_passed = F.col("_position") >= F.get(cuts, F.expr(f"greatest({name} + {step - 2}, 0)"))
+            df = df.withColumn(name, F.col(name) + F.when(has_passed, step).otherwise(0))
+        # The generator keeps the optimizer from pushing a filter through the steps, doubling it at each.
+        return df.drop("_position").withColumn(name, F.explode(F.array(name)))
 
     def apply(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """``df`` with one new column per named measure."""
         # The hash leads the sort key because Spark sorts fastest when the first key tells most rows apart.
-        sliced = df.withColumns({"_group": _group_hash(self.keys), "_slice": self.slice_number()})
+        sliced = self.with_slice(df).withColumn("_group", _group_hash(self.keys))
         window = Window.partitionBy("_group", "_slice", *self.keys).orderBy(*self.order)
         scanned = sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
         if self.cuts:

@@ -10,7 +10,7 @@ from lapforge.functions.values import sum_or_zero, zero_if_tiny
 from lapforge.operators.columns import nan_to_null, quoted
 from lapforge.operators.joins import join_with_null_keys
 from lapforge.operators.ordered import OrderedScan, rank, row_number, running_sum
-from lapforge.runtime import materialize
+from lapforge.runtime import literal_table, materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 NEGLIGIBLE_DENSITY = 1e-12
@@ -117,7 +117,7 @@ def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 30)
     values = df.select(F.col(column).cast("double").alias("value")).na.drop()
     size, low, high, deviation = values.selectExpr("count(*)", "min(value)", "max(value)", "stddev(value)").first()
     if low == high:
-        return df.sparkSession.createDataFrame([], "point_no int, x double, density double, scaled_count double")
+        return literal_table(df.sparkSession, "point_no int, x double, density double, scaled_count double")
     bandwidth = deviation * size**-0.2
     distance = (F.col("x") - F.col("value")) / bandwidth
     density = F.sum(F.col("frequency") * F.exp(-distance * distance / 2)) / (size * bandwidth * math.sqrt(math.tau))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import MICROS_PER_SECOND
-from lapforge.operators.ordered import OrderedScan, last_before
+from lapforge.operators.ordered import OrderedScan, least_before
 
 BUCKET_WIDTH = 60 * MICROS_PER_SECOND
 BUCKETS_PER_TURN = 128
@@ -63,7 +63,7 @@ def asof_join(rows: DataFrame, readings: DataFrame, keys: Sequence[str], time: s
     """
     newest_first = OrderedScan.fit(readings, keys, [F.bitwise_not(reading_time)])
     distinct = readings.dropDuplicates([*keys, reading_time])
-    periods = newest_first.apply(distinct, _until=last_before(reading_time)).withColumn(
+    periods = newest_first.apply(distinct, _until=least_before(reading_time)).withColumn(
         "_until", F.coalesce(F.col("_until") - 1, F.lit(END_OF_TIME))
     )
     return interval_join(rows, periods, keys, time, reading_time, "_until", "left").drop("_until")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapforge.keys import Seasons
 from lapforge.operators.joins import join_with_null_keys
 from lapforge.plans.feed.tables import feed_table, race_calendar
-from lapforge.runtime import materialize, new_folder, run_together
+from lapforge.runtime import literal_table, materialize, new_folder, run_together
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
 from lapforge.sources.tables import count_written, read_parquet, save_unless_empty
@@ -63,4 +63,4 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SE
     skipped = join_with_null_keys(pages.select(*REQUEST).distinct(), current.select(*REQUEST), REQUEST, "left_anti")
     if count := count_written(skipped, f"{output_dir}/skipped_requests", write_csv):
         logger.warning("%d requests have no usable response; see %s/skipped_requests", count, output_dir)
-    return spark.createDataFrame(report, "table_name string, row_count bigint, written boolean")
+    return literal_table(spark, "table_name string, row_count bigint, written boolean", report)

@@ -123,8 +123,8 @@ def table_order() -> list[Column | str]:
 
 def save_training_table(inputs: TrainingInputs, path: str) -> DataFrame:
     """Build the modelling table, save it as CSV in ``table_order`` and return it."""
-    table = materialize(training_table(inputs)).orderBy(*table_order())
-    write_csv(table, path)
+    table = materialize(training_table(inputs))
+    write_csv(table.orderBy(*table_order()), path)
     return table
 
 

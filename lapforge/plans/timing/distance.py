@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lapforge.functions.values import micros_to_seconds, sum_or_zero
 from lapforge.keys import CAR, SESSION
 from lapforge.operators.dedup import keep_first
-from lapforge.operators.joins import with_group_values
-from lapforge.operators.ordered import OrderedScan, before_here, up_to_here
+from lapforge.operators.joins import lookup, with_group_values
+from lapforge.operators.ordered import OrderedScan, up_to_here
 from lapforge.plans.timing.laps import is_clean
-from lapforge.plans.timing.telemetry import SPAN, TIME, samples_to_laps
+from lapforge.plans.timing.telemetry import BOUNDS, SPAN, TIME, samples_to_laps
 
 KMH_PER_METRE_PER_SECOND = 3.6
 SEGMENT_METRES = 200
@@ -18,22 +18,45 @@ _LAP_SLICE = ["row_id", "_slice"]
 
 
 def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -> DataFrame:
-    """Each lap row's samples, with ``time_s`` and ``distance_m`` since the start of the lap.
+    """Each lap row with each of its samples' channels, and ``time_s`` and ``distance_m`` since the lap's start.
 
     A sample's speed is taken to hold since the sample before it, so repeats share one distance. A sample
     without speed adds nothing and has no distance.
+
+    The lap of an ordinary car is summed in one piece, and a densely logged lap in many slices side by side.
+    Samples travel with just their lap's id. The lap's other columns are joined after the sum, on the same
+    partitioning, so they are neither shuffled nor sorted once per sample.
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
-    pairs = samples_to_laps(samples, laps)
+    channels = samples.drop(*CAR, TIME).columns
+    pairs = in_time_order.with_slice(samples_to_laps(samples, laps.select("row_id", *SPAN)))
+
+    def narrow(rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.selectExpr(*_LAP_SLICE, f"try_subtract({TIME}, lap_start_us) AS elapsed_us", *columns)
+
+    points = narrow(pairs, channels)
     if not keep_repeats:
-        traced = _with_distance(pairs.distinct(), in_time_order)
+        traced = _sum_within_slices(points.distinct())
     elif in_time_order.has_piles:
-        instants = pairs.select("row_id", *CAR, "lap_start_us", TIME, "speed").distinct()
-        distances = _with_distance(instants, in_time_order).select("row_id", TIME, "distance_m")
-        traced = pairs.join(distances, ["row_id", TIME])
+        sums = _sum_within_slices(narrow(pairs, ["speed"]).distinct()).drop("speed")
+        traced = lookup(points, sums, [*_LAP_SLICE, "elapsed_us"])
     else:
-        traced = _with_distance(pairs, in_time_order)
-    return traced.withColumn("time_s", micros_to_seconds(F.try_subtract(TIME, "lap_start_us")))
+        traced = _sum_within_slices(points)
+
+    lap_slices, distance = _slices_of(laps, in_time_order), F.col("within_m")
+    if in_time_order.cuts:
+        dense = narrow(pairs.where(in_time_order.is_cut()), ["speed"])
+        offsets = _slice_offsets(dense.distinct() if in_time_order.has_piles else dense)
+        lap_slices = lap_slices.join(offsets, _LAP_SLICE, "left")
+        distance += F.coalesce("offset_m", F.lit(0.0))
+    if in_time_order.has_piles:
+        lap_slices = lap_slices.hint("rebalance")
+    return traced.join(lap_slices, _LAP_SLICE).select(
+        *laps.columns,
+        *channels,
+        micros_to_seconds("elapsed_us").alias("time_s"),
+        F.when(F.col("speed").isNotNull(), distance).alias("distance_m"),
+    )
 
 
 def speed_trace(laps: DataFrame, samples: DataFrame, segment_metres: float = SEGMENT_METRES) -> DataFrame:
@@ -53,44 +76,42 @@ def speed_trace(laps: DataFrame, samples: DataFrame, segment_metres: float = SEG
 
 
 def _metres_since(earlier_us: Column) -> Column:
-    seconds = micros_to_seconds(F.try_subtract(TIME, earlier_us))
-    return F.col("speed") / KMH_PER_METRE_PER_SECOND * seconds
+    metres = F.col("speed") / KMH_PER_METRE_PER_SECOND * micros_to_seconds(F.col("elapsed_us") - earlier_us)
+    return F.coalesce(metres, F.lit(0.0))
 
 
-def _within_slice() -> WindowSpec:
-    return Window.partitionBy(*_LAP_SLICE).orderBy(TIME)
+def _slices_of(laps: DataFrame, in_time_order: OrderedScan) -> DataFrame:
+    """One row per lap and slice that it overlaps."""
+    if not in_time_order.cuts:
+        return in_time_order.with_slice(laps)
+    bounded = laps.where("lap_start_us <= lap_end_us")
+    for bound, name in zip(BOUNDS, ("_first", "_last")):
+        bounded = in_time_order.with_slice(bounded.withColumn(TIME, F.col(bound)), name)
+    return bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
 
 
-def _with_distance(pairs: DataFrame, in_time_order: OrderedScan) -> DataFrame:
-    """A lap of an ordinary car is one slice. A densely logged lap is summed in many slices side by side."""
-    sliced = pairs.withColumn("_slice", in_time_order.slice_number())
-    since, covered = F.col("lap_start_us"), F.lit(0.0)
-    if in_time_order.cuts:
-        sliced = sliced.join(_slice_starts(sliced.where(in_time_order.is_cut())), _LAP_SLICE, "left")
-        since, covered = F.coalesce("_since_us", since), F.coalesce("_covered_m", covered)
-    step = _metres_since(F.coalesce(F.lag(TIME).over(_within_slice()), since))
-    distance = covered + F.sum("_step_m").over(up_to_here(_within_slice()))
-    return (
-        sliced.withColumn("_step_m", step)
-        .withColumn("distance_m", F.when(F.col("speed").isNotNull(), distance))
-        .drop("_slice", "_step_m", "_since_us", "_covered_m")
-    )
+def _sum_within_slices(points: DataFrame) -> DataFrame:
+    """Add ``within_m``: the distance since the start of an uncut lap, or since the first sample of a slice."""
+    in_slice = Window.partitionBy(*_LAP_SLICE).orderBy("elapsed_us")
+    since = F.coalesce(F.lag("elapsed_us").over(in_slice), F.expr("if(_slice = 0, 0, elapsed_us)"))
+    steps = points.withColumn("within_m", _metres_since(since))
+    return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(in_slice)))
 
 
-def _slice_starts(sliced: DataFrame) -> DataFrame:
-    """For each slice of a lap, the time of the last sample before it and the distance covered until then."""
+def _slice_offsets(points: DataFrame) -> DataFrame:
+    """For each slice of a cut lap, ``offset_m``: the distance from the lap's start to its first sample."""
     slices = (
-        sliced.withColumn("step_m", _metres_since(F.lag(TIME).over(_within_slice())))
-        .groupBy(*_LAP_SLICE, "lap_start_us")
+        _sum_within_slices(points)
+        .groupBy(*_LAP_SLICE)
         .agg(
-            F.min(TIME).alias(TIME),
-            F.min_by("speed", TIME).alias("speed"),
-            F.max(TIME).alias("last_us"),
-            sum_or_zero("step_m").alias("after_first_m"),
+            F.min("elapsed_us").alias("elapsed_us"),
+            F.min_by("speed", "elapsed_us").alias("speed"),
+            F.max("elapsed_us").alias("last_us"),
+            F.max_by("within_m", "elapsed_us").alias("length_m"),
         )
     )
     in_lap = Window.partitionBy("row_id").orderBy("_slice")
-    length = F.coalesce(_metres_since(F.col("_since_us")), F.lit(0.0)) + F.col("after_first_m")
-    return slices.withColumn("_since_us", F.coalesce(F.lag("last_us").over(in_lap), "lap_start_us")).select(
-        *_LAP_SLICE, "_since_us", F.sum(length).over(before_here(in_lap)).alias("_covered_m")
+    advance = F.lag("length_m", 1, 0.0).over(in_lap) + _metres_since(F.lag("last_us", 1, 0).over(in_lap))
+    return slices.withColumn("advance_m", advance).select(
+        *_LAP_SLICE, F.sum("advance_m").over(up_to_here(in_lap)).alias("offset_m")
     )

@@ -12,7 +12,7 @@ from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, TIME
+from lapforge.plans.timing.telemetry import BOUNDS, SPAN, TIME, samples_to_laps
 from lapforge.runtime import materialize, run_together
 from lapforge.sources.csv_files import write_csv
 
@@ -64,18 +64,23 @@ def weather_table(schedule: DataFrame, weather: DataFrame, sessions: SessionChoi
     return _context_last(sessions.with_event(in_seconds(weather, {"time_us": "time_s"}), schedule))
 
 
-def telemetry_table(
+def telemetry_outline(
     schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = EXPORT_SESSIONS
 ) -> DataFrame:
-    """Every sample of every lap row that has a driver, with time and distance since the start of the lap.
+    """The session of each row of ``telemetry_table``: a much cheaper way to count its rows."""
+    driven = sessions.select(laps, schedule).where("driver_code IS NOT NULL").select(*SPAN)
+    return samples_to_laps(sessions.prune(samples), driven).select(*SESSION)
 
-    Driver and event are attached to the laps, so the samples take part in one join only.
-    """
+
+def telemetry_table(
+    schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = EXPORT_SESSIONS
+) -> DataFrame:
+    """Every sample of every lap row that has a driver, with time and distance since the start of the lap."""
     laps = sessions.prune(laps)
     entries = session_entries(laps).withColumnRenamed("driver_number", "entry_number")
     driven = lookup(laps.select("row_id", *LAP, *BOUNDS, "driver_code"), entries, _ENTRY_KEY, "inner")
     samples = select_existing(sessions.prune(samples), [*CAR, TIME, *CHANNELS])
-    return trace_laps(sessions.with_event(driven, schedule), samples).selectExpr(
+    return trace_laps(materialize(sessions.with_event(driven, schedule)), samples).selectExpr(
         "row_id AS lap_row_id",
         "time_s",
         "distance_m",
@@ -107,19 +112,17 @@ def export_sessions(
 
     An empty table is not written.
     """
-    exports = {
-        "lap_rows": ("laps", lap_table(schedule, laps, sessions)),
-        "telemetry_rows": ("telemetry", telemetry_table(schedule, laps, samples, sessions)),
-        "weather_rows": ("weather", weather_table(schedule, weather, sessions)),
+    lap_rows, weather_rows = lap_table(schedule, laps, sessions), weather_table(schedule, weather, sessions)
+    outline = telemetry_outline(schedule, laps, samples, sessions)
+    report = materialize(rows_per_session(lap_rows=lap_rows, telemetry_rows=outline, weather_rows=weather_rows))
+    sizes = report.selectExpr("sum(lap_rows)", "sum(telemetry_rows)", "sum(weather_rows)").first()
+    tables = {
+        "laps": lap_rows,
+        "telemetry": telemetry_table(schedule, laps, samples, sessions),
+        "weather": weather_rows,
     }
-    report = materialize(rows_per_session(**{count: table for count, (_, table) in exports.items()}))
-    totals = report.agg(*(F.sum(count).alias(count) for count in exports)).first()
-
-    def save(count: str) -> None:
-        folder, table = exports[count]
-        write_csv(table, f"{output_dir}/{folder}")
-
-    run_together(report.sparkSession, save, [count for count in exports if totals[count]])
+    filled = [name for name, size in zip(tables, sizes) if size]
+    run_together(report.sparkSession, lambda name: write_csv(tables[name], f"{output_dir}/{name}"), filled)
     return report
 
 

@@ -30,8 +30,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_readings")
 
 
-def _saved(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    return save_and_reread(table, f"{output_dir or new_folder(table.sparkSession, 'timing')}/{name}")
+def _saved(table: DataFrame, output_dir: str | None, name: str, outline: DataFrame | None = None) -> DataFrame:
+    return save_and_reread(table, f"{output_dir or new_folder(table.sparkSession, 'timing')}/{name}", outline)
 
 
 def session_features(
@@ -127,7 +127,8 @@ def telemetry_export(
 ) -> DataFrame:
     """Save every sample of every lap, with time and distance since the lap start and its driver and event."""
     inputs = read_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples")
-    return _saved(exports.telemetry_table(*inputs, sessions), output_dir, "telemetry_export")
+    outline = exports.telemetry_outline(*inputs, sessions)
+    return _saved(exports.telemetry_table(*inputs, sessions), output_dir, "telemetry_export", outline)
 
 
 def weather_export(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapforge.functions.values import micros_to_seconds
 from lapforge.keys import CAR, LAP
 from lapforge.operators.joins import lookup
-from lapforge.operators.ordered import OrderedScan, last_before
+from lapforge.operators.ordered import OrderedScan, greatest_before
 from lapforge.operators.temporal import interval_join
 from lapforge.plans.timing.laps import latest_versions
 
@@ -81,8 +81,8 @@ def braking_zones(samples: DataFrame) -> DataFrame:
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     scanned = in_time_order.apply(
         samples.distinct() if in_time_order.has_piles else samples,
-        previous_us=last_before(TIME),
-        released_us=last_before(F.expr(f"if(brake, NULL, {TIME})")),
+        previous_us=greatest_before(TIME),
+        released_us=greatest_before(F.expr(f"if(brake, NULL, {TIME})")),
     )
     return (
         scanned.where(f"brake AND previous_us IS DISTINCT FROM {TIME}")

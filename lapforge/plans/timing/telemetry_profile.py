@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapforge.functions.values import sum_or_zero
 from lapforge.keys import CAR, SESSION
 from lapforge.operators.columns import union_by_name
-from lapforge.operators.ordered import OrderedScan, last_before, running_sum
+from lapforge.operators.ordered import OrderedScan, greatest_before, running_sum
 from lapforge.operators.statistics import QUARTILES
 from lapforge.plans.timing.telemetry import TIME
 
@@ -39,7 +39,7 @@ def telemetry_coverage(laps: DataFrame, samples: DataFrame) -> DataFrame:
     swept = in_time_order.apply(
         events,
         open_laps=running_sum(F.expr("opened * copies")),
-        last_sample_us=last_before(F.expr(f"if(kind = {_SAMPLE}, {TIME}, NULL)")),
+        last_sample_us=greatest_before(F.expr(f"if(kind = {_SAMPLE}, {TIME}, NULL)")),
     )
 
     def rows_of(kind: int, condition: str = "true") -> Column:

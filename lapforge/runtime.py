@@ -8,6 +8,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -53,6 +55,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A table of a few given rows, or none. Unlike ``createDataFrame`` it needs no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(structs.cast(ArrayType(schema.toNullable())))
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for a handful of items at once, so that one job's tail does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.keys import Seasons
+from lapforge.runtime import literal_table
 from lapforge.sources.feed import DATASETS, PAGE_COLUMNS
 from lapforge.sources.files import find_paths, literal_path
 
@@ -30,5 +31,5 @@ def read_landed(spark: SparkSession, folder: str, name: str, seasons: Seasons |
     base = f"{folder}/dataset={name}"
     paths = [literal_path(path) for path in find_paths(spark, base, f"season={years}")]
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        return literal_table(spark, schema)
     return spark.read.schema(schema).option("basePath", base).json(paths).select(*PAGE_COLUMNS, "response")

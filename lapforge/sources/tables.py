@@ -48,6 +48,12 @@ def save_unless_empty(df: DataFrame, path: str, write: Writer = write_parquet) -
     return 0 if df.isEmpty() else count_written(df, path, write)
 
 
-def save_and_reread(df: DataFrame, path: str) -> DataFrame:
-    """Save ``df`` as Parquet unless it is empty, and return the saved rows."""
-    return read_parquet(df.sparkSession, path, df.schema) if save_unless_empty(df, path) else df.limit(0)
+def save_and_reread(df: DataFrame, path: str, outline: DataFrame | None = None) -> DataFrame:
+    """Save ``df`` as Parquet unless it is empty, and return the saved rows.
+
+    ``outline`` is a cheaper table to test instead, one that is empty exactly when ``df`` is.
+    """
+    if (df if outline is None else outline).isEmpty():
+        return df.limit(0)
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path, df.schema)
