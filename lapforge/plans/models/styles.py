@@ -34,8 +34,9 @@ def style_scores(features: DataFrame) -> DataFrame:
 def cluster_styles(features: DataFrame, styles: int = STYLE_COUNT) -> DataFrame:
     """``style_scores`` with a ``cluster_no`` from 0, found by k-means. The numbers carry no meaning."""
     scores = materialize(style_scores(features))
-    if scores.isEmpty():
+    is_distinctive = " OR ".join(f"{name} != 0" for name in _SCORES)
+    if scores.where(is_distinctive).isEmpty():
         return scores.withColumn("cluster_no", F.lit(0))
     points = scores.withColumn("features", array_to_vector(F.array(*_SCORES)))
-    k_means = KMeans(k=styles, seed=7, maxIter=100, tol=5e-3, predictionCol="cluster_no")
+    k_means = KMeans(k=styles, solver="row", seed=7, maxIter=100, tol=5e-3, predictionCol="cluster_no")
     return k_means.fit(points).transform(points).drop("features")

@@ -124,9 +124,8 @@ def wide_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_left_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feature groups for every stored result, repeated results included."""
-    inputs = training.read_inputs(spark, data_dir)
-    return training.with_feature_groups(inputs.race_results.select("row_id", *ENTRY, CONSTRUCTOR), inputs)
+    """Every feature group next to the grid position and targets of each driver and race."""
+    return training.slim_training_table(training.read_inputs(spark, data_dir))
 
 
 def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +140,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how many modelling rows found each feature group."""
-    return audits.feature_coverage(training.slim_training_table(training.read_inputs(spark, data_dir)))
+    return audits.feature_coverage(feature_left_joins(spark, data_dir))
 
 
 def laps_with_race_facts(spark: SparkSession, data_dir: str) -> DataFrame:

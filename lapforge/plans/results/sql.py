@@ -126,10 +126,12 @@ def _with_feature_groups(entries: str) -> str:
     LEFT JOIN ({WIDE_SESSION_FEATURES}) USING ({_ENTRY})"""
 
 
-FEATURE_LEFT_JOINS = f"""
-SELECT * FROM {_with_feature_groups(f"(SELECT row_id, {_ENTRY}, constructor_constructorid FROM race_results)")}"""
+_FIRST_RESULTS = _first(f"({CLEAN_RESULTS})")
+_SLIM_RESULTS = f"(SELECT {_ENTRY}, constructor_constructorid, grid, {_TARGETS} FROM {_FIRST_RESULTS})"
 
-TRAINING_TABLE = f"SELECT *, {_TARGETS} FROM {_with_feature_groups(_first(f'({CLEAN_RESULTS})'))}"
+FEATURE_LEFT_JOINS = f"SELECT * FROM {_with_feature_groups(_SLIM_RESULTS)}"
+
+TRAINING_TABLE = f"SELECT *, {_TARGETS} FROM {_with_feature_groups(_FIRST_RESULTS)}"
 
 FEED_TO_TRAINING_TABLE = f"""
 WITH race_results AS MATERIALIZED ({ordered_table("results")}),

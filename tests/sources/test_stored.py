@@ -1,0 +1,58 @@
+import pytest
+from pyspark.errors import PySparkException
+
+from lapforge.operators.joins import KeySet
+from lapforge.sources.stored import StoredTable
+from tests.support import assert_rows, frame
+
+SCHEMA = "key int, value string"
+
+
+@pytest.fixture
+def keyed(spark, tmp_path) -> StoredTable:
+    table = StoredTable(spark, str(tmp_path / "a [table] {1}"), SCHEMA, ["key"])
+    table.add(frame(spark, SCHEMA, [(1, "old"), (2, "old"), (None, "old")]), "first")
+    table.add(frame(spark, SCHEMA, [(2, None), (3, "new"), (None, "new")]), "second")
+    return table
+
+
+def test_a_missing_table_is_empty(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "missing"), SCHEMA)
+    assert table.is_new()
+    assert table.read().dtypes == [("key", "int"), ("value", "string")]
+    assert_rows(table.read(), [])
+
+
+def test_rows_add_up_and_a_label_counts_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for label in ("once", "once", None, None):
+        table.add(frame(spark, SCHEMA, [(1, label)]), label)
+    assert_rows(table.read(), [(1, "once"), (1, None), (1, None)])
+
+
+def test_a_later_row_replaces_its_key_whole(spark, keyed):
+    assert_rows(keyed.read(), [(1, "old"), (2, None), (3, "new"), (None, "new")])
+    assert_rows(keyed.read(KeySet(frame(spark, "key int", [(2,), (None,)]))), [(2, None), (None, "new")])
+    assert_rows(keyed.read(before="second"), [(1, "old"), (2, "old"), (None, "old")])
+
+
+def test_a_failed_load_leaves_no_trace_and_can_be_repeated(spark, keyed):
+    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 'half') AS value")
+    with pytest.raises(PySparkException):
+        keyed.add(failing, "third")
+    assert not keyed.has("third")
+    keyed.add(frame(spark, SCHEMA, [(1, "again")]), "third")
+    assert_rows(keyed.read(), [(1, "again"), (2, None), (3, "new"), (None, "new")])
+
+
+def test_compaction_changes_neither_rows_nor_labels(spark, keyed):
+    keyed.compact()
+    keyed.add(frame(spark, SCHEMA, [(1, "repeated")]), "first")
+    keyed.add(frame(spark, SCHEMA, [(3, "newer")]), "third")
+    assert_rows(keyed.read(), [(1, "old"), (2, None), (3, "newer"), (None, "new")])
+    assert not any(".first." in file or ".second." in file for file in keyed.read().inputFiles())
+
+
+def test_a_label_cannot_leave_the_table(spark, keyed):
+    with pytest.raises(ValueError, match="label"):
+        keyed.add(frame(spark, SCHEMA, []), "../elsewhere")
