@@ -4,7 +4,11 @@ A race's ratings depend on every earlier race of its entrants, so races that sha
 order. Races that share none, such as those of different championships, need not wait for each other. The job
 finds these independent *circles* of races and rates them side by side, one task each. A circle too large for a
 task is split in time: its first half is rated, and the ratings are handed on to its second half. Each half
-usually falls apart into smaller circles.
+usually falls apart into smaller circles. A single race too large for a task is rated with aggregates.
+
+No pairs of entrants are formed. An entrant's actual score follows from their rank. Their expected score is a
+smooth function of their own rating, so for a large field it is summed at ``CURVE_NODES`` ratings only and read
+off the Chebyshev curve through those sums, which is exact to floating-point precision.
 """
 
 from collections.abc import Callable
@@ -16,9 +20,11 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.text import to_number
 from lapforge.keys import DRIVER, ENTRY, RACE
+from lapforge.operators.columns import union_by_name
 from lapforge.operators.graph import label_components
 from lapforge.operators.joins import lookup, with_group_values
-from lapforge.operators.ordered import OrderedScan, rank
+from lapforge.operators.ordered import OrderedScan, rank, running_sum
+from lapforge.operators.statistics import frequency_table
 from lapforge.plans.results.cleaning import first_entries
 from lapforge.runtime import materialize
 
@@ -26,8 +32,8 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 POINTS_PER_TENFOLD_ODDS = 400.0
 MAX_CIRCLE_ROWS = 1_000_000
+CURVE_NODES = 192
 
-_MATRIX_CELLS = 4_000_000
 _ENTRANT = [*ENTRY, "pos", "rating"]
 _RATED = f"season int, round bigint, {DRIVER} string, rating_before double, rating_after double"
 
@@ -46,18 +52,53 @@ def _rate(entrants: DataFrame, max_rows: int) -> DataFrame:
     race = F.struct(*RACE)
     extent = {"size": F.count("*"), "opening": F.min(race), "closing": F.max(race)}
     circles = with_group_values(_with_circle(materialize(entrants)), ["circle"], **extent)
-    too_large = F.expr(f"size > {max_rows} AND opening < closing")
-    small, large = circles.where(~too_large), circles.where(too_large)
-    rated = small.select("circle", *_ENTRANT).groupBy("circle").applyInPandas(_rater(), _RATED)
-    if large.isEmpty():
-        return rated
-
-    placed = OrderedScan.fit(large, ["circle"], RACE).apply(large, place=rank())
+    fits, is_one_race = F.col("size") <= max_rows, F.col("opening") == F.col("closing")
+    rated = [circles.where(fits).select("circle", *_ENTRANT).groupBy("circle").applyInPandas(_rater(), _RATED)]
+    too_large = circles.where(~fits)
+    any_race, any_history = too_large.agg(F.bool_or(is_one_race), F.bool_or(~is_one_race)).first()
+    if any_race:
+        rated.append(_rate_unrelated_races(too_large.where(is_one_race)))
+    if any_history:
+        rated.append(_rate_in_halves(too_large.where(~is_one_race), max_rows))
+    return union_by_name(rated)
+
+
+def _rate_in_halves(circles: DataFrame, max_rows: int) -> DataFrame:
+    race = F.struct(*RACE)
+    placed = OrderedScan.fit(circles, ["circle"], RACE).apply(circles, place=rank())
     is_early = (F.col("place") <= F.col("size") / 2) & (race < F.col("closing"))
     early = materialize(_rate(placed.where(is_early).select(*_ENTRANT), max_rows))
     handed_on = early.groupBy(DRIVER).agg(F.max_by("rating_after", race).alias("latest"))
     late = lookup(placed.where(~is_early), handed_on, [DRIVER]).withColumn("rating", F.coalesce("latest", "rating"))
-    return rated.union(early).union(_rate(late.select(*_ENTRANT), max_rows))
+    return early.union(_rate(late.select(*_ENTRANT), max_rows))
+
+
+def _rate_unrelated_races(entrants: DataFrame) -> DataFrame:
+    """Rate races that share no entrants, each of the given ``size``, without gathering a field in one task."""
+    middle, reach = F.expr("(max(rating) + min(rating)) / 2"), F.expr("(max(rating) - min(rating)) / 2 + 1")
+    fields = with_group_values(entrants, RACE, middle=middle, reach=reach)
+    each_node = F.explode(F.sequence(F.lit(0), F.lit(CURVE_NODES - 1)))
+    angle = F.pi() * (F.col("node") + 0.5) / CURVE_NODES
+    lead = F.col("middle") + F.col("reach") * F.cos(angle) - F.col("rating")
+    weight = F.avg(F.col("score") * F.cos(F.col("degree") * angle)) * F.expr("if(degree = 0, 1, 2)")
+    curves = (
+        fields.withColumn("node", each_node)
+        .groupBy(*RACE, "node")
+        .agg(F.sum(1 / (1 + 10 ** (-lead / POINTS_PER_TENFOLD_ODDS))).alias("score"))
+        .withColumn("degree", each_node)
+        .groupBy(*RACE, "degree")
+        .agg(weight.alias("weight"))
+        .groupBy(*RACE)
+        .agg(F.sort_array(F.collect_list(F.struct("degree", "weight"))).alias("terms"))
+    )
+    places = OrderedScan.fit(fields, RACE, ["pos"]).apply(
+        frequency_table(fields, [*RACE, "pos"]), not_behind=running_sum("frequency")
+    )
+    actual = F.expr("size - not_behind + frequency / 2")
+    expected = F.expr("aggregate(terms, 0D, (sum, t) -> sum + t.weight * cos(t.degree * acos((rating - middle) / reach)))")
+    after = F.col("rating") + K_FACTOR * (actual - expected) / (F.col("size") - 1)
+    scored = lookup(lookup(fields, places, [*RACE, "pos"]), curves, RACE)
+    return scored.select(*ENTRY, F.col("rating").alias("rating_before"), after.alias("rating_after"))
 
 
 def _with_circle(entrants: DataFrame) -> DataFrame:
@@ -70,11 +111,15 @@ def _with_circle(entrants: DataFrame) -> DataFrame:
 def _rater() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task that rates one circle. It is nested so that executors need not have this package."""
 
+    def chance(lead: np.ndarray) -> np.ndarray:
+        return 1 / (1 + 10 ** (-lead / POINTS_PER_TENFOLD_ODDS))
+
     def expected_scores(ratings: np.ndarray) -> np.ndarray:
-        levels, level_of, drivers = np.unique(ratings, return_inverse=True, return_counts=True)
-        parts = np.array_split(levels, 1 + len(levels) ** 2 // _MATRIX_CELLS)
-        chances = (1 / (1 + 10 ** ((levels - part[:, None]) / POINTS_PER_TENFOLD_ODDS)) for part in parts)
-        return np.concatenate([chance @ drivers for chance in chances])[level_of]
+        if len(ratings) <= CURVE_NODES:
+            return chance(ratings[:, None] - ratings).sum(axis=1)
+        against_field = np.vectorize(lambda own: chance(own - ratings).sum())
+        domain = [ratings.min() - 1, ratings.max() + 1]
+        return np.polynomial.Chebyshev.interpolate(against_field, CURVE_NODES - 1, domain)(ratings)
 
     def actual_scores(ascending: np.ndarray) -> np.ndarray:
         ahead, not_behind = (np.searchsorted(ascending, ascending, side) for side in ("left", "right"))

@@ -57,6 +57,13 @@ def test_elo_with_ties_repeats_lone_entrants_and_a_transfer(spark, max_circle_ro
     assert_rows(elo_ratings(as_results(spark, rows), max_circle_rows), elo_by_hand(rows))
 
 
+@pytest.mark.parametrize("max_circle_rows", [10_000, 290])
+def test_elo_of_a_mass_start_among_unequal_ratings(spark, max_circle_rows):
+    rows = [(2022, race, f"driver-{seat}", seat) for race in range(70) for seat in range(4)]
+    rows += [(2023, 1, f"driver-{seat}", seat * 7 % 50) for seat in range(300)]
+    assert_rows(elo_ratings(as_results(spark, rows), max_circle_rows), elo_by_hand(rows))
+
+
 def test_a_large_line_up_is_dealt_into_blocks_without_losing_a_pair(spark):
     slugs = [f"driver-{seat}" for seat in range(9)]
     rows = [{DRIVER: slug, CONSTRUCTOR: "big"} for slug in slugs] + [{DRIVER: "x"}, {DRIVER: "y"}]
