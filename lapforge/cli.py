@@ -1,4 +1,4 @@
-"""The command line: run a query, one stage of the end-to-end job, or a streaming job."""
+"""The command line: run a query, one stage of the end-to-end job, an import or a streaming job."""
 
 import argparse
 import inspect
@@ -13,6 +13,9 @@ from lapforge.plans.results import end_to_end
 from lapforge.plans.timing.sessions import SessionChoice
 from lapforge.runtime import build_session
 from lapforge.sources.csv_files import write_csv
+from lapforge.sources.files import exists
+from lapforge.sources.imports import import_table
+from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.tables import write_parquet
 from lapforge.streaming.inputs import read_stream
 from lapforge.streaming.results import LivePitSummary, LiveResults
@@ -58,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--input", required=True, help=_INPUT_HELP)
         options.add_argument("--output", required=True, help="the folder that the stages share")
 
+    load = commands.add_parser("import", help="turn CSV files into an input table")
+    load.set_defaults(command=_run_import)
+    load.add_argument("table", choices=SCHEMAS)
+    load.add_argument("--input", required=True, help="a CSV file, or a folder of them")
+    load.add_argument("--output", required=True, help=_INPUT_HELP)
+
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(command=_run_stream)
     stream.add_argument("job", choices=_STREAM_JOBS)
@@ -83,11 +92,13 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         parser.add_argument("--session-types", nargs="+", default=list(default.types), help="default: %(default)s")
     if "runs" in parameters:
         parser.add_argument("--as-of", help="see only the laps received before this time")
-    parser.add_argument("--save", metavar="PATH", help="save the returned rows here, instead of showing the first")
+    parser.add_argument("--save", metavar="PATH", help="a new folder for the rows; without it the first are shown")
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.save and exists(spark, args.save):
+        raise SystemExit(f"{args.save} already exists")
     options = {}
     if "output" in args:
         options["output_dir"] = args.output
@@ -113,6 +124,10 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
         end_to_end.save_modelling_table(spark, args.output)
 
 
+def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_table(spark, args.input, args.table).write.parquet(f"{args.output}/{args.table}.parquet")
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     stored_tables = [args.input] if args.job == "features" else []
     job = _STREAM_JOBS[args.job](spark, args.output, *stored_tables)

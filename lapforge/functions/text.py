@@ -7,9 +7,10 @@ from lapforge.functions.values import as_column
 
 # Spark's own casts also take "7d", "inf" and "2024-3", so text is matched against these patterns first.
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_NUMBER = rf"\A\s*({_DECIMAL})\s*\z"
+_NUMBER = rf"\A\s*{_DECIMAL}\s*\z"
 _DURATION = rf"\A\s*+\+?((?:\s*[+-]?[0-9]+\s*:){{0,2}}\s*{_DECIMAL})\s*\z"
 _DATE = r"\A\s*((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\s*\z"
+_WHOLE_DAYS = r"\A\s*(-?[0-9]+) days?,? "
 
 _DIGITS_THAT_FIT = {"int": 9, "bigint": 18}
 
@@ -24,7 +25,8 @@ def _finite(number: Column) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """A finite ASCII decimal, with optional sign, fraction, exponent and surrounding white space."""
-    return _finite(_matched(text, _NUMBER).cast("double"))
+    text = as_column(text)
+    return _finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def to_integer(text: Column | str, data_type: str = "int") -> Column:
@@ -48,6 +50,12 @@ def to_seconds(text: Column | str) -> Column:
     return _finite(hours * 3600 + minutes * 60 + seconds)
 
 
+def interval_text_to_seconds(text: Column | str) -> Column:
+    """A duration that may start with whole days, such as ``0 days 00:01:29.374``, in seconds."""
+    days = F.coalesce(_matched(text, _WHOLE_DAYS).cast("double"), F.lit(0))
+    return days * 86_400 + to_seconds(F.regexp_replace(text, _WHOLE_DAYS, ""))
+
+
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and white space alone."""
     text = as_column(text)

@@ -4,10 +4,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapforge.functions.text import interval_text_to_seconds
+from lapforge.functions.values import micros_to_seconds
+
 # The project's naming rules for flattened columns: case-sensitive replacements, applied in this order.
 NAME_RULES = (
     (".", "_"),
@@ -70,6 +73,21 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str = "source_table") -
     return union_by_name(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
 
 
+def in_seconds(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Turn those duration columns in ``names`` that ``df`` has into seconds, under their new names.
+
+    A duration may be stored as whole microseconds, as a day-time interval or as text.
+    """
+
+    def seconds(name: str, data_type: str) -> Column:
+        if data_type.startswith("interval"):
+            return F.col(name).cast("interval day to second").cast("decimal(20, 6)").cast("double")
+        return interval_text_to_seconds(name) if data_type == "string" else micros_to_seconds(name)
+
+    converted = {name: seconds(name, data_type) for name, data_type in df.dtypes if name in names}
+    return df.withColumns(converted).withColumnsRenamed(dict(names))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Null in place of NaN in every floating-point column, since one NaN would spoil a whole aggregate."""
     floating = {name for name, data_type in df.dtypes if data_type in ("double", "float")}

@@ -9,7 +9,7 @@ from lapforge.functions.values import MICROS_PER_SECOND
 from lapforge.operators.ordered import OrderedScan, least_before
 
 BUCKET_WIDTH = 60 * MICROS_PER_SECOND
-BUCKETS_PER_TURN = 128
+BUCKETS_PER_TURN = 64
 END_OF_TIME = 2**63 - 1
 
 

@@ -1,7 +1,8 @@
 """The ingestion job: landed responses in, the feed's eleven tables out."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from lapforge.keys import Seasons
 from lapforge.operators.joins import join_with_null_keys
 from lapforge.plans.feed.tables import feed_table, race_calendar
-from lapforge.runtime import literal_table, materialize, new_folder, run_together
+from lapforge.runtime import literal_table, materialize, run_together
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
+from lapforge.sources.files import working_folder
 from lapforge.sources.tables import count_written, read_parquet, save_unless_empty
 
 logger = logging.getLogger(__name__)
@@ -34,13 +36,14 @@ TABLES = {
 }
 
 
-def stage_current_pages(pages: DataFrame, datasets: Iterable[str] = DATASETS) -> DataFrame:
-    """Choose the current pages once and store them by dataset, so that each table reads only its own."""
+@contextmanager
+def staged_current_pages(pages: DataFrame, datasets: Iterable[str] = DATASETS) -> Iterator[DataFrame]:
+    """The current pages, chosen once and stored by dataset for a block, so that each table reads only its own."""
     spark = pages.sparkSession
     current = current_pages(pages, datasets)
-    folder = new_folder(spark, "current-pages")
-    current.write.partitionBy("dataset").parquet(folder)
-    return read_parquet(spark, folder, current.schema)
+    with working_folder(spark, "current-pages") as folder:
+        current.write.partitionBy("dataset").parquet(f"{folder}/pages")
+        yield read_parquet(spark, f"{folder}/pages", current.schema)
 
 
 def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SEASONS) -> DataFrame:
@@ -52,15 +55,19 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SE
     spark = pages.sparkSession
     dataset = F.col("dataset")
     pages = pages.where(dataset.isin(*DATASETS) & (dataset.isin(LISTINGS) | seasons.condition()))
-    current = stage_current_pages(pages)
-    calendar = materialize(race_calendar(current))
+    with staged_current_pages(pages) as current:
+        calendar = materialize(race_calendar(current))
 
-    def save(name: str) -> tuple[str, int, bool]:
-        rows = save_unless_empty(feed_table(current, TABLES[name], calendar), f"{output_dir}/{name}", write_csv)
-        return name, rows, rows > 0
+        def save(name: str) -> tuple[str, int, bool]:
+            rows = save_unless_empty(feed_table(current, TABLES[name], calendar), f"{output_dir}/{name}", write_csv)
+            return name, rows, rows > 0
 
-    report = run_together(spark, save, TABLES)
-    skipped = join_with_null_keys(pages.select(*REQUEST).distinct(), current.select(*REQUEST), REQUEST, "left_anti")
-    if count := count_written(skipped, f"{output_dir}/skipped_requests", write_csv):
-        logger.warning("%d requests have no usable response; see %s/skipped_requests", count, output_dir)
+        report = run_together(spark, save, TABLES)
+        _report_skipped_requests(pages, current, f"{output_dir}/skipped_requests")
     return literal_table(spark, "table_name string, row_count bigint, written boolean", report)
+
+
+def _report_skipped_requests(pages: DataFrame, current: DataFrame, path: str) -> None:
+    skipped = join_with_null_keys(pages.select(*REQUEST).distinct(), current.select(*REQUEST), REQUEST, "left_anti")
+    if count := count_written(skipped, path, write_csv):
+        logger.warning("%d requests have no usable response; see %s", count, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.keys import RACE
-from lapforge.plans.feed.ingest import stage_current_pages
+from lapforge.plans.feed.ingest import staged_current_pages
 from lapforge.plans.feed.tables import ordered_feed_table, race_calendar
 from lapforge.plans.results.training import TrainingInputs, save_training_table
 from lapforge.plans.timing.features import FEATURE_SCHEMA, read_session_features
@@ -36,13 +36,13 @@ SUMMARY_COLUMNS = """season round driver_driverid constructor_constructorid race
 def save_feed_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Stage 1: save the ``FEED_INPUTS`` of all seasons as Parquet, with each record's place in the feed."""
     pages = read_table(spark, data_dir, "feed_pages")
-    current = stage_current_pages(pages, ["calendar", *FEED_INPUTS.values()])
-    calendar = materialize(race_calendar(current))
+    with staged_current_pages(pages, ["calendar", *FEED_INPUTS.values()]) as current:
+        calendar = materialize(race_calendar(current))
 
-    def save(table: str) -> None:
-        write_parquet(ordered_feed_table(current, FEED_INPUTS[table], calendar), f"{folder}/{table}")
+        def save(table: str) -> None:
+            write_parquet(ordered_feed_table(current, FEED_INPUTS[table], calendar), f"{folder}/{table}")
 
-    run_together(spark, save, FEED_INPUTS)
+        run_together(spark, save, FEED_INPUTS)
 
 
 def save_feature_table(spark: SparkSession, data_dir: str, folder: str) -> None:

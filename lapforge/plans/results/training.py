@@ -16,10 +16,10 @@ from lapforge.operators.dedup import keep_first
 from lapforge.operators.ordered import OrderedScan, nulls_last, row_number
 from lapforge.plans.results import cleaning
 from lapforge.plans.results.driver_codes import with_slug
-from lapforge.plans.results.standings import CONSTRUCTORS, DRIVERS
+from lapforge.plans.results.standings import CONSTRUCTORS, DRIVERS, Championship
 from lapforge.plans.timing.features import FEATURES, read_session_features
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS
-from lapforge.runtime import materialize
+from lapforge.runtime import materialize, run_together
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.tables import read_table, read_tables
 
@@ -76,11 +76,15 @@ def with_feature_groups(entries: DataFrame, inputs: TrainingInputs) -> DataFrame
     Every group is first reduced to one row per key, so repeated rows never multiply an entry. The groups keyed
     by driver are joined one after the other, which lets them share one partitioning.
     """
-    constructors = CONSTRUCTORS.before_each_race(inputs.constructor_standings)
+    drivers, constructors = run_together(
+        entries.sparkSession,
+        lambda pair: Championship.before_each_race(*pair),
+        [(DRIVERS, inputs.driver_standings), (CONSTRUCTORS, inputs.constructor_standings)],
+    )
     groups = [
         cleaning.first_entries(inputs.qualifying_results, *cleaning.qualifying_values()),
         *([] if inputs.pit_stops is None else [cleaning.pit_stop_summary(inputs.pit_stops)]),
-        DRIVERS.before_each_race(inputs.driver_standings),
+        drivers,
         constructors,
         wide_features(inputs.session_features, inputs.drivers),
     ]

@@ -1,13 +1,10 @@
 """The raw export: laps, telemetry and weather of chosen sessions, in seconds and with their event."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.functions.values import micros_to_seconds
 from lapforge.keys import CAR, LAP, SESSION
-from lapforge.operators.columns import select_existing, stack_tables
+from lapforge.operators.columns import in_seconds, select_existing, stack_tables
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
 from lapforge.plans.timing.distance import trace_laps
@@ -41,12 +38,6 @@ _CONTEXT = [*SESSION, *EVENT_CONTEXT]
 _ENTRY_KEY = [*SESSION, "driver_code"]
 
 
-def in_seconds(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Turn those of the microsecond columns in ``names`` that exist into seconds, under their new names."""
-    seconds = {name: micros_to_seconds(name) for name in names if name in df.columns}
-    return df.withColumns(seconds).withColumnsRenamed(dict(names))
-
-
 def session_entries(laps: DataFrame) -> DataFrame:
     """Each driver's car number and team in each session, taken from their first lap row even if null."""
     known = laps.where("driver_code IS NOT NULL").select(*_ENTRY_KEY, "driver_number", "team", "row_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.keys import CAR, LAP, SESSION
-from lapforge.operators.columns import select_existing
+from lapforge.operators.columns import in_seconds, select_existing
 from lapforge.plans.timing import distance, exports, features, lap_reports, telemetry, telemetry_profile, weather
 from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table
 from lapforge.plans.timing.sessions import EXPORT_SESSIONS, FEATURE_SESSIONS, SessionChoice
@@ -147,7 +147,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_to_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap, sector and pit times of all laps in seconds."""
     durations = _laps(spark, data_dir).select("row_id", *LAP, *exports.LAP_DURATIONS)
-    return exports.in_seconds(durations, exports.LAP_DURATIONS)
+    return in_seconds(durations, exports.LAP_DURATIONS)
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,15 @@ from pyspark.sql.types import ArrayType, StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings; they only make the jobs faster.
+# Results never depend on these settings. They split every skewed join, spare joins their sort when the measured
+# partitions are small, keep streaming state on disk and clear away checkpoints that are no longer in use.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from lapforge.operators.columns import quoted, union_by_name
-from lapforge.sources.files import literal_path
+from lapforge.runtime import literal_table
+from lapforge.sources.files import literal_path, replacing
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -22,8 +23,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file with line breaks inside fields can only be read by one task, so no file may grow without limit.
-_WRITING = {"emptyValue": "", "maxRecordsPerFile": "2000000", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = {
+    "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file with line breaks inside fields can only be read by one task, so no file may grow without limit.
+    "maxRecordsPerFile": "2000000",
+}
+_ORIGIN_SCHEMA = "origin struct<file: string, line: bigint, modified: timestamp>"
+_ORIGIN = """struct(_metadata.file_path AS file, monotonically_increasing_id() AS line,
+    _metadata.file_modification_time AS modified) AS origin"""
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
@@ -35,7 +43,7 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested}) if nested else df
     if byte_order_mark:
         flat = flat.withColumnRenamed(flat.columns[0], BYTE_ORDER_MARK + flat.columns[0])
-    flat.write.mode("overwrite").options(**_DIALECT, **_WRITING).csv(path)
+    replacing(flat, path).options(**_DIALECT, **_WRITING).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -46,23 +54,26 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read all CSV files under ``path`` as one table, finding each file's columns by its header.
 
-    Spark binds a schema by position, so the files are grouped by header and each layout gets its own scan.
     Names are matched in any case. Columns that a file lacks are null, and undeclared ones are ignored.
     """
+    return read_csv_with_origin(spark, path, schema).drop("origin")
+
+
+def read_csv_with_origin(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """``read_csv_by_name`` with a struct ``origin``: the ``file``, a rising ``line`` and when it was ``modified``.
+
+    Spark binds a schema by position, so the files are grouped by header and each layout gets its own scan.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    declared = {field.name.lower(): field for field in schema}
-    scans = []
+    scans = [literal_table(spark, StructType([*schema, *StructType.fromDDL(_ORIGIN_SCHEMA)])).limit(0)]
     for header, files in _files_by_header(spark, path).items():
-        unread = dict(declared)
+        unread = {field.name.lower(): field for field in schema}
         layout = [
             unread.pop(name.lower(), StructField(f"_ignored_{place}", StringType()))
             for place, name in enumerate(header)
         ]
-        missing = [F.lit(None).cast(field.dataType).alias(field.name) for field in unread.values()]
-        scans.append(read_csv(spark, files, StructType(layout)).select("*", *missing))
-    if not scans:
-        return spark.createDataFrame([], schema)
-    return union_by_name(scan.select(*map(quoted, schema.names)) for scan in scans)
+        scans.append(read_csv(spark, files, StructType(layout)).selectExpr("*", _ORIGIN))
+    return union_by_name(scans).select(*map(quoted, schema.names), "origin")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lapforge.keys import Seasons
 from lapforge.runtime import literal_table
 from lapforge.sources.feed import DATASETS, PAGE_COLUMNS
-from lapforge.sources.files import find_paths, literal_path
+from lapforge.sources.files import find_paths, literal_path, replacing
 
 
 def land_pages(current: DataFrame, folder: str) -> None:
@@ -20,7 +20,7 @@ def land_pages(current: DataFrame, folder: str) -> None:
         "page_offset",
         F.regexp_replace("payload", r"[\r\n]", " "),
     )
-    current.select("dataset", "season", line).write.mode("overwrite").partitionBy("dataset", "season").text(folder)
+    replacing(current.select("dataset", "season", line), folder).partitionBy("dataset", "season").text(folder)
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, seasons: Seasons | None = None) -> DataFrame:

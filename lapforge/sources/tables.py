@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.operators.columns import nan_to_null
+from lapforge.sources.files import replacing
 from lapforge.sources.schemas import SCHEMAS
 
 Writer = Callable[[DataFrame, str], None]
@@ -17,8 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     NaN becomes null here, once, and the jobs rely on that. A column that the files lack is null.
     """
-    stored = read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
-    return nan_to_null(stored)
+    return as_declared(read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name]), name)
+
+
+def as_declared(scan: DataFrame, name: str) -> DataFrame:
+    """A scan of an input table without NaN, and with any partition columns back in their declared place."""
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    return nan_to_null(scan if scan.columns == declared else scan.select(*declared))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -33,7 +39,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a Parquet folder in place of earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
 
 
 def count_written(df: DataFrame, path: str, write: Writer) -> int:

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,16 @@ def test_a_kept_row_stays_whole_and_null_is_a_key(spark):
     assert_rows(
         keep_last(rows, ["key"], ["id"], copies=F.count("*")), [(2, "k", "late", None, 2), (4, None, "y", "y", 2)]
     )
+
+
+def test_durations_of_any_type_become_seconds(spark):
+    # The unreadable text is made up for the test.
+    rows = [
+        (89_374_000, timedelta(seconds=89.374), "0 days 00:01:29.374000"),
+        (-1, timedelta(days=1), "-1 days +23:59:59"),
+        (None, None, "NaT"),
+    ]
+    durations = frame(spark, "micros bigint, span interval day to second, text string", rows)
+    converted = columns.in_seconds(durations, {"micros": "a", "span": "b", "text": "c", "absent": "d"})
+    assert converted.columns == ["a", "b", "c"]
+    assert_rows(converted, [(89.374, 89.374, 89.374), (-1e-6, 86_400.0, -1.0), (None, None, None)])

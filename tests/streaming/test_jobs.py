@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from lapforge.keys import DRIVER
 from lapforge.streaming import job as job_module
-from lapforge.streaming.inputs import read_stream, replay_table
+from lapforge.streaming.inputs import read_stream, replayed
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
 from tests.pages import page, result
@@ -121,9 +121,13 @@ def test_laps_and_samples_meet_whichever_comes_first(spark, tmp_path, monkeypatc
     assert_rows(live.run_with_a_stop().drop(*CAR), [(1, 1, 4, 20.0, 0.25, 300.0), (2, 2, 2, 80.0, 0.5, 300.0)])
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, small_data_dir, tmp_path):
-    query = LivePitSummary(spark, str(tmp_path)).start(replay_table(spark, small_data_dir, "pit_stops"))
-    query.awaitTermination()
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_replay_delivers_every_row_in_several_batches(spark, small_data_dir, tmp_path, files):
+    stops = spark.read.parquet(f"{small_data_dir}/pit_stops.parquet")
+    stops.repartition(files).write.parquet(f"{tmp_path}/pit_stops.parquet")
+    with replayed(spark, str(tmp_path), "pit_stops") as stream:
+        query = LivePitSummary(spark, f"{tmp_path}/out").start(stream)
+        query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) > 1
-    assert sum(sizes) == spark.read.parquet(f"{small_data_dir}/pit_stops.parquet").count()
+    assert len(sizes) == 3
+    assert sum(sizes) == stops.count()

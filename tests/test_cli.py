@@ -20,9 +20,18 @@ def test_a_job_takes_seasons_session_types_and_an_output_folder(spark, data_dir,
     assert set(rows_of(saved, "season", "session_type")) == {(2023, "Q"), (2023, "R")}
 
 
-def test_any_result_can_be_saved(spark, small_data_dir, tmp_path):
-    main(["run", "top_constructors", "--input", small_data_dir, "--save", str(tmp_path), "--format", "csv"])
-    assert sorted(rows_of(read_csv_by_name(spark, str(tmp_path), "place int"))) == [(n,) for n in range(1, 11)]
+def test_any_result_can_be_saved_to_a_new_folder(spark, small_data_dir, tmp_path):
+    command = ["run", "top_constructors", "--input", small_data_dir, "--save", f"{tmp_path}/top", "--format", "csv"]
+    main(command)
+    assert sorted(rows_of(read_csv_by_name(spark, f"{tmp_path}/top", "place int"))) == [(n,) for n in range(1, 11)]
+    with pytest.raises(SystemExit, match="already exists"):
+        main(command)
+
+
+def test_an_imported_file_can_be_queried(spark, tmp_path):
+    (tmp_path / "stops.csv").write_text("driverId,lap,stop,duration,season,round\nana,9,1,22.5,2024,1\n")
+    main(["import", "pit_stops", "--input", f"{tmp_path}/stops.csv", "--output", str(tmp_path)])
+    assert rows_of(QUERIES["pit_stop_summary"](spark, str(tmp_path))) == [(2024, 1, "ana", 1, 22.5, 22.5, 9.0)]
 
 
 def test_each_stage_runs_alone(spark, small_data_dir, tmp_path):
