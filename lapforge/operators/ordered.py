@@ -100,8 +100,9 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull(), F.col(name)]
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _group_hash(keys: Sequence[str], order: Sequence[Column]) -> Column:
+    # Without keys it is always 0. A literal would make Spark warn about the window over the few slice summaries.
+    return F.xxhash64(*keys) if keys else F.xxhash64(order[0]) % 1
 
 
 @dataclass(frozen=True)
@@ -111,12 +112,12 @@ class OrderedScan:
     keys: Sequence[str]
     order: Sequence[Column]
     cuts: Sequence[str]
-    """The positions at which a new slice starts, as JSON. There are at most ``MAX_SLICES``."""
+    """The positions at which a new slice starts, as JSON. There are about ``MAX_SLICES`` at most."""
     position_type: DataType
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedScan:
-        """Find the cuts in one pass over the key and order columns of ``df``.
+        """Find the cuts from a sample of the key and order columns of ``df``.
 
         The scan can be applied to any table with those columns, so fit it on the cheapest table that has the
         same large groups. Without ``keys`` the whole table is one group. Nulls sort first.
@@ -125,20 +126,14 @@ class OrderedScan:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample_rows = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLE_ROWS_PER_SLICE
         terms = [f"term_{place}" for place in range(len(order))]
-        fields = ["group_hash", *terms]
-        # Each row draws a seat in the sample and a priority, and every seat goes to its highest bidder.
-        sample = (
-            df.select(_group_hash(keys), *order, F.expr(f"int(rand(17) * {sample_rows})"), F.rand(1 << 40))
-            .toDF(*fields, "seat", "priority")
-            .groupBy("seat")
-            .agg(*(F.expr(f"max_by({field}, priority) AS {field}") for field in fields))
-        )
+        sample = df.sample(sample_rows / max(df.count(), sample_rows), seed=17)
+        positions = sample.select(_group_hash(keys, order), *order).toDF("group_hash", *terms)
         cuts = (
-            sample.withColumn("place", F.row_number().over(Window.partitionBy("group_hash").orderBy(*terms)))
-            .where(f"place % {SAMPLE_ROWS_PER_SLICE} = 0")
-            .selectExpr(*fields)
+            positions.withColumn("place", F.row_number().over(Window.partitionBy("group_hash").orderBy(*terms)))
+            .where(F.col("place") % SAMPLE_ROWS_PER_SLICE == 0)
+            .select(F.to_json(F.struct(*positions.columns)))
         )
-        return cls(keys, order, [row[0] for row in cuts.selectExpr("to_json(struct(*))").collect()], cuts.schema)
+        return cls(keys, order, [cut for (cut,) in cuts.collect()], positions.schema)
 
     @property
     def has_piles(self) -> bool:
@@ -147,27 +142,26 @@ class OrderedScan:
 
     def is_cut(self) -> Column:
         """Whether the row's group has several slices."""
-        hashes = sorted({json.loads(cut)["group_hash"] for cut in self.cuts})
-        return _group_hash(self.keys).isin(hashes)
+        return self._group().isin(sorted({json.loads(cut)["group_hash"] for cut in self.cuts}))
 
     def with_slice(self, df: DataFrame, name: str = "_slice") -> DataFrame:
         """``df`` with each row's slice: 0 in an uncut group, else a positive number that grows along the order."""
         if not self.cuts:
             return df.withColumn(name, F.lit(0))
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.position_type)))
-        position = F.when(self.is_cut(), F.struct(_group_hash(self.keys), *self.order))
-        df = df.withColumn("_position", position).withColumn(name, F.expr("int(_position IS NOT NULL)"))
-        # A binary search of the cuts, one projection per step, which Spark compiles into straight code.
+        position = F.when(self.is_cut(), F.struct(self._group(), *self.order))
+        df = df.withColumn("_position", position).withColumn(name, F.lit(0))
+        # A binary search that counts the cuts passed. One projection per step compiles into straight code.
         for step in (1 << bit for bit in reversed(range(len(self.cuts).bit_length()))):
-            has_passed = F.col("_position") >= F.get(cuts, F.expr(f"greatest({name} + {step - 2}, 0)"))
+            has_passed = F.col("_position") >= F.get(cuts, F.col(name) + (step - 1))
             df = df.withColumn(name, F.col(name) + F.when(has_passed, step).otherwise(0))
         # The generator keeps the optimizer from pushing a filter through the steps, doubling it at each.
-        return df.drop("_position").withColumn(name, F.explode(F.array(name)))
+        return df.withColumn(name, F.expr(f"explode(array({name} + int(_position IS NOT NULL)))")).drop("_position")
 
     def apply(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """``df`` with one new column per named measure."""
         # The hash leads the sort key because Spark sorts fastest when the first key tells most rows apart.
-        sliced = self.with_slice(df).withColumn("_group", _group_hash(self.keys))
+        sliced = self.with_slice(df).withColumn("_group", self._group())
         window = Window.partitionBy("_group", "_slice", *self.keys).orderBy(*self.order)
         scanned = sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
         if self.cuts:
@@ -177,18 +171,17 @@ class OrderedScan:
             )
         return scanned.drop("_group", "_slice", *(f"_carried_{name}" for name in measures))
 
+    def _group(self) -> Column:
+        return _group_hash(self.keys, self.order)
+
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a cut group inherits. A group with n cuts has at most n + 1 rows here."""
-        position = F.struct(*self.order)
+        """What each slice of a cut group inherits. With at most two rows per cut, it is safe to broadcast."""
+        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         summaries = (
             sliced.where(self.is_cut())
-            .groupBy(*self.keys, "_slice")
-            .agg(*(measure.summary(position).alias(f"_carried_{name}") for name, measure in measures.items()))
-        )
-        earlier = before_here(Window.partitionBy(_group_hash(self.keys), *self.keys).orderBy("_slice"))
-        return summaries.withColumns(
-            {
-                f"_carried_{name}": measure.fold(F.col(f"_carried_{name}")).over(earlier)
-                for name, measure in measures.items()
-            }
+            .groupBy("_group", *self.keys, "_slice")
+            .agg(*(measure.summary(F.struct(*self.order)).alias(name) for name, measure in carried.items()))
         )
+        earlier = before_here(Window.partitionBy("_group", *self.keys).orderBy("_slice"))
+        folded = {name: measure.fold(F.col(name)).over(earlier) for name, measure in carried.items()}
+        return summaries.withColumns(folded).drop("_group")

@@ -17,7 +17,7 @@ CONSTRUCTOR_KEY = "constructor_key"
 
 
 def with_details(results: DataFrame, schedule: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add the event's and the driver's columns, null without a match. Their urls are ``url_x`` and ``url_y``."""
+    """Add each result's event and driver columns, null without a match. Their urls are ``url_x`` and ``url_y``."""
     return enrich(enrich(results, schedule, "race_id"), drivers, "driver_key")
 
 

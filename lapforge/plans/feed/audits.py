@@ -29,14 +29,14 @@ def quarantine_responses(pages: DataFrame, output_dir: str) -> DataFrame:
     Failed responses are saved with their payload to ``quarantine``, and the requests that have no usable
     response to ``refetch``. Both are written even when empty, so that no stale list survives.
     """
-    judged = pages.withColumn("verdict", failure())
-    judged = materialize(judged.withColumn("payload", F.when(F.col("verdict").isNotNull(), F.col("payload"))))
+    checked = pages.withColumn("verdict", failure())
+    checked = materialize(checked.withColumn("payload", F.when(F.col("verdict").isNotNull(), F.col("payload"))))
     usable_fetch = F.when(F.col("verdict").isNull(), F.struct(*FETCH_ORDER))
-    requests = judged.groupBy(*REQUEST).agg(F.max(usable_fetch)["page_id"].alias("current_id"))
+    requests = checked.groupBy(*REQUEST).agg(F.max(usable_fetch)["page_id"].alias("current_id"))
 
-    write_parquet(judged.where("verdict IS NOT NULL"), f"{output_dir}/quarantine")
+    write_parquet(checked.where("verdict IS NOT NULL"), f"{output_dir}/quarantine")
     write_parquet(requests.where("current_id IS NULL").select(*REQUEST), f"{output_dir}/refetch")
-    return join_with_null_keys(judged, requests.hint("rebalance"), REQUEST, "inner").selectExpr(
+    return join_with_null_keys(checked, requests.hint("rebalance"), REQUEST, "inner").selectExpr(
         "page_id",
         *REQUEST,
         "coalesce(verdict, if(page_id = current_id, 'current', 'superseded')) AS verdict",

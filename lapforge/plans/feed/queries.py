@@ -38,7 +38,7 @@ def dim_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driver dimension, with birth date and permanent number typed."""
+    """The dimension of drivers, with birth date and permanent number typed."""
     return _table(spark, data_dir, "drivers")
 
 
@@ -83,12 +83,12 @@ def feed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driver standings published after each round."""
+    """Driver standings as published after each round."""
     return _table(spark, data_dir, "driverStandings")
 
 
 def feed_constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The constructor standings published after each round."""
+    """Constructor standings as published after each round."""
     return _table(spark, data_dir, "constructorStandings")
 
 
@@ -125,7 +125,7 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_pages_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the driver listing as JSON files and read its records back from them as text."""
+    """Land the listing of drivers as JSON files and read its records back from them as text."""
     folder = f"{output_dir or new_folder(spark, 'feed')}/landed_listing"
     land_pages(_current(spark, data_dir, "drivers"), folder)
     records = unnest_records(read_landed(spark, folder, "drivers"), "drivers")
@@ -142,7 +142,7 @@ def season_range_scan(
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every landed response, set the failed ones aside and list the requests to fetch again."""
+    """Validate every landed response, set the failed ones aside and list the requests to fetch again."""
     pages = read_table(spark, data_dir, "feed_pages")
     return audits.quarantine_responses(pages, output_dir or new_folder(spark, "quarantine"))
 

@@ -56,7 +56,8 @@ _DRIVER = _leaves(_DRIVER_KEYS, "Driver.", "driver_")
 _CONSTRUCTOR = _leaves(_CONSTRUCTOR_KEYS, "Constructor.", "constructor_")
 _SOURCE_ORDER = "page_offset + item_no AS source_order"
 
-DIM_SEASONS = f"SELECT {_SOURCE_ORDER}, {integer(_leaf('season'))} AS season, {_leaves('url')} FROM {records('seasons')}"
+DIM_SEASONS = f"""
+SELECT {_SOURCE_ORDER}, {integer(_leaf("season"))} AS season, {_leaves("url")} FROM {records("seasons")}"""
 
 ORDERED_DRIVERS = f"""
 SELECT {_SOURCE_ORDER}, {_leaves("driverId url givenName familyName")}, {date(_leaf("dateOfBirth"))} AS dateofbirth,

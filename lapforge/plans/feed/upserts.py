@@ -38,7 +38,7 @@ def upsert_results(stored: DataFrame, pages: DataFrame, output_dir: str) -> Data
 
 
 def upsert_drivers(stored: DataFrame, pages: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the driver listing in ``pages`` into the table ``driver_store`` and return its rows.
+    """Merge the listing of drivers in ``pages`` into the table ``driver_store`` and return its rows.
 
     The first call fills the table from ``stored``. Of a driver listed twice the later row counts, and nothing
     is ever deleted.

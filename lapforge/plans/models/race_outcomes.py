@@ -34,7 +34,7 @@ _TIMES = [
 
 def race_examples(table: DataFrame, target: str) -> DataFrame:
     """One example per race and known driver of the modelling table, with ``target`` as its ``label``."""
-    known = table.where(F.col(DRIVER).isNotNull()).selectExpr(*ENTRY, f"{target} AS label", *_PLACES, *_TALLIES, *_TIMES)
+    known = table.selectExpr(*ENTRY, f"{target} AS label", *_PLACES, *_TALLIES, *_TIMES).na.drop(subset=DRIVER)
     best_of_race = {f"best_{name}": F.expr(f"max({name})") for name in _TALLIES} | {
         f"best_{name}": F.expr(f"min({name}) FILTER (WHERE {name} > 0)") for name in _TIMES
     }

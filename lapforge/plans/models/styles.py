@@ -19,7 +19,8 @@ def style_scores(features: DataFrame) -> DataFrame:
     """Throttle, brake and top speed in standard deviations from the session's field; 0 where nobody differs."""
 
     def score(name: str) -> Column:
-        distance = F.try_divide(F.col(name) - F.col(f"field_{name}.mean"), zero_if_tiny(F.col(f"field_{name}.deviation")))
+        others = F.col(f"field_{name}")
+        distance = F.try_divide(F.col(name) - others["mean"], zero_if_tiny(others["deviation"]))
         return F.coalesce(zero_if_tiny(distance), F.lit(0.0))
 
     measured = features.select(*SESSION_DRIVER, *_SCORES.values()).na.drop()

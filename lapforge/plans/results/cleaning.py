@@ -107,8 +107,8 @@ def normalize_durations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per filled cell of the ``DURATION_COLUMNS``, with its text and its value in seconds."""
 
     def cells(name: str) -> DataFrame:
-        texts = ", ".join(f"'{column}', {column}" for column in DURATION_COLUMNS[name])
-        return tables[name].selectExpr("row_id", f"stack({len(DURATION_COLUMNS[name])}, {texts}) AS (column_name, raw_text)")
+        texts = F.create_map(*(part for column in DURATION_COLUMNS[name] for part in (F.lit(column), column)))
+        return tables[name].select("row_id", F.explode(texts).alias("column_name", "raw_text"))
 
     filled = stack_tables({name: cells(name) for name in DURATION_COLUMNS}).where("raw_text IS NOT NULL")
     return filled.withColumn("duration_s", to_seconds("raw_text"))

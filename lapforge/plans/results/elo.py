@@ -95,7 +95,10 @@ def _rate_unrelated_races(entrants: DataFrame) -> DataFrame:
         frequency_table(fields, [*RACE, "pos"]), not_behind=running_sum("frequency")
     )
     actual = F.expr("size - not_behind + frequency / 2")
-    expected = F.expr("aggregate(terms, 0D, (sum, t) -> sum + t.weight * cos(t.degree * acos((rating - middle) / reach)))")
+    own_angle = F.expr("acos((rating - middle) / reach)")
+    expected = F.aggregate(
+        "terms", F.lit(0.0), lambda total, term: total + term["weight"] * F.cos(term["degree"] * own_angle)
+    )
     after = F.col("rating") + K_FACTOR * (actual - expected) / (F.col("size") - 1)
     scored = lookup(lookup(fields, places, [*RACE, "pos"]), curves, RACE)
     return scored.select(*ENTRY, F.col("rating").alias("rating_before"), after.alias("rating_after"))

@@ -77,7 +77,7 @@ def reconcile_standings(standings: DataFrame, results: DataFrame) -> DataFrame:
     points = to_number("points")
     published = first_entries(standings, points.alias("published_points"), F.lit(True).alias("is_published"))
     scored = first_entries(results, points.alias("points"), F.lit(1).alias("results"))
-    entries = published.select(*ENTRY).union(scored.select(*ENTRY))
+    entries = standings.select(*ENTRY).union(results.select(*ENTRY)).na.drop()
     so_far = OrderedScan.fit(entries, ["season", DRIVER], ["round"]).apply(
         published.join(scored, ENTRY, "full"),
         result_rounds=running_sum("results"),

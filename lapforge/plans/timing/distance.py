@@ -1,9 +1,9 @@
 """Distance along a lap, integrated from the speed channel."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.values import micros_to_seconds, sum_or_zero
+from lapforge.functions.values import micros_to_seconds
 from lapforge.keys import CAR, SESSION
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup, with_group_values

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lapforge-")
-    if not in_use:
+    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

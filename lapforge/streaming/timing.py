@@ -105,8 +105,9 @@ class LiveMinutes(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.samples.add(batch, label)
-        touched = self.samples.read(KeySet(self.samples.read_load(label).select(*self._KEY)))
-        minutes = touched.distinct().groupBy(*self._KEY).agg(
+        touched = None if self.minutes.is_new() else KeySet(self.samples.read_load(label).select(*self._KEY))
+        distinct = self.samples.read(touched).distinct()
+        minutes = distinct.groupBy(*self._KEY).agg(
             F.count("*").alias("sample_count"),
             F.avg("speed").alias("mean_speed"),
             F.max("speed").alias("max_speed"),

@@ -42,8 +42,8 @@ def test_only_the_latest_usable_fetch_counts(fetches):
 
 def test_failed_responses_are_set_aside(spark, fetches, tmp_path):
     verdicts = ["superseded", "superseded", "current", "http_error", "bad_json", "no_response", "bad_json"]
-    judged = quarantine_responses(fetches, str(tmp_path))
-    assert rows_of(judged, "page_id", "verdict", "needs_refetch") == [
+    checked = quarantine_responses(fetches, str(tmp_path))
+    assert rows_of(checked, "page_id", "verdict", "needs_refetch") == [
         (page_id, verdict, page_id == 7) for page_id, verdict in enumerate(verdicts, 1)
     ]
     saved = spark.read.parquet(f"{tmp_path}/quarantine")

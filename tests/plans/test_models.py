@@ -1,4 +1,4 @@
-"""The models are judged on the seasons that they did not learn from."""
+"""The models are measured on the seasons that they did not learn from."""
 
 import json
 

@@ -8,7 +8,9 @@ from tests.support import assert_rows, rows_of
 
 def test_laps_under_the_feeds_headers_are_typed_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Driver,LapNumber,LapTime,TrackStatus\nANA,2.0,0 days 00:01:29.374000,01\n")
-    (tmp_path / "b.csv").write_text("FreshTyre,Driver,LapNumber,LapTime\n" + "True,BO,1,NaT\n" * 99 + "False,CY,x,1.5\n")
+    (tmp_path / "b.csv").write_text(
+        "FreshTyre,Driver,LapNumber,LapTime\n" + "True,BO,1,NaT\n" * 99 + "False,CY,x,1.5\n"
+    )
     laps = import_table(spark, str(tmp_path), "session_laps")
     assert laps.where("received_at IS NULL").isEmpty()
     assert_rows(

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from lapforge.catalog import QUERIES
@@ -13,6 +16,11 @@ def test_the_help_lists_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
+def test_the_documentation_lists_every_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_job_takes_seasons_session_types_and_an_output_folder(spark, data_dir, tmp_path):
     choice = ["--seasons", "2023", "2023", "--session-types", "R", "Q"]
     main(["run", "session_features", "--input", data_dir, "--output", str(tmp_path), *choice])
