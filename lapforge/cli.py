@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.catalog import QUERIES
 from lapforge.keys import Seasons
+from lapforge.paths import exists
 from lapforge.plans.results import end_to_end
 from lapforge.plans.timing.sessions import SessionChoice
-from lapforge.runtime import build_session
+from lapforge.runtime import build_session, scratch_space
 from lapforge.sources.csv_files import write_csv
-from lapforge.sources.files import exists
 from lapforge.sources.imports import import_table
 from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.tables import write_parquet
@@ -38,7 +38,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lapforge").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_space(spark):
+        args.command(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,6 +94,8 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         parser.add_argument("--session-types", nargs="+", default=list(default.types), help="default: %(default)s")
     if "runs" in parameters:
         parser.add_argument("--as-of", help="see only the laps received before this time")
+    if "delivery" in parameters:
+        parser.add_argument("--delivery", required=True, help="a name for these laps; each name is merged only once")
     parser.add_argument("--save", metavar="PATH", help="a new folder for the rows; without it the first are shown")
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
 
@@ -108,6 +112,8 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         options["seasons"] = Seasons(*args.seasons)
     if "as_of" in args:
         options["runs"] = [args.as_of]
+    if "delivery" in args:
+        options["delivery"] = args.delivery
     rows = QUERIES[args.query](spark, args.input, **options)
     if args.save:
         _WRITERS[args.format](rows, args.save)

@@ -14,11 +14,12 @@ _BYTES_PER_FIELD = 12
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``facts`` to a ``table`` that was aggregated to one row per key.
 
-    Spark splits the hot keys of a join over several tasks only when both sides come straight from a shuffle.
-    An aggregate on the join keys would share its shuffle with the join and so switch that off; rebalancing the
-    smaller side keeps it on. Whether to broadcast is left to Spark, which goes by the measured size.
+    Spark broadcasts the table if it is small. Otherwise it splits the hot keys of the join over several tasks,
+    but only if both sides come straight from a shuffle, and an aggregate on the join keys would lend the join
+    its own. Passing one key through an expression makes Spark forget the aggregate's partitioning.
     """
-    return facts.join(table.hint("rebalance"), list(keys), how)
+    *_, key = keys
+    return facts.join(table.withColumn(key, F.greatest(key, key)), list(keys), how)
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -30,7 +31,7 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
+    """An inner, left, semi or anti join in which a null key matches a null key. Hot keys split as in ``lookup``."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

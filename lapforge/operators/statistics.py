@@ -41,7 +41,7 @@ def exact_quantiles(
     """
     frequencies = materialize(frequencies)
     counted = OrderedScan.fit(frequencies, keys, [value]).apply(frequencies, _seen=running_sum("frequency"))
-    sizes = frequencies.groupBy(*keys).agg(F.sum("frequency").alias("_size")).hint("rebalance")
+    sizes = frequencies.groupBy(*keys).agg(F.sum("frequency").alias("_size"))
 
     def quantile(share: float) -> Column:
         place = (F.col("_size") - 1) * share

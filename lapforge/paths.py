@@ -1,17 +1,19 @@
 """Paths on whatever file system Spark reads from."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lapforge.runtime import new_folder
-
 _WRITTEN_BY_SPARK = re.compile(r"part-\d.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def literal_path(path: str) -> str:
     """``path`` with its wildcard characters escaped, so that Spark takes it as it is."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -19,13 +21,13 @@ def literal_path(path: str) -> str:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted. A missing folder has none."""
-    file_system, glob = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    file_system, glob = locate(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -34,26 +36,9 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
     Spark's overwrite mode empties whatever folder it is given, so a mistyped path must not get that far.
     """
-    file_system, location = _locate(df.sparkSession, path)
+    file_system, location = locate(df.sparkSession, path)
     if file_system.exists(location):
         for status in file_system.listStatus(location):
             if not _WRITTEN_BY_SPARK.fullmatch(name := status.getPath().getName()):
                 raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
     return df.write.mode("overwrite")
-
-
-@contextmanager
-def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder, which is removed again when the block ends."""
-    folder = new_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

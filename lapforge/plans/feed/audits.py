@@ -36,7 +36,7 @@ def quarantine_responses(pages: DataFrame, output_dir: str) -> DataFrame:
 
     write_parquet(checked.where("verdict IS NOT NULL"), f"{output_dir}/quarantine")
     write_parquet(requests.where("current_id IS NULL").select(*REQUEST), f"{output_dir}/refetch")
-    return join_with_null_keys(checked, requests.hint("rebalance"), REQUEST, "inner").selectExpr(
+    return join_with_null_keys(checked, requests, REQUEST, "inner").selectExpr(
         "page_id",
         *REQUEST,
         "coalesce(verdict, if(page_id = current_id, 'current', 'superseded')) AS verdict",

@@ -1,8 +1,7 @@
 """The ingestion job: landed responses in, the feed's eleven tables out."""
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,10 @@ from pyspark.sql import functions as F
 from lapforge.keys import Seasons
 from lapforge.operators.joins import join_with_null_keys
 from lapforge.plans.feed.tables import feed_table, race_calendar
-from lapforge.runtime import literal_table, materialize, run_together
+from lapforge.runtime import literal_table, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
-from lapforge.sources.files import working_folder
-from lapforge.sources.tables import count_written, read_parquet, save_unless_empty
+from lapforge.sources.tables import count_written, save_unless_empty
 
 logger = logging.getLogger(__name__)
 
@@ -36,14 +34,10 @@ TABLES = {
 }
 
 
-@contextmanager
-def staged_current_pages(pages: DataFrame, datasets: Iterable[str] = DATASETS) -> Iterator[DataFrame]:
-    """The current pages, chosen once and stored by dataset for a block, so that each table reads only its own."""
-    spark = pages.sparkSession
-    current = current_pages(pages, datasets)
-    with working_folder(spark, "current-pages") as folder:
-        current.write.partitionBy("dataset").parquet(f"{folder}/pages")
-        yield read_parquet(spark, f"{folder}/pages", current.schema)
+def prepare_pages(pages: DataFrame, datasets: Iterable[str] = DATASETS) -> tuple[DataFrame, DataFrame]:
+    """The current pages and the calendar, each computed once for making several tables from them."""
+    current = materialize(current_pages(pages, ["calendar", *datasets]), partition_by="dataset")
+    return current, materialize(race_calendar(current))
 
 
 def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SEASONS) -> DataFrame:
@@ -55,8 +49,8 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SE
     spark = pages.sparkSession
     dataset = F.col("dataset")
     pages = pages.where(dataset.isin(*DATASETS) & (dataset.isin(LISTINGS) | seasons.condition()))
-    with staged_current_pages(pages) as current:
-        calendar = materialize(race_calendar(current))
+    with scratch_space(spark):
+        current, calendar = prepare_pages(pages)
 
         def save(name: str) -> tuple[str, int, bool]:
             rows = save_unless_empty(feed_table(current, TABLES[name], calendar), f"{output_dir}/{name}", write_csv)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.operators.ordered import OrderedScan, running_sum
+from lapforge.paths import replacing
 from lapforge.runtime import materialize
-from lapforge.sources.files import replacing
 
 logger = logging.getLogger(__name__)
 
@@ -35,22 +35,20 @@ def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> None:
     Inputs that never vary are left out, as they would make the equations singular. If no input or no label
     varies there is nothing to learn, and the model predicts the mean label.
     """
-    seen = training.agg(
-        Summarizer.metrics("min", "max").summary(F.col("inputs")).alias("inputs"),
-        F.expr("min(label) < max(label) AS labels_vary"),
-        F.expr("coalesce(avg(label), 0) AS mean_label"),
-    )
-    seen = None if training.isEmpty() else seen.first()
-    varying = np.flatnonzero(seen.inputs.min.toArray() < seen.inputs.max.toArray()).tolist() if seen else []
-    if varying and seen.labels_vary:
+    labels_vary, mean_label = training.selectExpr("min(label) < max(label)", "coalesce(avg(label), 0)").first()
+    if labels_vary and (varying := _varying_inputs(training)):
         slicer = VectorSlicer(inputCol="inputs", outputCol="features", indices=varying)
         model = Pipeline(stages=[slicer, estimator]).fit(training.select("inputs", "label"))
     else:
-        constant = seen.mean_label if seen else 0.0
-        model = PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS prediction FROM __THIS__")])
+        model = PipelineModel([SQLTransformer(statement=f"SELECT *, {mean_label}D AS prediction FROM __THIS__")])
     model.write().overwrite().save(path)
 
 
+def _varying_inputs(training: DataFrame) -> list[int]:
+    [(lowest, highest)] = training.agg(Summarizer.metrics("min", "max").summary(F.col("inputs"))).first()
+    return np.flatnonzero(lowest.toArray() < highest.toArray()).tolist()
+
+
 def score_with_saved(examples: DataFrame, path: str) -> DataFrame:
     """``examples`` with the ``prediction`` of the model saved at ``path``, in place of their inputs."""
     return PipelineModel.load(path).transform(examples).drop("inputs", "features")

@@ -6,11 +6,11 @@ finds these independent *circles* of races and rates them side by side, one task
 task is split in time: its first half is rated, and the ratings are handed on to its second half. Each half
 usually falls apart into smaller circles. A single race too large for a task is rated with aggregates.
 
-No pairs of entrants are formed. An entrant's actual score follows from their rank. Their expected score is a
-smooth function of their own rating, so for a large field it is summed at ``CURVE_NODES`` ratings only and read
-off the Chebyshev curve through those sums, which is exact to floating-point precision.
+No pairs of entrants are formed: actual scores follow from ranks, and the expected scores of a large field from a
+curve, as in ``operators.fields``.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from lapforge.functions.text import to_number
 from lapforge.keys import DRIVER, ENTRY, RACE
 from lapforge.operators.columns import union_by_name
+from lapforge.operators.fields import CURVE_NODES, with_expected_wins, with_standing
 from lapforge.operators.graph import label_components
 from lapforge.operators.joins import lookup, with_group_values
-from lapforge.operators.ordered import OrderedScan, rank, running_sum
-from lapforge.operators.statistics import frequency_table
+from lapforge.operators.ordered import OrderedScan, rank
 from lapforge.plans.results.cleaning import first_entries
 from lapforge.runtime import materialize
 
@@ -32,7 +32,6 @@ INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 POINTS_PER_TENFOLD_ODDS = 400.0
 MAX_CIRCLE_ROWS = 1_000_000
-CURVE_NODES = 192
 
 _ENTRANT = [*ENTRY, "pos", "rating"]
 _RATED = f"season int, round bigint, {DRIVER} string, rating_before double, rating_after double"
@@ -75,32 +74,9 @@ def _rate_in_halves(circles: DataFrame, max_rows: int) -> DataFrame:
 
 def _rate_unrelated_races(entrants: DataFrame) -> DataFrame:
     """Rate races that share no entrants, each of the given ``size``, without gathering a field in one task."""
-    middle, reach = F.expr("(max(rating) + min(rating)) / 2"), F.expr("(max(rating) - min(rating)) / 2 + 1")
-    fields = with_group_values(entrants, RACE, middle=middle, reach=reach)
-    each_node = F.explode(F.sequence(F.lit(0), F.lit(CURVE_NODES - 1)))
-    angle = F.pi() * (F.col("node") + 0.5) / CURVE_NODES
-    lead = F.col("middle") + F.col("reach") * F.cos(angle) - F.col("rating")
-    weight = F.avg(F.col("score") * F.cos(F.col("degree") * angle)) * F.expr("if(degree = 0, 1, 2)")
-    curves = (
-        fields.withColumn("node", each_node)
-        .groupBy(*RACE, "node")
-        .agg(F.sum(1 / (1 + 10 ** (-lead / POINTS_PER_TENFOLD_ODDS))).alias("score"))
-        .withColumn("degree", each_node)
-        .groupBy(*RACE, "degree")
-        .agg(weight.alias("weight"))
-        .groupBy(*RACE)
-        .agg(F.sort_array(F.collect_list(F.struct("degree", "weight"))).alias("terms"))
-    )
-    places = OrderedScan.fit(fields, RACE, ["pos"]).apply(
-        frequency_table(fields, [*RACE, "pos"]), not_behind=running_sum("frequency")
-    )
-    actual = F.expr("size - not_behind + frequency / 2")
-    own_angle = F.expr("acos((rating - middle) / reach)")
-    expected = F.aggregate(
-        "terms", F.lit(0.0), lambda total, term: total + term["weight"] * F.cos(term["degree"] * own_angle)
-    )
-    after = F.col("rating") + K_FACTOR * (actual - expected) / (F.col("size") - 1)
-    scored = lookup(lookup(fields, places, [*RACE, "pos"]), curves, RACE)
+    skill = F.col("rating") * math.log(10) / POINTS_PER_TENFOLD_ODDS
+    scored = with_expected_wins(with_standing(entrants, RACE, "pos"), RACE, skill, "expected")
+    after = F.expr(f"rating + {K_FACTOR} * (size - ahead - level / 2 - expected) / (size - 1)")
     return scored.select(*ENTRY, F.col("rating").alias("rating_before"), after.alias("rating_after"))
 
 

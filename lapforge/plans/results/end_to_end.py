@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.keys import RACE
-from lapforge.plans.feed.ingest import staged_current_pages
-from lapforge.plans.feed.tables import ordered_feed_table, race_calendar
+from lapforge.plans.feed.ingest import prepare_pages
+from lapforge.plans.feed.tables import ordered_feed_table
 from lapforge.plans.results.training import TrainingInputs, save_training_table
 from lapforge.plans.timing.features import FEATURE_SCHEMA, read_session_features
-from lapforge.runtime import materialize, run_together
+from lapforge.runtime import run_together, scratch_space
 from lapforge.sources.feed import RECORD_ORDER
 from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.tables import read_parquet, read_table, write_parquet
@@ -35,9 +35,8 @@ SUMMARY_COLUMNS = """season round driver_driverid constructor_constructorid race
 
 def save_feed_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Stage 1: save the ``FEED_INPUTS`` of all seasons as Parquet, with each record's place in the feed."""
-    pages = read_table(spark, data_dir, "feed_pages")
-    with staged_current_pages(pages, ["calendar", *FEED_INPUTS.values()]) as current:
-        calendar = materialize(race_calendar(current))
+    with scratch_space(spark):
+        current, calendar = prepare_pages(read_table(spark, data_dir, "feed_pages"), FEED_INPUTS.values())
 
         def save(table: str) -> None:
             write_parquet(ordered_feed_table(current, FEED_INPUTS[table], calendar), f"{folder}/{table}")

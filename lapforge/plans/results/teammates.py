@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.text import to_integer, to_seconds
 from lapforge.keys import CONSTRUCTOR, DRIVER, RACE
+from lapforge.operators.fields import with_expected_wins, with_standing
 from lapforge.operators.joins import with_group_values
 from lapforge.operators.statistics import exact_quantiles
 from lapforge.plans.results.cleaning import PHASES, first_entries
@@ -15,17 +16,20 @@ DRIVERS_PER_BLOCK = 64
 STRENGTH_STEPS = 20
 
 
-def teammates(entries: DataFrame, drivers_per_block: int = DRIVERS_PER_BLOCK) -> DataFrame:
-    """One row per two teammates in a race, their columns in the structs ``a`` and ``b``; ``a`` sorts first.
+def line_ups(entries: DataFrame) -> DataFrame:
+    """The entries that have a constructor, each with the ``size`` of its line-up in that race."""
+    return with_group_values(entries.where(F.col(CONSTRUCTOR).isNotNull()), LINE_UP, size=F.count("*"))
+
+
+def teammates(members: DataFrame, drivers_per_block: int = DRIVERS_PER_BLOCK) -> DataFrame:
+    """One row per two members of a line-up, their columns in the structs ``a`` and ``b``; ``a`` sorts first.
 
     A line-up is normally two cars, which gives one row. Should one be huge, it is dealt into blocks that
     become part of the join key, so that its work is spread over many tasks.
     """
-    members = entries.where(F.col(CONSTRUCTOR).isNotNull())
-    member = F.struct(*members.drop(*LINE_UP).columns)
-    dealt = with_group_values(members, LINE_UP, blocks=F.ceil(F.count("*") / drivers_per_block))
-    home = dealt.select(*LINE_UP, F.pmod(F.xxhash64(DRIVER), "blocks").alias("block"), member.alias("a"))
-    away = dealt.select(*LINE_UP, F.expr("explode(sequence(0L, blocks - 1)) AS block"), member.alias("b"))
+    member, blocks = F.struct(*members.drop(*LINE_UP, "size").columns), F.ceil(F.col("size") / drivers_per_block)
+    home = members.select(*LINE_UP, F.pmod(F.xxhash64(DRIVER), blocks).alias("block"), member.alias("a"))
+    away = members.select(*LINE_UP, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), member.alias("b"))
     return home.join(away, [*LINE_UP, "block"]).where(f"a.{DRIVER} < b.{DRIVER}").drop("block")
 
 
@@ -38,7 +42,7 @@ def qualifying_duels(qualifying: DataFrame) -> DataFrame:
             for phase in reversed(PHASES)
         )
     )
-    duels = teammates(entries).select(
+    duels = teammates(line_ups(entries)).select(
         "season",
         CONSTRUCTOR,
         F.col(f"a.{DRIVER}").alias("driver_a"),
@@ -64,28 +68,48 @@ def driver_strength(results: DataFrame, steps: int = STRENGTH_STEPS) -> DataFram
     """Rate drivers apart from their cars, from who finished ahead among classified teammates.
 
     This is the Bradley-Terry model fitted by Hunter's (2004) update, with one win and one loss against an
-    opponent of strength 1 as a prior. Races are reduced to one row per two drivers before the first step.
+    opponent of strength 1 as a prior. Ordinary line-ups are reduced to one row per two drivers before the first
+    step. A line-up larger than one block is never paired up, but scored as a field.
     """
     entries = first_entries(results, CONSTRUCTOR, to_integer("positiontext").alias("place"))
-    duels = teammates(entries.where("place IS NOT NULL")).where("a.place != b.place")
+    members = line_ups(entries.where("place IS NOT NULL"))
+    is_crowded = F.col("size") > DRIVERS_PER_BLOCK
+    rivalries = materialize(_rivalries(members.where(~is_crowded)))
+    crowds = members.where(is_crowded)
+    crowds = None if crowds.isEmpty() else materialize(with_standing(crowds, LINE_UP, "place").where("level < size"))
+
+    rated = members.select(DRIVER, F.lit(1.0).alias("strength")).distinct()
+    for _ in range(steps):
+        strengths = rated.select(DRIVER, "strength")
+        records = _against_rivals(rivalries, strengths)
+        if crowds is not None:
+            records = records.unionByName(_against_crowds(crowds, strengths))
+        rated = materialize(
+            records.groupBy(DRIVER, "strength")
+            .agg(*(F.sum(name).alias(name) for name in ("duels", "wins", "expected")))
+            .selectExpr(DRIVER, "duels", "wins", "(wins + 1) / (2 / (strength + 1) + expected / strength) AS strength")
+        )
+    return rated
+
+
+def _rivalries(members: DataFrame) -> DataFrame:
+    duels = teammates(members).where("a.place != b.place")
     both_ways = duels.selectExpr(
         f"""stack(2, a.{DRIVER}, b.{DRIVER}, a.place < b.place, b.{DRIVER}, a.{DRIVER}, b.place < a.place)
             AS ({DRIVER}, opponent, won)"""
     )
-    rivalries = materialize(
-        both_ways.groupBy(DRIVER, "opponent").agg(F.count("*").alias("duels"), F.count_if("won").alias("wins"))
-    )
-    rated = rivalries.withColumns({"own": F.lit(1.0), "other": F.lit(1.0)})
-    for _ in range(steps - 1):
-        strengths = materialize(_next_strengths(rated).select(DRIVER, "strength"))
-        own, other = strengths.toDF(DRIVER, "own"), strengths.toDF("opponent", "other")
-        rated = rivalries.join(own, DRIVER).join(other, "opponent")
-    return _next_strengths(rated)
-
-
-def _next_strengths(rated: DataFrame) -> DataFrame:
-    return rated.groupBy(DRIVER).agg(
-        F.expr("sum(duels) AS duels"),
-        F.expr("sum(wins) AS wins"),
-        F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(duels / (own + other))) AS strength"),
+    return both_ways.groupBy(DRIVER, "opponent").agg(F.count("*").alias("duels"), F.count_if("won").alias("wins"))
+
+
+def _against_rivals(rivalries: DataFrame, strengths: DataFrame) -> DataFrame:
+    rated = rivalries.join(strengths, DRIVER).join(strengths.toDF("opponent", "other"), "opponent")
+    return rated.selectExpr(DRIVER, "strength", "duels", "wins", "duels * strength / (strength + other) AS expected")
+
+
+def _against_crowds(crowds: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Drivers with the same place have no duel, so their share of the field is taken out again."""
+    rated = with_expected_wins(crowds.join(strengths, DRIVER), LINE_UP, F.log("strength"), "of_all")
+    rated = with_expected_wins(rated, [*LINE_UP, "place"], F.log("strength"), "of_level")
+    return rated.selectExpr(
+        DRIVER, "strength", "size - level AS duels", "size - ahead - level AS wins", "of_all - of_level AS expected"
     )

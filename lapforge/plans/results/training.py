@@ -16,10 +16,10 @@ from lapforge.operators.dedup import keep_first
 from lapforge.operators.ordered import OrderedScan, nulls_last, row_number
 from lapforge.plans.results import cleaning
 from lapforge.plans.results.driver_codes import with_slug
-from lapforge.plans.results.standings import CONSTRUCTORS, DRIVERS, Championship
+from lapforge.plans.results.standings import CONSTRUCTORS, DRIVERS
 from lapforge.plans.timing.features import FEATURES, read_session_features
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS
-from lapforge.runtime import materialize, run_together
+from lapforge.runtime import materialize
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.tables import read_table, read_tables
 
@@ -76,24 +76,17 @@ def with_feature_groups(entries: DataFrame, inputs: TrainingInputs) -> DataFrame
     Every group is first reduced to one row per key, so repeated rows never multiply an entry. The groups keyed
     by driver are joined one after the other, which lets them share one partitioning.
     """
-    drivers, constructors = run_together(
-        entries.sparkSession,
-        lambda pair: Championship.before_each_race(*pair),
-        [(DRIVERS, inputs.driver_standings), (CONSTRUCTORS, inputs.constructor_standings)],
+    qualifying = cleaning.first_entries(inputs.qualifying_results, *cleaning.qualifying_values())
+    table = entries.join(qualifying, ENTRY, "left")
+    if inputs.pit_stops is not None:
+        table = table.join(cleaning.pit_stop_summary(inputs.pit_stops), ENTRY, "left")
+    table = (
+        table.join(DRIVERS.before_each_race(inputs.driver_standings), ENTRY, "left")
+        .join(wide_features(inputs.session_features, inputs.drivers), ENTRY, "left")
+        .join(CONSTRUCTORS.before_each_race(inputs.constructor_standings), [*RACE, CONSTRUCTOR], "left")
     )
-    groups = [
-        cleaning.first_entries(inputs.qualifying_results, *cleaning.qualifying_values()),
-        *([] if inputs.pit_stops is None else [cleaning.pit_stop_summary(inputs.pit_stops)]),
-        drivers,
-        constructors,
-        wide_features(inputs.session_features, inputs.drivers),
-    ]
-    table = entries
-    for group in groups:
-        if group is not constructors:
-            table = table.join(group, ENTRY, "left")
-    table = table.join(constructors, [*RACE, CONSTRUCTOR], "left")
-    return table.selectExpr(*dict.fromkeys(name for frame in (entries, *groups) for name in frame.columns))
+    from_results_feed = [name for name in table.columns if name not in (*entries.columns, *PACE_COLUMNS)]
+    return table.selectExpr(*entries.columns, *from_results_feed, *PACE_COLUMNS)
 
 
 def with_targets(results: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ KMH_PER_METRE_PER_SECOND = 3.6
 SEGMENT_METRES = 200
 
 _LAP_SLICE = ["row_id", "_slice"]
+_INSTANT = [*_LAP_SLICE, "elapsed_us"]
 
 
 def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -> DataFrame:
@@ -29,33 +30,22 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     channels = samples.drop(*CAR, TIME).columns
-    pairs = in_time_order.with_slice(samples_to_laps(samples, laps.select("row_id", *SPAN)))
-
-    def narrow(rows: DataFrame, columns: list[str]) -> DataFrame:
-        return rows.selectExpr(*_LAP_SLICE, f"try_subtract({TIME}, lap_start_us) AS elapsed_us", *columns)
-
-    points = narrow(pairs, channels)
-    if not keep_repeats:
-        traced = _sum_within_slices(points.distinct())
-    elif in_time_order.has_piles:
-        sums = _sum_within_slices(narrow(pairs, ["speed"]).distinct()).drop("speed")
-        traced = lookup(points, sums, [*_LAP_SLICE, "elapsed_us"])
+    pairs = samples_to_laps(samples, laps.select("row_id", *SPAN))
+    points = in_time_order.with_slice(pairs).withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
+    lap_slices = _lap_slices(laps, points, in_time_order)
+    points = points.select(*_INSTANT, *channels)
+
+    if keep_repeats and in_time_order.has_piles:
+        # No slice can split a pile of copies, so the sums are taken without them and then looked up.
+        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct()).drop("speed")
+        traced = lookup(points, sums.join(lap_slices, _LAP_SLICE), _INSTANT)
     else:
-        traced = _sum_within_slices(points)
-
-    lap_slices, distance = _slices_of(laps, in_time_order), F.col("within_m")
-    if in_time_order.cuts:
-        dense = narrow(pairs.where(in_time_order.is_cut()), ["speed"])
-        offsets = _slice_offsets(dense.distinct() if in_time_order.has_piles else dense)
-        lap_slices = lap_slices.join(offsets, _LAP_SLICE, "left")
-        distance += F.coalesce("offset_m", F.lit(0.0))
-    if in_time_order.has_piles:
-        lap_slices = lap_slices.hint("rebalance")
-    return traced.join(lap_slices, _LAP_SLICE).select(
+        traced = _sum_within_slices(points if keep_repeats else points.distinct()).join(lap_slices, _LAP_SLICE)
+    return traced.select(
         *laps.columns,
         *channels,
         micros_to_seconds("elapsed_us").alias("time_s"),
-        F.when(F.col("speed").isNotNull(), distance).alias("distance_m"),
+        F.expr("if(speed IS NULL, NULL, coalesce(offset_m, 0) + within_m) AS distance_m"),
     )
 
 
@@ -80,14 +70,16 @@ def _metres_since(earlier_us: Column) -> Column:
     return F.coalesce(metres, F.lit(0.0))
 
 
-def _slices_of(laps: DataFrame, in_time_order: OrderedScan) -> DataFrame:
-    """One row per lap and slice that it overlaps."""
+def _lap_slices(laps: DataFrame, points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
+    """One row per lap and slice that it overlaps, with the slice's ``offset_m`` if the lap is cut."""
     if not in_time_order.cuts:
-        return in_time_order.with_slice(laps)
+        return in_time_order.with_slice(laps).withColumn("offset_m", F.lit(None))
     bounded = laps.where("lap_start_us <= lap_end_us")
     for bound, name in zip(BOUNDS, ("_first", "_last")):
         bounded = in_time_order.with_slice(bounded.withColumn(TIME, F.col(bound)), name)
-    return bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
+    slices = bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
+    dense = points.where(in_time_order.is_cut()).select(*_INSTANT, "speed")
+    return slices.join(_slice_offsets(dense.distinct() if in_time_order.has_piles else dense), _LAP_SLICE, "left")
 
 
 def _sum_within_slices(points: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def is_clean() -> Column:
     return F.expr("track_status = '1' AND pit_in_us IS NULL AND pit_out_us IS NULL")
 
 
+def received_before(instant: str) -> Column:
+    """Whether a lap row arrived before a time given as UTC text."""
+    return F.col("received_at") < F.lit(instant).cast("timestamp_ntz")
+
+
 def latest_versions(laps: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per lap, with ``columns`` from the version that was received last."""
     return keep_last(laps.select(*LAP, *ARRIVAL_ORDER, *columns), LAP, ARRIVAL_ORDER)

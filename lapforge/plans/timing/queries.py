@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from lapforge.keys import CAR, LAP, SESSION
 from lapforge.operators.columns import in_seconds, select_existing
 from lapforge.plans.timing import distance, exports, features, lap_reports, telemetry, telemetry_profile, weather
-from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table
+from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table, received_before
 from lapforge.plans.timing.sessions import EXPORT_SESSIONS, FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, DRIVING_CHANNELS, TIME
 from lapforge.runtime import new_folder
 from lapforge.sources.tables import read_table, read_tables, save_and_reread
 
-# A run at the turn of 2024, a run that sees every lap, and a run that finds nothing new.
-DEFAULT_RUNS = ("2024-01-01 00:00:00", None, None)
+BACKLOG_END = "2024-01-01 00:00:00"
+
+# A run over the backlog, a run that sees every lap, and a run that confirms that nothing is left.
+DEFAULT_RUNS = (BACKLOG_END, None, None)
 
 
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def incremental_features(
     table = features.open_feature_table(spark, f"{output_dir or new_folder(spark, 'timing')}/feature_store")
     last_run = 0 if table.is_new() else table.read().agg(F.max("run_no")).first()[0]
     for run_no, as_of in enumerate(runs, last_run + 1):
-        seen = laps.where(F.col("received_at") < F.lit(as_of).cast("timestamp_ntz")) if as_of else laps
+        seen = laps.where(received_before(as_of)) if as_of else laps
         features.add_missing_sessions(table, schedule, seen, samples, run_no, sessions)
     return table.read()
 
@@ -168,14 +170,17 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_corrections_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "first"
 ) -> DataFrame:
-    """Fill the stored lap table in several loads, keeping each lap's latest version, and return the table."""
+    """Merge a delivery of laps into the stored lap table, keeping each lap's latest version, and return the table.
+
+    Recent laps are merged first, so that they are usable while the backlog follows as a second load. A
+    ``delivery`` counts only once, so a stopped job can simply be run again.
+    """
     laps = _laps(spark, data_dir)
     table = open_lap_table(spark, f"{output_dir or new_folder(spark, 'timing')}/lap_store")
-    for number in range(loads):
-        load = laps.where(F.pmod(F.xxhash64("row_id"), F.lit(loads)) == number)
-        merge_laps(table, load, f"backfill-{number + 1}-of-{loads}")
+    merge_laps(table, laps.where(~received_before(BACKLOG_END)), f"{delivery}-recent")
+    merge_laps(table, laps.where(received_before(BACKLOG_END)), f"{delivery}-backlog")
     return table.read()
 
 

@@ -2,31 +2,35 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
-from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from lapforge.paths import literal_path, locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings. They split every skewed join, spare joins their sort when the measured
-# partitions are small, keep streaming state on disk and clear away checkpoints that are no longer in use.
+# Results never depend on these settings. They split every skewed join, spare a join its sort when the measured
+# partitions are small, keep streaming state on disk and make plans quicker to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -40,37 +44,59 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="lapforge-")
-    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="lapforge-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep every ``new_folder`` of a block in one folder made for it, and remove that when the block ends.
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that rereading it is cheap and survives lost executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    A DataFrame made in the block may rest on such folders, so it must be used up or saved inside the block.
+    """
+    folder = new_folder(spark, "scratch")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        file_system.delete(location, True)
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder, so that rereading it is cheap and survives lost executors.
+
+    Unlike a checkpoint, a Parquet table can be read by column and tells the optimizer its true size. A
+    checkpoint keeps an estimate that every join multiplies, which in a loop soon stalls the planning.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "step")
+    df.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(literal_path(folder))
 
 
 def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A table of a few given rows, or none. Unlike ``createDataFrame`` it needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.tvf.inline(structs.cast(ArrayType(schema.toNullable())))
+    structs = [F.struct(*map(F.lit, row)) for row in rows]
+    table = spark.tvf.inline(F.array(*structs).cast(ArrayType(schema.toNullable())))
+    return table if structs else table.limit(0)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for a handful of items at once, so that one job's tail does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

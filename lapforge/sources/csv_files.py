@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from lapforge.operators.columns import quoted, union_by_name
+from lapforge.paths import literal_path, replacing
 from lapforge.runtime import literal_table
-from lapforge.sources.files import literal_path, replacing
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -65,7 +65,7 @@ def read_csv_with_origin(spark: SparkSession, path: str, schema: StructType | st
     Spark binds a schema by position, so the files are grouped by header and each layout gets its own scan.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    scans = [literal_table(spark, StructType([*schema, *StructType.fromDDL(_ORIGIN_SCHEMA)])).limit(0)]
+    scans = [literal_table(spark, StructType([*schema, *StructType.fromDDL(_ORIGIN_SCHEMA)]))]
     for header, files in _files_by_header(spark, path).items():
         unread = {field.name.lower(): field for field in schema}
         layout = [

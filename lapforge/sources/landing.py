@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.keys import Seasons
+from lapforge.paths import find_paths, literal_path, replacing
 from lapforge.runtime import literal_table
 from lapforge.sources.feed import DATASETS, PAGE_COLUMNS
-from lapforge.sources.files import find_paths, literal_path, replacing
 
 
 def land_pages(current: DataFrame, folder: str) -> None:

@@ -16,8 +16,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lapforge.operators.dedup import keep_last
 from lapforge.operators.joins import KeySet
+from lapforge.paths import find_paths, literal_path
 from lapforge.runtime import literal_table
-from lapforge.sources.files import find_paths, literal_path
 
 _SNAPSHOT = "@snapshot"
 
@@ -83,7 +83,7 @@ class StoredTable:
     def _scan(self, loads: list[_Load]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_load", IntegerType())])
         if not loads:
-            return literal_table(self.spark, schema).limit(0)
+            return literal_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(literal_path(load.folder) for load in loads))
 
     def _write(self, rows: DataFrame, label: str) -> None:

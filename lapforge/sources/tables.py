@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.operators.columns import nan_to_null
-from lapforge.sources.files import replacing
+from lapforge.paths import replacing
 from lapforge.sources.schemas import SCHEMAS
 
 Writer = Callable[[DataFrame, str], None]

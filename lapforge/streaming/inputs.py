@@ -1,12 +1,10 @@
 """File streams of the input tables."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapforge.sources.files import working_folder
+from lapforge.runtime import new_folder
 from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.tables import as_declared, read_parquet, read_table
 
@@ -21,17 +19,15 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return as_declared(reader.parquet(path), table)
 
 
-@contextmanager
-def replayed(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of about ``batches`` batches, to fill a job's tables from history.
 
     A table of many files is streamed where it lies. Only one with too few files is first cut into more.
     """
     rows = read_table(spark, data_dir, table)
     path, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
-    with working_folder(spark, "replay") as folder:
-        if files < max(batches, 2):
-            path = f"{folder}/{table}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-            files = len(read_parquet(spark, path, rows.schema).inputFiles())
-        yield read_stream(spark, path, table, math.ceil(files / batches))
+    if files < max(batches, 2):
+        path = new_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        files = len(read_parquet(spark, path, rows.schema).inputFiles())
+    return read_stream(spark, path, table, math.ceil(files / batches))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapforge.runtime import scratch_space
 from lapforge.sources.stored import StoredTable
 
 BATCHES_PER_COMPACTION = 50
@@ -57,7 +58,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.absorb(batch, f"batch-{number}")
+        with scratch_space(self.spark):
+            self.absorb(batch, f"batch-{number}")
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:
                 if table.keys:

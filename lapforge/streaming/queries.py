@@ -1,19 +1,17 @@
 """Queries that fill a streaming job's tables from history, by replaying stored tables through it in batches."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapforge.runtime import new_folder
-from lapforge.streaming.inputs import replayed
+from lapforge.runtime import new_folder, scratch_space
+from lapforge.streaming.inputs import replay_table
 from lapforge.streaming.job import StreamJob
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    with ExitStack() as inputs:
-        return job.catch_up(*(inputs.enter_context(replayed(job.spark, data_dir, table)) for table in job.sources))
+    with scratch_space(job.spark):
+        return job.catch_up(*(replay_table(job.spark, data_dir, table) for table in job.sources))
 
 
 def streaming_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapforge.operators import joins
 from lapforge.operators.temporal import interval_join
+from lapforge.runtime import materialize
 from tests.support import assert_rows, final_plan, frame, settings
 
 # Thresholds scaled down so that small tables are planned as large ones would be.
@@ -22,9 +23,11 @@ def hot_facts(spark):
     return spark.range(90_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id % 999) AS key")
 
 
-def test_a_lookup_spreads_a_hot_key_over_tasks(spark, hot_facts):
+@pytest.mark.parametrize("join", [joins.lookup, joins.join_with_null_keys])
+def test_a_join_to_an_aggregate_spreads_a_hot_key_over_tasks(spark, hot_facts, join):
+    facts = materialize(hot_facts)
     with settings(spark, AS_IF_LARGE):
-        joined = joins.lookup(hot_facts, hot_facts.groupBy("key").count(), ["key"])
+        joined = join(facts, facts.groupBy("key").count(), ["key"], "left")
         assert "skew=true" in final_plan(joined.agg(F.max("id"), F.max("count")))
 
 

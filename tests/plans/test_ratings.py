@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -8,7 +8,7 @@ from lapforge.functions.sql import number
 from lapforge.keys import CONSTRUCTOR, DRIVER
 from lapforge.plans.results.elo import elo_ratings
 from lapforge.plans.results.queries import driver_elo
-from lapforge.plans.results.teammates import qualifying_duels, teammates
+from lapforge.plans.results.teammates import DRIVERS_PER_BLOCK, driver_strength, line_ups, qualifying_duels, teammates
 from tests.support import assert_rows, connect, table
 
 
@@ -67,10 +67,37 @@ def test_elo_of_a_mass_start_among_unequal_ratings(spark, max_circle_rows):
 def test_a_large_line_up_is_dealt_into_blocks_without_losing_a_pair(spark):
     slugs = [f"driver-{seat}" for seat in range(9)]
     rows = [{DRIVER: slug, CONSTRUCTOR: "big"} for slug in slugs] + [{DRIVER: "x"}, {DRIVER: "y"}]
-    pairs = teammates(table(spark, "race_results", rows, season=2023, round=1), drivers_per_block=2)
+    pairs = teammates(line_ups(table(spark, "race_results", rows, season=2023, round=1)), drivers_per_block=2)
     assert_rows(pairs.selectExpr(f"a.{DRIVER} AS a", f"b.{DRIVER} AS b"), combinations(slugs, 2))
 
 
+def test_strengths_with_a_crowded_line_up_equal_those_from_every_duel(spark):
+    races = {1: {f"driver-{seat}": seat * 7 % 50 for seat in range(DRIVERS_PER_BLOCK + 6)}}
+    races |= {race: {"driver-1": 1, "driver-2": 2, "guest": race} for race in (2, 3, 4)}
+    duels = defaultdict(list)
+    for field in races.values():
+        for driver, opponent in permutations(field, 2):
+            if field[driver] != field[opponent]:
+                duels[driver].append((opponent, field[driver] < field[opponent]))
+    wins = {driver: sum(won for _, won in met) for driver, met in duels.items()}
+    strength = dict.fromkeys(duels, 1.0)
+    for _ in range(3):
+        strength = {
+            driver: (wins[driver] + 1) / (2 / (own + 1) + sum(1 / (own + strength[met]) for met, _ in duels[driver]))
+            for driver, own in strength.items()
+        }
+
+    rows = [
+        {"round": race, DRIVER: driver, "positiontext": str(place)}
+        for race, field in races.items()
+        for driver, place in [*field.items(), ("retired", "R"), (None, 1), ("driver-1", 99)]
+    ]
+    assert_rows(
+        driver_strength(table(spark, "race_results", rows, season=2023, **{CONSTRUCTOR: "spec"}), steps=3),
+        [(driver, len(duels[driver]), wins[driver], strength[driver]) for driver in duels],
+    )
+
+
 def test_a_duel_is_decided_in_the_last_phase_where_both_have_a_time(spark):
     rows = [
         {"round": 1, DRIVER: "ana", "q1": "1:40", "q2": "1:20", "q3": "1:10"},

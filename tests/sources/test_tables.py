@@ -1,8 +1,5 @@
-from pathlib import Path
-
 import pytest
 
-from lapforge.sources.files import working_folder
 from lapforge.sources.tables import read_table, write_parquet
 from tests.sessions import sample
 from tests.support import rows_of, table
@@ -16,13 +13,6 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_a_working_folder_is_gone_after_its_block(spark):
-    with working_folder(spark, "trial") as folder:
-        spark.range(1).write.parquet(f"{folder}/rows")
-    assert not Path(folder).exists()
-    assert Path(folder).parent.exists()
-
-
 def test_a_partitioned_table_without_optional_channels_is_read_by_its_declared_schema(spark, tmp_path):
     samples = table(spark, "car_samples", [sample(1, float("nan"))])
     samples.drop("x", "y", "z").write.partitionBy("season", "round").parquet(f"{tmp_path}/car_samples.parquet")

@@ -1,13 +1,15 @@
-"""Each job is stopped after a batch has been stored but before Spark has noted it, and then started again."""
+"""Each job is stopped in the middle of a batch, after every table that it writes, and then started again."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapforge.keys import DRIVER
+from lapforge.sources.stored import StoredTable
 from lapforge.streaming import job as job_module
-from lapforge.streaming.inputs import read_stream, replayed
+from lapforge.streaming.inputs import read_stream, replay_table
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
 from tests.pages import page, result
@@ -30,22 +32,28 @@ class Deployment:
         for name, rows in tables.items():
             table(self.spark, name, rows).coalesce(1).write.mode("append").parquet(f"{self.inputs}/{name}.parquet")
 
-    def run(self, job=None):
-        job = job or self.new_job()
+    def run(self):
+        job = self.new_job()
         return job.catch_up(*(read_stream(self.spark, f"{self.inputs}/{name}.parquet", name) for name in job.sources))
 
-    def run_with_a_stop(self):
-        job = self.new_job()
-        absorb = job.absorb
+    def run_with_stops(self):
+        """Stop the job each time it has stored a load, until a restart finds nothing left to store."""
+        write = StoredTable._write
 
-        def absorb_then_fail(batch, label):
-            absorb(batch, label)
+        def write_then_stop(*arguments):
+            write(*arguments)
             raise RuntimeError("stopped by the test")
 
-        job.absorb = absorb_then_fail
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            self.run(job)
-        return self.run()
+        with patch.object(StoredTable, "_write", write_then_stop):
+            for stops in range(5):
+                try:
+                    rows = self.run()
+                except StreamingQueryException as error:
+                    assert "stopped by the test" in str(error)
+                else:
+                    assert stops > 0
+                    return rows
+        pytest.fail("the job stores something on every restart")
 
 
 def test_a_newer_page_replaces_all_rows_and_an_older_one_none(spark, tmp_path):
@@ -61,7 +69,7 @@ def test_a_newer_page_replaces_all_rows_and_an_older_one_none(spark, tmp_path):
             page("results", [], day=6, round=None, page_id=7),
         ]
     )
-    assert rows_of(live.run_with_a_stop(), "page_id", "item_no", DRIVER) == [(2, 0, "ana"), (2, 1, "bo"), (4, 0, "cy")]
+    assert rows_of(live.run_with_stops(), "page_id", "item_no", DRIVER) == [(2, 0, "ana"), (2, 1, "bo"), (4, 0, "cy")]
     assert rows_of(live.new_job().quarantine.read(), "page_id", "verdict") == [(6, "http_error")]
 
 
@@ -69,7 +77,7 @@ def test_the_pit_summary_carries_on_after_a_stop(spark, tmp_path):
     live = Deployment(spark, tmp_path, LivePitSummary)
     stop = {"season": 2023, "round": 1, "driverid": "ana", "stop_no": 1, "lap": "9", "duration": "20"}
     live.deliver(pit_stops=[stop, stop | {"driverid": "bo", "duration": "25:10"}])
-    live.run_with_a_stop()
+    live.run_with_stops()
     live.deliver(pit_stops=[stop | {"lap": "3", "duration": "30"}, stop | {"driverid": None}])
     assert_rows(live.run(), [(2023, 1, "ana", 2, 50.0, 25.0, 3.0), (2023, 1, "bo", 1, 0.0, None, 9.0)])
 
@@ -77,7 +85,7 @@ def test_the_pit_summary_carries_on_after_a_stop(spark, tmp_path):
 def test_a_repeated_announcement_recomputes_nothing(spark, tmp_path):
     live = Deployment(spark, tmp_path, LiveFeatures, f"{tmp_path}/in")
     live.deliver(event_schedule=[event()], session_laps=stint(3), car_samples=[sample(150)])
-    live.run_with_a_stop()
+    live.run_with_stops()
     live.deliver(event_schedule=[event(), event(round=2)], session_laps=stint(3) + stint(4, round=2))
     assert rows_of(live.run(), "round", "lap_count", "max_speed") == [(1, 3, 100.0), (2, 4, None)]
 
@@ -94,7 +102,7 @@ def test_a_correction_can_worsen_or_remove_a_best_lap(spark, tmp_path):
             lap(1, 0, 90, 70, driver_number="4", row_id=8, received_at=datetime(2020, 1, 1)),
         ]
     )
-    board = live.run_with_a_stop().select("driver_number", "timed_laps", "best_lap_number", "place", "gap_us")
+    board = live.run_with_stops().select("driver_number", "timed_laps", "best_lap_number", "place", "gap_us")
     assert_rows(board, [("1", 2, 2, 1, 0), ("3", 1, 1, 1, 0), ("4", 1, 1, 3, micros(1))])
 
 
@@ -104,30 +112,29 @@ def test_a_resent_sample_counts_once_and_a_late_one_counts(spark, tmp_path):
     live.run()
     live.deliver(car_samples=[sample(0, 100), sample(59.999999, 200, None, True)])
     assert_rows(
-        live.run_with_a_stop().drop(*CAR),
+        live.run_with_stops().drop(*CAR),
         [(SESSION_START, 2, 150.0, 200.0, 50.0, 0.5), (SESSION_START.replace(minute=1), 1, *[None] * 4)],
     )
 
 
-def test_laps_and_samples_meet_whichever_comes_first(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(job_module, "BATCHES_PER_COMPACTION", 1)
+def test_laps_and_samples_meet_whichever_comes_first(spark, tmp_path):
     live = Deployment(spark, tmp_path, LiveLapTelemetry)
     live.deliver(session_laps=[lap(1, 0, 100)], car_samples=[sample(10, 100, 10), sample(100, 300, None, True)])
-    live.run()
+    with patch.object(job_module, "BATCHES_PER_COMPACTION", 1):
+        live.run()
     live.deliver(
         session_laps=[lap(2, 100, 200, row_id=2), lap(3, None, 300, row_id=3)],
         car_samples=[sample(10, 100, 10), sample(20, 200, 40), sample(150, 50, 80)],
     )
-    assert_rows(live.run_with_a_stop().drop(*CAR), [(1, 1, 4, 20.0, 0.25, 300.0), (2, 2, 2, 80.0, 0.5, 300.0)])
+    assert_rows(live.run_with_stops().drop(*CAR), [(1, 1, 4, 20.0, 0.25, 300.0), (2, 2, 2, 80.0, 0.5, 300.0)])
 
 
 @pytest.mark.parametrize("files", [1, 5])
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_data_dir, tmp_path, files):
     stops = spark.read.parquet(f"{small_data_dir}/pit_stops.parquet")
     stops.repartition(files).write.parquet(f"{tmp_path}/pit_stops.parquet")
-    with replayed(spark, str(tmp_path), "pit_stops") as stream:
-        query = LivePitSummary(spark, f"{tmp_path}/out").start(stream)
-        query.awaitTermination()
+    query = LivePitSummary(spark, f"{tmp_path}/out").start(replay_table(spark, str(tmp_path), "pit_stops"))
+    query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3
     assert sum(sizes) == stops.count()

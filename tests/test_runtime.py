@@ -2,8 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from lapforge.runtime import literal_table, new_folder, run_together, shared_folder
-from tests.support import assert_rows
+from lapforge.runtime import literal_table, materialize, new_folder, run_together, scratch_space, shared_folder
+from tests.support import assert_rows, settings
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -20,6 +20,17 @@ def test_working_folders_are_new_and_lie_in_the_configured_folder(spark):
     assert all(folder.startswith(spark.conf.get("spark.checkpoint.dir")) for folder in folders)
 
 
+def test_scratch_space_removes_only_what_was_made_inside_it(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            kept = materialize(spark.range(2))
+            before = list(tmp_path.iterdir())
+            with scratch_space(spark):
+                assert run_together(spark, lambda rows: materialize(spark.range(rows)).count(), [3]) == [3]
+    assert list(tmp_path.iterdir()) == before != []
+    assert kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_shared_folder("yarn"))
