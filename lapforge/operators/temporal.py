@@ -1,4 +1,4 @@
-"""Interval and as-of joins on an integer time axis, both expressed as equi-joins."""
+"""Interval and as-of joins on times in microseconds, both expressed as equi-joins."""
 
 from collections.abc import Sequence
 
@@ -13,46 +13,42 @@ BUCKETS_PER_TURN = 64
 END_OF_TIME = 2**63 - 1
 
 
+def bucket_of(time: str) -> Column:
+    """The bucket that an instant falls in. Bucket numbers wrap around like a clock face."""
+    return F.pmod(F.floor(F.col(time) / BUCKET_WIDTH), F.lit(BUCKETS_PER_TURN)).cast("int")
+
+
+def spread_over_buckets(intervals: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    """One row per interval and bucket that it touches; none for null or reversed bounds.
+
+    Because the buckets wrap around, even an absurdly long interval gives at most ``BUCKETS_PER_TURN`` rows.
+    """
+    further = F.floor(F.col(end) / BUCKET_WIDTH) - F.floor(F.col(start) / BUCKET_WIDTH)
+    steps = F.sequence(F.lit(0), F.least(further, F.lit(BUCKETS_PER_TURN - 1)).cast("int"))
+    spread = intervals.where(F.col(start) <= F.col(end)).withColumn(name, F.explode(steps))
+    return spread.withColumn(name, (bucket_of(start) + F.col(name)) % BUCKETS_PER_TURN)
+
+
 def interval_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    start: str,
-    end: str,
-    how: str = "inner",
-    bucket_width: int = BUCKET_WIDTH,
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, how: str = "inner"
 ) -> DataFrame:
     """Pair each point with the intervals of its key that hold its ``time``, both bounds included.
 
     Null or reversed bounds match nothing. With ``how="left"`` a point in no interval appears once.
 
-    Time is divided into buckets that become part of the join key. A point therefore meets only the intervals
-    near it, and a hot key spreads over many tasks; Spark's skew handling splits a bucket that is still too
-    large. Bucket numbers wrap around like a clock face, so even an absurdly long interval is copied at most
-    ``BUCKETS_PER_TURN`` times and still finds all its points. Points are never copied.
+    The time bucket is part of the join key. A point therefore meets only the intervals near it, and a hot key
+    spreads over many tasks; Spark's skew handling splits a bucket that is still too large. Intervals are copied
+    into their buckets, but points are never copied.
     """
-
-    def bucket(instant: str) -> Column:
-        return F.floor(F.col(instant) / bucket_width)
-
-    # Hashing the key into the bucket gives the join a first sort key that tells most rows apart.
-    def cell(bucket_number: Column) -> Column:
-        return F.hash(*keys).bitwiseXOR(F.pmod(bucket_number, F.lit(BUCKETS_PER_TURN)).cast("int"))
-
-    further_buckets = F.least(bucket(end) - bucket(start), F.lit(BUCKETS_PER_TURN - 1))
-    spread = (
-        intervals.where(F.col(start) <= F.col(end))
-        .withColumn("_cell", F.explode(F.sequence(bucket(start), bucket(start) + further_buckets)))
-        .withColumn("_cell", cell(F.col("_cell")))
-    )
+    # Mixing the key into the bucket gives the join a first sort key that tells most rows apart.
+    cell = F.hash(*keys).bitwiseXOR(F.col("_cell"))
     aliases = {key: f"_interval_{key}" for key in ["_cell", *keys]}
+    placed = points.withColumn("_cell", bucket_of(time)).withColumn("_cell", cell)
+    spread = spread_over_buckets(intervals, start, end, "_cell").withColumn("_cell", cell).withColumnsRenamed(aliases)
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    return (
-        points.withColumn("_cell", cell(bucket(time)))
-        .join(spread.withColumnsRenamed(aliases), [*matches, F.col(time).between(F.col(start), F.col(end))], how)
-        .drop("_cell", *aliases.values())
-    )
+    # Spark's size estimate ignores the copies, so left to itself it could broadcast far more than it means to.
+    joined = placed.join(spread.hint("merge"), [*matches, F.col(time).between(F.col(start), F.col(end))], how)
+    return joined.drop("_cell", *aliases.values())
 
 
 def asof_join(rows: DataFrame, readings: DataFrame, keys: Sequence[str], time: str, reading_time: str) -> DataFrame:

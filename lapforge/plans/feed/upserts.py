@@ -23,7 +23,7 @@ def upsert_results(stored: DataFrame, pages: DataFrame, output_dir: str) -> Data
     """Merge the results in ``pages`` into the table ``result_store`` and return its rows.
 
     The first call fills the table from ``stored``. An incoming row replaces the row of its race and driver in
-    every column; of repeated rows the first counts. Rows with a null key are set aside in ``null_keys``.
+    every column; of repeated rows the first counts. This merge's rows with a null key go to ``null_keys``.
     """
     incoming = ordered_feed_table(current_pages(pages, ["results", "calendar"]), "results")
     incoming = materialize(incoming.selectExpr(*stored.drop("row_id").columns, *RECORD_ORDER))

@@ -7,11 +7,12 @@ from lapforge.functions.values import minute_start
 from lapforge.keys import CAR, LAP, SESSION
 from lapforge.operators.columns import union_by_name
 from lapforge.operators.joins import KeySet
+from lapforge.operators.temporal import bucket_of, spread_over_buckets
 from lapforge.plans.timing.features import FEATURE_SCHEMA, features_of_missing_sessions
 from lapforge.plans.timing.lap_reports import leaderboard
 from lapforge.plans.timing.laps import merge_laps, open_lap_table
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import TIME, lap_figures, lap_totals, with_means
+from lapforge.plans.timing.telemetry import BOUNDS, TIME, lap_figures, lap_totals, with_means
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.stored import StoredTable
 from lapforge.sources.tables import read_tables
@@ -23,13 +24,9 @@ _LAP = f"row_id bigint, {_CAR}, lap_number int"
 _BOARD = f"{_CAR}, timed_laps bigint, best_lap_us bigint, best_lap_number int, place int, gap_us bigint"
 _MINUTE = f"""{_CAR}, window_start timestamp_ntz, sample_count bigint, mean_speed double, max_speed double,
     mean_throttle double, mean_brake double"""
-_SUMS = {
-    "sample_count": "bigint",
-    "throttle_sum": "double",
-    "throttle_count": "bigint",
-    "brake_sum": "bigint",
-    "brake_count": "bigint",
-}
+_LAP_FIGURES = f"""{_LAP}, mean_throttle double, mean_brake double, max_speed double, sample_count bigint,
+    throttle_sum double, throttle_count bigint, brake_sum bigint, brake_count bigint"""
+_SUMS = ["sample_count", "throttle_sum", "throttle_count", "brake_sum", "brake_count"]
 
 
 class LiveFeatures(StreamJob):
@@ -131,34 +128,39 @@ class LiveLapTelemetry(StreamJob):
     _KEY = ("row_id", *LAP)
 
     def __init__(self, spark: SparkSession, folder: str):
-        sums = ", ".join(f"{name} {data_type}" for name, data_type in _SUMS.items())
-        figures = f"{_LAP}, {sums}, mean_throttle double, mean_brake double, max_speed double"
         self.laps = StoredTable(spark, f"{folder}/laps", f"{_LAP}, lap_start_us bigint, lap_end_us bigint")
-        self.samples = StoredTable(spark, f"{folder}/samples", _SAMPLE)
-        self.figures = StoredTable(spark, f"{folder}/lap_figures", figures, self._KEY)
+        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int")
+        self.figures = StoredTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._KEY)
         super().__init__(spark, folder, [self.laps, self.samples, self.figures])
 
     def prepare(self, laps: DataFrame, samples: DataFrame) -> DataFrame:
-        return union_by_name([laps.selectExpr(*self.laps.schema.names), samples.selectExpr(*self.samples.schema.names)])
+        samples = samples.withColumn("bucket", bucket_of(TIME))
+        return union_by_name([laps.select(*self.laps.schema.names), samples.select(*self.samples.schema.names)])
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.laps.add(batch.where("row_id IS NOT NULL"), label)
-        self.samples.add(batch.where("row_id IS NULL"), label)
+        is_lap = F.col("row_id").isNotNull()
+        self.laps.add(batch.where(is_lap), label)
+        self.samples.add(batch.where(~is_lap), label)
         new_laps, new_samples = self.laps.read_load(label), self.samples.read_load(label)
         if self.figures.is_new():
-            self.figures.add(with_means(lap_totals(new_laps, new_samples)), label)
-            return
-        cars = KeySet(new_laps.select(*CAR).union(new_samples.select(*CAR)))
-        of_new_laps = lap_totals(new_laps, self.samples.read(cars))
-        of_old_laps = lap_totals(self.laps.read(cars, before=label), new_samples)
-        gains = of_new_laps.union(of_old_laps).withColumn("is_gain", F.lit(True))
+            totals = lap_totals(new_laps, new_samples)
+        else:
+            totals = self._changed_totals(new_laps, new_samples, label)
+        self.figures.add(with_means(totals), label)
+
+    def _changed_totals(self, new_laps: DataFrame, new_samples: DataFrame, label: str) -> DataFrame:
+        """Only the samples near a new lap are read back, so a car's long history is not shuffled again."""
+        lap_buckets = KeySet(spread_over_buckets(new_laps, *BOUNDS, "bucket").select(*CAR, "bucket"))
+        sampled_cars = KeySet(new_samples.select(*CAR))
+        gains = lap_totals(self.laps.read(sampled_cars, before=label), new_samples).withColumn("gains", F.lit(True))
         sums = (F.sum(name).alias(name) for name in _SUMS)
-        totals = (
-            union_by_name([gains, self.figures.read(cars)])
+        of_earlier_laps = (
+            union_by_name([gains, self.figures.read(sampled_cars)])
             .groupBy(*self._KEY)
-            .agg(*sums, F.max("max_speed").alias("max_speed"), F.max("is_gain").alias("has_changed"))
+            .agg(*sums, F.max("max_speed").alias("max_speed"), F.bool_or("gains").alias("has_changed"))
+            .where("has_changed")
         )
-        self.figures.add(with_means(totals.where("has_changed")), label)
+        return union_by_name([lap_totals(new_laps, self.samples.read(lap_buckets)), of_earlier_laps])
 
     def result(self) -> DataFrame:
         return lap_figures(self.figures.read())

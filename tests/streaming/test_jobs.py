@@ -1,5 +1,6 @@
 """Each job is stopped in the middle of a batch, after every table that it writes, and then started again."""
 
+import os
 from datetime import datetime
 from unittest.mock import patch
 
@@ -82,6 +83,17 @@ def test_the_pit_summary_carries_on_after_a_stop(spark, tmp_path):
     assert_rows(live.run(), [(2023, 1, "ana", 2, 50.0, 25.0, 3.0), (2023, 1, "bo", 1, 0.0, None, 9.0)])
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    live = Deployment(spark, tmp_path, LiveMinutes)
+    live.deliver(car_samples=[sample(0)])
+    live.run()
+    seen = set(tmp_path.glob("in/*/part-*"))
+    live.deliver(car_samples=[sample(1)])
+    for file in set(tmp_path.glob("in/*/part-*")) - seen:
+        os.utime(file, (10**9, 10**9))
+    assert rows_of(live.run(), "sample_count") == [(2,)]
+
+
 def test_a_repeated_announcement_recomputes_nothing(spark, tmp_path):
     live = Deployment(spark, tmp_path, LiveFeatures, f"{tmp_path}/in")
     live.deliver(event_schedule=[event()], session_laps=stint(3), car_samples=[sample(150)])
