@@ -12,14 +12,17 @@ _BYTES_PER_FIELD = 12
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``facts`` to a ``table`` that was aggregated to one row per key.
+    """Join many ``facts`` to a ``table`` that has one row per key, so that no hot key ends up in one task.
 
     Spark broadcasts the table if it is small. Otherwise it splits the hot keys of the join over several tasks,
-    but only if both sides come straight from a shuffle, and an aggregate on the join keys would lend the join
-    its own. Passing one key through an expression makes Spark forget the aggregate's partitioning.
+    but only if the join shares its shuffle neither with an aggregate before it nor with one after it.
     """
-    *_, key = keys
-    return facts.join(table.withColumn(key, F.greatest(key, key)), list(keys), how)
+    return _forget_partitioning(facts.join(_forget_partitioning(table, keys), list(keys), how), keys)
+
+
+def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. Passing a key through an expression makes Spark forget that they are partitioned by it."""
+    return df.withColumn(keys[-1], F.greatest(keys[-1], keys[-1]))
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -65,7 +68,7 @@ class KeySet:
         keys = F.broadcast(self._keys) if self._bytes <= MAX_BROADCAST_BYTES else self._keys
         # A column has a range only if it has no nulls, and then plain equality is enough and cheaper.
         if all(self._ranges):
-            return df.join(keys, keys.columns, "left_semi").selectExpr(*df.columns)
+            return lookup(df, keys, keys.columns, "left_semi").selectExpr(*df.columns)
         return join_with_null_keys(df, keys, keys.columns, "left_semi")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.operators.ordered import OrderedScan, running_sum
-from lapforge.paths import replacing
+from lapforge.paths import exists, replacing
 from lapforge.runtime import materialize
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> None:
         model = Pipeline(stages=[slicer, estimator]).fit(training.select("inputs", "label"))
     else:
         model = PipelineModel([SQLTransformer(statement=f"SELECT *, {mean_label}D AS prediction FROM __THIS__")])
-    model.write().overwrite().save(path)
+    is_earlier_model = exists(training.sparkSession, f"{path}/stages")
+    (model.write().overwrite() if is_earlier_model else model.write()).save(path)
 
 
 def _varying_inputs(training: DataFrame) -> list[int]:

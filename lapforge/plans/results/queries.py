@@ -180,8 +180,9 @@ def constructor_pit_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def pace_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well practice and qualifying pace foretell the finishing position, per season."""
     results, drivers = read_tables(spark, data_dir, "race_results", "drivers")
-    laps = FEATURE_SESSIONS.select(*read_tables(spark, data_dir, "session_laps", "event_schedule"))
-    return reports.pace_finish_correlation(results, representative_pace(laps), drivers)
+    laps, schedule = read_tables(spark, data_dir, "session_laps", "event_schedule")
+    pace = FEATURE_SESSIONS.select(representative_pace(laps), schedule)
+    return reports.pace_finish_correlation(results, pace, drivers)
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.values import micros_to_seconds
 from lapforge.keys import SESSION
-from lapforge.operators.joins import KeySet, lookup
+from lapforge.operators.joins import KeySet
 from lapforge.plans.timing.laps import SECTORS, is_clean
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import SPAN, driving_totals, with_means
@@ -89,8 +89,11 @@ def features_of(laps: DataFrame, samples: DataFrame) -> DataFrame:
 def session_features(
     schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = FEATURE_SESSIONS
 ) -> DataFrame:
-    """The feature rows of the chosen sessions."""
-    return features_of(sessions.select(laps, schedule), sessions.prune(samples))
+    """The feature rows of the chosen sessions.
+
+    Only the chosen seasons and types are read. The schedule is joined last, when the laps have been aggregated.
+    """
+    return sessions.select(features_of(sessions.prune(laps), sessions.prune(samples)), schedule)
 
 
 def read_session_features(
@@ -126,8 +129,8 @@ def features_of_missing_sessions(
     The laps alone show which sessions are ready, so only the samples of those sessions are used.
     """
     missing = sessions.grid(schedule).join(stored.select(*SESSION).distinct(), SESSION, "left_anti")
-    candidate_laps = lookup(sessions.prune(laps), missing, SESSION, "left_semi")
-    ready = KeySet(representative_pace(candidate_laps).select(*SESSION))
+    with_features = representative_pace(sessions.prune(laps)).select(*SESSION).distinct()
+    ready = KeySet(missing.join(with_features, SESSION, "left_semi"))
     return None if ready.is_empty() else features_of(ready.narrow(laps), ready.narrow(samples))
 
 

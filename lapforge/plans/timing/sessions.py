@@ -39,7 +39,7 @@ class SessionChoice:
 
     def select(self, rows: DataFrame, schedule: DataFrame) -> DataFrame:
         """The rows of the chosen sessions."""
-        chosen = self.prune(rows).join(self.events(schedule).select(*RACE), RACE, "left_semi")
+        chosen = lookup(self.prune(rows), self.events(schedule).select(*RACE), RACE, "left_semi")
         return chosen.selectExpr(*rows.columns)
 
     def with_event(self, rows: DataFrame, schedule: DataFrame) -> DataFrame:

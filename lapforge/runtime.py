@@ -18,10 +18,11 @@ from lapforge.paths import literal_path, locate
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results never depend on these settings. They split every skewed join, spare a join its sort when the measured
+# Results never depend on these settings. They split skewed joins sooner, spare a join its sort when the measured
 # partitions are small, keep streaming state on disk and make plans quicker to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,6 +20,7 @@ from lapforge.paths import find_paths, literal_path
 from lapforge.runtime import literal_table
 
 _SNAPSHOT = "@snapshot"
+_UNLABELLED = "@unlabelled"
 
 
 class _Load(NamedTuple):
@@ -51,7 +52,7 @@ class StoredTable:
         A load with a ``label``, made of letters, digits, ``_`` and ``-``, is stored only once.
         """
         if label is None:
-            self._write(rows, "")
+            self._write(rows, _UNLABELLED)
         elif not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"{label!r} cannot be the label of a load")
         elif not self.has(label):

@@ -24,11 +24,11 @@ def hot_facts(spark):
 
 
 @pytest.mark.parametrize("join", [joins.lookup, joins.join_with_null_keys])
-def test_a_join_to_an_aggregate_spreads_a_hot_key_over_tasks(spark, hot_facts, join):
+def test_a_join_between_two_aggregates_spreads_a_hot_key_over_tasks(spark, hot_facts, join):
     facts = materialize(hot_facts)
     with settings(spark, AS_IF_LARGE):
         joined = join(facts, facts.groupBy("key").count(), ["key"], "left")
-        assert "skew=true" in final_plan(joined.agg(F.max("id"), F.max("count")))
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")))
 
 
 def test_an_interval_join_spreads_a_hot_instant_over_tasks(spark, hot_facts):

@@ -1,3 +1,5 @@
+"""Ratings against plain loops over every pair. The races and their malformed values are made up for the tests."""
+
 import random
 from collections import defaultdict
 from itertools import combinations, permutations

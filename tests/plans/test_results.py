@@ -1,3 +1,5 @@
+"""Cleaning and the modelling table, on rows and malformed values that are made up for the tests."""
+
 import csv
 
 import pytest
