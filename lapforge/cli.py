@@ -11,7 +11,7 @@ from lapforge.catalog import QUERIES
 from lapforge.keys import Seasons
 from lapforge.paths import exists
 from lapforge.plans.results import end_to_end
-from lapforge.plans.timing.sessions import SessionChoice
+from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.runtime import build_session, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.imports import import_table
@@ -71,11 +71,15 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(command=_run_stream)
-    stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--input", required=True, help=f"{_INPUT_HELP}; files arrive in <table>.parquet/")
-    stream.add_argument("--output", required=True, help="the folder for the job's tables and progress")
-    stream.add_argument("--interval", help="such as '1 minute'; without it the job stops when it has caught up")
-    stream.add_argument("--files-per-batch", type=int, help="the most files of each input that one batch takes")
+    jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in _STREAM_JOBS.items():
+        options = jobs.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
+        options.add_argument("--input", required=True, help=f"{_INPUT_HELP}; files arrive in <table>.parquet/")
+        options.add_argument("--output", required=True, help="the folder for the job's tables and progress")
+        options.add_argument("--interval", help="such as '1 minute'; without it the job stops when it has caught up")
+        options.add_argument("--files-per-batch", type=int, help="the most files of each input that one batch takes")
+        if job is LiveFeatures:
+            _add_session_options(options, FEATURE_SESSIONS)
     return parser
 
 
@@ -85,13 +89,10 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
     parser.add_argument("--input", required=True, help=_INPUT_HELP)
     if "output_dir" in parameters:
         parser.add_argument("--output", required=True, help="the folder for the tables that the job saves")
-    season_range = {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "default: %(default)s"}
     if "seasons" in parameters:
-        parser.add_argument("--seasons", default=list(parameters["seasons"].default), **season_range)
+        _add_season_option(parser, parameters["seasons"].default)
     if "sessions" in parameters:
-        default = parameters["sessions"].default
-        parser.add_argument("--seasons", default=list(default.seasons), **season_range)
-        parser.add_argument("--session-types", nargs="+", default=list(default.types), help="default: %(default)s")
+        _add_session_options(parser, parameters["sessions"].default)
     if "runs" in parameters:
         parser.add_argument("--as-of", help="see only the laps received before this time")
     if "delivery" in parameters:
@@ -100,6 +101,21 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
 
 
+def _add_season_option(parser: argparse.ArgumentParser, default: Seasons) -> None:
+    parser.add_argument(
+        "--seasons", nargs=2, type=int, metavar=("FIRST", "LAST"), default=list(default), help="default: %(default)s"
+    )
+
+
+def _add_session_options(parser: argparse.ArgumentParser, default: SessionChoice) -> None:
+    _add_season_option(parser, default.seasons)
+    parser.add_argument("--session-types", nargs="+", default=list(default.types), help="default: %(default)s")
+
+
+def _chosen_sessions(args: argparse.Namespace) -> SessionChoice:
+    return SessionChoice(Seasons(*args.seasons), tuple(args.session_types))
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save and exists(spark, args.save):
         raise SystemExit(f"{args.save} already exists")
@@ -107,7 +123,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if "output" in args:
         options["output_dir"] = args.output
     if "session_types" in args:
-        options["sessions"] = SessionChoice(Seasons(*args.seasons), tuple(args.session_types))
+        options["sessions"] = _chosen_sessions(args)
     elif "seasons" in args:
         options["seasons"] = Seasons(*args.seasons)
     if "as_of" in args:
@@ -135,8 +151,10 @@ def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    stored_tables = [args.input] if args.job == "features" else []
-    job = _STREAM_JOBS[args.job](spark, args.output, *stored_tables)
+    if _STREAM_JOBS[args.job] is LiveFeatures:
+        job = LiveFeatures(spark, args.output, args.input, _chosen_sessions(args))
+    else:
+        job = _STREAM_JOBS[args.job](spark, args.output)
     streams = [read_stream(spark, f"{args.input}/{name}.parquet", name, args.files_per_batch) for name in job.sources]
     job.start(*streams, interval=args.interval).awaitTermination()
     job.result().show()

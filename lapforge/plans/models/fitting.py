@@ -41,7 +41,7 @@ def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> None:
         model = Pipeline(stages=[slicer, estimator]).fit(training.select("inputs", "label"))
     else:
         model = PipelineModel([SQLTransformer(statement=f"SELECT *, {mean_label}D AS prediction FROM __THIS__")])
-    is_earlier_model = exists(training.sparkSession, f"{path}/stages")
+    is_earlier_model = exists(training.sparkSession, f"{path}/metadata")
     (model.write().overwrite() if is_earlier_model else model.write()).save(path)
 
 

@@ -19,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results never depend on these settings. They split skewed joins sooner, spare a join its sort when the measured
-# partitions are small, keep streaming state on disk and make plans quicker to build.
+# partitions are small, and keep streaming state on disk.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -27,16 +27,22 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("lapforge").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with those recommended settings that neither ``settings`` nor ``spark-submit`` overrides."""
+    # Noting the call site of every column expression makes wide plans slow to build.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false"} | (settings or {})
+    builder = SparkSession.builder.appName("lapforge").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

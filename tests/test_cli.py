@@ -7,7 +7,8 @@ from lapforge.catalog import QUERIES
 from lapforge.cli import main
 from lapforge.sources.csv_files import read_csv_by_name
 from lapforge.sources.tables import read_table
-from tests.support import rows_of
+from tests.sessions import event, stint
+from tests.support import rows_of, table
 
 
 def test_the_help_lists_every_query(capsys):
@@ -54,3 +55,13 @@ def test_a_stream_stops_when_it_has_caught_up(spark, small_data_dir, tmp_path, c
     main(["stream", "pit_summary", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
     assert "pitstop_count" in capsys.readouterr().out
     assert not spark.streams.active
+
+
+def test_the_feature_stream_takes_session_types(spark, tmp_path, capsys):
+    laps = stint(3, driver_code="PRACTICE") + stint(3, driver_code="RACER", session_type="R")
+    for name, rows in {"event_schedule": [event()], "session_laps": laps, "car_samples": []}.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    main(["stream", "features", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", "--session-types", "R"])
+    shown = capsys.readouterr().out
+    assert "RACER" in shown
+    assert "PRACTICE" not in shown
