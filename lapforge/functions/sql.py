@@ -38,6 +38,9 @@ def seconds(text: str) -> str:
 
 
 def without_nan(table: str, *columns: str) -> str:
-    """A subquery for the table with NaN as null in the given columns."""
-    replacements = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns)
+    """A subquery for the table with NaN as null in the given columns.
+
+    NaN is recognized by its text, because DuckDB may drop ``isnan`` when a file's statistics are finite.
+    """
+    replacements = ", ".join(f"if(contains({name}::VARCHAR, 'nan'), NULL, {name}) AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({replacements}) FROM {table})"
