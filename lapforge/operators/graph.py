@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.runtime import materialize
+from lapforge.runtime import LoopState, materialize
 
 
 def label_components(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Replace the ``node`` column of ``df`` by a label that is equal exactly for connected nodes.
 
     ``edges`` has two node columns. This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-    merges into whichever of itself and its neighbours comes first in a pseudo-random order. Each pass removes a
-    constant share of the nodes whatever the graph's shape, and no step gathers a node's neighbours in one task.
+    merges into whichever of itself and its neighbours comes first in a pseudo-random order. Each such pass removes
+    a constant share of the nodes whatever the graph's shape, and no step gathers a node's neighbours in one task.
+    Every other pass uses the nodes' own order instead, which folds a star around its least node at once.
     """
-    edges = _without_loops(edges.toDF("a", "b"))
+    remaining = LoopState()
+    edges = remaining.advance(_without_loops(edges.toDF("a", "b")))
     merges = []
     while not edges.isEmpty():
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (_node, choice)")
-        first_choice = F.min_by("choice", F.xxhash64("choice", F.lit(len(merges))))
-        merge = materialize(choices.groupBy("_node").agg(first_choice.alias("_into")))
-        edges = _without_loops(_relabel(_relabel(edges, "a", merge), "b", merge))
+        order = F.xxhash64("choice", F.lit(len(merges))) if len(merges) % 2 else F.col("choice")
+        merge = materialize(choices.groupBy("_node").agg(F.min_by("choice", order).alias("_into")))
+        edges = remaining.advance(_without_loops(_relabel(_relabel(edges, "a", merge), "b", merge)))
         merges.append(merge)
     if not merges:
         return df
@@ -36,4 +38,4 @@ def _relabel(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -1,11 +1,16 @@
 """The Spark session, the shared working folder and job submission."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +35,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_shipping = threading.Lock()
+_applications_with_package: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -88,10 +95,55 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read by column and tells the optimizer its true size. A
     checkpoint keeps an estimate that every join multiplies, which in a loop soon stalls the planning.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "step")
+    return _write_and_reread(df, new_folder(df.sparkSession, "step"), partition_by)
+
+
+def _write_and_reread(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     df.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(literal_path(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
+
+
+class LoopState:
+    """Materializes the successive states of a loop, and keeps only the latest in storage."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``. The table returned by the previous call can no longer be read afterwards."""
+        folder = new_folder(df.sparkSession, "step")
+        state = _write_and_reread(df, folder)
+        if self._folder:
+            file_system, location = locate(df.sparkSession, self._folder)
+            file_system.delete(location, True)
+        self._folder = folder
+        return state
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of present and future executors."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _applications_with_package:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(files(__package__)):
+                archive.writestr(name, source)
+        path = f"{shared_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+        file_system, location = locate(spark, path)
+        with closing(file_system.create(location)) as stream:
+            stream.write(content.getvalue())
+        context.addPyFile(file_system.makeQualified(location).toString())
+        _applications_with_package.add(context.applicationId)
+
+
+def _sources(folder: Traversable) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from ((f"{folder.name}/{name}", source) for name, source in _sources(entry))
+        elif entry.name.endswith(".py"):
+            yield f"{folder.name}/{entry.name}", entry.read_bytes()
 
 
 def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple] = ()) -> DataFrame:
