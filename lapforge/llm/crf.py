@@ -34,7 +34,9 @@ class ChainModel:
         Most tokens favour outside so much that a best path cannot tag them otherwise. Such a token cuts the chain,
         so the recursion only has to run over the short stretches between them, and still finds the same path.
         """
-        open_tokens = np.flatnonzero(self._may_be_tagged(features, bounds))
+        may_be_tagged = self._may_be_tagged(features, bounds)
+        # A stretch takes in the token after it, so that it pays for the transition back to outside.
+        open_tokens = np.flatnonzero(may_be_tagged | np.roll(may_be_tagged, 1))
         starts_stretch = (np.diff(open_tokens, prepend=-2) > 1) | np.isin(open_tokens, bounds)
         stretches = np.append(np.flatnonzero(starts_stretch), len(open_tokens))
         tags = np.full(features.shape[1], OUTSIDE, np.int8)
@@ -97,7 +99,8 @@ def fit_chain(
     """Maximise the conditional likelihood of ``tags`` under a Gaussian prior of precision ``ridge``."""
     seen, features = np.unique(features, return_inverse=True)
     parameters = np.zeros((3, len(seen) + 3))
-    model, optimizer = ChainModel(parameters[:, :-3], parameters[:, -3:]), Adam(parameters)
+    model = ChainModel(parameters[:, :-3], parameters[:, -3:])
+    optimizer = Adam(parameters, momentum=0.7, memory=0.8)
     truth = np.eye(3)[tags]
     previous = np.roll(truth, 1, axis=0)
     previous[bounds[bounds < len(tags)]] = np.eye(3)[OUTSIDE]

@@ -38,7 +38,6 @@ _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative w
 _OSI = "opensource org licenses?"
 _GNU_SITE = "gnu org licenses (?:old licenses )?"
 _BSD = "redistribution and use in source and binary forms with or without modification are permitted"
-_AND_OR = "(?:and or|and)"
 
 
 def _within(words: int) -> str:
@@ -61,8 +60,8 @@ _WORDING = [
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
     ("bsd-3-clause", "endorse", f"{_BSD}{_within(110)} endorse or promote"),
     ("bsd-2-clause", "redistribution", _BSD),
-    ("isc", "fee", f"{_AND_OR} distribute this software for any purpose with or without fee is hereby granted provided"),
-    ("0bsd", "fee", f"{_AND_OR} distribute this software for any purpose with or without fee is hereby granted the"),
+    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "fee", "distribute this software for any purpose with or without fee is hereby granted the"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("hpnd", "fee", "this software and its documentation for any purpose and without fee is hereby granted"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),

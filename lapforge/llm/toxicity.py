@@ -26,10 +26,13 @@ MAX_CUES = 4096
 MAX_EXAMPLES = 50_000
 MAX_EXAMPLE_CUES = 1_000_000
 TRAINING_STEPS = 300
-SPARSITY = 0.5
+RIDGE = 10.0
 
 _MIN_LIFT = 2.0
 _MIN_EVIDENCE = 3.0
+_MIN_PENALTY = 0.01
+# About this share of documents may be labelled toxic for no reason in their text, which the fit need not explain.
+_LEAK = 0.01
 _COUNT_BYTES = 4 * 1024 * 1024
 _WIDE_SENTENCE_ENDS = code_points("。！？।؟")
 
@@ -60,17 +63,18 @@ def fit_toxicity_model(
     max_cues: int = MAX_CUES,
     max_examples: int = MAX_EXAMPLES,
     max_example_cues: int = MAX_EXAMPLE_CUES,
-    sparsity: float = SPARSITY,
+    ridge: float = RIDGE,
 ) -> ToxicityModel:
     """Learn from a table of ``text`` and ``label``, 1 for toxic and 0 for clean. Other rows are left out.
 
     Words and stems are counted over all distinct rows, and the ``max_cues`` most telling become cues. Their weights
     are fitted on a sample of at most ``max_examples`` documents with ``max_example_cues`` cues in all. Weights are
-    never negative, so no friendly word can hide an insult, and ``sparsity`` is the penalty on their sum. Without
-    toxic examples every text scores about 0.
+    never negative, so no friendly word can hide an insult. Each is held back by ``ridge`` over the square of its
+    cue's evidence. Repeated rows count once. Without both toxic and clean examples, no word is a cue.
     """
     labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
-    cues = _telling_cues(labelled, max_cues)
+    labelled = materialize(labelled.distinct())
+    cues, evidence = _telling_cues(labelled, max_cues)
     unweighted = ToxicityModel(cues, np.zeros(len(cues)), 0.0)
 
     def bag(texts: Texts) -> tuple:
@@ -82,7 +86,7 @@ def fit_toxicity_model(
     bags = with_text_fields(labelled, bag, "sentences long, sentence array<long>, cue array<long>", "text")
     bags = materialize(bags.withColumn("draw", F.xxhash64("text", "label")).drop("text").where("sentences > 0"))
     sample = bounded_sample(bags, F.col("draw"), F.size("cue"), max_examples, max_example_cues)
-    weights, bias = _fit_noisy_or(sample, len(cues), sparsity)
+    weights, bias = _fit_noisy_or(sample, _MIN_PENALTY + ridge / evidence**2)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -131,21 +135,22 @@ def _sentences(texts: Texts, words: Spans) -> tuple[Spans, np.ndarray]:
     return texts.spans(words.starts[is_first], words.ends[is_last]), np.cumsum(is_first) - 1
 
 
-def _telling_cues(labelled: DataFrame, max_cues: int) -> np.ndarray:
-    """The words and stems whose documents are toxic most surely more often than others, by likelihood ratio."""
+def _telling_cues(labelled: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words and stems that most surely favour toxic documents, and the evidence for it: a log likelihood ratio."""
     ship_package(labelled.sparkSession)
     # A long text holds more words by chance, so the share to beat is that of toxic text, not of toxic documents.
     size = F.octet_length("text")
     toxic_share = labelled.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
     if not toxic_share or toxic_share == 1:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     counts = labelled.mapInArrow(_count_documents, "cue long, toxic long, total long")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / toxic_share) + clean * F.coalesce(F.log((1 - share) / (1 - toxic_share)), F.lit(0))
     has_lift = toxic * (1 - toxic_share) >= _MIN_LIFT * toxic_share * clean
-    telling = counts.where(has_lift & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "cue").limit(max_cues)
-    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy())
+    telling = counts.where(has_lift & (evidence >= _MIN_EVIDENCE)).select("cue", evidence.alias("evidence"))
+    best = telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    return best["cue"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +171,7 @@ def _distinct_cues(batch: pa.RecordBatch) -> pa.Table:
     return pa.table({"cue": np.concatenate(cues), "label": labels})
 
 
-def _fit_noisy_or(bags: pa.Table, cue_count: int, sparsity: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The cues' weights and the bias of greatest penalised likelihood. Sentences without cues are only counted."""
     labels, sentence_counts = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     cue = pc.list_flatten(bags["cue"]).to_numpy()
@@ -176,17 +181,17 @@ def _fit_noisy_or(bags: pa.Table, cue_count: int, sparsity: float) -> tuple[np.n
     bag = bag_of_cue[firsts]
     plain_sentences = sentence_counts - np.bincount(bag, minlength=len(bags))
 
-    parameters = np.append(np.zeros(cue_count), np.log((labels.sum() + 1e-9) / (sentence_counts.sum() + 1)))
-    weights, optimizer = parameters[:-1], Adam(parameters)
+    parameters = np.append(np.zeros(len(penalties)), np.log((labels.sum() + 1e-9) / (sentence_counts.sum() + 1)))
+    weights, optimizer = parameters[:-1], Adam(parameters, momentum=0.8, memory=0.9)
     for step in range(TRAINING_STEPS):
         bias = parameters[-1]
         log_odds = bias + np.bincount(sentence, weights[cue], len(bag))
         # A document is clean with the chance exp(-hazard).
         hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(bags)) + plain_sentences * np.logaddexp(0, bias)
-        by_hazard = np.where(labels == 1, np.exp(-hazard) / np.expm1(-hazard), 1)
+        by_hazard = np.where(labels == 1, np.exp(-hazard - _LEAK) / np.expm1(-hazard - _LEAK), 1)
         by_log_odds = by_hazard[bag] * sigmoid(log_odds)
         by_bias = by_log_odds.sum() + by_hazard @ plain_sentences * sigmoid(bias)
-        by_weight = np.bincount(cue, by_log_odds[sentence], cue_count) + sparsity
+        by_weight = np.bincount(cue, by_log_odds[sentence], len(weights)) + penalties * weights
         optimizer.step(np.append(by_weight, by_bias), 0.3 * (1 - step / TRAINING_STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
