@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,14 +14,23 @@ from lapforge.llm.texts import Texts
 from lapforge.operators.columns import quoted
 from lapforge.runtime import materialize, ship_package
 
+BATCH_BYTES = 12 * 1024 * 1024
 CHUNK_BYTES = 256 * 1024
 MAX_BROADCAST_VALUES = 2_000_000
 VECTOR_SCHEMA = "place int, value double"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _SUM_BLOCK = 4096
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and batches of at most ``BATCH_BYTES`` unless the session has a limit."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or spaces."""
     return F.col(quoted(name))
@@ -62,20 +71,20 @@ def with_fields(
     ``compute`` gets a chunk of each input as an Arrow array, and returns one array per new column. Only the inputs
     leave the JVM. A worker's memory follows ``chunk_size`` of the first input, or its longest value.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
-    def compute_batch(*arrays: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(fields))]
-        for rows in chunks(arrays[0], chunk_size):
-            results = compute(*(array[rows] for array in arrays))
-            typed = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
-            parts.append(pa.StructArray.from_arrays(typed, fields=fields))
-        return pa.concat_arrays(parts)
+    def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in map(pa.StructArray.flatten, batches):
+            for rows in chunks(arrays[0], chunk_size):
+                results = compute(*(array[rows] for array in arrays))
+                typed = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
+                yield pa.StructArray.from_arrays(typed, fields=fields)
 
+    arguments = F.struct(*(value.alias(f"input_{place}") for place, value in enumerate(inputs)))
     # Behind a generator the function runs once per row, whichever filters on its fields follow.
-    computed = F.inline(F.array(F.arrow_udf(compute_batch, struct)(*inputs)))
+    computed = F.inline(F.array(F.arrow_udf(compute_chunks, struct)(arguments)))
     return df.select(*columns_except(df, struct.names), computed)
 
 
@@ -89,7 +98,7 @@ def sum_vectors(df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None]
 
     The partitions' vectors are added up by a Spark aggregate, so only ``size`` numbers are ever collected.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)

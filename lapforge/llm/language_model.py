@@ -18,13 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.llm.frames import VECTOR_SCHEMA, chunks, collect_sum, column, list_array, vector_table, with_fields
+from lapforge.llm.frames import (
+    VECTOR_SCHEMA,
+    chunks,
+    collect_sum,
+    column,
+    list_array,
+    prepare_workers,
+    vector_table,
+    with_fields,
+)
 from lapforge.llm.gru import END, Network
 from lapforge.llm.texts import bounds_of, sums_between
 from lapforge.operators.joins import lookup
-from lapforge.runtime import materialize, ship_package
+from lapforge.runtime import materialize
 
-_CHUNK_BYTES = 8 * 1024 * 1024
+# The more documents advance side by side, the less a step costs each of them.
+_CHUNK_BYTES = 16 * 1024 * 1024
 _MAX_LISTED_WORD_BYTES = 64
 _WAVE_GROWTH = 8
 _MIN_UPDATES = 600
@@ -95,7 +105,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings(), text_co
     """
     if settings.own_tokens + settings.shared_tokens >= 1 << 16:
         raise ValueError("The network can have at most 65,536 tokens")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(column(text_col).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -173,7 +183,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunks(batch["text"], 2 * _CHUNK_BYTES):
+        for rows in chunks(batch["text"], _CHUNK_BYTES):
             words, _ = _words(batch["text"][rows])
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 

@@ -25,7 +25,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SMOOTHING = 0.5
 
 _SPACE_MARK = "▁"
-_CHUNK_SIZE = 1024 * 1024
+_CHUNK_SIZE = 384 * 1024
 _PAIR_BITS = 22
 # The frequencies of merges follow a Zipf-Mandelbrot law with this offset to their rank.
 _RANK_OFFSET = 10

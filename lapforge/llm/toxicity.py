@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.llm.frames import bounded_sample, chunks, list_array, read_texts, with_text_fields
+from lapforge.llm.frames import bounded_sample, chunks, list_array, prepare_workers, read_texts, with_text_fields
 from lapforge.llm.numerics import Adam, sigmoid
 from lapforge.llm.texts import DIGIT, Spans, Texts, bounds_of, code_points, hash_spans, sums_between
-from lapforge.runtime import materialize, ship_package
+from lapforge.runtime import materialize
 
 STEM_LENGTHS = (4, 5, 7)
 MAX_CUES = 4096
@@ -137,7 +137,7 @@ def _sentences(texts: Texts, words: Spans) -> tuple[Spans, np.ndarray]:
 
 def _telling_cues(labelled: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The words and stems that most surely favour toxic documents, and the evidence for it: a log likelihood ratio."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     # A long text holds more words by chance, so the share to beat is that of toxic text, not of toxic documents.
     size = F.octet_length("text")
     toxic_share = labelled.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
