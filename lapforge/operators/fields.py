@@ -1,15 +1,18 @@
-"""Score every member of a field against all the others, in time linear in the field and without forming pairs."""
+"""Score every member of a field against all the others, exactly and without a row per pair."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, running_sum
 from lapforge.operators.statistics import frequency_table
+from lapforge.runtime import materialize, ship_package
 
-CURVE_NODES = 192
+SKILLS_PER_BLOCK = 1024
 
 
 def with_standing(df: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
@@ -20,29 +23,40 @@ def with_standing(df: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
     return lookup(df, standings, [*keys, place])
 
 
-def with_expected_wins(df: DataFrame, keys: Sequence[str], skill: Column, name: str) -> DataFrame:
+def with_expected_wins(
+    df: DataFrame, keys: Sequence[str], skill: Column, name: str, skills_per_block: int = SKILLS_PER_BLOCK
+) -> DataFrame:
     """Add the sum of ``1 / (1 + exp(other skill - own skill))`` over the row's field, itself included.
 
-    That sum is a smooth function of the row's own skill. So it is aggregated at ``CURVE_NODES`` Chebyshev nodes
-    only, and each row reads its value off the curve through them by barycentric interpolation. The error is at
-    the level of floating-point rounding as long as the skills of a field span less than about 40.
+    Equal skills are counted first. A field's distinct skills are dealt into blocks, and every two blocks meet in one
+    row, so the arithmetic is quadratic in the distinct skills but spread over tasks in pieces of a fixed size.
     """
-    middle, reach = F.expr("(max(_skill) + min(_skill)) / 2"), F.expr("(max(_skill) - min(_skill)) / 2 + 1e-3")
-    members = with_group_values(df.withColumn("_skill", skill), keys, _middle=middle, _reach=reach)
-    angle = F.pi() * (F.col("_node") + 0.5) / CURVE_NODES
-    nodes = (
-        members.withColumn("_node", F.explode(F.sequence(F.lit(0), F.lit(CURVE_NODES - 1))))
-        .withColumn("_at", F.col("_middle") + F.col("_reach") * F.cos(angle))
-        .groupBy(*keys, "_node", "_at")
-        .agg(F.expr("sum(1 / (1 + exp(_skill - _at))) AS _wins"))
-        .withColumn("_weight", F.pow(-1, "_node") * F.sin(angle))
+    ship_package(df.sparkSession)
+    members = materialize(df.withColumn("_skill", skill))
+    block_count = F.ceil(F.count("*") / skills_per_block)
+    blocks = (
+        with_group_values(frequency_table(members, [*keys, "_skill"]), keys, _blocks=block_count)
+        .groupBy(*keys, "_blocks", F.pmod(F.xxhash64("_skill"), "_blocks").alias("_block"))
+        .agg(F.sort_array(F.collect_list(F.struct("_skill", "frequency"))).alias("_own"))
+        .selectExpr(*keys, "_block", "explode(sequence(0, _blocks - 1)) AS _partner", "_own")
     )
-    curves = nodes.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(_at, _weight, _wins))) AS _curve"))
+    opponents = blocks.selectExpr(*keys, "_partner AS _block", "_block AS _partner", "_own AS _others")
+    wins = F.pandas_udf(_wins_by_block, "array<double>")("_own._skill", "_others._skill", "_others.frequency")
+    totals = (
+        blocks.join(opponents.hint("merge"), [*keys, "_block", "_partner"])
+        .select(*keys, F.inline(F.arrays_zip("_own._skill", wins)).alias("_skill", "_wins"))
+        .groupBy(*keys, "_skill")
+        .agg(F.sum("_wins").alias(name))
+    )
+    return lookup(members, totals, [*keys, "_skill"]).select(*df.columns, name)
+
+
+def expected_wins(skills: np.ndarray, others: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """For each skill, its expected wins against opponents of the ``others``, each met ``frequencies`` times."""
+    pieces = np.array_split(skills, 1 + len(skills) * len(others) // SKILLS_PER_BLOCK**2)
+    with np.errstate(over="ignore"):
+        return np.concatenate([1 / (1 + np.exp(others - own[:, None])) @ frequencies for own in pieces])
 
-    def pull(node: Column) -> Column:
-        # A skill that lies exactly on a node takes that node's value.
-        return F.coalesce(F.try_divide(node["_weight"], F.col("_skill") - node["_at"]), F.lit(1e100))
 
-    pulled_wins = F.aggregate("_curve", F.lit(0.0), lambda total, node: total + pull(node) * node["_wins"])
-    total_pull = F.aggregate("_curve", F.lit(0.0), lambda total, node: total + pull(node))
-    return lookup(members, curves, keys).select(*df.columns, (pulled_wins / total_pull).alias(name))
+def _wins_by_block(skills: pd.Series, others: pd.Series, frequencies: pd.Series) -> pd.Series:
+    return pd.Series(list(map(expected_wins, skills, others, frequencies)))

@@ -6,12 +6,11 @@ finds these independent *circles* of races and rates them side by side, one task
 task is split in time: its first half is rated, and the ratings are handed on to its second half. Each half
 usually falls apart into smaller circles. A single race too large for a task is rated with aggregates.
 
-No pairs of entrants are formed: actual scores follow from ranks, and the expected scores of a large field from a
-curve, as in ``operators.fields``.
+No row is made per pair of entrants. Actual scores follow from ranks, and expected scores are exact sums over the
+field's distinct ratings, whatever its size.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,18 +20,19 @@ from pyspark.sql import functions as F
 from lapforge.functions.text import to_number
 from lapforge.keys import DRIVER, ENTRY, RACE
 from lapforge.operators.columns import union_by_name
-from lapforge.operators.fields import CURVE_NODES, with_expected_wins, with_standing
+from lapforge.operators.fields import expected_wins, with_expected_wins, with_standing
 from lapforge.operators.graph import label_components
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, rank
 from lapforge.plans.results.cleaning import first_entries
-from lapforge.runtime import materialize
+from lapforge.runtime import materialize, ship_package
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 32.0
 POINTS_PER_TENFOLD_ODDS = 400.0
 MAX_CIRCLE_ROWS = 1_000_000
 
+_SKILL_PER_POINT = math.log(10) / POINTS_PER_TENFOLD_ODDS
 _ENTRANT = [*ENTRY, "pos", "rating"]
 _RATED = f"season int, round bigint, {DRIVER} string, rating_before double, rating_after double"
 
@@ -43,16 +43,17 @@ def elo_ratings(results: DataFrame, max_circle_rows: int = MAX_CIRCLE_ROWS) -> D
     A race counts as a game against every opponent, and is worth ``K_FACTOR`` in all.
     """
     entrants = first_entries(results, to_number("pos").alias("pos")).where("pos IS NOT NULL")
-    return _rate(entrants.withColumn("rating", F.lit(INITIAL_RATING)), max_circle_rows)
+    return rate_entrants(entrants.withColumn("rating", F.lit(INITIAL_RATING)), max_circle_rows)
 
 
-def _rate(entrants: DataFrame, max_rows: int) -> DataFrame:
-    """Rate ``entrants``, whose ``rating`` is the one they had before the first of these races."""
+def rate_entrants(entrants: DataFrame, max_rows: int = MAX_CIRCLE_ROWS) -> DataFrame:
+    """Rate placed ``entrants``, whose ``rating`` is the one they had before the first of these races."""
+    ship_package(entrants.sparkSession)
     race = F.struct(*RACE)
     extent = {"size": F.count("*"), "opening": F.min(race), "closing": F.max(race)}
     circles = with_group_values(_with_circle(materialize(entrants)), ["circle"], **extent)
     fits, is_one_race = F.col("size") <= max_rows, F.col("opening") == F.col("closing")
-    rated = [circles.where(fits).select("circle", *_ENTRANT).groupBy("circle").applyInPandas(_rater(), _RATED)]
+    rated = [circles.where(fits).select("circle", *_ENTRANT).groupBy("circle").applyInPandas(_rate_circle, _RATED)]
     too_large = circles.where(~fits)
     any_race, any_history = too_large.agg(F.bool_or(is_one_race), F.bool_or(~is_one_race)).first()
     if any_race:
@@ -66,15 +67,15 @@ def _rate_in_halves(circles: DataFrame, max_rows: int) -> DataFrame:
     race = F.struct(*RACE)
     placed = OrderedScan.fit(circles, ["circle"], RACE).apply(circles, place=rank())
     is_early = (F.col("place") <= F.col("size") / 2) & (race < F.col("closing"))
-    early = materialize(_rate(placed.where(is_early).select(*_ENTRANT), max_rows))
+    early = materialize(rate_entrants(placed.where(is_early).select(*_ENTRANT), max_rows))
     handed_on = early.groupBy(DRIVER).agg(F.max_by("rating_after", race).alias("latest"))
     late = lookup(placed.where(~is_early), handed_on, [DRIVER]).withColumn("rating", F.coalesce("latest", "rating"))
-    return early.union(_rate(late.select(*_ENTRANT), max_rows))
+    return early.union(rate_entrants(late.select(*_ENTRANT), max_rows))
 
 
 def _rate_unrelated_races(entrants: DataFrame) -> DataFrame:
     """Rate races that share no entrants, each of the given ``size``, without gathering a field in one task."""
-    skill = F.col("rating") * math.log(10) / POINTS_PER_TENFOLD_ODDS
+    skill = F.col("rating") * _SKILL_PER_POINT
     scored = with_expected_wins(with_standing(entrants, RACE, "pos"), RACE, skill, "expected")
     after = F.expr(f"rating + {K_FACTOR} * (size - ahead - level / 2 - expected) / (size - 1)")
     return scored.select(*ENTRY, F.col("rating").alias("rating_before"), after.alias("rating_after"))
@@ -87,35 +88,26 @@ def _with_circle(entrants: DataFrame) -> DataFrame:
     return label_components(races, "circle", lookup(races, anchors, [DRIVER]).select("circle", "anchor"))
 
 
-def _rater() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The task that rates one circle. It is nested so that executors need not have this package."""
-
-    def chance(lead: np.ndarray) -> np.ndarray:
-        return 1 / (1 + 10 ** (-lead / POINTS_PER_TENFOLD_ODDS))
-
-    def expected_scores(ratings: np.ndarray) -> np.ndarray:
-        if len(ratings) <= CURVE_NODES:
-            return chance(ratings[:, None] - ratings).sum(axis=1)
-        against_field = np.vectorize(lambda own: chance(own - ratings).sum())
-        domain = [ratings.min() - 1, ratings.max() + 1]
-        return np.polynomial.Chebyshev.interpolate(against_field, CURVE_NODES - 1, domain)(ratings)
-
-    def actual_scores(ascending: np.ndarray) -> np.ndarray:
-        ahead, not_behind = (np.searchsorted(ascending, ascending, side) for side in ("left", "right"))
-        return len(ascending) - (ahead + not_behind) / 2
-
-    def rate_circle(entrants: pd.DataFrame) -> pd.DataFrame:
-        entrants = entrants[entrants.duplicated(RACE, keep=False)].sort_values([*RACE, "pos", DRIVER])
-        driver, _ = pd.factorize(entrants[DRIVER])
-        position = entrants["pos"].to_numpy()
-        ratings, before, after = np.empty((3, len(entrants)))
-        ratings[driver] = entrants["rating"]
-        starts = np.flatnonzero(~entrants.duplicated(RACE))
-        for race in map(slice, starts, [*starts[1:], len(entrants)]):
-            before[race] = ratings[driver[race]]
-            # Both scores include half a point against oneself, which cancels.
-            surprise = actual_scores(position[race]) - expected_scores(before[race])
-            ratings[driver[race]] = after[race] = before[race] + K_FACTOR * surprise / (len(surprise) - 1)
-        return entrants[ENTRY].assign(rating_before=before, rating_after=after)
-
-    return rate_circle
+def _rate_circle(entrants: pd.DataFrame) -> pd.DataFrame:
+    entrants = entrants[entrants.duplicated(RACE, keep=False)].sort_values([*RACE, "pos", DRIVER])
+    driver, _ = pd.factorize(entrants[DRIVER])
+    position = entrants["pos"].to_numpy()
+    ratings, before, after = np.empty((3, len(entrants)))
+    ratings[driver] = entrants["rating"]
+    starts = np.flatnonzero(~entrants.duplicated(RACE))
+    for race in map(slice, starts, [*starts[1:], len(entrants)]):
+        before[race] = ratings[driver[race]]
+        # Both scores include half a point against oneself, which cancels.
+        surprise = _actual_scores(position[race]) - _expected_scores(before[race])
+        ratings[driver[race]] = after[race] = before[race] + K_FACTOR * surprise / (len(surprise) - 1)
+    return entrants[ENTRY].assign(rating_before=before, rating_after=after)
+
+
+def _expected_scores(ratings: np.ndarray) -> np.ndarray:
+    skills, level, frequencies = np.unique(ratings * _SKILL_PER_POINT, return_inverse=True, return_counts=True)
+    return expected_wins(skills, skills, frequencies)[level]
+
+
+def _actual_scores(ascending: np.ndarray) -> np.ndarray:
+    ahead, not_behind = (np.searchsorted(ascending, ascending, side) for side in ("left", "right"))
+    return len(ascending) - (ahead + not_behind) / 2

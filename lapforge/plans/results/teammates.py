@@ -9,7 +9,7 @@ from lapforge.operators.fields import with_expected_wins, with_standing
 from lapforge.operators.joins import with_group_values
 from lapforge.operators.statistics import exact_quantiles
 from lapforge.plans.results.cleaning import PHASES, first_entries
-from lapforge.runtime import materialize
+from lapforge.runtime import LoopState, materialize, scratch_space
 
 LINE_UP = [*RACE, CONSTRUCTOR]
 DRIVERS_PER_BLOCK = 64
@@ -69,7 +69,7 @@ def driver_strength(results: DataFrame, steps: int = STRENGTH_STEPS) -> DataFram
 
     This is the Bradley-Terry model fitted by Hunter's (2004) update, with one win and one loss against an
     opponent of strength 1 as a prior. Ordinary line-ups are reduced to one row per two drivers before the first
-    step. A line-up larger than one block is never paired up, but scored as a field.
+    step. A line-up larger than one block is never paired up: the same exact sums are taken over it as a field.
     """
     entries = first_entries(results, CONSTRUCTOR, to_integer("positiontext").alias("place"))
     members = line_ups(entries.where("place IS NOT NULL"))
@@ -79,16 +79,17 @@ def driver_strength(results: DataFrame, steps: int = STRENGTH_STEPS) -> DataFram
     crowds = None if crowds.isEmpty() else materialize(with_standing(crowds, LINE_UP, "place").where("level < size"))
 
     rated = members.select(DRIVER, F.lit(1.0).alias("strength")).distinct()
+    latest = LoopState()
     for _ in range(steps):
-        strengths = rated.select(DRIVER, "strength")
-        records = _against_rivals(rivalries, strengths)
-        if crowds is not None:
-            records = records.unionByName(_against_crowds(crowds, strengths))
-        rated = materialize(
-            records.groupBy(DRIVER, "strength")
-            .agg(*(F.sum(name).alias(name) for name in ("duels", "wins", "expected")))
-            .selectExpr(DRIVER, "duels", "wins", "(wins + 1) / (2 / (strength + 1) + expected / strength) AS strength")
-        )
+        with scratch_space(results.sparkSession):
+            strengths = rated.select(DRIVER, "strength")
+            records = _against_rivals(rivalries, strengths)
+            if crowds is not None:
+                records = records.unionByName(_against_crowds(crowds, strengths))
+            sums = (F.sum(name).alias(name) for name in ("duels", "wins", "expected"))
+            update = "(wins + 1) / (2 / (strength + 1) + expected / strength) AS strength"
+            totals = records.groupBy(DRIVER, "strength").agg(*sums)
+            rated = latest.advance(totals.selectExpr(DRIVER, "duels", "wins", update))
     return rated
 
 

@@ -104,14 +104,18 @@ def _write_and_reread(df: DataFrame, folder: str, partition_by: str | None = Non
 
 
 class LoopState:
-    """Materializes the successive states of a loop, and keeps only the latest in storage."""
+    """Materializes the successive states of a loop, and keeps only the latest in storage.
+
+    The states outlive any ``scratch_space`` that is opened inside the loop.
+    """
 
     def __init__(self):
+        self._context = copy_context()
         self._folder: str | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Like ``materialize``. The table returned by the previous call can no longer be read afterwards."""
-        folder = new_folder(df.sparkSession, "step")
+        folder = self._context.run(new_folder, df.sparkSession, "step")
         state = _write_and_reread(df, folder)
         if self._folder:
             file_system, location = locate(df.sparkSession, self._folder)

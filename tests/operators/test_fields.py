@@ -1,11 +1,12 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lapforge.operators.fields import with_expected_wins, with_standing
 from tests.support import assert_rows, frame
 
 FIELDS = {
-    "wide": np.random.default_rng(1).uniform(-20, 20, 500),
+    "wide": np.random.default_rng(1).uniform(-300, 300, 500),
     "level": np.full(3, 8.6),
     "ties": np.array([1.0, 2.0, 2.0, 3.0]),
     "alone": np.zeros(1),
@@ -16,9 +17,10 @@ def members(spark):
     return frame(spark, "field string, skill double", [(name, skill) for name in FIELDS for skill in FIELDS[name]])
 
 
-def test_expected_wins_equal_the_sum_over_every_opponent(spark):
+@pytest.mark.parametrize("skills_per_block", [1024, 40])
+def test_expected_wins_equal_the_sum_over_every_opponent(spark, skills_per_block):
     assert_rows(
-        with_expected_wins(members(spark), ["field"], F.col("skill"), "wins"),
+        with_expected_wins(members(spark), ["field"], F.col("skill"), "wins", skills_per_block),
         [(name, own, (1 / (1 + np.exp(field - own))).sum()) for name, field in FIELDS.items() for own in field],
     )
 

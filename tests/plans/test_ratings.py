@@ -8,18 +8,18 @@ import pytest
 
 from lapforge.functions.sql import number
 from lapforge.keys import CONSTRUCTOR, DRIVER
-from lapforge.plans.results.elo import elo_ratings
+from lapforge.plans.results.elo import elo_ratings, rate_entrants
 from lapforge.plans.results.queries import driver_elo
 from lapforge.plans.results.teammates import DRIVERS_PER_BLOCK, driver_strength, line_ups, qualifying_duels, teammates
-from tests.support import assert_rows, connect, table
+from tests.support import assert_rows, connect, frame, table
 
 
-def elo_by_hand(results: list[tuple]) -> list[tuple]:
+def elo_by_hand(results: list[tuple], initial: dict | None = None) -> list[tuple]:
     """Ratings from ``(season, round, driver, position)`` rows in source order, one game at a time."""
     races = defaultdict(dict)
     for season, race, driver, position in results:
         races[season, race].setdefault(driver, position)
-    ratings, rated = defaultdict(lambda: 1500.0), []
+    ratings, rated = defaultdict(lambda: 1500.0, initial or {}), []
     for race, listed in sorted(races.items()):
         field = {driver: position for driver, position in listed.items() if None not in (driver, position)}
         if len(field) < 2:
@@ -66,6 +66,16 @@ def test_elo_of_a_mass_start_among_unequal_ratings(spark, max_circle_rows):
     assert_rows(elo_ratings(as_results(spark, rows), max_circle_rows), elo_by_hand(rows))
 
 
+@pytest.mark.parametrize("max_circle_rows", [10_000, 50])
+def test_elo_is_exact_at_every_size_of_field_however_wide_the_ratings(spark, max_circle_rows):
+    draw = random.Random(4)
+    rows = [(2023, size, f"{size}-{seat}", float(seat % 40)) for size in (64, 65, 192, 193, 1100) for seat in range(size)]
+    initial = {driver: draw.choice([1500.0, *[draw.uniform(-20_000, 20_000)] * 30]) for _, _, driver, _ in rows}
+    schema = f"season int, round bigint, {DRIVER} string, pos double, rating double"
+    entrants = frame(spark, schema, [(*row, initial[row[2]]) for row in rows])
+    assert_rows(rate_entrants(entrants, max_circle_rows), elo_by_hand(rows, initial))
+
+
 def test_a_large_line_up_is_dealt_into_blocks_without_losing_a_pair(spark):
     slugs = [f"driver-{seat}" for seat in range(9)]
     rows = [{DRIVER: slug, CONSTRUCTOR: "big"} for slug in slugs] + [{DRIVER: "x"}, {DRIVER: "y"}]
@@ -74,7 +84,8 @@ def test_a_large_line_up_is_dealt_into_blocks_without_losing_a_pair(spark):
 
 
 def test_strengths_with_a_crowded_line_up_equal_those_from_every_duel(spark):
-    races = {1: {f"driver-{seat}": seat * 7 % 50 for seat in range(DRIVERS_PER_BLOCK + 6)}}
+    sizes = (DRIVERS_PER_BLOCK, DRIVERS_PER_BLOCK + 1, DRIVERS_PER_BLOCK + 6, 192, 193)
+    races = {size: {f"driver-{seat}": seat * 7 % 50 for seat in range(size)} for size in sizes}
     races |= {race: {"driver-1": 1, "driver-2": 2, "guest": race} for race in (2, 3, 4)}
     duels = defaultdict(list)
     for field in races.values():

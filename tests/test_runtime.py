@@ -1,8 +1,20 @@
+from pathlib import Path
 from unittest.mock import Mock
+from zipfile import ZipFile
 
 import pytest
 
-from lapforge.runtime import literal_table, materialize, new_folder, run_together, scratch_space, shared_folder
+from lapforge.paths import exists
+from lapforge.runtime import (
+    LoopState,
+    literal_table,
+    materialize,
+    new_folder,
+    run_together,
+    scratch_space,
+    shared_folder,
+    ship_package,
+)
 from tests.support import assert_rows, settings
 
 
@@ -54,3 +66,20 @@ def test_jobs_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, lambda rows: spark.range(rows).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_a_loop_keeps_only_its_latest_state_even_from_inside_scratch_space(spark):
+    latest, state, folders = LoopState(), spark.range(3), []
+    for _ in range(3):
+        with scratch_space(spark):
+            state = latest.advance(materialize(state.selectExpr("id + 1 AS id")))
+        folders.append(state.inputFiles()[0])
+    assert [exists(spark, folder) for folder in folders] == [False, False, True]
+    assert_rows(state, [(3,), (4,), (5,)])
+
+
+def test_the_package_is_shipped_once_through_the_shared_folder(spark):
+    ship_package(spark)
+    ship_package(spark)
+    [archive] = Path(shared_folder(spark)).glob("lapforge-*.zip")
+    assert "lapforge/operators/fields.py" in ZipFile(archive).namelist()
