@@ -1,5 +1,7 @@
 """Strict checks of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Drawn anew in every process, so that no text can hold it, by chance or by design.
+_MARKER = f"marker_{uuid.uuid4().hex}"
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -23,5 +27,5 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def _parse_before_marker(text: Column) -> Column:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"__end_of_text":true}]}'))
-    return F.from_json(wrapped, "items array<struct<__end_of_text: boolean>>, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    return F.from_json(wrapped, f"{_MARKER} array<struct<{_MARKER}: boolean>>, corrupt string", _STRICT)

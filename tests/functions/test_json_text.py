@@ -4,6 +4,7 @@ from lapforge.functions.json_text import is_json_object
 from tests.support import assert_rows, frame
 
 OBJECTS = ["{}", ' {\n "a": [1, {"b": null}] }\r\n', '{"a": 1, "a": 2}', '{"a": "\\u00e9 } ]"}', '{"a": 1e999}']
+OBJECTS += ['{"__end_of_text":true}', '{"corrupt": "x", "items": []}']
 NOT_OBJECTS = [
     None,
     "",
@@ -17,6 +18,8 @@ NOT_OBJECTS = [
     "{},{}",
     "{}}",
     "{}]}",
+    '{"a":1},{"__end_of_text":true}]} <html>',
+    '{}],"items":[{}',
     "{'a': 1}",
     "{a: 1}",
     '{"a": 1,}',
