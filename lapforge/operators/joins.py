@@ -1,28 +1,31 @@
 """Equi-joins that hold up when both sides grow and one key is hot."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lapforge.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_KEYS = 10_000
+
 _BYTES_PER_FIELD = 12
+_MAX_ALTERNATIVES = 100
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``facts`` to a ``table`` that has one row per key, so that no hot key ends up in one task.
 
     Spark broadcasts the table if it is small. Otherwise it splits the hot keys of the join over several tasks,
-    but only if the join shares its shuffle neither with an aggregate before it nor with one after it.
+    but only if the join shares its shuffle neither with an aggregate before it nor with one after it. One more join
+    key, a copy that Spark does not recognize, sees to that. The keys themselves stay open to filters.
     """
-    return _forget_partitioning(facts.join(_forget_partitioning(table, keys), list(keys), how), keys)
-
-
-def _forget_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows. Passing a key through an expression makes Spark forget that they are partitioned by it."""
-    return df.withColumn(keys[-1], F.greatest(keys[-1], keys[-1]))
+    copy = F.greatest(keys[-1], keys[-1])
+    return facts.withColumn("_copy", copy).join(table.withColumn("_copy", copy), [*keys, "_copy"], how).drop("_copy")
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -43,33 +46,71 @@ def join_with_null_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
 class KeySet:
     """The distinct rows of a key table, measured once and then used to narrow much larger tables.
 
-    Incremental jobs use it to touch only what a batch concerns. The keys' range goes to the scan, where it
-    skips files. The keys are broadcast if their measured size allows; beyond that the join shuffles.
+    Jobs use it to touch only what a choice or a batch concerns. The scan gets the range of every key column, and
+    the very combinations of the first two integer columns, such as the rounds of each season, unless there are more
+    than ``MAX_LISTED_KEYS``. The keys are broadcast if their measured size allows; beyond that the join shuffles.
     """
 
     def __init__(self, keys: DataFrame):
-        self._keys = materialize(keys.distinct())
-        names = keys.columns
-        row_bytes = f"{_BYTES_PER_FIELD * len(names)} + octet_length(concat_ws('', {', '.join(names)}))"
-        self._bytes, *self._ranges = self._keys.selectExpr(
-            f"coalesce(sum({row_bytes}), 0)",
-            *(f"if(count({name}) = count(*), array(string(min({name})), string(max({name}))), NULL)" for name in names),
-        ).first()
+        self._names = keys.columns
+        self._pair = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")][:2]
+        few = _if_few(keys)
+        self._keys = materialize(keys.distinct()) if few is None else keys.sparkSession.createDataFrame(few, keys.schema)
+        self._is_empty = few is not None and not len(few)
+        self._listing = None
+        if len(self._pair) == 2:
+            self._listing = _listing(_if_few(self._keys.select(self._pair)) if few is None else few.select(self._pair))
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
-        return self._bytes == 0
+        return self._is_empty
+
+    def values(self, expression: Column) -> list | None:
+        """The distinct values of an expression over the keys, or ``None`` if there are too many to list."""
+        few = _if_few(self._keys.select(expression))
+        return None if few is None else few[0].to_pylist()
 
     def narrow(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that have one of the keys. Null matches null."""
-        for (name, data_type), bounds in zip(self._keys.dtypes, self._ranges):
+        if self._listing:
+            df = df.where(self._listing)
+            if self._names == self._pair:
+                return df
+        size, *ranges = self._measures
+        for (name, data_type), bounds in zip(self._keys.dtypes, ranges):
             if bounds:
                 df = df.where(F.col(name).between(*(F.lit(bound).cast(data_type) for bound in bounds)))
-        keys = F.broadcast(self._keys) if self._bytes <= MAX_BROADCAST_BYTES else self._keys
+        keys = F.broadcast(self._keys) if size <= MAX_BROADCAST_BYTES else self._keys
         # A column has a range only if it has no nulls, and then plain equality is enough and cheaper.
-        if all(self._ranges):
-            return lookup(df, keys, keys.columns, "left_semi").selectExpr(*df.columns)
-        return join_with_null_keys(df, keys, keys.columns, "left_semi")
+        if all(ranges):
+            return lookup(df, keys, self._names, "left_semi").selectExpr(*df.columns)
+        return join_with_null_keys(df, keys, self._names, "left_semi")
+
+    @cached_property
+    def _measures(self) -> Row:
+        names = self._names
+        row_bytes = f"{_BYTES_PER_FIELD * len(names)} + octet_length(concat_ws('', {', '.join(names)}))"
+        return self._keys.selectExpr(
+            f"coalesce(sum({row_bytes}), 0)",
+            *(f"if(count({name}) = count(*), array(string(min({name})), string(max({name}))), NULL)" for name in names),
+        ).first()
+
+
+def _if_few(df: DataFrame) -> pa.Table | None:
+    first_rows = df.distinct().limit(MAX_LISTED_KEYS + 1).toArrow()
+    return first_rows if len(first_rows) <= MAX_LISTED_KEYS else None
+
+
+def _listing(pairs: pa.Table | None) -> str | None:
+    """A condition that holds for exactly these pairs of integers, if they have no nulls and it stays short."""
+    if pairs is None or any(column.null_count for column in pairs.columns):
+        return None
+    first, second = pairs.column_names
+    partners = defaultdict(set)
+    for pair in pairs.to_pylist():
+        partners[pair[first]].add(str(pair[second]))
+    terms = [f"({first} = {value} AND {second} IN ({', '.join(sorted(partners[value]))}))" for value in sorted(partners)]
+    return " OR ".join(terms or ["false"]) if len(terms) <= _MAX_ALTERNATIVES else None
 
 
 def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

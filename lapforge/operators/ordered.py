@@ -12,7 +12,7 @@ evenly the work is spread: any cuts give the same answer.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -64,6 +64,11 @@ def running_sum(value: Column | str) -> Measure:
     return Measure(lambda window: _or_zero(F.sum(value).over(up_to_here(window))), lambda _: F.sum(value), F.sum, _add)
 
 
+def sum_before(value: Column | str) -> Measure:
+    """The sum of the earlier rows, starting from 0. Nulls add nothing."""
+    return Measure(lambda window: _or_zero(F.sum(value).over(before_here(window))), lambda _: F.sum(value), F.sum, _add)
+
+
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a ``bigint``."""
     return running_sum(F.lit(1))
@@ -114,6 +119,8 @@ class OrderedScan:
     cuts: Sequence[str]
     """The positions at which a new slice starts, as JSON. There are about ``MAX_SLICES`` at most."""
     position_type: DataType
+    cut_values: Mapping[str, set]
+    """For each integer or text key column, its values in the groups that are cut."""
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedScan:
@@ -127,13 +134,17 @@ class OrderedScan:
         sample_rows = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLE_ROWS_PER_SLICE
         terms = [f"term_{place}" for place in range(len(order))]
         sample = df.sample(sample_rows / max(df.count(), sample_rows), seed=17)
-        positions = sample.select(_group_hash(keys, order), *order).toDF("group_hash", *terms)
+        plain_keys = [name for name, kind in df.dtypes if name in keys and kind in ("int", "bigint", "string")]
+        position = ["group_hash", *terms]
+        positions = sample.select(_group_hash(keys, order), *order, *plain_keys).toDF(*position, *plain_keys)
         cuts = (
-            positions.withColumn("place", F.row_number().over(Window.partitionBy("group_hash").orderBy(*terms)))
-            .where(F.col("place") % SAMPLE_ROWS_PER_SLICE == 0)
-            .select(F.to_json(F.struct(*positions.columns)))
+            positions.withColumn("_place", F.row_number().over(Window.partitionBy("group_hash").orderBy(*terms)))
+            .where(F.col("_place") % SAMPLE_ROWS_PER_SLICE == 0)
+            .select(F.to_json(F.struct(*position)), *plain_keys)
+            .collect()
         )
-        return cls(keys, order, [cut for (cut,) in cuts.collect()], positions.schema)
+        cut_values = {name: {cut[name] for cut in cuts} for name in plain_keys}
+        return cls(keys, order, [cut[0] for cut in cuts], positions.schema[: len(position)], cut_values)
 
     @property
     def has_piles(self) -> bool:
@@ -141,8 +152,12 @@ class OrderedScan:
         return len(set(self.cuts)) < len(self.cuts)
 
     def is_cut(self) -> Column:
-        """Whether the row's group has several slices."""
-        return self._group().isin(sorted({json.loads(cut)["group_hash"] for cut in self.cuts}))
+        """Whether the row's group has several slices; never null. The tests of the keys themselves reach the scan."""
+        condition = self._group().isin(sorted({json.loads(cut)["group_hash"] for cut in self.cuts}))
+        for name, values in self.cut_values.items():
+            is_listed = F.col(name).isNotNull() & F.col(name).isin(sorted(values - {None}))
+            condition &= is_listed | F.col(name).isNull() if None in values else is_listed
+        return condition
 
     def with_slice(self, df: DataFrame, name: str = "_slice") -> DataFrame:
         """``df`` with each row's slice: 0 in an uncut group, else a positive number that grows along the order."""

@@ -62,3 +62,13 @@ def test_a_key_set_is_broadcast_only_within_its_size_limit(spark, monkeypatch, l
         narrowed = joins.KeySet(spark.range(0, 100, 2)).narrow(spark.range(1000))
         assert ("BroadcastHashJoin" in final_plan(narrowed)) == is_broadcast
         assert narrowed.count() == 50
+
+
+@pytest.mark.parametrize("max_listed", [10, 3, 1])
+@pytest.mark.parametrize("columns", [["season", "round"], ["season", "round", "car"]])
+def test_a_key_set_gives_the_same_rows_whether_or_not_its_keys_can_be_listed(spark, monkeypatch, max_listed, columns):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", max_listed)
+    schema = "season int, round bigint, car string"
+    wanted = [(2022, 5, "a"), (2022, 5, "b"), (2023, -1, "a"), (2023, 2**40, "a")]
+    rows = frame(spark, schema, [*wanted, (2022, -1, "a"), (2023, 5, "a"), (None, 5, "a")])
+    assert_rows(joins.KeySet(frame(spark, schema, wanted).select(columns)).narrow(rows), wanted)
