@@ -7,15 +7,17 @@ write follows the size of the load, not of the table. A table has one writer at
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lapforge.operators.dedup import keep_last
-from lapforge.operators.joins import KeySet
+from lapforge.operators.joins import KeySet, join_with_null_keys
 from lapforge.paths import find_paths, literal_path
 from lapforge.runtime import literal_table
 
@@ -28,15 +30,51 @@ class _Load(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def since(self) -> int:
+        """The number of the first load that this one stands for."""
+        return int(self.label.removeprefix(_SNAPSHOT) or 1) if self.label.startswith(_SNAPSHOT) else self.number
+
+
+def content_label(rows: DataFrame) -> str:
+    """A label that follows from the rows themselves, whatever their order and the files that they came in."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))).first()
+    return f"rows-{count}-{int(digest or 0) % 2**64:016x}"
 
-class StoredTable:
-    """The table at ``path``. With ``keys`` a row replaces the earlier row of its key; without, rows add up."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+class StoredTable:
+    """The table at ``path``. With ``keys`` a row replaces the earlier row of its key; without, rows add up.
+
+    If ``keys_repeat``, a load may have several rows of a key, and together they replace all its earlier rows.
+    ``shelf`` is an integer expression with few values. Each load is split into a folder per value, and a narrowed
+    read opens only the folders of its keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        keys_repeat: bool = False,
+        shelf: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = keys
+        self._keys_repeat = keys_repeat
+        self._shelf = None if shelf is None else F.coalesce(shelf, F.lit(0))
+        self._known_loads: list[_Load] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the table's writer: list the loads once for a whole block, not for every call in it."""
+        self._known_loads = self._loads()
+        try:
+            yield
+        finally:
+            self._known_loads = None
 
     def is_new(self) -> bool:
         """Whether no load is complete yet."""
@@ -47,7 +85,7 @@ class StoredTable:
         return any(load.label == label for load in self._loads())
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
-        """Store ``rows`` whole or not at all. A load of a keyed table has one row per key.
+        """Store ``rows`` whole or not at all.
 
         A load with a ``label``, made of letters, digits, ``_`` and ``-``, is stored only once.
         """
@@ -63,42 +101,74 @@ class StoredTable:
 
         ``only`` narrows the rows before anything is shuffled. In a keyed table it must consist of key columns.
         """
-        loads = list(takewhile(lambda load: load.label != before, self._loads()))
-        since = max((load.number for load in loads if load.label == _SNAPSHOT), default=0)
-        loads = [load for load in loads if load.number >= since]
-        rows = self._scan(loads)
-        if only is not None:
-            rows = only.narrow(rows)
-        if self.keys and len(loads) > 1:
-            rows = keep_last(rows, self.keys, ["_load"])
-        return rows.drop("_load")
+        return self._current(_live(list(takewhile(lambda load: load.label != before, self._loads()))), only)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows of one load."""
         return self._scan([load for load in self._loads() if load.label == label]).drop("_load")
 
     def compact(self) -> None:
-        """Store the current rows as a snapshot, after which reading skips all earlier loads."""
-        self._write(self.read(), _SNAPSHOT)
+        """Store the recent loads as one snapshot, after which reading skips them.
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
+        An earlier snapshot is taken in only once as many loads have followed it as it stands for. So a table is read
+        from a logarithmic number of snapshots, and a row is rewritten only that often.
+        """
+        loads = _live(self._loads())
+        merged = loads[-1:]
+        for earlier in reversed(loads[:-1]):
+            if earlier.number - earlier.since > merged[-1].number - merged[0].since + 1:
+                break
+            merged.insert(0, earlier)
+        if len(merged) > 1:
+            rows = self._current(merged)
+            if self._shelf is not None:
+                rows = rows.withColumn("_shelf", self._shelf).hint("rebalance", "_shelf")
+            self._write(rows, f"{_SNAPSHOT}{merged[0].since}")
+
+    def _current(self, loads: list[_Load], only: KeySet | None = None) -> DataFrame:
+        rows = self._scan(loads) if only is None else only.narrow(self._scan(loads, only))
+        if self.keys and len(loads) > 1 and self._keys_repeat:
+            latest = rows.groupBy(*self.keys).agg(F.max("_load").alias("_load"))
+            rows = join_with_null_keys(rows, latest, latest.columns, "left_semi")
+        elif self.keys and len(loads) > 1:
+            rows = keep_last(rows, self.keys, ["_load"])
+        return rows.drop("_load")
+
+    def _scan(self, loads: list[_Load], only: KeySet | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField("_load", IntegerType())])
-        if not loads:
+        folders = [load.folder for load in loads]
+        if only is not None and self._shelf is not None and (shelves := only.values(self._shelf)) is not None:
+            pattern = f"shelf={{{','.join(map(str, shelves))}}}"
+            folders = [shelf for folder in folders for shelf in find_paths(self.spark, folder, pattern)]
+        if not folders:
             return literal_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(literal_path(load.folder) for load in loads))
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((load.number for load in self._loads()), default=0) + 1
-        (
-            rows.selectExpr(*self.schema.names, f"{number} AS _load")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex}")
-        )
+        loads = self._loads()
+        number = max((load.number for load in loads), default=0) + 1
+        folder = f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*self.schema.names, f"{number} AS _load")
+        writer = rows.write if self._shelf is None else rows.withColumn("shelf", self._shelf).write.partitionBy("shelf")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if self._known_loads is not None:
+            self._known_loads = [*loads, _Load(number, label, folder)]
 
     def _loads(self) -> list[_Load]:
+        if self._known_loads is not None:
+            return self._known_loads
         loads = []
         for marker in find_paths(self.spark, self.path, "*.*.*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             number, label, _ = folder.rsplit("/", 1)[1].split(".")
             loads.append(_Load(int(number), label, folder))
         return loads
+
+
+def _live(loads: list[_Load]) -> list[_Load]:
+    """The loads that no later snapshot stands for, oldest first."""
+    live: list[_Load] = []
+    for load in reversed(loads):
+        if not live or load.number < live[0].since:
+            live.insert(0, load)
+    return live

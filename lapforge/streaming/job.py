@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +59,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with scratch_space(self.spark):
-            self.absorb(batch, f"batch-{number}")
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        with scratch_space(self.spark), ExitStack() as listings:
             for table in self._tables:
-                if table.keys:
+                listings.enter_context(table.listed_once())
+            self.absorb(batch, f"batch-{number}")
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in self._tables:
                     table.compact()

@@ -20,7 +20,7 @@ _SUMMARY_SCHEMA = f"""season int, round bigint, {DRIVER} string, pitstop_count b
 
 
 class LiveResults(StreamJob):
-    """Race results that follow the responses as they land. Unusable responses go to ``quarantine``.
+    """Race results that follow the responses as they land. Unusable ones, of any dataset, go to ``quarantine``.
 
     A request's results are stored together in one row, so a newer page replaces all of them at once, even if
     it is shorter or empty.
@@ -34,7 +34,7 @@ class LiveResults(StreamJob):
         super().__init__(spark, folder, [self.pages, self.quarantine])
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return pages.where("dataset = 'results'")
+        return pages
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.quarantine.add(batch.withColumn("verdict", failure()).where("verdict IS NOT NULL"), label)
@@ -51,7 +51,7 @@ class LiveResults(StreamJob):
         )
         pages = current_pages(batch, ["results"]).select(*REQUEST, *FETCH_ORDER, results.alias("results"))
         if not self.pages.is_new():
-            stored = self.pages.read(KeySet(batch.select(*REQUEST)))
+            stored = self.pages.read(KeySet(batch.where("dataset = 'results'").select(*REQUEST)))
             pages = keep_last(stored.unionByName(pages), REQUEST, FETCH_ORDER)
         self.pages.add(pages, label)
 

@@ -1,6 +1,6 @@
 """Live tables of the timing feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import minute_start
@@ -18,9 +18,12 @@ from lapforge.sources.stored import StoredTable
 from lapforge.sources.tables import read_tables
 from lapforge.streaming.job import StreamJob
 
+SHELVES_PER_SEASON = 8
+
 _CAR = f"{SESSION_SCHEMA}, driver_number string"
 _SAMPLE = f"{_CAR}, {TIME} bigint, speed double, throttle double, brake boolean"
 _LAP = f"row_id bigint, {_CAR}, lap_number int"
+_BOUNDED_LAP = f"{_LAP}, lap_start_us bigint, lap_end_us bigint"
 _BOARD = f"{_CAR}, timed_laps bigint, best_lap_us bigint, best_lap_number int, place int, gap_us bigint"
 _MINUTE = f"""{_CAR}, window_start timestamp_ntz, sample_count bigint, mean_speed double, max_speed double,
     mean_throttle double, mean_brake double"""
@@ -29,6 +32,11 @@ _LAP_FIGURES = f"""{_LAP}, mean_throttle double, mean_brake double, max_speed do
 _SUMS = ["sample_count", "throttle_sum", "throttle_count", "brake_sum", "brake_count"]
 
 
+def _shelf() -> Column:
+    """The folder in which a race's history is kept, so that a batch need not open the files of most other races."""
+    return F.col("season").cast("bigint") * SHELVES_PER_SEASON + F.pmod("round", F.lit(SHELVES_PER_SEASON))
+
+
 class LiveFeatures(StreamJob):
     """Session features, extracted as the schedule announces that events are complete.
 
@@ -93,7 +101,7 @@ class LiveMinutes(StreamJob):
     _KEY = (*CAR, "window_start")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, window_start timestamp_ntz")
+        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, window_start timestamp_ntz", shelf=_shelf())
         self.minutes = StoredTable(spark, f"{folder}/minutes", _MINUTE, self._KEY)
         super().__init__(spark, folder, [self.samples, self.minutes])
 
@@ -128,8 +136,8 @@ class LiveLapTelemetry(StreamJob):
     _KEY = ("row_id", *LAP)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.laps = StoredTable(spark, f"{folder}/laps", f"{_LAP}, lap_start_us bigint, lap_end_us bigint")
-        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int")
+        self.laps = StoredTable(spark, f"{folder}/laps", _BOUNDED_LAP, shelf=_shelf())
+        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int", shelf=_shelf())
         self.figures = StoredTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._KEY)
         super().__init__(spark, folder, [self.laps, self.samples, self.figures])
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lapforge.operators.joins import KeySet
-from lapforge.sources.stored import StoredTable
+from lapforge.sources.stored import StoredTable, content_label
 from tests.support import assert_rows, frame
 
 SCHEMA = "key int, value string"
@@ -56,3 +57,30 @@ def test_compaction_changes_neither_rows_nor_labels(spark, keyed):
 def test_a_label_cannot_leave_the_table(spark, keyed):
     with pytest.raises(ValueError, match="label"):
         keyed.add(frame(spark, SCHEMA, []), "../elsewhere")
+
+
+def test_all_rows_of_a_key_are_replaced_together_where_keys_repeat(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], keys_repeat=True)
+    table.add(frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c"), (2, "c")]))
+    table.add(frame(spark, SCHEMA, [(1, "d")]))
+    assert_rows(table.read(), [(1, "d"), (2, "c"), (2, "c")])
+
+
+def test_compaction_leaves_a_large_snapshot_alone_until_as_much_has_followed(spark, tmp_path):
+    table, folders_read = StoredTable(spark, str(tmp_path), SCHEMA, shelf=F.col("key") % 2), []
+    with table.listed_once():
+        for number in range(10):
+            table.add(frame(spark, SCHEMA, [(number, "row")]))
+            if number % 2:
+                table.compact()
+                folders_read.append(len({file.split("/shelf=")[0] for file in table.read().inputFiles()}))
+    assert folders_read == [1, 1, 2, 1, 2]
+    assert_rows(table.read(), [(number, "row") for number in range(10)])
+
+
+def test_a_content_label_ignores_order_but_not_repeats_or_where_a_null_stands(spark):
+    def label(*rows: tuple) -> str:
+        return content_label(frame(spark, "a int, b int", rows))
+
+    assert label((1, None), (2, 2)) == label((2, 2), (1, None))
+    assert len({label(), label((1, None)), label((None, 1)), label((1, None), (1, None))}) == 4
