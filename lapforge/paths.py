@@ -1,6 +1,7 @@
 """Paths on whatever file system Spark reads from."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -31,6 +32,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line that is not blank of a UTF-8 file, which may be compressed. The rest is not read."""
+    java, (file_system, location) = spark._jvm, locate(spark, path)
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as raw:
+        characters = java.java.io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
+        with closing(java.java.io.BufferedReader(characters)) as reader:
+            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at ``path``. Anything else that lies there is an error.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapforge.keys import Seasons
 from lapforge.operators.joins import join_with_null_keys
-from lapforge.plans.feed.tables import feed_table, race_calendar
+from lapforge.plans.feed.tables import race_calendar, sorted_feed_table
 from lapforge.runtime import literal_table, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
@@ -40,20 +40,24 @@ def prepare_pages(pages: DataFrame, datasets: Iterable[str] = DATASETS) -> tuple
     return current, materialize(race_calendar(current))
 
 
-def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons = DEFAULT_SEASONS) -> DataFrame:
+def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEFAULT_SEASONS) -> DataFrame:
     """Save each of ``TABLES`` as a CSV folder and return ``table_name``, ``row_count`` and ``written``.
 
-    The listings are saved whole and the other tables for the given seasons. An empty table is not written.
+    The listings are saved whole and the other tables for the given seasons, or all for ``None``. Files and lines
+    follow the order of the feed. An empty table is not written.
     Requests without a usable response never stop the job: they are skipped and listed in ``skipped_requests``.
     """
     spark = pages.sparkSession
     dataset = F.col("dataset")
-    pages = pages.where(dataset.isin(*DATASETS) & (dataset.isin(LISTINGS) | seasons.condition()))
+    pages = pages.where(dataset.isin(*DATASETS))
+    if seasons:
+        pages = pages.where(dataset.isin(LISTINGS) | seasons.condition())
     with scratch_space(spark):
         current, calendar = prepare_pages(pages)
 
         def save(name: str) -> tuple[str, int, bool]:
-            rows = save_unless_empty(feed_table(current, TABLES[name], calendar), f"{output_dir}/{name}", write_csv)
+            table = sorted_feed_table(current, TABLES[name], calendar)
+            rows = save_unless_empty(table, f"{output_dir}/{name}", write_csv, keep_order=True)
             return name, rows, rows > 0
 
         report = run_together(spark, save, TABLES)

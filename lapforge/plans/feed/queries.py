@@ -6,10 +6,10 @@ from lapforge.keys import RACE, Seasons
 from lapforge.operators import columns
 from lapforge.plans.feed import audits, tables
 from lapforge.plans.feed.census import column_census
-from lapforge.plans.feed.ingest import DEFAULT_SEASONS, ingest_feed
+from lapforge.plans.feed.ingest import DEFAULT_SEASONS, ingest_feed, prepare_pages
 from lapforge.plans.feed.upserts import upsert_drivers, upsert_results
 from lapforge.runtime import new_folder
-from lapforge.sources.feed import DATASETS, PER_ROUND, current_pages, read_records, unnest_records
+from lapforge.sources.feed import DATASETS, LISTINGS, PER_ROUND, RECORD_ORDER, current_pages, read_records, unnest_records
 from lapforge.sources.landing import land_pages, read_landed
 from lapforge.sources.tables import read_table, read_tables
 
@@ -94,8 +94,7 @@ def feed_constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_facts_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything the feed says about each race weekend in one table, told apart by ``dataset``."""
-    current = _current(spark, data_dir, "calendar", *tables.RACE_FACTS)
-    calendar = tables.race_calendar(current)
+    current, calendar = prepare_pages(read_table(spark, data_dir, "feed_pages"), tables.RACE_FACTS)
     facts = {name: tables.feed_table(current, name, calendar) for name in tables.RACE_FACTS}
     return columns.stack_tables(facts, "dataset")
 
@@ -125,11 +124,15 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_pages_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the listing of drivers as JSON files and read its records back from them as text."""
+    """Land the four listings as JSON files and read their records back as text, told apart by ``dataset``."""
     folder = f"{output_dir or new_folder(spark, 'feed')}/landed_listing"
-    land_pages(_current(spark, data_dir, "drivers"), folder)
-    records = unnest_records(read_landed(spark, folder, "drivers"), "drivers")
-    return records.selectExpr("page_offset", "page_id", "item_no", "record.*")
+    land_pages(_current(spark, data_dir, *LISTINGS), folder)
+
+    def listing(name: str) -> DataFrame:
+        records = unnest_records(read_landed(spark, folder, name), name)
+        return columns.flatten_structs(records.selectExpr(*RECORD_ORDER, "record.*"))
+
+    return columns.stack_tables({name: listing(name) for name in LISTINGS}, "dataset")
 
 
 def season_range_scan(

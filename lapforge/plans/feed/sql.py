@@ -1,7 +1,6 @@
 """DuckDB statements of the feed queries, which the tests compare the jobs with."""
 
 from lapforge.functions.sql import date, integer, number
-from lapforge.operators.columns import NAME_RULES
 
 _IS_OBJECT = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
 _NEWEST_FIRST = "PARTITION BY dataset, season, round, page_offset ORDER BY fetched_at DESC, page_id DESC"
@@ -154,7 +153,17 @@ SELECT season, round, {_leaves("number position positionText points grid laps st
     {_leaves("units speed", "FastestLap.AverageSpeed.", "FastestLap_avgSpeed_", str)}
 FROM {records("results")}"""
 
-JSON_PAGES_SCAN = f"SELECT page_offset, page_id, item_no, {_leaves(_DRIVER_KEYS, case=str)} FROM {records('drivers')}"
+_LISTING_KEYS = {
+    "seasons": "season url",
+    "drivers": _DRIVER_KEYS,
+    "constructors": _CONSTRUCTOR_KEYS,
+    "circuits": "circuitId url circuitName Location.lat Location.long Location.locality Location.country",
+}
+
+JSON_PAGES_SCAN = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS dataset, page_offset, page_id, item_no, {_leaves(keys, case=str)} FROM {records(name)}"
+    for name, keys in _LISTING_KEYS.items()
+)
 
 
 def _stated(key: str) -> str:
@@ -208,7 +217,8 @@ FROM (
 
 
 def _renamed(path: str) -> str:
-    for old, new in NAME_RULES:
+    lower_cased = {name: name.lower() for name in ("Driver_", "Constructor_", "Circuit_", "Time_")}
+    for old, new in {".": "_", **lower_cased, "AverageSpeed_": "avgSpeed_"}.items():
         path = f"replace({path}, '{old}', '{new}')"
     return path
 

@@ -42,8 +42,13 @@ def feed_table(current: DataFrame, name: str, calendar: DataFrame | None = None)
     with the race's name and date, from ``calendar`` or else from the pages in ``current``, and its circuit.
     Laps keep their ``page_offset``, because a lap that spans two pages has two rows.
     """
-    hidden = [column for column in RECORD_ORDER if (name, column) != ("laps", "page_offset")]
-    return ordered_feed_table(current, name, calendar).drop(*hidden)
+    return _without_record_order(ordered_feed_table(current, name, calendar), name)
+
+
+def sorted_feed_table(current: DataFrame, name: str, calendar: DataFrame | None = None) -> DataFrame:
+    """``feed_table`` sorted by race and then as the feed delivered it, so that saved files keep that order."""
+    order = RECORD_ORDER if name in LISTINGS else [*RACE, *RECORD_ORDER]
+    return _without_record_order(ordered_feed_table(current, name, calendar).orderBy(*order), name)
 
 
 def ordered_feed_table(current: DataFrame, name: str, calendar: DataFrame | None = None) -> DataFrame:
@@ -57,6 +62,10 @@ def ordered_feed_table(current: DataFrame, name: str, calendar: DataFrame | None
     return lookup(facts, races, RACE).selectExpr(*races.columns, *facts.drop(*RACE).columns)
 
 
+def _without_record_order(table: DataFrame, name: str) -> DataFrame:
+    return table.drop(*(column for column in RECORD_ORDER if (name, column) != ("laps", "page_offset")))
+
+
 def _flat_table(current: DataFrame, name: str, context: list[str]) -> DataFrame:
     records = read_records(current, name).selectExpr(*context, *RECORD_ORDER, "record.*")
     flat = normalize_names(flatten_structs(records))

@@ -5,6 +5,8 @@ Empty text cannot be told from null and reads back as null. All other text survi
 
 import csv
 from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from lapforge.operators.columns import quoted, union_by_name
-from lapforge.paths import literal_path, replacing
+from lapforge.paths import exists, first_line, literal_path, replacing
 from lapforge.runtime import literal_table
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+ORIGIN_SCHEMA = "origin struct<file: string, line: bigint, modified: timestamp>"
 
 _DIALECT = {
     "header": "true",
@@ -29,7 +32,7 @@ _WRITING = {
     # A file with line breaks inside fields can only be read by one task, so no file may grow without limit.
     "maxRecordsPerFile": "2000000",
 }
-_ORIGIN_SCHEMA = "origin struct<file: string, line: bigint, modified: timestamp>"
+_HEADER_READERS = 32
 _ORIGIN = """struct(_metadata.file_path AS file, monotonically_increasing_id() AS line,
     _metadata.file_modification_time AS modified) AS origin"""
 
@@ -51,42 +54,56 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(path)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def find_csv(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths of the table ``name`` in a folder, with or without the ending ``.csv``; none if it is missing."""
+    return [literal_path(path) for path in (f"{folder}/{name}", f"{folder}/{name}.csv") if exists(spark, path)]
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, required: Iterable[str] = ()
+) -> DataFrame:
     """Read all CSV files under ``path`` as one table, finding each file's columns by its header.
 
-    Names are matched in any case. Columns that a file lacks are null, and undeclared ones are ignored.
+    Names are matched in any case. Columns that a file lacks are null, and undeclared ones are ignored. It is an
+    error if there are files and none has one of the ``required`` columns.
     """
-    return read_csv_with_origin(spark, path, schema).drop("origin")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    scans = scans_by_header(spark, path, schema)
+    require_columns(path, [scan.columns for scan in scans], required)
+    return union_by_name([literal_table(spark, schema), *scans]).select(*map(quoted, schema.names))
 
 
-def read_csv_with_origin(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """``read_csv_by_name`` with a struct ``origin``: the ``file``, a rising ``line`` and when it was ``modified``.
+def scans_by_header(spark: SparkSession, path: str | list[str], schema: StructType) -> list[DataFrame]:
+    """One scan per distinct header under ``path``, since Spark binds a schema by position.
 
-    Spark binds a schema by position, so the files are grouped by header and each layout gets its own scan.
+    A scan has those columns of ``schema`` that its header names, and a struct ``origin``: the ``file``, a rising
+    ``line`` and when the file was ``modified``.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    scans = [literal_table(spark, StructType([*schema, *StructType.fromDDL(_ORIGIN_SCHEMA)]))]
+    scans = []
     for header, files in _files_by_header(spark, path).items():
         unread = {field.name.lower(): field for field in schema}
         layout = [
             unread.pop(name.lower(), StructField(f"_ignored_{place}", StringType()))
             for place, name in enumerate(header)
         ]
-        scans.append(read_csv(spark, files, StructType(layout)).selectExpr("*", _ORIGIN))
-    return union_by_name(scans).select(*map(quoted, schema.names), "origin")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Executors find the first line of each file; only that line and the file's name are fetched."""
-    first_lines = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line_no")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line_no"))
-    )
-    files = defaultdict(list)
-    for file_path, line in first_lines.collect():
-        header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-        files[tuple(header)].append(literal_path(unquote(file_path)))
+        found = [quoted(field.name) for field in schema if field.name.lower() not in unread]
+        scans.append(read_csv(spark, files, StructType(layout)).selectExpr(*found, _ORIGIN))
+    return scans
+
+
+def require_columns(path: str | list[str], layouts: list[Iterable[str]], required: Iterable[str]) -> None:
+    """Raise if the files under ``path`` have some ``layouts`` and a required column is in none of them."""
+    missing = set(required).difference(*layouts)
+    if layouts and missing:
+        raise ValueError(f"No CSV file under {path} has a column for {', '.join(sorted(missing))}")
+
+
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """One line is read of each file in the listing that Spark keeps for the scan anyway."""
+    listing = spark.read.text(path, recursiveFileLookup=True).inputFiles() if path else []
+    names, files = sorted(map(unquote, listing)), defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for name, line in zip(names, pool.map(lambda name: first_line(spark, name), names)):
+            if line is not None:
+                files[tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))].append(literal_path(name))
     return files

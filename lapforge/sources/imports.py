@@ -1,17 +1,21 @@
-"""Turn CSV exports of the feeds into input tables."""
+"""Turn CSV files of the feeds, of the archive or of this library's own exports into input tables."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from lapforge.functions.text import interval_text_to_seconds, to_number
 from lapforge.functions.values import MICROS_PER_SECOND
+from lapforge.keys import CAR, CONSTRUCTOR, ENTRY, RACE, SESSION
+from lapforge.operators.columns import union_by_name
 from lapforge.operators.ordered import OrderedScan, row_number
-from lapforge.runtime import materialize
-from lapforge.sources.csv_files import read_csv_with_origin
+from lapforge.runtime import literal_table, materialize
+from lapforge.sources.csv_files import ORIGIN_SCHEMA, require_columns, scans_by_header
 from lapforge.sources.schemas import SCHEMAS
 
-# The feeds' own headers for the columns that have another name here. Case never matters.
+# The other headers that a column has in the feeds, the archive and the exports. Case never matters.
 HEADERS = {
     "race_results": {"date_text": "date", "pos": "position"},
     "qualifying_results": {"date_text": "date", "pos": "position"},
@@ -19,36 +23,39 @@ HEADERS = {
     "driver_standings": {"pos": "position"},
     "constructor_standings": {"pos": "position"},
     "constructor_results": {
+        "row_id": "resultId",
         "race_id": "raceId",
         "constructor_key": "constructorId",
         "driver_key": "driverId",
         "position_order": "positionOrder",
     },
+    "drivers": {"givenname": "forename", "familyname": "surname", "dateofbirth": "dob", "permanentnumber": "number"},
     "event_schedule": {
         "race_id": "raceId",
         "season": "year",
         "round": "RoundNumber",
-        "event_name": "EventName",
+        "event_name": "EventName name",
         "event_location": "Location",
         "event_country": "Country",
-        "event_date": "EventDate",
+        "event_date": "EventDate date",
     },
     "session_laps": {
-        "driver_code": "Driver",
+        "driver_code": "Driver driver_id",
         "driver_number": "DriverNumber",
         "lap_number": "LapNumber",
-        "lap_time_us": "LapTime",
-        "sector1_us": "Sector1Time",
-        "sector2_us": "Sector2Time",
-        "sector3_us": "Sector3Time",
+        "lap_time_us": "LapTime lap_time",
+        "sector1_us": "Sector1Time sector1_time",
+        "sector2_us": "Sector2Time sector2_time",
+        "sector3_us": "Sector3Time sector3_time",
+        "compound": "tyre_compound",
         "tyre_life": "TyreLife",
         "fresh_tyre": "FreshTyre",
-        "pit_in_us": "PitInTime",
-        "pit_out_us": "PitOutTime",
-        "speed_i1": "SpeedI1",
-        "speed_i2": "SpeedI2",
-        "speed_fl": "SpeedFL",
-        "speed_st": "SpeedST",
+        "pit_in_us": "PitInTime pit_in_time",
+        "pit_out_us": "PitOutTime pit_out_time",
+        "speed_i1": "SpeedI1 speed_trap_i1",
+        "speed_i2": "SpeedI2 speed_trap_i2",
+        "speed_fl": "SpeedFL speed_trap_fl",
+        "speed_st": "SpeedST speed_trap_st",
         "track_status": "TrackStatus",
         "is_personal_best": "IsPersonalBest",
         "pos": "Position",
@@ -62,46 +69,84 @@ HEADERS = {
         "n_gear": "nGear",
     },
     "weather_readings": {
-        "time_us": "Time",
+        "time_us": "Time time_s",
         "air_temp": "AirTemp",
         "track_temp": "TrackTemp",
         "wind_speed": "WindSpeed",
     },
 }
 
+# The columns without which a table is of no use.
+REQUIRED = {
+    "feed_pages": ["dataset", "payload"],
+    "drivers": ["driverid"],
+    "event_schedule": RACE,
+    "race_results": [*ENTRY, CONSTRUCTOR, "pos"],
+    "qualifying_results": [*ENTRY, "pos"],
+    "pit_stops": [*RACE, "driverid", "stop_no", "lap", "duration"],
+    "driver_standings": [*ENTRY, "pos", "points", "wins"],
+    "constructor_standings": [*RACE, CONSTRUCTOR, "pos", "points"],
+    "session_laps": ["driver_code", "lap_number", "lap_time_us"],
+    "car_samples": [*CAR, "session_time_us"],
+    "weather_readings": [*SESSION, "time_us"],
+    "constructor_results": ["race_id", "constructor_key", "points"],
+}
+
 _DEFAULTS = {"is_testing": "false", "received_at": "convert_timezone('UTC', origin.modified)"}
-_ID_COLUMNS = ("row_id", "page_id", "driver_key", "race_id")
+_ORDER_IDS = ("row_id", "page_id")
+_KEY_IDS = ("driver_key", "race_id")
 
 
-def import_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The CSV files under ``path`` with the declared schema of ``table``.
+def import_table(spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = ()) -> DataFrame:
+    """``read_with_origin`` as an input table. A given id is never changed.
 
-    A column is found under its own name or under the feed's header for it; under the latter, times are
-    durations such as ``0 days 00:01:29.374``. Unreadable values become null. Laps without an arrival time get
-    that of their file. Unless every row has an id, the rows are numbered by file name and then by line.
+    If no row has an id, rows are numbered by ``source_order``, then file name and line. If only some lack one, a
+    missing ``row_id`` or ``page_id`` is numbered on from the greatest, while a race or driver stays without.
     """
-    schema, headers = StructType.fromDDL(SCHEMAS[table]), HEADERS.get(table, {})
-    text = read_csv_with_origin(spark, path, ", ".join(f"{name} string" for name in [*schema.names, *headers.values()]))
-    rows = materialize(text.select("origin", *(_value(field, headers.get(field.name)) for field in schema)))
-    id_column = schema.names[0]
-    if id_column in _ID_COLUMNS and not rows.where(F.col(id_column).isNull()).isEmpty():
-        rows = OrderedScan.fit(rows, [], ["origin.file", "origin.line"]).apply(rows, **{id_column: row_number()})
-    return rows.drop("origin")
+    rows = materialize(read_with_origin(spark, path, table, required))
+    id_column = rows.columns[0]
+    if id_column in _ORDER_IDS + _KEY_IDS:
+        is_blank = F.col(id_column).isNull()
+        greatest, blanks = rows.agg(F.max(id_column), F.count_if(is_blank)).first()
+        if blanks and (greatest is None or id_column in _ORDER_IDS):
+            in_source_order = OrderedScan.fit(rows.where(is_blank), [], ["source_order", "origin.file", "origin.line"])
+            numbered = in_source_order.apply(rows.where(is_blank), **{id_column: row_number()})
+            rows = rows.where(~is_blank).unionByName(numbered.withColumn(id_column, F.col(id_column) + (greatest or 0)))
+    return rows.drop("source_order", "origin")
 
 
-def _value(field: StructField, header: str | None) -> Column:
-    sources = [_typed(field.name, field)]
-    if header and field.name.endswith("_us"):
-        sources.append(F.rint(interval_text_to_seconds(header) * MICROS_PER_SECOND).try_cast(field.dataType))
-    elif header:
-        sources.append(_typed(header, field))
-    return F.coalesce(*sources, F.expr(_DEFAULTS.get(field.name, "NULL"))).alias(field.name)
+def read_with_origin(spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = ()) -> DataFrame:
+    """The CSV files under ``path`` with the declared schema of ``table``, then ``source_order`` and ``origin``.
+
+    A column is found under its own name or one of its ``HEADERS``; under those, times are seconds or durations such
+    as ``0 days 00:01:29.374``. Unreadable values become null. Laps without an arrival time get that of their file.
+    It is an error if no file has one of the table's ``REQUIRED`` columns, or of the further ``required`` ones.
+    """
+    schema = StructType.fromDDL(f"{SCHEMAS[table]}, source_order bigint")
+    choices = {name: [name, *HEADERS.get(table, {}).get(name, "").lower().split()] for name in schema.names}
+    headers = sorted({"driverref"}.union(*choices.values()))
+    tables = []
+    for scan in scans_by_header(spark, path, StructType([StructField(header, StringType()) for header in headers])):
+        found = {name: header for name, own in choices.items() for header in reversed(own) if header in scan.columns}
+        if table == "drivers" and "driverref" in scan.columns:
+            # The archive calls the slug driverRef, and means the number by driverId.
+            number = {"driver_key": found["driverid"]} if "driverid" in found else {}
+            found = number | found | {"driverid": "driverref"}
+        tables.append(scan.select(*(_value(schema[name], header) for name, header in found.items()), "origin"))
+    require_columns(path, [rows.columns for rows in tables], [*REQUIRED[table], *required])
+    rows = union_by_name([literal_table(spark, StructType([*schema, *StructType.fromDDL(ORIGIN_SCHEMA)])), *tables])
+    defaults = {name: F.coalesce(name, F.expr(default)) for name, default in _DEFAULTS.items() if name in schema.names}
+    return rows.withColumns(defaults)
 
 
-def _typed(column: str, field: StructField) -> Column:
-    if field.dataType.simpleString() == "double":
-        return to_number(column)
-    if isinstance(field.dataType, NumericType):
+def _value(field: StructField, header: str) -> Column:
+    if header != field.name and field.name.endswith("_us"):
+        value = F.rint(interval_text_to_seconds(header) * MICROS_PER_SECOND)
+    elif field.dataType.simpleString() == "double":
+        value = to_number(header)
+    elif isinstance(field.dataType, NumericType):
         # An integer column with gaps is often exported as 3.0.
-        return F.regexp_replace(column, r"\.0*\z", "").try_cast(field.dataType)
-    return F.col(column).try_cast(field.dataType)
+        value = F.regexp_replace(header, r"\.0*\z", "")
+    else:
+        value = F.col(header)
+    return value.try_cast(field.dataType).alias(field.name)

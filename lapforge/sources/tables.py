@@ -1,5 +1,6 @@
 """Read the input tables, and save and reread Parquet tables."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.operators.columns import nan_to_null
-from lapforge.paths import replacing
+from lapforge.paths import literal_path, locate, replacing
+from lapforge.runtime import materialize, scratch_space
 from lapforge.sources.schemas import SCHEMAS
 
 Writer = Callable[[DataFrame, str], None]
@@ -49,17 +51,30 @@ def count_written(df: DataFrame, path: str, write: Writer) -> int:
     return written.get["rows"]
 
 
-def save_unless_empty(df: DataFrame, path: str, write: Writer = write_parquet) -> int:
-    """Write ``df`` and return the number of rows. An empty table leaves earlier output alone."""
-    return 0 if df.isEmpty() else count_written(df, path, write)
+def save_unless_empty(df: DataFrame, path: str, write: Writer = write_parquet, keep_order: bool = False) -> int:
+    """Compute ``df`` once, write it and return the number of rows. An empty table leaves ``path`` as it is.
 
-
-def save_and_reread(df: DataFrame, path: str, outline: DataFrame | None = None) -> DataFrame:
-    """Save ``df`` as Parquet unless it is empty, and return the saved rows.
-
-    ``outline`` is a cheaper table to test instead, one that is empty exactly when ``df`` is.
+    A new table is written under a hidden name beside ``path``, and takes that name only when it is whole.
+    With ``keep_order``, the files of a sorted table follow its order even if they replace earlier ones.
     """
-    if (df if outline is None else outline).isEmpty():
-        return df.limit(0)
-    write_parquet(df, path)
-    return read_parquet(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    file_system, target = locate(spark, path)
+    if file_system.exists(target):
+        # Spark clears a folder before it computes what is to replace it, so the rows have to be known first.
+        with scratch_space(spark):
+            staged = materialize(df.withColumn("_place", F.monotonically_increasing_id()) if keep_order else df)
+            rows = staged.orderBy("_place").drop("_place") if keep_order else staged
+            return 0 if staged.isEmpty() else count_written(rows, path, write)
+    _, staging = locate(spark, f"{file_system.makeQualified(target).getParent()}/_staging-{uuid.uuid4().hex}")
+    try:
+        rows = count_written(df, staging.toString(), write)
+        if rows and not file_system.rename(staging, target):
+            raise OSError(f"The new table could not be moved to {path}")
+        return rows
+    finally:
+        file_system.delete(staging, True)
+
+
+def save_and_reread(df: DataFrame, path: str) -> DataFrame:
+    """Save ``df`` as Parquet unless it is empty, and return the saved rows."""
+    return read_parquet(df.sparkSession, literal_path(path), df.schema) if save_unless_empty(df, path) else df.limit(0)

@@ -1,8 +1,9 @@
 import pytest
 
-from lapforge.sources.tables import read_table, write_parquet
+from lapforge.sources.csv_files import write_csv
+from lapforge.sources.tables import read_table, save_unless_empty, write_parquet
 from tests.sessions import sample
-from tests.support import rows_of, table
+from tests.support import csv_rows, rows_of, settings, table
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])
@@ -19,3 +20,15 @@ def test_a_partitioned_table_without_optional_channels_is_read_by_its_declared_s
     stored = read_table(spark, str(tmp_path), "car_samples")
     assert stored.dtypes == samples.dtypes
     assert rows_of(stored, "season", "speed", "x") == [(2023, None, None)]
+
+
+def test_an_empty_table_leaves_nothing_behind_and_a_replacement_keeps_its_order(spark, tmp_path):
+    path = tmp_path / "a [new] table"
+    assert save_unless_empty(spark.range(0), str(path), write_csv) == 0
+    assert not list(tmp_path.iterdir())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for size in (300, 2000):
+            descending = spark.range(size).orderBy("id", ascending=False)
+            assert save_unless_empty(descending, str(path), write_csv, keep_order=True) == size
+            assert [int(row["id"]) for row in csv_rows(path)] == list(reversed(range(size)))
+    assert list(tmp_path.iterdir()) == [path]

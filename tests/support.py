@@ -1,12 +1,15 @@
 """Helpers to build small tables and to compare results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,15 +26,36 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which missing columns are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def _arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def _numbered(name: str, rows: Iterable[dict]) -> list[dict]:
+    return [{SCHEMAS[name].split()[0]: number} | row for number, row in enumerate(rows, 1)]
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict], **shared) -> DataFrame:
     """An input table whose rows all have the ``shared`` values, and ids from 1 unless they give their own."""
-    first_column = SCHEMAS[name].split()[0]
-    return frame(spark, SCHEMAS[name], [{first_column: number} | shared | row for number, row in enumerate(rows, 1)])
+    return frame(spark, SCHEMAS[name], _numbered(name, (shared | row for row in rows)))
+
+
+def write_tables(folder: Path, **rows: list[dict]) -> str:
+    """A data folder with the given rows, numbered as by ``table``. All other input tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(schema, _numbered(name, rows.get(name, []))), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a CSV folder, in the order of its files and lines."""
+    files = (file.read_text("utf-8-sig").splitlines(keepends=True) for file in sorted(folder.glob("*.csv")))
+    return [row for lines in files for row in csv.DictReader(lines)]
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
