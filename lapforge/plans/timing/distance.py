@@ -10,6 +10,7 @@ from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, up_to_here
 from lapforge.plans.timing.laps import is_clean
 from lapforge.plans.timing.telemetry import BOUNDS, SPAN, TIME, samples_to_laps
+from lapforge.runtime import materialize
 
 KMH_PER_METRE_PER_SECOND = 3.6
 SEGMENT_METRES = 200
@@ -26,14 +27,21 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
 
     The lap of an ordinary car is summed in one piece, and a densely logged lap in many slices side by side.
     Samples travel with just their lap's id. The lap's other columns are joined after the sum, on the same
-    partitioning, so they are neither shuffled nor sorted once per sample.
+    partitioning, so they are neither shuffled nor sorted once per sample. Every sample meets the laps once: those
+    of densely logged cars, which are needed twice, are matched apart from the rest and kept.
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     channels = samples.drop(*CAR, TIME).columns
-    pairs = samples_to_laps(samples, laps.select("row_id", *SPAN))
-    points = in_time_order.with_slice(pairs).withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
-    lap_slices = _lap_slices(laps, points, in_time_order)
-    points = points.select(*_INSTANT, *channels)
+
+    def matched(cars: Column) -> DataFrame:
+        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN))
+        return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
+
+    points = matched(~in_time_order.is_cut()).withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
+    lap_slices = laps.withColumns({"_slice": F.lit(0), "offset_m": F.lit(None)})
+    if in_time_order.cuts:
+        dense = materialize(in_time_order.with_slice(matched(in_time_order.is_cut())).select(*_INSTANT, *channels))
+        points, lap_slices = points.union(dense), _lap_slices(laps, dense.select(*_INSTANT, "speed"), in_time_order)
 
     if keep_repeats and in_time_order.has_piles:
         # No slice can split a pile of copies, so the sums are taken without them and then looked up.
@@ -70,15 +78,12 @@ def _metres_since(earlier_us: Column) -> Column:
     return F.coalesce(metres, F.lit(0.0))
 
 
-def _lap_slices(laps: DataFrame, points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
+def _lap_slices(laps: DataFrame, dense: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """One row per lap and slice that it overlaps, with the slice's ``offset_m`` if the lap is cut."""
-    if not in_time_order.cuts:
-        return in_time_order.with_slice(laps).withColumn("offset_m", F.lit(None))
     bounded = laps.where("lap_start_us <= lap_end_us")
     for bound, name in zip(BOUNDS, ("_first", "_last")):
         bounded = in_time_order.with_slice(bounded.withColumn(TIME, F.col(bound)), name)
     slices = bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
-    dense = points.where(in_time_order.is_cut()).select(*_INSTANT, "speed")
     return slices.join(_slice_offsets(dense.distinct() if in_time_order.has_piles else dense), _LAP_SLICE, "left")
 
 

@@ -9,8 +9,8 @@ from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, SPAN, TIME, samples_to_laps
-from lapforge.runtime import materialize, run_together
+from lapforge.plans.timing.telemetry import BOUNDS, TIME
+from lapforge.runtime import LoopState, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
 
 # The telemetry channels to export, as far as the samples have them.
@@ -55,22 +55,14 @@ def weather_table(schedule: DataFrame, weather: DataFrame, sessions: SessionChoi
     return _context_last(sessions.with_event(in_seconds(weather, {"time_us": "time_s"}), schedule))
 
 
-def telemetry_outline(
-    schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = EXPORT_SESSIONS
-) -> DataFrame:
-    """The session of each row of ``telemetry_table``: a much cheaper way to count its rows."""
-    driven = sessions.select(laps, schedule).where("driver_code IS NOT NULL").select(*SPAN)
-    return samples_to_laps(sessions.prune(samples), driven).select(*SESSION)
-
-
 def telemetry_table(
     schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = EXPORT_SESSIONS
 ) -> DataFrame:
     """Every sample of every lap row that has a driver, with time and distance since the start of the lap."""
-    laps = sessions.prune(laps)
+    laps, samples = sessions.select(schedule, laps, samples)
     entries = session_entries(laps).withColumnRenamed("driver_number", "entry_number")
     driven = lookup(laps.select("row_id", *LAP, *BOUNDS, "driver_code"), entries, _ENTRY_KEY, "inner")
-    samples = select_existing(sessions.prune(samples), [*CAR, TIME, *CHANNELS])
+    samples = select_existing(samples, [*CAR, TIME, *CHANNELS])
     return trace_laps(materialize(sessions.with_event(driven, schedule)), samples).selectExpr(
         "row_id AS lap_row_id",
         "time_s",
@@ -101,20 +93,24 @@ def export_sessions(
 ) -> DataFrame:
     """Save ``laps``, ``telemetry`` and ``weather`` as CSV folders and return the rows saved per session.
 
-    An empty table is not written.
+    An empty table is not written. Each table is computed once, as Parquet, which is then both counted and saved.
     """
-    lap_rows, weather_rows = lap_table(schedule, laps, sessions), weather_table(schedule, weather, sessions)
-    outline = telemetry_outline(schedule, laps, samples, sessions)
-    report = materialize(rows_per_session(lap_rows=lap_rows, telemetry_rows=outline, weather_rows=weather_rows))
-    sizes = report.selectExpr("sum(lap_rows)", "sum(telemetry_rows)", "sum(weather_rows)").first()
-    tables = {
-        "laps": lap_rows,
-        "telemetry": telemetry_table(schedule, laps, samples, sessions),
-        "weather": weather_rows,
-    }
-    filled = [name for name, size in zip(tables, sizes) if size]
-    run_together(report.sparkSession, lambda name: write_csv(tables[name], f"{output_dir}/{name}"), filled)
-    return report
+    spark, report = laps.sparkSession, LoopState()
+    with scratch_space(spark):
+        tables = {
+            "laps": lap_table(schedule, laps, sessions),
+            "telemetry": telemetry_table(schedule, laps, samples, sessions),
+            "weather": weather_table(schedule, weather, sessions),
+        }
+
+        def save(name: str) -> DataFrame:
+            rows = materialize(tables[name])
+            if not rows.isEmpty():
+                write_csv(rows, f"{output_dir}/{name}")
+            return rows
+
+        saved = dict(zip(("lap_rows", "telemetry_rows", "weather_rows"), run_together(spark, save, tables)))
+        return report.advance(rows_per_session(**saved))
 
 
 def _context_last(df: DataFrame) -> DataFrame:

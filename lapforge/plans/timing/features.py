@@ -89,11 +89,8 @@ def features_of(laps: DataFrame, samples: DataFrame) -> DataFrame:
 def session_features(
     schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = FEATURE_SESSIONS
 ) -> DataFrame:
-    """The feature rows of the chosen sessions.
-
-    Only the chosen seasons and types are read. The schedule is joined last, when the laps have been aggregated.
-    """
-    return sessions.select(features_of(sessions.prune(laps), sessions.prune(samples)), schedule)
+    """The feature rows of the chosen sessions. The laps and samples of all others are left out at the scan."""
+    return features_of(*sessions.select(schedule, laps, samples))
 
 
 def read_session_features(
@@ -126,11 +123,13 @@ def features_of_missing_sessions(
 ) -> DataFrame | None:
     """The feature rows of the chosen sessions that ``stored`` has no row for, or ``None`` if there are none.
 
-    The laps alone show which sessions are ready, so only the samples of those sessions are used.
+    Only the laps of those sessions are aggregated. They show which sessions are ready, and only the samples of
+    these are used.
     """
-    missing = sessions.grid(schedule).join(stored.select(*SESSION).distinct(), SESSION, "left_anti")
-    with_features = representative_pace(sessions.prune(laps)).select(*SESSION).distinct()
-    ready = KeySet(missing.join(with_features, SESSION, "left_semi"))
+    missing = KeySet(sessions.grid(schedule).join(stored.select(*SESSION).distinct(), SESSION, "left_anti"))
+    if missing.is_empty():
+        return None
+    ready = KeySet(representative_pace(missing.narrow(sessions.prune(laps))).select(*SESSION))
     return None if ready.is_empty() else features_of(ready.narrow(laps), ready.narrow(samples))
 
 

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.keys import CAR, LAP, SESSION
-from lapforge.operators.columns import in_seconds, select_existing
-from lapforge.plans.timing import distance, exports, features, lap_reports, telemetry, telemetry_profile, weather
+from lapforge.operators.columns import in_seconds, select_existing, stack_tables
+from lapforge.plans.timing import (
+    comparisons,
+    distance,
+    exports,
+    features,
+    lap_reports,
+    telemetry,
+    telemetry_profile,
+    weather,
+)
 from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table, received_before
 from lapforge.plans.timing.sessions import EXPORT_SESSIONS, FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, DRIVING_CHANNELS, TIME
 from lapforge.runtime import new_folder
+from lapforge.sources.stored import content_label
 from lapforge.sources.tables import read_table, read_tables, save_and_reread
 
 BACKLOG_END = "2024-01-01 00:00:00"
@@ -32,8 +42,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_readings")
 
 
-def _saved(table: DataFrame, output_dir: str | None, name: str, outline: DataFrame | None = None) -> DataFrame:
-    return save_and_reread(table, f"{output_dir or new_folder(table.sparkSession, 'timing')}/{name}", outline)
+def _saved(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    return save_and_reread(table, f"{output_dir or new_folder(table.sparkSession, 'timing')}/{name}")
 
 
 def session_features(
@@ -74,8 +84,9 @@ def session_grid(spark: SparkSession, data_dir: str, sessions: SessionChoice = E
 
 
 def session_scan(spark: SparkSession, data_dir: str, sessions: SessionChoice = EXPORT_SESSIONS) -> DataFrame:
-    """The lap rows of the chosen sessions, as they are stored."""
-    return sessions.select(*read_tables(spark, data_dir, "session_laps", "event_schedule"))
+    """The laps, car samples and weather readings of the chosen sessions as stored, told apart by their table."""
+    names = ("session_laps", "car_samples", "weather_readings")
+    return stack_tables(dict(zip(names, sessions.select(*read_tables(spark, data_dir, "event_schedule", *names)))))
 
 
 def clean_lap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +140,7 @@ def telemetry_export(
 ) -> DataFrame:
     """Save every sample of every lap, with time and distance since the lap start and its driver and event."""
     inputs = read_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples")
-    outline = exports.telemetry_outline(*inputs, sessions)
-    return _saved(exports.telemetry_table(*inputs, sessions), output_dir, "telemetry_export", outline)
+    return _saved(exports.telemetry_table(*inputs, sessions), output_dir, "telemetry_export")
 
 
 def weather_export(
@@ -170,14 +180,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_corrections_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str = "first"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Merge a delivery of laps into the stored lap table, keeping each lap's latest version, and return the table.
 
     Recent laps are merged first, so that they are usable while the backlog follows as a second load. A
-    ``delivery`` counts only once, so a stopped job can simply be run again.
+    ``delivery`` counts only once, so a stopped job can simply be run again. Without a name it is known by its rows.
     """
     laps = _laps(spark, data_dir)
+    delivery = delivery or content_label(laps)
     table = open_lap_table(spark, f"{output_dir or new_folder(spark, 'timing')}/lap_store")
     merge_laps(table, laps.where(~received_before(BACKLOG_END)), f"{delivery}-recent")
     merge_laps(table, laps.where(received_before(BACKLOG_END)), f"{delivery}-backlog")
@@ -269,3 +280,13 @@ def ideal_lap(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places gained and lost and laps led by each car during each race."""
     return lap_reports.position_changes(_laps(spark, data_dir))
+
+
+def race_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each race lap by lap: every car's gap to the leader, to the car ahead and to traffic on the track."""
+    return comparisons.race_gaps(_laps(spark, data_dir))
+
+
+def lap_time_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along the track every clean lap gains or loses time against the session's fastest lap."""
+    return comparisons.lap_time_delta(_laps(spark, data_dir), _samples(spark, data_dir))

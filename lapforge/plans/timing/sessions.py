@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapforge.keys import RACE, Seasons
 from lapforge.operators.dedup import keep_first
-from lapforge.operators.joins import lookup
+from lapforge.operators.joins import KeySet, lookup
 
 EVENT_CONTEXT = {
     "racename": "event_name",
@@ -34,13 +34,13 @@ class SessionChoice:
         return races.withColumn("session_type", F.explode(F.lit(sorted(set(self.types)))))
 
     def prune(self, rows: DataFrame) -> DataFrame:
-        """The rows of the chosen seasons and types: the part of the choice that reaches the scan."""
+        """The rows of the chosen seasons and types: the part of the choice that needs no schedule."""
         return rows.where(self.seasons.condition() & F.col("session_type").isin(*self.types))
 
-    def select(self, rows: DataFrame, schedule: DataFrame) -> DataFrame:
-        """The rows of the chosen sessions."""
-        chosen = lookup(self.prune(rows), self.events(schedule).select(*RACE), RACE, "left_semi")
-        return chosen.selectExpr(*rows.columns)
+    def select(self, schedule: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+        """Of each table, the rows of the chosen sessions. The chosen rounds of each season reach the scans."""
+        races = KeySet(self.events(schedule).select(*RACE))
+        return [races.narrow(self.prune(rows)) for rows in tables]
 
     def with_event(self, rows: DataFrame, schedule: DataFrame) -> DataFrame:
         """The rows of the chosen sessions with the ``EVENT_CONTEXT`` as text, empty where it is unknown."""
@@ -52,3 +52,8 @@ class SessionChoice:
 # The seasons and session types that the feature table and the raw export cover by default.
 FEATURE_SESSIONS = SessionChoice(Seasons(2018, 2024), ("FP2", "FP3", "Q"))
 EXPORT_SESSIONS = SessionChoice(Seasons(2018, 2024), ("FP1", "FP2", "FP3", "Q", "R"))
+
+
+def pace_sessions(seasons: Seasons) -> SessionChoice:
+    """The sessions from which the races of some seasons get their pace features."""
+    return SessionChoice(seasons, FEATURE_SESSIONS.types)

@@ -19,15 +19,19 @@ _EXPORT_TYPES = "['FP1', 'FP2', 'FP3', 'Q', 'R']"
 _CHANNELS = "speed, throttle, brake, n_gear, rpm, drs, x, y, z"
 _MEASUREMENTS = "air_temp, track_temp, humidity, wind_speed, rainfall"
 _CONTEXT = f"{SESSION}, racename, circuit_name, circuit_country, event_date"
-_EVENTS = """(
+
+
+def _events(last_season: int = 2024) -> str:
+    return f"""(
     SELECT season, round, coalesce(event_name, '') AS racename, coalesce(event_location, '') AS circuit_name,
         coalesce(event_country, '') AS circuit_country, coalesce(event_date::VARCHAR, '') AS event_date
-    FROM event_schedule WHERE NOT is_testing AND season BETWEEN 2018 AND 2024
+    FROM event_schedule WHERE NOT is_testing AND season BETWEEN 2018 AND {last_season}
     QUALIFY row_number() OVER (PARTITION BY season, round ORDER BY race_id) = 1)"""
 
 
-def _chosen(rows: str, types: str) -> str:
-    return f"(SELECT * FROM {rows} JOIN {_EVENTS} USING (season, round) WHERE list_contains({types}, session_type))"
+def _chosen(rows: str, types: str, last_season: int = 2024) -> str:
+    return f"""(SELECT * FROM {rows} JOIN {_events(last_season)} USING (season, round)
+        WHERE list_contains({types}, session_type))"""
 
 
 def _pairs(laps: str, samples: str = SAMPLES) -> str:
@@ -65,8 +69,9 @@ def _telemetry_stats(laps: str) -> str:
     GROUP BY ALL"""
 
 
-def _features(laps: str) -> str:
-    chosen = _chosen(laps, _FEATURE_TYPES)
+def features_of(laps: str, last_season: int = 2024) -> str:
+    """The session features of some laps, for the seasons from 2018 on."""
+    chosen = _chosen(laps, _FEATURE_TYPES, last_season)
     return f"""
     SELECT * EXCLUDE (lap_count), lap_count
     FROM ({_lap_time_stats(chosen)}) LEFT JOIN ({_telemetry_stats(chosen)}) USING ({SESSION}, driver_id)
@@ -81,24 +86,29 @@ def _with_weather(rows: str, time: str) -> str:
             AND r.{time} >= w.time_us)"""
 
 
-SESSION_FEATURES = _features(LAPS)
+SESSION_FEATURES = features_of(LAPS)
+
+BACKLOG_FEATURES = features_of(f"(SELECT * FROM {LAPS} WHERE received_at < TIMESTAMP '2024-01-01')")
 
 INCREMENTAL_FEATURES = f"""
-WITH first_run AS ({_features(f"(SELECT * FROM {LAPS} WHERE received_at < TIMESTAMP '2024-01-01')")})
+WITH first_run AS ({BACKLOG_FEATURES})
 SELECT *, 1 AS run_no FROM first_run
 UNION ALL SELECT *, 2 FROM ({SESSION_FEATURES}) ANTI JOIN first_run USING ({SESSION})"""
 
 PENDING_SESSIONS = f"""
 SELECT {SESSION}, count(row_id) AS lap_rows, count(DISTINCT driver_code) AS driver_count
-FROM (SELECT season, round, unnest({_FEATURE_TYPES}) AS session_type FROM {_EVENTS})
+FROM (SELECT season, round, unnest({_FEATURE_TYPES}) AS session_type FROM {_events()})
 ANTI JOIN ({SESSION_FEATURES}) USING ({SESSION})
 LEFT JOIN session_laps USING ({SESSION})
 GROUP BY ALL"""
 
-SESSION_GRID = f"SELECT season, round, unnest({_EXPORT_TYPES}) AS session_type FROM {_EVENTS}"
+SESSION_GRID = f"SELECT season, round, unnest({_EXPORT_TYPES}) AS session_type FROM {_events()}"
 
-SESSION_SCAN = f"""
-SELECT * EXCLUDE (racename, circuit_name, circuit_country, event_date) FROM {_chosen(LAPS, _EXPORT_TYPES)}"""
+SESSION_SCAN = " UNION ALL BY NAME ".join(
+    f"""SELECT '{name}' AS source_table, * EXCLUDE (racename, circuit_name, circuit_country, event_date)
+    FROM {_chosen(rows, _EXPORT_TYPES)}"""
+    for name, rows in {"session_laps": LAPS, "car_samples": SAMPLES, "weather_readings": WEATHER}.items()
+)
 
 CLEAN_LAP_FILTER = f"SELECT * FROM {LAPS} WHERE {_CLEAN}"
 
@@ -262,3 +272,33 @@ FROM (
     SELECT *, pos - lag(pos) OVER (PARTITION BY {CAR} ORDER BY lap_number) AS change
     FROM {LATEST_LAPS} WHERE session_type = 'R' AND pos IS NOT NULL)
 GROUP BY ALL"""
+
+RACE_GAPS = f"""
+WITH ended AS (
+    SELECT {LAP}, lap_end_us FROM {LATEST_LAPS}
+    WHERE session_type IN ('R', 'S') AND lap_end_us IS NOT NULL AND (lap_end_us < lap_start_us) IS NOT TRUE)
+SELECT {LAP}, (row_number() OVER in_lap)::INTEGER AS running_pos,
+    lap_end_us - first(lap_end_us) OVER in_lap AS leader_gap_us, lag(driver_number) OVER in_lap AS car_ahead,
+    lap_end_us - lag(lap_end_us) OVER in_lap AS interval_us,
+    lap_end_us - (
+        SELECT max(o.lap_end_us) FROM ended o
+        WHERE o.season = e.season AND o.round = e.round AND o.session_type = e.session_type
+            AND o.driver_number != e.driver_number AND o.lap_end_us < e.lap_end_us) AS track_gap_us
+FROM ended e WINDOW in_lap AS (PARTITION BY {SESSION}, lap_number ORDER BY lap_end_us, driver_number)"""
+
+LAP_TIME_DELTA = f"""
+WITH steps AS (
+    SELECT row_id, {LAP}, lap_time_us, time_s, distance_m AS metres, lag(time_s, 1, 0) OVER in_lap AS since_s,
+        lag(distance_m, 1, 0) OVER in_lap AS since_m, max(distance_m) OVER (PARTITION BY row_id) AS length_m
+    FROM {_traced(f"(SELECT * FROM {LATEST_LAPS} WHERE {_CLEAN} AND lap_time_us IS NOT NULL)")}
+    WHERE distance_m IS NOT NULL WINDOW in_lap AS (PARTITION BY row_id ORDER BY time_s)),
+passed AS (
+    SELECT row_id, {LAP}, mark_no::INTEGER AS mark_no, length_m * mark_no / 25 AS distance_m, lap_time_us,
+        since_s + (time_s - since_s) * least(1, (distance_m - since_m) / (metres - since_m)) AS elapsed_s
+    FROM (SELECT *, unnest(range(1, 26)) AS mark_no FROM steps WHERE length_m > 0)
+    WHERE metres >= length_m * mark_no / 25 - 1e-6
+    QUALIFY row_number() OVER (PARTITION BY row_id, mark_no ORDER BY time_s, since_s) = 1)
+SELECT * EXCLUDE (lap_time_us, gap_s), if(abs(gap_s) < 1e-6, 0, gap_s) AS delta_s
+FROM (
+    SELECT *, first(row_id) OVER fastest AS reference_row_id, elapsed_s - first(elapsed_s) OVER fastest AS gap_s
+    FROM passed WINDOW fastest AS (PARTITION BY {SESSION}, mark_no ORDER BY lap_time_us, row_id))"""

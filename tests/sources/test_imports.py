@@ -1,8 +1,14 @@
 """CSV imports. The files' contents are made up for the tests."""
 
+import gzip
+
+import pytest
+
+from lapforge.plans.timing.queries import session_export
+from lapforge.plans.timing.sessions import EXPORT_SESSIONS
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.imports import import_table
-from lapforge.sources.tables import read_table
+from lapforge.sources.tables import read_table, read_tables
 from tests.support import assert_rows, rows_of
 
 
@@ -30,3 +36,33 @@ def test_a_table_saved_as_csv_imports_unchanged(spark, small_data_dir, tmp_path)
         imported = import_table(spark, f"{tmp_path}/{name}", name)
         assert imported.dtypes == stored.dtypes
         assert_rows(imported, rows_of(stored.replace("", None)))
+
+
+def test_the_laps_and_weather_of_an_export_import_as_they_were_stored(spark, small_data_dir, tmp_path):
+    session_export(spark, small_data_dir, str(tmp_path))
+    for folder, name in {"laps": "session_laps", "weather": "weather_readings"}.items():
+        [stored] = EXPORT_SESSIONS.select(*read_tables(spark, small_data_dir, "event_schedule", name))
+        assert_rows(import_table(spark, f"{tmp_path}/{folder}", name), rows_of(stored.replace("", None)))
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "expected"),
+    [
+        ("event_schedule", "raceId,year,round\n18,2008,1\n,2009,1\n19,2010,1\n", [(18, 2008), (None, 2009), (19, 2010)]),
+        ("drivers", "driverId,driverRef\n830,bo\n815,ana\n", [(830, "bo"), (815, "ana")]),
+        ("drivers", "source_order,driverId\n30,bo\n4,815\n", [(2, "bo"), (1, "815")]),
+        ("constructor_results", "resultId,raceId,constructorId,points\n,1,,\n7,2,,\n,3,,\n", [(8, 1), (7, 2), (9, 3)]),
+    ],
+)
+def test_a_given_id_is_never_changed(spark, tmp_path, name, content, expected):
+    (tmp_path / "rows.csv.gz").write_bytes(gzip.compress(content.encode()))
+    imported = import_table(spark, str(tmp_path), name)
+    assert_rows(imported.select(imported.columns[:2]), expected)
+
+
+def test_a_required_column_must_be_in_at_least_one_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Driver,LapNumber\nANA,1\n")
+    with pytest.raises(ValueError, match="lap_time_us"):
+        import_table(spark, str(tmp_path), "session_laps")
+    (tmp_path / "b.csv").write_text("LapTime\n90\n")
+    assert import_table(spark, str(tmp_path), "session_laps").count() == 2

@@ -62,3 +62,24 @@ def test_a_feed_table_parses_only_its_own_datasets_pages(spark, data_dir):
 
 def test_the_modelling_table_forces_no_broadcast(spark, data_dir):
     assert "Broadcast" not in plan_of(spark, data_dir, "training_table")
+
+
+@pytest.mark.parametrize(("name", "table"), [("session_scan", "car_samples"), ("feed_results", "dataset,results")])
+def test_asking_for_one_race_reaches_the_scan(spark, data_dir, name, table):
+    with settings(spark, AS_IF_LARGE):
+        one_race = QUERIES[name](spark, data_dir).where("season = 2023 AND round = 1")
+        plan = one_race._jdf.queryExecution().executedPlan().toString()
+    [scan] = [line for line in plan.splitlines() if "FileScan" in line and table in line]
+    assert "EqualTo(season,2023)" in scan
+    assert ", EqualTo(round,1)" in scan
+
+
+@pytest.mark.parametrize("name", ["braking_zones", "telemetry_coverage"])
+def test_the_second_look_at_a_hot_car_asks_the_scan_for_that_car(spark, data_dir, name):
+    scans = [line for line in plan_of(spark, data_dir, name).splitlines() if "car_samples" in line]
+    asks_for_it = re.compile(r"EqualTo\(driver_number,98\)|In\(driver_number, \[[^]]*98")
+    assert sorted(bool(asks_for_it.search(scan)) for scan in scans) == [False, True]
+
+
+def test_the_race_facts_read_the_landed_pages_only_once(spark, data_dir):
+    assert "feed_pages" not in plan_of(spark, data_dir, "race_facts_unnest")
