@@ -1,37 +1,83 @@
-"""Queries that fit a model. Each predictor saves a ``model`` and a ``report`` in a folder of its own name."""
+"""Queries that fit a model. Each predictor saves its ``model`` in a folder of its own name.
+
+The race models give pace to the races of ``seasons``. With a saved table of ``features``, they read no lap or sample.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapforge.keys import Seasons
+from lapforge.plans.models.forecast import fit_forecast_model, forecast_podiums
 from lapforge.plans.models.lap_times import predict_lap_times
 from lapforge.plans.models.race_outcomes import predict_fastest_lap, predict_finish, predict_podium
 from lapforge.plans.models.styles import cluster_styles
-from lapforge.plans.results.training import read_inputs, slim_training_table
+from lapforge.plans.results.training import PACE_SEASONS, read_inputs, read_pace, slim_training_table
 from lapforge.plans.timing.features import read_session_features
-from lapforge.runtime import new_folder
-from lapforge.sources.tables import read_tables
+from lapforge.runtime import materialize, new_folder
+from lapforge.sources.tables import read_table, read_tables
 
 
-def _pre_race_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slim_training_table(read_inputs(spark, data_dir, with_pit_stops=False))
+def _pre_race_table(spark: SparkSession, data_dir: str, seasons: Seasons, features: str | None) -> DataFrame:
+    inputs = read_inputs(spark, data_dir, read_pace(spark, data_dir, seasons, features))
+    return slim_training_table(inputs._replace(pit_stops=None))
 
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'models')}/{name}"
 
 
-def podium_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def podium_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = PACE_SEASONS,
+    features: str | None = None,
+) -> DataFrame:
     """Learn from past seasons the chance that a driver finishes on the podium, and score recent races."""
-    return predict_podium(_pre_race_table(spark, data_dir), _folder(spark, output_dir, "podium_model"))
+    table = _pre_race_table(spark, data_dir, seasons, features)
+    return predict_podium(table, _folder(spark, output_dir, "podium_model"))
 
 
-def finish_position_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def finish_position_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = PACE_SEASONS,
+    features: str | None = None,
+) -> DataFrame:
     """Learn finishing positions from past seasons, and predict the order of recent races."""
-    return predict_finish(_pre_race_table(spark, data_dir), _folder(spark, output_dir, "finish_position_model"))
+    table = _pre_race_table(spark, data_dir, seasons, features)
+    return predict_finish(table, _folder(spark, output_dir, "finish_position_model"))
 
 
-def fastest_lap_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fastest_lap_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = PACE_SEASONS,
+    features: str | None = None,
+) -> DataFrame:
     """Learn from past seasons the chance that a driver sets the fastest lap, and score recent races."""
-    return predict_fastest_lap(_pre_race_table(spark, data_dir), _folder(spark, output_dir, "fastest_lap_model"))
+    table = _pre_race_table(spark, data_dir, seasons, features)
+    return predict_fastest_lap(table, _folder(spark, output_dir, "fastest_lap_model"))
+
+
+def upcoming_race_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = PACE_SEASONS,
+    features: str | None = None,
+    model: str | None = None,
+) -> DataFrame:
+    """Forecast each driver's podium chance in the races that have a qualifying but no stored result yet.
+
+    With the path of a saved ``model``, nothing is fitted.
+    """
+    inputs = read_inputs(spark, data_dir, materialize(read_pace(spark, data_dir, seasons, features)))
+    if model is None:
+        model = f"{_folder(spark, output_dir, 'upcoming_race_forecast')}/model"
+        fit_forecast_model(inputs, model)
+    return forecast_podiums(read_table(spark, data_dir, "feed_pages"), inputs, model)
 
 
 def lap_time_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -57,14 +57,15 @@ def _input_expressions() -> list[str]:
     ]
 
 
-def _logistic_regression() -> GeneralizedLinearRegression:
+def logistic_regression() -> GeneralizedLinearRegression:
+    """The estimator for yes-or-no targets."""
     return GeneralizedLinearRegression(family="binomial", regParam=0.05, tol=1e-3)
 
 
 def predict_podium(table: DataFrame, output_dir: str) -> DataFrame:
     """The chance of a podium in recent races. Reports the Brier score next to that of the past podium share."""
     training, recent = split_by_season(race_examples(table, "target_podium"))
-    fit_and_save(_logistic_regression(), training, f"{output_dir}/model")
+    fit_and_save(logistic_regression(), training, f"{output_dir}/model")
     scored = score_with_saved(recent, f"{output_dir}/model")
     share = training.agg(F.avg("label")).scalar()
     metrics = scored.withColumn("baseline", share).selectExpr(
@@ -79,7 +80,7 @@ def predict_podium(table: DataFrame, output_dir: str) -> DataFrame:
 def predict_fastest_lap(table: DataFrame, output_dir: str) -> DataFrame:
     """The chance of the fastest lap in recent races. Reports the share of rightly ordered pairs."""
     training, recent = split_by_season(race_examples(table, "target_fastest_lap"))
-    fit_and_save(_logistic_regression(), training, f"{output_dir}/model")
+    fit_and_save(logistic_regression(), training, f"{output_dir}/model")
     scored = score_with_saved(recent, f"{output_dir}/model")
     save_report(rightly_ordered_share(scored), f"{output_dir}/report")
     return scored.selectExpr(*ENTRY, "label AS target_fastest_lap", "prediction AS probability")

@@ -3,15 +3,17 @@
 The last stage reads only what the first two saved, so any of them can be run again alone.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapforge.keys import RACE
+from lapforge.keys import RACE, Seasons
 from lapforge.plans.feed.ingest import prepare_pages
 from lapforge.plans.feed.tables import ordered_feed_table
-from lapforge.plans.results.training import TrainingInputs, save_training_table
-from lapforge.plans.timing.features import FEATURE_SCHEMA, read_session_features
+from lapforge.plans.results.training import PACE_SEASONS, TrainingInputs, read_pace, save_training_table
+from lapforge.plans.timing.features import FEATURE_SCHEMA
 from lapforge.runtime import run_together, scratch_space
 from lapforge.sources.feed import RECORD_ORDER
 from lapforge.sources.schemas import SCHEMAS
@@ -44,9 +46,9 @@ def save_feed_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
         run_together(spark, save, FEED_INPUTS)
 
 
-def save_feature_table(spark: SparkSession, data_dir: str, folder: str) -> None:
-    """Stage 2: save the session features as Parquet."""
-    write_parquet(read_session_features(spark, data_dir), f"{folder}/session_features")
+def save_feature_table(spark: SparkSession, data_dir: str, folder: str, seasons: Seasons = PACE_SEASONS) -> None:
+    """Stage 2: save the session features of ``seasons`` as Parquet."""
+    write_parquet(read_pace(spark, data_dir, seasons), f"{folder}/session_features")
 
 
 def save_modelling_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +60,10 @@ def save_modelling_table(spark: SparkSession, folder: str) -> DataFrame:
     return save_training_table(inputs, f"{folder}/training_table")
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, folder: str, seasons: Seasons = PACE_SEASONS) -> DataFrame:
     """Run the first two stages side by side, then the third, and return the modelling table."""
-    run_together(spark, lambda stage: stage(spark, data_dir, folder), [save_feed_tables, save_feature_table])
+    stages = [save_feed_tables, partial(save_feature_table, seasons=seasons)]
+    run_together(spark, lambda stage: stage(spark, data_dir, folder), stages)
     return save_modelling_table(spark, folder)
 
 

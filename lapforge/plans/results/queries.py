@@ -5,12 +5,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.functions.text import to_date
-from lapforge.keys import DRIVER, ENTRY, RACE
+from lapforge.keys import DRIVER, ENTRY, RACE, Seasons
 from lapforge.operators.columns import stack_tables
 from lapforge.operators.dedup import keep_first
-from lapforge.plans.results import audits, cleaning, end_to_end, lap_links, reports, standings, teammates, training
+from lapforge.plans.results import (
+    audits,
+    cleaning,
+    end_to_end,
+    form,
+    from_csv,
+    lap_links,
+    refresh,
+    reports,
+    standings,
+    teammates,
+    training,
+)
 from lapforge.plans.results.driver_codes import code_report
 from lapforge.plans.results.elo import elo_ratings
+from lapforge.plans.results.training import PACE_SEASONS
 from lapforge.plans.timing.features import read_session_features, representative_pace
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS
 from lapforge.runtime import new_folder
@@ -22,16 +35,54 @@ def _by_name(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[s
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and save the modelling table: one row per driver and race, with all features and three targets."""
-    path = f"{output_dir or new_folder(spark, 'modelling')}/training_table"
-    return training.save_training_table(training.read_inputs(spark, data_dir), path)
+def training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = PACE_SEASONS,
+    features: str | None = None,
+) -> DataFrame:
+    """Build and save the modelling table: one row per driver and race, with all features and three targets.
 
+    The races of ``seasons`` get pace. With a saved table of ``features``, no lap or sample is read.
+    """
+    inputs = training.read_inputs(spark, data_dir, training.read_pace(spark, data_dir, seasons, features))
+    return training.save_training_table(inputs, f"{output_dir or new_folder(spark, 'modelling')}/training_table")
 
-def feed_to_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run end to end, from landed responses and timing sessions to the modelling table's main columns."""
+
+def feed_to_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Seasons = PACE_SEASONS
+) -> DataFrame:
+    """Run end to end, from landed responses and timing sessions to the modelling table's main columns.
+
+    The races of ``seasons`` get pace.
+    """
     folder = output_dir or new_folder(spark, "end-to-end")
-    return end_to_end.run_all_stages(spark, data_dir, folder).selectExpr(*end_to_end.SUMMARY_COLUMNS)
+    return end_to_end.run_all_stages(spark, data_dir, folder, seasons).selectExpr(*end_to_end.SUMMARY_COLUMNS)
+
+
+def csv_to_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Seasons = PACE_SEASONS
+) -> DataFrame:
+    """Ingest the feed and the features into a CSV folder, and build the modelling table from those files alone.
+
+    The races of ``seasons`` get pace.
+    """
+    folder = output_dir or new_folder(spark, "csv-path")
+    from_csv.fill_csv_folder(spark, data_dir, f"{folder}/csv", seasons)
+    table = from_csv.training_table_from_csv(spark, f"{folder}/csv", f"{folder}/training_table")
+    return table.selectExpr(*from_csv.SUMMARY_COLUMNS)
+
+
+def training_table_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the landed responses into the saved feed tables, and bring their modelling table up to date.
+
+    The first call on a folder saves the stored tables. Later calls need only the new ``feed_pages``.
+    """
+    store = refresh.ModellingStore(spark, f"{output_dir or new_folder(spark, 'modelling')}/modelling_store")
+    store.fill(data_dir)
+    store.refresh(read_table(spark, data_dir, "feed_pages"))
+    return store.read().selectExpr(*refresh.SUMMARY_COLUMNS)
 
 
 def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +231,13 @@ def constructor_pit_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def pace_finish_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well practice and qualifying pace foretell the finishing position, per season."""
     results, drivers = read_tables(spark, data_dir, "race_results", "drivers")
-    laps, schedule = read_tables(spark, data_dir, "session_laps", "event_schedule")
-    pace = FEATURE_SESSIONS.select(representative_pace(laps), schedule)
-    return reports.pace_finish_correlation(results, pace, drivers)
+    [laps] = FEATURE_SESSIONS.select(*read_tables(spark, data_dir, "event_schedule", "session_laps"))
+    return reports.pace_finish_correlation(results, representative_pace(laps), drivers)
+
+
+def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's career record, recent form and record at the circuit, as known before every race."""
+    return form.driver_form(read_table(spark, data_dir, "race_results"))
 
 
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:

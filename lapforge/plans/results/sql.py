@@ -1,14 +1,29 @@
-"""DuckDB statements of the results queries, which the tests compare the jobs with."""
+"""DuckDB statements of the results queries, which the tests compare the jobs with.
+
+They share no constant with the jobs, so a wrong one shows.
+"""
+
+from collections.abc import Callable
 
 from lapforge.functions.sql import date, integer, number, seconds, trimmed
-from lapforge.plans.feed.sql import ORDERED_DRIVERS, ordered_table
-from lapforge.plans.results.cleaning import CONVERSIONS, DNF_PATTERN
-from lapforge.plans.results.end_to_end import SUMMARY_COLUMNS
-from lapforge.plans.results.training import PACE_COLUMNS
+from lapforge.plans.feed.sql import ORDERED_DRIVERS, RESULTS_UPSERT, ordered_table
 from lapforge.plans.timing.sql import SESSION_FEATURES
 
 _ENTRY = "season, round, driver_driverid"
 _TEAM = "season, round, constructor_constructorid"
+_CONVERSIONS = {
+    "race_results": {
+        "number": ["pos", "grid", "points", "laps", "time_millis", "fastestlap_rank", "fastestlap_lap"],
+        "duration": ["time_time", "fastestlap_time_time"],
+        "date": ["date_text"],
+    },
+    "qualifying_results": {"number": ["pos"], "duration": ["q1", "q2", "q3"]},
+    "pit_stops": {"number": ["lap", "duration"]},
+    "driver_standings": {"number": ["pos", "points", "wins"]},
+    "constructor_standings": {"number": ["pos", "points", "wins"]},
+}
+_FEATURES = """best_lap_s lap_consistency lap_count max_speed mean_brake mean_lap_s mean_s1 mean_s2 mean_s3
+    mean_throttle""".split()
 
 
 def _first(rows: str, key: str = _ENTRY) -> str:
@@ -20,12 +35,12 @@ def _numbers(*columns: str) -> str:
 
 
 _FLAGS = f"""if(regexp_full_match(positiontext, '[0-9]+'), 1, 0) AS is_classified,
-    if(regexp_matches(status, '{DNF_PATTERN}', 'i'), 1, 0) AS is_dnf"""
+    if(regexp_matches(status, 'retired|accident|disqualified|dnf', 'i'), 1, 0) AS is_dnf"""
 _TARGETS = """pos AS target_finish_pos, if(pos <= 3, 1, 0)::DOUBLE AS target_podium,
     if(fastestlap_rank = 1, 1, 0)::DOUBLE AS target_fastest_lap"""
 
 CLEAN_RESULTS = f"""
-SELECT * REPLACE ({_numbers(*CONVERSIONS["race_results"]["number"])}), {date("date_text")} AS race_date,
+SELECT * REPLACE ({_numbers(*_CONVERSIONS["race_results"]["number"])}), {date("date_text")} AS race_date,
     {seconds("fastestlap_time_time")} AS fastest_lap_s, {seconds("time_time")} AS finish_time_s, {_FLAGS}
 FROM race_results"""
 
@@ -107,23 +122,28 @@ FROM {_SLUGS} FULL JOIN (
 ) USING (code)"""
 
 _PACE = ", ".join(
-    f"avg({feature}) FILTER (session_type = '{session_type}') AS {name}"
-    for name, (session_type, feature) in PACE_COLUMNS.items()
+    f"avg({feature}) FILTER (session_type = '{session_type}') AS {session_type.lower()}_{feature}"
+    for feature in _FEATURES
+    for session_type in ("FP2", "FP3", "Q")
 )
 
 SESSION_PIVOT = f"SELECT season, round, driver_id, {_PACE} FROM ({SESSION_FEATURES}) GROUP BY ALL"
 
-WIDE_SESSION_FEATURES = f"""
-SELECT {_ENTRY}, {_PACE} FROM ({SESSION_FEATURES}) JOIN {_SLUGS} ON code = driver_id GROUP BY ALL"""
+
+def _wide(features: str) -> str:
+    return f"SELECT {_ENTRY}, {_PACE} FROM ({features}) JOIN {_SLUGS} ON code = driver_id GROUP BY ALL"
 
 
-def _with_feature_groups(entries: str) -> str:
+WIDE_SESSION_FEATURES = _wide(SESSION_FEATURES)
+
+
+def _with_feature_groups(entries: str, features: str = SESSION_FEATURES) -> str:
     return f"""{entries}
     LEFT JOIN (SELECT * EXCLUDE (row_id) FROM {_first(f"({CLEAN_QUALIFYING})")}) USING ({_ENTRY})
     LEFT JOIN ({PIT_STOP_SUMMARY}) USING ({_ENTRY})
     LEFT JOIN (SELECT * EXCLUDE (row_id) FROM {_first(f"({DRIVER_STANDINGS_PRE})")}) USING ({_ENTRY})
     LEFT JOIN (SELECT * EXCLUDE (row_id) FROM {_first(f"({CONSTRUCTOR_STANDINGS_PRE})", _TEAM)}) USING ({_TEAM})
-    LEFT JOIN ({WIDE_SESSION_FEATURES}) USING ({_ENTRY})"""
+    LEFT JOIN ({_wide(features)}) USING ({_ENTRY})"""
 
 
 _FIRST_RESULTS = _first(f"({CLEAN_RESULTS})")
@@ -131,17 +151,104 @@ _SLIM_RESULTS = f"(SELECT {_ENTRY}, constructor_constructorid, grid, {_TARGETS}
 
 FEATURE_LEFT_JOINS = f"SELECT * FROM {_with_feature_groups(_SLIM_RESULTS)}"
 
-TRAINING_TABLE = f"SELECT *, {_TARGETS} FROM {_with_feature_groups(_FIRST_RESULTS)}"
+
+def modelling_table(features: str) -> str:
+    """The modelling table, with its pace from a statement of session features."""
+    return f"SELECT *, {_TARGETS} FROM {_with_feature_groups(_FIRST_RESULTS, features)}"
+
+
+TRAINING_TABLE = modelling_table(SESSION_FEATURES)
+
+# For each per-round table: its dataset, the column that completes its key, and the text that results show of it.
+_FEED_TABLES = {
+    "race_results": ("results", "driver_driverid", "constructor_constructorid racename circuit_name status"),
+    "qualifying_results": ("qualifying", "driver_driverid", ""),
+    "pit_stops": ("pitstops", "driverid", ""),
+    "driver_standings": ("driverStandings", "driver_driverid", ""),
+    "constructor_standings": ("constructorStandings", "constructor_constructorid", ""),
+}
+_OUTCOME = "finish_time_s, is_classified, is_dnf, quali_position, q3_s, pitstop_count, pit_duration_total_s"
+_STANDINGS = "driver_points_pre, driver_wins_pre, driver_rank_pre, constructor_points_pre, constructor_rank_pre"
+_BEST_LAPS = "fp2_best_lap_s, fp3_best_lap_s, q_best_lap_s"
+_TARGET_NAMES = "target_finish_pos, target_podium, target_fastest_lap"
+
+
+def _delivered(table: str) -> str:
+    return f"SELECT * FROM ({ordered_table(_FEED_TABLES[table][0])}) WHERE season IS NOT NULL AND round IS NOT NULL"
+
+
+def _without_empty_text(rows: str, columns: str) -> str:
+    nulls = ", ".join(f"nullif({name}, '') AS {name}" for name in columns.split())
+    return f"SELECT * REPLACE ({nulls}) FROM ({rows})"
+
+
+def _after_csv(table: str) -> str:
+    return _without_empty_text(_delivered(table), " ".join(_FEED_TABLES[table][1:]))
+
+
+def _merged(table: str) -> str:
+    competitor = _FEED_TABLES[table][1]
+    return f"""
+    WITH incoming AS ({_delivered(table)})
+    SELECT * FROM (
+        SELECT * REPLACE ([row_id] AS row_id) FROM main.{table} ANTI JOIN incoming USING (season, round, {competitor})
+        UNION ALL BY NAME FROM incoming)
+    WHERE {competitor} IS NOT NULL"""
+
+
+def _in_place_of_stored(rows_of: Callable[[str], str]) -> str:
+    return ", ".join(f"{table} AS MATERIALIZED ({rows_of(table)})" for table in _FEED_TABLES)
+
 
 FEED_TO_TRAINING_TABLE = f"""
-WITH race_results AS MATERIALIZED ({ordered_table("results")}),
-qualifying_results AS MATERIALIZED ({ordered_table("qualifying")}),
-pit_stops AS MATERIALIZED ({ordered_table("pitstops")}),
-driver_standings AS MATERIALIZED (SELECT * FROM ({ordered_table("driverStandings")}) WHERE round IS NOT NULL),
-constructor_standings AS MATERIALIZED (
-    SELECT * FROM ({ordered_table("constructorStandings")}) WHERE round IS NOT NULL),
-drivers AS MATERIALIZED ({ORDERED_DRIVERS})
-SELECT {", ".join(SUMMARY_COLUMNS)} FROM ({TRAINING_TABLE}) WHERE season IS NOT NULL AND round IS NOT NULL"""
+WITH {_in_place_of_stored(_delivered)}, drivers AS MATERIALIZED ({ORDERED_DRIVERS})
+SELECT {_ENTRY}, constructor_constructorid, racename, race_date, grid, points, {_OUTCOME}, {_STANDINGS},
+    {_BEST_LAPS}, q_mean_throttle, {_TARGET_NAMES}
+FROM ({TRAINING_TABLE})"""
+
+CSV_TO_TRAINING_TABLE = f"""
+WITH {_in_place_of_stored(_after_csv)},
+drivers AS MATERIALIZED ({_without_empty_text(ORDERED_DRIVERS, "driverid code")})
+SELECT {_ENTRY}, racename, circuit_name, constructor_constructorid, grid, points, status, race_date, {_OUTCOME},
+    {_STANDINGS}, {_BEST_LAPS}, q_lap_count, q_mean_throttle, {_TARGET_NAMES}
+FROM ({TRAINING_TABLE})"""
+
+TRAINING_TABLE_REFRESH = f"""
+SELECT {_ENTRY}, racename, constructor_constructorid, grid, points, race_date, {_OUTCOME}, first_pit_lap,
+    {_STANDINGS}, {_BEST_LAPS}, q_mean_throttle, {_TARGET_NAMES}, merge_action
+FROM (WITH {_in_place_of_stored(_merged)} {TRAINING_TABLE})
+JOIN (SELECT {_ENTRY}, merge_action FROM ({RESULTS_UPSERT})) USING ({_ENTRY})"""
+
+DRIVER_FORM = f"""
+SELECT {_ENTRY}, count(*) OVER career AS career_starts, count(*) FILTER (pos <= 3) OVER career AS career_podiums,
+    avg(pos) OVER recent AS recent_mean_pos, avg(points) OVER recent AS recent_mean_points,
+    avg(is_dnf) OVER recent AS recent_dnf_rate, count(circuit_id) OVER circuit AS circuit_starts,
+    avg(pos) FILTER (circuit_id IS NOT NULL) OVER circuit AS circuit_mean_pos
+FROM {_FIRST_RESULTS} WHERE driver_driverid IS NOT NULL
+WINDOW career AS (PARTITION BY driver_driverid ORDER BY season, round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    recent AS (PARTITION BY driver_driverid ORDER BY season, round ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+    circuit AS (PARTITION BY driver_driverid, circuit_id ORDER BY season, round
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def _latest_before(table: str, column: str, default: int) -> str:
+    competitor = _FEED_TABLES[table][1]
+    return f"""coalesce((
+        SELECT {number(f"s.{column}")} FROM {table} s
+        WHERE s.season = q.season AND s.{competitor} = q.{competitor} AND s.round < q.round
+        ORDER BY s.round DESC, s.row_id DESC LIMIT 1), {default})"""
+
+
+UPCOMING_ENTRIES = f"""
+SELECT {_ENTRY}, constructor_constructorid, {number("pos")} AS quali_position,
+    {seconds("q1")} AS q1_s, {seconds("q2")} AS q2_s, {seconds("q3")} AS q3_s,
+    {_latest_before("driver_standings", "points", 0)} AS driver_points_pre,
+    {_latest_before("driver_standings", "wins", 0)} AS driver_wins_pre,
+    {_latest_before("driver_standings", "pos", 99)} AS driver_rank_pre,
+    {_latest_before("constructor_standings", "points", 0)} AS constructor_points_pre,
+    {_latest_before("constructor_standings", "pos", 99)} AS constructor_rank_pre
+FROM {_first(f"({_delivered('qualifying_results')})")} q ANTI JOIN race_results USING (season, round)
+WHERE driver_driverid IS NOT NULL"""
 
 _READERS = {"number": number, "duration": seconds, "date": date}
 
@@ -151,7 +258,7 @@ COERCION_AUDIT = " UNION ALL ".join(
         count({_READERS[kind](column)}) AS parsed_count,
         count(*) FILTER ({trimmed(column)} != '' AND {_READERS[kind](column)} IS NULL) AS rejected_count
     FROM {table}"""
-    for table, kinds in CONVERSIONS.items()
+    for table, kinds in _CONVERSIONS.items()
     for kind, columns in kinds.items()
     for column in columns
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.text import to_number
 from lapforge.keys import CONSTRUCTOR, DRIVER, ENTRY, RACE
+from lapforge.operators.joins import lookup
 from lapforge.operators.ordered import OrderedScan, last_before, running_sum
 from lapforge.plans.results.cleaning import first_entries
 
@@ -40,11 +41,23 @@ class Championship:
 
     def before_each_race(self, standings: DataFrame) -> DataFrame:
         """The standing before each race: one row per race and competitor, equal to that of its first row."""
+        return self._before(self._after_each_race(standings), standings)
+
+    def with_standing_before(self, entries: DataFrame, standings: DataFrame) -> DataFrame:
+        """``entries`` with the latest standing of an earlier round, also for races that ``standings`` lacks."""
         keys = [*RACE, self.competitor]
+        races = self._after_each_race(standings).join(entries.select(*keys).na.drop().distinct(), keys, "full")
+        found = lookup(entries, self._before(races, standings), keys).select(*entries.columns, *self.features)
+        return found.na.fill({name: default for name, (_, default) in self.features.items()})
+
+    def _after_each_race(self, standings: DataFrame) -> DataFrame:
+        known = standings.where(F.col(self.competitor).isNotNull())
+        return known.groupBy(*RACE, self.competitor).agg(F.max_by(self._standing(), "row_id").alias("standing"))
+
+    def _before(self, races: DataFrame, standings: DataFrame) -> DataFrame:
         known = standings.where(F.col(self.competitor).isNotNull())
-        races = known.groupBy(*keys).agg(F.max_by(self._standing(), "row_id").alias("standing"))
         scan = OrderedScan.fit(known, ["season", self.competitor], ["round"])
-        return scan.apply(races, before=last_before("standing")).select(*keys, *self._values_before())
+        return scan.apply(races, before=last_before("standing")).select(*RACE, self.competitor, *self._values_before())
 
     def _standing(self) -> Column:
         return F.struct(*(source for source, _ in self.features.values()))

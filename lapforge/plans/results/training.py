@@ -11,18 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import flag
-from lapforge.keys import CONSTRUCTOR, ENTRY, RACE
+from lapforge.keys import CONSTRUCTOR, ENTRY, RACE, Seasons
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.ordered import OrderedScan, nulls_last, row_number
 from lapforge.plans.results import cleaning
 from lapforge.plans.results.driver_codes import with_slug
 from lapforge.plans.results.standings import CONSTRUCTORS, DRIVERS
 from lapforge.plans.timing.features import FEATURES, read_session_features
-from lapforge.plans.timing.sessions import FEATURE_SESSIONS
+from lapforge.plans.timing.saved_features import read_saved_features
+from lapforge.plans.timing.sessions import FEATURE_SESSIONS, pace_sessions
 from lapforge.runtime import materialize
 from lapforge.sources.csv_files import write_csv
-from lapforge.sources.tables import read_table, read_tables
+from lapforge.sources.tables import read_tables
 
+PACE_SEASONS = FEATURE_SESSIONS.seasons
 PACE_COLUMNS = {
     f"{session_type.lower()}_{feature}": (session_type, feature)
     for feature in sorted(FEATURES)
@@ -45,14 +47,18 @@ class TrainingInputs(NamedTuple):
     session_features: DataFrame
 
 
-def read_inputs(spark: SparkSession, data_dir: str, with_pit_stops: bool = True) -> TrainingInputs:
-    """The stored results tables in ``data_dir``, and the features of its timing sessions."""
-    return TrainingInputs(
-        *read_tables(spark, data_dir, "race_results", "qualifying_results"),
-        read_table(spark, data_dir, "pit_stops") if with_pit_stops else None,
-        *read_tables(spark, data_dir, "driver_standings", "constructor_standings", "drivers"),
-        read_session_features(spark, data_dir),
-    )
+def read_inputs(spark: SparkSession, data_dir: str, session_features: DataFrame | None = None) -> TrainingInputs:
+    """The stored results tables in ``data_dir``, and the given features or else those of its timing sessions."""
+    features = read_session_features(spark, data_dir) if session_features is None else session_features
+    return TrainingInputs(*read_tables(spark, data_dir, *TrainingInputs._fields[:-1]), features)
+
+
+def read_pace(spark: SparkSession, data_dir: str, seasons: Seasons, saved: str | None = None) -> DataFrame:
+    """The features of some seasons: from the table at ``saved``, or else from the timing sessions in ``data_dir``."""
+    sessions = pace_sessions(seasons)
+    if saved:
+        return sessions.prune(read_saved_features(spark, saved))
+    return read_session_features(spark, data_dir, sessions)
 
 
 def pivot_sessions(features: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "finish_position_model": "predicted_pos",
     "lap_time_model": "predicted_s",
     "podium_model": "probability",
+    "upcoming_race_forecast": "probability",
 }
 
 
