@@ -1,4 +1,4 @@
-"""The command line: run a query, one stage of the end-to-end job, an import or a streaming job."""
+"""The command line: run a query, one stage of the end-to-end job, a job over CSV files or a streaming job."""
 
 import argparse
 import inspect
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lapforge.catalog import QUERIES
 from lapforge.keys import Seasons
 from lapforge.paths import exists
-from lapforge.plans.results import end_to_end
+from lapforge.plans.archive.analysis import prepare_csv_archive
+from lapforge.plans.results import end_to_end, from_csv
+from lapforge.plans.timing.reimport import join_exported_sessions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.runtime import build_session, scratch_space
 from lapforge.sources.csv_files import write_csv
@@ -39,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lapforge").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    if "input" in args and not exists(spark, args.input):
+        raise SystemExit(f"{args.input} does not exist")
     with scratch_space(spark):
         args.command(spark, args)
 
@@ -61,8 +65,12 @@ def _parser() -> argparse.ArgumentParser:
         options = stages.add_parser(name)
         if name != "table":
             options.add_argument("--input", required=True, help=_INPUT_HELP)
+        if name == "features":
+            _add_season_option(options, FEATURE_SESSIONS.seasons)
         options.add_argument("--output", required=True, help="the folder that the stages share")
 
+    _add_csv_jobs(commands.add_parser("csv", help="run a job on CSV files that are already there"))
+
     load = commands.add_parser("import", help="turn CSV files into an input table")
     load.set_defaults(command=_run_import)
     load.add_argument("table", choices=SCHEMAS)
@@ -83,6 +91,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_csv_jobs(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add_job(name: str, command: Callable, input_help: str) -> argparse.ArgumentParser:
+        options = jobs.add_parser(name, help=inspect.getdoc(command))
+        options.set_defaults(command=command)
+        options.add_argument("--input", required=True, help=input_help)
+        options.add_argument("--output", required=True, help="the folder for the table that the job saves")
+        return options
+
+    modelling = add_job("training_table", _model_from_csv, "the folder that ingest_results_feed filled")
+    modelling.add_argument("--features", help=f"the feature CSV; default: {from_csv.FEATURE_TABLE} in that folder")
+    extension = add_job("extend", _extend_seasons, _INPUT_HELP)
+    extension.add_argument("--features", required=True, help="the feature CSV to resume from and add to")
+    _add_season_option(extension, FEATURE_SESSIONS.seasons)
+    add_job("archive", _prepare_archive, "the folder with constructor_results.csv, races.csv and drivers.csv")
+    add_job("sessions", _join_sessions, "the folder that session_export filled")
+
+
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """Offer the options that the query's function has parameters for."""
     parameters = inspect.signature(query).parameters
@@ -96,7 +123,11 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
     if "runs" in parameters:
         parser.add_argument("--as-of", help="see only the laps received before this time")
     if "delivery" in parameters:
-        parser.add_argument("--delivery", required=True, help="a name for these laps; each name is merged only once")
+        parser.add_argument("--delivery", help="a name under which these laps count once; default: from their rows")
+    if "features" in parameters:
+        parser.add_argument("--features", help="a saved feature table, Parquet or CSV, in place of the telemetry")
+    if "model" in parameters:
+        parser.add_argument("--model", help="a saved model to score with, in place of fitting one")
     parser.add_argument("--save", metavar="PATH", help="a new folder for the rows; without it the first are shown")
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
 
@@ -119,7 +150,7 @@ def _chosen_sessions(args: argparse.Namespace) -> SessionChoice:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save and exists(spark, args.save):
         raise SystemExit(f"{args.save} already exists")
-    options = {}
+    options = {name: getattr(args, name) for name in ("delivery", "features", "model") if name in args}
     if "output" in args:
         options["output_dir"] = args.output
     if "session_types" in args:
@@ -128,8 +159,6 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         options["seasons"] = Seasons(*args.seasons)
     if "as_of" in args:
         options["runs"] = [args.as_of]
-    if "delivery" in args:
-        options["delivery"] = args.delivery
     rows = QUERIES[args.query](spark, args.input, **options)
     if args.save:
         _WRITERS[args.format](rows, args.save)
@@ -141,11 +170,32 @@ def _run_stage(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.stage == "feed":
         end_to_end.save_feed_tables(spark, args.input, args.output)
     elif args.stage == "features":
-        end_to_end.save_feature_table(spark, args.input, args.output)
+        end_to_end.save_feature_table(spark, args.input, args.output, Seasons(*args.seasons))
     else:
         end_to_end.save_modelling_table(spark, args.output)
 
 
+def _model_from_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the modelling table from ingested tables and saved features."""
+    from_csv.training_table_from_csv(spark, args.input, f"{args.output}/training_table", args.features)
+
+
+def _extend_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Complete a feature CSV for some seasons and build their modelling table."""
+    seasons = Seasons(*args.seasons)
+    from_csv.extend_to_seasons(spark, args.input, args.features, seasons, f"{args.output}/training_table")
+
+
+def _prepare_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Prepare the results archive for analysis."""
+    prepare_csv_archive(spark, args.input, f"{args.output}/prepared_results")
+
+
+def _join_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join exported laps with their telemetry and weather."""
+    write_parquet(join_exported_sessions(spark, args.input), f"{args.output}/joined_laps")
+
+
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     import_table(spark, args.input, args.table).write.parquet(f"{args.output}/{args.table}.parquet")
 

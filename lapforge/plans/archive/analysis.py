@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import flag
@@ -10,8 +10,10 @@ from lapforge.operators.columns import fill_with_zero
 from lapforge.operators.joins import enrich
 from lapforge.operators.ordered import OrderedScan, nulls_last, running_sum
 from lapforge.operators.statistics import top_k, totals
+from lapforge.paths import literal_path
 from lapforge.runtime import materialize
 from lapforge.sources.csv_files import write_csv
+from lapforge.sources.imports import import_table, read_with_origin
 
 CONSTRUCTOR_KEY = "constructor_key"
 
@@ -62,6 +64,19 @@ def save_prepared_archive(results: DataFrame, schedule: DataFrame, drivers: Data
     return prepared
 
 
+def prepare_csv_archive(spark: SparkSession, csv_dir: str, path: str) -> DataFrame:
+    """``save_prepared_archive`` of a folder with ``constructor_results.csv``, ``races.csv`` and ``drivers.csv``.
+
+    Each is a file or a folder of files. Ids are taken as given, and a race or driver without one matches nothing.
+    """
+    folder = literal_path(csv_dir)
+    needed = ["driver_key", "laps", "position_order"]
+    results = import_table(spark, f"{folder}/constructor_results.csv", "constructor_results", needed)
+    schedule = read_with_origin(spark, f"{folder}/races.csv", "event_schedule", ["race_id", "event_date"])
+    drivers = read_with_origin(spark, f"{folder}/drivers.csv", "drivers", ["driver_key"])
+    return save_prepared_archive(results, *(rows.drop("source_order", "origin") for rows in (schedule, drivers)), path)
+
+
 def season_totals(results: DataFrame, schedule: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Points per season and key. Results of unknown races belong to no season."""
     return totals(results.join(schedule.select("race_id", "season"), "race_id"), ["season", *keys], "points", name)
