@@ -54,8 +54,8 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self._names = keys.columns
         self._pair = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")][:2]
-        few = _if_few(keys)
-        self._keys = materialize(keys.distinct()) if few is None else keys.sparkSession.createDataFrame(few, keys.schema)
+        spark, few = keys.sparkSession, _if_few(keys)
+        self._keys = materialize(keys.distinct()) if few is None else spark.createDataFrame(few, keys.schema)
         self._is_empty = few is not None and not len(few)
         self._listing = None
         if len(self._pair) == 2:
@@ -109,8 +109,8 @@ def _listing(pairs: pa.Table | None) -> str | None:
     partners = defaultdict(set)
     for pair in pairs.to_pylist():
         partners[pair[first]].add(str(pair[second]))
-    terms = [f"({first} = {value} AND {second} IN ({', '.join(sorted(partners[value]))}))" for value in sorted(partners)]
-    return " OR ".join(terms or ["false"]) if len(terms) <= _MAX_ALTERNATIVES else None
+    terms = [f"({first} = {value} AND {second} IN ({', '.join(sorted(own))}))" for value, own in partners.items()]
+    return " OR ".join(sorted(terms) or ["false"]) if len(terms) <= _MAX_ALTERNATIVES else None
 
 
 def with_group_values(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

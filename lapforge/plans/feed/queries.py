@@ -9,7 +9,15 @@ from lapforge.plans.feed.census import column_census
 from lapforge.plans.feed.ingest import DEFAULT_SEASONS, ingest_feed, prepare_pages
 from lapforge.plans.feed.upserts import upsert_drivers, upsert_results
 from lapforge.runtime import new_folder
-from lapforge.sources.feed import DATASETS, LISTINGS, PER_ROUND, RECORD_ORDER, current_pages, read_records, unnest_records
+from lapforge.sources.feed import (
+    DATASETS,
+    LISTINGS,
+    PER_ROUND,
+    RECORD_ORDER,
+    current_pages,
+    read_records,
+    unnest_records,
+)
 from lapforge.sources.landing import land_pages, read_landed
 from lapforge.sources.tables import read_table, read_tables
 

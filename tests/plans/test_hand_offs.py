@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapforge.cli import main
-from lapforge.keys import DRIVER, ENTRY, Seasons
+from lapforge.keys import DRIVER, ENTRY, RACE, Seasons
 from lapforge.plans.models.queries import upcoming_race_forecast
 from lapforge.plans.results import from_csv, queries, training
 from lapforge.plans.results.driver_codes import slugs_by_code
@@ -71,7 +71,8 @@ def test_later_seasons_get_pace_when_asked_and_saved_features_spare_the_telemetr
     assert pace() == [(2023, 3)]
     assert pace(seasons=seasons) == pace(seasons=seasons, features=saved) == [(2023, 3), (2025, 4)]
     inputs = training.read_inputs(spark, two_seasons, training.read_pace(spark, two_seasons, seasons, saved))
-    assert not any("car_samples" in file or "session_laps" in file for file in training.training_table(inputs).inputFiles())
+    files = training.training_table(inputs).inputFiles()
+    assert not any("car_samples" in file or "session_laps" in file for file in files)
 
 
 def test_a_feature_file_is_resumed_without_recomputing_or_touching_its_rows(spark, two_seasons, tmp_path):
@@ -112,7 +113,7 @@ def test_further_deliveries_need_only_their_pages_and_leave_other_seasons_alone(
     refreshed = queries.training_table_refresh(spark, f"{tmp_path}/delivery", f"{tmp_path}/out")
     assert files_under(tmp_path / "out") == stored
     assert_rows(
-        refreshed.select("season", "round", "target_finish_pos", "pit_duration_total_s", "driver_points_pre", "merge_action"),
+        refreshed.select(*RACE, "target_finish_pos", "pit_duration_total_s", "driver_points_pre", "merge_action"),
         [
             (2017, 1, None, None, None, "kept"),
             (2023, 1, None, None, None, "kept"),
@@ -152,8 +153,8 @@ def test_unnamed_deliveries_of_laps_are_each_merged_once(spark, tmp_path):
 @pytest.mark.parametrize("export", [timing.telemetry_export, timing.session_export])
 def test_an_export_joins_each_chosen_sample_once_and_an_empty_one_changes_nothing(spark, tmp_path, monkeypatch, export):
     chosen = [sample(100 + step / 2) for step in range(300)] + [sample(150, driver_number="8")]
-    laps = stint(3) + stint(1, driver_number="8")
-    full = write_tables(tmp_path / "in", event_schedule=[event()], session_laps=laps, car_samples=[*chosen, sample(150, round=2)])
+    laps, samples = stint(3) + stint(1, driver_number="8"), [*chosen, sample(150, round=2)]
+    full = write_tables(tmp_path / "in", event_schedule=[event()], session_laps=laps, car_samples=samples)
     joined, interval_join = spark.sparkContext.accumulator(0), telemetry.interval_join
 
     def count(batches):
@@ -161,7 +162,10 @@ def test_an_export_joins_each_chosen_sample_once_and_an_empty_one_changes_nothin
             joined.add(len(batch))
             yield batch
 
-    monkeypatch.setattr(telemetry, "interval_join", lambda rows, *rest: interval_join(rows.mapInArrow(count, rows.schema), *rest))
+    def counting_join(points, *arguments):
+        return interval_join(points.mapInArrow(count, points.schema), *arguments)
+
+    monkeypatch.setattr(telemetry, "interval_join", counting_join)
     export(spark, full, f"{tmp_path}/out").collect()
     assert joined.value == len(chosen)
 

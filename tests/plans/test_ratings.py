@@ -69,7 +69,8 @@ def test_elo_of_a_mass_start_among_unequal_ratings(spark, max_circle_rows):
 @pytest.mark.parametrize("max_circle_rows", [10_000, 50])
 def test_elo_is_exact_at_every_size_of_field_however_wide_the_ratings(spark, max_circle_rows):
     draw = random.Random(4)
-    rows = [(2023, size, f"{size}-{seat}", float(seat % 40)) for size in (64, 65, 192, 193, 1100) for seat in range(size)]
+    sizes = (64, 65, 192, 193, 1100)
+    rows = [(2023, size, f"{size}-{seat}", float(seat % 40)) for size in sizes for seat in range(size)]
     initial = {driver: draw.choice([1500.0, *[draw.uniform(-20_000, 20_000)] * 30]) for _, _, driver, _ in rows}
     schema = f"season int, round bigint, {DRIVER} string, pos double, rating double"
     entrants = frame(spark, schema, [(*row, initial[row[2]]) for row in rows])

@@ -72,7 +72,11 @@ def test_the_coercion_audit_tells_missing_from_rejected(spark, season):
 def test_the_key_audit_tells_copies_from_conflicts(spark, season):
     assert_rows(
         queries.duplicate_key_audit(spark, season).drop("season", "round"),
-        [("race_results", "ana", 2, 3, True), ("qualifying_results", "ana", 2, 1, False), ("driver_standings", "ana", 2, 1, True)],
+        [
+            ("race_results", "ana", 2, 3, True),
+            ("qualifying_results", "ana", 2, 1, False),
+            ("driver_standings", "ana", 2, 1, True),
+        ],
     )
 
 
@@ -81,7 +85,8 @@ def test_coverage_counts_the_rows_that_found_each_group(spark, season):
 
 
 def test_results_are_numbered_by_position_as_a_number_with_the_unplaced_last(spark, season):
-    assert rows_of(queries.sort_nulls_last(spark, season), "sort_no", "row_id") == [(1, 3), (2, 4), (3, 2), (4, 5), (5, 1)]
+    numbered = queries.sort_nulls_last(spark, season)
+    assert rows_of(numbered, "sort_no", "row_id") == [(1, 3), (2, 4), (3, 2), (4, 5), (5, 1)]
 
 
 def test_form_looks_only_at_earlier_starts(spark):
@@ -121,7 +126,7 @@ def test_circuits_qualifying_and_constructor_standings_from_their_pages(spark):
     ]
     current = current_pages(table(spark, "feed_pages", pages))
     assert_rows(
-        feed_table(current, "circuits").select("source_order", "circuitid", "location_lat", "location_long", "location_country"),
+        feed_table(current, "circuits").drop("url", "circuitname", "location_locality"),
         [(30, "ring", -37.85, None, "Land"), (31, "bare", None, None, None), (32, "ring", -37.85, None, "Land")],
     )
     assert_rows(

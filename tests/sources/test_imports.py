@@ -48,7 +48,7 @@ def test_the_laps_and_weather_of_an_export_import_as_they_were_stored(spark, sma
 @pytest.mark.parametrize(
     ("name", "content", "expected"),
     [
-        ("event_schedule", "raceId,year,round\n18,2008,1\n,2009,1\n19,2010,1\n", [(18, 2008), (None, 2009), (19, 2010)]),
+        ("event_schedule", "raceId,year,round\n18,1,1\n,2,1\n19,3,1\n", [(18, 1), (None, 2), (19, 3)]),
         ("drivers", "driverId,driverRef\n830,bo\n815,ana\n", [(830, "bo"), (815, "ana")]),
         ("drivers", "source_order,driverId\n30,bo\n4,815\n", [(2, "bo"), (1, "815")]),
         ("constructor_results", "resultId,raceId,constructorId,points\n,1,,\n7,2,,\n,3,,\n", [(8, 1), (7, 2), (9, 3)]),

@@ -156,14 +156,15 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_data_dir, t
 def test_a_batch_with_a_late_row_opens_only_the_history_of_its_own_races(spark, tmp_path, job_class):
     live = Deployment(spark, tmp_path, job_class)
     history = [{"season": 2020}, {"season": 2021}, {"season": 2020, "round": 2}]
-    live.deliver(session_laps=[lap(1, 0, 100, **race) for race in history], car_samples=[sample(10, **race) for race in history])
+    live.deliver(session_laps=[lap(1, 0, 100, **race) for race in history])
+    live.deliver(car_samples=[sample(10, **race) for race in history])
     live.run()
     # The files of the other races are deliberately corrupted, so that opening one would fail.
     files = sorted(tmp_path.glob("out/samples/*/shelf=*/*.parquet"))
     assert len(files) == len(history)
     for file in files[1:]:
         file.write_text("spoiled")
-    late_lap = lap(2, 5, 100, season=2020, row_id=5)
-    live.deliver(session_laps=[lap(1, 0, 100, round=2, row_id=4), late_lap], car_samples=[sample(10, round=2), sample(20, season=2020)])
+    live.deliver(session_laps=[lap(1, 0, 100, round=2, row_id=4), lap(2, 5, 100, season=2020, row_id=5)])
+    live.deliver(car_samples=[sample(10, round=2), sample(20, season=2020)])
     counts = set(rows_of(live.run(), "season", "round", "sample_count"))
     assert counts == {(2020, 1, 2), (2020, 2, 1), (2021, 1, 1), (2023, 2, 1)}
