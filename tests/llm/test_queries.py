@@ -21,7 +21,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 RESULT_COLUMNS = {
     queries.document_duplicates: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double,ambiguous:boolean",
-    queries.document_secrets: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.document_secrets: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,"
+    "spans:string",
     queries.embedding_duplicates: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     queries.document_quality: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.document_toxicity: "doc_id:bigint,held_out:boolean,score:double,predicted:int,offending:string",
@@ -72,7 +73,9 @@ def test_languages_are_learned_only_outside_the_held_out_fold(spark, tmp_path):
     assert_rows(found.select("doc_id", "held_out", "lang_pred"), [(key, held_out[key], truth[key]) for key in truth])
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.document_quality, "quality"), (queries.document_toxicity, "toxic")])
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.document_quality, "quality"), (queries.document_toxicity, "toxic")]
+)
 def test_classifiers_get_most_held_out_labels_of_both_kinds_right(spark, data_root, query, label):
     folder = f"{data_root}/sf0.1"
     judged = query(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
@@ -86,11 +89,10 @@ def test_digests_of_secrets_and_licenses(spark, tmp_path):
     text = f"token = {'a1' * 12}\nAll rights reserved. Under the MIT license, CC BY-NC, under the MIT License"
     folder = write_documents(spark, tmp_path, [(1, text, None), (2, None, None)])
     spans = "assign:8:32,hex:8:32"
-    assert_rows(queries.document_secrets(spark, folder), [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")])
-    assert_rows(
-        queries.document_licenses(spark, folder),
-        [(1, 16, 3, 5, 12, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 0.85), (2, 0, 0, None, None, "", "", 0.0)],
-    )
+    secrets = queries.document_secrets(spark, folder)
+    assert_rows(secrets, [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")])
+    licensed = (1, 16, 3, 5, 12, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 0.85)
+    assert_rows(queries.document_licenses(spark, folder), [licensed, (2, 0, 0, None, None, "", "", 0.0)])
 
 
 def test_the_recurrent_model_beats_the_unigram_model_on_held_out_documents(spark, data_dir):
@@ -121,7 +123,8 @@ def test_every_stage_of_the_pipeline_takes_effect_and_keeps_clean_documents(spar
 
 
 def test_each_stage_alone_accepts_odd_rows_and_keeps_extra_columns(spark, small_data_dir):
-    rows = [(1, "tane riso", "aa", "web", 9)] * 2 + [(None,) * 5, (2, "", None, None, 0), (3, "mu ka " * 20_000, "bb", None, 1)]
+    rows = [(1, "tane riso", "aa", "web", 9)] * 2 + [(None,) * 5, (2, "", None, None, 0)]
+    rows.append((3, "mu ka " * 20_000, "bb", None, 1))
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "row id score kept words")
 
     def columns_after(stage) -> str:
@@ -129,4 +132,5 @@ def test_each_stage_alone_accepts_odd_rows_and_keeps_extra_columns(spark, small_
         assert {1, 3} <= {row.doc_id for row in result.collect()}
         return re.sub(",piece_ids.*", ">", result.schema.simpleString())
 
-    assert set(run_together(spark, columns_after, dict(corpus_pipeline.STAGES).values())) == {docs.schema.simpleString()}
+    stages = dict(corpus_pipeline.STAGES).values()
+    assert set(run_together(spark, columns_after, stages)) == {docs.schema.simpleString()}
