@@ -12,14 +12,14 @@ def label_components(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ``edges`` has two node columns. This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node
     merges into whichever of itself and its neighbours comes first in a pseudo-random order. Each such pass removes
     a constant share of the nodes whatever the graph's shape, and no step gathers a node's neighbours in one task.
-    Every other pass uses the nodes' own order instead, which folds a star around its least node at once.
+    The first two passes use the nodes' own order instead, which is enough to fold any star.
     """
     remaining = LoopState()
     edges = remaining.advance(_without_loops(edges.toDF("a", "b")))
     merges = []
     while not edges.isEmpty():
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (_node, choice)")
-        order = F.xxhash64("choice", F.lit(len(merges))) if len(merges) % 2 else F.col("choice")
+        order = F.col("choice") if len(merges) < 2 else F.xxhash64("choice", F.lit(len(merges)))
         merge = materialize(choices.groupBy("_node").agg(F.min_by("choice", order).alias("_into")))
         edges = remaining.advance(_without_loops(_relabel(_relabel(edges, "a", merge), "b", merge)))
         merges.append(merge)
