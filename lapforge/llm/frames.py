@@ -16,7 +16,7 @@ from lapforge.runtime import materialize, ship_package
 
 BATCH_BYTES = 12 * 1024 * 1024
 CHUNK_BYTES = 256 * 1024
-MAX_BROADCAST_VALUES = 2_000_000
+MAX_BROADCAST_VALUES = 1_000_000
 VECTOR_SCHEMA = "place int, value double"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

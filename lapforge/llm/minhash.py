@@ -6,8 +6,8 @@ shingles; coordinate ``k`` is their least value under the second, shifted circul
 No bucket is paired up, capped or gathered in one task:
 
 1. Documents with the same shingle set are folded into the first of them.
-2. Each member of a bucket is verified against the bucket's first member. That settles a group of near copies in
-   linear work.
+2. Each member of a bucket is verified against the bucket's leader, the member with the most company in all its
+   buckets. In a group of near copies that is a central one, so the group is settled in linear work.
 3. A bucket whose members then lie in several components may hide more links. Typically they only share a passage.
    An exact filter on their rarest shingles leaves the few pairs across components that can still be similar.
 
@@ -96,10 +96,10 @@ def near_duplicates(
     sketches = materialize(_sketches(texts, method))
     sets, copies = _fold_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
     members = _bucket_members(sets)
-    shingles = _shingles(texts.join(join_side(members.select("doc_id").distinct()), "doc_id", "left_semi"), method)
-
-    with_leader = members.where("doc_id != leader").selectExpr("leader AS a", "doc_id AS b").distinct()
-    components = smallest_reachable(copies.union(_verify(with_leader, shingles, method)), "doc_id")
+    company = join_side(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
+    shingles = _shingles(texts.join(company, "doc_id", "left_semi"), method)
+    links = _verify(_pairs_with_leaders(members, company), shingles, method)
+    components = smallest_reachable(copies.union(links), "doc_id")
 
     unsettled = shingles.join(_unsettled(members, components), "doc_id")
     late_links = _verify(_possible_links(unsettled, method), shingles, method)
@@ -169,12 +169,18 @@ def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The members of all buckets that have several, each with the bucket's ``size`` and first member, ``leader``."""
+    """The members of all buckets that have several, each with the bucket's ``size``."""
     members = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"))
     return materialize(members.join(join_side(buckets.where("size > 1")), "bucket"))
 
 
+def _pairs_with_leaders(members: DataFrame, company: DataFrame) -> DataFrame:
+    leader = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("a")
+    leaders = members.join(company, "doc_id").groupBy("bucket").agg(leader)
+    return lookup(members, leaders, ["bucket"], "inner").selectExpr("a", "doc_id AS b").where("a != b").distinct()
+
+
 def _verify(pairs: DataFrame, shingles: DataFrame, method: CirculantMinHash) -> DataFrame:
     """Those pairs of ids ``a`` and ``b`` whose whole sets are similar enough."""
     both = pairs.join(shingles.selectExpr("doc_id AS b", "set AS set_b"), "b")

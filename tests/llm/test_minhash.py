@@ -63,8 +63,10 @@ def test_crowded_buckets_lose_no_link_and_nothing_needs_a_broadcast(spark, texts
 
 def test_the_work_on_near_copies_and_on_a_common_passage_is_linear(spark, monkeypatch):
     rng, verified, verify = random.Random(2), [], minhash._verify
-    base, passage = random_words(rng, 150), random_words(rng, 70)
-    made = [edited(rng, base, 1) for _ in range(600)] + [" ".join(passage + random_words(rng, 30)) for _ in range(600)]
+    passage = random_words(rng, 150)
+    # The texts that only quote the passage come first, and crowd the same buckets as its near copies.
+    made = [" ".join(passage + random_words(rng, 60)) for _ in range(600)]
+    made += [edited(rng, passage, 1) for _ in range(600)]
 
     def counting(pairs, *arguments):
         verified.append(pairs.count())
