@@ -23,9 +23,11 @@ from lapforge.llm.texts import Texts, bounds_of, code_points, mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 SMOOTHING = 0.5
+MAX_UNBROKEN_CHARS = 4096
 
 _SPACE_MARK = "▁"
 _CHUNK_SIZE = 384 * 1024
+_SEGMENTS_PER_PASS = 100_000
 _PAIR_BITS = 22
 # The frequencies of merges follow a Zipf-Mandelbrot law with this offset to their rank.
 _RANK_OFFSET = 10
@@ -82,6 +84,7 @@ def encode(
     A segmentation is drawn in proportion to its probability to the power ``smoothing``: 0 makes all equally likely,
     and a large value gives the best one. Change ``seed`` for another sample, say per epoch. A null text gives null
     and an empty one no pieces. Rows with the same key and text get the same pieces; null is a key like any other.
+    Where pieces could overlap without end, as in one letter repeated, a piece ends every ``MAX_UNBROKEN_CHARS``.
     """
     lattice = _Lattice(vocabulary, smoothing)
 
@@ -147,19 +150,29 @@ class _Lattice:
         """The piece ids of every text."""
         padded = [" " * self._adds_space + text if text else "" for text in texts.strings]
         codes, bounds = code_points("".join(padded)), bounds_of([len(text) for text in padded])
-        if not len(codes):
-            return list_array(bounds, pa.array([], pa.int32()), texts.is_null)
+        cuts = self._cuts(codes, bounds)
+        # A draw's counter is a hash of the row's key plus the place in the row's own text.
+        streams = np.repeat(mix(keys) - bounds[:-1].astype(np.uint64), np.diff(np.searchsorted(cuts, bounds)))
+        chosen = np.full(len(codes), self._no_piece, np.int32)
+        for first in range(0, len(streams), _SEGMENTS_PER_PASS):
+            last = first + _SEGMENTS_PER_PASS
+            self._sample_segments(codes, cuts[first : last + 1], streams[first:last], chosen)
+        return self._listed(chosen, codes, bounds, texts.is_null)
+
+    def _cuts(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = ~self._joinable[_pair_slots(codes[:-1], codes[1:])]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
+        for long in np.flatnonzero(np.diff(cuts) > MAX_UNBROKEN_CHARS):
+            is_cut[cuts[long] : cuts[long + 1] : MAX_UNBROKEN_CHARS] = True
+        return np.flatnonzero(is_cut)
+
+    def _sample_segments(self, codes: np.ndarray, cuts: np.ndarray, streams: np.ndarray, chosen: np.ndarray) -> None:
+        """Draw a path through each segment from its end, and note every piece in ``chosen`` at its last character."""
         which, distinct_codes, distinct_cuts = _distinct_segments(codes, cuts)
         pieces = self._pieces_ending(distinct_codes, distinct_cuts)
         chances = self._filter_forward(pieces, distinct_cuts)
-
-        # A draw's counter is a hash of the row's key plus the place in the row's own text.
-        streams = np.repeat(mix(keys) - bounds[:-1].astype(np.uint64), np.diff(np.searchsorted(cuts, bounds)))
-        chosen = np.full(len(codes), self._no_piece, np.int32)
         first, place, state = cuts[:-1], cuts[1:] - 1, distinct_cuts[which + 1] - 1
         while len(place):
             draws = (mix(streams + place.view(np.uint64)) >> np.uint64(40)).astype(np.float32) / (1 << 24)
@@ -168,7 +181,6 @@ class _Lattice:
             place, state = place - extra - 1, state - extra - 1
             unfinished = np.flatnonzero(place >= first)
             first, place, state, streams = first[unfinished], place[unfinished], state[unfinished], streams[unfinished]
-        return self._listed(chosen, codes, bounds, texts.is_null)
 
     def _pieces_ending(self, codes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """At ``[extra, place]``, the piece that covers the character at ``place`` and the ``extra`` before it."""

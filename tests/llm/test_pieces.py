@@ -32,7 +32,7 @@ def segmentations(text: str, vocabulary: Vocabulary) -> dict[tuple, float]:
 def test_decoding_gives_back_every_text_and_the_sentencepiece_library_agrees(spark, vocabulary):
     rng = random.Random(1)
     alphabet = " \n\t\0▁<>s/ae0xé́ﬁ日𝔘😀�\U0010ffff"
-    texts = [*ODD_TEXTS, " ", "  two  spaces  ", "<s> </s> <0x41> <unk>", "a" * 3000, prose(rng, 250_000)]
+    texts = [*ODD_TEXTS, " ", "  two  spaces  ", "<s> </s> <0x41> <unk>", "a" * 1_000_000, prose(rng, 250_000)]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 30))) for _ in range(300)]
     encoded = encode(with_clashes(documents(spark, texts), "piece_ids decoded"), vocabulary)
     rows = by_id(decode(encoded, vocabulary))
