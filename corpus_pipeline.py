@@ -41,8 +41,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a marker and ``n_chars`` counted anew."""
-    return redact_secrets(docs, bootstrap_secret_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with its secrets replaced by a marker. One without secrets or text is unchanged."""
+    return redact_secrets(docs, bootstrap_secret_tagger(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each result is written as Parquet to the shared folder and read back, so a lost executor costs at most part of
-    one stage. A stage's result is released once that of the next is written.
+    one stage. What a stage needed is released once its result is written.
     """
     docs, latest = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = latest.advance(stage(spark, docs, sf_dir))
+        with scratch_space(spark):
+            docs = latest.advance(stage(spark, docs, sf_dir))
     return docs
 
 
