@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lapforge.llm import queries, sql
+from lapforge.llm.__main__ import main
 from lapforge.llm.pieces import Vocabulary, decode
 from lapforge.llm.tables import COLUMNS, read_corpus_table
 from lapforge.runtime import run_together
@@ -100,8 +101,9 @@ def test_the_recurrent_model_beats_the_unigram_model_on_held_out_documents(spark
     assert scored.agg(F.expr("avg(int(score > base_score))")).first()[0] > 0.9
 
 
-def test_every_sample_document_survives_the_round_trip(spark, data_dir):
-    assert_rows(queries.document_pieces(spark, data_dir).select("round_trip").distinct(), [(True,)])
+def test_every_sample_document_survives_the_round_trip_from_the_command_line(spark, data_dir, tmp_path):
+    main(["document_pieces", "--input", data_dir, "--output", str(tmp_path)])
+    assert_rows(spark.read.parquet(str(tmp_path)).select("round_trip").distinct(), [(True,)])
 
 
 def test_every_stage_of_the_pipeline_takes_effect_and_keeps_clean_documents(spark, tmp_path):
