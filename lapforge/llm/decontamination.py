@@ -82,8 +82,8 @@ def find_contamination(
     found = (
         _occurrences(texts, benchmark, window_words, gram_words)
         .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("spans", _merged(F.col("spans")))
+        .agg(F.collect_set(span).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .transform(_with_merged_spans)
     )
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     rows = texts.select("doc_id", "text_hash", n_words.alias("n_words"))
@@ -202,18 +202,10 @@ def _starts(words: Column, length: int) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch joined into one."""
-
-    def take(state: Column, span: Column) -> Column:
-        current = state["current"]
-        longer = F.struct(current["start"].alias("start"), F.greatest(current["end"], span["end"]).alias("end"))
-        extended = F.struct(state["done"].alias("done"), longer.alias("current"))
-        closed = F.struct(finish(state).alias("done"), span.alias("current"))
-        return F.when(span["start"] <= current["end"], extended).otherwise(closed)
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.array(state["current"]))
-
-    first = F.struct(F.array().alias("done"), spans[0].alias("current"))
-    return F.aggregate(spans, first.cast(f"struct<done:{_SPAN_TYPE},current:struct<start:int,end:int>>"), take, finish)
+def _with_merged_spans(df: DataFrame) -> DataFrame:
+    """Join the ``spans`` that overlap or touch. With starts and ends sorted apart, a gap is a start beyond an end."""
+    for edge in ("start", "end"):
+        df = _with_computed(df, f"{edge}s", F.sort_array(F.col("spans")[edge]))
+    starts = F.filter("starts", lambda start, place: F.coalesce(start > F.get("ends", place - 1), F.lit(True)))
+    ends = F.filter("ends", lambda end, place: F.coalesce(F.get("starts", place + 1) > end, F.lit(True)))
+    return df.withColumn("spans", F.arrays_zip(starts, ends).cast(_SPAN_TYPE)).drop("starts", "ends")
