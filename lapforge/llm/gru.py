@@ -15,6 +15,8 @@ END = 0
 _TOKENS_PER_WINDOW = 8192
 _MAX_WINDOW_STEPS = 512
 _MAX_GRADIENT_NORM = 1.0
+# The exponentials of scores up to this size can be summed in single precision as they are.
+_SAFE_SCORE = 70.0
 
 
 class Network:
@@ -34,6 +36,7 @@ class Network:
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else parameters
         parts = [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes)]
         self.embedding, self.from_input, self.from_state, self.to_class, self.to_token = parts
+        self._outputs = self.to_class, self.to_token
         self._class_of = np.repeat(np.arange(classes, dtype=np.int16), np.diff(class_bounds))
 
     def __reduce__(self) -> tuple:
@@ -106,14 +109,17 @@ class Network:
         width, gradient = self.width, self.with_parameters(np.zeros_like(self.parameters))
         states, (embedded, keeps, befores, gates, recalls) = self._recur(inputs, state)
         chances, by_states = self._predict(states, targets.ravel(), gradient)
-        by_states = by_states.reshape(*inputs.shape, width + 1).transpose(0, 2, 1)[:, :width]
+        by_states = by_states.reshape(*inputs.shape, width).transpose(0, 2, 1)
 
         # Slopes of the new state by what enters each gate, for all steps at once.
         hold, reset, proposal = gates[:, :width], gates[:, width : 2 * width], gates[:, 2 * width :]
-        proposal_slope = (1 - hold) * (1 - proposal * proposal)
-        hold_slope = (befores - proposal) * hold * (1 - hold)
-        reset_slope = proposal_slope * recalls[:, 2 * width :] * reset * (1 - reset)
-        by_recalls = np.stack([hold_slope, reset_slope, proposal_slope * reset], axis=1)
+        by_recalls = np.empty((len(inputs), 3, *state.shape), state.dtype)
+        hold_slope, reset_slope, recall_slope = by_recalls.swapaxes(0, 1)
+        proposal_slope = 1 - hold
+        np.multiply(states - proposal, proposal_slope, out=hold_slope)
+        proposal_slope *= 1 - proposal * proposal
+        np.multiply(proposal_slope, reset, out=recall_slope)
+        np.multiply(recall_slope * recalls[:, 2 * width :], 0.5 * reset - 0.5, out=reset_slope)
         carried = np.zeros_like(state)
         for step in reversed(range(len(inputs))):
             carried += by_states[step]
@@ -126,60 +132,72 @@ class Network:
         gradient.from_state += (by_gates @ befores.transpose(0, 2, 1)).sum(axis=0)
         by_gates[:, 2 * width :] = proposal_slope
         gradient.from_input += (by_gates @ embedded).sum(axis=0)
-        by_embedded = by_gates.transpose(0, 2, 1) @ self.from_input[:, :width]
-        cells = inputs.astype(np.intp)[..., None] * width + np.arange(width)
-        gradient.embedding += np.bincount(cells.ravel(), by_embedded.ravel(), self.embedding.size).reshape(-1, width)
+        by_embedded, tokens = self.from_input[:, :width].T @ by_gates, inputs.astype(np.intp).ravel()
+        for unit, by_token in enumerate(gradient.embedding.T):
+            by_token += np.bincount(tokens, by_embedded[:, unit].ravel(), len(by_token))
         return -float(chances.mean()), gradient.parameters / inputs.size, states[-1]
 
+    @np.errstate(over="ignore")
     def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after each step, and what the backward pass needs."""
-        width = self.width
-        embedded = np.ones((*inputs.shape, width + 1), state.dtype)
-        embedded[..., :width] = self.embedding.take(inputs, axis=0)
-        gates = self.from_input @ embedded.transpose(0, 2, 1)
-        keeps = (inputs != END).astype(state.dtype)
+        """The state after each step, and what the backward pass needs.
+
+        An exponential costs a third of a tanh. So the gates are ``1 / (1 + exp(-x))`` and the proposal is
+        ``2 / (1 + exp(-2x)) - 1``, with the factors -1 and -2 taken into the weights, and so into the ``recalls``.
+        """
+        width, one = self.width, state.dtype.type(1)
+        factors = np.repeat(np.array([-1, -1, -2], state.dtype), width)[:, None]
+        gates = (factors * self.from_input) @ (embedded := self._embedded(inputs)).transpose(0, 2, 1)
+        from_state, keeps = factors * self.from_state, (inputs != END).astype(state.dtype)
         recalls = np.empty_like(gates)
         befores, states = np.empty((2, len(inputs), *state.shape), state.dtype)
         for keep, before, recall, gate, after in zip(keeps, befores, recalls, gates, states):
-            np.multiply(state, keep, out=before)
-            np.matmul(self.from_state, before, out=recall)
+            np.matmul(from_state, np.multiply(state, keep, out=before), out=recall)
             switches, proposal = gate[: 2 * width], gate[2 * width :]
             switches += recall[: 2 * width]
-            switches[:] = 0.5 + 0.5 * np.tanh(0.5 * switches)
-            np.tanh(proposal + switches[width:] * recall[2 * width :], out=proposal)
+            np.divide(one, np.exp(switches) + one, out=switches)
+            proposal += switches[width:] * recall[2 * width :]
+            np.subtract(2 / (np.exp(proposal) + one), one, out=proposal)
             state = np.add(proposal, switches[:width] * (before - proposal), out=after)
         return states, (embedded, keeps, befores, gates, recalls)
 
+    def _embedded(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's embedding, followed by a 1 for the bias."""
+        return np.hstack([self.embedding, np.ones_like(self.embedding[:, :1])]).take(tokens, axis=0)
+
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each target. With a ``gradient`` to add to, also that of the loss by each state."""
+        """The log probability of each target. With a ``gradient`` to fill in, also that of the loss by each state."""
         rows = np.ones((len(states), states.shape[2], self.width + 1), states.dtype)
         rows[..., :-1] = states.transpose(0, 2, 1)
-        order = np.argsort(self._class_of[targets], kind="stable")
-        rows, targets = rows.reshape(len(targets), -1).take(order, axis=0), targets[order].astype(np.intp)
-        classes = self._class_of[targets]
-        chances, by_rows = np.zeros(len(targets), states.dtype), np.zeros_like(rows) if gradient else None
-        for name, choices, members, chosen in self._softmaxes(classes, targets):
-            weights, lanes = getattr(self, name)[choices], np.arange(len(chosen))
-            scores = weights @ rows[members].T
-            scores -= scores.max(axis=0)
-            chances[members] += scores[chosen, lanes]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            chances[members] -= np.log(totals)
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        rows, targets = rows.reshape(len(targets), -1).take(order, axis=0), targets.take(order).astype(np.intp)
+        chances, columns = np.ones(len(targets)), np.arange(len(targets))
+        by_rows = np.zeros((len(targets), self.width), rows.dtype) if gradient else None
+        # No state exceeds 1, so the weights bound the scores.
+        is_safe = all(np.max(np.abs(weights) @ np.ones_like(rows[0])) < _SAFE_SCORE for weights in self._outputs)
+        for layer, choices, members, chosen in self._softmaxes(targets):
+            weights, own_rows = self._outputs[layer][choices], rows[members]
+            scores = weights @ own_rows.T
+            if not is_safe:
+                scores = scores.astype(np.float64) - scores.max(axis=0)
+            powers, cells = np.exp(scores, out=scores), chosen * len(chosen) + columns[: len(chosen)]
+            totals = np.add.reduce(powers)
+            chances[members] *= powers.take(cells).astype(np.float64) / totals
             if gradient:
-                scores /= totals
-                scores[chosen, lanes] -= 1
-                getattr(gradient, name)[choices] += scores @ rows[members]
-                by_rows[members] += scores.T @ weights
+                powers.ravel()[cells] -= totals
+                powers *= 1 / totals
+                gradient._outputs[layer][choices] = powers @ own_rows
+                by_rows[members] += powers.T @ weights[:, :-1]
         places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return chances[places], by_rows.take(places, axis=0) if gradient else None
-
-    def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For targets sorted by class: the weights and rows of each softmax, whom it concerns, and their choices."""
-        yield "to_class", slice(None), slice(None), classes
-        edges = np.searchsorted(classes, np.arange(len(self.class_bounds)))
-        for low, high, first, last in zip(self.class_bounds, self.class_bounds[1:], edges, edges[1:]):
+        places[order] = columns
+        return np.log(chances).take(places), by_rows.take(places, axis=0) if gradient else None
+
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
+        """For targets sorted by class: the layer and rows of each softmax, whom it concerns, and their choices."""
+        classes, bounds = self._class_of.take(targets).astype(np.intp), self.class_bounds.tolist()
+        yield 0, slice(None), slice(None), classes
+        edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
+        for low, high, first, last in zip(bounds, bounds[1:], edges, edges[1:]):
             if high - low > 1 and last > first:
-                yield "to_token", slice(low, high), slice(first, last), targets[first:last] - low
+                yield 1, slice(low, high), slice(first, last), targets[first:last] - low

@@ -10,7 +10,7 @@ copies. The first wave is a single shard, and each wave is eight times as large
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,8 @@ _MAX_PASSES = 4
 class Settings:
     """The size of the model and of its training steps.
 
-    The network has ``width`` units, and ``own_tokens`` plus ``shared_tokens`` tokens in ``classes`` classes. The
-    ``listed_words`` commonest words, of at most 64 bytes each, go to every task with their counts; the counts of all
+    The network has ``width`` units, and ``own_tokens`` plus ``shared_tokens`` tokens in ``classes`` classes. At most
+    ``listed_words`` of the commonest words, of up to 64 bytes each, go to every task with their counts; those of all
     others are joined. A task trains on about ``shard_tokens`` tokens, in at most ``lanes`` lanes and windows of
     ``steps`` steps.
     """
@@ -72,14 +72,17 @@ class Lexicon:
     own_tokens: int
     shared_tokens: int
 
-    def tokenize(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the list or -1, and the tokens of all texts, each text followed by ``END``."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+    def shared_token(self, words: pa.Array) -> np.ndarray:
+        """Which of the shared tokens each word falls to, by its first two bytes, unless it has its own."""
         _, offsets, content = words.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
         content = np.frombuffer(content or b"", np.uint8)
         first, second = content[offsets[:-1]].astype(np.int32), content.take(offsets[:-1] + 1, mode="clip")
-        shared = np.where(np.diff(offsets) > 1, 256 * first + second, first) % self.shared_tokens
+        return np.where(np.diff(offsets) > 1, 256 * first + second, first) % self.shared_tokens
+
+    def tokenize(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in the list or -1, and the tokens of all texts, each text followed by ``END``."""
+        places, shared = pc.index_in(words, self.words).fill_null(-1).to_numpy(), self.shared_token(words)
         tokens = 1 + np.where((places >= 0) & (places < self.own_tokens), places, self.own_tokens + shared)
         return places, np.insert(tokens.astype(np.uint16), bounds[1:], END)
 
@@ -109,20 +112,17 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings(), text_co
     texts = docs.select(column(text_col).cast("string").alias("text"))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    commonest = counts.where(F.length("word") <= _MAX_LISTED_WORD_BYTES).orderBy(F.desc("count"), "word")
-    listed = commonest.limit(settings.listed_words).toArrow()
-    words = listed["word"].combine_chunks().cast(pa.binary())
-    lexicon = Lexicon(words, listed["count"].to_numpy(), min(settings.own_tokens, len(listed)), settings.shared_tokens)
+    lexicon, documents = _lexicon(counts, settings), texts.count()
 
     # Every word weighs its count plus one. Each shared token has one more for the words that were never seen.
-    unowned = counts.join(F.broadcast(commonest.limit(lexicon.own_tokens)), "word", "left_anti")
-    shared = unowned.groupBy(_shared_token(settings.shared_tokens)).agg(F.sum("count"), F.count("*")).collect()
-    documents, own_counts = texts.count(), lexicon.counts[: lexicon.own_tokens]
-    masses = np.concatenate([[documents], own_counts, np.zeros(settings.shared_tokens)]) + 1
-    for token, occurrences, distinct in shared:
-        masses[1 + lexicon.own_tokens + token] += occurrences + distinct
-    total = documents + int(own_counts.sum()) + sum(occurrences for _, occurrences, _ in shared)
-    distinct = (documents > 0) + lexicon.own_tokens + sum(distinct for _, _, distinct in shared)
+    by_opening = counts.groupBy(_shared_token(settings.shared_tokens)).agg(F.sum("count"), F.count("*")).collect()
+    own_masses, shared_masses = lexicon.counts[: lexicon.own_tokens] + 1, np.ones(settings.shared_tokens)
+    for token, occurrences, words in by_opening:
+        shared_masses[token] += occurrences + words
+    np.subtract.at(shared_masses, lexicon.shared_token(lexicon.words)[: lexicon.own_tokens], own_masses)
+    masses = np.concatenate([[documents + 1], own_masses, shared_masses])
+    total = documents + sum(occurrences for _, occurrences, _ in by_opening)
+    distinct = (documents > 0) + sum(words for _, _, words in by_opening)
 
     network = Network.initial(masses, settings.width, settings.classes, settings.seed)
     network = _train(network, _shards(texts, lexicon, -(-total // settings.shard_tokens)), settings)
@@ -155,6 +155,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     schema = "n_tokens long, n_known long, log_counts double, log_rates double, unlisted array<binary>"
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text"))
+    # Texts of similar length share a batch, so that few steps are spent on the longest of a batch alone.
+    texts = texts.sortWithinPartitions(F.desc(F.octet_length("text")))
     rows = with_fields(texts, score, schema, F.col("text"), chunk_size=_CHUNK_BYTES).drop("text")
     # The numbers are stable, because they are written once and then only read.
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -188,17 +190,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
+def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
+    """The commonest words. A histogram gives the least count at which they all fit, so no word has to be ranked."""
+    short = counts.where(F.length("word") <= _MAX_LISTED_WORD_BYTES)
+    levels = short.groupBy("count").agg(F.count("*").alias("words"))
+    levels = levels.orderBy(F.desc("count")).limit(settings.listed_words).toArrow()
+    fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= settings.listed_words]
+    listed = short.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
+    words = listed["word"].combine_chunks().cast(pa.binary())
+    return Lexicon(words, listed["count"].to_numpy(), min(settings.own_tokens, len(listed)), settings.shared_tokens)
+
+
 def _shared_token(count: int) -> Column:
-    """Which shared token ``word`` stands for, as ``Lexicon.tokenize`` reckons it."""
+    """Which shared token ``word`` stands for, as ``Lexicon.shared_token`` reckons it."""
     return F.conv(F.hex(F.substring("word", 1, 2)), 16, 10).cast("int") % count
 
 
 def _shards(texts: DataFrame, lexicon: Lexicon, count: int) -> DataFrame:
     """The distinct documents as ``tokens`` of two bytes, dealt into ``count`` shards and stored by ``wave``."""
+    owners = replace(lexicon, words=pa.concat_arrays([lexicon.words[: lexicon.own_tokens]]), counts=np.empty(0))
 
     def encode(values: pa.Array) -> tuple:
         words, bounds = _words(values)
-        _, tokens = lexicon.tokenize(words, bounds)
+        _, tokens = owners.tokenize(words, bounds)
         return ([part.tobytes() for part in np.split(tokens, (bounds + np.arange(len(bounds)))[1:-1])],)
 
     encoded = with_fields(texts, encode, "tokens binary", F.col("text"), chunk_size=_CHUNK_BYTES).select("tokens")

@@ -60,6 +60,13 @@ def test_state_is_carried_across_windows_as_in_one_unbroken_pass(network, window
     assert found == pytest.approx([step_by_step(network, tokens) for tokens in docs])
 
 
+def test_weights_too_large_for_plain_exponentials_still_give_the_right_score(network):
+    large, tokens = network.with_parameters(network.parameters.astype(np.float32)), [3, 8, 5, END]
+    large.to_token[:, -1] += 500
+    [score] = large.log_likelihoods(np.array(tokens), np.array([0, 4]))
+    assert score == pytest.approx(step_by_step(network, tokens), rel=1e-3)
+
+
 def test_the_gradient_equals_finite_differences(network):
     rng = np.random.default_rng(3)
     window = rng.integers(0, 9, (6, 4)), rng.integers(0, 9, (6, 4)), rng.normal(size=(3, 4))
