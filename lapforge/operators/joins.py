@@ -52,18 +52,17 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame):
-        self._names = keys.columns
+        self._source, self._names, self._few = keys, keys.columns, _if_few(keys)
+        self._many = materialize(keys.distinct()) if self._few is None else None
         self._pair = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")][:2]
-        spark, few = keys.sparkSession, _if_few(keys)
-        self._keys = materialize(keys.distinct()) if few is None else spark.createDataFrame(few, keys.schema)
-        self._is_empty = few is not None and not len(few)
         self._listing = None
         if len(self._pair) == 2:
-            self._listing = _listing(_if_few(self._keys.select(self._pair)) if few is None else few.select(self._pair))
+            pairs = _if_few(self._many.select(self._pair)) if self._few is None else self._few.select(self._pair)
+            self._listing = _listing(pairs)
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
-        return self._is_empty
+        return self._few is not None and not len(self._few)
 
     def values(self, expression: Column) -> list | None:
         """The distinct values of an expression over the keys, or ``None`` if there are too many to list."""
@@ -86,6 +85,12 @@ class KeySet:
             return lookup(df, keys, self._names, "left_semi").selectExpr(*df.columns)
         return join_with_null_keys(df, keys, self._names, "left_semi")
 
+    @cached_property
+    def _keys(self) -> DataFrame:
+        if self._few is None:
+            return self._many
+        return self._source.sparkSession.createDataFrame(self._few, self._source.schema)
+
     @cached_property
     def _measures(self) -> Row:
         names = self._names

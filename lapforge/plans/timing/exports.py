@@ -95,6 +95,7 @@ def export_sessions(
 
     An empty table is not written. Each table is computed once, as Parquet, which is then both counted and saved.
     """
+    # Only the report outlives the scratch space.
     spark, report = laps.sparkSession, LoopState()
     with scratch_space(spark):
         tables = {

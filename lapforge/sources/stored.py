@@ -138,7 +138,8 @@ class StoredTable:
         schema = StructType([*self.schema, StructField("_load", IntegerType())])
         folders = [load.folder for load in loads]
         if only is not None and self._shelf is not None and (shelves := only.values(self._shelf)) is not None:
-            pattern = f"shelf={{{','.join(map(str, shelves))}}}"
+            # A load that was written before the table had shelves is read whole.
+            pattern = "{" + ",".join(["part-*", *(f"shelf={shelf}" for shelf in shelves)]) + "}"
             folders = [shelf for folder in folders for shelf in find_paths(self.spark, folder, pattern)]
         if not folders:
             return literal_table(self.spark, schema)

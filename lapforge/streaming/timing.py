@@ -138,7 +138,7 @@ class LiveLapTelemetry(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         self.laps = StoredTable(spark, f"{folder}/laps", _BOUNDED_LAP, shelf=_shelf())
         self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int", shelf=_shelf())
-        self.figures = StoredTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._KEY)
+        self.figures = StoredTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._KEY, shelf=_shelf())
         super().__init__(spark, folder, [self.laps, self.samples, self.figures])
 
     def prepare(self, laps: DataFrame, samples: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 from lapforge.runtime import build_session
 
+# Tests run many tiny queries. For those the quick compiler alone is faster, and so is the cheapest way to start
+# the helper process that Hadoop needs for every local file.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,8 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Tests run many tiny queries, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -78,6 +78,14 @@ def test_compaction_leaves_a_large_snapshot_alone_until_as_much_has_followed(spa
     assert_rows(table.read(), [(number, "row") for number in range(10)])
 
 
+def test_a_narrowed_read_finds_loads_with_and_without_shelves(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), SCHEMA).add(frame(spark, SCHEMA, [(1, "early"), (2, "early")]))
+    table = StoredTable(spark, str(tmp_path), SCHEMA, shelf=F.col("key") % 2)
+    table.add(frame(spark, SCHEMA, [(1, "late"), (2, "late"), (None, "late")]))
+    narrowed = table.read(KeySet(frame(spark, "key int", [(1,), (None,)])))
+    assert_rows(narrowed, [(1, "early"), (1, "late"), (None, "late")])
+
+
 def test_a_content_label_ignores_order_but_not_repeats_or_where_a_null_stands(spark):
     def label(*rows: tuple) -> str:
         return content_label(frame(spark, "a int, b int", rows))
