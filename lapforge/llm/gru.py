@@ -146,7 +146,8 @@ class Network:
         """
         width, one = self.width, state.dtype.type(1)
         factors = np.repeat(np.array([-1, -1, -2], state.dtype), width)[:, None]
-        gates = (factors * self.from_input) @ (embedded := self._embedded(inputs)).transpose(0, 2, 1)
+        embedded = self._embedded(inputs)
+        gates = (factors * self.from_input) @ embedded.transpose(0, 2, 1)
         from_state, keeps = factors * self.from_state, (inputs != END).astype(state.dtype)
         recalls = np.empty_like(gates)
         befores, states = np.empty((2, len(inputs), *state.shape), state.dtype)

@@ -8,7 +8,6 @@ from functools import cache, cached_property
 import numpy as np
 
 UPPER, LOWER, MARK, DIGIT, SPACE, PUNCTUATION, SYMBOL, OTHER = range(8)
-CLASS_COUNT = 8
 LINE_FEED = ord("\n")
 
 _CLASS_OF_CATEGORY = {"L": LOWER, "M": MARK, "N": DIGIT, "Z": SPACE, "P": PUNCTUATION, "S": SYMBOL, "C": OTHER}
