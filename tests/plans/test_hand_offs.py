@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from lapforge.cli import main
 from lapforge.keys import DRIVER, ENTRY, RACE, Seasons
@@ -78,7 +77,7 @@ def test_later_seasons_get_pace_when_asked_and_saved_features_spare_the_telemetr
 def test_a_feature_file_is_resumed_without_recomputing_or_touching_its_rows(spark, two_seasons, tmp_path):
     saved = tmp_path / "features" / "saved.csv"
     saved.parent.mkdir()
-    saved.write_text(f"﻿season,round,session_type,driver_id,{','.join(FEATURES)}\n2023,1,FP2,ANA{',' * 10}7\n")
+    saved.write_text(f"season,round,session_type,driver_id,{','.join(FEATURES)}\n2023,1,FP2,ANA{',' * 10}7\n", "utf-8-sig")
     command = ["csv", "extend", "--input", two_seasons, "--features", str(saved), "--output", str(tmp_path)]
     main([*command, "--seasons", "2018", "2025"])
     after_first_run = files_under(saved.parent)
