@@ -50,12 +50,18 @@ class ToxicityModel:
         return pd.Index(self.cues)
 
     def find_cues(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
-        """The sentences of a batch, and for each cue in them, in order, its sentence and its number."""
+        """The sentences of a batch, and for each cue in them, in order, its sentence and its number.
+
+        A word counts once in a sentence, however often it is repeated there.
+        """
         words, hashes = _words_and_stems(texts)
         sentences, sentence_of_word = _sentences(texts, words)
         numbers = self._index.get_indexer(hashes.ravel())
         found = np.flatnonzero(numbers >= 0)
-        return sentences, sentence_of_word[found // hashes.shape[1]], numbers[found]
+        word, form = np.divmod(found, hashes.shape[1])
+        sentence = sentence_of_word[word]
+        is_first = ~pd.Index(hashes[word, 0] ^ (sentence * hashes.shape[1] + form)).duplicated()
+        return sentences, sentence[is_first], numbers[found[is_first]]
 
 
 def fit_toxicity_model(
@@ -143,7 +149,7 @@ def _telling_cues(labelled: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
     toxic_share = labelled.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
     if not toxic_share or toxic_share == 1:
         return np.empty(0, np.int64), np.empty(0)
-    counts = labelled.mapInArrow(_count_documents, "cue long, toxic long, total long")
+    counts = labelled.mapInArrow(_count_cues, "cue long, toxic long, total long")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / toxic_share) + clean * F.coalesce(F.log((1 - share) / (1 - toxic_share)), F.lit(0))
@@ -153,22 +159,26 @@ def _telling_cues(labelled: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
     return best["cue"].to_numpy(), best["evidence"].to_numpy()
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic documents, and how many in all, each word and stem stands."""
+def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and stem stands in toxic documents, and in all.
+
+    A document counts each of its words once. So repeating a word adds no evidence, while every other form of it adds
+    to that of its stem, which thus stands out from the rare words that a few toxic documents share by chance.
+    """
     for batch in batches:
         for rows in chunks(batch["text"], _COUNT_BYTES):
             part = batch[rows]
-            found = pa.concat_tables(_distinct_cues(part[chunk]) for chunk in chunks(part["text"]))
+            found = pa.concat_tables(_cues_of_distinct_words(part[chunk]) for chunk in chunks(part["text"]))
             counts = found.group_by("cue", use_threads=False).aggregate([("label", "sum"), ("label", "count")])
             named = {"cue": counts["cue"], "toxic": counts["label_sum"], "total": counts["label_count"]}
             yield from pa.table(named).to_batches()
 
 
-def _distinct_cues(batch: pa.RecordBatch) -> pa.Table:
+def _cues_of_distinct_words(batch: pa.RecordBatch) -> pa.Table:
     words, hashes = _words_and_stems(read_texts(batch["text"]))
-    cues = [pd.unique(own[own != 0]) for own in np.split(hashes, words.bounds[1:-1])]
-    labels = np.repeat(batch["label"].to_numpy().astype(np.int64), list(map(len, cues)))
-    return pa.table({"cue": np.concatenate(cues), "label": labels})
+    is_first = ~pd.Index(hashes[:, 0] ^ words.owners).duplicated()
+    cues, owners = hashes[is_first].ravel(), np.repeat(words.owners[is_first], hashes.shape[1])
+    return pa.table({"cue": cues, "label": batch["label"].to_numpy().astype(np.int64)[owners]}).filter(cues != 0)
 
 
 def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lapforge.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, random_words, with_clashes
 from tests.support import frame
 
 SCHEMA = "text string, label int"
@@ -41,6 +41,18 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark, mode
         assert [text[span.start : span.end] for span in rows[number].offending] == ([offence] if offence else [])
 
 
+def test_two_documents_with_many_forms_of_an_insult_teach_its_stem_and_not_a_word_they_happen_to_share(spark):
+    rng = random.Random(4)
+
+    def insulting() -> str:
+        return " ".join(f"{prose(rng, 7)[:-1]} vork{ending}." for ending in random_words(rng, 5))
+
+    rows = [(prose(rng, 40), 0) for _ in range(60)] + [(f"{insulting()} Quill, quill, quill.", 1) for _ in range(2)]
+    model = fit_toxicity_model(frame(spark, SCHEMA, rows))
+    scored = by_id(score_toxicity(documents(spark, [insulting(), "Quill, quill, quill."]), model))
+    assert scored[0].score > 0.5 > scored[1].score
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     [row] = score_toxicity(documents(spark, ["😀 Tane GRAX! Riso?\nzub。Kalo pe"]), model, threshold=0).collect()
     assert [(span.start, span.end) for span in row.offending] == [(2, 11), (13, 17), (19, 22), (23, 30)]
