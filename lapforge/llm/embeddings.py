@@ -5,6 +5,10 @@ unit vectors are at most ``d`` apart, one of them is within ``d / 2`` of that bo
 guest, each cell whose border is that near, and no link is lost. The centroids then decide only how much work there
 is, never the result. A crowded cell is dealt into blocks, and a task multiplies one block by one other. It returns
 each vector's number of links and a spanning forest, never the pairs.
+
+The vectors within half the linking angle of their centroid are the cell's core. By the triangle inequality any two of
+them are linked, so they are counted and not multiplied with each other. No two centroids are near duplicates, so a
+crowd of close copies becomes the core of a single cell, and costs work in proportion to its size.
 """
 
 import math
@@ -37,9 +41,9 @@ _ROUNDING = 1e-6
 class Cells:
     """How the vectors are divided. These settings change the cost, not the result.
 
-    There are ``count`` cells; by default the square root of the largest group's size. K-means takes ``steps`` over a
-    sample of about ``sample_rows_per_cell`` vectors per cell, and the centroids hold at most ``MAX_CENTROID_VALUES``
-    numbers. A task multiplies two blocks of about ``block_rows`` vectors.
+    There are up to ``count`` cells; by default the square root of the largest group's size. K-means takes ``steps``
+    over a sample of about ``sample_rows_per_cell`` vectors per cell, and the centroids hold at most
+    ``MAX_CENTROID_VALUES`` numbers. A task multiplies two blocks of about ``block_rows`` vectors.
     """
 
     count: int | None = None
@@ -71,8 +75,8 @@ def near_duplicate_vectors(
         .groupBy(*_DIGEST, "group")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
-    placed = materialize(_with_cells(points, fit_centroids(points, cells), min_cosine))
-    found = materialize(_compare(_block_pairs(placed, cells.block_rows), min_cosine))
+    placed = materialize(_with_cells(points, fit_centroids(points, cells, min_cosine), min_cosine))
+    found = materialize(_compare(_block_pairs(placed, cells.block_rows), min_cosine).unionByName(_core_links(placed)))
 
     totals = found.groupBy(*_DIGEST).agg(F.sum("links").alias("links"))
     counted = lookup(points.select(*_DIGEST, "first", "copies"), totals, _DIGEST)
@@ -84,10 +88,11 @@ def near_duplicate_vectors(
     return rows.select(F.col("vec_id").alias(id_col), "n_links", "component_id", kept.alias("kept"))
 
 
-def fit_centroids(points: DataFrame, cells: Cells) -> np.ndarray:
+def fit_centroids(points: DataFrame, cells: Cells, min_cosine: float = MIN_COSINE) -> np.ndarray:
     """Unit centroids by spherical k-means (Dhillon and Modha, 2001), for the commonest length of ``vector``.
 
-    Each step is one Spark job that sums the sample's vectors by their nearest centroid.
+    Each step is one Spark job that sums the sample's vectors by their nearest centroid. A centroid whose cosine with
+    an earlier one reaches ``min_cosine`` is given up, since their vectors would only visit each other.
     """
     groups = points.groupBy("group", F.size("vector").alias("width")).count()
     widths = groups.groupBy("width").agg(F.sum("count").alias("rows"), F.max("count").alias("largest"))
@@ -96,12 +101,20 @@ def fit_centroids(points: DataFrame, cells: Cells) -> np.ndarray:
     period = max(1, rows // (count * cells.sample_rows_per_cell))
     sample = materialize(points.where((F.size("vector") == width) & (F.pmod("digest_a", F.lit(period)) == 0)))
     seeds = sample.orderBy("digest_b").limit(count).select("vector").toArrow()["vector"].combine_chunks()
-    centroids = _unit_vectors(seeds) if len(seeds) else np.eye(1, width)
+    centroids = _set_apart(_unit_vectors(seeds), min_cosine) if len(seeds) else np.eye(1, width)
     for _ in range(cells.steps if len(centroids) > 1 else 0):
-        centroids = _moved_centroids(sample.select("vector"), centroids)
+        centroids = _set_apart(_moved_centroids(sample.select("vector"), centroids), min_cosine)
     return centroids
 
 
+def _set_apart(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    is_repeat, step = np.zeros(len(centroids), bool), max(1, _PRODUCTS_PER_CHUNK // len(centroids))
+    for start in range(0, len(centroids), step):
+        is_near = centroids[start : start + step] @ centroids[: start + step].T >= min_cosine
+        is_repeat[start : start + step] = np.tril(is_near, start - 1).any(axis=1)
+    return centroids[~is_repeat]
+
+
 def _moved_centroids(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for rows in chunks(batch["vector"], _chunk_size(centroids)):
@@ -130,7 +143,11 @@ def _rows(vectors: DataFrame, id_col: str, vector_col: str, group_col: str | Non
 
 
 def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:
-    """Add each vector's ``home`` cell and the cells it ``visits``. A vector of another length has cell 0 alone."""
+    """Add each vector's ``home`` cell, whether it is ``in_core`` there, and the cells it ``visits``.
+
+    A vector of another length than the centroids has cell 0 alone, outside the core.
+    """
+    core_cosine = math.sqrt(max(0.0, 1 + min_cosine) / 2) + _ROUNDING
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) / 2
 
     def place(vectors: pa.Array) -> tuple:
@@ -144,35 +161,52 @@ def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) ->
         homes, which = np.unique(nearest[row], return_inverse=True)
         apart = np.sqrt(np.maximum(0, 2 - 2 * (centroids[homes] @ centroids.T)[which, cell]))
         is_near = behind[row, cell] <= apart * reach + _ROUNDING
-        home = np.zeros(len(vectors), np.int32)
-        home[rows] = nearest
+        home, in_core = np.zeros(len(vectors), np.int32), np.zeros(len(vectors), bool)
+        home[rows], in_core[rows] = nearest, nearness.max(axis=1) >= core_cosine
         counts = np.bincount(rows[row[is_near]], minlength=len(vectors))
-        return home, list_array(bounds_of(counts), cell[is_near].astype(np.int32))
+        return home, in_core, list_array(bounds_of(counts), cell[is_near].astype(np.int32))
 
-    return with_fields(points, place, "home int, visits array<int>", F.col("vector"), chunk_size=_chunk_size(centroids))
+    schema = "home int, in_core boolean, visits array<int>"
+    return with_fields(points, place, schema, F.col("vector"), chunk_size=_chunk_size(centroids))
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """For each vector of a core, the rows it ``links`` with there, and the least id among them all, ``root``."""
+    members = placed.where("in_core").select(*_DIGEST, "first", "copies", "group", "home")
+    cores = members.groupBy("group", "home").agg(F.min("first").alias("root"), F.sum("copies").alias("size"))
+    return lookup(members, cores, ["group", "home"]).selectExpr(*_DIGEST, "first", "root", "size - copies AS links")
 
 
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
     """Send every vector to the tasks that need it. A task is a cell, its ``host_block`` and its ``other_block``.
 
-    The cell's own vectors fill its first blocks and its guests the following ones. Each of the former blocks meets
-    itself and every later block.
+    The cell's core fills its first blocks, the rest of its own vectors the following ones, and its guests the last.
+    All blocks meet, but for two of the core or two of guests.
     """
     members = placed.withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
     members = members.withColumns({"width": F.size("vector"), "is_home": F.col("cell") == F.col("home")})
     # Should two cells collide in this hash, they are merely dealt into more blocks than they need.
     members = members.withColumn("cell_hash", F.xxhash64("group", "width", "cell"))
     blocks = members.groupBy("cell_hash").agg(
-        F.ceil(F.count_if("is_home") / block_rows).alias("home_blocks"),
+        F.ceil(F.count_if(F.col("is_home") & F.col("in_core")) / block_rows).alias("core_blocks"),
+        F.ceil(F.count_if(F.col("is_home") & ~F.col("in_core")) / block_rows).alias("rim_blocks"),
         F.ceil(F.count_if(~F.col("is_home")) / block_rows).alias("guest_blocks"),
         F.count("*").alias("size"),
     )
-    members = members.join(join_side(blocks.where("home_blocks > 0 AND size > 1").drop("size")), "cell_hash")
-    own = F.expr("if(is_home, pmod(digest_b, home_blocks), home_blocks + pmod(digest_b, guest_blocks))")
-    partners = F.expr("sequence(0, home_blocks + if(is_home, guest_blocks, 0) - 1)")
+    blocks = blocks.where("core_blocks + rim_blocks > 0 AND rim_blocks + guest_blocks > 0 AND size > 1")
+    members = members.join(join_side(blocks.drop("size")), "cell_hash")
+    own = F.expr(
+        """CASE WHEN NOT is_home THEN core_blocks + rim_blocks + pmod(digest_b, guest_blocks)
+                WHEN NOT in_core THEN core_blocks + pmod(digest_b, rim_blocks)
+                ELSE pmod(digest_b, core_blocks) END"""
+    )
+    partners = F.sequence(
+        F.expr("if(is_home AND in_core, core_blocks, 0)"),
+        F.expr("core_blocks + rim_blocks + if(is_home, guest_blocks, 0) - 1"),
+    )
     members = members.withColumn("block", own).withColumn("partner", F.explode(partners))
     pair = {"host_block": F.least("block", "partner"), "other_block": F.greatest("block", "partner")}
-    return members.withColumns(pair).drop("cell_hash", "is_home", "home_blocks", "guest_blocks", "partner")
+    return members.withColumns(pair).drop(*blocks.columns, "is_home", "in_core", "partner")
 
 
 def _compare(members: DataFrame, min_cosine: float) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapforge.llm import embeddings
 from lapforge.llm.embeddings import Cells, fit_centroids, near_duplicate_vectors
 from tests.llm.support import least_reachable, with_clashes
 from tests.support import assert_rows, frame
@@ -29,6 +30,24 @@ def test_no_link_is_lost_or_doubled_at_the_borders_of_cells_and_blocks(spark, ce
     assert_rows(near_duplicate_vectors(table, cells=cells), by_brute_force(vectors, labels))
 
 
+def test_a_crowd_of_close_copies_is_counted_exactly_without_being_paired(spark, monkeypatch):
+    rng, sent, compare = np.random.default_rng(3), [], embeddings._compare
+    # The looser copies link with only a part of the crowd.
+    noise = np.repeat([0.02, 0.2], [1500, 10])[:, None]
+    vectors = np.vstack([1 + noise * rng.normal(size=(len(noise), 16)), rng.normal(size=(100, 16))])
+    vectors = np.vstack([vectors, vectors[::50]])
+    labels = rng.integers(0, 2, len(vectors))
+
+    def counting(members, *arguments):
+        sent.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(embeddings, "_compare", counting)
+    table = frame(spark, SCHEMA, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
+    assert_rows(near_duplicate_vectors(table, cells=Cells(block_rows=40)), by_brute_force(vectors, labels))
+    assert sum(sent) < 4 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(10 + place, vector, 1) for place, vector in enumerate(unusable)]
