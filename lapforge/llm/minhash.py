@@ -7,7 +7,8 @@ No bucket is paired up, capped or gathered in one task:
 
 1. Documents with the same shingle set are folded into the first of them.
 2. Each member of a bucket is verified against the bucket's leader, the member with the most company in all its
-   buckets. In a group of near copies that is a central one, so the group is settled in linear work.
+   buckets. In a group of near copies that is a central one, so the group is settled in linear work, which is salted
+   over as many tasks as its size asks for.
 3. A bucket whose members then lie in several components may hide more links. Typically they only share a passage.
    An exact filter on their rarest shingles leaves the few pairs across components that can still be similar.
 
@@ -31,6 +32,7 @@ from lapforge.operators.joins import lookup
 from lapforge.runtime import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
+PAIRS_PER_SALT = 1024
 
 _SHINGLES_PER_BLOCK = 1024
 
@@ -183,12 +185,21 @@ def _pairs_with_leaders(members: DataFrame, company: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, shingles: DataFrame, method: CirculantMinHash) -> DataFrame:
     """Those pairs of ids ``a`` and ``b`` whose whole sets are similar enough."""
-    both = pairs.join(shingles.selectExpr("doc_id AS b", "set AS set_b"), "b")
-    both = both.join(shingles.selectExpr("doc_id AS a", "set AS set_a"), "a")
+    both = _with_both_sets(materialize(pairs), shingles)
     linked = both.where(method.is_enough(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a"), F.size("set_b")))
     return materialize(linked.select("a", "b"))
 
 
+def _with_both_sets(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Add ``set_a`` and ``set_b``. An ``a`` sends a copy of its set to each share of about ``PAIRS_PER_SALT`` pairs."""
+    shares = join_side(pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS_PER_SALT).alias("salts")))
+    copies = shingles.selectExpr("doc_id AS a", "set AS set_a").join(shares, "a")
+    copies = copies.selectExpr("a", "set_a", "explode(sequence(0, salts - 1)) AS salt")
+    dealt = pairs.join(shares.where("salts > 1"), "a", "left")
+    dealt = dealt.selectExpr("a", "b", "pmod(xxhash64(b), coalesce(salts, 1)) AS salt")
+    return dealt.join(shingles.selectExpr("doc_id AS b", "set AS set_b"), "b").join(copies, ["a", "salt"])
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The documents, with their components, of buckets that hold unverified pairs from different components."""
     placed = with_component(members.where("size > 2"), "doc_id", components)

@@ -1,6 +1,7 @@
 """Near duplicates against a comparison of every pair. The texts are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -55,6 +56,7 @@ def test_components_equal_those_of_every_pair(spark, texts):
 
 def test_crowded_buckets_lose_no_link_and_nothing_needs_a_broadcast(spark, texts, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(minhash, "PAIRS_PER_SALT", 4)
     short = [text for text in texts if len(spaced_words(text)) in range(20, 200)]
     # In a universe of two values, every one of these texts falls into the same bucket.
     one_bucket = CirculantMinHash(bands=1, rows_per_band=1, universe_bits=1)
@@ -77,6 +79,17 @@ def test_the_work_on_near_copies_and_on_a_common_passage_is_linear(spark, monkey
     assert sum(verified) < 10 * len(made)
 
 
+def test_the_pairs_of_a_hot_leader_are_dealt_into_bounded_shares_and_none_is_lost(spark):
+    count = 5 * minhash.PAIRS_PER_SALT
+    shingles = spark.range(count + 3).selectExpr("id AS doc_id", "array(id) AS set")
+    pairs = spark.range(2, count + 3).selectExpr("bigint(id = 2) AS a", "id AS b")
+    rows = minhash._with_both_sets(pairs, shingles).collect()
+    assert sorted((*row.set_a, *row.set_b) for row in rows) == sorted(map(tuple, pairs.collect()))
+    shares = Counter((row.a, row.salt) for row in rows)
+    assert len(shares) == 5 + 1
+    assert max(shares.values()) < 1.2 * minhash.PAIRS_PER_SALT
+
+
 def test_a_signature_is_the_least_value_under_each_circular_shift():
     method = CirculantMinHash(bands=4, rows_per_band=5, universe_bits=6)
     first, shifted = minhash._permutations(6, 20, 0)
