@@ -5,7 +5,7 @@ and the document's score is their noisy-or, ``1 - prod(1 - p)`` (Viola, Platt an
 documents' labels lays the blame on single sentences, although no sentence was ever labelled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,13 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.llm.frames import bounded_sample, chunks, list_array, prepare_workers, read_texts, with_text_fields
+from lapforge.llm.frames import (
+    bounded_sample,
+    chunks,
+    join_side,
+    list_array,
+    prepare_workers,
+    read_texts,
+    with_text_fields,
+)
 from lapforge.llm.numerics import Adam, sigmoid
 from lapforge.llm.texts import DIGIT, Spans, Texts, bounds_of, code_points, hash_spans, sums_between
-from lapforge.runtime import materialize
+from lapforge.runtime import literal_table, materialize
 
 STEM_LENGTHS = (4, 5, 7)
-MAX_CUES = 4096
 MAX_EXAMPLES = 50_000
 MAX_EXAMPLE_CUES = 1_000_000
 TRAINING_STEPS = 300
@@ -54,45 +61,30 @@ class ToxicityModel:
 
         A word counts once in a sentence, however often it is repeated there.
         """
-        words, hashes = _words_and_stems(texts)
-        sentences, sentence_of_word = _sentences(texts, words)
-        numbers = self._index.get_indexer(hashes.ravel())
-        found = np.flatnonzero(numbers >= 0)
-        word, form = np.divmod(found, hashes.shape[1])
-        sentence = sentence_of_word[word]
-        is_first = ~pd.Index(hashes[word, 0] ^ (sentence * hashes.shape[1] + form)).duplicated()
-        return sentences, sentence[is_first], numbers[found[is_first]]
+        sentences, sentence, cue = _cues_in_sentences(texts, lambda hashes: self._index.get_indexer(hashes) >= 0)
+        return sentences, sentence, self._index.get_indexer(cue)
 
 
 def fit_toxicity_model(
     labelled: DataFrame,
-    max_cues: int = MAX_CUES,
     max_examples: int = MAX_EXAMPLES,
     max_example_cues: int = MAX_EXAMPLE_CUES,
     ridge: float = RIDGE,
 ) -> ToxicityModel:
     """Learn from a table of ``text`` and ``label``, 1 for toxic and 0 for clean. Other rows are left out.
 
-    Words and stems are counted over all distinct rows, and the ``max_cues`` most telling become cues. Their weights
-    are fitted on a sample of at most ``max_examples`` documents with ``max_example_cues`` cues in all. Weights are
-    never negative, so no friendly word can hide an insult. Each is held back by ``ridge`` over the square of its
-    cue's evidence. Repeated rows count once. Without both toxic and clean examples, no word is a cue.
+    Words and stems are counted over all distinct rows, and every telling one becomes a cue, however many there are.
+    Their weights are fitted on a sample of at most ``max_examples`` documents with ``max_example_cues`` cues in all.
+    Weights are never negative, so no friendly word can hide an insult. Each is held back by ``ridge`` over the square
+    of its cue's evidence. Repeated rows count once. Without both toxic and clean examples, no word is a cue.
     """
     labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
-    labelled = materialize(labelled.distinct())
-    cues, evidence = _telling_cues(labelled, max_cues)
-    unweighted = ToxicityModel(cues, np.zeros(len(cues)), 0.0)
-
-    def bag(texts: Texts) -> tuple:
-        sentences, sentence, cue = unweighted.find_cues(texts)
-        bounds = np.searchsorted(sentence, sentences.bounds)
-        in_text = sentence - sentences.bounds[sentences.owners[sentence]]
-        return sentences.counts, list_array(bounds, in_text), list_array(bounds, cue)
-
-    bags = with_text_fields(labelled, bag, "sentences long, sentence array<long>, cue array<long>", "text")
-    bags = materialize(bags.withColumn("draw", F.xxhash64("text", "label")).drop("text").where("sentences > 0"))
+    labelled = materialize(labelled.distinct().withColumn("draw", F.xxhash64("text", "label")))
+    bags = _bags(_first_drawn(labelled, max_examples), _telling_cues(labelled))
     sample = bounded_sample(bags, F.col("draw"), F.size("cue"), max_examples, max_example_cues)
-    weights, bias = _fit_noisy_or(sample, _MIN_PENALTY + ridge / evidence**2)
+    cues, firsts, numbers = np.unique(pc.list_flatten(sample["cue"]).to_numpy(), return_index=True, return_inverse=True)
+    evidence = pc.list_flatten(sample["evidence"]).to_numpy()[firsts]
+    weights, bias = _fit_noisy_or(sample, numbers, _MIN_PENALTY + ridge / evidence**2)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -141,22 +133,33 @@ def _sentences(texts: Texts, words: Spans) -> tuple[Spans, np.ndarray]:
     return texts.spans(words.starts[is_first], words.ends[is_last]), np.cumsum(is_first) - 1
 
 
-def _telling_cues(labelled: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words and stems that most surely favour toxic documents, and the evidence for it: a log likelihood ratio."""
+def _cues_in_sentences(
+    texts: Texts, is_wanted: Callable[[np.ndarray], np.ndarray]
+) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The sentences, and the sentence and hash of each wanted word and stem. A word counts once in a sentence."""
+    words, hashes = _words_and_stems(texts)
+    sentences, sentence_of_word = _sentences(texts, words)
+    found = np.flatnonzero(is_wanted(hashes.ravel()))
+    word, form = np.divmod(found, hashes.shape[1])
+    sentence = sentence_of_word[word]
+    is_first = ~pd.Index(hashes[word, 0] ^ (sentence * hashes.shape[1] + form)).duplicated()
+    return sentences, sentence[is_first], hashes.ravel()[found[is_first]]
+
+
+def _telling_cues(labelled: DataFrame) -> DataFrame:
+    """Every word and stem that favours toxic documents, as ``cue``, and the ``evidence``: a log likelihood ratio."""
     prepare_workers(labelled.sparkSession)
     # A long text holds more words by chance, so the share to beat is that of toxic text, not of toxic documents.
     size = F.octet_length("text")
     toxic_share = labelled.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
     if not toxic_share or toxic_share == 1:
-        return np.empty(0, np.int64), np.empty(0)
+        return literal_table(labelled.sparkSession, "cue long, evidence double")
     counts = labelled.mapInArrow(_count_cues, "cue long, toxic long, total long")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / toxic_share) + clean * F.coalesce(F.log((1 - share) / (1 - toxic_share)), F.lit(0))
     has_lift = toxic * (1 - toxic_share) >= _MIN_LIFT * toxic_share * clean
-    telling = counts.where(has_lift & (evidence >= _MIN_EVIDENCE)).select("cue", evidence.alias("evidence"))
-    best = telling.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
-    return best["cue"].to_numpy(), best["evidence"].to_numpy()
+    return counts.where(has_lift & (evidence >= _MIN_EVIDENCE)).select("cue", evidence.alias("evidence"))
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +184,41 @@ def _cues_of_distinct_words(batch: pa.RecordBatch) -> pa.Table:
     return pa.table({"cue": cues, "label": batch["label"].to_numpy().astype(np.int64)[owners]}).filter(cues != 0)
 
 
-def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """The cues' weights and the bias of greatest penalised likelihood. Sentences without cues are only counted."""
+def _first_drawn(labelled: DataFrame, count: int) -> DataFrame:
+    """Of the documents that have a word, the ``count`` that come first by ``draw``. No other can be in the sample."""
+    worded = labelled.where(F.col("text").rlike(r"[\p{L}\p{M}\p{N}]"))
+    draws = worded.select("draw").orderBy("draw").limit(count).toArrow()["draw"]
+    return worded.where(F.col("draw") <= F.lit(pc.max(draws).as_py()))
+
+
+def _bags(examples: DataFrame, cues: DataFrame) -> DataFrame:
+    """Replace each text by its number of ``sentences``, and the ``sentence``, ``cue`` and ``evidence`` of its cues.
+
+    The cues are joined, so their table need not fit in the memory of one process.
+    """
+
+    def split(texts: Texts) -> tuple:
+        sentences, sentence, cue = _cues_in_sentences(texts, lambda hashes: hashes != 0)
+        in_text = sentence - sentences.bounds[sentences.owners[sentence]]
+        forms = pa.StructArray.from_arrays([in_text, cue], ["sentence", "cue"])
+        return sentences.counts, list_array(np.searchsorted(sentence, sentences.bounds), forms)
+
+    docs = with_text_fields(examples, split, "sentences long, forms array<struct<sentence:long,cue:long>>", "text")
+    keys = docs.drop("text", "forms").columns
+    forms = docs.select(*keys, F.posexplode("forms")).select(*keys, "pos", "col.*")
+    # Its first word keeps a document without cues among the examples.
+    matched = forms.join(join_side(cues), "cue", "left").where("evidence IS NOT NULL OR pos = 0")
+    entry = F.when(F.col("evidence").isNotNull(), F.struct("sentence", "cue", "evidence"))
+    bags = matched.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("found"))
+    return materialize(bags.select(*keys, "found.sentence", "found.cue", "found.evidence"))
+
+
+def _fit_noisy_or(bags: pa.Table, cue: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """The cues' weights and the bias of greatest penalised likelihood. Sentences without cues are only counted.
+
+    ``cue`` gives each cue of the bags, in order, its place in ``penalties``.
+    """
     labels, sentence_counts = bags["label"].to_numpy(), bags["sentences"].to_numpy()
-    cue = pc.list_flatten(bags["cue"]).to_numpy()
     bag_of_cue = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cue"]).to_numpy())
     places = bounds_of(sentence_counts)[bag_of_cue] + pc.list_flatten(bags["sentence"]).to_numpy()
     _, firsts, sentence = np.unique(places, return_index=True, return_inverse=True)

@@ -1,6 +1,7 @@
 """Toxicity. The texts, and the nonsense words that stand for insults, are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -23,6 +24,16 @@ def example(rng: random.Random) -> tuple[str, str | None]:
     return " ".join(sentences), sentences[place].removesuffix(".")
 
 
+def near_copies(rng: random.Random, words: list[str], count: int) -> list[str]:
+    """Texts of these words in sentences of eight, each with one word replaced."""
+    texts = []
+    for other in random_words(rng, count):
+        copy = words.copy()
+        copy[rng.randrange(len(copy))] = other
+        texts.append(" ".join(" ".join(copy[start : start + 8]) + "." for start in range(0, len(copy), 8)))
+    return texts
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     rng = random.Random(1)
@@ -53,6 +64,26 @@ def test_two_documents_with_many_forms_of_an_insult_teach_its_stem_and_not_a_wor
     assert scored[0].score > 0.5 > scored[1].score
 
 
+def test_thousands_of_different_insults_are_all_learned(spark):
+    rng = random.Random(5)
+    insults = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1500)]
+    rows = [(f"{prose(rng, 3)[:-1]} {insult}.", 1) for insult in insults for _ in range(10)]
+    rows += [(prose(rng, 400), 0) for _ in range(1000)]
+    model = fit_toxicity_model(frame(spark, SCHEMA, rows))
+    assert score_toxicity(documents(spark, insults), model).where("score < 0.5").count() == 0
+    assert score_toxicity(documents(spark, [prose(rng, 400)]), model).first().score < 0.5
+
+
+def test_the_words_of_a_long_toxic_text_with_many_near_copies_push_no_insult_out(spark):
+    rng = random.Random(6)
+    rows = [(text, int(bool(offence))) for text, offence in (example(rng) for _ in range(1500))]
+    rows += [(f"{text} You grax.", 1) for text in near_copies(rng, random_words(rng, 2000), 100)]
+    model = fit_toxicity_model(frame(spark, SCHEMA, rows))
+    examples = [example(rng) for _ in range(200)]
+    scored = by_id(score_toxicity(documents(spark, [text for text, _ in examples]), model))
+    assert [scored[number].score >= 0.5 for number in range(200)] == [bool(offence) for _, offence in examples]
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     [row] = score_toxicity(documents(spark, ["😀 Tane GRAX! Riso?\nzub。Kalo pe"]), model, threshold=0).collect()
     assert [(span.start, span.end) for span in row.offending] == [(2, 11), (13, 17), (19, 22), (23, 30)]
