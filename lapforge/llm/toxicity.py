@@ -25,6 +25,7 @@ from lapforge.llm.frames import (
     read_texts,
     with_text_fields,
 )
+from lapforge.llm.minhash import near_duplicates
 from lapforge.llm.numerics import Adam, sigmoid
 from lapforge.llm.texts import DIGIT, Spans, Texts, bounds_of, code_points, hash_spans, sums_between
 from lapforge.runtime import literal_table, materialize
@@ -76,10 +77,13 @@ def fit_toxicity_model(
     Words and stems are counted over all distinct rows, and every telling one becomes a cue, however many there are.
     Their weights are fitted on a sample of at most ``max_examples`` documents with ``max_example_cues`` cues in all.
     Weights are never negative, so no friendly word can hide an insult. Each is held back by ``ridge`` over the square
-    of its cue's evidence. Repeated rows count once. Without both toxic and clean examples, no word is a cue.
+    of its cue's evidence. Repeated rows count once, and near copies with the same label together weigh as one
+    document. Without both toxic and clean examples, no word is a cue.
     """
     labelled = labelled.where("label IN (0, 1)").select(F.col("text").cast("string"), F.col("label").cast("int"))
-    labelled = materialize(labelled.distinct().withColumn("draw", F.xxhash64("text", "label")))
+    labelled = _weighed(materialize(labelled.distinct().withColumn("doc_id", F.xxhash64("text", "label"))))
+    # Priority sampling (Duffield, Lund and Thorup, 2007): a whole group is drawn as often as a single document.
+    labelled = labelled.withColumn("draw", (F.col("doc_id") / 2.0**64 + 0.5) / F.col("mass")).drop("doc_id")
     bags = _bags(_first_drawn(labelled, max_examples), _telling_cues(labelled))
     sample = bounded_sample(bags, F.col("draw"), F.size("cue"), max_examples, max_example_cues)
     cues, firsts, numbers = np.unique(pc.list_flatten(sample["cue"]).to_numpy(), return_index=True, return_inverse=True)
@@ -146,15 +150,23 @@ def _cues_in_sentences(
     return sentences, sentence[is_first], hashes.ravel()[found[is_first]]
 
 
+def _weighed(labelled: DataFrame) -> DataFrame:
+    """Add each row's ``mass``. The near copies of a text that have the same label share a mass of 1 evenly."""
+    members = near_duplicates(labelled).join(labelled.select("doc_id", "label"), "doc_id")
+    groups = members.groupBy("component_id", "label").count().where("count > 1")
+    masses = members.join(join_side(groups), ["component_id", "label"]).selectExpr("doc_id", "1 / count AS mass")
+    return labelled.join(join_side(masses), "doc_id", "left").fillna({"mass": 1.0})
+
+
 def _telling_cues(labelled: DataFrame) -> DataFrame:
     """Every word and stem that favours toxic documents, as ``cue``, and the ``evidence``: a log likelihood ratio."""
     prepare_workers(labelled.sparkSession)
     # A long text holds more words by chance, so the share to beat is that of toxic text, not of toxic documents.
-    size = F.octet_length("text")
+    size = F.octet_length("text") * F.col("mass")
     toxic_share = labelled.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0]
     if not toxic_share or toxic_share == 1:
         return literal_table(labelled.sparkSession, "cue long, evidence double")
-    counts = labelled.mapInArrow(_count_cues, "cue long, toxic long, total long")
+    counts = labelled.select("text", "label", "mass").mapInArrow(_count_cues, "cue long, toxic double, total double")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / toxic_share) + clean * F.coalesce(F.log((1 - share) / (1 - toxic_share)), F.lit(0))
@@ -163,7 +175,7 @@ def _telling_cues(labelled: DataFrame) -> DataFrame:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and stem stands in toxic documents, and in all.
+    """How often each word and stem stands in toxic documents, and in all, each document counted by its mass.
 
     A document counts each of its words once. So repeating a word adds no evidence, while every other form of it adds
     to that of its stem, which thus stands out from the rare words that a few toxic documents share by chance.
@@ -172,8 +184,8 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"], _COUNT_BYTES):
             part = batch[rows]
             found = pa.concat_tables(_cues_of_distinct_words(part[chunk]) for chunk in chunks(part["text"]))
-            counts = found.group_by("cue", use_threads=False).aggregate([("label", "sum"), ("label", "count")])
-            named = {"cue": counts["cue"], "toxic": counts["label_sum"], "total": counts["label_count"]}
+            counts = found.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("total", "sum")])
+            named = {"cue": counts["cue"], "toxic": counts["toxic_sum"], "total": counts["total_sum"]}
             yield from pa.table(named).to_batches()
 
 
@@ -181,7 +193,8 @@ def _cues_of_distinct_words(batch: pa.RecordBatch) -> pa.Table:
     words, hashes = _words_and_stems(read_texts(batch["text"]))
     is_first = ~pd.Index(hashes[:, 0] ^ words.owners).duplicated()
     cues, owners = hashes[is_first].ravel(), np.repeat(words.owners[is_first], hashes.shape[1])
-    return pa.table({"cue": cues, "label": batch["label"].to_numpy().astype(np.int64)[owners]}).filter(cues != 0)
+    labels, masses = batch["label"].to_numpy(), batch["mass"].to_numpy()
+    return pa.table({"cue": cues, "toxic": (labels * masses)[owners], "total": masses[owners]}).filter(cues != 0)
 
 
 def _first_drawn(labelled: DataFrame, count: int) -> DataFrame:
@@ -224,15 +237,17 @@ def _fit_noisy_or(bags: pa.Table, cue: np.ndarray, penalties: np.ndarray) -> tup
     _, firsts, sentence = np.unique(places, return_index=True, return_inverse=True)
     bag = bag_of_cue[firsts]
     plain_sentences = sentence_counts - np.bincount(bag, minlength=len(bags))
+    # A near copy also stands for those of its group that were not drawn.
+    masses = np.maximum(bags["mass"].to_numpy(), 1 / bags["draw"].to_numpy().max(initial=1))
 
-    parameters = np.append(np.zeros(len(penalties)), np.log((labels.sum() + 1e-9) / (sentence_counts.sum() + 1)))
+    parameters = np.append(np.zeros(len(penalties)), np.log((masses @ labels + 1e-9) / (masses @ sentence_counts + 1)))
     weights, optimizer = parameters[:-1], Adam(parameters, momentum=0.8, memory=0.9)
     for step in range(TRAINING_STEPS):
         bias = parameters[-1]
         log_odds = bias + np.bincount(sentence, weights[cue], len(bag))
         # A document is clean with the chance exp(-hazard).
         hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(bags)) + plain_sentences * np.logaddexp(0, bias)
-        by_hazard = np.where(labels == 1, np.exp(-hazard - _LEAK) / np.expm1(-hazard - _LEAK), 1)
+        by_hazard = masses * np.where(labels == 1, np.exp(-hazard - _LEAK) / np.expm1(-hazard - _LEAK), 1)
         by_log_odds = by_hazard[bag] * sigmoid(log_odds)
         by_bias = by_log_odds.sum() + by_hazard @ plain_sentences * sigmoid(bias)
         by_weight = np.bincount(cue, by_log_odds[sentence], len(weights)) + penalties * weights

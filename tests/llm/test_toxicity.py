@@ -84,6 +84,18 @@ def test_the_words_of_a_long_toxic_text_with_many_near_copies_push_no_insult_out
     assert [scored[number].score >= 0.5 for number in range(200)] == [bool(offence) for _, offence in examples]
 
 
+def test_near_copies_weigh_as_one_text_and_hide_no_insult_that_some_clean_texts_hold(spark):
+    rng = random.Random(7)
+    rows = [(prose(rng, 40), 0) for _ in range(300)]
+    rows += [(f"{prose(rng, 7)[:-1]} zub.", int(number < 40)) for number in range(50)]
+    rows += [(f"{prose(rng, 7)[:-1]} grax.", 1) for _ in range(40)]
+    harmless = random_words(rng, 300)
+    rows += [(f"{text} You grax.", 1) for text in near_copies(rng, harmless, 300)]
+    model = fit_toxicity_model(frame(spark, SCHEMA, rows))
+    scored = by_id(score_toxicity(documents(spark, ["Tane zub.", "Tane grax.", *near_copies(rng, harmless, 1)]), model))
+    assert [scored[number].score >= 0.5 for number in range(3)] == [True, True, False]
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     [row] = score_toxicity(documents(spark, ["😀 Tane GRAX! Riso?\nzub。Kalo pe"]), model, threshold=0).collect()
     assert [(span.start, span.end) for span in row.offending] == [(2, 11), (13, 17), (19, 22), (23, 30)]
