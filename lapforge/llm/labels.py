@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from lapforge.llm.frames import column, join_side
 
 
+def agreed_labels(labels: DataFrame, label_col: str, id_col: str = "doc_id") -> DataFrame:
+    """One ``label`` per integer ``doc_id``, ready to be joined.
+
+    Only 0 and 1 are labels. An id that has both gets the commoner one, and 1 on a tie.
+    """
+    vote = column(label_col).try_cast("double").alias("vote")
+    votes = labels.select(column(id_col).cast("long").alias("doc_id"), vote).where("vote IN (0, 1)")
+    return join_side(votes.groupBy("doc_id").agg((F.avg("vote") >= 0.5).cast("int").alias("label")))
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The ``text`` and ``label`` of every row of ``docs`` whose integer id has a label.
-
-    Only 0 and 1 are labels. An id that has both gets the commoner one, and 1 on a tie. Null ids match nothing.
-    """
-    doc_id = column(id_col).cast("long").alias("doc_id")
-    votes = labels.select(doc_id, column(label_col).try_cast("double").alias("vote")).where("vote IN (0, 1)")
-    agreed = votes.groupBy("doc_id").agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
-    texts = docs.select(doc_id, column(text_col).cast("string").alias("text"))
-    return texts.join(join_side(agreed), "doc_id").drop("doc_id")
+    """The ``text`` and ``label`` of every row of ``docs`` that has one of the ``agreed_labels``. Null ids have none."""
+    texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
+    return texts.join(agreed_labels(labels, label_col, id_col), "doc_id").drop("doc_id")

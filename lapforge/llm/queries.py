@@ -4,21 +4,27 @@ Models learn from one fold of the documents and are applied to all. ``held_out``
 can be judged fairly.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapforge.llm.clustering import cluster_vectors
+from lapforge.llm.conversations import repair_conversations
 from lapforge.llm.decontamination import find_contamination
 from lapforge.llm.embeddings import near_duplicate_vectors
-from lapforge.llm.labels import labelled_texts
+from lapforge.llm.labels import agreed_labels, labelled_texts
 from lapforge.llm.language import fit_language_code, identify_language
 from lapforge.llm.language_model import fit_language_model, score_documents
 from lapforge.llm.licenses import find_licenses
 from lapforge.llm.minhash import near_duplicates
 from lapforge.llm.pieces import Vocabulary, decode, encode
 from lapforge.llm.quality import fit_quality_model, score_quality
+from lapforge.llm.quality_rules import apply_rules, calibrate_cutoffs, measure_texts
 from lapforge.llm.secrets import PATTERNS, TAGGED, bootstrap_secret_tagger, find_secrets
 from lapforge.llm.tables import is_held_out, read_corpus_table
 from lapforge.llm.toxicity import fit_toxicity_model, score_toxicity
+from lapforge.runtime import materialize
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -134,6 +140,40 @@ def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations")).turns
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it, with cutoffs certified for each language."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    measured = materialize(measure_texts(docs.select("doc_id", "lang", "text")).drop("text"))
+    cutoffs = calibrate_cutoffs(measured.join(agreed_labels(labels, "quality"), "doc_id"))
+    return apply_rules(measured, cutoffs).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster of eight, with its squared distance, the sums of those and a digest of its centroid."""
+    members, centroids, inertias = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.lit(list(map(str, values))).cast("array<string>"), "cluster")
+
+    return members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
 def _documents_and_examples(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", is_held_out(5, 0))
     return docs, labelled_texts(docs.where("NOT held_out"), read_corpus_table(spark, data_dir, "labels"), label)

@@ -62,3 +62,55 @@ found AS (
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
     sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN found USING (doc_id)"""
+
+DOCUMENT_RULE_COUNTS = r"""
+WITH
+docs AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
+        unnest([array_to_string(words[at_word:at_word + 2], ' ') FOR at_word IN range(1, len(words) - 1)]) AS phrase
+    FROM docs),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT word) AS found
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS word FROM repeated) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(found, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM docs LEFT JOIN covered USING (doc_id)"""
+
+
+def _nearest(centroids: str) -> str:
+    return f"""
+    SELECT vec_id, vector, cluster,
+        list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM vectors, {centroids} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1"""
+
+
+def _moved(centroids: str) -> str:
+    return f"""
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM {centroids} LEFT JOIN (
+        SELECT cluster, list(((total - (total % size + size) % size) // size)::BIGINT ORDER BY place) AS mean
+        FROM (
+            SELECT cluster, place, sum(value) AS total, count(*) AS size
+            FROM (SELECT cluster, unnest(range(64)) AS place, unnest(vector) AS value FROM ({_nearest(centroids)}))
+            GROUP BY ALL)
+        GROUP BY cluster) USING (cluster)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH
+vectors AS MATERIALIZED (
+    SELECT vec_id, [TRY_CAST(floor(1024 * x::DOUBLE) AS BIGINT) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INTEGER AS cluster, vector AS centroid
+    FROM vectors QUALIFY cluster < 8),
+{", ".join(f"centroids_{step + 1} AS MATERIALIZED ({_moved(f'centroids_{step}')})" for step in range(10))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM ({_nearest("centroids_10")}) JOIN centroids_10 USING (cluster)"""

@@ -8,6 +8,7 @@ COLUMNS = {
     "labels": ["doc_id", "quality", "toxic"],
     "benchmark": ["item_id", "text"],
     "embeddings": ["vec_id", "embedding", "label"],
+    "conversations": ["conv_id", "turn", "role", "text"],
 }
 
 

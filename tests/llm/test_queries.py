@@ -34,6 +34,11 @@ RESULT_COLUMNS = {
     queries.document_likelihoods: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
     "base_score:double,score:double,perplexity:double",
     queries.document_pieces: "doc_id:bigint,piece_ids:array<int>,n_pieces:bigint,round_trip:boolean",
+    queries.repaired_turns: "conv_id:bigint,turn:bigint,role:string,text:string,edit:string,source_turn:bigint",
+    queries.document_rule_verdicts: "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,"
+    "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean,failed_rules:string",
+    queries.embedding_clusters: "vec_id:bigint,cluster:int,distance:bigint,cluster_inertia:bigint,inertia:bigint,"
+    "centroid_sha256:string",
     corpus_pipeline.run: "doc_id:bigint,text:string,lang:string,source:string,n_chars:bigint,piece_ids:array<int>,"
     "n_pieces:bigint",
 }
@@ -49,7 +54,9 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["document_duplicates", "embedding_duplicates", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["document_duplicates", "embedding_duplicates", "benchmark_contamination", "embedding_clusters"]
+)
 def test_exact_queries_match_their_sql(spark, data_dir, name):
     assert_rows(getattr(queries, name)(spark, data_dir), sql_rows(getattr(sql, name.upper()), data_dir))
 
