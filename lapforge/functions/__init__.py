@@ -1 +1 @@
-"""Column expressions. All are built-in Spark expressions and none raises on bad input."""
+"""Column expressions. All are built-in Spark expressions and none raises on bad input unless it is asked to."""

@@ -34,9 +34,21 @@ def to_integer(text: Column | str, data_type: str = "int") -> Column:
     return _matched(text, rf"\A([0-9]{{1,{_DIGITS_THAT_FIT[data_type]}}})\z").cast(data_type)
 
 
-def to_date(text: Column | str) -> Column:
-    """A valid ``yyyy-MM-dd`` date, with optional surrounding white space."""
-    return _matched(text, _DATE).try_cast("date")
+def to_date(text: Column | str, strict: bool = False) -> Column:
+    """A valid ``yyyy-MM-dd`` date, with optional surrounding white space.
+
+    If ``strict``, text that ``is_bad_date`` fails the job with an error that quotes it.
+    """
+    date = _matched(text, _DATE).try_cast("date")
+    if not strict:
+        return date
+    complaint = F.concat(F.lit("Not a date of the form yyyy-MM-dd: '"), text, F.lit("'"))
+    return F.coalesce(date, F.when(~is_blank(text), F.raise_error(complaint)))
+
+
+def is_bad_date(text: Column | str) -> Column:
+    """True for text that is not a date. Null, empty text and white space alone are a missing date, and not bad."""
+    return ~is_blank(text) & to_date(text).isNull()
 
 
 def to_seconds(text: Column | str) -> Column:

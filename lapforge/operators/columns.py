@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lapforge.functions.text import interval_text_to_seconds
 from lapforge.functions.values import micros_to_seconds
+from lapforge.operators.types import common_schema, convert
 
 # The project's naming rules for flattened columns: case-sensitive replacements, applied in this order.
 NAME_RULES = (
@@ -64,13 +65,33 @@ def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, aligned by name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    """All rows of all frames, aligned by name. A column that a frame lacks is null in its rows.
+
+    Where a column's types differ it takes their ``common_type``, so the integer 1 and the text R stack as text. Each
+    frame is converted straight to that type, and so their order changes no value.
+    """
+    frames = list(frames)
+    common = {field.name.lower(): field.dataType for field in common_schema(df.schema for df in frames)}
+
+    def aligned(df: DataFrame) -> DataFrame:
+        converted = {
+            field.name: convert(F.col(quoted(field.name)), field.dataType, common[field.name.lower()])
+            for field in df.schema
+            if field.dataType != common[field.name.lower()]
+        }
+        return df.withColumns(converted) if converted else df
+
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), map(aligned, frames))
 
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str = "source_table") -> DataFrame:
-    """``union_by_name`` with a first column ``label`` that says which table each row came from."""
-    return union_by_name(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
+    """``union_by_name`` with a first column ``label`` that says which table each row came from.
+
+    A table that was stacked before keeps the labels it has.
+    """
+    return union_by_name(
+        df if df.columns[0] == label else df.select(F.lit(name).alias(label), "*") for name, df in tables.items()
+    )
 
 
 def in_seconds(df: DataFrame, names: Mapping[str, str]) -> DataFrame:

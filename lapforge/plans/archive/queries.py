@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators import statistics
 from lapforge.operators.columns import fill_with_zero
-from lapforge.plans.archive import analysis
+from lapforge.plans.archive import all_time, analysis
 from lapforge.plans.archive.analysis import CONSTRUCTOR_KEY
 from lapforge.runtime import new_folder
-from lapforge.sources.tables import read_table, read_tables
+from lapforge.sources.tables import read_table, read_tables, save_and_reread
 
 PREVIEW_ROWS = 5
 LEAGUE_TABLE_PLACES = 10
@@ -139,3 +139,10 @@ def cumulative_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_points_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known constructor's running points in calendar order."""
     return analysis.cumulative_points_by_date(_archive(spark, data_dir), _schedule(spark, data_dir))
+
+
+def all_time_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the archive and the feed's race results as one table, although their columns differ in name and type."""
+    inputs = read_tables(spark, data_dir, "constructor_results", "event_schedule", "drivers", "race_results")
+    path = f"{output_dir or new_folder(spark, 'archive')}/all_time_results"
+    return save_and_reread(all_time.all_time_results(*inputs), path)

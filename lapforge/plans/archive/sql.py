@@ -1,6 +1,7 @@
 """DuckDB statements of the archive queries, which the tests compare the jobs with."""
 
 from lapforge.functions.sql import without_nan
+from lapforge.plans.results.sql import CLEAN_RESULTS
 
 _ARCHIVE = without_nan("constructor_results", "points")
 _TYPES = {
@@ -130,3 +131,14 @@ TOP_K_TREND = _trend(_ARCHIVE, "driver_key")
 SEASON_POINTS_TOTALS = f"""
 SELECT season, constructor_key, sum(points) AS total_points
 FROM {_FILLED} JOIN event_schedule USING (race_id) GROUP BY ALL"""
+
+ALL_TIME_RESULTS = f"""
+SELECT 'constructor_results' AS source_table, row_id, race_id, season, round, event_name AS racename,
+    event_date AS race_date, driverid AS driver_driverid, constructor_key::VARCHAR AS constructor_constructorid,
+    position_order::DOUBLE AS pos, position_order::VARCHAR AS positiontext, NULL::DOUBLE AS grid, points,
+    laps::DOUBLE AS laps, NULL::VARCHAR AS status
+FROM {_ARCHIVE} LEFT JOIN event_schedule USING (race_id) LEFT JOIN drivers USING (driver_key)
+UNION ALL
+SELECT 'race_results', row_id, NULL, season, round, racename, race_date, driver_driverid, constructor_constructorid,
+    pos, positiontext, grid, points, laps, status
+FROM ({CLEAN_RESULTS})"""

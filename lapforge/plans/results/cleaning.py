@@ -57,14 +57,15 @@ def with_finish_flags(results: DataFrame, dnf_pattern: str = DNF_PATTERN) -> Dat
     )
 
 
-def clean_results(results: DataFrame) -> DataFrame:
+def clean_results(results: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Every result with its numbers typed, its race date, its durations in seconds and its finish flags.
 
-    ``finish_time_s`` is the race time for the winner but the gap to the winner for everyone else.
+    ``finish_time_s`` is the race time for the winner but the gap to the winner for everyone else. With
+    ``strict_dates``, a date that is neither missing nor valid fails the job instead of becoming null.
     """
     typed = with_numbers(results, "race_results").withColumns(
         {
-            "race_date": to_date("date_text"),
+            "race_date": to_date("date_text", strict_dates),
             "fastest_lap_s": to_seconds("fastestlap_time_time"),
             "finish_time_s": to_seconds("time_time"),
         }

@@ -85,9 +85,9 @@ def training_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read().selectExpr(*refresh.SUMMARY_COLUMNS)
 
 
-def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_results(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
     """Typed race results with the race date, durations in seconds and finish flags."""
-    return cleaning.clean_results(read_table(spark, data_dir, "race_results"))
+    return cleaning.clean_results(read_table(spark, data_dir, "race_results"), strict_dates)
 
 
 def clean_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,10 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.with_numbers(read_table(spark, data_dir, "driver_standings"), "driver_standings")
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
     """Every spelling of each race's date in the results, and the date it stands for."""
     spellings = read_table(spark, data_dir, "race_results").select(*RACE, "date_text").distinct()
-    return spellings.withColumn("race_date", to_date("date_text"))
+    return spellings.withColumn("race_date", to_date("date_text", strict_dates))
 
 
 def result_flags(spark: SparkSession, data_dir: str) -> DataFrame:
