@@ -1,12 +1,9 @@
 """Paths on whatever file system Spark reads from."""
 
 import re
-from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-_WRITTEN_BY_SPARK = re.compile(r"part-\d.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,24 +35,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line that is not blank of a UTF-8 file, which may be compressed. The rest is not read."""
-    java, (file_system, location) = spark._jvm, locate(spark, path)
-    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    with closing(file_system.open(location)) as raw:
-        characters = java.java.io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
-        with closing(java.java.io.BufferedReader(characters)) as reader:
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
-
-
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at ``path``. Anything else that lies there is an error.
-
-    Spark's overwrite mode empties whatever folder it is given, so a mistyped path must not get that far.
-    """
-    file_system, location = locate(df.sparkSession, path)
-    if file_system.exists(location):
-        for status in file_system.listStatus(location):
-            if not _WRITTEN_BY_SPARK.fullmatch(name := status.getPath().getName()):
-                raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
-    return df.write.mode("overwrite")
+def require_path(spark: SparkSession, path: str) -> None:
+    """Raise unless there is a file or folder at ``path``, so that a mistyped input is not taken for an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")

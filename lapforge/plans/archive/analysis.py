@@ -64,15 +64,16 @@ def save_prepared_archive(results: DataFrame, schedule: DataFrame, drivers: Data
     return prepared
 
 
-def prepare_csv_archive(spark: SparkSession, csv_dir: str, path: str) -> DataFrame:
+def prepare_csv_archive(spark: SparkSession, csv_dir: str, path: str, strict_dates: bool = False) -> DataFrame:
     """``save_prepared_archive`` of a folder with ``constructor_results.csv``, ``races.csv`` and ``drivers.csv``.
 
     Each is a file or a folder of files. Ids are taken as given, and a race or driver without one matches nothing.
+    With ``strict_dates``, a race date that cannot be read fails the job before anything is saved.
     """
     folder = literal_path(csv_dir)
     needed = ["driver_key", "laps", "position_order"]
     results = import_table(spark, f"{folder}/constructor_results.csv", "constructor_results", needed)
-    schedule = read_with_origin(spark, f"{folder}/races.csv", "event_schedule", ["race_id", "event_date"])
+    schedule = read_with_origin(spark, f"{folder}/races.csv", "event_schedule", ["race_id", "event_date"], strict_dates)
     drivers = read_with_origin(spark, f"{folder}/drivers.csv", "drivers", ["driver_key"])
     return save_prepared_archive(results, *(rows.drop("source_order", "origin") for rows in (schedule, drivers)), path)
 

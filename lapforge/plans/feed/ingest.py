@@ -12,7 +12,6 @@ from lapforge.plans.feed.tables import race_calendar, sorted_feed_table
 from lapforge.runtime import literal_table, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
-from lapforge.sources.tables import count_written, save_unless_empty
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEF
 
         def save(name: str) -> tuple[str, int, bool]:
             table = sorted_feed_table(current, TABLES[name], calendar)
-            rows = save_unless_empty(table, f"{output_dir}/{name}", write_csv, keep_order=True)
+            rows = write_csv(table, f"{output_dir}/{name}", unless_empty=True)
             return name, rows, rows > 0
 
         report = run_together(spark, save, TABLES)
@@ -67,5 +66,5 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEF
 
 def _report_skipped_requests(pages: DataFrame, current: DataFrame, path: str) -> None:
     skipped = join_with_null_keys(pages.select(*REQUEST).distinct(), current.select(*REQUEST), REQUEST, "left_anti")
-    if count := count_written(skipped, path, write_csv):
+    if count := write_csv(skipped, path):
         logger.warning("%d requests have no usable response; see %s", count, path)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.operators.ordered import OrderedScan, running_sum
-from lapforge.paths import exists, replacing
+from lapforge.paths import exists
 from lapforge.runtime import materialize
+from lapforge.sources.publishing import publish
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def score_with_saved(examples: DataFrame, path: str) -> DataFrame:
 
 def save_report(metrics: DataFrame, path: str) -> None:
     """Save a one-row table of metrics as JSON, and log it."""
-    replacing(metrics, path).json(path, ignoreNullFields=False)
+    publish(metrics, path, lambda row, folder: row.write.json(folder, ignoreNullFields=False))
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s: %s", path, metrics.sparkSession.read.text(path).first()[0])
 

@@ -1,20 +1,26 @@
 """The modelling table from the CSV files that ingestion and feature extraction leave behind."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.keys import RACE, Seasons
+from lapforge.paths import require_path
 from lapforge.plans.feed.ingest import TABLES, ingest_feed
 from lapforge.plans.results.end_to_end import FEED_INPUTS
-from lapforge.plans.results.training import TrainingInputs, read_inputs, save_training_table
+from lapforge.plans.results.training import TrainingInputs, read_inputs, save_training_table, training_table
 from lapforge.plans.timing.features import read_session_features
 from lapforge.plans.timing.saved_features import read_feature_csv, resume_feature_csv
 from lapforge.plans.timing.sessions import pace_sessions
 from lapforge.runtime import run_together
 from lapforge.sources.csv_files import find_csv, write_csv
+from lapforge.sources.csv_scans import FILE_ORDER
 from lapforge.sources.imports import read_with_origin
 from lapforge.sources.tables import read_table, save_unless_empty
 
+logger = logging.getLogger(__name__)
+
 FEATURE_TABLE = "SessionFeatures"
 SUMMARY_COLUMNS = """season round driver_driverid racename circuit_name constructor_constructorid grid points status
     race_date finish_time_s is_classified is_dnf quali_position q3_s pitstop_count pit_duration_total_s
@@ -43,10 +49,20 @@ def training_table_from_csv(spark: SparkSession, csv_dir: str, path: str, featur
 
     Each table is a file or a folder of files, whose order by name and line is the order of the source. One that is
     missing counts as empty. Pace comes from the CSV at ``features``, by default the folder's ``FEATURE_TABLE``.
+
+    A folder or a named feature table that does not exist is an error. A folder without a table of results gives no
+    rows and saves nothing, so a wrong one never replaces a saved table.
     """
-    tables = {table: _read_feed_table(spark, csv_dir, table) for table in FEED_INPUTS}
+    paths = {table: find_csv(spark, csv_dir, _SAVED_NAMES[dataset]) for table, dataset in FEED_INPUTS.items()}
+    if features:
+        require_path(spark, features)
+    tables = dict(zip(paths, run_together(spark, lambda table: _read_feed_table(spark, paths[table], table), paths)))
     pace = read_feature_csv(spark, features or f"{csv_dir}/{FEATURE_TABLE}")
-    return save_training_table(TrainingInputs(**tables, session_features=pace), path)
+    inputs = TrainingInputs(**tables, session_features=pace)
+    if not paths["race_results"]:
+        logger.warning("%s holds no results, so %s is left as it is", csv_dir, path)
+        return training_table(inputs)
+    return save_training_table(inputs, path)
 
 
 def extend_to_seasons(spark: SparkSession, data_dir: str, features: str, seasons: Seasons, path: str) -> DataFrame:
@@ -58,9 +74,8 @@ def extend_to_seasons(spark: SparkSession, data_dir: str, features: str, seasons
     return save_training_table(inputs._replace(race_results=inputs.race_results.where(seasons.condition())), path)
 
 
-def _read_feed_table(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+def _read_feed_table(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
     """A row's place in the files stands in for its id, which spares numbering the rows."""
-    paths = find_csv(spark, csv_dir, _SAVED_NAMES[FEED_INPUTS[table]])
     rows = read_with_origin(spark, paths, table, ["code"] if table == "drivers" else [])
-    rows = rows.withColumn(rows.columns[0], F.struct("origin.file", "origin.line")).drop("source_order", "origin")
+    rows = rows.withColumn(rows.columns[0], F.struct(*FILE_ORDER)).drop("source_order", "origin")
     return rows if table == "drivers" else rows.na.drop(subset=RACE)

@@ -63,8 +63,8 @@ def representative_pace(laps: DataFrame) -> DataFrame:
     return lap_time_stats(laps).where(F.col("lap_count") >= MIN_CLEAN_LAPS)
 
 
-def telemetry_stats(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """Throttle, brake and top speed over each driver's clean laps, if any of them has samples.
+def driving_features(lap_means: DataFrame) -> DataFrame:
+    """Throttle, brake and top speed per driver, from those of each distinct lap and its number of ``copies``.
 
     Every lap weighs the same, however many samples it has: the means are means of the laps' own means.
     """
@@ -72,20 +72,28 @@ def telemetry_stats(laps: DataFrame, samples: DataFrame) -> DataFrame:
     def mean_of_laps(name: str) -> Column:
         return F.expr(f"sum({name} * copies) / sum(copies) FILTER (WHERE {name} IS NOT NULL) AS {name}")
 
-    spans = clean_driver_laps(laps).groupBy(*SPAN, "driver_id").agg(F.count("*").alias("copies"))
-    return (
-        with_means(driving_totals(spans, samples))
-        .groupBy(*SESSION_DRIVER)
-        .agg(mean_of_laps("mean_throttle"), mean_of_laps("mean_brake"), F.max("max_speed").alias("max_speed"))
+    return lap_means.groupBy(*SESSION_DRIVER).agg(
+        mean_of_laps("mean_throttle"), mean_of_laps("mean_brake"), F.max("max_speed").alias("max_speed")
     )
 
 
-def features_of(laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """The feature rows of every session in ``laps``. A driver without samples has null driving features."""
-    features = representative_pace(laps).join(telemetry_stats(laps, samples), SESSION_DRIVER, "left")
+def telemetry_stats(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """``driving_features`` over each driver's clean laps, if any of them has samples."""
+    spans = clean_driver_laps(laps).groupBy(*SPAN, "driver_id").agg(F.count("*").alias("copies"))
+    return driving_features(with_means(driving_totals(spans, samples)))
+
+
+def feature_rows(laps: DataFrame, driving: DataFrame) -> DataFrame:
+    """The feature rows of every session in ``laps``. A driver without ``driving_features`` has nulls for them."""
+    features = representative_pace(laps).join(driving, SESSION_DRIVER, "left")
     return features.selectExpr(*SESSION_DRIVER, "team", *FEATURES)
 
 
+def features_of(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """``feature_rows`` from laps and the samples on their session clock."""
+    return feature_rows(laps, telemetry_stats(laps, samples))
+
+
 def session_features(
     schedule: DataFrame, laps: DataFrame, samples: DataFrame, sessions: SessionChoice = FEATURE_SESSIONS
 ) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Read the three CSV tables of the raw export back, and join them per lap."""
+"""Jobs that start from the CSV tables of a raw export: joining them per lap, and deriving the session features."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,35 +8,81 @@ from pyspark.sql import functions as F
 from lapforge.keys import SESSION
 from lapforge.operators.columns import nan_to_null
 from lapforge.operators.joins import lookup
+from lapforge.plans.timing.features import clean_driver_laps, driving_features, feature_rows
+from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.weather import with_weather
-from lapforge.sources.csv_files import find_csv, read_csv_by_name
-from lapforge.sources.imports import import_table
+from lapforge.runtime import materialize
+from lapforge.sources.csv_files import find_csv, read_csv_by_name, write_csv
+from lapforge.sources.csv_scans import FILE_ORDER
+from lapforge.sources.imports import import_table, read_with_origin
 from lapforge.sources.schemas import SESSION_SCHEMA
 
 _LAP_COLUMNS = """row_id season round session_type driver_code driver_number team lap_number lap_time_us sector1_us
     sector2_us sector3_us compound fresh_tyre pit_in_us pit_out_us track_status lap_start_us""".split()
-_TELEMETRY_SCHEMA = f"""{SESSION_SCHEMA}, driver_id string, lap_number int, distance_m double, speed double,
-    throttle double, brake boolean"""
+_FEATURE_INPUTS = "team track_status pit_in_us pit_out_us sector1_us sector2_us sector3_us".split()
+# A lap number may be written 3.0.
+_TELEMETRY_SCHEMA = f"""{SESSION_SCHEMA}, driver_id string, lap_number double, distance_m double, distance double,
+    speed double, throttle double, brake boolean"""
 _TELEMETRY_KEY = [*SESSION, "driver_id", "lap_number"]
 
 
-def join_exported_sessions(spark: SparkSession, export_dir: str) -> DataFrame:
+class ExportNames(NamedTuple):
+    """What an export's tables are called within its folder. Each is one file or a folder of files."""
+
+    laps: str = "laps"
+    telemetry: str = "telemetry"
+    weather: str = "weather"
+
+
+def join_exported_sessions(spark: SparkSession, export_dir: str, names: ExportNames = ExportNames()) -> DataFrame:
     """Every exported lap under its stored names, with a summary of its telemetry and the weather at its start.
 
     Telemetry belongs to a lap by session, driver and lap number, so a repeated lap also gets the rows of its copies.
     A table that was not written counts as empty; one whose files lack a required column is an error.
     """
-    laps = import_table(spark, find_csv(spark, export_dir, "laps"), "session_laps", [*SESSION, "lap_start_us"])
-    weather = import_table(spark, find_csv(spark, export_dir, "weather"), "weather_readings")
-    samples = read_csv_by_name(spark, find_csv(spark, export_dir, "telemetry"), _TELEMETRY_SCHEMA, _TELEMETRY_KEY)
-    driving = nan_to_null(samples).groupBy(*_TELEMETRY_KEY).agg(
+    laps = import_table(spark, find_csv(spark, export_dir, names.laps), "session_laps", [*SESSION, "lap_start_us"])
+    weather = import_table(spark, find_csv(spark, export_dir, names.weather), "weather_readings")
+    driving = _per_lap(_read_telemetry(spark, export_dir, names)).withColumnRenamed("driver_id", "driver_code")
+    driven = lookup(laps, driving, [*SESSION, "driver_code", "lap_number"]).na.fill(0, ["telemetry_rows"])
+    driven = driven.select(*_LAP_COLUMNS, *driving.drop(*_LAP_COLUMNS).columns)
+    return with_weather(driven, weather.select(*SESSION, "time_us", "track_temp", "rainfall"), "lap_start_us")
+
+
+def features_from_export(
+    spark: SparkSession,
+    export_dir: str,
+    path: str,
+    names: ExportNames = ExportNames(),
+    sessions: SessionChoice = FEATURE_SESSIONS,
+) -> DataFrame:
+    """Derive the session features from exported laps and telemetry, save them as CSV at ``path`` and return them.
+
+    The files need neither ids nor the session clock: a lap's samples are those of its session, driver and number, and
+    a driver's team is that of their first clean lap in the order of the files. A table that was not written counts as
+    empty. A missing folder or column is an error, and like an empty result it leaves saved features as they are.
+    """
+    laps = read_with_origin(spark, find_csv(spark, export_dir, names.laps), "session_laps", SESSION + _FEATURE_INPUTS)
+    samples = _read_telemetry(spark, export_dir, names, "speed", "throttle", "brake")
+    place = F.struct(*FILE_ORDER).alias("row_id")
+    laps = sessions.prune(laps).select(place, *SESSION, "driver_code", "lap_number", "lap_time_us", *_FEATURE_INPUTS)
+    laps = materialize(laps)
+    copies = clean_driver_laps(laps).groupBy(*_TELEMETRY_KEY).agg(F.count("*").alias("copies"))
+    driving = driving_features(_per_lap(sessions.prune(samples)).join(copies, _TELEMETRY_KEY))
+    features = materialize(feature_rows(laps, driving))
+    write_csv(features, path, unless_empty=True)
+    return features
+
+
+def _read_telemetry(spark: SparkSession, export_dir: str, names: ExportNames, *required: str) -> DataFrame:
+    paths = find_csv(spark, export_dir, names.telemetry)
+    return nan_to_null(read_csv_by_name(spark, paths, _TELEMETRY_SCHEMA, [*_TELEMETRY_KEY, *required]))
+
+
+def _per_lap(samples: DataFrame) -> DataFrame:
+    return samples.groupBy(*_TELEMETRY_KEY).agg(
         F.count("*").alias("telemetry_rows"),
-        F.max("distance_m").alias("distance_m"),
+        F.max(F.coalesce("distance_m", "distance")).alias("distance_m"),
         F.max("speed").alias("max_speed"),
         F.avg("throttle").alias("mean_throttle"),
         F.avg(F.col("brake").cast("double")).alias("mean_brake"),
     )
-    driving = driving.withColumnRenamed("driver_id", "driver_code")
-    driven = lookup(laps, driving, [*SESSION, "driver_code", "lap_number"]).na.fill(0, ["telemetry_rows"])
-    driven = driven.select(*_LAP_COLUMNS, *driving.drop(*_LAP_COLUMNS).columns)
-    return with_weather(driven, weather.select(*SESSION, "time_us", "track_temp", "rainfall"), "lap_start_us")

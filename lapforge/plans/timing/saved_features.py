@@ -16,6 +16,7 @@ from lapforge.plans.timing.features import (
 )
 from lapforge.plans.timing.sessions import SessionChoice
 from lapforge.sources.csv_files import read_csv_by_name, write_csv
+from lapforge.sources.publishing import published_path
 from lapforge.sources.tables import read_parquet, read_tables, save_unless_empty
 
 
@@ -32,7 +33,8 @@ def read_saved_features(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """The features in a CSV file or folder, with all that later runs have added. A missing path has none."""
-    paths = [literal_path(own) for own in sorted({path, _additions(spark, path)}) if exists(spark, own)]
+    places = sorted({published_path(spark, path), _additions(spark, path)})
+    paths = [literal_path(place) for place in places if exists(spark, place)]
     return nan_to_null(read_csv_by_name(spark, paths, FEATURE_SCHEMA, [*SESSION_DRIVER, *FEATURES]))
 
 
@@ -51,4 +53,4 @@ def resume_feature_csv(spark: SparkSession, data_dir: str, path: str, sessions:
 
 def _additions(spark: SparkSession, path: str) -> str:
     """Where further runs go: into a folder, or next to a single file."""
-    return f"{path}.added" if is_file(spark, path) else path
+    return f"{path}.added" if is_file(spark, path) else published_path(spark, path)

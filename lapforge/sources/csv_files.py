@@ -3,60 +3,60 @@
 Empty text cannot be told from null and reads back as null. All other text survives, outer white space included.
 """
 
-import csv
-from collections import defaultdict
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lapforge.operators.columns import quoted, union_by_name
-from lapforge.paths import exists, first_line, literal_path, replacing
+from lapforge.operators.types import NESTED
+from lapforge.paths import exists, literal_path, require_path
 from lapforge.runtime import literal_table
+from lapforge.sources.csv_scans import QUOTING, survey_files
+from lapforge.sources.publishing import publish, published_path
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-ORIGIN_SCHEMA = "origin struct<file: string, line: bigint, modified: timestamp>"
 
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 _WRITING = {
+    **QUOTING,
+    "header": "true",
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # A file with line breaks inside fields can only be read by one task, so no file may grow without limit.
+    # Most tools read a file with line breaks inside fields in one piece, so no file may grow without limit.
     "maxRecordsPerFile": "2000000",
 }
-_HEADER_READERS = 32
-_ORIGIN = """struct(_metadata.file_path AS file, monotonically_increasing_id() AS line,
-    _metadata.file_modification_time AS modified) AS origin"""
 
 
-def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
-    """Write a CSV folder in place of earlier output. Lists, maps and structs become JSON text.
+def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False, unless_empty: bool = False) -> int:
+    """``publish`` a CSV folder in place of earlier output, and return the number of rows.
 
-    ``byte_order_mark`` starts each file with the mark that spreadsheets need to recognize UTF-8.
+    Lists, maps and structs become JSON text, and the files of a sorted table follow its order. ``byte_order_mark``
+    starts each file with the mark that spreadsheets need to recognize UTF-8.
     """
-    nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    nested = [field.name for field in df.schema if isinstance(field.dataType, NESTED)]
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested}) if nested else df
     if byte_order_mark:
         flat = flat.withColumnRenamed(flat.columns[0], BYTE_ORDER_MARK + flat.columns[0])
-    replacing(flat, path).options(**_DIALECT, **_WRITING).csv(path)
+    return publish(flat, path, lambda rows, folder: rows.write.options(**_WRITING).csv(folder), unless_empty)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV files whose columns are those of ``schema``, in its order. A value of the wrong type is null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true").csv(path)
+    empty = literal_table(spark, schema)
+    by_place = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(empty.schema)])
+    scans = (files.scan(by_place).drop("origin").toDF(*empty.columns) for files in survey_files(spark, path))
+    return union_by_name([empty, *scans])
 
 
 def find_csv(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The paths of the table ``name`` in a folder, with or without the ending ``.csv``; none if it is missing."""
-    return [literal_path(path) for path in (f"{folder}/{name}", f"{folder}/{name}.csv") if exists(spark, path)]
+    """The paths of the table ``name`` in a folder, with or without the ending ``.csv``.
+
+    A missing table has none, but a missing folder is an error.
+    """
+    require_path(spark, folder)
+    paths = (published_path(spark, f"{folder}/{name}{ending}") for ending in ("", ".csv"))
+    return [literal_path(path) for path in paths if exists(spark, path)]
 
 
 def read_csv_by_name(
@@ -74,20 +74,20 @@ def read_csv_by_name(
 
 
 def scans_by_header(spark: SparkSession, path: str | list[str], schema: StructType) -> list[DataFrame]:
-    """One scan per distinct header under ``path``, since Spark binds a schema by position.
+    """One scan per group of files under ``path`` that share a header, since Spark binds a schema by position.
 
-    A scan has those columns of ``schema`` that its header names, and a struct ``origin``: the ``file``, a rising
-    ``line`` and when the file was ``modified``.
+    A scan has those columns of ``schema`` that its header names, and a struct ``origin``: the ``file``, the ``offset``
+    of the row's split, a ``line`` that rises within the split, and when the file was ``modified``.
     """
     scans = []
-    for header, files in _files_by_header(spark, path).items():
+    for header, scan in survey_files(spark, path):
         unread = {field.name.lower(): field for field in schema}
         layout = [
             unread.pop(name.lower(), StructField(f"_ignored_{place}", StringType()))
             for place, name in enumerate(header)
         ]
         found = [quoted(field.name) for field in schema if field.name.lower() not in unread]
-        scans.append(read_csv(spark, files, StructType(layout)).selectExpr(*found, _ORIGIN))
+        scans.append(scan(StructType(layout)).select(*found, "origin"))
     return scans
 
 
@@ -96,14 +96,3 @@ def require_columns(path: str | list[str], layouts: list[Iterable[str]], require
     missing = set(required).difference(*layouts)
     if layouts and missing:
         raise ValueError(f"No CSV file under {path} has a column for {', '.join(sorted(missing))}")
-
-
-def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
-    """One line is read of each file in the listing that Spark keeps for the scan anyway."""
-    listing = spark.read.text(path, recursiveFileLookup=True).inputFiles() if path else []
-    names, files = sorted(map(unquote, listing)), defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for name, line in zip(names, pool.map(lambda name: first_line(spark, name), names)):
-            if line is not None:
-                files[tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)])))].append(literal_path(name))
-    return files

@@ -4,15 +4,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
 
-from lapforge.functions.text import interval_text_to_seconds, to_number
+from lapforge.functions.text import interval_text_to_seconds, to_date, to_number
 from lapforge.functions.values import MICROS_PER_SECOND
 from lapforge.keys import CAR, CONSTRUCTOR, ENTRY, RACE, SESSION
 from lapforge.operators.columns import union_by_name
 from lapforge.operators.ordered import OrderedScan, row_number
 from lapforge.runtime import literal_table, materialize
-from lapforge.sources.csv_files import ORIGIN_SCHEMA, require_columns, scans_by_header
+from lapforge.sources.csv_files import require_columns, scans_by_header
+from lapforge.sources.csv_scans import FILE_ORDER, ORIGIN_SCHEMA
 from lapforge.sources.schemas import SCHEMAS
 
 # The other headers that a column has in the feeds, the archive and the exports. Case never matters.
@@ -97,30 +98,35 @@ _ORDER_IDS = ("row_id", "page_id")
 _KEY_IDS = ("driver_key", "race_id")
 
 
-def import_table(spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = ()) -> DataFrame:
+def import_table(
+    spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = (), strict_dates: bool = False
+) -> DataFrame:
     """``read_with_origin`` as an input table. A given id is never changed.
 
     If no row has an id, rows are numbered by ``source_order``, then file name and line. If only some lack one, a
     missing ``row_id`` or ``page_id`` is numbered on from the greatest, while a race or driver stays without.
     """
-    rows = materialize(read_with_origin(spark, path, table, required))
+    rows = materialize(read_with_origin(spark, path, table, required, strict_dates))
     id_column = rows.columns[0]
     if id_column in _ORDER_IDS + _KEY_IDS:
         is_blank = F.col(id_column).isNull()
         greatest, blanks = rows.agg(F.max(id_column), F.count_if(is_blank)).first()
         if blanks and (greatest is None or id_column in _ORDER_IDS):
-            in_source_order = OrderedScan.fit(rows.where(is_blank), [], ["source_order", "origin.file", "origin.line"])
+            in_source_order = OrderedScan.fit(rows.where(is_blank), [], ["source_order", *FILE_ORDER])
             numbered = in_source_order.apply(rows.where(is_blank), **{id_column: row_number()})
             rows = rows.where(~is_blank).unionByName(numbered.withColumn(id_column, F.col(id_column) + (greatest or 0)))
     return rows.drop("source_order", "origin")
 
 
-def read_with_origin(spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = ()) -> DataFrame:
+def read_with_origin(
+    spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = (), strict_dates: bool = False
+) -> DataFrame:
     """The CSV files under ``path`` with the declared schema of ``table``, then ``source_order`` and ``origin``.
 
     A column is found under its own name or one of its ``HEADERS``; under those, times are seconds or durations such
     as ``0 days 00:01:29.374``. Unreadable values become null. Laps without an arrival time get that of their file.
     It is an error if no file has one of the table's ``REQUIRED`` columns, or of the further ``required`` ones.
+    With ``strict_dates``, a date that is neither missing nor valid fails the job that reads it.
     """
     schema = StructType.fromDDL(f"{SCHEMAS[table]}, source_order bigint")
     choices = {name: [name, *HEADERS.get(table, {}).get(name, "").lower().split()] for name in schema.names}
@@ -132,15 +138,18 @@ def read_with_origin(spark: SparkSession, path: str | list[str], table: str, req
             # The archive calls the slug driverRef, and means the number by driverId.
             number = {"driver_key": found["driverid"]} if "driverid" in found else {}
             found = number | found | {"driverid": "driverref"}
-        tables.append(scan.select(*(_value(schema[name], header) for name, header in found.items()), "origin"))
+        values = (_value(schema[name], header, strict_dates) for name, header in found.items())
+        tables.append(scan.select(*values, "origin"))
     require_columns(path, [rows.columns for rows in tables], [*REQUIRED[table], *required])
     rows = union_by_name([literal_table(spark, StructType([*schema, *StructType.fromDDL(ORIGIN_SCHEMA)])), *tables])
     defaults = {name: F.coalesce(name, F.expr(default)) for name, default in _DEFAULTS.items() if name in schema.names}
     return rows.withColumns(defaults)
 
 
-def _value(field: StructField, header: str) -> Column:
-    if header != field.name and field.name.endswith("_us"):
+def _value(field: StructField, header: str, strict_dates: bool) -> Column:
+    if strict_dates and field.dataType == DateType():
+        value = to_date(header, strict=True)
+    elif header != field.name and field.name.endswith("_us"):
         value = F.rint(interval_text_to_seconds(header) * MICROS_PER_SECOND)
     elif field.dataType.simpleString() == "double":
         value = to_number(header)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapforge.keys import Seasons
-from lapforge.paths import find_paths, literal_path, replacing
+from lapforge.paths import find_paths, literal_path
 from lapforge.runtime import literal_table
 from lapforge.sources.feed import DATASETS, PAGE_COLUMNS
+from lapforge.sources.publishing import publish
 
 
 def land_pages(current: DataFrame, folder: str) -> None:
@@ -20,7 +21,8 @@ def land_pages(current: DataFrame, folder: str) -> None:
         "page_offset",
         F.regexp_replace("payload", r"[\r\n]", " "),
     )
-    replacing(current.select("dataset", "season", line), folder).partitionBy("dataset", "season").text(folder)
+    layout = ["dataset", "season"]
+    publish(current.select(*layout, line), folder, lambda lines, staging: lines.write.partitionBy(layout).text(staging))
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, seasons: Seasons | None = None) -> DataFrame:

@@ -1,19 +1,15 @@
 """Read the input tables, and save and reread Parquet tables."""
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapforge.operators.columns import nan_to_null
-from lapforge.paths import literal_path, locate, replacing
-from lapforge.runtime import materialize, scratch_space
+from lapforge.operators.columns import nan_to_null, stack_tables
+from lapforge.paths import literal_path
+from lapforge.sources.publishing import publish, published_path
 from lapforge.sources.schemas import SCHEMAS
 
-Writer = Callable[[DataFrame, str], None]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a possibly partitioned folder.
@@ -39,42 +35,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a Parquet folder in place of earlier output."""
-    replacing(df, path).parquet(path)
-
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """A saved Parquet table with the columns that it was saved with."""
+    return spark.read.parquet(literal_path(published_path(spark, path)))
 
-def count_written(df: DataFrame, path: str, write: Writer) -> int:
-    """Write ``df`` and return the number of rows, counted as they pass."""
-    written = Observation()
-    write(df.observe(written, F.count("*").alias("rows")), path)
-    return written.get["rows"]
 
+def write_parquet(df: DataFrame, path: str, unless_empty: bool = False) -> int:
+    """``publish`` a Parquet folder in place of earlier output, and return the number of rows."""
+    return publish(df, path, lambda rows, folder: rows.write.parquet(folder), unless_empty)
 
-def save_unless_empty(df: DataFrame, path: str, write: Writer = write_parquet, keep_order: bool = False) -> int:
-    """Compute ``df`` once, write it and return the number of rows. An empty table leaves ``path`` as it is.
 
-    A new table is written under a hidden name beside ``path``, and takes that name only when it is whole.
-    With ``keep_order``, the files of a sorted table follow its order even if they replace earlier ones.
-    """
-    spark = df.sparkSession
-    file_system, target = locate(spark, path)
-    if file_system.exists(target):
-        # Spark clears a folder before it computes what is to replace it, so the rows have to be known first.
-        with scratch_space(spark):
-            staged = materialize(df.withColumn("_place", F.monotonically_increasing_id()) if keep_order else df)
-            rows = staged.orderBy("_place").drop("_place") if keep_order else staged
-            return 0 if staged.isEmpty() else count_written(rows, path, write)
-    _, staging = locate(spark, f"{file_system.makeQualified(target).getParent()}/_staging-{uuid.uuid4().hex}")
-    try:
-        rows = count_written(df, staging.toString(), write)
-        if rows and not file_system.rename(staging, target):
-            raise OSError(f"The new table could not be moved to {path}")
-        return rows
-    finally:
-        file_system.delete(staging, True)
+def save_unless_empty(df: DataFrame, path: str, write: Callable[..., int] = write_parquet) -> int:
+    """Write ``df`` and return the number of rows. An empty table leaves ``path`` as it is."""
+    return write(df, path, unless_empty=True)
 
 
 def save_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` as Parquet unless it is empty, and return the saved rows."""
     return read_parquet(df.sparkSession, literal_path(path), df.schema) if save_unless_empty(df, path) else df.limit(0)
+
+
+def stack_saved_tables(spark: SparkSession, sources: Mapping[str, str], path: str) -> int:
+    """Save the named Parquet tables as one, however their columns and types differ. ``path`` may be one of them."""
+    return write_parquet(stack_tables({name: read_saved(spark, source) for name, source in sources.items()}), path)

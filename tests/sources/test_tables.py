@@ -29,6 +29,6 @@ def test_an_empty_table_leaves_nothing_behind_and_a_replacement_keeps_its_order(
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for size in (300, 2000):
             descending = spark.range(size).orderBy("id", ascending=False)
-            assert save_unless_empty(descending, str(path), write_csv, keep_order=True) == size
+            assert save_unless_empty(descending, str(path), write_csv) == size
             assert [int(row["id"]) for row in csv_rows(path)] == list(reversed(range(size)))
-    assert list(tmp_path.iterdir()) == [path]
+    assert sorted(tmp_path.iterdir()) == [tmp_path / "_replaced", path]
