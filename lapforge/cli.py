@@ -1,9 +1,10 @@
-"""The command line: run a query, one stage of the end-to-end job, a job over CSV files or a streaming job."""
+"""The command line: run a query, a job on existing files, one stage of the end-to-end job or a streaming job."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,17 @@ from lapforge.catalog import QUERIES
 from lapforge.keys import Seasons
 from lapforge.paths import exists
 from lapforge.plans.archive.analysis import prepare_csv_archive
+from lapforge.plans.feed.ingest import ingest_responses
 from lapforge.plans.results import end_to_end, from_csv
-from lapforge.plans.timing.reimport import join_exported_sessions
+from lapforge.plans.results.publication import publish_results
+from lapforge.plans.timing.reimport import ExportNames, features_from_export, join_exported_sessions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.runtime import build_session, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.imports import import_table
 from lapforge.sources.schemas import SCHEMAS
-from lapforge.sources.tables import write_parquet
+from lapforge.sources.session_store import LAYOUTS, SessionStore
+from lapforge.sources.tables import read_table, stack_saved_tables, write_parquet
 from lapforge.streaming.inputs import read_stream
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
@@ -33,6 +37,7 @@ _STREAM_JOBS = {
     "pit_summary": LivePitSummary,
 }
 _INPUT_HELP = "the folder that holds the input tables"
+_OUTPUT_HELP = "the folder for the tables that the job saves"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,12 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--output", required=True, help="the folder that the stages share")
 
     _add_csv_jobs(commands.add_parser("csv", help="run a job on CSV files that are already there"))
-
-    load = commands.add_parser("import", help="turn CSV files into an input table")
-    load.set_defaults(command=_run_import)
-    load.add_argument("table", choices=SCHEMAS)
-    load.add_argument("--input", required=True, help="a CSV file, or a folder of them")
-    load.add_argument("--output", required=True, help=_INPUT_HELP)
+    _add_table_jobs(commands)
 
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.set_defaults(command=_run_stream)
@@ -91,23 +91,54 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_csv_jobs(parser: argparse.ArgumentParser) -> None:
-    jobs = parser.add_subparsers(required=True, metavar="JOB")
+def _add_job(
+    jobs: argparse.Action, name: str, command: Callable, input_help: str, output_help: str = _OUTPUT_HELP
+) -> argparse.ArgumentParser:
+    options = jobs.add_parser(name, help=inspect.getdoc(command))
+    options.set_defaults(command=command)
+    options.add_argument("--input", required=True, help=input_help)
+    options.add_argument("--output", required=True, help=output_help)
+    return options
 
-    def add_job(name: str, command: Callable, input_help: str) -> argparse.ArgumentParser:
-        options = jobs.add_parser(name, help=inspect.getdoc(command))
-        options.set_defaults(command=command)
-        options.add_argument("--input", required=True, help=input_help)
-        options.add_argument("--output", required=True, help="the folder for the table that the job saves")
-        return options
 
+def _add_csv_jobs(parser: argparse.ArgumentParser) -> None:
+    add_job = partial(_add_job, parser.add_subparsers(required=True, metavar="JOB"))
     modelling = add_job("training_table", _model_from_csv, "the folder that ingest_results_feed filled")
     modelling.add_argument("--features", help=f"the feature CSV; default: {from_csv.FEATURE_TABLE} in that folder")
     extension = add_job("extend", _extend_seasons, _INPUT_HELP)
     extension.add_argument("--features", required=True, help="the feature CSV to resume from and add to")
     _add_season_option(extension, FEATURE_SESSIONS.seasons)
-    add_job("archive", _prepare_archive, "the folder with constructor_results.csv, races.csv and drivers.csv")
-    add_job("sessions", _join_sessions, "the folder that session_export filled")
+    archive = add_job("archive", _prepare_archive, "the folder with constructor_results.csv, races.csv and drivers.csv")
+    _add_strict_option(archive)
+    joining = add_job("sessions", _join_sessions, "the folder of a raw export")
+    features = add_job("features", _features_from_export, "the folder of a raw export")
+    _add_session_options(features, FEATURE_SESSIONS)
+    for options, tables in ((joining, ExportNames()), (features, ExportNames()[:2])):
+        for name in tables:
+            options.add_argument(f"--{name}", default=name, help="that table's file or folder; default: %(default)s")
+
+
+def _add_table_jobs(commands: argparse.Action) -> None:
+    add_job = partial(_add_job, commands)
+    _add_season_option(add_job("responses", _ingest_responses, "a folder with one file per response"))
+
+    importing = add_job("import", _run_import, "a CSV file, or a folder of them", _INPUT_HELP)
+    importing.add_argument("table", choices=SCHEMAS)
+    importing.add_argument("--load-no", type=int, help="load a timing table into a session store, under this number")
+    _add_strict_option(importing)
+
+    store = add_job("store", _load_store, _INPUT_HELP, "the folder of the session store")
+    _add_season_option(store)
+    store.add_argument("--load-no", type=int, required=True, help="the number that the loaded rows are marked with")
+    store.add_argument("--buckets", type=int, help="for a new store; default: the cores of the cluster")
+
+    publishing = add_job("publish", _publish_results, _INPUT_HELP)
+    publishing.add_argument("--attempt-no", type=int, default=1, help="the number that the rows are marked with")
+
+    stack = commands.add_parser("stack", help=inspect.getdoc(_stack_tables))
+    stack.set_defaults(command=_stack_tables)
+    stack.add_argument("tables", nargs="+", metavar="PATH", help="a Parquet table; each row is marked with its path")
+    stack.add_argument("--output", required=True, help="where to save the stacked table")
 
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
@@ -115,7 +146,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
     parameters = inspect.signature(query).parameters
     parser.add_argument("--input", required=True, help=_INPUT_HELP)
     if "output_dir" in parameters:
-        parser.add_argument("--output", required=True, help="the folder for the tables that the job saves")
+        parser.add_argument("--output", required=True, help=_OUTPUT_HELP)
     if "seasons" in parameters:
         _add_season_option(parser, parameters["seasons"].default)
     if "sessions" in parameters:
@@ -128,14 +159,19 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         parser.add_argument("--features", help="a saved feature table, Parquet or CSV, in place of the telemetry")
     if "model" in parameters:
         parser.add_argument("--model", help="a saved model to score with, in place of fitting one")
+    if "strict_dates" in parameters:
+        _add_strict_option(parser)
     parser.add_argument("--save", metavar="PATH", help="a new folder for the rows; without it the first are shown")
     parser.add_argument("--format", choices=_WRITERS, default="parquet", help="the format for --save")
 
 
-def _add_season_option(parser: argparse.ArgumentParser, default: Seasons) -> None:
-    parser.add_argument(
-        "--seasons", nargs=2, type=int, metavar=("FIRST", "LAST"), default=list(default), help="default: %(default)s"
-    )
+def _add_strict_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict-dates", action="store_true", help="fail on a bad date instead of reading it as null")
+
+
+def _add_season_option(parser: argparse.ArgumentParser, default: Seasons | None = None) -> None:
+    usual = f"default: {default.first} to {default.last}" if default else "default: all"
+    parser.add_argument("--seasons", nargs=2, type=int, metavar=("FIRST", "LAST"), default=default, help=usual)
 
 
 def _add_session_options(parser: argparse.ArgumentParser, default: SessionChoice) -> None:
@@ -150,7 +186,7 @@ def _chosen_sessions(args: argparse.Namespace) -> SessionChoice:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save and exists(spark, args.save):
         raise SystemExit(f"{args.save} already exists")
-    options = {name: getattr(args, name) for name in ("delivery", "features", "model") if name in args}
+    options = {name: getattr(args, name) for name in ("delivery", "features", "model", "strict_dates") if name in args}
     if "output" in args:
         options["output_dir"] = args.output
     if "session_types" in args:
@@ -188,16 +224,56 @@ def _extend_seasons(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _prepare_archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Prepare the results archive for analysis."""
-    prepare_csv_archive(spark, args.input, f"{args.output}/prepared_results")
+    prepare_csv_archive(spark, args.input, f"{args.output}/prepared_results", args.strict_dates)
 
 
 def _join_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join exported laps with their telemetry and weather."""
-    write_parquet(join_exported_sessions(spark, args.input), f"{args.output}/joined_laps")
+    names = ExportNames(args.laps, args.telemetry, args.weather)
+    write_parquet(join_exported_sessions(spark, args.input, names), f"{args.output}/joined_laps", unless_empty=True)
+
+
+def _features_from_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive the session features from exported laps and telemetry."""
+    path = f"{args.output}/{from_csv.FEATURE_TABLE}"
+    features_from_export(spark, args.input, path, ExportNames(args.laps, args.telemetry), _chosen_sessions(args))
+
+
+def _ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn raw response files into the feed's tables, and account for every file."""
+    report = ingest_responses(spark, args.input, args.output, args.seasons and Seasons(*args.seasons))
+    write_csv(report, f"{args.output}/response_files")
 
 
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_table(spark, args.input, args.table).write.parquet(f"{args.output}/{args.table}.parquet")
+    """Turn CSV files into an input table."""
+    if args.load_no is None:
+        rows = import_table(spark, args.input, args.table, strict_dates=args.strict_dates)
+        rows.write.parquet(f"{args.output}/{args.table}.parquet")
+    elif args.table in LAYOUTS:
+        SessionStore(spark, args.output).load_csv(args.load_no, args.table, args.input, args.strict_dates)
+    else:
+        raise SystemExit(f"A session store holds only {', '.join(LAYOUTS)}")
+
+
+def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load seasons into a session store, from those of its tables that the input has."""
+    names = [name for name in LAYOUTS if exists(spark, f"{args.input}/{name}.parquet")]
+    if not names:
+        raise SystemExit(f"{args.input} holds none of {', '.join(LAYOUTS)}")
+    chosen = Seasons(*args.seasons).condition() if args.seasons else "true"
+    tables = {name: read_table(spark, args.input, name).where(chosen) for name in names}
+    SessionStore(spark, args.output, args.buckets).load(args.load_no, **tables)
+
+
+def _publish_results(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the published cleaned results, unless one of their dates is bad."""
+    publish_results(read_table(spark, args.input, "race_results"), args.output, args.attempt_no)
+
+
+def _stack_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stack tables whose columns and types may differ."""
+    stack_saved_tables(spark, {path: path for path in args.tables}, args.output)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -43,11 +43,15 @@ def _require_distinct(names: list[str]) -> list[str]:
     return names
 
 
+def leaf_names(struct: StructType) -> list[str]:
+    """The path of each leaf of a schema, joined with ``_``."""
+    return ["_".join(path) for path in _leaf_paths(struct)]
+
+
 def flatten_structs(df: DataFrame) -> DataFrame:
-    """One column per leaf of every nested struct, named by its path joined with ``_``. Lists stay whole."""
-    paths = list(_leaf_paths(df.schema))
-    names = _require_distinct(["_".join(path) for path in paths])
-    return df.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted(name)}" for path, name in zip(paths, names)))
+    """One column per leaf of every nested struct, under its ``leaf_names``. Lists stay whole."""
+    named = zip(_leaf_paths(df.schema), _require_distinct(leaf_names(df.schema)))
+    return df.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted(name)}" for path, name in named))
 
 
 def normalize_names(df: DataFrame) -> DataFrame:

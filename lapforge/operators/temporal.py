@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.values import MICROS_PER_SECOND
 from lapforge.operators.ordered import OrderedScan, least_before
+from lapforge.runtime import materialize
 
 BUCKET_WIDTH = 60 * MICROS_PER_SECOND
 BUCKETS_PER_TURN = 64
 END_OF_TIME = 2**63 - 1
 
+CELL, LANE = "time_cell", "time_lane"
+CELL_SCHEMA = f"{CELL} bigint, {LANE} int"
+MAX_CELL_ROWS = 2_000_000
+
 
 def bucket_of(time: str) -> Column:
     """The bucket that an instant falls in. Bucket numbers wrap around like a clock face."""
@@ -51,6 +56,42 @@ def interval_join(
     return joined.drop("_cell", *aliases.values())
 
 
+def with_cells(points: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """``points`` with the columns that ``cell_join`` needs. Store them bucketed by ``CELL``.
+
+    A cell stands for a key and a time bucket. Spark cannot split a stored bucket that turns out hot, so a cell of more
+    than ``MAX_CELL_ROWS`` is dealt out here, by instant, into as many lanes as it needs, each a cell of its own.
+    """
+    placed = points.withColumn(CELL, F.xxhash64(*keys, bucket_of(time)))
+    lanes = placed.groupBy(CELL).agg(F.ceil(F.count("*") / MAX_CELL_ROWS).alias("_lanes"))
+    placed = placed.join(materialize(lanes.where("_lanes > 1")), CELL, "left")
+    dealt = placed.withColumn(LANE, F.pmod(F.xxhash64(time), F.coalesce("_lanes", F.lit(1))).cast("int"))
+    return dealt.withColumn(CELL, F.expr(f"{CELL} ^ {LANE}")).drop("_lanes")
+
+
+def cell_join(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, how: str = "inner"
+) -> DataFrame:
+    """``interval_join`` for points ``with_cells``. If they are stored in buckets, only the intervals are shuffled.
+
+    The keys must have the types that they had when the cells were made.
+    """
+    dealt = points.where(f"{LANE} > 0").groupBy(F.expr(f"{CELL} ^ {LANE} AS _cell")).agg(F.max(LANE).alias("_lane"))
+    aliases = {key: f"_interval_{key}" for key in keys}
+    spread = (
+        spread_over_buckets(intervals, start, end, "_cell")
+        .withColumn("_cell", F.xxhash64(*keys, "_cell"))
+        .join(materialize(dealt), "_cell", "left")
+        .withColumn("_lane", F.expr("explode(sequence(0, coalesce(_lane, 0)))"))
+        .withColumnsRenamed(aliases)
+    )
+    # Written as equalities, these would become join keys, and Spark uses buckets only if they cover all of those.
+    matches = [F.col(key).between(F.col(alias), F.col(alias)) for key, alias in aliases.items()]
+    is_inside = F.col(time).between(F.col(start), F.col(end))
+    joined = points.join(spread.hint("merge"), [F.expr(f"{CELL} = _cell ^ _lane"), is_inside, *matches], how)
+    return joined.drop(CELL, LANE, "_cell", "_lane", *aliases.values())
+
+
 def asof_join(rows: DataFrame, readings: DataFrame, keys: Sequence[str], time: str, reading_time: str) -> DataFrame:
     """Give each row the latest reading of its key at or before its ``time``, or nulls if there is none.
 

@@ -23,6 +23,18 @@ _OUTLINE = """MRData struct<
         DriverStandings: array<struct<>>, ConstructorStandings: array<struct<>>>>>>"""
 
 
+def with_verdicts(checked: DataFrame) -> DataFrame:
+    """Responses whose ``verdict`` is their ``failure``, with the usable ones told into current and superseded.
+
+    ``needs_refetch`` says that a response's request has no usable one.
+    """
+    usable_fetch = F.when(F.col("verdict").isNull(), F.struct(*FETCH_ORDER))
+    requests = checked.groupBy(*REQUEST).agg(F.max(usable_fetch)["page_id"].alias("current_id"))
+    verdict = F.expr("coalesce(verdict, if(page_id = current_id, 'current', 'superseded'))")
+    judged = join_with_null_keys(checked, requests, REQUEST, "inner")
+    return judged.withColumns({"verdict": verdict, "needs_refetch": F.isnull("current_id")}).drop("current_id")
+
+
 def quarantine_responses(pages: DataFrame, output_dir: str) -> DataFrame:
     """Give every landed response a ``verdict``, and say whether its request ``needs_refetch``.
 
@@ -31,17 +43,10 @@ def quarantine_responses(pages: DataFrame, output_dir: str) -> DataFrame:
     """
     checked = pages.withColumn("verdict", failure())
     checked = materialize(checked.withColumn("payload", F.when(F.col("verdict").isNotNull(), F.col("payload"))))
-    usable_fetch = F.when(F.col("verdict").isNull(), F.struct(*FETCH_ORDER))
-    requests = checked.groupBy(*REQUEST).agg(F.max(usable_fetch)["page_id"].alias("current_id"))
-
+    requests = checked.groupBy(*REQUEST).agg(F.expr("every(verdict IS NOT NULL) AS has_failed"))
     write_parquet(checked.where("verdict IS NOT NULL"), f"{output_dir}/quarantine")
-    write_parquet(requests.where("current_id IS NULL").select(*REQUEST), f"{output_dir}/refetch")
-    return join_with_null_keys(checked, requests, REQUEST, "inner").selectExpr(
-        "page_id",
-        *REQUEST,
-        "coalesce(verdict, if(page_id = current_id, 'current', 'superseded')) AS verdict",
-        "current_id IS NULL AS needs_refetch",
-    )
+    write_parquet(requests.where("has_failed").select(*REQUEST), f"{output_dir}/refetch")
+    return with_verdicts(checked.select("page_id", *REQUEST, "fetched_at", "verdict")).drop("fetched_at")
 
 
 def page_envelopes(current: DataFrame) -> DataFrame:

@@ -1,75 +1,81 @@
-"""Discover the columns of the feed's records, including those that no schema declares."""
+"""Discover the columns of the feed's records, including those that no schema declares, and save them all."""
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.operators.columns import NAME_RULES
-from lapforge.operators.joins import with_group_values
-from lapforge.sources.feed import DATASETS
+from lapforge.keys import RACE
+from lapforge.operators.columns import NAME_RULES, leaf_names, union_by_name
+from lapforge.operators.joins import lookup
+from lapforge.operators.json_leaves import gather_leaves, spread_leaves, with_leaves
+from lapforge.plans.feed.ingest import TABLES, prepare_pages
+from lapforge.plans.feed.tables import CIRCUIT_CONTEXT, RACE_FACTS
+from lapforge.runtime import literal_table, run_together, scratch_space
+from lapforge.sources.feed import DATASETS, LISTINGS, whole_records
+from lapforge.sources.tables import read_saved, save_unless_empty
 
-Batches = Iterator[pa.RecordBatch]
+_PLACE = ["page_id", "record_no"]
+_SAVED_LEAVES = """page_id bigint, dataset string, season int, round bigint, record_no int, column_name string,
+    value_text string, list_length int"""
 
 
 def column_census(current: DataFrame) -> DataFrame:
-    """Every column that flattening the records yields, and how many of the dataset's records fill it.
+    """Every column that flattening the records yields, and how many of the dataset's records fill it."""
+    records = with_leaves(whole_records(current).select("dataset", "record"), "record", NAME_RULES)
+    sizes = records.groupBy("dataset").agg(F.count("*").alias("record_count"))
+    names = records.select("dataset", F.explode("leaves.name").alias("column_name"))
+    return names.groupBy("dataset", "column_name").agg(F.count("*").alias("filled_count")).join(sizes, "dataset")
 
-    Keys of unknown name and depth have no schema to parse by, so each task walks its pages in Python. It emits
-    only the distinct shapes of record that it met, with their counts.
+
+def flatten_records(current: DataFrame, name: str, context: Sequence[str]) -> DataFrame:
+    """A dataset's records after the page columns ``context``: their announced leaves, then any others they hold.
+
+    Columns are named by their path, joined with ``_``. A page column stands for a leaf of exactly its name.
     """
-    shapes = current.select("dataset", "payload").mapInArrow(
-        _shape_counter(), "dataset string, leaves array<string>, records bigint"
-    )
-    return (
-        with_group_values(shapes, ["dataset"], record_count=F.sum("records"))
-        .withColumn("column_name", F.explode(F.array_distinct(F.transform("leaves", _column_name))))
-        .groupBy("dataset", "column_name")
-        .agg(F.sum("records").alias("filled_count"), F.max("record_count").alias("record_count"))
-    )
-
-
-def _column_name(path: Column) -> Column:
-    for old, new in NAME_RULES:
-        path = F.replace(path, F.lit(old), F.lit(new))
-    return path
-
-
-def _shape_counter() -> Callable[[Batches], Batches]:
-    """The task that counts record shapes. It is nested so that executors need not have this package."""
-    paths = {name: dataset.path for name, dataset in DATASETS.items()}
-    schema = pa.schema({"dataset": pa.string(), "leaves": pa.list_(pa.string()), "records": pa.int64()})
-
-    def records(node: object, path: tuple[str | None, ...]) -> Iterator[object]:
-        if not path:
-            yield node
-        elif path[0] is None and isinstance(node, list):
-            for element in node:
-                yield from records(element, path[1:])
-        elif isinstance(node, dict) and path[0] in node:
-            yield from records(node[path[0]], path[1:])
-
-    def filled_leaves(record: dict, prefix: str = "") -> Iterator[str]:
-        for key, value in record.items():
-            if isinstance(value, dict):
-                yield from filled_leaves(value, f"{prefix}{key}.")
-            elif value is not None:
-                yield prefix + key
-
-    def count_shapes(batches: Batches) -> Batches:
-        for batch in batches:
-            shapes = Counter(
-                (dataset, tuple(filled_leaves(record)) if isinstance(record, dict) else ())
-                for dataset, payload in zip(batch["dataset"].to_pylist(), batch["payload"])
-                for record in records(json.loads(payload.as_py(), parse_int=str), paths[dataset])
-            )
-            rows = [
-                {"dataset": dataset, "leaves": [leaf.encode(errors="replace") for leaf in leaves], "records": count}
-                for (dataset, leaves), count in shapes.items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return count_shapes
+    records = with_leaves(whole_records(current, [name]).select(*context, "record"), "record")
+    own = records.withColumn("leaves", F.filter("leaves", lambda leaf: ~leaf["name"].isin(*context)))
+    return spread_leaves(own, [leaf for leaf in leaf_names(DATASETS[name].record) if leaf not in context])
+
+
+def save_full_tables(pages: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Save each of the feed's tables as Parquet with a column for every key of its records, announced or not.
+
+    A row starts with its page, its place there and its race context. A dataset without records is not written.
+    Returns the saved tables by dataset.
+    """
+    spark = pages.sparkSession
+    with scratch_space(spark):
+        current, calendar = prepare_pages(pages)
+
+        def save(name: str) -> int:
+            return save_unless_empty(_full_table(current, TABLES[name], calendar), f"{output_dir}/{name}")
+
+        sizes = run_together(spark, save, TABLES)
+    return {TABLES[name]: read_saved(spark, f"{output_dir}/{name}") for name, rows in zip(TABLES, sizes) if rows}
+
+
+def saved_leaves(tables: dict[str, DataFrame], pages: DataFrame) -> DataFrame:
+    """One row per filled cell of the full tables, with its text, or its length if it is a list."""
+
+    def cells(dataset: str) -> DataFrame:
+        records = gather_leaves(tables[dataset]).withColumn("dataset", F.lit(dataset))
+        if dataset in LISTINGS:
+            records = records.join(pages.select("page_id", "dataset", *RACE), ["page_id", "dataset"])
+        return records.select("dataset", *RACE, *_PLACE, F.inline("leaves")).selectExpr(
+            *("page_id", "dataset", *RACE, "record_no", "name AS column_name"),
+            "if(is_list, NULL, text) AS value_text",
+            "if(is_list, json_array_length(text), NULL) AS list_length",
+        )
+
+    return union_by_name([literal_table(pages.sparkSession, _SAVED_LEAVES), *map(cells, tables)])
+
+
+def _full_table(current: DataFrame, name: str, calendar: DataFrame) -> DataFrame:
+    context = [] if name in LISTINGS else [*RACE, *(CIRCUIT_CONTEXT if name in RACE_FACTS else [])]
+    records = whole_records(current, [name]).selectExpr("page_id", "item_no AS record_no", *context, "record")
+    records = with_leaves(records, "record", NAME_RULES)
+    if name in RACE_FACTS:
+        races = calendar.drop("race_date")
+        records = lookup(records, races, RACE).select(*_PLACE, *races.columns, *records.drop(*_PLACE, *RACE).columns)
+    return spread_leaves(records)

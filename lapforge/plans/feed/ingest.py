@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.keys import Seasons
 from lapforge.operators.joins import join_with_null_keys
+from lapforge.plans.feed.audits import with_verdicts
 from lapforge.plans.feed.tables import race_calendar, sorted_feed_table
-from lapforge.runtime import literal_table, materialize, run_together, scratch_space
+from lapforge.runtime import LoopState, literal_table, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
-from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages
+from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages, failure, whole_records
+from lapforge.sources.responses import read_responses
+from lapforge.sources.tables import as_declared, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -47,10 +50,7 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEF
     Requests without a usable response never stop the job: they are skipped and listed in ``skipped_requests``.
     """
     spark = pages.sparkSession
-    dataset = F.col("dataset")
-    pages = pages.where(dataset.isin(*DATASETS))
-    if seasons:
-        pages = pages.where(dataset.isin(LISTINGS) | seasons.condition())
+    pages = _of_seasons(pages.where(F.col("dataset").isin(*DATASETS)), seasons)
     with scratch_space(spark):
         current, calendar = prepare_pages(pages)
 
@@ -64,6 +64,35 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEF
     return literal_table(spark, "table_name string, row_count bigint, written boolean", report)
 
 
+def ingest_responses(
+    spark: SparkSession, folder: str, output_dir: str, seasons: Seasons | None = DEFAULT_SEASONS
+) -> DataFrame:
+    """``ingest_feed`` from a folder of raw response files. Each is opened once, and those of other seasons never.
+
+    Returns every file's request, ``byte_count``, ``verdict``, ``record_count`` and ``path``; only a current file's
+    records count. Broken files never stop the job or displace a good one: they go to ``quarantine`` byte for byte. A
+    missing folder is an error, and nothing is saved then.
+    """
+    files = _of_seasons(read_responses(spark, folder), seasons).withColumn("verdict", failure())
+    is_broken = F.col("verdict").isNotNull()
+    contents = {"body": F.when(is_broken, F.col("body")), "payload": F.when(~is_broken, F.col("payload"))}
+    # Only the report outlives the scratch space.
+    report = LoopState()
+    with scratch_space(spark):
+        files = materialize(files.withColumns(contents))
+        write_parquet(files.where(is_broken).drop("http_status", "payload"), f"{output_dir}/quarantine")
+        ingest_feed(as_declared(files, "feed_pages"), output_dir, seasons)
+        counts = whole_records(files).groupBy("page_id").agg(F.count("*").alias("records"))
+        judged = with_verdicts(files).join(counts, "page_id", "left")
+        record_count = "if(verdict = 'current', coalesce(records, 0), 0) AS record_count"
+        columns = ["page_id", *REQUEST, "fetched_at", "byte_count", "verdict", record_count, "path"]
+        return report.advance(judged.selectExpr(*columns))
+
+
+def _of_seasons(pages: DataFrame, seasons: Seasons | None) -> DataFrame:
+    return pages.where(F.col("dataset").isin(LISTINGS) | seasons.condition()) if seasons else pages
+
+
 def _report_skipped_requests(pages: DataFrame, current: DataFrame, path: str) -> None:
     skipped = join_with_null_keys(pages.select(*REQUEST).distinct(), current.select(*REQUEST), REQUEST, "left_anti")
     if count := write_csv(skipped, path):

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.keys import RACE, Seasons
 from lapforge.operators import columns
-from lapforge.plans.feed import audits, tables
-from lapforge.plans.feed.census import column_census
+from lapforge.plans.feed import audits, census, tables
 from lapforge.plans.feed.ingest import DEFAULT_SEASONS, ingest_feed, prepare_pages
 from lapforge.plans.feed.upserts import upsert_drivers, upsert_results
 from lapforge.runtime import new_folder
@@ -115,9 +114,8 @@ def standings_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar as listed, with each race's circuit and its location spread into columns."""
-    races = read_records(_current(spark, data_dir, "calendar"), "calendar")
-    return columns.flatten_structs(races.selectExpr("season", "page_id", "item_no", "record.*"))
+    """The calendar as listed, with every nested key of a race, announced or not, spread into a column."""
+    return census.flatten_records(_current(spark, data_dir, "calendar"), "calendar", ["season", "page_id", "item_no"])
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +163,13 @@ def feed_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every column of the feed's records, unannounced keys included."""
-    return column_census(_current(spark, data_dir, *DATASETS))
+    return census.column_census(_current(spark, data_dir, *DATASETS))
+
+
+def feed_full_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the feed as tables whose columns are whatever keys its records hold, and list every saved value."""
+    pages = read_table(spark, data_dir, "feed_pages")
+    return census.saved_leaves(census.save_full_tables(pages, f"{output_dir or new_folder(spark, 'feed')}/full"), pages)
 
 
 def results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

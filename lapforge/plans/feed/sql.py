@@ -175,21 +175,21 @@ SELECT page_id, dataset, season, round, page_offset,
     {_stated("limit")} AS stated_limit, {_stated("offset")} AS stated_offset, {_stated("total")} AS stated_total
 FROM ({CURRENT_PAGES}) WHERE dataset IN {tuple(_LISTS)}"""
 
-_ALL_RECORDS = " UNION ALL ".join(f"SELECT * FROM {records(name)}" for name in _LISTS)
+ALL_RECORDS = " UNION ALL ".join(f"SELECT * FROM {records(name)}" for name in _LISTS)
 
 INGEST_RESULTS_FEED = f"""
 SELECT table_name, count(dataset) AS row_count, count(dataset) > 0 AS written
 FROM unnest(['Seasons', 'Drivers', 'Constructors', 'Circuits', 'Results', 'Qualifying', 'Sprint', 'PitStops',
     'Laps', 'DriverStandings', 'ConstructorStandings']) AS saved(table_name)
 LEFT JOIN (
-    SELECT dataset FROM ({_ALL_RECORDS}) WHERE dataset NOT IN {_PER_ROUND} OR season = 2024
+    SELECT dataset FROM ({ALL_RECORDS}) WHERE dataset NOT IN {_PER_ROUND} OR season = 2024
 ) ON lower(dataset) = lower(table_name)
 GROUP BY table_name"""
 
 SEASON_RANGE_SCAN = f"""
 SELECT dataset, season, count(DISTINCT round) AS round_count, count(DISTINCT page_id) AS page_count,
     count(*) AS row_count
-FROM ({_ALL_RECORDS}) WHERE dataset IN {_PER_ROUND} AND season BETWEEN 2020 AND 2024 GROUP BY ALL"""
+FROM ({ALL_RECORDS}) WHERE dataset IN {_PER_ROUND} AND season BETWEEN 2020 AND 2024 GROUP BY ALL"""
 
 FEED_QUARANTINE = f"""
 SELECT *, NOT bool_or(verdict = 'current') OVER (PARTITION BY dataset, season, round, page_offset) AS needs_refetch
@@ -211,7 +211,7 @@ FROM (
     LEFT JOIN (SELECT page_id, true AS is_current, {_stated("total")} AS total FROM ({CURRENT_PAGES})) USING (page_id)
     LEFT JOIN (
         SELECT page_id, sum(if(dataset = 'laps', len(json_extract(r, '$.Timings[*]')), 1)) AS held
-        FROM ({_ALL_RECORDS}) GROUP BY page_id) USING (page_id)
+        FROM ({ALL_RECORDS}) GROUP BY page_id) USING (page_id)
     WHERE dataset IN {_PER_ROUND} AND season IS NOT NULL AND round IS NOT NULL
     GROUP BY ALL)"""
 
@@ -223,19 +223,29 @@ def _renamed(path: str) -> str:
     return path
 
 
-FEED_COLUMN_CENSUS = f"""
-WITH RECURSIVE records AS MATERIALIZED (SELECT dataset, page_id, item_no, r FROM ({_ALL_RECORDS})),
+_LEAVES = f"""
+WITH RECURSIVE records AS MATERIALIZED (SELECT dataset, page_id, item_no, r FROM ({ALL_RECORDS})),
 nodes AS (
     SELECT dataset, page_id, item_no, NULL::VARCHAR AS leaf, r AS node FROM records
     UNION ALL
     SELECT dataset, page_id, item_no, concat_ws('.', leaf, child.key), child.value
-    FROM nodes, json_each(node) AS child WHERE json_type(node) = 'OBJECT')
-SELECT dataset, {_renamed("leaf")} AS column_name,
-    count(DISTINCT (page_id, item_no)) AS filled_count, record_count
-FROM nodes JOIN (SELECT dataset, count(*) AS record_count FROM records GROUP BY dataset) USING (dataset)
-WHERE leaf IS NOT NULL AND json_type(node) NOT IN ('OBJECT', 'NULL')
+    FROM nodes, json_each(node) AS child WHERE json_type(node) = 'OBJECT'),
+leaves AS (
+    SELECT *, {_renamed("leaf")} AS column_name FROM nodes
+    WHERE leaf IS NOT NULL AND json_type(node) NOT IN ('OBJECT', 'NULL'))"""
+
+FEED_COLUMN_CENSUS = f"""{_LEAVES}
+SELECT dataset, column_name, count(DISTINCT (page_id, item_no)) AS filled_count, record_count
+FROM leaves JOIN (SELECT dataset, count(*) AS record_count FROM records GROUP BY dataset) USING (dataset)
 GROUP BY ALL"""
 
+FEED_FULL_TABLES = f"""{_LEAVES}
+SELECT page_id, dataset, season, round, item_no AS record_no, column_name,
+    if(json_type(node) = 'ARRAY', NULL, node ->> '$') AS value_text,
+    if(json_type(node) = 'ARRAY', json_array_length(node), NULL)::INTEGER AS list_length
+FROM leaves JOIN feed_pages USING (page_id, dataset) WHERE dataset != 'calendar'
+QUALIFY row_number() OVER (PARTITION BY page_id, item_no, column_name ORDER BY leaf) = 1"""
+
 _RESULT_COLUMNS = """season, round, racename, date_text, circuit_id, circuit_name, circuit_location,
     circuit_country, driver_driverid, constructor_constructorid, pos, positiontext, grid, points, laps, status,
     time_millis, time_time, fastestlap_rank, fastestlap_lap, fastestlap_time_time"""

@@ -14,7 +14,7 @@ RACE_FACTS = [name for name in PER_ROUND if DATASETS[name].table == "RaceTable"]
 STANDINGS = [name for name in PER_ROUND if name not in RACE_FACTS]
 
 _DRIVER_COLUMNS = "driverid url givenname familyname dateofbirth nationality permanentnumber code".split()
-_CIRCUIT_CONTEXT = [
+CIRCUIT_CONTEXT = [
     "circuit.circuitId AS circuit_id",
     "circuit.circuitName AS circuit_name",
     "circuit.Location.locality AS circuit_location",
@@ -57,7 +57,7 @@ def ordered_feed_table(current: DataFrame, name: str, calendar: DataFrame | None
         return _flat_table(current, name, ["page_offset + item_no AS source_order"])
     if name in STANDINGS:
         return _flat_table(current, name, RACE)
-    facts = _flat_table(current, name, [*RACE, *_CIRCUIT_CONTEXT])
+    facts = _flat_table(current, name, [*RACE, *CIRCUIT_CONTEXT])
     races = (race_calendar(current) if calendar is None else calendar).drop("race_date")
     return lookup(facts, races, RACE).selectExpr(*races.columns, *facts.drop(*RACE).columns)
 

@@ -41,15 +41,20 @@ def with_race_facts(named: DataFrame, results: DataFrame, qualifying: DataFrame,
     return named.join(facts, ENTRY, "left").selectExpr(*named.columns, *facts.drop(*ENTRY).columns)
 
 
-def with_feed_timings(named: DataFrame, current: DataFrame) -> DataFrame:
-    """Named race laps with the position and time that the results feed first reported for the same lap."""
+def first_reports(current: DataFrame) -> DataFrame:
+    """The ``timing`` that the results feed first reports for each race, driver and numeric ``lap_number``."""
     timings = (
         read_records(current, "laps")
         .withColumn("lap_number", to_number("record.number"))
         .selectExpr(*RACE, "lap_number", *RECORD_ORDER, "posexplode(record.Timings) AS (timing_no, timing)")
         .withColumn(DRIVER, F.col("timing.driverId"))
     )
-    reported = keep_first(timings, _DRIVER_LAP, [*RECORD_ORDER, "timing_no"]).select(
+    return keep_first(timings, _DRIVER_LAP, [*RECORD_ORDER, "timing_no"])
+
+
+def with_feed_timings(named: DataFrame, current: DataFrame) -> DataFrame:
+    """Named race laps with the position and time that the results feed first reported for the same lap."""
+    reported = first_reports(current).select(
         *_DRIVER_LAP,
         F.lit(True).alias("is_matched"),
         to_number("timing.position").alias("feed_pos"),

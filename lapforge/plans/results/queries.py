@@ -15,6 +15,7 @@ from lapforge.plans.results import (
     form,
     from_csv,
     lap_links,
+    race_pace,
     refresh,
     reports,
     standings,
@@ -240,6 +241,12 @@ def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.driver_form(read_table(spark, data_dir, "race_results"))
 
 
+def sprint_and_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's sprint result, their pace against the field in the race, and their last such pace before it."""
+    pages = read_table(spark, data_dir, "feed_pages")
+    return race_pace.sprint_and_race_pace(current_pages(pages, race_pace.DATASETS_READ))
+
+
 def driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate drivers apart from their cars, from who beat whom among teammates."""
     return teammates.driver_strength(read_table(spark, data_dir, "race_results"))

@@ -373,3 +373,20 @@ steps AS (
     WHERE own.step < 20 GROUP BY own.step, own.driver_driverid, own.strength)
 SELECT driver_driverid, count(*) AS duels, sum(won)::BIGINT AS wins, strength
 FROM meetings JOIN steps USING (driver_driverid) WHERE step = 20 GROUP BY ALL"""
+
+SPRINT_AND_RACE_PACE = f"""
+WITH timings AS (
+    SELECT season, round, timing.driverid AS driver_driverid, {number("lap")} AS lap_number,
+        {seconds("timing.time_text")} AS duration, list_append(row_id, place) AS row_id
+    FROM (
+        SELECT *, unnest(timings) AS timing, generate_subscripts(timings, 1) AS place FROM ({ordered_table("laps")}))),
+ratios AS (
+    SELECT {_ENTRY}, duration / median(duration) OVER (PARTITION BY season, round, lap_number) AS ratio
+    FROM {_first("timings", f"{_ENTRY}, lap_number")}
+    WHERE driver_driverid IS NOT NULL AND lap_number IS NOT NULL AND duration > 0)
+SELECT {_ENTRY}, {number("pos")} AS sprint_pos, {number("points")} AS sprint_points, coalesce(timed, 0) AS timed_laps,
+    race_pace, lag(race_pace IGNORE NULLS) OVER (PARTITION BY driver_driverid ORDER BY season, round) AS race_pace_pre
+FROM (SELECT DISTINCT {_ENTRY} FROM ({ordered_table("results")}))
+LEFT JOIN {_first(f"({ordered_table('sprint')})")} USING ({_ENTRY})
+LEFT JOIN (SELECT {_ENTRY}, count(*) AS timed, median(ratio) AS race_pace FROM ratios GROUP BY ALL) USING ({_ENTRY})
+WHERE season IS NOT NULL AND round IS NOT NULL AND driver_driverid IS NOT NULL"""

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import zero_if_tiny
-from lapforge.keys import CAR, LAP, SESSION
+from lapforge.keys import CAR, LAP, SESSION, TIME
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, last_before, least_before, row_number
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.laps import is_clean, latest_versions
-from lapforge.plans.timing.telemetry import BOUNDS, TIME
+from lapforge.plans.timing.telemetry import BOUNDS
 from lapforge.runtime import materialize
 
 MARKS_PER_LAP = 25

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import micros_to_seconds
-from lapforge.keys import CAR, SESSION
+from lapforge.keys import CAR, SESSION, TIME
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, up_to_here
 from lapforge.plans.timing.laps import is_clean
-from lapforge.plans.timing.telemetry import BOUNDS, SPAN, TIME, samples_to_laps
+from lapforge.plans.timing.telemetry import BOUNDS, SPAN, samples_to_laps
 from lapforge.runtime import materialize
 
 KMH_PER_METRE_PER_SECOND = 3.6

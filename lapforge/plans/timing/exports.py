@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.keys import CAR, LAP, SESSION
-from lapforge.operators.columns import in_seconds, select_existing, stack_tables
+from lapforge.functions.values import sum_or_zero
+from lapforge.keys import CAR, LAP, SESSION, TIME
+from lapforge.operators.columns import in_seconds, select_existing, stack_tables, union_by_name
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, TIME
+from lapforge.plans.timing.telemetry import BOUNDS, lap_totals
 from lapforge.runtime import LoopState, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
+from lapforge.sources.session_store import SessionStore
 
 # The telemetry channels to export, as far as the samples have them.
 CHANNELS = ["speed", "throttle", "brake", "n_gear", "rpm", "drs", "x", "y", "z"]
@@ -83,6 +85,20 @@ def rows_per_session(**tables: DataFrame) -> DataFrame:
     return stacked.groupBy(*SESSION).agg(*counts)
 
 
+def stored_sessions(store: SessionStore) -> DataFrame:
+    """Per session of a store: its latest load, its rows in each table, its lap and sample pairs and their top speed."""
+    tables = {"lap_rows": "session_laps", "sample_rows": "car_samples", "weather_rows": "weather_readings"}
+    rows = {count: store.read(name) for count, name in tables.items()}
+    counted = (own.select(*SESSION, "load_no", F.lit(1).alias(count)) for count, own in rows.items())
+    paired = lap_totals(rows["lap_rows"], rows["sample_rows"]).select(*SESSION, "sample_count", "max_speed")
+    return union_by_name([*counted, paired]).groupBy(*SESSION).agg(
+        F.max("load_no").alias("load_no"),
+        *(F.count(count).alias(count) for count in tables),
+        sum_or_zero("sample_count").alias("paired_rows"),
+        F.max("max_speed").alias("max_speed"),
+    )
+
+
 def export_sessions(
     schedule: DataFrame,
     laps: DataFrame,

@@ -10,8 +10,8 @@ from lapforge.plans.timing.laps import SECTORS, is_clean
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import SPAN, driving_totals, with_means
 from lapforge.sources.schemas import SESSION_SCHEMA
+from lapforge.sources.session_store import read_timing_tables
 from lapforge.sources.stored import StoredTable
-from lapforge.sources.tables import read_tables
 
 MIN_CLEAN_LAPS = 3
 SESSION_DRIVER = [*SESSION, "driver_id"]
@@ -105,7 +105,7 @@ def read_session_features(
     spark: SparkSession, data_dir: str, sessions: SessionChoice = FEATURE_SESSIONS
 ) -> DataFrame:
     """``session_features`` over the input tables in ``data_dir``."""
-    inputs = read_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples")
+    inputs = read_timing_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples")
     return session_features(*inputs, sessions)
 
 

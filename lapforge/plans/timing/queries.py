@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.keys import CAR, LAP, SESSION
+from lapforge.keys import CAR, LAP, SESSION, TIME
 from lapforge.operators.columns import in_seconds, select_existing, stack_tables
+from lapforge.operators.temporal import CELL, LANE
 from lapforge.plans.timing import (
     comparisons,
     distance,
@@ -19,8 +20,10 @@ from lapforge.plans.timing import (
 )
 from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table, received_before
 from lapforge.plans.timing.sessions import EXPORT_SESSIONS, FEATURE_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, DRIVING_CHANNELS, TIME
+from lapforge.plans.timing.telemetry import BOUNDS, DRIVING_CHANNELS
+from lapforge.plans.timing.track_map import map_tracks
 from lapforge.runtime import new_folder
+from lapforge.sources.session_store import read_timing_tables
 from lapforge.sources.stored import content_label
 from lapforge.sources.tables import read_table, read_tables, save_and_reread
 
@@ -31,15 +34,15 @@ DEFAULT_RUNS = (BACKLOG_END, None, None)
 
 
 def _laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "session_laps")
+    return read_timing_tables(spark, data_dir, "session_laps")[0]
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "car_samples")
+    return read_timing_tables(spark, data_dir, "car_samples")[0]
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_readings")
+    return read_timing_tables(spark, data_dir, "weather_readings")[0]
 
 
 def _saved(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -86,7 +89,8 @@ def session_grid(spark: SparkSession, data_dir: str, sessions: SessionChoice = E
 def session_scan(spark: SparkSession, data_dir: str, sessions: SessionChoice = EXPORT_SESSIONS) -> DataFrame:
     """The laps, car samples and weather readings of the chosen sessions as stored, told apart by their table."""
     names = ("session_laps", "car_samples", "weather_readings")
-    return stack_tables(dict(zip(names, sessions.select(*read_tables(spark, data_dir, "event_schedule", *names)))))
+    chosen = sessions.select(*read_timing_tables(spark, data_dir, "event_schedule", *names))
+    return stack_tables(dict(zip(names, chosen))).drop(CELL, LANE)
 
 
 def clean_lap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,3 +294,8 @@ def race_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_time_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where along the track every clean lap gains or loses time against the session's fastest lap."""
     return comparisons.lap_time_delta(_laps(spark, data_dir), _samples(spark, data_dir))
+
+
+def track_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each session's track: speed, braking and usual gear at every spot, and which car is fastest there."""
+    return map_tracks(_samples(spark, data_dir))

@@ -302,3 +302,22 @@ SELECT * EXCLUDE (lap_time_us, gap_s), if(abs(gap_s) < 1e-6, 0, gap_s) AS delta_
 FROM (
     SELECT *, first(row_id) OVER fastest AS reference_row_id, elapsed_s - first(elapsed_s) OVER fastest AS gap_s
     FROM passed WINDOW fastest AS (PARTITION BY {SESSION}, mark_no ORDER BY lap_time_us, row_id))"""
+
+TRACK_MAP = f"""
+WITH spots AS (
+    SELECT DISTINCT *, floor(x / 500)::BIGINT AS cell_x, floor(y / 500)::BIGINT AS cell_y FROM {SAMPLES}
+    WHERE x IS NOT NULL AND y IS NOT NULL AND speed > 0),
+gears AS (
+    SELECT {SESSION}, cell_x, cell_y, n_gear AS usual_gear FROM spots WHERE n_gear IS NOT NULL
+    GROUP BY {SESSION}, cell_x, cell_y, n_gear
+    QUALIFY row_number() OVER (PARTITION BY {SESSION}, cell_x, cell_y ORDER BY count(*) DESC, n_gear) = 1),
+fastest AS (
+    SELECT {CAR}, cell_x, cell_y FROM spots GROUP BY {CAR}, cell_x, cell_y
+    QUALIFY max(avg(speed)) OVER (PARTITION BY {SESSION}, cell_x, cell_y) - avg(speed) <= 1e-9)
+FROM (
+    SELECT {SESSION}, cell_x, cell_y, count(*) AS sample_count, count(DISTINCT driver_number) AS car_count,
+        avg(speed) AS mean_speed, avg(throttle) AS mean_throttle, avg(brake::INTEGER) AS brake_share, avg(z) AS mean_z
+    FROM spots GROUP BY ALL)
+LEFT JOIN gears USING ({SESSION}, cell_x, cell_y)
+JOIN (SELECT {SESSION}, cell_x, cell_y, min(driver_number) AS fastest_car FROM fastest GROUP BY ALL)
+    USING ({SESSION}, cell_x, cell_y)"""

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import micros_to_seconds
-from lapforge.keys import CAR, LAP
+from lapforge.keys import CAR, LAP, TIME
+from lapforge.operators.columns import select_existing
 from lapforge.operators.joins import lookup
 from lapforge.operators.ordered import OrderedScan, greatest_before
-from lapforge.operators.temporal import interval_join
+from lapforge.operators.temporal import CELL, LANE, cell_join, interval_join
 from lapforge.plans.timing.laps import latest_versions
 
-TIME = "session_time_us"
 BOUNDS = ["lap_start_us", "lap_end_us"]
 SPAN = [*CAR, *BOUNDS]
 DRIVING_CHANNELS = ["speed", "throttle", "brake"]
 
 
 def samples_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per sample and lap that holds it."""
-    return interval_join(samples, laps, CAR, TIME, *BOUNDS, how)
+    """One row per sample and lap that holds it. Samples from a session store are not shuffled for it."""
+    join = cell_join if CELL in samples.columns else interval_join
+    return join(samples, laps, CAR, TIME, *BOUNDS, how)
 
 
 def driving_totals(spans: DataFrame, samples: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def driving_totals(spans: DataFrame, samples: DataFrame) -> DataFrame:
     Callers pass each car's distinct bounds rather than its laps, so that copies of a lap share the work.
     """
     return (
-        samples_to_laps(samples.select(*CAR, TIME, *DRIVING_CHANNELS), spans)
+        samples_to_laps(select_existing(samples, [*CAR, TIME, *DRIVING_CHANNELS, CELL, LANE]), spans)
         .groupBy(*spans.columns)
         .agg(
             F.count("*").alias("sample_count"),

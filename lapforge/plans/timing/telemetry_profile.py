@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import sum_or_zero
-from lapforge.keys import CAR, SESSION
+from lapforge.keys import CAR, SESSION, TIME
 from lapforge.operators.columns import union_by_name
 from lapforge.operators.ordered import OrderedScan, greatest_before, running_sum
 from lapforge.operators.statistics import QUARTILES

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from lapforge.functions.json_text import is_json_object
 from lapforge.operators.dedup import keep_last
+from lapforge.operators.json_leaves import parse_documents
 
 REQUEST = ["dataset", "season", "round", "page_offset"]
 FETCH_ORDER = ["fetched_at", "page_id"]
@@ -68,11 +69,6 @@ class Dataset:
         element = _object(Circuit=_CIRCUIT, **{self.inner: ArrayType(self.record)}) if self.inner else self.record
         return _object(MRData=_object("total", **{self.table: _object(**{self.outer: ArrayType(element)})}))
 
-    @property
-    def path(self) -> tuple[str | None, ...]:
-        """The keys that lead from a response to a record, with ``None`` for each step into a list."""
-        return ("MRData", self.table, self.outer, None, *((self.inner, None) if self.inner else ()))
-
     def outer_list(self, response: Column) -> Column:
         """The first list of a parsed response."""
         return response["MRData"][self.table][self.outer]
@@ -149,3 +145,30 @@ def unnest_records(responses: DataFrame, name: str) -> DataFrame:
 def read_records(current: DataFrame, name: str) -> DataFrame:
     """The records of one dataset, from current pages."""
     return unnest_records(parse_pages(current, name), name)
+
+
+def whole_records(current: DataFrame, datasets: Iterable[str] = DATASETS) -> DataFrame:
+    """Like ``read_records``, for several datasets, with each ``record`` as a variant that keeps unannounced keys."""
+
+    def elements(parent: Column, path: str) -> Column:
+        return F.try_variant_get(parent, f"$.{path}", "array<variant>")
+
+    def items(parent: Column, path: str, circuit: Column) -> Column:
+        return F.transform(elements(parent, path), lambda own: F.struct(own.alias("record"), circuit.alias("circuit")))
+
+    def page_items(name: str) -> Column:
+        dataset, response = DATASETS[name], F.col("payload")
+        path = f"MRData.{dataset.table}.{dataset.outer}"
+        if not dataset.inner:
+            return items(response, path, F.lit(None).cast(_CIRCUIT))
+        lists = F.transform(
+            elements(response, path),
+            lambda race: items(race, dataset.inner, F.try_variant_get(race, "$.Circuit", _CIRCUIT.simpleString())),
+        )
+        return F.flatten(F.array_compact(lists))
+
+    names = list(datasets)
+    listed = F.coalesce(*(F.when(F.col("dataset") == name, page_items(name)) for name in names))
+    responses = parse_documents(current.where(F.col("dataset").isin(names)), "payload")
+    records = responses.select("dataset", *PAGE_COLUMNS, F.posexplode(listed).alias("item_no", "item"))
+    return records.selectExpr("dataset", *PAGE_COLUMNS, "item_no", "item.*")

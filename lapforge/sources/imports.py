@@ -99,12 +99,18 @@ _KEY_IDS = ("driver_key", "race_id")
 
 
 def import_table(
-    spark: SparkSession, path: str | list[str], table: str, required: Iterable[str] = (), strict_dates: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    table: str,
+    required: Iterable[str] = (),
+    strict_dates: bool = False,
+    ids_after: int = 0,
 ) -> DataFrame:
     """``read_with_origin`` as an input table. A given id is never changed.
 
-    If no row has an id, rows are numbered by ``source_order``, then file name and line. If only some lack one, a
-    missing ``row_id`` or ``page_id`` is numbered on from the greatest, while a race or driver stays without.
+    If no row has an id, rows are numbered on from ``ids_after`` by ``source_order``, then file name and line. If only
+    some lack one, a missing ``row_id`` or ``page_id`` is numbered on from the greatest, while a race or driver stays
+    without.
     """
     rows = materialize(read_with_origin(spark, path, table, required, strict_dates))
     id_column = rows.columns[0]
@@ -114,7 +120,8 @@ def import_table(
         if blanks and (greatest is None or id_column in _ORDER_IDS):
             in_source_order = OrderedScan.fit(rows.where(is_blank), [], ["source_order", *FILE_ORDER])
             numbered = in_source_order.apply(rows.where(is_blank), **{id_column: row_number()})
-            rows = rows.where(~is_blank).unionByName(numbered.withColumn(id_column, F.col(id_column) + (greatest or 0)))
+            new_id = F.col(id_column) + (ids_after if greatest is None else greatest)
+            rows = rows.where(~is_blank).unionByName(numbered.withColumn(id_column, new_id))
     return rows.drop("source_order", "origin")
 
 

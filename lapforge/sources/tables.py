@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapforge.operators.columns import nan_to_null, stack_tables
-from lapforge.paths import literal_path
+from lapforge.paths import exists, literal_path
 from lapforge.sources.publishing import publish, published_path
+from lapforge.sources.responses import read_responses
 from lapforge.sources.schemas import SCHEMAS
 
+RAW_RESPONSES = "responses"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a possibly partitioned folder.
 
-    NaN becomes null here, once, and the jobs rely on that. A column that the files lack is null.
+    NaN becomes null here, once, and the jobs rely on that. A column that the files lack is null. In place of the
+    table ``feed_pages`` there may be a folder ``RAW_RESPONSES`` with one file per response.
     """
-    return as_declared(read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name]), name)
+    path, raw = f"{data_dir}/{name}.parquet", f"{data_dir}/{RAW_RESPONSES}"
+    if name == "feed_pages" and not exists(spark, path) and exists(spark, raw):
+        return as_declared(read_responses(spark, raw), name)
+    return as_declared(read_parquet(spark, path, SCHEMAS[name]), name)
 
 
 def as_declared(scan: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import minute_start
-from lapforge.keys import CAR, LAP, SESSION
+from lapforge.keys import CAR, LAP, SESSION, TIME
 from lapforge.operators.columns import union_by_name
 from lapforge.operators.joins import KeySet
 from lapforge.operators.temporal import bucket_of, spread_over_buckets
@@ -12,7 +12,7 @@ from lapforge.plans.timing.features import FEATURE_SCHEMA, features_of_missing_s
 from lapforge.plans.timing.lap_reports import leaderboard
 from lapforge.plans.timing.laps import merge_laps, open_lap_table
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, TIME, lap_figures, lap_totals, with_means
+from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals, with_means
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.stored import StoredTable
 from lapforge.sources.tables import read_tables

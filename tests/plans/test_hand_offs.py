@@ -77,7 +77,8 @@ def test_later_seasons_get_pace_when_asked_and_saved_features_spare_the_telemetr
 def test_a_feature_file_is_resumed_without_recomputing_or_touching_its_rows(spark, two_seasons, tmp_path):
     saved = tmp_path / "features" / "saved.csv"
     saved.parent.mkdir()
-    saved.write_text(f"season,round,session_type,driver_id,{','.join(FEATURES)}\n2023,1,FP2,ANA{',' * 10}7\n", "utf-8-sig")
+    header = f"season,round,session_type,driver_id,{','.join(FEATURES)}"
+    saved.write_text(f"{header}\n2023,1,FP2,ANA{',' * 10}7\n", "utf-8-sig")
     command = ["csv", "extend", "--input", two_seasons, "--features", str(saved), "--output", str(tmp_path)]
     main([*command, "--seasons", "2018", "2025"])
     after_first_run = files_under(saved.parent)

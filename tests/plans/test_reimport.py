@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from lapforge.cli import main
 from lapforge.plans.results.from_csv import training_table_from_csv
 from lapforge.plans.timing.reimport import ExportNames, features_from_export
 from tests.support import assert_rows, csv_rows, rows_of
@@ -36,7 +37,8 @@ def export(tmp_path) -> Path:
 
 def test_features_come_from_the_files_alone(spark, export):
     features = features_from_export(spark, str(export), f"{export}/features", NAMES)
-    assert_rows(features, [(2023, 1, "Q", "ANA", "Late, Ltd", 90.0, 92.0, 2.0, 31.0, None, None, 40.0, 1 / 3, 200.0, 3)])
+    pace, driving = (90.0, 92.0, 2.0, 31.0, None, None), (40.0, 1 / 3, 200.0)
+    assert_rows(features, [(2023, 1, "Q", "ANA", "Late, Ltd", *pace, *driving, 3)])
     assert [row["mean_throttle"] for row in csv_rows(export / "features")] == ["40.0"]
     without_samples = features_from_export(spark, str(export), f"{export}/features", NAMES._replace(telemetry="none"))
     assert rows_of(without_samples, "lap_count", "max_speed") == [(3, None)]
@@ -57,7 +59,7 @@ def test_a_wrong_export_leaves_saved_features_alone(spark, export):
 
 def test_a_wrong_csv_folder_leaves_the_saved_modelling_table_alone(spark, tmp_path):
     (tmp_path / "other").mkdir()
-    (tmp_path / "Results.csv").write_text("season,round,driver_driverId,constructor_constructorId,position\n1,1,a,b,1\n")
+    (tmp_path / "Results.csv").write_text("season,round,driver_driverId,constructor_constructorId,pos\n1,1,a,b,1\n")
     path = f"{tmp_path}/table"
     training_table_from_csv(spark, str(tmp_path), path)
     with pytest.raises(FileNotFoundError):
@@ -66,3 +68,9 @@ def test_a_wrong_csv_folder_leaves_the_saved_modelling_table_alone(spark, tmp_pa
         training_table_from_csv(spark, str(tmp_path), path, features=f"{tmp_path}/absent.csv")
     assert training_table_from_csv(spark, f"{tmp_path}/other", path).isEmpty()
     assert len(csv_rows(tmp_path / "table")) == 1
+
+
+def test_the_command_line_takes_the_names_of_the_files(spark, export):
+    options = ["--input", str(export), "--output", str(export), "--laps", NAMES.laps, "--telemetry", NAMES.telemetry]
+    main(["csv", "features", *options])
+    assert [row["lap_count"] for row in csv_rows(export / "SessionFeatures")] == ["3"]

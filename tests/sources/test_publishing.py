@@ -19,8 +19,9 @@ def files_under(folder: Path) -> dict[Path, bytes]:
 def test_a_replacement_that_fails_half_way_changes_nothing(spark, tmp_path, write):
     write(spark.range(2), f"{tmp_path}/table")
     before = files_under(tmp_path)
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('stopped by the test'), id) AS id")
     with pytest.raises(PySparkException, match="stopped by the test"):
-        write(spark.range(8).selectExpr("if(id = 7, raise_error('stopped by the test'), id) AS id"), f"{tmp_path}/table")
+        write(failing, f"{tmp_path}/table")
     assert files_under(tmp_path) == before
 
 
@@ -39,7 +40,8 @@ def test_a_table_can_be_rewritten_from_itself_and_its_earlier_editions_stay(spar
     write_parquet(spark.range(1), path)
     for _ in range(2):
         write_parquet(read_saved(spark, path).selectExpr("id + 1 AS id"), path)
-    assert [rows_of(read_saved(spark, own)) for own in [*earlier_editions(spark, path), path]] == [[(0,)], [(1,)], [(2,)]]
+    editions = [*earlier_editions(spark, path), path]
+    assert [rows_of(read_saved(spark, edition)) for edition in editions] == [[(0,)], [(1,)], [(2,)]]
 
 
 @pytest.mark.parametrize(("renames_done", "rows"), [(0, 2), (1, 2), (2, 3)])

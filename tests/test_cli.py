@@ -8,7 +8,7 @@ from lapforge.cli import main
 from lapforge.sources.csv_files import read_csv_by_name
 from lapforge.sources.tables import read_table
 from tests.sessions import event, stint
-from tests.support import rows_of, table
+from tests.support import rows_of, table, write_tables
 
 
 def test_the_help_lists_every_query(capsys):
@@ -65,3 +65,23 @@ def test_the_feature_stream_takes_session_types(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "RACER" in shown
     assert "PRACTICE" not in shown
+
+
+def test_seasons_are_loaded_into_a_store_that_queries_take_as_their_input(spark, tmp_path):
+    data = write_tables(tmp_path / "in", event_schedule=[event()], session_laps=stint(3) + stint(1, season=2024))
+    (tmp_path / "laps.csv").write_text("season,round,session_type,Driver,LapNumber,LapTime\n2025,1,Q,BO,1.0,80\n")
+    store = f"{tmp_path}/store"
+    main(["store", "--input", data, "--output", store, "--seasons", "2023", "2023", "--load-no", "1", "--buckets", "2"])
+    main(["import", "session_laps", "--input", f"{tmp_path}/laps.csv", "--output", store, "--load-no", "2"])
+    assert rows_of(QUERIES["row_counts"](spark, store), "season", "lap_rows") == [(2023, 3), (2025, 1)]
+    assert len(set(rows_of(read_table(spark, store, "session_laps"), "row_id"))) == 4
+
+
+def test_results_are_published_strictly_and_stacked_with_their_source(spark, tmp_path):
+    good = write_tables(tmp_path / "good", race_results=[{"date_text": "2024-03-02", "pos": "01"}])
+    bad = write_tables(tmp_path / "bad", race_results=[{"date_text": "2 March"}])
+    main(["publish", "--input", good, "--output", str(tmp_path)])
+    with pytest.raises(ValueError, match="2 March"):
+        main(["publish", "--input", bad, "--output", str(tmp_path), "--attempt-no", "2"])
+    main(["stack", f"{tmp_path}/clean_results", f"{good}/race_results.parquet", "--output", f"{tmp_path}/both"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/both"), "pos", "attempt_no") == [("01", None), ("1.0", 1)]
