@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DRIVER = "driver_driverid"
@@ -15,6 +15,15 @@ SESSION = [*RACE, "session_type"]
 CAR = [*SESSION, "driver_number"]
 LAP = [*CAR, "lap_number"]
 
+# A table with a few rows per race is partitioned by runs of round numbers. Those stay small however large a season is.
+RACE_GROUP = ["season", "round_group"]
+ROUNDS_PER_GROUP = 256
+
+
+def with_round_group(df: DataFrame) -> DataFrame:
+    """``df`` with the column that ``RACE_GROUP`` needs."""
+    return df.withColumn("round_group", F.expr(f"round div {ROUNDS_PER_GROUP}"))
+
 
 class Seasons(NamedTuple):
     """An inclusive range of seasons."""

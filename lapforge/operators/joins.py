@@ -47,7 +47,7 @@ class KeySet:
     """The distinct rows of a key table, measured once and then used to narrow much larger tables.
 
     Jobs use it to touch only what a choice or a batch concerns. The scan gets the range of every key column, and
-    the very combinations of the first two integer columns, such as the rounds of each season, unless there are more
+    the very values of the first one or two integer columns, such as the rounds of each season, unless there are more
     than ``MAX_LISTED_KEYS``. The keys are broadcast if their measured size allows; beyond that the join shuffles.
     """
 
@@ -56,7 +56,7 @@ class KeySet:
         self._many = materialize(keys.distinct()) if self._few is None else None
         self._pair = [name for name, data_type in keys.dtypes if data_type in ("int", "bigint")][:2]
         self._listing = None
-        if len(self._pair) == 2:
+        if self._pair:
             pairs = _if_few(self._many.select(self._pair)) if self._few is None else self._few.select(self._pair)
             self._listing = _listing(pairs)
 
@@ -64,11 +64,6 @@ class KeySet:
         """Whether there are no keys."""
         return self._few is not None and not len(self._few)
 
-    def values(self, expression: Column) -> list | None:
-        """The distinct values of an expression over the keys, or ``None`` if there are too many to list."""
-        few = _if_few(self._keys.select(expression))
-        return None if few is None else few[0].to_pylist()
-
     def narrow(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that have one of the keys. Null matches null."""
         if self._listing:
@@ -107,10 +102,12 @@ def _if_few(df: DataFrame) -> pa.Table | None:
 
 
 def _listing(pairs: pa.Table | None) -> str | None:
-    """A condition that holds for exactly these pairs of integers, if they have no nulls and it stays short."""
+    """A condition that holds for exactly these integers or pairs of them, if they have no nulls and it stays short."""
     if pairs is None or any(column.null_count for column in pairs.columns):
         return None
-    first, second = pairs.column_names
+    if pairs.num_columns == 1 and len(pairs):
+        return f"{pairs.column_names[0]} IN ({', '.join(map(str, sorted(set(pairs[0].to_pylist()))))})"
+    first, second = pairs.column_names[0], pairs.column_names[-1]
     partners = defaultdict(set)
     for pair in pairs.to_pylist():
         partners[pair[first]].add(str(pair[second]))

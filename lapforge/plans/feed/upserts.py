@@ -1,40 +1,62 @@
 """Merge a newer delivery of the feed into the stored results and drivers.
 
-``merge_action`` says what the merges did to a row. A merge writes only the rows that it changes, so repeating
-it leaves the table as it is.
+``merge_action`` says what the merges did to a row. A delivery is known by its pages and counts once, and only the
+rows that it changes are merged.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.keys import ENTRY
+from lapforge.keys import ENTRY, RACE_GROUP, with_round_group
 from lapforge.operators.columns import stack_tables
 from lapforge.operators.dedup import keep_first, keep_last
-from lapforge.plans.feed.tables import ordered_feed_table
+from lapforge.operators.joins import KeySet
+from lapforge.plans.feed.tables import ordered_feed_table, race_calendar
 from lapforge.runtime import materialize
-from lapforge.sources.feed import RECORD_ORDER, current_pages
-from lapforge.sources.stored import StoredTable
+from lapforge.sources.feed import FETCH_ORDER, RECORD_ORDER, REQUEST, current_pages
+from lapforge.sources.partitioned import LOAD, MergedTable, apply_once, content_label
 from lapforge.sources.tables import write_parquet
 
+INITIAL_ROWS = "initial-rows"
+
 _KEPT = "kept"
 
 
+def merged_calendar(pages: DataFrame, path: str, load: int) -> DataFrame:
+    """Merge the calendar pages of a delivery into those saved at ``path``, and return the calendar of them all.
+
+    So a delivery need not bring the calendar again for its results to get their race's name and date.
+    """
+    current = current_pages(pages, ["calendar"])
+    latest = partial(keep_last, keys=REQUEST, order=[*FETCH_ORDER, LOAD])
+    saved = MergedTable(pages.sparkSession, path, current.schema.toDDL(), ["season"], latest)
+    saved.merge(current, load)
+    return materialize(race_calendar(saved.read()))
+
+
 def upsert_results(stored: DataFrame, pages: DataFrame, output_dir: str) -> DataFrame:
     """Merge the results in ``pages`` into the table ``result_store`` and return its rows.
 
     The first call fills the table from ``stored``. An incoming row replaces the row of its race and driver in
     every column; of repeated rows the first counts. This merge's rows with a null key go to ``null_keys``.
     """
-    incoming = ordered_feed_table(current_pages(pages, ["results", "calendar"]), "results")
-    incoming = materialize(incoming.selectExpr(*stored.drop("row_id").columns, *RECORD_ORDER))
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ENTRY))
-
     first_rows = keep_first(stored.where(has_key), ENTRY, ["row_id"]).drop("row_id")
-    table = _open(first_rows, f"{output_dir}/result_store", ENTRY)
-    _merge(table, keep_first(incoming.where(has_key), ENTRY, RECORD_ORDER), F.lit("replaced"))
-    sides = stack_tables({"stored": stored, "incoming": incoming}, "side")
-    write_parquet(sides.where(~has_key), f"{output_dir}/null_keys")
-    return table.read()
+    table = _open(with_round_group(first_rows), f"{output_dir}/result_store", ENTRY, RACE_GROUP)
+
+    def deliver(load: int) -> None:
+        calendar = merged_calendar(pages, f"{output_dir}/calendar_pages", load)
+        incoming = ordered_feed_table(current_pages(pages, ["results"]), "results", calendar)
+        incoming = materialize(incoming.selectExpr(*first_rows.columns, *RECORD_ORDER))
+        latest = with_round_group(keep_first(incoming.where(has_key), ENTRY, RECORD_ORDER))
+        _merge(table, latest, ENTRY, load, F.lit("replaced"))
+        sides = stack_tables({"stored": stored, "incoming": incoming}, "side")
+        write_parquet(sides.where(~has_key), f"{output_dir}/null_keys")
+
+    apply_once(pages.sparkSession, _deliveries(table), content_label(pages), deliver)
+    return table.read().select(*first_rows.columns, "merge_action")
 
 
 def upsert_drivers(stored: DataFrame, pages: DataFrame, output_dir: str) -> DataFrame:
@@ -45,26 +67,32 @@ def upsert_drivers(stored: DataFrame, pages: DataFrame, output_dir: str) -> Data
     """
     key = ["driverid"]
     listing = ordered_feed_table(current_pages(pages, ["drivers"]), "drivers").where("driverid IS NOT NULL")
-    table = _open(keep_last(stored, key, ["driver_key"]).drop("driver_key"), f"{output_dir}/driver_store", key)
+    table = _open(keep_last(stored, key, ["driver_key"]).drop("driver_key"), f"{output_dir}/driver_store", key, [])
     latest = keep_last(listing, key, ["source_order", "page_id"])
-    _merge(table, latest, F.expr("if(is_equal, 'unchanged', 'updated')"))
+    deliver = partial(_merge, table, latest, key, when_matched=F.expr("if(is_equal, 'unchanged', 'updated')"))
+    apply_once(pages.sparkSession, _deliveries(table), content_label(pages), deliver)
     return table.read()
 
 
-def _open(first_rows: DataFrame, path: str, keys: list[str]) -> StoredTable:
-    rows = first_rows.withColumn("merge_action", F.lit(_KEPT))
-    table = StoredTable(rows.sparkSession, path, rows.schema, keys)
-    table.add(rows, "initial-rows")
+def _open(first_rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> MergedTable:
+    rows, spark = first_rows.withColumn("merge_action", F.lit(_KEPT)), first_rows.sparkSession
+    table = MergedTable(spark, path, rows.schema.toDDL(), partition_by, partial(keep_last, keys=keys, order=[LOAD]))
+    apply_once(spark, _deliveries(table), INITIAL_ROWS, partial(table.merge, rows))
     return table
 
 
-def _merge(table: StoredTable, incoming: DataFrame, when_matched: Column) -> None:
+def _deliveries(table: MergedTable) -> str:
+    return f"{table.path}_deliveries"
+
+
+def _merge(table: MergedTable, incoming: DataFrame, keys: list[str], load: int, when_matched: Column) -> None:
     """``when_matched`` names the action for a key on both sides and may use the column ``is_equal``."""
+    earlier = table.loads.read().where(F.col(LOAD) < load)
+    if table.partition_by:
+        earlier = KeySet(incoming.select(*table.partition_by)).narrow(earlier)
     values = F.expr(f"struct({', '.join(name for name in table.schema.names if name != 'merge_action')})")
-    before = table.read().select(*table.keys, values.alias("stored_values"), "merge_action")
-    compared = incoming.join(before, list(table.keys), "left").withColumn(
-        "is_equal", F.col("stored_values").eqNullSafe(values)
-    )
+    before = table.combine(earlier).select(*keys, values.alias("stored_values"), "merge_action")
+    compared = incoming.join(before, keys, "left").withColumn("is_equal", F.col("stored_values").eqNullSafe(values))
     changes = compared.where(~F.col("is_equal") | (F.col("merge_action") == _KEPT))
     action = F.when(F.col("merge_action").isNull(), "inserted").otherwise(when_matched)
-    table.add(changes.withColumn("merge_action", action))
+    table.merge(changes.withColumn("merge_action", action), load)

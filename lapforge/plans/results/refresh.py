@@ -1,5 +1,7 @@
 """Keep the feed's tables and the modelling table current as new, late and amended rounds are delivered."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,14 +9,15 @@ from pyspark.sql.types import StructType
 from lapforge.keys import CONSTRUCTOR, ENTRY, RACE
 from lapforge.operators.columns import stack_tables, union_by_name
 from lapforge.operators.joins import KeySet, lookup
-from lapforge.plans.feed.ingest import prepare_pages
 from lapforge.plans.feed.tables import ordered_feed_table
+from lapforge.plans.feed.upserts import INITIAL_ROWS, merged_calendar
 from lapforge.plans.results.end_to_end import FEED_INPUTS
 from lapforge.plans.results.training import TrainingInputs, training_table
 from lapforge.plans.timing.features import FEATURE_SCHEMA, read_session_features
 from lapforge.runtime import materialize, run_together, scratch_space
+from lapforge.sources.feed import current_pages
+from lapforge.sources.partitioned import LOAD, MergedTable, PartitionedTable, apply_once, content_label
 from lapforge.sources.schemas import SCHEMAS
-from lapforge.sources.stored import StoredTable, content_label
 from lapforge.sources.tables import read_table
 
 MERGE_KEYS = {
@@ -30,85 +33,91 @@ SUMMARY_COLUMNS = """season round driver_driverid racename constructor_construct
     fp2_best_lap_s fp3_best_lap_s q_best_lap_s q_mean_throttle
     target_finish_pos target_podium target_fastest_lap merge_action""".split()
 
-_INITIAL = "initial-rows"
-
 
 class ModellingStore:
-    """A folder with the five per-round tables, the drivers, the pace features and their modelling table.
+    """A folder with the five per-round tables, the drivers, the pace features and their modelling table, by season.
 
-    Every step is a labelled load, so a stopped call can simply be repeated. ``row_id`` is a list here: the stored id,
-    or the page offset and the place in the page. Rows with a null key are set aside as JSON in ``null_keys``.
+    A stopped call can simply be repeated. ``row_id`` is a list here: the stored id, or the page offset and the place in
+    the page. Rows with a null key are set aside as JSON in ``null_keys``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.tables = {
-            name: StoredTable(spark, f"{folder}/{name}", _schema(name), keys, keys_repeat=True)
+            name: MergedTable(spark, f"{folder}/{name}", _schema(name), ["season"], partial(_of_latest_load, keys))
             for name, keys in MERGE_KEYS.items()
         }
-        self.drivers = StoredTable(spark, f"{folder}/drivers", SCHEMAS["drivers"])
-        self.features = StoredTable(spark, f"{folder}/session_features", FEATURE_SCHEMA)
-        self.null_keys = StoredTable(spark, f"{folder}/null_keys", "source_table string, row string")
+        self.drivers = PartitionedTable(spark, f"{folder}/drivers", SCHEMAS["drivers"], [])
+        self.features = PartitionedTable(spark, f"{folder}/session_features", FEATURE_SCHEMA, ["season"])
+        aside = f"source_table string, row string, {LOAD} int"
+        self.null_keys = PartitionedTable(spark, f"{folder}/null_keys", aside, [LOAD])
 
     def fill(self, data_dir: str) -> None:
         """Save the tables of ``data_dir`` and their full modelling table, unless that has been done before."""
-        if self._modelling_table().has(_INITIAL):
-            return
         with scratch_space(self._spark):
-            self.drivers.add(read_table(self._spark, data_dir, "drivers"), _INITIAL)
-            self.features.add(read_session_features(self._spark, data_dir), _INITIAL)
-            added = {"row_id": F.array("row_id"), "merge_action": F.lit("kept")}
-            stored = {name: read_table(self._spark, data_dir, name).withColumns(added) for name in MERGE_KEYS}
-            self._add(stored, _INITIAL)
-            self._rebuild(None, _INITIAL)
+            apply_once(self._spark, f"{self._folder}/deliveries", INITIAL_ROWS, partial(self._fill, data_dir))
 
     def refresh(self, pages: DataFrame) -> None:
-        """Merge a delivery of responses, and rebuild the modelling rows of the seasons that it has rows for.
+        """Merge a delivery of responses, and replace the modelling rows of the seasons that it has rows for.
 
         A key's incoming rows replace all its stored ones. A whole season is rebuilt, because a late standing also
-        changes the round after it. No lap or sample is read. A delivery is known by its pages, and counts once.
+        changes the round after it. No lap or sample is read. A delivery is known by its pages, and counts once. Races
+        are named from the calendar pages of all deliveries so far.
         """
-        label = content_label(pages)
-        if self._modelling_table().has(label):
-            return
         with scratch_space(self._spark):
-            current, calendar = prepare_pages(pages, [FEED_INPUTS[name] for name in MERGE_KEYS])
-
-            def flatten(name: str) -> DataFrame:
-                rows = ordered_feed_table(current, FEED_INPUTS[name], calendar)
-                stored_columns = StructType.fromDDL(SCHEMAS[name]).names
-                return materialize(rows.withColumn("row_id", F.array("page_offset", "item_no")).select(*stored_columns))
-
-            incoming = dict(zip(MERGE_KEYS, run_together(self._spark, flatten, MERGE_KEYS)))
-            keyed = (rows.where(_has_key(name)).select("season") for name, rows in incoming.items())
-            seasons = KeySet(union_by_name(keyed))
-            known = self.tables["race_results"].read(seasons, before=label).select(*ENTRY).distinct()
-            matched = lookup(incoming["race_results"], known.withColumn("merge_action", F.lit("replaced")), ENTRY)
-            self._add(incoming | {"race_results": matched.na.fill({"merge_action": "inserted"})}, label)
-            self._rebuild(seasons, label)
+            apply_once(self._spark, f"{self._folder}/deliveries", content_label(pages), partial(self._refresh, pages))
 
     def read(self) -> DataFrame:
         """The modelling table. ``merge_action`` says what the latest delivery with a row's result did to it."""
         return self._modelling_table(self._modelling_rows(None).schema).read()
 
-    def _add(self, tables: dict[str, DataFrame], label: str) -> None:
+    def _fill(self, data_dir: str, load: int) -> None:
+        self.drivers.overwrite(read_table(self._spark, data_dir, "drivers"))
+        self.features.overwrite(read_session_features(self._spark, data_dir))
+        added = {"row_id": F.array("row_id"), "merge_action": F.lit("kept")}
+        self._merge({name: read_table(self._spark, data_dir, name).withColumns(added) for name in MERGE_KEYS}, load)
+        self._rebuild(None)
+
+    def _refresh(self, pages: DataFrame, load: int) -> None:
+        calendar = merged_calendar(pages, f"{self._folder}/calendar_pages", load)
+        current = materialize(current_pages(pages, [FEED_INPUTS[name] for name in MERGE_KEYS]), partition_by="dataset")
+
+        def flatten(name: str) -> DataFrame:
+            rows = ordered_feed_table(current, FEED_INPUTS[name], calendar)
+            stored_columns = StructType.fromDDL(SCHEMAS[name]).names
+            return materialize(rows.withColumn("row_id", F.array("page_offset", "item_no")).select(*stored_columns))
+
+        incoming = dict(zip(MERGE_KEYS, run_together(self._spark, flatten, MERGE_KEYS)))
+        seasons = KeySet(union_by_name(rows.where(_has_key(name)).select("season") for name, rows in incoming.items()))
+        earlier = seasons.narrow(self.tables["race_results"].loads.read()).where(F.col(LOAD) < load)
+        known = earlier.select(*ENTRY).distinct().withColumn("merge_action", F.lit("replaced"))
+        results = lookup(incoming["race_results"], known, ENTRY).na.fill({"merge_action": "inserted"})
+        self._merge(incoming | {"race_results": results}, load)
+        self._rebuild(seasons)
+
+    def _merge(self, tables: dict[str, DataFrame], load: int) -> None:
         as_json = F.to_json(F.struct("*")).alias("row")
         aside = stack_tables({name: rows.where(~_has_key(name)).select(as_json) for name, rows in tables.items()})
-        loads = [(self.tables[name], rows.where(_has_key(name))) for name, rows in tables.items()]
-        run_together(self._spark, lambda load: StoredTable.add(*load, label), [*loads, (self.null_keys, aside)])
+        self.null_keys.overwrite(aside, load=load)
+        keyed = {self.tables[name]: rows.where(_has_key(name)) for name, rows in tables.items()}
+        run_together(self._spark, lambda table: table.merge(keyed[table], load), keyed)
 
-    def _rebuild(self, seasons: KeySet | None, label: str) -> None:
+    def _rebuild(self, seasons: KeySet | None) -> None:
         rows = self._modelling_rows(seasons)
-        self._modelling_table(rows.schema).add(rows, label)
+        self._modelling_table(rows.schema).overwrite(rows)
 
     def _modelling_rows(self, seasons: KeySet | None) -> DataFrame:
-        tables = {name: table.read(seasons) for name, table in self.tables.items()}
-        return training_table(
-            TrainingInputs(**tables, drivers=self.drivers.read(), session_features=self.features.read(seasons))
-        )
+        tables = {name: table.read() for name, table in (self.tables | {"session_features": self.features}).items()}
+        chosen = {name: seasons.narrow(rows) if seasons else rows for name, rows in tables.items()}
+        return training_table(TrainingInputs(**chosen, drivers=self.drivers.read()))
+
+    def _modelling_table(self, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(self._spark, f"{self._folder}/training_table", schema, ["season"])
+
 
-    def _modelling_table(self, schema: StructType = StructType()) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/training_table", schema, ENTRY)
+def _of_latest_load(keys: list[str], loaded: DataFrame) -> DataFrame:
+    """A load may have several rows of a key, and together they replace all its earlier ones."""
+    return lookup(loaded, loaded.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_semi")
 
 
 def _schema(table: str) -> str:

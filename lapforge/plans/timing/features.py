@@ -9,9 +9,9 @@ from lapforge.operators.joins import KeySet
 from lapforge.plans.timing.laps import SECTORS, is_clean
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import SPAN, driving_totals, with_means
+from lapforge.sources.partitioned import PartitionedTable
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.session_store import read_timing_tables
-from lapforge.sources.stored import StoredTable
 
 MIN_CLEAN_LAPS = 3
 SESSION_DRIVER = [*SESSION, "driver_id"]
@@ -141,13 +141,13 @@ def features_of_missing_sessions(
     return None if ready.is_empty() else features_of(ready.narrow(laps), ready.narrow(samples))
 
 
-def open_feature_table(spark: SparkSession, path: str) -> StoredTable:
-    """The resumable feature table. ``run_no`` says which run added a row."""
-    return StoredTable(spark, path, f"{FEATURE_SCHEMA}, run_no int")
+def open_feature_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The resumable feature table. Each run adds one partition, its ``run_no``, which appears whole or not at all."""
+    return PartitionedTable(spark, path, f"{FEATURE_SCHEMA}, run_no int", ["run_no"])
 
 
 def add_missing_sessions(
-    table: StoredTable,
+    table: PartitionedTable,
     schedule: DataFrame,
     laps: DataFrame,
     samples: DataFrame,
@@ -157,8 +157,10 @@ def add_missing_sessions(
     """One run of the resumable extraction: add the sessions that ``table`` lacks, all or none of them.
 
     A stored session is never recomputed, even if more of its laps arrive. One that yields no rows is tried
-    again by the next run, and a run that finds nothing new writes nothing.
+    again by the next run, and a run that finds nothing new writes nothing. A ``run_no`` adds rows only once.
     """
-    rows = features_of_missing_sessions(table.read(), schedule, laps, samples, sessions)
-    if rows is not None:
-        table.add(rows.withColumn("run_no", F.lit(run_no)))
+    stored = table.read()
+    if stored.where(F.col("run_no") == run_no).isEmpty():
+        rows = features_of_missing_sessions(stored, schedule, laps, samples, sessions)
+        if rows is not None:
+            table.overwrite(rows, run_no=run_no)

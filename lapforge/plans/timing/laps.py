@@ -3,18 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.keys import LAP, SESSION
+from lapforge.keys import LAP, RACE
 from lapforge.operators.dedup import keep_last
-from lapforge.operators.joins import KeySet
+from lapforge.sources.partitioned import LOAD, MergedTable
 from lapforge.sources.schemas import SESSION_SCHEMA
-from lapforge.sources.stored import StoredTable
 
 ARRIVAL_ORDER = ["received_at", "row_id"]
 SECTORS = ["sector1_us", "sector2_us", "sector3_us"]
 
-_LAP_TABLE_SCHEMA = f"""{SESSION_SCHEMA}, driver_number string, lap_number int, row_id bigint,
+_LAP_VERSION = f"""{SESSION_SCHEMA}, driver_number string, lap_number int, row_id bigint,
     driver_code string, lap_time_us bigint, sector1_us bigint, sector2_us bigint, sector3_us bigint,
-    track_status string, received_at timestamp_ntz, versions bigint"""
+    track_status string, received_at timestamp_ntz"""
 
 
 def is_clean() -> Column:
@@ -32,21 +31,10 @@ def latest_versions(laps: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_last(laps.select(*LAP, *ARRIVAL_ORDER, *columns), LAP, ARRIVAL_ORDER)
 
 
-def open_lap_table(spark: SparkSession, path: str) -> StoredTable:
+def open_lap_table(spark: SparkSession, path: str) -> MergedTable:
     """The table of each lap's latest version and its number of ``versions``."""
-    return StoredTable(spark, path, _LAP_TABLE_SCHEMA, LAP)
-
-
-def merge_laps(table: StoredTable, load: DataFrame, label: str, sessions: KeySet | None = None) -> None:
-    """Merge a load of laps into the lap table. Loads may come in any order, and a label counts only once.
-
-    Only the load's ``sessions`` are read back; pass them if they are already at hand.
-    """
-    if table.has(label):
-        return
-    versions = load.withColumn("versions", F.lit(1)).selectExpr(*table.schema.names, "true AS is_loaded")
-    if not table.is_new():
-        stored = table.read(sessions or KeySet(load.select(*SESSION)))
-        versions = stored.withColumn("is_loaded", F.lit(False)).unionByName(versions)
-    merged = keep_last(versions, LAP, ARRIVAL_ORDER, versions=F.sum("versions"), is_loaded=F.max("is_loaded"))
-    table.add(merged.where("is_loaded"), label)
+
+    def latest(loaded: DataFrame) -> DataFrame:
+        return keep_last(loaded, LAP, ARRIVAL_ORDER, versions=F.count("*"))
+
+    return MergedTable(spark, path, f"{_LAP_VERSION}, versions bigint", RACE, latest, f"{_LAP_VERSION}, {LOAD} string")

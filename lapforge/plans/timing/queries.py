@@ -18,13 +18,13 @@ from lapforge.plans.timing import (
     telemetry_profile,
     weather,
 )
-from lapforge.plans.timing.laps import is_clean, merge_laps, open_lap_table, received_before
+from lapforge.plans.timing.laps import is_clean, open_lap_table, received_before
 from lapforge.plans.timing.sessions import EXPORT_SESSIONS, FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, DRIVING_CHANNELS
 from lapforge.plans.timing.track_map import map_tracks
 from lapforge.runtime import new_folder
+from lapforge.sources.partitioned import content_label
 from lapforge.sources.session_store import read_timing_tables
-from lapforge.sources.stored import content_label
 from lapforge.sources.tables import read_table, read_tables, save_and_reread
 
 BACKLOG_END = "2024-01-01 00:00:00"
@@ -69,7 +69,7 @@ def incremental_features(
     """
     schedule, laps, samples = read_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples")
     table = features.open_feature_table(spark, f"{output_dir or new_folder(spark, 'timing')}/feature_store")
-    last_run = 0 if table.is_new() else table.read().agg(F.max("run_no")).first()[0]
+    last_run = table.read().agg(F.max("run_no")).first()[0] or 0
     for run_no, as_of in enumerate(runs, last_run + 1):
         seen = laps.where(received_before(as_of)) if as_of else laps
         features.add_missing_sessions(table, schedule, seen, samples, run_no, sessions)
@@ -194,8 +194,8 @@ def lap_corrections_merge(
     laps = _laps(spark, data_dir)
     delivery = delivery or content_label(laps)
     table = open_lap_table(spark, f"{output_dir or new_folder(spark, 'timing')}/lap_store")
-    merge_laps(table, laps.where(~received_before(BACKLOG_END)), f"{delivery}-recent")
-    merge_laps(table, laps.where(received_before(BACKLOG_END)), f"{delivery}-backlog")
+    table.merge(laps.where(~received_before(BACKLOG_END)), f"{delivery}-recent")
+    table.merge(laps.where(received_before(BACKLOG_END)), f"{delivery}-backlog")
     return table.read()
 
 

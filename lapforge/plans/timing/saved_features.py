@@ -26,7 +26,7 @@ def read_saved_features(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(path)
     if path.endswith(".parquet") or find_paths(spark, path, "*.parquet"):
         return read_parquet(spark, literal_path(path), FEATURE_SCHEMA)
-    if find_paths(spark, path, "*.*.*/*.parquet"):
+    if find_paths(spark, path, "run_no=*"):
         return open_feature_table(spark, path).read().drop("run_no")
     return read_feature_csv(spark, path)
 

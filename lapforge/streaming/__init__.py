@@ -2,5 +2,5 @@
 
 Rows arrive months late in this domain and none may be dropped, so no job uses a watermark. What a job must
 remember about large inputs is kept in Parquet tables rather than in the state store, and each batch reads back
-only the sessions that it touches.
+only the races that it touches.
 """

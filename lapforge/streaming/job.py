@@ -1,41 +1,36 @@
-"""What all streaming jobs share: progress, restarts and upkeep of their tables."""
+"""What all streaming jobs share: progress and restarts."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapforge.runtime import scratch_space
-from lapforge.sources.stored import StoredTable
-
-BATCHES_PER_COMPACTION = 50
 
 
 class StreamJob(ABC):
     """A job whose tables and progress live together in ``folder``.
 
-    After a stop Spark delivers the unfinished batch again, under the same number. Each table stores a batch
-    under that number only once, so a restart neither loses nor doubles a row.
+    After a stop Spark delivers the unfinished batch again, under the same number. It then replaces the partitions
+    that it had written, so a restart neither loses nor doubles a row.
     """
 
     sources: Sequence[str]
     """The input tables that the job reads as streams, in the order that ``start`` takes them."""
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[StoredTable]):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._tables = tables
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches go to ``absorb``."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        """Bring the tables up to date with a batch. It may be called again with the same batch and label."""
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        """Bring the tables up to date with a batch. It may be called again with the same batch and number."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -59,10 +54,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        with scratch_space(self.spark), ExitStack() as listings:
-            for table in self._tables:
-                listings.enter_context(table.listed_once())
-            self.absorb(batch, f"batch-{number}")
-            if (number + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in self._tables:
-                    table.compact()
+        with scratch_space(self.spark):
+            self.absorb(batch, number)

@@ -1,22 +1,23 @@
 """Live tables of the results feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.keys import CONSTRUCTOR, DRIVER, ENTRY, RACE
+from lapforge.keys import CONSTRUCTOR, DRIVER, ENTRY, RACE, RACE_GROUP, with_round_group
 from lapforge.operators.dedup import keep_last
-from lapforge.operators.joins import KeySet
 from lapforge.plans.results.cleaning import pit_stop_summary
 from lapforge.sources.feed import DATASETS, FETCH_ORDER, REQUEST, current_pages, failure
+from lapforge.sources.partitioned import LOAD, MergedTable, PartitionedTable
 from lapforge.sources.schemas import SCHEMAS
-from lapforge.sources.stored import StoredTable
 from lapforge.streaming.job import StreamJob
 
 _PAGE_SCHEMA = f"""dataset string, season int, round bigint, page_offset bigint, fetched_at timestamp_ntz,
-    page_id bigint,
+    page_id bigint, round_group bigint,
     results array<struct<{DRIVER}: string, {CONSTRUCTOR}: string, pos: string, points: string, status: string>>"""
 _SUMMARY_SCHEMA = f"""season int, round bigint, {DRIVER} string, pitstop_count bigint,
-    pit_duration_total_s double, pit_duration_mean_s double, first_pit_lap double"""
+    pit_duration_total_s double, pit_duration_mean_s double, first_pit_lap double, round_group bigint"""
 
 
 class LiveResults(StreamJob):
@@ -29,15 +30,17 @@ class LiveResults(StreamJob):
     sources = ("feed_pages",)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pages = StoredTable(spark, f"{folder}/results", _PAGE_SCHEMA, REQUEST)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{SCHEMAS['feed_pages']}, verdict string")
-        super().__init__(spark, folder, [self.pages, self.quarantine])
+        super().__init__(spark, folder)
+        latest = partial(keep_last, keys=REQUEST, order=FETCH_ORDER)
+        self.pages = MergedTable(spark, f"{folder}/results", _PAGE_SCHEMA, RACE_GROUP, latest)
+        refused = f"{SCHEMAS['feed_pages']}, verdict string, {LOAD} int"
+        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", refused, [LOAD])
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return pages
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.add(batch.withColumn("verdict", failure()).where("verdict IS NOT NULL"), label)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.quarantine.overwrite(batch.withColumn("verdict", failure()).where("verdict IS NOT NULL"), load=number)
         dataset = DATASETS["results"]
         results = F.transform(
             dataset.records(F.from_json("payload", dataset.schema)),
@@ -50,10 +53,7 @@ class LiveResults(StreamJob):
             ),
         )
         pages = current_pages(batch, ["results"]).select(*REQUEST, *FETCH_ORDER, results.alias("results"))
-        if not self.pages.is_new():
-            stored = self.pages.read(KeySet(batch.where("dataset = 'results'").select(*REQUEST)))
-            pages = keep_last(stored.unionByName(pages), REQUEST, FETCH_ORDER)
-        self.pages.add(pages, label)
+        self.pages.merge(with_round_group(pages), number)
 
     def result(self) -> DataFrame:
         items = self.pages.read().selectExpr("page_id", *RACE, "posexplode(results) AS (item_no, result)")
@@ -70,17 +70,15 @@ class LivePitSummary(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.summary = StoredTable(spark, f"{folder}/pit_summary", _SUMMARY_SCHEMA, ENTRY)
-        super().__init__(spark, folder, [self.summary])
+        super().__init__(spark, folder)
+        latest = partial(keep_last, keys=ENTRY, order=[LOAD])
+        self.summary = MergedTable(spark, f"{folder}/pit_summary", _SUMMARY_SCHEMA, RACE_GROUP, latest)
 
     def prepare(self, stops: DataFrame) -> DataFrame:
         return pit_stop_summary(stops)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        if self.summary.has(label):
-            # Spark commits the running sums only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        self.summary.add(batch, label)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.summary.merge(with_round_group(batch), number)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().drop("round_group")

@@ -1,42 +1,40 @@
-"""Live tables of the timing feed."""
+"""Live tables of the timing feed. They are partitioned by race, so a batch reads and writes only its own races."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import minute_start
-from lapforge.keys import CAR, LAP, SESSION, TIME
-from lapforge.operators.columns import union_by_name
+from lapforge.keys import CAR, LAP, RACE, TIME
+from lapforge.operators.columns import select_existing, union_by_name
+from lapforge.operators.dedup import keep_last
 from lapforge.operators.joins import KeySet
 from lapforge.operators.temporal import bucket_of, spread_over_buckets
-from lapforge.plans.timing.features import FEATURE_SCHEMA, features_of_missing_sessions
+from lapforge.plans.timing.features import add_missing_sessions, open_feature_table
 from lapforge.plans.timing.lap_reports import leaderboard
-from lapforge.plans.timing.laps import merge_laps, open_lap_table
+from lapforge.plans.timing.laps import latest_versions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
-from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals, with_means
+from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals
+from lapforge.sources.partitioned import LOAD, MergedTable, PartitionedTable
 from lapforge.sources.schemas import SESSION_SCHEMA
-from lapforge.sources.stored import StoredTable
 from lapforge.sources.tables import read_tables
 from lapforge.streaming.job import StreamJob
 
-SHELVES_PER_SEASON = 8
-
 _CAR = f"{SESSION_SCHEMA}, driver_number string"
-_SAMPLE = f"{_CAR}, {TIME} bigint, speed double, throttle double, brake boolean"
+_SAMPLE = f"{_CAR}, {TIME} bigint, speed double, throttle double, brake boolean, {LOAD} int"
 _LAP = f"row_id bigint, {_CAR}, lap_number int"
-_BOUNDED_LAP = f"{_LAP}, lap_start_us bigint, lap_end_us bigint"
+_BOUNDED_LAP = f"{_LAP}, lap_start_us bigint, lap_end_us bigint, {LOAD} int"
+_TIMED_LAP = f"{_LAP}, lap_time_us bigint, received_at timestamp_ntz, {LOAD} int"
 _BOARD = f"{_CAR}, timed_laps bigint, best_lap_us bigint, best_lap_number int, place int, gap_us bigint"
 _MINUTE = f"""{_CAR}, window_start timestamp_ntz, sample_count bigint, mean_speed double, max_speed double,
     mean_throttle double, mean_brake double"""
-_LAP_FIGURES = f"""{_LAP}, mean_throttle double, mean_brake double, max_speed double, sample_count bigint,
-    throttle_sum double, throttle_count bigint, brake_sum bigint, brake_count bigint"""
+_LAP_FIGURES = f"{_LAP}, sample_count bigint, mean_throttle double, mean_brake double, max_speed double"
+_LAP_GAINS = f"""{_LAP}, sample_count bigint, throttle_sum double, throttle_count bigint, brake_sum bigint,
+    brake_count bigint, max_speed double, {LOAD} int"""
 _SUMS = ["sample_count", "throttle_sum", "throttle_count", "brake_sum", "brake_count"]
 
 
-def _shelf() -> Column:
-    """The folder in which a race's history is kept, so that a batch need not open the files of most other races."""
-    return F.col("season").cast("bigint") * SHELVES_PER_SEASON + F.pmod("round", F.lit(SHELVES_PER_SEASON))
-
-
 class LiveFeatures(StreamJob):
     """Session features, extracted as the schedule announces that events are complete.
 
@@ -47,45 +45,44 @@ class LiveFeatures(StreamJob):
     sources = ("event_schedule",)
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str, sessions: SessionChoice = FEATURE_SESSIONS):
-        self.features = StoredTable(spark, f"{folder}/features", FEATURE_SCHEMA)
+        super().__init__(spark, folder)
+        self.features = open_feature_table(spark, f"{folder}/features")
         self.data_dir = data_dir
         self.sessions = sessions
-        super().__init__(spark, folder, [self.features])
 
     def prepare(self, schedule: DataFrame) -> DataFrame:
         return self.sessions.events(schedule)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
+    def absorb(self, batch: DataFrame, number: int) -> None:
         laps, samples = read_tables(self.spark, self.data_dir, "session_laps", "car_samples")
-        rows = features_of_missing_sessions(self.features.read(), batch, laps, samples, self.sessions)
-        if rows is not None:
-            self.features.add(rows, label)
+        add_missing_sessions(self.features, batch, laps, samples, number, self.sessions)
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        return self.features.read().drop("run_no")
 
 
 class LiveLeaderboard(StreamJob):
     """Best lap times per session, following late and corrected laps.
 
-    A correction can worsen or remove a best time, so every lap's latest version is kept, and the sessions that
-    a batch touches are ranked again from them.
+    A correction can worsen or remove a best time, so every version of a lap is kept, and the races that a batch
+    touches are ranked again from the latest ones.
     """
 
     sources = ("session_laps",)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.laps = open_lap_table(spark, f"{folder}/laps")
-        self.board = StoredTable(spark, f"{folder}/leaderboard", _BOARD, CAR)
-        super().__init__(spark, folder, [self.laps, self.board])
+        super().__init__(spark, folder)
+        self.board = MergedTable(spark, f"{folder}/leaderboard", _BOARD, RACE, self._rank, _TIMED_LAP)
+
+    @staticmethod
+    def _rank(laps: DataFrame) -> DataFrame:
+        return leaderboard(latest_versions(laps, "lap_time_us"))
 
     def prepare(self, laps: DataFrame) -> DataFrame:
-        return laps.selectExpr(*(name for name in self.laps.schema.names if name != "versions"))
+        return select_existing(laps, self.board.loads.schema.names)
 
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        sessions = KeySet(batch.select(*SESSION))
-        merge_laps(self.laps, batch, label, sessions)
-        self.board.add(leaderboard(self.laps.read(sessions)), label)
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.board.merge(batch, number)
 
     def result(self) -> DataFrame:
         return self.board.read().where("timed_laps > 0")
@@ -101,17 +98,21 @@ class LiveMinutes(StreamJob):
     _KEY = (*CAR, "window_start")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, window_start timestamp_ntz", shelf=_shelf())
-        self.minutes = StoredTable(spark, f"{folder}/minutes", _MINUTE, self._KEY)
-        super().__init__(spark, folder, [self.samples, self.minutes])
+        super().__init__(spark, folder)
+        sample = f"{_SAMPLE}, window_start timestamp_ntz"
+        self.samples = PartitionedTable(spark, f"{folder}/samples", sample, [*RACE, LOAD])
+        latest = partial(keep_last, keys=self._KEY, order=[LOAD])
+        self.minutes = MergedTable(spark, f"{folder}/minutes", _MINUTE, RACE, latest)
 
     def prepare(self, samples: DataFrame) -> DataFrame:
-        return samples.withColumn("window_start", minute_start("sampled_at")).selectExpr(*self.samples.schema.names)
-
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        self.samples.add(batch, label)
-        touched = None if self.minutes.is_new() else KeySet(self.samples.read_load(label).select(*self._KEY))
-        distinct = self.samples.read(touched).distinct()
+        timed = samples.withColumn("window_start", minute_start("sampled_at"))
+        return select_existing(timed, self.samples.schema.names)
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        self.samples.overwrite(batch, load=number)
+        samples = self.samples.read()
+        touched = KeySet(samples.where(F.col(LOAD) == number).select(*self._KEY))
+        distinct = touched.narrow(samples).drop(LOAD).distinct()
         minutes = distinct.groupBy(*self._KEY).agg(
             F.count("*").alias("sample_count"),
             F.avg("speed").alias("mean_speed"),
@@ -119,7 +120,7 @@ class LiveMinutes(StreamJob):
             F.avg("throttle").alias("mean_throttle"),
             F.expr("avg(double(brake)) AS mean_brake"),
         )
-        self.minutes.add(minutes, label)
+        self.minutes.merge(minutes, number)
 
     def result(self) -> DataFrame:
         return self.minutes.read()
@@ -133,42 +134,33 @@ class LiveLapTelemetry(StreamJob):
     """
 
     sources = ("session_laps", "car_samples")
-    _KEY = ("row_id", *LAP)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.laps = StoredTable(spark, f"{folder}/laps", _BOUNDED_LAP, shelf=_shelf())
-        self.samples = StoredTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int", shelf=_shelf())
-        self.figures = StoredTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._KEY, shelf=_shelf())
-        super().__init__(spark, folder, [self.laps, self.samples, self.figures])
+        super().__init__(spark, folder)
+        self.laps = PartitionedTable(spark, f"{folder}/laps", _BOUNDED_LAP, [*RACE, LOAD])
+        self.samples = PartitionedTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int", [*RACE, LOAD])
+        self.figures = MergedTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, RACE, self._add_up, _LAP_GAINS)
 
-    def prepare(self, laps: DataFrame, samples: DataFrame) -> DataFrame:
-        samples = samples.withColumn("bucket", bucket_of(TIME))
-        return union_by_name([laps.select(*self.laps.schema.names), samples.select(*self.samples.schema.names)])
-
-    def absorb(self, batch: DataFrame, label: str) -> None:
-        is_lap = F.col("row_id").isNotNull()
-        self.laps.add(batch.where(is_lap), label)
-        self.samples.add(batch.where(~is_lap), label)
-        new_laps, new_samples = self.laps.read_load(label), self.samples.read_load(label)
-        if self.figures.is_new():
-            totals = lap_totals(new_laps, new_samples)
-        else:
-            totals = self._changed_totals(new_laps, new_samples, label)
-        self.figures.add(with_means(totals), label)
-
-    def _changed_totals(self, new_laps: DataFrame, new_samples: DataFrame, label: str) -> DataFrame:
-        """Only the samples near a new lap are read back, so a car's long history is not shuffled again."""
-        lap_buckets = KeySet(spread_over_buckets(new_laps, *BOUNDS, "bucket").select(*CAR, "bucket"))
-        sampled_cars = KeySet(new_samples.select(*CAR))
-        gains = lap_totals(self.laps.read(sampled_cars, before=label), new_samples).withColumn("gains", F.lit(True))
+    @staticmethod
+    def _add_up(gains: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _SUMS)
-        of_earlier_laps = (
-            union_by_name([gains, self.figures.read(sampled_cars)])
-            .groupBy(*self._KEY)
-            .agg(*sums, F.max("max_speed").alias("max_speed"), F.bool_or("gains").alias("has_changed"))
-            .where("has_changed")
-        )
-        return union_by_name([lap_totals(new_laps, self.samples.read(lap_buckets)), of_earlier_laps])
+        return lap_figures(gains.groupBy("row_id", *LAP).agg(*sums, F.max("max_speed").alias("max_speed")))
+
+    def prepare(self, laps: DataFrame, samples: DataFrame) -> DataFrame:
+        sides = {self.laps: laps, self.samples: samples.withColumn("bucket", bucket_of(TIME))}
+        return union_by_name(select_existing(rows, table.schema.names) for table, rows in sides.items())
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        is_lap, is_new = F.col("row_id").isNotNull(), F.col(LOAD) == number
+        self.laps.overwrite(batch.where(is_lap), load=number)
+        self.samples.overwrite(batch.where(~is_lap), load=number)
+        laps, samples = self.laps.read(), self.samples.read()
+        new_laps, new_samples = laps.where(is_new), samples.where(is_new)
+        # Only the samples near a new lap are read back, so a car's long history is not shuffled again.
+        near_new_laps = KeySet(spread_over_buckets(new_laps, *BOUNDS, "bucket").select(*CAR, "bucket"))
+        earlier_laps = KeySet(new_samples.select(*CAR)).narrow(laps.where(~is_new))
+        gains = lap_totals(new_laps, near_new_laps.narrow(samples)).union(lap_totals(earlier_laps, new_samples))
+        self.figures.merge(gains, number)
 
     def result(self) -> DataFrame:
-        return lap_figures(self.figures.read())
+        return self.figures.read()

@@ -58,6 +58,7 @@ def test_a_key_set_keeps_exactly_its_rows(spark, wanted):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (100, False)])
 def test_a_key_set_is_broadcast_only_within_its_size_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 10)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         narrowed = joins.KeySet(spark.range(0, 100, 2)).narrow(spark.range(1000))
         assert ("BroadcastHashJoin" in final_plan(narrowed)) == is_broadcast
@@ -72,3 +73,10 @@ def test_a_key_set_gives_the_same_rows_whether_or_not_its_keys_can_be_listed(spa
     wanted = [(2022, 5, "a"), (2022, 5, "b"), (2023, -1, "a"), (2023, 2**40, "a")]
     rows = frame(spark, schema, [*wanted, (2022, -1, "a"), (2023, 5, "a"), (None, 5, "a")])
     assert_rows(joins.KeySet(frame(spark, schema, wanted).select(columns)).narrow(rows), wanted)
+
+
+@pytest.mark.parametrize("wanted", [[], [7], [-1, 3, 3]])
+def test_a_few_values_of_one_integer_key_become_a_plain_filter(spark, wanted):
+    narrowed = joins.KeySet(frame(spark, "id bigint", zip(wanted))).narrow(spark.range(-5, 9))
+    assert "Join" not in final_plan(narrowed)
+    assert_rows(narrowed, set(zip(wanted)))

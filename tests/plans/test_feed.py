@@ -126,7 +126,7 @@ def test_ingestion_saves_the_asked_seasons_and_no_empty_table(spark, tmp_path):
     for _ in range(2):
         report = ingest_feed(table(spark, "feed_pages", rows), str(tmp_path))
         assert_rows(report, [(name, int(name in ("Seasons", "Laps")), name in ("Seasons", "Laps")) for name in TABLES])
-    assert {folder.name for folder in tmp_path.iterdir()} == {"Seasons", "Laps", "skipped_requests"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"Seasons", "Laps", "skipped_requests", "_replaced"}
     saved = read_csv_by_name(spark, f"{tmp_path}/Laps", "lap int, timings string")
     assert_rows(saved, [(1, '[{"driverid":"ana","time_text":"1:20"}]')])
     assert_rows(read_csv_by_name(spark, f"{tmp_path}/skipped_requests", "dataset string"), [("sprint",)])

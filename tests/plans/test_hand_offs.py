@@ -7,6 +7,7 @@ import pytest
 
 from lapforge.cli import main
 from lapforge.keys import DRIVER, ENTRY, RACE, Seasons
+from lapforge.plans.feed.queries import results_upsert
 from lapforge.plans.models.queries import upcoming_race_forecast
 from lapforge.plans.results import from_csv, queries, training
 from lapforge.plans.results.driver_codes import slugs_by_code
@@ -108,6 +109,7 @@ def test_further_deliveries_need_only_their_pages_and_leave_other_seasons_alone(
     ]
     table(spark, "feed_pages", pages).write.parquet(f"{tmp_path}/delivery/feed_pages.parquet")
     queries.training_table_refresh(spark, two_seasons, f"{tmp_path}/out")
+    filled = files_under(tmp_path / "out")
     queries.training_table_refresh(spark, f"{tmp_path}/delivery", f"{tmp_path}/out")
     stored = files_under(tmp_path / "out")
     refreshed = queries.training_table_refresh(spark, f"{tmp_path}/delivery", f"{tmp_path}/out")
@@ -122,8 +124,18 @@ def test_further_deliveries_need_only_their_pages_and_leave_other_seasons_alone(
             (2025, 3, None, None, None, "kept"),
         ],
     )
-    latest_load = max((tmp_path / "out" / "modelling_store" / "training_table").iterdir())
-    assert set(rows_of(spark.read.parquet(str(latest_load)), "season")) == {(2025,)}
+    changed = {part for file, _ in stored.items() ^ filled.items() for part in file.parts if part.startswith("season=")}
+    assert changed == {"season=2025"}
+
+
+@pytest.mark.parametrize("merge", [queries.training_table_refresh, results_upsert])
+def test_a_delivery_without_the_calendar_keeps_the_races_names_and_dates(spark, tmp_path, merge):
+    calendar = page("calendar", [{"round": "1", "raceName": "Opener", "date": "2024-03-02"}])
+    first = write_tables(tmp_path / "first", feed_pages=[calendar, page("results", [result("ana", points="1")])])
+    second = write_tables(tmp_path / "second", feed_pages=[page("results", [result("ana", points="2")], day=2)])
+    merge(spark, first, f"{tmp_path}/out")
+    merged = merge(spark, second, f"{tmp_path}/out").withColumnRenamed("date_text", "race_date")
+    assert rows_of(merged.selectExpr("racename", "string(race_date)", "int(points)")) == [("Opener", "2024-03-02", 2)]
 
 
 def test_the_forecast_beats_the_podium_share_and_a_saved_model_repeats_it(spark, data_dir, tmp_path):

@@ -8,8 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapforge.keys import DRIVER
-from lapforge.sources.stored import StoredTable
-from lapforge.streaming import job as job_module
+from lapforge.sources.partitioned import PartitionedTable
 from lapforge.streaming.inputs import read_stream, replay_table
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
@@ -38,14 +37,16 @@ class Deployment:
         return job.catch_up(*(read_stream(self.spark, f"{self.inputs}/{name}.parquet", name) for name in job.sources))
 
     def run_with_stops(self):
-        """Stop the job each time it has stored a load, until a restart finds nothing left to store."""
-        write = StoredTable._write
+        """Stop the job after its first write, then after its second, and so on, until a restart gets through."""
+        overwrite, writes = PartitionedTable.overwrite, []
 
-        def write_then_stop(*arguments):
-            write(*arguments)
-            raise RuntimeError("stopped by the test")
+        def write_then_stop(*arguments, **constants):
+            overwrite(*arguments, **constants)
+            writes.append(stops)
+            if writes.count(stops) > stops:
+                raise RuntimeError("stopped by the test")
 
-        with patch.object(StoredTable, "_write", write_then_stop):
+        with patch.object(PartitionedTable, "overwrite", write_then_stop):
             for stops in range(5):
                 try:
                     rows = self.run()
@@ -54,7 +55,7 @@ class Deployment:
                 else:
                     assert stops > 0
                     return rows
-        pytest.fail("the job stores something on every restart")
+        pytest.fail("the job writes more on every restart")
 
 
 def test_a_newer_page_replaces_all_rows_and_an_older_one_none(spark, tmp_path):
@@ -132,8 +133,7 @@ def test_a_resent_sample_counts_once_and_a_late_one_counts(spark, tmp_path):
 def test_laps_and_samples_meet_whichever_comes_first(spark, tmp_path):
     live = Deployment(spark, tmp_path, LiveLapTelemetry)
     live.deliver(session_laps=[lap(1, 0, 100)], car_samples=[sample(10, 100, 10), sample(100, 300, None, True)])
-    with patch.object(job_module, "BATCHES_PER_COMPACTION", 1):
-        live.run()
+    live.run()
     live.deliver(
         session_laps=[lap(2, 100, 200, row_id=2), lap(3, None, 300, row_id=3)],
         car_samples=[sample(10, 100, 10), sample(20, 200, 40), sample(150, 50, 80)],
@@ -155,16 +155,20 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, small_data_dir, t
 @pytest.mark.parametrize("job_class", [LiveMinutes, LiveLapTelemetry])
 def test_a_batch_with_a_late_row_opens_only_the_history_of_its_own_races(spark, tmp_path, job_class):
     live = Deployment(spark, tmp_path, job_class)
-    history = [{"season": 2020}, {"season": 2021}, {"season": 2020, "round": 2}]
+    history = [{"season": 2021}, *({"season": 2020, "round": race} for race in range(1, 20))]
     live.deliver(session_laps=[lap(1, 0, 100, **race) for race in history])
     live.deliver(car_samples=[sample(10, **race) for race in history])
     live.run()
     # The files of the other races are deliberately corrupted, so that opening one would fail.
-    files = sorted(tmp_path.glob("out/samples/*/shelf=*/*.parquet"))
-    assert len(files) == len(history)
-    for file in files[1:]:
-        file.write_text("spoiled")
-    live.deliver(session_laps=[lap(1, 0, 100, round=2, row_id=4), lap(2, 5, 100, season=2020, row_id=5)])
+    others = [file for file in tmp_path.glob("out/**/*.parquet") if "season=2020/round=1/" not in str(file)]
+    assert len(others) >= 3 * (len(history) - 1)
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(bytes(len(contents[file])))
+    live.deliver(session_laps=[lap(1, 0, 100, round=2, row_id=40), lap(2, 5, 100, season=2020, row_id=50)])
     live.deliver(car_samples=[sample(10, round=2), sample(20, season=2020)])
-    counts = set(rows_of(live.run(), "season", "round", "sample_count"))
-    assert counts == {(2020, 1, 2), (2020, 2, 1), (2021, 1, 1), (2023, 2, 1)}
+    rows = live.run()
+    for file in others:
+        file.write_bytes(contents[file])
+    untouched = {(2021, 1, 1), *((2020, race, 1) for race in range(2, 20))}
+    assert set(rows_of(rows, "season", "round", "sample_count")) == {(2020, 1, 2), (2023, 2, 1), *untouched}
