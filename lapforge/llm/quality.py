@@ -116,7 +116,8 @@ def fit_quality_model(
     features = FourierFeatures.draw(mean, np.maximum(spread, 0.05), bandwidth, feature_count, seed)
 
     gram, moments = _normal_equations(rows, features, mean_label)
-    inverse = np.linalg.inv(gram + ridge * np.eye(feature_count))
+    # An LU inverse can hang for good in OpenBLAS 0.3.30 once the process has forked, as it does to start the JVM.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(feature_count), rcond=0, hermitian=True)
     weights = inverse @ moments
     counts, scores, positives = _held_out_histogram(rows, features, mean_label, weights, inverse)
     knots, probabilities = isotonic_curve(counts, scores, positives) if counts.any() else ([0.0], [mean_label])

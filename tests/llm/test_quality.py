@@ -35,7 +35,7 @@ def test_partition_sums_give_the_ridge_solution_of_all_rows(model):
     texts, labels = zip(*examples(1, 200))
     values = model.features(document_statistics(Texts(texts)))
     gram = values.T @ values + quality.RIDGE * np.eye(quality.FEATURE_COUNT)
-    assert model.weights == pytest.approx(np.linalg.solve(gram, (labels - np.mean(labels)) @ values), abs=1e-7)
+    assert model.weights == pytest.approx(np.linalg.lstsq(gram, (labels - np.mean(labels)) @ values)[0], abs=1e-7)
 
 
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
