@@ -6,6 +6,7 @@ codeword is nearest to the classifiers' margins. The distance is a logistic loss
 its classifier is accurate on that language (Escalera, Pujol and Radeva, 2008), so a few wrong bits do no harm.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.llm.frames import chunks, column, read_texts, sum_vectors, with_text_fields
+from lapforge.llm.frames import chunks, column, prepare_workers, read_texts, sum_vectors, with_text_fields
 from lapforge.llm.numerics import softmax
-from lapforge.llm.texts import LOWER, MARK, Texts, bounds_of, sums_between
+from lapforge.llm.texts import LOWER, MARK, Texts, bounds_of, mix, sums_between
+from lapforge.runtime import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 SLOT_BITS = 16
-MAX_LANGUAGES = 256
 ACCURACY_ROWS_PER_LANGUAGE = 2000
 MIN_LEAD = 0.1
 
@@ -28,6 +29,9 @@ _SLOTS = 1 << SLOT_BITS
 # The share of each language's n-gram distribution that is spread evenly over all slots.
 _SMOOTHING = 0.01
 _MAX_EXHAUSTIVE_LANGUAGES = 5
+_MAX_HADAMARD_LANGUAGES = 64
+_RANDOM_BITS_PER_DOUBLING = 10
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -59,23 +63,22 @@ def fit_language_code(
     lang_col: str = "lang",
     accuracy_rows_per_language: int = ACCURACY_ROWS_PER_LANGUAGE,
 ) -> LanguageCode:
-    """Learn from every row that has a language and a letter. More than ``MAX_LANGUAGES`` languages are an error.
+    """Learn from every row that has a language and a letter, however many languages there are.
 
-    N-grams are counted over all those rows. Only the classifiers' accuracy is measured on a sample, of about
-    ``accuracy_rows_per_language`` rows. Executors do both, and what is collected has a size fixed by the languages.
+    N-grams are counted over all those rows, into a table. Only the classifiers' accuracy is measured on a sample, of
+    about ``accuracy_rows_per_language`` rows. Nothing but the model itself is collected. A table without such rows,
+    like an empty one, gives a code that knows no language.
     """
     labelled = docs.select(column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} names more than {MAX_LANGUAGES} languages")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    sizes = dict(labelled.groupBy("lang").count().collect())
     languages = sorted(sizes) or [UNDETERMINED]
     if len(languages) == 1:
         return LanguageCode(languages, np.ones((1, 1)), np.zeros((1, _SLOTS), np.float32), np.ones((1, 1)))
 
     labelled = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("row"))
     codewords = make_codewords(len(languages))
-    weights = _bit_classifiers(_gram_counts(labelled, len(languages)), codewords)
+    weights = _bit_classifiers(_gram_counts(labelled), codewords)
     code = LanguageCode(languages, codewords, weights, np.ones(codewords.shape))
     periods = F.lit([-(-sizes[language] // accuracy_rows_per_language) for language in languages])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.get(periods, "row")) == 0)
@@ -104,7 +107,12 @@ def identify_language(
 
 
 def keep_identified(docs: DataFrame, code: LanguageCode, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows whose language is not ambiguous, in their own columns. A null ``lang_col`` gets the prediction."""
+    """The rows whose language is not ambiguous, in their own columns. A null ``lang_col`` gets the prediction.
+
+    A code that knows no language has no ground to reject a text, so then all rows with a letter stay as they are.
+    """
+    if code.languages == [UNDETERMINED]:
+        return docs.where(column(text_col).rlike(_LETTER))
     packed = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
     identified = identify_language(packed, code).where("NOT ambiguous")
     fields = {name: F.col("row")[name] for name in docs.columns}
@@ -114,12 +122,19 @@ def keep_identified(docs: DataFrame, code: LanguageCode, text_col: str = "text",
 
 
 def make_codewords(count: int) -> np.ndarray:
-    """Codewords that differ in at least half their bits: every split of a few languages, else a Hadamard code."""
-    rows = np.arange(count)[:, None]
+    """Codewords that lie far apart.
+
+    A few languages get every split and up to 64 a Hadamard code, both with at least half the bits different. More get
+    a dense random code (Allwein, Schapire and Singer, 2000), whose length grows only with the logarithm of the count.
+    """
+    rows, doublings = np.arange(count)[:, None], (count - 1).bit_length()
     if count <= _MAX_EXHAUSTIVE_LANGUAGES:
         bits = np.arange(1, 1 << (count - 1)) >> rows & 1
+    elif count <= _MAX_HADAMARD_LANGUAGES:
+        bits = np.bitwise_count(np.arange(1, 1 << doublings) & rows) & 1
     else:
-        bits = np.bitwise_count(np.arange(1, 1 << (count - 1).bit_length()) & rows) & 1
+        draws = mix(rows << 16 | np.arange(_RANDOM_BITS_PER_DOUBLING * doublings))
+        bits = draws > np.median(draws, axis=0)
     return np.where(bits, 1.0, -1.0)
 
 
@@ -142,31 +157,53 @@ def _gram_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return slots, bounds_of(sums_between(used, texts.bounds, np.int64))
 
 
-def _gram_counts(labelled: DataFrame, languages: int) -> np.ndarray:
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        rows = batch["row"].to_numpy()
-        for row in np.unique(rows):
-            texts = batch["text"].filter(rows == row)
-            for chunk in chunks(texts):
-                slots, _ = _gram_slots(read_texts(texts[chunk]))
-                total.reshape(languages, _SLOTS)[row] += np.bincount(slots.ravel(), minlength=_SLOTS)
+def _gram_counts(labelled: DataFrame) -> DataFrame:
+    """The ``count`` of each ``slot`` in the language of each ``row``."""
+
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["row"].to_numpy()
+            for row in np.unique(rows):
+                texts, counts = batch["text"].filter(rows == row), np.zeros(_SLOTS, np.int64)
+                for chunk in chunks(texts):
+                    counts += np.bincount(_gram_slots(read_texts(texts[chunk]))[0].ravel(), minlength=_SLOTS)
+                slots = np.flatnonzero(counts).astype(np.int32)
+                yield pa.record_batch({"row": np.full(len(slots), row), "slot": slots, "count": counts[slots]})
 
-    return sum_vectors(labelled, add, languages * _SLOTS).reshape(languages, _SLOTS)
+    prepare_workers(labelled.sparkSession)
+    partial_counts = labelled.mapInArrow(count_slots, "row int, slot int, count long")
+    return materialize(partial_counts.groupBy("row", "slot").agg(F.sum("count").alias("count")))
 
 
-def _bit_classifiers(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
+def _bit_classifiers(counts: DataFrame, codewords: np.ndarray) -> np.ndarray:
     """Per bit, the log odds of every n-gram between the two sides. Each language weighs the same, however common.
 
     The threshold is taken off the weights. It lies midway between the languages that come nearest from each side.
     """
-    observed = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    smoothed = (1 - _SMOOTHING) * observed + _SMOOTHING / _SLOTS
-    weights = []
-    for has_bit in codewords.T > 0:
-        log_odds = np.log(smoothed[has_bit].mean(axis=0) / smoothed[~has_bit].mean(axis=0))
-        typical = observed @ log_odds
-        weights.append(log_odds - (typical[has_bit].min() + typical[~has_bit].max()) / 2)
-    return np.array(weights, np.float32)
+    has_bit = codewords.T > 0
+    totals = counts.groupBy("row").agg(F.sum("count")).toArrow().sort_by("row")[1].to_numpy()
+
+    def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = batch["row"].to_numpy()
+        return rows, batch["slot"].to_numpy(), batch["count"].to_numpy() / totals[rows]
+
+    def add_to_sides(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        rows, slots, shares = entries(batch)
+        for bit, both_sides in zip(has_bit, total.reshape(len(has_bit), -1)):
+            both_sides += np.bincount(bit[rows] * _SLOTS + slots, shares, 2 * _SLOTS)
+
+    sums = sum_vectors(counts, add_to_sides, len(has_bit) * 2 * _SLOTS).reshape(len(has_bit), 2, _SLOTS)
+    members = np.stack([~has_bit, has_bit], axis=1).sum(axis=2, keepdims=True)
+    smoothed = (1 - _SMOOTHING) * sums / members + _SMOOTHING / _SLOTS
+    log_odds = np.log(smoothed[:, 1] / smoothed[:, 0]).astype(np.float32)
+
+    def add_to_languages(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        rows, slots, shares = entries(batch)
+        total += np.concatenate([np.bincount(rows, shares * bit[slots], len(totals)) for bit in log_odds])
+
+    typical = sum_vectors(counts, add_to_languages, has_bit.size).reshape(has_bit.shape)
+    nearest = np.where(has_bit, typical, np.inf).min(axis=1) + np.where(has_bit, -np.inf, typical).max(axis=1)
+    return log_odds - (nearest / 2).astype(np.float32)[:, None]
 
 
 def _bit_accuracy(sample: DataFrame, code: LanguageCode) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Language identification on languages that are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -92,3 +93,59 @@ def test_filtering_keeps_the_columns_and_fills_in_missing_languages(spark, code)
     kept = keep_identified(docs, code)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "lang", "score"), [(1, "ba", "extra"), (1, "xx", "extra")])
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_with_letters(spark):
+    docs = frame(spark, SCHEMA, [(1, "tane", None), (2, "42", None), (3, None, None)])
+    assert_rows(keep_identified(docs, fit_language_code(docs)), [(1, "tane", None)])
+
+
+def test_hundreds_of_languages_are_learned_with_a_short_code(spark):
+    rng = random.Random(4)
+    alphabets = [" ".join(chr(0x4E00 + letter) for letter in rng.sample(range(900), 4)) for _ in range(300)]
+
+    def sample() -> list[tuple]:
+        return [(row, prose(rng, 60, alphabet), f"l{row}") for row, alphabet in enumerate(alphabets)]
+
+    many = fit_language_code(frame(spark, SCHEMA, sample() + sample()))
+    assert many.codewords.shape == (300, 90)
+    assert identify_language(frame(spark, SCHEMA, sample()), many).where("lang_pred != lang").isEmpty()
+
+
+def plain_slots(text: str) -> list[int]:
+    """The hashed n-grams that end at each letter and word end, one at a time."""
+    slots = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        for end in range(1, len(word) + 2):
+            for length in range(1, 5):
+                gram = 0x5BD1E995 if length <= end else 0
+                for character in f"{word}\0"[max(end - length, 0) : end]:
+                    gram = (gram + ord(character)) * 0x9E3779B1 % 2**32
+                    gram ^= gram >> 15
+                slots.append(gram * 0x85EBCA6B % 2**32 >> 16)
+    return slots
+
+
+def test_fitting_and_scoring_equal_a_plain_loop(spark):
+    names, codewords = ["aa", "ab", "ba"], make_codewords(3)
+    training = corpus(spark, names, 5, 2)
+    texts = {name: [row.text for row in training.collect() if row.lang == name] for name in names}
+    counts = np.array([np.bincount(plain_slots(" ".join(own)), minlength=2**16) for own in texts.values()])
+    shares, weights = counts / counts.sum(axis=1, keepdims=True), []
+    for side in codewords.T > 0:
+        odds = np.log((0.99 * shares[side].mean(0) + 0.01 / 2**16) / (0.99 * shares[~side].mean(0) + 0.01 / 2**16))
+        weights.append(odds - (min(shares[side] @ odds) + max(shares[~side] @ odds)) / 2)
+
+    def margins(text: str) -> np.ndarray:
+        return np.array([bit[plain_slots(text)].sum() for bit in weights]) / (1 + len(plain_slots(text))) ** 0.5
+
+    def nearness(text: str, name: str) -> float:
+        word = codewords[names.index(name)]
+        accuracy = (sum(margins(own) * word > 0 for own in texts[name]) + 1) / (len(texts[name]) + 2)
+        return np.exp(-np.log1p(np.exp(-word * margins(text))) @ accuracy / accuracy.mean())
+
+    unseen = documents(spark, ["Ta", "zovu, ne", "Ber-lich ta 7", "somu gaga"])
+    for row in identify_language(unseen, fit_language_code(training)).collect():
+        near = {name: nearness(row.text, name) for name in names}
+        assert row.lang_pred == max(near, key=near.get)
+        assert row.score == pytest.approx(max(near.values()) / sum(near.values()), rel=1e-4)
