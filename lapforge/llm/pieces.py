@@ -6,7 +6,9 @@ that reach each character, and backward sampling draws a path from the end, exac
 whatever its partition, its batch, or the attempt of its task.
 """
 
+import math
 import os
+from collections import deque
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,11 +25,11 @@ from lapforge.llm.texts import Texts, bounds_of, code_points, mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 SMOOTHING = 0.5
-MAX_UNBROKEN_CHARS = 4096
 
 _SPACE_MARK = "▁"
 _CHUNK_SIZE = 384 * 1024
 _SEGMENTS_PER_PASS = 100_000
+_BLOCK_CHARS = 4096
 _PAIR_BITS = 22
 # The frequencies of merges follow a Zipf-Mandelbrot law with this offset to their rank.
 _RANK_OFFSET = 10
@@ -84,7 +86,7 @@ def encode(
     A segmentation is drawn in proportion to its probability to the power ``smoothing``: 0 makes all equally likely,
     and a large value gives the best one. Change ``seed`` for another sample, say per epoch. A null text gives null
     and an empty one no pieces. Rows with the same key and text get the same pieces; null is a key like any other.
-    Where pieces could overlap without end, as in one letter repeated, a piece ends every ``MAX_UNBROKEN_CHARS``.
+    No boundary is ever forced, however long a word is. An empty table stays empty.
     """
     lattice = _Lattice(vocabulary, smoothing)
 
@@ -119,6 +121,8 @@ class _Lattice:
 
     A text is cut wherever no piece holds two neighbouring characters, since every path passes such a place. That
     leaves segments about as long as words. Each distinct segment is filtered once, and each occurrence is sampled.
+    Segments advance side by side, a character at a time. One of more than ``_BLOCK_CHARS`` would hold up the others,
+    and is walked alone to the same effect.
     """
 
     def __init__(self, vocabulary: Vocabulary, smoothing: float):
@@ -163,9 +167,6 @@ class _Lattice:
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = ~self._joinable[_pair_slots(codes[:-1], codes[1:])]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        for long in np.flatnonzero(np.diff(cuts) > MAX_UNBROKEN_CHARS):
-            is_cut[cuts[long] : cuts[long + 1] : MAX_UNBROKEN_CHARS] = True
         return np.flatnonzero(is_cut)
 
     def _sample_segments(self, codes: np.ndarray, cuts: np.ndarray, streams: np.ndarray, chosen: np.ndarray) -> None:
@@ -173,10 +174,17 @@ class _Lattice:
         which, distinct_codes, distinct_cuts = _distinct_segments(codes, cuts)
         pieces = self._pieces_ending(distinct_codes, distinct_cuts)
         chances = self._filter_forward(pieces, distinct_cuts)
-        first, place, state = cuts[:-1], cuts[1:] - 1, distinct_cuts[which + 1] - 1
+        is_long = np.diff(cuts) > _BLOCK_CHARS
+        for long in np.flatnonzero(is_long):
+            place, state = np.arange(*cuts[long : long + 2]), np.arange(*distinct_cuts[which[long] : which[long] + 2])
+            extra = _inverse_distribution(chances, state, _draws(streams[long], place))
+            ends = _path_from_end(extra.tolist())
+            chosen[place[ends]] = pieces[extra[ends], state[ends]]
+        short = np.flatnonzero(~is_long)
+        first, place, streams = cuts[short], cuts[short + 1] - 1, streams[short]
+        state = distinct_cuts[which[short] + 1] - 1
         while len(place):
-            draws = (mix(streams + place.view(np.uint64)) >> np.uint64(40)).astype(np.float32) / (1 << 24)
-            extra = _inverse_distribution(chances, state, draws)
+            extra = _inverse_distribution(chances, state, _draws(streams, place))
             chosen[place] = pieces[extra, state]
             place, state = place - extra - 1, state - extra - 1
             unfinished = np.flatnonzero(place >= first)
@@ -202,18 +210,29 @@ class _Lattice:
         """At ``[extra, place]``, the chance that a piece ending at ``place`` has at most ``extra`` more characters."""
         chances = np.empty(pieces.shape, np.float32)
         log_weight_before = np.zeros(pieces.shape[1])
-        place, end, depth = cuts[:-1], cuts[1:], 0
-        while len(place):
-            depth = min(depth + 1, len(pieces))
+
+        def note_chances(place: np.ndarray, depth: int) -> np.ndarray:
+            """Fill in some places, and return the log weight of all paths that end at each."""
             paths = log_weight_before[place - np.arange(depth)[:, None]] + self._weights[pieces[:depth, place]]
             heaviest = paths.max(axis=0)
             running = np.exp(paths - heaviest, dtype=np.float32)
             for extra in range(1, depth):
                 running[extra] += running[extra - 1]
             chances[:depth, place] = running / running[-1]
-            goes_on = place + 1 < end
+            return heaviest + np.log(running[-1])
+
+        is_long = np.diff(cuts) > _BLOCK_CHARS
+        for start, end in zip(cuts[:-1][is_long], cuts[1:][is_long]):
+            recent = deque([0.0], len(pieces))
+            for block in np.split(np.arange(start, end), range(_BLOCK_CHARS, end - start, _BLOCK_CHARS)):
+                log_weight_before[block] = _carry_forward(recent, self._weights[pieces[:, block]].T.tolist())
+                note_chances(block, len(pieces))
+        place, end, depth = cuts[:-1][~is_long], cuts[1:][~is_long], 0
+        while len(place):
+            depth = min(depth + 1, len(pieces))
+            reached, goes_on = note_chances(place, depth), place + 1 < end
             place, end = place[goes_on] + 1, end[goes_on]
-            log_weight_before[place] = (heaviest + np.log(running[-1]))[goes_on]
+            log_weight_before[place] = reached[goes_on]
         return chances
 
     def _listed(self, chosen: np.ndarray, codes: np.ndarray, bounds: np.ndarray, is_null: np.ndarray) -> pa.Array:
@@ -229,6 +248,30 @@ class _Lattice:
         return list_array(bounds_of(repeats)[firsts], ids, is_null)
 
 
+def _carry_forward(recent: deque[float], weights: list[list[float]]) -> list[float]:
+    """The log weight before each character of a block. ``recent`` holds the latest ones, and passes them on."""
+    before = []
+    for ending_here in weights:
+        before.append(recent[0])
+        paths = [earlier + weight for earlier, weight in zip(recent, ending_here) if weight > -math.inf]
+        heaviest = max(paths)
+        recent.appendleft(heaviest + math.log(sum([math.exp(path - heaviest) for path in paths])))
+    return before
+
+
+def _path_from_end(extras: list[int]) -> list[int]:
+    """The places at which pieces end, given how far back the piece reaches that was drawn for each place."""
+    ends, place = [], len(extras) - 1
+    while place >= 0:
+        ends.append(place)
+        place -= extras[place] + 1
+    return ends
+
+
+def _draws(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (mix(streams + places.view(np.uint64)) >> np.uint64(40)).astype(np.float32) / (1 << 24)
+
+
 def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of two characters. A collision only spares a cut, which changes no path's chance."""
     return ((left * np.uint32(0x9E3779B1) + right) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _PAIR_BITS)

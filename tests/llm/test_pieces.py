@@ -4,7 +4,9 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -54,6 +56,24 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, vocabulary
         assert abs(drawn[path] - expected) < 4.5 * math.sqrt(expected) + 2
 
 
+def test_boundaries_all_along_a_long_word_are_as_frequent_as_its_whole_lattice_says(spark, vocabulary):
+    text, draws = " " + "".join(random.Random(3).choices(["the", "inter", "ation", "ness"], k=1100)), 300
+    weights = {vocabulary.surfaces[own].decode(): vocabulary.log_probabilities[own] / 2 for own in vocabulary.text_ids}
+    arcs = [(start, end) for start in range(len(text)) for end in range(start + 1, min(start + 17, len(text) + 1))]
+    arcs = [(start, end, weights[text[start:end]]) for start, end in arcs if text[start:end] in weights]
+    forward, backward = np.full((2, len(text) + 1), -np.inf)
+    forward[0] = backward[-1] = 0
+    for start, end, weight in arcs:
+        forward[end] = np.logaddexp(forward[end], forward[start] + weight)
+    for start, end, weight in reversed(arcs):
+        backward[start] = np.logaddexp(backward[start], backward[end] + weight)
+    chances = np.minimum(np.exp(forward + backward - forward[-1]), 1)[1:]
+
+    samples = encode(documents(spark, [text[1:]] * draws), vocabulary, 0.5).toArrow()["piece_ids"].to_pylist()
+    ends = [end for sample in samples for end in accumulate(len(vocabulary.surfaces[piece]) for piece in sample)]
+    assert (abs(np.bincount(ends)[1:] - draws * chances) < 5 * np.sqrt(draws * chances * (1 - chances)) + 3).all()
+
+
 def test_strong_smoothing_gives_the_best_segmentation(spark, vocabulary):
     scores = segmentations("untokenizable", vocabulary)
     [row] = encode(documents(spark, ["untokenizable"]), vocabulary, smoothing=1e4).collect()
