@@ -35,23 +35,29 @@ MAX_EXAMPLES = 50_000
 MAX_EXAMPLE_CUES = 1_000_000
 TRAINING_STEPS = 300
 RIDGE = 10.0
+MIN_LIFT = 2.0
+MIN_EVIDENCE = 3.0
 
-_MIN_LIFT = 2.0
-_MIN_EVIDENCE = 3.0
 _MIN_PENALTY = 0.01
 # About this share of documents may be labelled toxic for no reason in their text, which the fit need not explain.
 _LEAK = 0.01
+_LEAST_BIAS = -20.0
+_BISECTIONS = 30
 _COUNT_BYTES = 4 * 1024 * 1024
 _WIDE_SENTENCE_ENDS = code_points("。！？।؟")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are ``bias`` plus the ``weights`` of its ``cues``, which are hashes of words and stems."""
+    """A sentence's log odds are ``bias`` plus the ``weights`` of its ``cues``, which are hashes of words and stems.
+
+    A sentence without any cue has the log odds ``plain_bias``.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    plain_bias: float
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -71,10 +77,13 @@ def fit_toxicity_model(
     max_examples: int = MAX_EXAMPLES,
     max_example_cues: int = MAX_EXAMPLE_CUES,
     ridge: float = RIDGE,
+    min_lift: float = MIN_LIFT,
+    min_evidence: float = MIN_EVIDENCE,
 ) -> ToxicityModel:
     """Learn from a table of ``text`` and ``label``, 1 for toxic and 0 for clean. Other rows are left out.
 
     Words and stems are counted over all distinct rows, and every telling one becomes a cue, however many there are.
+    It is telling if ``min_lift`` times as frequent in toxic text, with a log likelihood ratio of ``min_evidence``.
     Their weights are fitted on a sample of at most ``max_examples`` documents with ``max_example_cues`` cues in all.
     Weights are never negative, so no friendly word can hide an insult. Each is held back by ``ridge`` over the square
     of its cue's evidence. Repeated rows count once, and near copies with the same label together weigh as one
@@ -84,25 +93,26 @@ def fit_toxicity_model(
     labelled = _weighed(materialize(labelled.distinct().withColumn("doc_id", F.xxhash64("text", "label"))))
     # Priority sampling (Duffield, Lund and Thorup, 2007): a whole group is drawn as often as a single document.
     labelled = labelled.withColumn("draw", (F.col("doc_id") / 2.0**64 + 0.5) / F.col("mass")).drop("doc_id")
-    bags = _bags(_first_drawn(labelled, max_examples), _telling_cues(labelled))
+    bags = _bags(_first_drawn(labelled, max_examples), _telling_cues(labelled, min_lift, min_evidence))
     sample = bounded_sample(bags, F.col("draw"), F.size("cue"), max_examples, max_example_cues)
     cues, firsts, numbers = np.unique(pc.list_flatten(sample["cue"]).to_numpy(), return_index=True, return_inverse=True)
     evidence = pc.list_flatten(sample["evidence"]).to_numpy()[firsts]
-    weights, bias = _fit_noisy_or(sample, numbers, _MIN_PENALTY + ridge / evidence**2)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    weights, *biases = _fit_noisy_or(sample, numbers, _MIN_PENALTY + ridge / evidence**2)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], *biases)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Add ``score`` from 0 to 1 and the ``offending`` sentences, in place of any columns of those names.
 
-    A sentence offends if its own score reaches ``threshold``, or if it is the worst of a document that does. Each is
-    given by its ``start``, its ``end`` in code points, and its ``score``. Whole texts are read, each row alone. A null
-    text, or one without words, scores 0.
+    A sentence offends if its own score reaches ``threshold``, or if it is the worst of a document that does; if several
+    tie for worst, all do. Each is given by its ``start``, its ``end`` in code points, and its ``score``. Whole texts
+    are read, each row alone, so an empty table stays empty. A null text, or one without words, scores 0.
     """
 
     def score(texts: Texts) -> tuple:
         sentences, sentence, cue = model.find_cues(texts)
-        log_odds = model.bias + np.bincount(sentence, model.weights[cue], len(sentences))
+        weight = np.bincount(sentence, model.weights[cue], len(sentences))
+        log_odds = np.where(weight > 0, model.bias + weight, model.plain_bias)
         scores = -np.expm1(-sums_between(np.logaddexp(0, log_odds), sentences.bounds))
         chances, worst = sigmoid(log_odds), np.zeros(len(texts))
         np.maximum.at(worst, sentences.owners, chances)
@@ -158,7 +168,7 @@ def _weighed(labelled: DataFrame) -> DataFrame:
     return labelled.join(join_side(masses), "doc_id", "left").fillna({"mass": 1.0})
 
 
-def _telling_cues(labelled: DataFrame) -> DataFrame:
+def _telling_cues(labelled: DataFrame, min_lift: float, min_evidence: float) -> DataFrame:
     """Every word and stem that favours toxic documents, as ``cue``, and the ``evidence``: a log likelihood ratio."""
     prepare_workers(labelled.sparkSession)
     # A long text holds more words by chance, so the share to beat is that of toxic text, not of toxic documents.
@@ -170,8 +180,8 @@ def _telling_cues(labelled: DataFrame) -> DataFrame:
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / toxic_share) + clean * F.coalesce(F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    has_lift = toxic * (1 - toxic_share) >= _MIN_LIFT * toxic_share * clean
-    return counts.where(has_lift & (evidence >= _MIN_EVIDENCE)).select("cue", evidence.alias("evidence"))
+    has_lift = toxic * (1 - toxic_share) >= min_lift * toxic_share * clean
+    return counts.where(has_lift & (evidence >= min_evidence)).select("cue", evidence.alias("evidence"))
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,10 +236,11 @@ def _bags(examples: DataFrame, cues: DataFrame) -> DataFrame:
     return materialize(bags.select(*keys, "found.sentence", "found.cue", "found.evidence"))
 
 
-def _fit_noisy_or(bags: pa.Table, cue: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """The cues' weights and the bias of greatest penalised likelihood. Sentences without cues are only counted.
+def _fit_noisy_or(bags: pa.Table, cue: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The cues' weights and the two biases of greatest penalised likelihood. Sentences without cues are only counted.
 
-    ``cue`` gives each cue of the bags, in order, its place in ``penalties``.
+    ``cue`` gives each cue of the bags, in order, its place in ``penalties``. The penalties push onto the bias whatever
+    blame many rare cues cannot take. So that sentences without cues do not inherit it, theirs is fitted again alone.
     """
     labels, sentence_counts = bags["label"].to_numpy(), bags["sentences"].to_numpy()
     bag_of_cue = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cue"]).to_numpy())
@@ -240,17 +251,28 @@ def _fit_noisy_or(bags: pa.Table, cue: np.ndarray, penalties: np.ndarray) -> tup
     # A near copy also stands for those of its group that were not drawn.
     masses = np.maximum(bags["mass"].to_numpy(), 1 / bags["draw"].to_numpy().max(initial=1))
 
+    def by_hazard(log_odds: np.ndarray, plain_bias: float) -> np.ndarray:
+        """The slope of each document's loss by its hazard. It is clean with the chance ``exp(-hazard)``."""
+        hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(bags)) + plain_sentences * np.logaddexp(0, plain_bias)
+        return masses * np.where(labels == 1, np.exp(-hazard - _LEAK) / np.expm1(-hazard - _LEAK), 1)
+
     parameters = np.append(np.zeros(len(penalties)), np.log((masses @ labels + 1e-9) / (masses @ sentence_counts + 1)))
     weights, optimizer = parameters[:-1], Adam(parameters, momentum=0.8, memory=0.9)
     for step in range(TRAINING_STEPS):
         bias = parameters[-1]
         log_odds = bias + np.bincount(sentence, weights[cue], len(bag))
-        # A document is clean with the chance exp(-hazard).
-        hazard = np.bincount(bag, np.logaddexp(0, log_odds), len(bags)) + plain_sentences * np.logaddexp(0, bias)
-        by_hazard = masses * np.where(labels == 1, np.exp(-hazard - _LEAK) / np.expm1(-hazard - _LEAK), 1)
-        by_log_odds = by_hazard[bag] * sigmoid(log_odds)
-        by_bias = by_log_odds.sum() + by_hazard @ plain_sentences * sigmoid(bias)
+        slopes = by_hazard(log_odds, bias)
+        by_log_odds = slopes[bag] * sigmoid(log_odds)
+        by_bias = by_log_odds.sum() + slopes @ plain_sentences * sigmoid(bias)
         by_weight = np.bincount(cue, by_log_odds[sentence], len(weights)) + penalties * weights
         optimizer.step(np.append(by_weight, by_bias), 0.3 * (1 - step / TRAINING_STEPS))
         np.maximum(weights, 0, out=weights)
-    return weights, float(parameters[-1])
+
+    bias, weight = float(parameters[-1]), np.bincount(sentence, weights[cue], len(bag))
+    unweighted = plain_sentences + np.bincount(bag, weight == 0, len(bags))
+    low, high = min(_LEAST_BIAS, bias), bias
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        is_too_high = by_hazard(np.where(weight > 0, bias + weight, middle), middle) @ unweighted > 0
+        low, high = (low, middle) if is_too_high else (middle, high)
+    return weights, bias, high

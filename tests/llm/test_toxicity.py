@@ -1,11 +1,14 @@
 """Toxicity. The texts, and the nonsense words that stand for insults, are made up for the tests."""
 
+import math
 import random
+import re
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from lapforge.llm.texts import code_points, hash_spans
 from lapforge.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, random_words, with_clashes
 from tests.support import frame
@@ -64,10 +67,11 @@ def test_two_documents_with_many_forms_of_an_insult_teach_its_stem_and_not_a_wor
     assert scored[0].score > 0.5 > scored[1].score
 
 
-def test_thousands_of_different_insults_are_all_learned(spark):
+@pytest.mark.parametrize(("count", "uses"), [(1500, 10), (5000, 3)])
+def test_thousands_of_different_insults_are_all_learned_and_leave_no_blame_on_clean_text(spark, count, uses):
     rng = random.Random(5)
-    insults = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1500)]
-    rows = [(f"{prose(rng, 3)[:-1]} {insult}.", 1) for insult in insults for _ in range(10)]
+    insults = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(count)]
+    rows = [(f"{prose(rng, 3)[:-1]} {insult}.", 1) for insult in insults for _ in range(uses)]
     rows += [(prose(rng, 400), 0) for _ in range(1000)]
     model = fit_toxicity_model(frame(spark, SCHEMA, rows))
     assert score_toxicity(documents(spark, insults), model).where("score < 0.5").count() == 0
@@ -102,6 +106,27 @@ def test_the_score_is_the_noisy_or_of_the_sentences(spark, model):
     assert row.score == pytest.approx(1 - np.prod([1 - span.score for span in row.offending]))
 
 
+def test_scores_and_offending_sentences_equal_a_plain_loop(spark, model):
+    weights, rng = dict(zip(model.cues.tolist(), model.weights)), random.Random(8)
+
+    def cue(letters: str) -> int:
+        return hash_spans(code_points(letters), np.array([0]), np.array([len(letters)])).view(np.int64).item()
+
+    def chance(sentence: str) -> float:
+        words = set(re.findall(r"\w+", sentence.lower()))
+        cues = [*map(cue, words), *(~cue(word[:size]) for word in words for size in (4, 5, 7) if len(word) >= size)]
+        weight = sum(weights.get(own, 0) for own in cues)
+        return 1 / (1 + math.exp(-model.bias - weight if weight else -model.plain_bias))
+
+    texts = [*(example(rng)[0] for _ in range(40)), "Zub, zub ZUB! Vorkelen vorkum?\nfine", "Vorka. " * 40]
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        sentences = {own.span(): chance(own[0]) for own in re.finditer(r"\w(?:[^.!?\n]*\w)?", row.text)}
+        score = 1 - math.prod(1 - own for own in sentences.values())
+        bar = min(max(sentences.values()), 0.5) if score >= 0.5 else 0.5
+        assert row.score == pytest.approx(score, abs=1e-9)
+        assert [span[:2] for span in row.offending] == [span for span, own in sentences.items() if own >= bar]
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_is_found_and_length_alone_is_not_toxic(spark, model):
     long = prose(random.Random(3), 40_000)
     docs = with_clashes(documents(spark, [long + " You vorkel", long, *ODD_TEXTS]), "score offending")
