@@ -4,7 +4,8 @@ A token's probability is that of its class times its own within the class, so a
 root of the vocabulary. Many sequences advance side by side as the columns, or lanes, of one state matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -23,11 +24,19 @@ class Network:
     """The weights, as views of one flat vector of ``parameters``.
 
     Class ``c`` holds the tokens from ``class_bounds[c]`` up to ``class_bounds[c + 1]``. ``END`` closes a document, and
-    as an input it clears the state.
+    as an input it clears the state. The classes may be parted into sections, at the tokens ``section_starts``, if the
+    earlier tokens always tell which section the next is in. Only the classes of that section then compete.
     """
 
-    def __init__(self, class_bounds: np.ndarray, width: int, parameters: np.ndarray | None = None):
-        self.class_bounds, self.width = class_bounds, width
+    def __init__(
+        self,
+        class_bounds: np.ndarray,
+        width: int,
+        parameters: np.ndarray | None = None,
+        section_starts: Sequence[int] = (),
+    ):
+        self.class_bounds, self.width, self.section_starts = class_bounds, width, section_starts
+        self._sections = list(pairwise(np.searchsorted(class_bounds, [0, *section_starts, class_bounds[-1]]).tolist()))
         tokens, classes = int(class_bounds[-1]), len(class_bounds) - 1
         # The last column of the input and output weights is a bias.
         wider = width + 1
@@ -40,14 +49,16 @@ class Network:
         self._class_of = np.repeat(np.arange(classes, dtype=np.int16), np.diff(class_bounds))
 
     def __reduce__(self) -> tuple:
-        return Network, (self.class_bounds, self.width, self.parameters)
+        return Network, (self.class_bounds, self.width, self.parameters, self.section_starts)
 
     @classmethod
-    def initial(cls, counts: np.ndarray, width: int, classes: int, seed: int) -> "Network":
+    def initial(
+        cls, counts: np.ndarray, width: int, classes: int, seed: int, section_starts: Sequence[int] = ()
+    ) -> "Network":
         """A network that predicts tokens by their ``counts`` alone. Classes share the counts' square roots evenly."""
         running = np.cumsum(np.sqrt(counts))
         inner = np.searchsorted(running, running[-1] * np.arange(1, classes) / classes)
-        network = cls(np.unique([0, *inner, len(counts)]), width)
+        network = cls(np.unique([0, *inner, *section_starts, len(counts)]), width, None, section_starts)
         rng = np.random.default_rng(seed)
         network.embedding[:] = rng.normal(0, 0.3, network.embedding.shape)
         network.from_input[:, :-1] = rng.normal(0, width**-0.5, network.from_state.shape)
@@ -60,7 +71,7 @@ class Network:
 
     def with_parameters(self, parameters: np.ndarray) -> "Network":
         """A network of the same layout."""
-        return Network(self.class_bounds, self.width, parameters)
+        return Network(self.class_bounds, self.width, parameters, self.section_starts)
 
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray, window: int = _TOKENS_PER_WINDOW) -> np.ndarray:
         """The natural log probability of each document, which ends in ``END``.
@@ -197,8 +208,9 @@ class Network:
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
         """For targets sorted by class: the layer and rows of each softmax, whom it concerns, and their choices."""
         classes, bounds = self._class_of.take(targets).astype(np.intp), self.class_bounds.tolist()
-        yield 0, slice(None), slice(None), classes
         edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
+        for low, high in self._sections:
+            yield 0, slice(low, high), slice(edges[low], edges[high]), classes[edges[low] : edges[high]] - low
         for low, high, first, last in zip(bounds, bounds[1:], edges, edges[1:]):
             if high - low > 1 and last > first:
                 yield 1, slice(low, high), slice(first, last), targets[first:last] - low

@@ -1,21 +1,21 @@
 """Score whole documents with a recurrent language model that is trained on the corpus itself.
 
-Spark counts every word of the corpus. The commonest words each get a token of the network. Every other word stands
-for one of a few hundred shared tokens, chosen by its first two bytes, and gets its share of that token by its count.
-So every word has a probability of its own, although the network has a fixed size.
+Spark counts and ranks every word of the corpus, and ``WordCode`` gives each rank a spelling of its own in the network's
+tokens. So the vocabulary follows the corpus, and every word enters and leaves the network as itself.
 
 The network learns from all distinct documents by parameter averaging (McDonald, Hall and Mann, 2010). They are dealt
 into shards of a fixed size. In each wave, tasks train copies of the network on one shard each, and Spark averages the
 copies. The first wave is a single shard, and each wave is eight times as large as all before it.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.frames import (
@@ -25,17 +25,23 @@ from lapforge.llm.frames import (
     column,
     list_array,
     prepare_workers,
+    sum_vectors,
     vector_table,
     with_fields,
 )
 from lapforge.llm.gru import END, Network
-from lapforge.llm.texts import bounds_of, sums_between
+from lapforge.llm.texts import bounds_of, mix, sums_between
+from lapforge.llm.word_code import WordCode
 from lapforge.operators.joins import lookup
-from lapforge.runtime import materialize
+from lapforge.operators.ordered import OrderedScan, row_number
+from lapforge.runtime import LoopState, materialize
 
 # The more documents advance side by side, the less a step costs each of them.
 _CHUNK_BYTES = 16 * 1024 * 1024
 _MAX_LISTED_WORD_BYTES = 64
+_ORDERING_BYTES = 16
+# The token that holds the place of a word until its rank has been joined.
+_GAP = (1 << 16) - 1
 _WAVE_GROWTH = 8
 _MIN_UPDATES = 600
 _MAX_PASSES = 4
@@ -45,16 +51,16 @@ _MAX_PASSES = 4
 class Settings:
     """The size of the model and of its training steps.
 
-    The network has ``width`` units, and ``own_tokens`` plus ``shared_tokens`` tokens in ``classes`` classes. At most
-    ``listed_words`` of the commonest words, of up to 64 bytes each, go to every task with their counts; those of all
-    others are joined. A task trains on about ``shard_tokens`` tokens, in at most ``lanes`` lanes and windows of
-    ``steps`` steps.
+    The network has ``width`` units, and its tokens lie in ``classes`` classes. ``own_tokens`` words are spelled as one
+    token, and the others with digits to the base ``radix``. A task trains on about ``shard_tokens`` tokens, in at most
+    ``lanes`` lanes and windows of ``steps`` steps. Up to ``listed_words`` short, common words go to every task, which
+    spares them a join and changes no result.
     """
 
     width: int = 16
     own_tokens: int = 2048
-    shared_tokens: int = 251
-    classes: int = 32
+    radix: int = 512
+    classes: int = 48
     listed_words: int = 262_144
     shard_tokens: int = 1_000_000
     lanes: int = 512
@@ -65,39 +71,33 @@ class Settings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The listed ``words`` from the commonest down, with their ``counts``."""
+    """Every ``word`` of a corpus with its ``count`` and ``rank`` as a ``table``, and the ``listed`` ones at hand."""
 
-    words: pa.Array
-    counts: np.ndarray
-    own_tokens: int
-    shared_tokens: int
+    table: DataFrame
+    listed: pa.Table
+    code: WordCode
+    documents: int
+    occurrences: int
+    singletons: int
+    """The words seen only once, which have the last ranks."""
 
-    def shared_token(self, words: pa.Array) -> np.ndarray:
-        """Which of the shared tokens each word falls to, by its first two bytes, unless it has its own."""
-        _, offsets, content = words.buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
-        content = np.frombuffer(content or b"", np.uint8)
-        first, second = content[offsets[:-1]].astype(np.int32), content.take(offsets[:-1] + 1, mode="clip")
-        return np.where(np.diff(offsets) > 1, 256 * first + second, first) % self.shared_tokens
+    @property
+    def total_tokens(self) -> int:
+        """The words of the corpus, and one end for each document."""
+        return self.occurrences + self.documents
 
-    def tokenize(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the list or -1, and the tokens of all texts, each text followed by ``END``."""
-        places, shared = pc.index_in(words, self.words).fill_null(-1).to_numpy(), self.shared_token(words)
-        tokens = 1 + np.where((places >= 0) & (places < self.own_tokens), places, self.own_tokens + shared)
-        return places, np.insert(tokens.astype(np.uint16), bounds[1:], END)
+    @property
+    def distinct_tokens(self) -> int:
+        """The distinct words, and the end if there is any."""
+        return self.code.words + (self.documents > 0)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained ``network`` and the corpus's counts: of each word, of each token, of ``documents``, and in all."""
+    """A trained ``network`` and the ``lexicon`` whose words it spells."""
 
     network: Network
     lexicon: Lexicon
-    word_counts: DataFrame
-    token_masses: np.ndarray
-    documents: int
-    total_tokens: int
-    distinct_tokens: int
 
 
 def fit_language_model(docs: DataFrame, settings: Settings = Settings(), text_col: str = "text") -> LanguageModel:
@@ -106,27 +106,9 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings(), text_co
     Every text, even a null or empty one, ends in one more token. Repeated texts all count, but the network sees each
     once. An empty table gives a model that knows no word. The result does not depend on the table's partitioning.
     """
-    if settings.own_tokens + settings.shared_tokens >= 1 << 16:
-        raise ValueError("The network can have at most 65,536 tokens")
-    prepare_workers(docs.sparkSession)
-    texts = docs.select(column(text_col).cast("string").alias("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon, documents = _lexicon(counts, settings), texts.count()
-
-    # Every word weighs its count plus one. Each shared token has one more for the words that were never seen.
-    by_opening = counts.groupBy(_shared_token(settings.shared_tokens)).agg(F.sum("count"), F.count("*")).collect()
-    own_masses, shared_masses = lexicon.counts[: lexicon.own_tokens] + 1, np.ones(settings.shared_tokens)
-    for token, occurrences, words in by_opening:
-        shared_masses[token] += occurrences + words
-    np.subtract.at(shared_masses, lexicon.shared_token(lexicon.words)[: lexicon.own_tokens], own_masses)
-    masses = np.concatenate([[documents + 1], own_masses, shared_masses])
-    total = documents + sum(occurrences for _, occurrences, _ in by_opening)
-    distinct = (documents > 0) + sum(words for _, _, words in by_opening)
-
-    network = Network.initial(masses, settings.width, settings.classes, settings.seed)
-    network = _train(network, _shards(texts, lexicon, -(-total // settings.shard_tokens)), settings)
-    return LanguageModel(network, lexicon, counts, masses, documents, total, distinct)
+    lexicon = count_words(docs, settings, text_col)
+    texts = docs.select(F.lit(0).alias("doc_id"), column(text_col).alias("text"))
+    return train_on_spelled(spell_documents(texts, lexicon), lexicon, settings)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,42 +118,113 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     model with add-one smoothing and one unknown word. ``n_known`` counts the tokens seen in training. A null text is
     an empty one. Each row is scored alone, even if its id is null or repeated. Other columns are ignored.
     """
-    network, lexicon, documents = model.network, model.lexicon, model.documents
-    log_masses, log_counts = np.log10(model.token_masses), np.log10(np.append(lexicon.counts, 0) + 1)
+    spelled = spell_documents(docs, model.lexicon, id_col, text_col)
+    return score_spelled(spelled, model).withColumnRenamed("doc_id", id_col)
+
+
+def count_words(docs: DataFrame, settings: Settings = Settings(), text_col: str = "text") -> Lexicon:
+    """Rank all words from common to rare. Those of about the same count go by their spelling, so a class is alike."""
+    prepare_workers(docs.sparkSession)
+    texts = docs.select(column(text_col).cast("string").alias("text"))
+    counted, state = texts.mapInArrow(_count_words, "word binary, count long"), LoopState()
+    counts = state.advance(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    order = [-F.floor(2 * F.log2("count")), F.substring("word", 1, _ORDERING_BYTES), F.xxhash64("word")]
+    ranked = OrderedScan.fit(counts, [], order).apply(counts, rank=row_number())
+    table = state.advance(ranked.withColumn("rank", F.col("rank") - 1))
+    words, *totals = table.selectExpr("count(*)", "coalesce(sum(count), 0)", "count_if(count = 1)").first()
+    listed = table.where(f"rank < {settings.listed_words} AND count > 1 AND length(word) <= {_MAX_LISTED_WORD_BYTES}")
+    code = WordCode(words, settings.own_tokens, settings.radix)
+    if not settings.own_tokens or settings.radix < 2 or code.first_digit + code.radix > _GAP:
+        raise ValueError("The network needs a word of one token, two digits, and fewer than 65,536 tokens in all")
+    return Lexicon(table, listed.toArrow().combine_chunks(), code, texts.count(), *totals)
+
+
+def spell_documents(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row in the network's tokens, stored, so that a corpus can be both learned and scored from them.
+
+    The listed words are spelled in place. The ranks of the others are joined, and stand in ``late_ranks``.
+    """
+    code, words_listed = lexicon.code, lexicon.listed["word"].combine_chunks().cast(pa.binary())
+    ranks = np.append(lexicon.listed["rank"].to_numpy(), 0).astype(np.int32)
+    log_counts = np.log10(np.append(lexicon.listed["count"].to_numpy(), 0) + 1)
 
-    def score(texts: pa.Array) -> tuple:
+    def spell(texts: pa.Array) -> tuple:
         words, bounds = _words(texts)
-        places, tokens = lexicon.tokenize(words, bounds)
-        token_bounds = bounds + np.arange(len(bounds))
-        token_score = network.log_likelihoods(tokens, token_bounds) / np.log(10)
-        listed = sums_between(places >= 0, bounds, np.int64)
+        places = pc.index_in(words, words_listed).fill_null(-1).to_numpy()
+        tokens, starts = code.spell(ranks[places])
+        unlisted = np.flatnonzero(places < 0)
+        tokens[starts[unlisted]] = _GAP
         return (
-            np.diff(token_bounds),
-            listed + (documents > 0),
-            sums_between(log_counts[places], bounds) + np.log10(documents + 1),
-            token_score - sums_between(log_masses[tokens], token_bounds),
-            list_array(bounds - bounds_of(listed), words.filter(places < 0)),
+            np.diff(bounds),
+            sums_between(log_counts[places], bounds),
+            _packed(np.insert(tokens, starts[bounds[1:]], END), starts[bounds] + np.arange(len(bounds))),
+            list_array(np.searchsorted(unlisted, bounds), words.take(unlisted)),
         )
 
-    schema = "n_tokens long, n_known long, log_counts double, log_rates double, unlisted array<binary>"
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text"))
-    # Texts of similar length share a batch, so that few steps are spent on the longest of a batch alone.
-    texts = texts.sortWithinPartitions(F.desc(F.octet_length("text")))
-    rows = with_fields(texts, score, schema, F.col("text"), chunk_size=_CHUNK_BYTES).drop("text")
+    schema, state = "n_words long, log_counts double, tokens binary, unlisted array<binary>", LoopState()
+    rows = with_fields(texts, spell, schema, F.col("text"), chunk_size=_CHUNK_BYTES // 4).drop("text")
     # The numbers are stable, because they are written once and then only read.
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-    unlisted = lookup(rows.select("row", F.explode("unlisted").alias("word")), model.word_counts, ["word"], "inner")
-    rest = unlisted.groupBy("row").agg(F.count("*").alias("more_known"), F.expr("sum(log10(count + 1)) AS more_counts"))
-    all_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0.0))
-    log_total = float(np.log10(model.total_tokens + model.distinct_tokens + 1))
-    return rows.join(rest, "row", "left").select(
-        F.col("doc_id").alias(id_col),
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (all_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (all_counts + F.col("log_rates")).alias("score"),
-        F.pow(10, -(all_counts + F.col("log_rates")) / F.col("n_tokens")).alias("perplexity"),
+    rows = state.advance(rows.withColumn("row", F.monotonically_increasing_id()))
+
+    unlisted = lookup(rows.select("row", F.posexplode("unlisted").alias("place", "word")), lexicon.table, ["word"])
+    rank = F.coalesce("rank", -1 - F.pmod(F.xxhash64("word"), F.lit(code.radix)))
+    late = unlisted.repartition("row").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("place", rank.alias("rank"))))["rank"].alias("late_ranks"),
+        F.count_if(F.isnull("rank")).alias("n_unknown"),
+        F.expr("sum(log10(count + 1)) AS late_counts"),
+    )
+    totals = ["coalesce(n_unknown, 0) AS n_unknown", "log_counts + coalesce(late_counts, 0) AS log_counts"]
+    whole = rows.join(late, "row", "left").selectExpr("doc_id", "n_words", *totals, "tokens", "late_ranks")
+    return state.advance(whole)
+
+
+def train_on_spelled(spelled: DataFrame, lexicon: Lexicon, settings: Settings = Settings()) -> LanguageModel:
+    """The last step of ``fit_language_model``, on rows of ``spell_documents``."""
+    code, first_singleton = lexicon.code, lexicon.code.words - lexicon.singletons
+
+    def as_learned(ranks: np.ndarray) -> np.ndarray:
+        """Every other word seen only once is passed off as unknown, which teaches where new words turn up."""
+        return np.where((ranks >= first_singleton) & (mix(ranks) & 1 == 1), -1 - ranks % code.radix, ranks)
+
+    def add_tokens(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        tokens, bounds = code.spell(as_learned(batch["rank"].to_numpy()))
+        total += np.bincount(tokens, np.repeat(batch["count"].to_numpy(), np.diff(bounds)), len(total))
+
+    def complete(tokens: pa.Array, late_ranks: pa.Array) -> tuple:
+        return (_packed(*_completed(tokens, as_learned(late_ranks.flatten().to_numpy()), code)),)
+
+    masses = 1 + sum_vectors(lexicon.table.select("rank", "count"), add_tokens, code.first_digit + code.radix)
+    masses[END] += lexicon.documents
+    network = Network.initial(masses, settings.width, settings.classes, settings.seed, [code.first_digit])
+    streams = with_fields(spelled, complete, "tokens binary", F.col("tokens"), F.col("late_ranks")).select("tokens")
+    shards = _shards(streams, math.ceil(masses.sum() / settings.shard_tokens))
+    return LanguageModel(_train(network, shards, settings), lexicon)
+
+
+def score_spelled(spelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """The last step of ``score_documents``, on rows of ``spell_documents``.
+
+    The words never seen are taken to be as many as those seen once, and share the spellings of unknown words evenly.
+    """
+    network, lexicon, code = model.network, model.lexicon, model.lexicon.code
+
+    def score(tokens: pa.Array, late_ranks: pa.Array) -> tuple:
+        return (network.log_likelihoods(*_completed(tokens, late_ranks.flatten().to_numpy(), code)) / np.log(10),)
+
+    # Texts of similar length share a batch, so that few steps are spent on the longest of a batch alone.
+    rows, inputs = spelled.sortWithinPartitions(F.desc("n_words")), (F.col("tokens"), F.col("late_ranks"))
+    rows = with_fields(rows, score, "token_score double", *inputs, chunk_size=_CHUNK_BYTES)
+    n_tokens = F.col("n_words") + 1
+    log_total = math.log10(lexicon.total_tokens + lexicon.distinct_tokens + 1)
+    whole_score = F.col("token_score") - F.col("n_unknown") * math.log10(max(lexicon.singletons / code.radix, 1))
+    return rows.select(
+        "doc_id",
+        n_tokens.alias("n_tokens"),
+        (F.col("n_words") - F.col("n_unknown") + int(lexicon.documents > 0)).alias("n_known"),
+        (F.col("log_counts") + math.log10(lexicon.documents + 1) - n_tokens * log_total).alias("base_score"),
+        whole_score.alias("score"),
+        F.pow(10, -whole_score / n_tokens).alias("perplexity"),
     )
 
 
@@ -190,35 +243,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
-def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
-    """The commonest words. A histogram gives the least count at which they all fit, so no word has to be ranked."""
-    short = counts.where(F.length("word") <= _MAX_LISTED_WORD_BYTES)
-    levels = short.groupBy("count").agg(F.count("*").alias("words"))
-    levels = levels.orderBy(F.desc("count")).limit(settings.listed_words).toArrow()
-    fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= settings.listed_words]
-    listed = short.where(F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
-    words = listed["word"].combine_chunks().cast(pa.binary())
-    return Lexicon(words, listed["count"].to_numpy(), min(settings.own_tokens, len(listed)), settings.shared_tokens)
-
-
-def _shared_token(count: int) -> Column:
-    """Which shared token ``word`` stands for, as ``Lexicon.shared_token`` reckons it."""
-    return F.conv(F.hex(F.substring("word", 1, 2)), 16, 10).cast("int") % count
+def _packed(tokens: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(tokens, bounds[1:-1])]
 
 
-def _shards(texts: DataFrame, lexicon: Lexicon, count: int) -> DataFrame:
-    """The distinct documents as ``tokens`` of two bytes, dealt into ``count`` shards and stored by ``wave``."""
-    owners = replace(lexicon, words=pa.concat_arrays([lexicon.words[: lexicon.own_tokens]]), counts=np.empty(0))
+def _completed(packed: pa.Array, late_ranks: np.ndarray, code: WordCode) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of some documents with their gaps filled, and each document's bounds."""
+    tokens = np.frombuffer(b"".join(packed.to_pylist()), np.uint16)
+    late, late_bounds = code.spell(late_ranks)
+    tokens = np.insert(tokens, np.repeat(np.flatnonzero(tokens == _GAP), np.diff(late_bounds) - 1), _GAP)
+    tokens[tokens == _GAP] = late
+    return tokens, np.append(0, np.flatnonzero(tokens == END) + 1)
 
-    def encode(values: pa.Array) -> tuple:
-        words, bounds = _words(values)
-        _, tokens = owners.tokenize(words, bounds)
-        return ([part.tobytes() for part in np.split(tokens, (bounds + np.arange(len(bounds)))[1:-1])],)
 
-    encoded = with_fields(texts, encode, "tokens binary", F.col("text"), chunk_size=_CHUNK_BYTES).select("tokens")
-    dealt = encoded.distinct().withColumn("draw", F.xxhash64("tokens"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(max(count, 1))))
+def _shards(streams: DataFrame, count: int) -> DataFrame:
+    """The distinct documents, dealt into ``count`` shards and stored by ``wave``."""
+    dealt = streams.distinct().withColumn("draw", F.xxhash64("tokens"))
+    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(count)))
     wave = F.ceil(F.log(float(_WAVE_GROWTH + 1), F.col("shard") + 1)).cast("int")
     return materialize(dealt.withColumn("wave", wave), partition_by="wave")
 

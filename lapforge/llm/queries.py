@@ -15,7 +15,7 @@ from lapforge.llm.decontamination import find_contamination
 from lapforge.llm.embeddings import near_duplicate_vectors
 from lapforge.llm.labels import agreed_labels, labelled_texts
 from lapforge.llm.language import fit_language_code, identify_language
-from lapforge.llm.language_model import fit_language_model, score_documents
+from lapforge.llm.language_model import count_words, score_spelled, spell_documents, train_on_spelled
 from lapforge.llm.licenses import find_licenses
 from lapforge.llm.minhash import near_duplicates
 from lapforge.llm.pieces import Vocabulary, decode, encode
@@ -115,13 +115,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a recurrent and a unigram model, learned from six sevenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(7, 2)
-    model = fit_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    lexicon = count_words(docs.where(~held_out))
+    spelled = spell_documents(docs, lexicon)
+    return score_spelled(spelled, train_on_spelled(spelled.where(~held_out), lexicon)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.total_tokens).cast("long").alias("train_tokens"),
+        F.lit(lexicon.total_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

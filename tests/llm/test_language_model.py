@@ -3,19 +3,23 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapforge.llm.gru import END, Network
-from lapforge.llm.language_model import LanguageModel, Settings, fit_language_model, score_documents
+from lapforge.llm.language_model import LanguageModel, Settings, count_words, fit_language_model, score_documents
 from lapforge.llm.numerics import sigmoid, softmax
 from lapforge.llm.texts import bounds_of
+from lapforge.llm.word_code import WordCode
 from tests.llm.support import ODD_TEXTS, by_id, documents, spaced_words, with_clashes
 from tests.support import assert_rows, frame
 
-# So small that some words have their own token, some are only listed, and the rest must be joined.
-SMALL = Settings(own_tokens=12, shared_tokens=7, classes=4, listed_words=20, shard_tokens=1500, lanes=2, rate=0.02)
+# So small that words have from one to four tokens, and that most of them must be joined.
+SMALL = Settings(own_tokens=12, radix=3, classes=4, listed_words=20, shard_tokens=1500, lanes=2, rate=0.02)
 CYCLE = "one two three four five six seven eight nine ten".split()
 
 
@@ -32,9 +36,9 @@ def model(spark) -> LanguageModel:
     return fit_language_model(documents(spark, TRAINING), SMALL)
 
 
-@pytest.fixture
-def network() -> Network:
-    layout = Network(np.array([0, 1, 4, 9]), 3)
+@pytest.fixture(params=[[], [4]])
+def network(request) -> Network:
+    layout = Network(np.array([0, 1, 4, 6, 9]), 3, section_starts=request.param)
     return layout.with_parameters(np.random.default_rng(1).normal(size=len(layout.parameters)))
 
 
@@ -47,7 +51,9 @@ def step_by_step(network: Network, tokens: list[int]) -> float:
         state = hold * state + (1 - hold) * np.tanh(inputs[2] + reset * recalled[2])
         group = np.searchsorted(network.class_bounds, token, "right") - 1
         low, high = network.class_bounds[group : group + 2]
-        total += np.log(softmax(network.to_class @ np.append(state, 1))[group])
+        sections = np.searchsorted(network.section_starts, network.class_bounds[:-1], "right")
+        rivals = np.where(sections == sections[group], network.to_class @ np.append(state, 1), -np.inf)
+        total += np.log(softmax(rivals)[group])
         total += np.log(softmax(network.to_token[low:high] @ np.append(state, 1))[token - low])
     return total
 
@@ -81,23 +87,19 @@ def test_the_gradient_equals_finite_differences(network):
 def test_counts_and_both_scores_equal_a_plain_loop(spark, model):
     counts = Counter(word for text in TRAINING for word in spaced_words(text))
     total, distinct = counts.total() + len(TRAINING), len(counts) + 1
-    assert (model.total_tokens, model.distinct_tokens) == (total, distinct)
-    own = sorted(counts, key=lambda word: (-counts[word], word.encode()))[: SMALL.own_tokens]
+    assert (model.lexicon.total_tokens, model.lexicon.distinct_tokens) == (total, distinct)
+    ranked = sorted(counts, key=lambda word: (-math.floor(2 * math.log2(counts[word])), word.encode()))
+    unseen = spark.sql("SELECT word, -1 - pmod(xxhash64(binary(word)), 3) FROM VALUES 'never', 'seen' AS new(word)")
+    ranks = {word: rank for rank, word in enumerate(ranked)} | dict(unseen.collect())
+    singletons = list(counts.values()).count(1)
 
-    def token_of(word: str) -> int:
-        return 1 + (own.index(word) if word in own else len(own) + int.from_bytes(word.encode()[:2]) % 7)
-
-    masses = Counter(range(1 + len(own), 8 + len(own)))
-    for word, count in counts.items():
-        masses[token_of(word)] += count + 1
-
-    texts = [*TRAINING[-14:], "never SEEN one rare1 rare2 rare39", "two three " * 1500]
+    texts = [*TRAINING[-14:], "never SEEN one rare1 rare2 rare39", "two three rare7 " * 20_000]
     rows = by_id(score_documents(with_clashes(documents(spark, texts), "row score word"), model))
     for number, words in enumerate(map(spaced_words, texts)):
         seen = [*(counts[word] for word in words), len(TRAINING)]
         base = sum(math.log10((count + 1) / (total + distinct + 1)) for count in seen)
-        shares = sum(math.log10((counts[word] + 1) / masses[token_of(word)]) for word in words)
-        score = shares + step_by_step(model.network, [*map(token_of, words), END]) / math.log(10)
+        tokens, _ = model.lexicon.code.spell(np.array([ranks[word] for word in words], int))
+        score = step_by_step(model.network, [*tokens, END]) / math.log(10) - seen.count(0) * math.log10(singletons / 3)
         assert rows[number][1:4] == (len(seen), sum(map(bool, seen)), pytest.approx(base, rel=1e-12))
         assert rows[number].score == pytest.approx(score, rel=1e-4)
 
@@ -109,8 +111,31 @@ def test_word_order_matters_and_unseen_texts_beat_the_unigram_model(spark, model
     assert 0 > rows[0].score > rows[0].base_score / 2 > rows[1].score
 
 
-def test_the_model_does_not_depend_on_the_partitioning(spark, model):
-    again = fit_language_model(documents(spark, TRAINING[::-1]).repartition(5), SMALL)
+@pytest.mark.parametrize("words", [0, 1, 5, 6, 14, 15, 700])
+def test_no_spelling_equals_or_begins_another(words):
+    code = WordCode(words, own_tokens=5, radix=3)
+    tokens, bounds = code.spell(np.arange(-3, words))
+    spellings = sorted(tuple(tokens[start:end]) for start, end in pairwise(bounds))
+    assert not any(later[: len(earlier)] == earlier for earlier, later in pairwise(spellings))
+    assert {first for first, *_ in spellings} == set(range(END + 1, code.first_digit))
+    assert {digit - code.first_digit for _, *digits in spellings for digit in digits} == {0, 1, 2}
+
+
+def test_swapping_two_rare_words_with_the_same_opening_changes_the_score(spark, model):
+    rows = by_id(score_documents(documents(spark, ["one rare31 five rare32", "one rare32 five rare31"]), model))
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[0].score != pytest.approx(rows[1].score)
+
+
+def test_more_tied_words_than_can_be_listed_all_get_a_rank_of_their_own(spark):
+    texts = spark.range(300_000).groupBy(F.expr("id % 50")).agg(F.expr("array_join(collect_list(id), ' ') AS text"))
+    lexicon = count_words(texts.union(texts))
+    assert len(lexicon.listed) == Settings().listed_words
+    assert_rows(lexicon.table.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")), [(300_000, 0, 299_999)])
+
+
+def test_the_model_depends_neither_on_the_partitioning_nor_on_which_words_are_listed(spark, model):
+    again = fit_language_model(documents(spark, TRAINING[::-1]).repartition(5), replace(SMALL, listed_words=3))
     assert again.network.parameters == pytest.approx(model.network.parameters, abs=1e-5)
 
 
