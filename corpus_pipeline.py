@@ -24,8 +24,8 @@ from lapforge.sources.tables import write_parquet
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop those whose language cannot be told.
 
-    That takes null texts, texts without letters and ambiguous ones; if no document names a language, it takes all.
-    A missing ``lang`` is filled in.
+    Null texts, texts without letters and ambiguous ones go, and a missing ``lang`` is filled in. If no document names
+    a language there is nothing to learn, and every text with a letter stays.
     """
     return keep_identified(docs, fit_language_code(docs))
 
