@@ -11,6 +11,8 @@ No bucket is paired up, capped or gathered in one task:
    over as many tasks as its size asks for.
 3. A bucket whose members then lie in several components may hide more links. Typically they only share a passage.
    An exact filter on their rarest shingles leaves the few pairs across components that can still be similar.
+4. Before a document is paired with many members of one component, it is held against the wording of that whole
+   component. So two large groups that only just miss the threshold are told apart in linear work too.
 
 So the components are those that verifying every pair in every bucket would give.
 """
@@ -33,8 +35,10 @@ from lapforge.runtime import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 PAIRS_PER_SALT = 1024
+CROWD = 16
 
 _SHINGLES_PER_BLOCK = 1024
+_VISIT = ["doc_id", "size", "other_component"]
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ def near_duplicates(
 
     ``kept`` marks the first document of each component. A null text, or one without words, has an empty set and is
     linked with nothing. A row without an id is kept, with a null component. Rows that share an id are one document,
-    which any of their texts can link. Other columns are ignored.
+    which any of their texts can link. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text"))
     sketches = materialize(_sketches(texts, method))
@@ -229,14 +233,34 @@ def _possible_links(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
         "shingle", "component_id AS other_component", "doc_id AS other", "size AS other_size", "remaining AS other_left"
     )
 
-    homes = as_smaller.groupBy("shingle", "other_component").agg(F.min("other_size").alias("least_size"))
+    home = ["shingle", "other_component"]
+    homes = as_smaller.groupBy(*home).agg(F.min("other_size").alias("least_size"), F.count("*").alias("hosts"))
     visits = as_larger.join(homes, "shingle").where("component_id != other_component AND least_size <= size")
-    visits = visits.where(method.is_enough(remaining, size, F.col("least_size")))
-    pairs = visits.join(as_smaller, ["shingle", "other_component"]).where("(other_size, other) < (size, doc_id)")
+    visits = materialize(visits.where(method.is_enough(remaining, size, F.col("least_size"))))
+    if not visits.where(F.col("hosts") > CROWD).isEmpty():
+        visits = materialize(visits.join(_futile_visits(visits, postings, method), _VISIT, "left_anti"))
+
+    # The hosts of a crowded home are dealt into shares, and each visitor goes to every share.
+    salts = F.ceil(F.col("hosts") / PAIRS_PER_SALT)
+    shares = join_side(visits.select(*home, salts.alias("salts")).distinct())
+    hosts = as_smaller.join(shares, home).withColumn("salt", F.pmod(F.xxhash64("other"), "salts"))
+    pairs = visits.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).join(hosts, [*home, "salt"])
+    pairs = pairs.where("(other_size, other) < (size, doc_id)")
     pairs = pairs.where(method.is_enough(F.least("remaining", "other_left"), size, F.col("other_size")))
     return pairs.selectExpr("least(doc_id, other) AS a", "greatest(doc_id, other) AS b").distinct()
 
 
+def _futile_visits(visits: DataFrame, postings: DataFrame, method: CirculantMinHash) -> DataFrame:
+    """The visits to a ``CROWD`` in which too few of the visitor's shingles occur anywhere for a member to link."""
+    crowded = visits.groupBy(*_VISIT).agg(F.min("least_size").alias("least_size"), F.max("hosts").alias("hosts"))
+    crowded = join_side(crowded.where(F.col("hosts") > CROWD).drop("hosts"))
+    wording = postings.selectExpr("component_id AS other_component", "shingle")
+    wording = wording.join(join_side(crowded.select("other_component").distinct()), "other_component").distinct()
+    found = lookup(postings.join(crowded, ["doc_id", "size"]), wording, ["other_component", "shingle"], "left_semi")
+    overlaps = found.groupBy(*_VISIT, "least_size").agg(F.count("*").alias("shared"))
+    return overlaps.where(~method.is_enough(F.col("shared"), F.col("size"), F.col("least_size"))).select(*_VISIT)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ascending = np.sort(values)
     is_new = np.ones(len(ascending), bool)

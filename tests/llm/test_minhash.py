@@ -57,6 +57,7 @@ def test_components_equal_those_of_every_pair(spark, texts):
 def test_crowded_buckets_lose_no_link_and_nothing_needs_a_broadcast(spark, texts, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr(minhash, "PAIRS_PER_SALT", 4)
+    monkeypatch.setattr(minhash, "CROWD", 0)
     short = [text for text in texts if len(spaced_words(text)) in range(20, 200)]
     # In a universe of two values, every one of these texts falls into the same bucket.
     one_bucket = CirculantMinHash(bands=1, rows_per_band=1, universe_bits=1)
@@ -79,6 +80,19 @@ def test_the_work_on_near_copies_and_on_a_common_passage_is_linear(spark, monkey
     assert sum(verified) < 10 * len(made)
 
 
+@pytest.mark.parametrize("has_bridge", [False, True])
+def test_large_groups_just_under_the_threshold_are_not_paired_and_a_bridge_is_found(spark, monkeypatch, has_bridge):
+    rng, verified, verify = random.Random(4), [], minhash._verify
+    (first, second), endings = (random_words(rng, 250) for _ in range(2)), [random_words(rng, 50) for _ in range(2)]
+    groups = [body + ending for body, size in ((first, 150), (second, 300)) for ending in endings for _ in range(size)]
+    # Each of these two is linked with one group, and with the other of the two.
+    groups += [first + ending[:40] + second[:40] for ending in endings] * has_bridge
+    made = [" ".join(words + random_words(rng, 1)) for words in groups]
+    monkeypatch.setattr(minhash, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    assert near_duplicates(documents(spark, made)).where("kept").count() == 4 - has_bridge
+    assert sum(verified) < 10 * len(made)
+
+
 def test_the_pairs_of_a_hot_leader_are_dealt_into_bounded_shares_and_none_is_lost(spark):
     count = 5 * minhash.PAIRS_PER_SALT
     shingles = spark.range(count + 3).selectExpr("id AS doc_id", "array(id) AS set")
