@@ -2,9 +2,10 @@
 
 Comparing vectors only within their own cell (Abbas et al., 2023) misses pairs that a border runs between. But if two
 unit vectors are at most ``d`` apart, one of them is within ``d / 2`` of that border. So a vector also visits, as a
-guest, each cell whose border is that near, and no link is lost. The centroids then decide only how much work there
-is, never the result. A crowded cell is dealt into blocks, and a task multiplies one block by one other. It returns
-each vector's number of links and a spanning forest, never the pairs.
+guest, the cells whose borders are that near. In many dimensions most borders are, so by default it visits only the
+few nearest, which finds nearly all links with a fixed number of copies. With all of them no link is lost, and the
+centroids decide only how much work there is. A crowded cell is dealt into blocks, and a task multiplies one block by
+one other, tile by tile. It returns each vector's number of links and a spanning forest, never the pairs.
 
 The vectors within half the linking angle of their centroid are the cell's core. By the triangle inequality any two of
 them are linked, so they are counted and not multiplied with each other. No two centroids are near duplicates, so a
@@ -12,7 +13,9 @@ crowd of close copies becomes the core of a single cell, and costs work in propo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,9 @@ from lapforge.operators.joins import lookup
 from lapforge.runtime import materialize
 
 MIN_COSINE = 0.98
-BLOCK_ROWS = 2048
+PROBES = 3
+BLOCK_VALUES = 2_000_000
+TILE_ROWS = 1024
 MAX_CENTROID_VALUES = 4_000_000
 SAMPLE_ROWS_PER_CELL = 64
 KMEANS_STEPS = 4
@@ -39,17 +44,20 @@ _ROUNDING = 1e-6
 
 @dataclass(frozen=True)
 class Cells:
-    """How the vectors are divided. These settings change the cost, not the result.
+    """How the vectors are divided.
 
     There are up to ``count`` cells; by default the square root of the largest group's size. K-means takes ``steps``
     over a sample of about ``sample_rows_per_cell`` vectors per cell, and the centroids hold at most
-    ``MAX_CENTROID_VALUES`` numbers. A task multiplies two blocks of about ``block_rows`` vectors.
+    ``MAX_CENTROID_VALUES`` numbers. A task multiplies two blocks of about ``block_rows`` vectors; by default as many as
+    have ``BLOCK_VALUES`` numbers. A vector visits up to ``probes`` other cells. With ``None`` the result is exact, and
+    the other settings change only its cost.
     """
 
     count: int | None = None
     steps: int = KMEANS_STEPS
     sample_rows_per_cell: int = SAMPLE_ROWS_PER_CELL
-    block_rows: int = BLOCK_ROWS
+    block_rows: int | None = None
+    probes: int | None = PROBES
 
 
 def near_duplicate_vectors(
@@ -67,7 +75,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id, group or vector is null, or if the vector is empty, zero, or holds a null or
     non-finite number; without an id it is kept, with a null component. Vectors of different lengths are never
-    linked. A repeated row is another vector, and rows that share an id share a component. Other columns are ignored.
+    linked. A repeated row is another vector, and rows that share an id share a component. Other columns are ignored,
+    and an empty table gives no rows.
     """
     rows = _rows(vectors, id_col, vector_col, group_col)
     points = materialize(
@@ -75,7 +84,7 @@ def near_duplicate_vectors(
         .groupBy(*_DIGEST, "group")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
-    placed = materialize(_with_cells(points, fit_centroids(points, cells, min_cosine), min_cosine))
+    placed = materialize(_with_cells(points, fit_centroids(points, cells, min_cosine), min_cosine, cells.probes))
     found = materialize(_compare(_block_pairs(placed, cells.block_rows), min_cosine).unionByName(_core_links(placed)))
 
     totals = found.groupBy(*_DIGEST).agg(F.sum("links").alias("links"))
@@ -142,7 +151,7 @@ def _rows(vectors: DataFrame, id_col: str, vector_col: str, group_col: str | Non
     return rows.withColumns({name: F.when(is_usable, F.xxhash64(F.lit(name), "group", "vector")) for name in _DIGEST})
 
 
-def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) -> DataFrame:
+def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float, probes: int | None) -> DataFrame:
     """Add each vector's ``home`` cell, whether it is ``in_core`` there, and the cells it ``visits``.
 
     A vector of another length than the centroids has cell 0 alone, outside the core.
@@ -156,6 +165,8 @@ def _with_cells(points: DataFrame, centroids: np.ndarray, min_cosine: float) ->
         nearest = nearness.argmax(axis=1)
         behind = nearness.max(axis=1, keepdims=True) - nearness
         behind[np.arange(len(rows)), nearest] = np.inf
+        if probes is not None and probes < len(centroids):
+            np.put_along_axis(behind, behind.argpartition(probes, axis=1)[:, probes:], np.inf, axis=1)
         # The distance to a border is ``behind`` over the distance of the two centroids, which is at most 2.
         row, cell = np.nonzero(behind <= 2 * reach + _ROUNDING)
         homes, which = np.unique(nearest[row], return_inverse=True)
@@ -177,7 +188,7 @@ def _core_links(placed: DataFrame) -> DataFrame:
     return lookup(members, cores, ["group", "home"]).selectExpr(*_DIGEST, "first", "root", "size - copies AS links")
 
 
-def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
+def _block_pairs(placed: DataFrame, block_rows: int | None) -> DataFrame:
     """Send every vector to the tasks that need it. A task is a cell, its ``host_block`` and its ``other_block``.
 
     The cell's core fills its first blocks, the rest of its own vectors the following ones, and its guests the last.
@@ -187,6 +198,7 @@ def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
     members = members.withColumns({"width": F.size("vector"), "is_home": F.col("cell") == F.col("home")})
     # Should two cells collide in this hash, they are merely dealt into more blocks than they need.
     members = members.withColumn("cell_hash", F.xxhash64("group", "width", "cell"))
+    block_rows = block_rows or F.ceil(BLOCK_VALUES / F.max("width"))
     blocks = members.groupBy("cell_hash").agg(
         F.ceil(F.count_if(F.col("is_home") & F.col("in_core")) / block_rows).alias("core_blocks"),
         F.ceil(F.count_if(F.col("is_home") & ~F.col("in_core")) / block_rows).alias("rim_blocks"),
@@ -213,42 +225,54 @@ def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
     """For each task and linked vector, the rows it ``links`` with there, and the least id it reaches, ``root``."""
 
     def compare(table: pa.Table) -> pa.Table:
-        block, first, copies, home = (table[name].to_numpy() for name in ("block", "first", "copies", "home"))
-        cell, host_block, other_block = (table[name][0].as_py() for name in ("cell", "host_block", "other_block"))
-        hosts, others = np.flatnonzero(block == host_block), np.flatnonzero(block == other_block)
-        units = _unit_vectors(table["vector"].combine_chunks())
+        first, copies = table["first"].to_numpy(), table["copies"].to_numpy()
+        links, parent = np.zeros(len(table)), np.arange(len(table))
+        for left, right in _linked_pairs(table, min_cosine):
+            links += np.bincount(left, copies[right], len(table)) + np.bincount(right, copies[left], len(table))
+            parent = _joined(parent, left, right)
+        roots = first.copy()
+        np.minimum.at(roots, parent, first)
+        found = table.select([*_DIGEST, "first"]).append_column("root", [roots[parent]])
+        return found.append_column("links", [links.astype(np.int64)]).filter(links > 0)
+
+    tasks = members.groupBy("group", "width", "cell", "host_block", "other_block")
+    return tasks.applyInArrow(compare, "digest_a long, digest_b long, first long, root long, links long")
+
+
+def _linked_pairs(table: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each link that a task has to count, one tile at a time."""
+    cell, host_block, other_block = (table[name][0].as_py() for name in ("cell", "host_block", "other_block"))
+    block, home, visits = table["block"].to_numpy(), table["home"].to_numpy(), table["visits"].combine_chunks()
+    units = _unit_vectors(table["vector"].combine_chunks())
+
+    def tiles(number: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(block == number)
+        return [rows[start : start + TILE_ROWS] for start in range(0, len(rows), TILE_ROWS)]
+
+    for hosts, others in product(tiles(host_block), tiles(other_block)):
+        if host_block == other_block and hosts[0] > others[0]:
+            continue
         linked = units[hosts] @ units[others].T >= min_cosine
-        if host_block == other_block:
+        if hosts[0] == others[0]:
             linked = np.triu(linked, 1)
         # Two vectors that visit each other's cells meet twice. The meeting in the lower cell counts.
-        visits = table["visits"].combine_chunks().take(hosts)
-        visitor, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+        own_visits = visits.take(hosts)
+        visitor, visited = pc.list_parent_indices(own_visits).to_numpy(), own_visits.flatten().to_numpy()
         for lower in np.unique(home[others][linked.any(axis=0) & (home[others] < cell)]):
             linked[np.ix_(visitor[visited == lower], home[others] == lower)] = False
+        if linked.any():
+            left, right = np.nonzero(linked)
+            yield hosts[left], others[right]
 
-        left, right = np.nonzero(linked)
-        left, right = hosts[left], others[right]
-        links = np.bincount(left, copies[right], len(table)) + np.bincount(right, copies[left], len(table))
-        roots = _least_reachable(first, left, right)
-        found = table.select([*_DIGEST, "first"]).append_column("root", [roots])
-        return found.append_column("links", [links.astype(np.int64)]).filter(links > 0)
-
-    tasks = members.groupBy("group", "width", "cell", "host_block", "other_block")
-    return tasks.applyInArrow(compare, "digest_a long, digest_b long, first long, root long, links long")
 
-
-def _least_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least of the ``ids`` in each node's component of a small graph, by hooking roots and pointer jumping."""
-    parent = np.arange(len(ids))
-    while len(left):
+def _joined(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's root once some edges are added to a flat forest, by hooking roots and pointer jumping."""
+    while (apart := parent[left] != parent[right]).any():
+        left, right = parent[left[apart]], parent[right[apart]]
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    least = ids.copy()
-    np.minimum.at(least, parent, ids)
-    return least[parent]
+    return parent
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:

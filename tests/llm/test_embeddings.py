@@ -19,7 +19,7 @@ def by_brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return [(row, int(links), component[row], component[row] == row) for row, links in enumerate(linked.sum(axis=1))]
 
 
-@pytest.mark.parametrize("cells", [Cells(), Cells(count=3, steps=1, block_rows=40)])
+@pytest.mark.parametrize("cells", [Cells(probes=None), Cells(count=3, steps=1, block_rows=40)])
 def test_no_link_is_lost_or_doubled_at_the_borders_of_cells_and_blocks(spark, cells):
     rng = np.random.default_rng(1)
     # In four dimensions many links cross a border. A third of the vectors crowd around one, and some repeat.
@@ -48,6 +48,26 @@ def test_a_crowd_of_close_copies_is_counted_exactly_without_being_paired(spark,
     assert sum(sent) < 4 * len(vectors)
 
 
+@pytest.mark.parametrize("width", [64, 768])
+def test_a_few_probes_find_nearly_all_links_at_the_very_threshold(spark, monkeypatch, width):
+    rng, sent, compare = np.random.default_rng(4), [], embeddings._compare
+    ones, steps = np.linalg.qr(rng.normal(size=(1200, width, 2))).Q.transpose(2, 0, 1)
+    vectors = np.vstack([ones, 0.9801 * ones + (1 - 0.9801**2) ** 0.5 * steps])
+    monkeypatch.setattr(embeddings, "_compare", lambda rows, cosine: sent.append(rows.count()) or compare(rows, cosine))
+    found = near_duplicate_vectors(frame(spark, SCHEMA, [(*row, 0) for row in enumerate(vectors.tolist())]))
+    assert found.where("n_links = 1 AND component_id = vec_id % 1200").count() > 0.97 * len(vectors)
+    assert found.where("n_links > 1").isEmpty()
+    assert sum(sent) <= (1 + embeddings.PROBES) * len(vectors)
+
+
+@pytest.mark.parametrize("block_rows", [None, 1400])
+def test_a_loose_crowd_is_counted_exactly_over_many_tiles(spark, block_rows):
+    vectors = 1 + 0.26 * np.random.default_rng(5).normal(size=(2600, 16))
+    table = frame(spark, SCHEMA, [(*row, 0) for row in enumerate(vectors.tolist())])
+    found = near_duplicate_vectors(table, cells=Cells(count=1, block_rows=block_rows))
+    assert_rows(found, by_brute_force(vectors, np.zeros(len(vectors))))
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(10 + place, vector, 1) for place, vector in enumerate(unusable)]
