@@ -77,16 +77,24 @@ def find_contamination(
     window. Spans are the longest stretches of hit words, counted from 0 with the end left out.
 
     A null text has no words. Each row is judged by its own text, even if its id is null or repeated. An item without
-    an id hits words but is not listed; items that share an id are listed once. Other columns are ignored.
+    an id hits words but is not listed; items that share an id are listed once. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = _texts(docs, id_col, text_col)
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    found = (
-        _occurrences(texts, benchmark, window_words, gram_words)
+    winnowing = Winnowing(min(gram_words, window_words), window_words)
+    entries = _index(benchmark, winnowing)
+    windows = _distinct_windows(entries)
+    owners = entries.join(windows, "window").select("item_set", "item_id").distinct()
+    hit = (
+        _occurrences(texts, windows, winnowing)
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(span).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.collect_set(span).alias("spans"), F.collect_set("item_set").alias("item_sets"))
         .transform(_with_merged_spans)
+        .select("doc_id", "text_hash", "spans", F.explode("item_sets").alias("item_set"))
     )
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    found = hit.join(owners, "item_set").groupBy("doc_id", "text_hash", "spans").agg(item_ids)
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     rows = texts.select("doc_id", "text_hash", n_words.alias("n_words"))
     spans = F.coalesce("spans", F.array().cast(_SPAN_TYPE))
@@ -109,7 +117,9 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``find_contamination`` finds clean."""
-    occurrences = _occurrences(_texts(docs, id_col, text_col), benchmark, window_words, gram_words)
+    winnowing = Winnowing(min(gram_words, window_words), window_words)
+    windows = _distinct_windows(_index(benchmark, winnowing))
+    occurrences = _occurrences(_texts(docs, id_col, text_col), windows, winnowing)
     hit = join_side(occurrences.select(F.xxhash64("doc_id").alias("id_hash"), "text_hash").distinct())
     same_id = F.xxhash64(docs[quoted(id_col)]) == hit["id_hash"]
     same_text = F.xxhash64(docs[quoted(text_col)].cast("string")) == hit["text_hash"]
@@ -122,10 +132,18 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(column(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """One row per place and item where a document holds a window, with its ``start`` and ``length`` in words."""
-    winnowing = Winnowing(min(gram_words, window_words), window_words)
-    index = materialize(_index(benchmark, winnowing))
+def _distinct_windows(entries: DataFrame) -> DataFrame:
+    """The index with each window once, and in place of its items a 128-bit digest of them, their ``item_set``.
+
+    A prompt that hundreds of items share is then matched once, and a document meets those items once.
+    """
+    item_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")))
+    return materialize(entries.groupBy("fingerprint", "gram", "offset", "window").agg(item_set.alias("item_set")))
+
+
+def _occurrences(texts: DataFrame, index: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """One row per place where a document holds a window, with its ``start``, ``length`` in words and ``item_set``."""
+    window_words = winnowing.window
     short_grams = sorted(index.where(F.size("window") < window_words).agg(F.collect_set("gram")).first()[0])
     hits = _sieve(_fingerprints(_with_words(texts), winnowing, short_grams), index)
 
@@ -136,7 +154,7 @@ def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int, gram
     start_in_context = F.col("before") - F.col("offset")
     extended = F.when(start_in_context >= 0, F.slice("context", start_in_context + 1, F.size("window")))
     matches = hits.join(index, "fingerprint").where(extended == F.col("window"))
-    return matches.selectExpr("doc_id", "text_hash", "item_id", "place - offset AS start", "size(window) AS length")
+    return matches.selectExpr("doc_id", "text_hash", "item_set", "place - offset AS start", "size(window) AS length")
 
 
 def _index(benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:
