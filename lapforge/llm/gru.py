@@ -15,6 +15,8 @@ END = 0
 
 _TOKENS_PER_WINDOW = 8192
 _MAX_WINDOW_STEPS = 512
+# The gates of this many lanes still fit the processor's cache.
+_MAX_LANES = 1024
 _MAX_GRADIENT_NORM = 1.0
 # The exponentials of scores up to this size can be summed in single precision as they are.
 _SAFE_SCORE = 70.0
@@ -81,8 +83,9 @@ class Network:
         """
         totals = np.zeros(len(bounds) - 1)
         inputs = np.roll(tokens, 1)
-        for first in range(0, len(totals), window):
-            lanes = np.arange(first, min(first + window, len(totals)))
+        together = min(window, _MAX_LANES)
+        for first in range(0, len(totals), together):
+            lanes = np.arange(first, min(first + together, len(totals)))
             place, end = bounds[lanes], bounds[lanes + 1]
             state = np.zeros((self.width, len(lanes)), self.parameters.dtype)
             while len(lanes):
@@ -155,7 +158,7 @@ class Network:
         An exponential costs a third of a tanh. So the gates are ``1 / (1 + exp(-x))`` and the proposal is
         ``2 / (1 + exp(-2x)) - 1``, with the factors -1 and -2 taken into the weights, and so into the ``recalls``.
         """
-        width, one = self.width, state.dtype.type(1)
+        width, one, two = self.width, state.dtype.type(1), state.dtype.type(2)
         factors = np.repeat(np.array([-1, -1, -2], state.dtype), width)[:, None]
         embedded = self._embedded(inputs)
         gates = (factors * self.from_input) @ embedded.transpose(0, 2, 1)
@@ -166,10 +169,13 @@ class Network:
             np.matmul(from_state, np.multiply(state, keep, out=before), out=recall)
             switches, proposal = gate[: 2 * width], gate[2 * width :]
             switches += recall[: 2 * width]
-            np.divide(one, np.exp(switches) + one, out=switches)
-            proposal += switches[width:] * recall[2 * width :]
-            np.subtract(2 / (np.exp(proposal) + one), one, out=proposal)
-            state = np.add(proposal, switches[:width] * (before - proposal), out=after)
+            np.divide(one, np.add(np.exp(switches, out=switches), one, out=switches), out=switches)
+            proposal += np.multiply(switches[width:], recall[2 * width :], out=after)
+            np.divide(two, np.add(np.exp(proposal, out=proposal), one, out=proposal), out=proposal)
+            proposal -= one
+            state = np.subtract(before, proposal, out=after)
+            state *= switches[:width]
+            state += proposal
         return states, (embedded, keeps, befores, gates, recalls)
 
     def _embedded(self, tokens: np.ndarray) -> np.ndarray:
@@ -182,35 +188,41 @@ class Network:
         """The log probability of each target. With a ``gradient`` to fill in, also that of the loss by each state."""
         rows = np.ones((len(states), states.shape[2], self.width + 1), states.dtype)
         rows[..., :-1] = states.transpose(0, 2, 1)
-        order = np.argsort(self._class_of.take(targets), kind="stable")
-        rows, targets = rows.reshape(len(targets), -1).take(order, axis=0), targets.take(order).astype(np.intp)
-        chances, columns = np.ones(len(targets)), np.arange(len(targets))
+        classes = self._class_of.take(targets)
+        order = np.argsort(classes, kind="stable")
+        rows, classes = rows.reshape(len(targets), -1).take(order, axis=0), classes.take(order).astype(np.intp)
+        chosen, columns = (classes, targets.take(order).astype(np.intp)), np.arange(len(targets))
         by_rows = np.zeros((len(targets), self.width), rows.dtype) if gradient else None
         # No state exceeds 1, so the weights bound the scores.
         is_safe = all(np.max(np.abs(weights) @ np.ones_like(rows[0])) < _SAFE_SCORE for weights in self._outputs)
-        for layer, choices, members, chosen in self._softmaxes(targets):
-            weights, own_rows = self._outputs[layer][choices], rows[members]
+        own_powers, all_totals = np.ones((2, 2, len(targets)), rows.dtype if is_safe else np.float64)
+        ones = np.ones(len(self.to_token), own_powers.dtype)
+        for layer, low, high, first, last in self._softmaxes(classes):
+            weights, own_rows = self._outputs[layer][low:high], rows[first:last]
             scores = weights @ own_rows.T
             if not is_safe:
                 scores = scores.astype(np.float64) - scores.max(axis=0)
-            powers, cells = np.exp(scores, out=scores), chosen * len(chosen) + columns[: len(chosen)]
-            totals = np.add.reduce(powers)
-            chances[members] *= powers.take(cells).astype(np.float64) / totals
+            powers = np.exp(scores, out=scores)
+            cells = (chosen[layer][first:last] - low) * (last - first) + columns[: last - first]
+            own_powers[layer, first:last] = powers.take(cells)
+            totals = np.matmul(ones[low:high], powers, out=all_totals[layer, first:last])
             if gradient:
                 powers.ravel()[cells] -= totals
                 powers *= 1 / totals
-                gradient._outputs[layer][choices] = powers @ own_rows
-                by_rows[members] += powers.T @ weights[:, :-1]
+                gradient._outputs[layer][low:high] += powers @ own_rows
+                by_rows[first:last] += powers.T @ weights[:, :-1]
         places = np.empty_like(order)
         places[order] = columns
-        return np.log(chances).take(places), by_rows.take(places, axis=0) if gradient else None
+        chances = (np.log(own_powers) - np.log(all_totals)).sum(axis=0)
+        return chances.take(places), by_rows.take(places, axis=0) if gradient else None
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
-        """For targets sorted by class: the layer and rows of each softmax, whom it concerns, and their choices."""
-        classes, bounds = self._class_of.take(targets).astype(np.intp), self.class_bounds.tolist()
+    def _softmaxes(self, classes: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """For targets sorted by class: each softmax's layer, its range of rows there, and its range of targets."""
+        bounds = self.class_bounds.tolist()
         edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
         for low, high in self._sections:
-            yield 0, slice(low, high), slice(edges[low], edges[high]), classes[edges[low] : edges[high]] - low
+            for first in range(edges[low], edges[high], _MAX_LANES):
+                yield 0, low, high, first, min(first + _MAX_LANES, edges[high])
         for low, high, first, last in zip(bounds, bounds[1:], edges, edges[1:]):
             if high - low > 1 and last > first:
-                yield 1, slice(low, high), slice(first, last), targets[first:last] - low
+                yield 1, low, high, first, last

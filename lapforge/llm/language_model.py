@@ -9,7 +9,7 @@ copies. The first wave is a single shard, and each wave is eight times as large
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from lapforge.llm.frames import (
     chunks,
     collect_sum,
     column,
+    join_side,
     list_array,
     prepare_workers,
     sum_vectors,
@@ -34,7 +35,7 @@ from lapforge.llm.texts import bounds_of, mix, sums_between
 from lapforge.llm.word_code import WordCode
 from lapforge.operators.joins import lookup
 from lapforge.operators.ordered import OrderedScan, row_number
-from lapforge.runtime import LoopState, materialize
+from lapforge.runtime import LoopState
 
 # The more documents advance side by side, the less a step costs each of them.
 _CHUNK_BYTES = 16 * 1024 * 1024
@@ -145,23 +146,24 @@ def spell_documents(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
     The listed words are spelled in place. The ranks of the others are joined, and stand in ``late_ranks``.
     """
     code, words_listed = lexicon.code, lexicon.listed["word"].combine_chunks().cast(pa.binary())
-    ranks = np.append(lexicon.listed["rank"].to_numpy(), 0).astype(np.int32)
+    listed_tokens, listed_bounds = code.spell(lexicon.listed["rank"].to_numpy())
+    spellings = _packed(np.append(listed_tokens, np.uint16(_GAP)), np.append(listed_bounds, len(listed_tokens) + 1))
     log_counts = np.log10(np.append(lexicon.listed["count"].to_numpy(), 0) + 1)
 
     def spell(texts: pa.Array) -> tuple:
         words, bounds = _words(texts)
-        places = pc.index_in(words, words_listed).fill_null(-1).to_numpy()
-        tokens, starts = code.spell(ranks[places])
-        unlisted = np.flatnonzero(places < 0)
-        tokens[starts[unlisted]] = _GAP
+        places = pc.index_in(words, words_listed).fill_null(len(words_listed)).to_numpy()
+        unlisted = np.flatnonzero(places == len(words_listed))
+        tokens = pc.binary_join(list_array(bounds, spellings.take(places)), b"")
         return (
             np.diff(bounds),
-            sums_between(log_counts[places], bounds),
-            _packed(np.insert(tokens, starts[bounds[1:]], END), starts[bounds] + np.arange(len(bounds))),
+            sums_between(log_counts.take(places), bounds),
+            pc.binary_join_element_wise(tokens, np.uint16(END).tobytes(), b""),
             list_array(np.searchsorted(unlisted, bounds), words.take(unlisted)),
         )
 
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("draw", F.xxhash64("text"))
     schema, state = "n_words long, log_counts double, tokens binary, unlisted array<binary>", LoopState()
     rows = with_fields(texts, spell, schema, F.col("text"), chunk_size=_CHUNK_BYTES // 4).drop("text")
     # The numbers are stable, because they are written once and then only read.
@@ -175,8 +177,8 @@ def spell_documents(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", t
         F.expr("sum(log10(count + 1)) AS late_counts"),
     )
     totals = ["coalesce(n_unknown, 0) AS n_unknown", "log_counts + coalesce(late_counts, 0) AS log_counts"]
-    whole = rows.join(late, "row", "left").selectExpr("doc_id", "n_words", *totals, "tokens", "late_ranks")
-    return state.advance(whole)
+    kept = ["doc_id", "row", "draw", "n_words", *totals, "tokens", "late_ranks"]
+    return state.advance(rows.join(late, "row", "left").selectExpr(*kept))
 
 
 def train_on_spelled(spelled: DataFrame, lexicon: Lexicon, settings: Settings = Settings()) -> LanguageModel:
@@ -191,15 +193,21 @@ def train_on_spelled(spelled: DataFrame, lexicon: Lexicon, settings: Settings =
         tokens, bounds = code.spell(as_learned(batch["rank"].to_numpy()))
         total += np.bincount(tokens, np.repeat(batch["count"].to_numpy(), np.diff(bounds)), len(total))
 
-    def complete(tokens: pa.Array, late_ranks: pa.Array) -> tuple:
-        return (_packed(*_completed(tokens, as_learned(late_ranks.flatten().to_numpy()), code)),)
+    def stream(shard: pa.Table) -> np.ndarray:
+        shard = shard.sort_by("draw")
+        return _completed(shard["tokens"], as_learned(pc.list_flatten(shard["late_ranks"]).to_numpy()), code)[0]
 
     masses = 1 + sum_vectors(lexicon.table.select("rank", "count"), add_tokens, code.first_digit + code.radix)
     masses[END] += lexicon.documents
     network = Network.initial(masses, settings.width, settings.classes, settings.seed, [code.first_digit])
-    streams = with_fields(spelled, complete, "tokens binary", F.col("tokens"), F.col("late_ranks")).select("tokens")
-    shards = _shards(streams, math.ceil(masses.sum() / settings.shard_tokens))
-    return LanguageModel(_train(network, shards, settings), lexicon)
+    count = math.ceil(masses.sum() / settings.shard_tokens)
+    shards = _without_copies(spelled).withColumn("shard", F.pmod("draw", F.lit(count)))
+    untrained, done = network, 0
+    while done < count:
+        wave = range(done, max(1, done * (1 + _WAVE_GROWTH)))
+        own = shards.where(F.col("shard").between(wave[0], wave[-1]))
+        network, done = _averaged(network, own, stream, settings, is_first=network is untrained), wave.stop
+    return LanguageModel(network, lexicon)
 
 
 def score_spelled(spelled: DataFrame, model: LanguageModel) -> DataFrame:
@@ -243,8 +251,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
-def _packed(tokens: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(tokens, bounds[1:-1])]
+def _packed(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = (bounds * tokens.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
 
 
 def _completed(packed: pa.Array, late_ranks: np.ndarray, code: WordCode) -> tuple[np.ndarray, np.ndarray]:
@@ -256,26 +265,20 @@ def _completed(packed: pa.Array, late_ranks: np.ndarray, code: WordCode) -> tupl
     return tokens, np.append(0, np.flatnonzero(tokens == END) + 1)
 
 
-def _shards(streams: DataFrame, count: int) -> DataFrame:
-    """The distinct documents, dealt into ``count`` shards and stored by ``wave``."""
-    dealt = streams.distinct().withColumn("draw", F.xxhash64("tokens"))
-    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(count)))
-    wave = F.ceil(F.log(float(_WAVE_GROWTH + 1), F.col("shard") + 1)).cast("int")
-    return materialize(dealt.withColumn("wave", wave), partition_by="wave")
+def _without_copies(spelled: DataFrame) -> DataFrame:
+    """One row of each text. Copies are found by their hashes, so that no tokens are shuffled for it."""
+    texts = spelled.groupBy("draw").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    repeated = join_side(texts.where("first != last").drop("last"))
+    return spelled.join(repeated, "draw", "left").where("first IS NULL OR first = row")
 
 
-def _train(network: Network, shards: DataFrame, settings: Settings) -> Network:
-    waves = sorted(shards.groupBy("wave").agg(F.count_distinct("shard")).collect())
-    for number, (wave, shard_count) in enumerate(waves):
-        network = _averaged(network, shards.where(F.col("wave") == wave), shard_count, settings, is_first=number == 0)
-    return network
-
-
-def _averaged(network: Network, shards: DataFrame, shard_count: int, settings: Settings, is_first: bool) -> Network:
-    """The mean of the networks that learn from one shard each. The first wave takes many small steps."""
+def _averaged(
+    network: Network, shards: DataFrame, stream: Callable[[pa.Table], np.ndarray], settings: Settings, is_first: bool
+) -> Network:
+    """The mean of the networks that learn from one shard's ``stream`` each. The first wave takes many small steps."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(b"".join(shard.sort_by("draw")["tokens"].to_pylist()), np.uint16)
+        tokens = stream(shard)
         windows = len(tokens) // settings.steps + 1
         if is_first:
             lanes = min(settings.lanes, 32, windows)
@@ -283,7 +286,8 @@ def _averaged(network: Network, shards: DataFrame, shard_count: int, settings: S
             trained = network.trained(tokens, lanes, settings.steps, settings.rate, passes)
         else:
             trained = network.trained(tokens, min(settings.lanes, windows), settings.steps, settings.rate / 2)
-        return vector_table(trained.parameters)
+        return vector_table(np.append(trained.parameters, 1))
 
-    copies = shards.select("shard", "draw", "tokens").groupBy("shard").applyInArrow(learn, VECTOR_SCHEMA)
-    return network.with_parameters((collect_sum(copies, len(network.parameters)) / shard_count).astype(np.float32))
+    copies = shards.select("shard", "draw", "tokens", "late_ranks").groupBy("shard").applyInArrow(learn, VECTOR_SCHEMA)
+    sums = collect_sum(copies, len(network.parameters) + 1)
+    return network.with_parameters((sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else network
