@@ -61,7 +61,7 @@ class ChainModel:
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The best tags of all sequences, found side by side."""
+    """The best tags of all sequences, found side by side. A tie goes to the lower tag, so to outside first."""
     moves = transitions + _FORBIDDEN
     steps = list(_steps(bounds))
     best, came_from = np.empty(emissions.shape), np.zeros(emissions.shape, np.int8)
