@@ -39,3 +39,10 @@ def require_path(spark: SparkSession, path: str) -> None:
     """Raise unless there is a file or folder at ``path``, so that a mistyped input is not taken for an empty one."""
     if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
+
+
+def make_folder(spark: SparkSession, path: str) -> JavaObject:
+    """Make the folder unless it is there, and return its full path."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location)

@@ -8,6 +8,7 @@ from lapforge.keys import CAR, LAP, SESSION, TIME
 from lapforge.operators.columns import in_seconds, select_existing, stack_tables, union_by_name
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
+from lapforge.paths import make_folder
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, lap_totals
@@ -113,6 +114,7 @@ def export_sessions(
     """
     # Only the report outlives the scratch space.
     spark, report = laps.sparkSession, LoopState()
+    make_folder(spark, output_dir)
     with scratch_space(spark):
         tables = {
             "laps": lap_table(schedule, laps, sessions),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapforge.keys import CAR, RACE, TIME
 from lapforge.operators.temporal import CELL, CELL_SCHEMA, with_cells
-from lapforge.paths import find_paths, locate
+from lapforge.paths import find_paths, locate, make_folder
 from lapforge.runtime import run_together, scratch_space
 from lapforge.sources.imports import import_table
 from lapforge.sources.partitioned import PartitionedTable
@@ -106,9 +106,7 @@ class _BucketedSamples(PartitionedTable):
 
     @cached_property
     def _name(self) -> str:
-        file_system, location = locate(self.spark, self.path)
-        file_system.mkdirs(location)
-        folder = file_system.makeQualified(location).toString()
+        folder = make_folder(self.spark, self.path).toString()
         name = f"default.lapforge_samples_{self._buckets}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"""
