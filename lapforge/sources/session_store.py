@@ -100,9 +100,11 @@ class _BucketedSamples(PartitionedTable):
 
     def overwrite(self, rows: DataFrame, **constants: int | str) -> None:
         placed = with_cells(rows, CAR, TIME).withColumns({name: F.lit(value) for name, value in constants.items()})
-        # With one task per bucket, every partition gets a single file per bucket.
-        bucketed = placed.selectExpr(*self.spark.table(self._name).columns).repartition(self._buckets, CELL)
-        bucketed.write.insertInto(self._name, overwrite=True)
+        # Rows are gathered by the bucket that Spark will give them. So a partition gets one file per bucket however
+        # many tasks there are, and a load is not limited to as many tasks as buckets.
+        bucketed = placed.withColumn("_bucket", F.pmod(F.hash(CELL), F.lit(self._buckets)))
+        gathered = bucketed.hint("rebalance", *self.partition_by, "_bucket")
+        gathered.selectExpr(*self.spark.table(self._name).columns).write.insertInto(self._name, overwrite=True)
 
     @cached_property
     def _name(self) -> str:

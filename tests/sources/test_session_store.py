@@ -69,6 +69,16 @@ def test_a_hot_minute_of_one_car_spreads_over_the_buckets(spark, tmp_path):
     assert max(size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < 1200
 
 
+def test_more_tasks_than_buckets_write_one_file_per_bucket_and_partition(spark, tmp_path):
+    samples = [sample(60 * minute, season=season) for season in range(2020, 2025) for minute in range(64)]
+    many_tasks = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        SessionStore(spark, str(tmp_path), 2).load(1, car_samples=table(spark, "car_samples", samples))
+    writers = [file.name.split("-")[1] for file in files_of(tmp_path, "*/*")]
+    assert len(writers) == 5 * 2
+    assert len(set(writers)) > 2
+
+
 def test_a_load_replaces_only_its_own_partitions_and_others_are_not_opened(spark, tmp_path):
     folder = tmp_path / "it's a [store] 100%"
 
