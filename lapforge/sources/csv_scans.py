@@ -6,6 +6,8 @@ the raw lines, on the executors, finds each file's header and whether it has suc
 * a file without them is split like any text file;
 * a small or compressed file with them is read whole;
 * a large file with them is split too, and the lines of its broken records are put together again afterwards.
+
+Only a quote that begins a field opens quotes. Elsewhere, as in ``5" disk``, it is plain text.
 """
 
 import csv
@@ -14,16 +16,17 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapforge.operators.ordered import before_here
+from lapforge.operators.ordered import before_here, up_to_here
 from lapforge.paths import literal_path
 from lapforge.runtime import materialize
 
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+MAX_RECORD_BYTES = 128 * 1024 * 1024
 
 ORIGIN_SCHEMA = "origin struct<file: string, offset: bigint, line: bigint, modified: timestamp>"
 FILE_ORDER = ["origin.file", "origin.offset", "origin.line"]
@@ -31,7 +34,8 @@ FILE_ORDER = ["origin.file", "origin.offset", "origin.line"]
 _ORIGIN = """struct(_metadata.file_path AS file, _metadata.file_block_start AS offset,
     monotonically_increasing_id() AS line, _metadata.file_modification_time AS modified) AS origin"""
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|[^",]*+),)*+{_QUOTED_TEXT}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_SPLIT = ["file", "offset"]
 
 
 class CsvFiles(NamedTuple):
@@ -43,13 +47,16 @@ class CsvFiles(NamedTuple):
 
 
 def survey_files(spark: SparkSession, path: str | list[str]) -> Iterator[CsvFiles]:
-    """The CSV files at or under ``path``, in groups. Files without a header line are left out."""
+    """The CSV files at or under ``path``, in groups. Files without a header line are left out.
+
+    A broken record of over ``MAX_RECORD_BYTES``, as a quote that is never closed makes, is an error.
+    """
     if not path:
         return
     is_large = f"_metadata.file_size > greatest({MAX_WHOLE_FILE_BYTES}, _metadata.file_block_length) AS is_large"
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", _ORIGIN, is_large)
     # A split scan skips a line of white space alone, although that can be a row.
-    is_irregular = (_flips() == 1) | (F.col("value") != "") & _is_white()
+    is_irregular = _ends_inside_quotes(starts_inside=False) | (F.col("value") != "") & _is_white()
     first_filled = F.when((F.col("origin.offset") == 0) & ~_is_white(), F.col("origin.line"))
     files = (
         lines.withColumn("is_irregular", is_irregular)
@@ -60,14 +67,13 @@ def survey_files(spark: SparkSession, path: str | list[str]) -> Iterator[CsvFile
         .where("header IS NOT NULL")
         .withColumn("is_irregular", F.array_max("verdicts"))
     )
-    groups = files.groupBy("header", "is_irregular", F.expr("is_irregular AND is_large")).agg(F.collect_list("file"))
+    needs_mending = F.expr("is_irregular AND is_large") | F.col("header").rlike(_ENDS_INSIDE_QUOTES)
+    groups = files.groupBy("header", "is_irregular", needs_mending).agg(F.collect_list("file"))
     for line, is_irregular, needs_mending, uris in sorted(groups.collect()):
-        header = next(csv.reader([line]))
         if needs_mending:
-            records, uris = _mended_records(spark, uris)
-            yield CsvFiles(header, partial(_parse_records, records))
-        if uris:
-            yield CsvFiles(header, partial(_scan_files, spark, uris, is_irregular))
+            yield from _mended_files(spark, uris)
+        else:
+            yield CsvFiles(_names(line), partial(_scan_files, spark, uris, is_irregular))
 
 
 def _scan_files(spark: SparkSession, uris: list[str], whole: bool, schema: StructType) -> DataFrame:
@@ -80,52 +86,93 @@ def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select("record.*", "origin")
 
 
-def _mended_records(spark: SparkSession, uris: list[str]) -> tuple[DataFrame, list[str]]:
-    """The whole records of the files, and those files in which stray quotes hide where the records end.
+def _mended_files(spark: SparkSession, uris: list[str]) -> Iterator[CsvFiles]:
+    """The files in groups by their first record. It may run over several lines like any other."""
+    lines = _lines_with_records(spark, uris)
+    _require_bounded_records(lines)
+    headers = _records(lines.where("is_heading")).where(~_is_white()).groupBy("value")
+    for header, own in sorted(headers.agg(F.collect_list("origin.file")).collect()):
+        records = _records(lines.where(F.col("file").isin(own) & ~F.col("is_heading")))
+        yield CsvFiles(_names(header), partial(_parse_records, records))
 
-    A line with an odd number of quotes opens or closes a broken record. So the count of such lines before it tells
-    of every line whether it is part of one, and of which.
-    """
-    lines = _lines_with_flips_before(spark, uris)
-    opens_wrongly = (F.col("flips_before") % 2 == 0) & ~F.col("value").rlike(_ENDS_INSIDE_QUOTES)
-    is_unclear = F.bool_or(opens_wrongly) | (F.count("*") % 2 == 1)
-    verdicts = lines.where("flips = 1").groupBy("file").agg(is_unclear.alias("is_unclear"))
-    unclear = [row.file for row in verdicts.where("is_unclear").collect()]
-
-    lines = lines.where(~F.col("file").isin(unclear) & ~F.col("is_heading"))
-    is_whole = F.expr("flips = 0 AND flips_before % 2 = 0")
+
+def _require_bounded_records(lines: DataFrame) -> None:
+    sizes = lines.where("is_heading OR NOT is_whole").groupBy("file", "record").agg(F.sum("size").alias("size"))
+    for file, _, size in sizes.where(F.col("size") > MAX_RECORD_BYTES).take(1):
+        raise ValueError(f"{unquote(file)} has a record of {size} bytes: a closing quote or a line feed is missing")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The ``value`` and ``origin`` of each record. Only the lines of broken ones are shuffled for it."""
     text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "origin.line", "value")))["value"], "\n")
-    broken = lines.where(~is_whole).groupBy("file", F.expr("flips_before div 2"))
+    broken = lines.where("NOT is_whole").groupBy("file", "record")
     mended = broken.agg(text.alias("value"), F.min("origin").alias("origin"))
-    records = lines.where(is_whole).select("value", "origin").union(mended.select("value", "origin"))
+    records = lines.where("is_whole").select("value", "origin").union(mended.select("value", "origin"))
     without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return records.withColumn("value", without_return).where("value != ''"), unclear
-
+    return records.withColumn("value", without_return).where("value != ''")
 
-def _lines_with_flips_before(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The count runs within each split of a file, and one row per split carries it on to the later ones."""
 
-    def sum_before(value: Column, keys: list[str], order: str) -> Column:
-        return F.coalesce(F.sum(value).over(before_here(Window.partitionBy(*keys).orderBy(order))), F.lit(0))
+def _lines_with_records(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Every line with the number of its ``record``, whether it ``is_whole`` as one, and whether it ``is_heading``.
 
-    split = ["file", "offset"]
-    lines = spark.read.text(_paths(uris), lineSep="\n").select("value", _flips().alias("flips"), F.expr(_ORIGIN))
-    filled_before = sum_before((~_is_white()).cast("int"), split, "origin.line")
+    A split cannot know whether it starts outside quotes (state 0) or inside (state 1), so its lines are worked out for
+    both. One row per split then carries the true state and the count of records on to the later ones.
+    """
+    in_split, in_file = Window.partitionBy(*_SPLIT).orderBy("origin.line"), Window.partitionBy("file").orderBy("offset")
+    exits = _for_both_states(lambda state: _ends_inside_quotes(bool(state)).cast("int"))
+    lines = spark.read.text(_paths(uris), lineSep="\n").select("value", exits.alias("exits"), F.expr(_ORIGIN))
+    lines = _with_entries(lines.select("*", "origin.file", "origin.offset"), in_split)
+    ends_filled_record = ~_is_white() & F.expr("exits[entries[0]] = 0")
     lines = materialize(
-        lines.select("*", "origin.file", "origin.offset").withColumns(
+        lines.withColumns(
             {
-                "flips_before": sum_before(F.col("flips"), split, "origin.line"),
-                "is_heading": (F.col("offset") == 0) & (filled_before == 0),
+                "begun": _for_both_states(lambda state: F.sum(1 - F.col("entries")[state]).over(up_to_here(in_split))),
+                "is_heading": (F.col("offset") == 0) & (_sum_before(ends_filled_record, in_split) == 0),
+                "size": F.octet_length("value"),
             }
         )
     )
-    splits = lines.groupBy(*split).agg(F.sum("flips").alias("flips"))
-    carried = materialize(splits.select(*split, sum_before(F.col("flips"), ["file"], "offset").alias("carried")))
-    return lines.join(carried, split).withColumn("flips_before", F.expr("flips_before + carried"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        _for_both_states(lambda state: F.expr(f"max_by(exits[entries[{state}]], origin.line)")).alias("exits"),
+        _for_both_states(lambda state: F.max(F.col("begun")[state])).alias("begun"),
+    )
+    earlier = _sum_before(F.expr("begun[entries[0]]"), in_file).alias("earlier")
+    carried = materialize(_with_entries(splits, in_file).select(*_SPLIT, F.expr("entries[0] AS state"), earlier))
+    return lines.join(carried, _SPLIT).selectExpr(
+        "*", "earlier + begun[state] AS record", "entries[state] = 0 AND exits[0] = 0 AS is_whole"
+    )
+
+
+def _with_entries(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``entries``: the state in which a line or split starts, for each state in which the window's first may.
+
+    Its ``exits`` are the states in which it ends, for each in which it may start. They keep the state, swap it, or
+    set it whatever it was. So a state follows from the last step that set it and the number of swaps since.
+    """
+    steps = steps.withColumn("swaps", _sum_before(F.expr("exits[0] > exits[1]"), window))
+    last_set = F.last(F.expr("if(exits[0] = exits[1], exits[0] + swaps, NULL)"), True).over(before_here(window))
+    entries = _for_both_states(lambda state: F.expr(f"int((coalesce(last_set, {state}) + swaps) % 2)"))
+    return steps.withColumn("last_set", last_set).withColumn("entries", entries).drop("swaps", "last_set")
+
+
+def _for_both_states(value: Callable[[int], Column]) -> Column:
+    return F.array(value(0), value(1))
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value.cast("long")).over(before_here(window)), F.lit(0))
+
+
+def _ends_inside_quotes(starts_inside: bool) -> Column:
+    line = F.concat(F.lit('"'), "value") if starts_inside else F.col("value")
+    # A last quote that follows plain text either closes a field or is text itself. That settles most lines cheaply.
+    before_last_quote = F.substring_index(F.substring_index("value", '"', -2), '"', 1)
+    may_be_open = (before_last_quote == "") | before_last_quote.endswith(",")
+    return F.when(F.col("value").contains('"'), may_be_open & line.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)
 
 
-def _flips() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))
 
 
 def _is_white() -> Column:

@@ -1,4 +1,4 @@
-"""Large CSV files are read in parallel. The awkward texts and the malformed file are made up for the tests."""
+"""Large CSV files are read in parallel. The awkward texts and the malformed files are made up for the tests."""
 
 import csv
 import gzip
@@ -77,6 +77,41 @@ def test_files_of_every_kind_make_one_table(spark, tmp_path):
     assert in_file_order(scan(spark, tmp_path)) == [*expected, *enumerate(sizes), (0, "last")]
 
 
+def test_a_stray_quote_does_not_hide_a_line_break(spark, tmp_path):
+    (tmp_path / "even.csv").write_text('size,text,other,id\n5" disk,"two\nlines",3" disk,1\n')
+    assert in_file_order(scan(spark, tmp_path)) == [(1, "two\nlines")]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_stray_quotes_and_line_breaks_is_still_split(spark, tmp_path, ending):
+    rng, path = random.Random(3), tmp_path / "stray.csv"
+    texts = ["".join(rng.choices('a,"\n ', k=rng.randint(1, 9))) for _ in range(3000)] + ['"\n' * 9000, BROKEN[-1]]
+    rng.shuffle(texts)
+    bare = ["plain", '5" disk', 'a""', 'ends"', ""]
+    lines = [
+        ",".join([rng.choice(bare), '"' + text.replace('"', '""') + '"', rng.choice(bare), str(key)])
+        for key, text in enumerate(texts)
+    ]
+    path.write_text(ending.join(["size,text,other,id", *lines]), newline="")
+    with path.open(newline="") as file:
+        assert [row["text"] for row in csv.DictReader(file)] == texts
+    rows = scan(spark, tmp_path)
+    assert rows.select("origin.offset").distinct().count() > 8
+    assert in_file_order(rows) == list(enumerate(texts))
+
+
+def test_a_header_may_run_over_several_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\n"lap\n\ntime",id,text\n90,1,one\n')
+    (tmp_path / "b.csv").write_text('"lap\nnumber",text,id\n7,"t\nwo",2\n', encoding="utf-8-sig")
+    assert in_file_order(scan(spark, tmp_path)) == [(1, "one"), (2, "t\nwo")]
+
+
+def test_a_quote_that_is_never_closed_is_named_before_it_fills_a_task(spark, tmp_path):
+    (tmp_path / "open quote.csv").write_text('id,text\n0,"open\n' + "1,plain\n" * 5000)
+    with patch.object(csv_scans, "MAX_RECORD_BYTES", 20_000), pytest.raises(ValueError, match="open quote.csv"):
+        scan(spark, tmp_path)
+
+
 def test_rows_without_ids_are_numbered_through_all_splits(spark, tmp_path):
     (tmp_path / "drivers.csv").write_text("driverId\n" + "".join(f"d{number}\n" for number in range(9000, 0, -1)))
     imported = import_table(spark, str(tmp_path), "drivers").select("driver_key", "driverid")
