@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import zero_if_tiny
-from lapforge.keys import CAR, LAP, SESSION, TIME
+from lapforge.keys import LAP, SESSION
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, last_before, least_before, row_number
-from lapforge.plans.timing.distance import trace_laps
+from lapforge.plans.timing.distance import lap_steps
 from lapforge.plans.timing.laps import is_clean, latest_versions
 from lapforge.plans.timing.telemetry import BOUNDS
 from lapforge.runtime import materialize
@@ -26,9 +26,8 @@ def lap_time_delta(laps: DataFrame, samples: DataFrame, marks: int = MARKS_PER_L
     """
     latest = latest_versions(laps, *BOUNDS, "lap_time_us", is_clean().alias("is_clean"))
     timed = materialize(latest.where("is_clean AND lap_time_us IS NOT NULL"))
-    traced = trace_laps(timed.select("row_id", *CAR, *BOUNDS), samples.select(*CAR, TIME, "speed"), keep_repeats=False)
-    points = traced.where("distance_m IS NOT NULL").select("row_id", "time_s", "distance_m")
-    passed = _passing_times(points, marks).join(timed.select("row_id", *LAP, "lap_time_us"), "row_id")
+    passed = _passing_times(lap_steps(timed, samples), marks)
+    passed = passed.join(timed.select("row_id", *LAP, "lap_time_us"), "row_id")
     fastest = F.min(F.struct("lap_time_us", "row_id", "elapsed_s"))
     return with_group_values(passed, [*SESSION, "mark_no"], reference=fastest).select(
         "row_id",
@@ -64,19 +63,16 @@ def race_gaps(laps: DataFrame) -> DataFrame:
     )
 
 
-def _passing_times(points: DataFrame, marks: int) -> DataFrame:
+def _passing_times(steps: DataFrame, marks: int) -> DataFrame:
     """For each lap and mark, when the straight lines from the start through the lap's points first reach it."""
-    points = materialize(points)
-    lengths = points.groupBy("row_id").agg(F.max("distance_m").alias("length_m")).where("length_m > 0")
-    before = last_before(F.struct("time_s", "distance_m"))
-    steps = OrderedScan.fit(points, ["row_id"], ["time_s"]).apply(points, before=before)
-    steps = lookup(steps, lengths, ["row_id"], "inner")
-    since_s, since_m = (F.coalesce(f"before.{name}", F.lit(0.0)) for name in ("time_s", "distance_m"))
+    steps = steps.where("length_m > 0")
+    since_s, since_m = (F.coalesce(name, F.lit(0.0)) for name in ("since_s", "since_m"))
 
     def marks_reached(metres: Column) -> Column:
-        return F.floor(F.least(F.greatest((metres + _MICROMETRE) / F.col("length_m"), F.lit(0)), F.lit(1)) * marks)
+        share = F.try_divide(metres + _MICROMETRE, "length_m")
+        return F.floor(F.least(F.greatest(share, F.lit(0)), F.lit(1)) * marks)
 
-    first = F.when(F.col("before").isNull(), 1).otherwise(marks_reached(since_m) + 1)
+    first = F.when(F.col("since_s").isNull(), 1).otherwise(marks_reached(since_m) + 1)
     last = marks_reached(F.col("distance_m"))
     crossings = steps.where(first <= last).withColumn("mark_no", F.explode(F.sequence(first, last).cast("array<int>")))
     mark_m = F.col("length_m") * F.col("mark_no") / marks

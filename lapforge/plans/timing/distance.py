@@ -1,13 +1,13 @@
 """Distance along a lap, integrated from the speed channel."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import micros_to_seconds
 from lapforge.keys import CAR, SESSION, TIME
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup, with_group_values
-from lapforge.operators.ordered import OrderedScan, up_to_here
+from lapforge.operators.ordered import OrderedScan, before_here, up_to_here
 from lapforge.plans.timing.laps import is_clean
 from lapforge.plans.timing.telemetry import BOUNDS, SPAN, samples_to_laps
 from lapforge.runtime import materialize
@@ -32,16 +32,10 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     channels = samples.drop(*CAR, TIME).columns
-
-    def matched(cars: Column) -> DataFrame:
-        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN))
-        return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
-
-    points = matched(~in_time_order.is_cut()).withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
+    points, dense = _sliced_points(laps, samples, in_time_order)
     lap_slices = laps.withColumns({"_slice": F.lit(0), "offset_m": F.lit(None)})
     if in_time_order.cuts:
-        dense = materialize(in_time_order.with_slice(matched(in_time_order.is_cut())).select(*_INSTANT, *channels))
-        points, lap_slices = points.union(dense), _lap_slices(laps, dense.select(*_INSTANT, "speed"), in_time_order)
+        lap_slices = _lap_slices(laps, dense, in_time_order)
 
     if keep_repeats and in_time_order.has_piles:
         # No slice can split a pile of copies, so the sums are taken without them and then looked up.
@@ -57,6 +51,33 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
     )
 
 
+def lap_steps(laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each lap's curve as steps from ``since_s`` and ``since_m`` to ``time_s`` and ``distance_m``, by ``row_id``.
+
+    The points are those of ``trace_laps`` that have a distance, and ``length_m`` is the lap's greatest. The first step
+    starts at null, and a repeated sample may give a step that goes nowhere. All this comes from the one sort that sums
+    the distance; a slice of a densely logged lap learns the rest from one row per other slice.
+    """
+    in_time_order = OrderedScan.fit(samples, CAR, [TIME])
+    points, dense = _sliced_points(laps, samples.select(*CAR, TIME, "speed"), in_time_order)
+    steps = _sum_within_slices(points.distinct() if in_time_order.has_piles else points).select(
+        *_INSTANT,
+        _if_measured("within_m").alias("within_m"),
+        F.max(_if_measured("elapsed_us")).over(before_here(_in_slice())).alias("since_us"),
+        F.lag("within_m").over(_in_slice()).alias("since_m"),
+        F.max(_if_measured("within_m")).over(_throughout(_in_slice())).alias("reach_m"),
+    )
+    steps = steps.where("within_m IS NOT NULL").join(_slice_surroundings(dense), _LAP_SLICE, "left")
+    return steps.na.fill(0.0, "offset_m").select(
+        "row_id",
+        micros_to_seconds(F.coalesce("since_us", "carried_us")).alias("since_s"),
+        F.expr("if(since_us IS NULL, carried_m, offset_m + since_m) AS since_m"),
+        micros_to_seconds("elapsed_us").alias("time_s"),
+        F.expr("offset_m + within_m AS distance_m"),
+        F.coalesce("lap_reach_m", "reach_m").alias("length_m"),
+    )
+
+
 def speed_trace(laps: DataFrame, samples: DataFrame, segment_metres: float = SEGMENT_METRES) -> DataFrame:
     """Mean speed per segment of each car's fastest clean lap, and its ratio to the session's best there."""
     timed = laps.where(is_clean()).where("lap_time_us IS NOT NULL").select(*SPAN, "lap_time_us", "row_id")
@@ -78,25 +99,57 @@ def _metres_since(earlier_us: Column) -> Column:
     return F.coalesce(metres, F.lit(0.0))
 
 
+def _if_measured(name: str) -> Column:
+    return F.when(F.col("speed").isNotNull(), F.col(name))
+
+
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy(*_LAP_SLICE).orderBy("elapsed_us")
+
+
+def _in_lap() -> WindowSpec:
+    return Window.partitionBy("row_id").orderBy("_slice")
+
+
+def _throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _sliced_points(laps: DataFrame, samples: DataFrame, in_time_order: OrderedScan) -> tuple[DataFrame, DataFrame]:
+    """The channels of all samples by lap, slice and instant, and the speeds of those in cut laps once more."""
+    channels = samples.drop(*CAR, TIME).columns
+
+    def matched(cars: Column) -> DataFrame:
+        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN))
+        return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
+
+    points = matched(~in_time_order.is_cut()).withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
+    dense = points.limit(0)
+    if in_time_order.cuts:
+        dense = materialize(in_time_order.with_slice(matched(in_time_order.is_cut())).select(*_INSTANT, *channels))
+        points = points.union(dense)
+    speeds = dense.select(*_INSTANT, "speed")
+    return points, speeds.distinct() if in_time_order.has_piles else speeds
+
+
 def _lap_slices(laps: DataFrame, dense: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """One row per lap and slice that it overlaps, with the slice's ``offset_m`` if the lap is cut."""
     bounded = laps.where("lap_start_us <= lap_end_us")
     for bound, name in zip(BOUNDS, ("_first", "_last")):
         bounded = in_time_order.with_slice(bounded.withColumn(TIME, F.col(bound)), name)
     slices = bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
-    return slices.join(_slice_offsets(dense.distinct() if in_time_order.has_piles else dense), _LAP_SLICE, "left")
+    return slices.join(_slice_offsets(dense).select(*_LAP_SLICE, "offset_m"), _LAP_SLICE, "left")
 
 
 def _sum_within_slices(points: DataFrame) -> DataFrame:
     """Add ``within_m``: the distance since the start of an uncut lap, or since the first sample of a slice."""
-    in_slice = Window.partitionBy(*_LAP_SLICE).orderBy("elapsed_us")
-    since = F.coalesce(F.lag("elapsed_us").over(in_slice), F.expr("if(_slice = 0, 0, elapsed_us)"))
+    since = F.coalesce(F.lag("elapsed_us").over(_in_slice()), F.expr("if(_slice = 0, 0, elapsed_us)"))
     steps = points.withColumn("within_m", _metres_since(since))
-    return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(in_slice)))
+    return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(_in_slice())))
 
 
 def _slice_offsets(points: DataFrame) -> DataFrame:
-    """For each slice of a cut lap, ``offset_m``: the distance from the lap's start to its first sample."""
+    """A summary of each slice of a cut lap, with ``offset_m``: the distance from the lap's start to its first sample."""
     slices = (
         _sum_within_slices(points)
         .groupBy(*_LAP_SLICE)
@@ -105,10 +158,24 @@ def _slice_offsets(points: DataFrame) -> DataFrame:
             F.min_by("speed", "elapsed_us").alias("speed"),
             F.max("elapsed_us").alias("last_us"),
             F.max_by("within_m", "elapsed_us").alias("length_m"),
+            F.max(_if_measured("elapsed_us")).alias("last_measured_us"),
+            F.max(_if_measured("within_m")).alias("reach_m"),
         )
     )
-    in_lap = Window.partitionBy("row_id").orderBy("_slice")
-    advance = F.lag("length_m", 1, 0.0).over(in_lap) + _metres_since(F.lag("last_us", 1, 0).over(in_lap))
-    return slices.withColumn("advance_m", advance).select(
-        *_LAP_SLICE, F.sum("advance_m").over(up_to_here(in_lap)).alias("offset_m")
+    advance = F.lag("length_m", 1, 0.0).over(_in_lap()) + _metres_since(F.lag("last_us", 1, 0).over(_in_lap()))
+    return slices.withColumn("advance_m", advance).withColumn(
+        "offset_m", F.sum("advance_m").over(up_to_here(_in_lap()))
+    )
+
+
+def _slice_surroundings(points: DataFrame) -> DataFrame:
+    """For each slice of a cut lap: its offset, the last point with a distance before it, and how far the lap gets."""
+    return _slice_offsets(points).select(
+        *_LAP_SLICE,
+        "offset_m",
+        F.max("last_measured_us").over(before_here(_in_lap())).alias("carried_us"),
+        F.last(F.expr("if(reach_m IS NULL, NULL, offset_m + length_m)"), True)
+        .over(before_here(_in_lap()))
+        .alias("carried_m"),
+        F.max(F.expr("offset_m + reach_m")).over(_throughout(_in_lap())).alias("lap_reach_m"),
     )
