@@ -8,7 +8,7 @@ A round is one scan without a shuffle of the vectors: tasks sum their own cluste
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -39,9 +39,9 @@ class KMeans:
     pivot_sample: int = 256
 
     @property
-    def largest_component(self) -> int:
-        """The size of a scaled component up to which every squared distance fits 64 bits."""
-        return math.isqrt((2**63 - 1) // self.dimensions) // 2
+    def longest_vector(self) -> int:
+        """The Euclidean length of a scaled vector up to which every squared distance fits 64 bits, after rounding."""
+        return math.isqrt(2**63 - 1) // 2 - 2 * self.dimensions
 
 
 class Clustering(NamedTuple):
@@ -111,17 +111,11 @@ def cluster_vectors(
     Centroids start as the vectors with the least SHA-256 of ``<seed>:<id>``, those without an id last, and move to
     the rounded-down mean of their members. One without members stays. A tie goes to the lower centroid number.
 
-    Vectors that are null, of another length, or hold a component that is null, not finite or beyond
-    ``largest_component`` are left out. A repeated row counts each time, and other columns are ignored. With fewer
-    vectors than clusters there are that many centroids, so an empty table has none and no members.
+    Vectors are left out that are null, have another number of components, hold one that is null or not finite, or are
+    longer than ``longest_vector``. A repeated row counts each time, and other columns are ignored. With fewer vectors
+    than clusters there are that many centroids, so an empty table has none and no members.
     """
-    scaled = F.transform(column(vector_col), lambda value: value.cast("double") * settings.scale)
-    is_usable = F.forall("vector", lambda value: F.abs(value) <= settings.largest_component)
-    vectors = (
-        embeddings.select(column(id_col).alias("vec_id"), scaled.alias("vector"))
-        .where((F.array_size("vector") == settings.dimensions) & is_usable)
-        .withColumn("vector", F.transform("vector", lambda value: F.floor(value).cast("int")))
-    )
+    vectors = _integer_vectors(embeddings, settings, id_col, vector_col)
     draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.select(draw.alias("draw"), "vector").orderBy(F.asc_nulls_last("draw"), "vector")
     sample = [row.vector for row in drawn.take(max(settings.clusters, settings.pivot_sample))]
@@ -136,14 +130,45 @@ def cluster_vectors(
             break
         search = _Search(moved, pivots)
 
-    found, inputs = "cluster int, distance bigint, measured int", (F.col("vector"), F.col("to_pivots"))
-    members = with_fields(cached, search.nearest, found, *inputs, chunk_size=search.chunk_size)
-    members = materialize(members.drop("vector", "to_pivots"))
+    members = materialize(_members(cached, search))
     sums = dict(members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28, 0)"))).collect())
     centroids = search.centroids.tolist()
     return Clustering(members, centroids, [int(sums.get(number, 0)) for number in range(len(centroids))])
 
 
+def assign_clusters(
+    embeddings: DataFrame,
+    centroids: Sequence[Sequence[int]],
+    settings: KMeans = KMeans(),
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Give further vectors the nearest of the ``centroids`` of an earlier clustering, in one scan without a shuffle.
+
+    The columns, the ties and the vectors left out are those of ``cluster_vectors``. The pivots are chosen among the
+    centroids. Without centroids there are no members.
+    """
+    points = np.array(centroids, np.int64).reshape(len(centroids), settings.dimensions)
+    pivots = Pivots(points, settings.pivots)
+    vectors = _integer_vectors(embeddings, settings, id_col, vector_col).where(F.lit(len(points) > 0))
+    return _members(_with_pivot_distances(vectors, pivots), _Search(points, pivots))
+
+
+def _integer_vectors(embeddings: DataFrame, settings: KMeans, id_col: str, vector_col: str) -> DataFrame:
+    scaled = F.transform(column(vector_col), lambda value: value.cast("double") * settings.scale)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    return (
+        embeddings.select(column(id_col).alias("vec_id"), scaled.alias("vector"))
+        .where((F.array_size("vector") == settings.dimensions) & (length <= settings.longest_vector))
+        .withColumn("vector", F.transform("vector", lambda value: F.floor(value).cast("int")))
+    )
+
+
+def _members(cached: DataFrame, search: _Search) -> DataFrame:
+    found, inputs = "cluster int, distance bigint, measured int", (F.col("vector"), F.col("to_pivots"))
+    return with_fields(cached, search.nearest, found, *inputs, chunk_size=search.chunk_size).drop("vector", "to_pivots")
+
+
 def _with_pivot_distances(vectors: DataFrame, pivots: Pivots) -> DataFrame:
     def measure(values: pa.Array) -> list[pa.Array]:
         distances = pivots.distances(_matrix(values, np.int64))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapforge.llm.clustering import KMeans, Pivots, cluster_vectors
+from lapforge.llm.clustering import KMeans, Pivots, assign_clusters, cluster_vectors
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame
 
@@ -63,13 +63,30 @@ def test_fewer_vectors_than_clusters_all_of_them_equal(spark, count):
     assert_as_plain(spark, [(vec_id, [0.25, -0.3]) for vec_id in range(count)], KMeans(dimensions=2))
 
 
-def test_the_largest_components_stay_exact(spark):
+@pytest.mark.parametrize("direction", [(0.5**0.5, 0.5**0.5), (1.0, 0.0)])
+def test_the_longest_vectors_stay_exact(spark, direction):
     settings = KMeans(clusters=1, rounds=1, dimensions=2, scale=1)
-    edge = float(settings.largest_component)
-    found = assert_as_plain(spark, [(vec_id, [edge * (-1) ** vec_id] * 2) for vec_id in range(41)], settings)
+    edge = [(settings.longest_vector - 0.001) * share for share in direction]
+    found = assert_as_plain(spark, [(vec_id, [x * (-1) ** vec_id for x in edge]) for vec_id in range(41)], settings)
     assert found.inertias[0] > 2**63
 
 
+def test_one_huge_component_does_not_cost_a_vector_its_place(spark):
+    points = np.random.default_rng(4).normal(size=(30, 64))
+    points[3, 5], points[4, 5] = 1e6, -1e6
+    assert_as_plain(spark, list(enumerate(points.tolist())), KMeans(rounds=2))
+
+
+def test_further_vectors_join_the_nearest_of_given_centroids(spark):
+    settings, centroids = KMeans(dimensions=2, scale=2), [[0, 0], [4, 0], [4, 0], [0, 9]]
+    rows = [(1, [1.0, 0.0]), (2, [1.9, -0.1]), (2, [1.9, -0.1]), (None, [0.0, 4.0]), (4, None), (5, [math.nan, 0.0])]
+    table = with_clashes(frame(spark, SCHEMA, rows), "vector cluster to_pivots")
+    members = assign_clusters(table, centroids, settings)
+    assert_rows(members.drop("measured"), [(1, 0, 4), (2, 1, 2), (2, 1, 2), (None, 3, 1)])
+    assert assign_clusters(table, [], settings).isEmpty()
+    assert assign_clusters(frame(spark, SCHEMA, []), centroids, settings).isEmpty()
+
+
 @pytest.mark.parametrize(("dimensions", "size"), [(1, 10**9), (2, 4), (2, 10**9), (64, 10**8)])
 def test_a_bound_never_exceeds_the_distance_even_where_the_inequality_is_tight(dimensions, size):
     points = np.random.default_rng(3).integers(-size, size, size=(200, dimensions))
