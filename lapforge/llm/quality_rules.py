@@ -3,7 +3,7 @@
 Two base rules are fixed. The cutoffs of the ``RULES`` come from labelled documents that pass those. A quarter of them
 gives each rule's usual value and spread in each stratum, and a *strictness* then puts every cutoff the same number of
 spreads above the usual value. The other three quarters are the holdout on which each strictness is tested. So the
-bound holds for all rules together, and the allowed error is divided among the strata.
+bound holds for all rules together, and the allowed error is divided among the strata that are large enough to use it.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.llm.frames import column, columns_except, join_side, with_fields, with_text_fields
-from lapforge.llm.risk_control import choose_threshold, upper_bound
+from lapforge.llm.risk_control import choose_threshold, error_per_test, trials_needed, upper_bound
 from lapforge.llm.texts import MARK, UPPER, Texts, sums_between
 from lapforge.runtime import materialize
 
@@ -110,8 +110,7 @@ def calibrate_cutoffs(
             F.count_if("is_good").alias("good"),
         )
     )
-    # Bonferroni's correction: every stratum that is tested may err with an equal share of the allowed chance.
-    certify = partial(_certify, guarantee.false_rejection, (1 - guarantee.confidence) / max(outcomes.count(), 1))
+    certify = partial(_certify, guarantee.false_rejection, _error_per_stratum(outcomes, guarantee))
     inputs = map(F.col, ["good_rejected", "bad_rejected", "good"])
     certified = with_fields(outcomes, certify, "margin double, rejected bigint, bound double", *inputs)
     cutoffs = (f"{name}_usual + margin * {name}_spread AS {name}" for name in RULES)
@@ -136,6 +135,13 @@ def apply_rules(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lan
     )
 
 
+def _error_per_stratum(outcomes: DataFrame, guarantee: Guarantee) -> float:
+    """Strata that are large enough for any share are counted together, so only a short histogram is collected."""
+    rate, error = guarantee.false_rejection, 1 - guarantee.confidence
+    ample = trials_needed(rate, error / max(outcomes.count(), 1))
+    return error_per_test(dict(outcomes.groupBy(F.least("good", F.lit(ample))).count().collect()), rate, error)
+
+
 def _certify(max_rate: float, error: float, *outcomes: pa.Array) -> list[tuple]:
     chosen = []
     for good_rejected, bad_rejected, good in zip(*(values.to_pylist() for values in outcomes)):

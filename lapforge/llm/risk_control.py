@@ -5,7 +5,8 @@ rate is too high, tested on labelled examples with the exact binomial tail.
 """
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from itertools import takewhile
 
 import numpy as np
@@ -38,6 +39,26 @@ def upper_bound(events: int, trials: int, error: float) -> float:
     return high
 
 
+def trials_needed(max_rate: float, error: float) -> int:
+    """The fewest trials that can certify a rate, which they do if there is no event at all."""
+    return math.ceil(math.log(error) / math.log1p(-max_rate))
+
+
+def error_per_test(tests_by_trials: Mapping[int, int], max_rate: float, error: float) -> float:
+    """The chance of error that each of several tests may have, so that any of them errs with at most ``error``.
+
+    This is Bonferroni's correction as sharpened by Tarone (1990). A test with too few trials to certify anything
+    cannot err, so it needs no share. ``error`` is divided into the fewest shares that suffice for all other tests.
+    """
+
+    def suffice(shares: int) -> bool:
+        able = (tests for trials, tests in tests_by_trials.items() if trials >= trials_needed(max_rate, error / shares))
+        return sum(able) <= shares
+
+    candidates = range(1, max(sum(tests_by_trials.values()), 1) + 1)
+    return error / candidates[bisect_left(candidates, True, key=suffice)]
+
+
 def choose_threshold(
     good_rejected: Sequence[int], bad_rejected: Sequence[int], good: int, max_rate: float, error: float
 ) -> int | None:

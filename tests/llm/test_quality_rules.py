@@ -22,7 +22,7 @@ from lapforge.llm.quality_rules import (
     calibrate_cutoffs,
     measure_texts,
 )
-from lapforge.llm.risk_control import binomial_tail, choose_threshold, upper_bound
+from lapforge.llm.risk_control import binomial_tail, choose_threshold, error_per_test, upper_bound
 from lapforge.llm.tables import read_corpus_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_rows, with_clashes
 from tests.support import assert_rows, frame, rows_of
@@ -75,6 +75,15 @@ def test_the_chosen_threshold_breaks_its_promise_no_more_often_than_allowed():
     assert choose_threshold([0, 0, 0, 0, 1], [0, 9, 9, 9, 20], 59, 0.05, 0.05) == 2
 
 
+def test_the_error_is_cut_into_the_fewest_shares_that_cover_every_test_able_to_err():
+    rng = random.Random(4)
+    for count in range(60):
+        sizes = rng.choices(range(150), k=count)
+        able = {shares: sum(0.95**size <= 0.05 / shares for size in sizes) for shares in range(1, count + 2)}
+        fewest = min(shares for shares in able if able[shares] <= shares)
+        assert error_per_test(Counter(sizes), 0.05, 0.05) == 0.05 / fewest
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Symbols are junk in the first language but usual in the one without a name. The last has few labels."""
@@ -108,6 +117,16 @@ def test_each_stratum_gets_its_own_cutoffs_and_copies_certify_nothing(labelled):
     )
 
 
+def test_many_tiny_strata_do_not_use_up_the_error_of_a_larger_one(spark):
+    rng = random.Random(5)
+    strata = ["large"] * 130 + [f"tiny {number}" for number in range(150)] * 8
+    measured = measure_texts(frame(spark, LABELLED, [(prose(rng, 80), stratum, 1) for stratum in strata]))
+    [found] = calibrate_cutoffs(measured).collect()
+    assert (found.stratum, found.rejected) == ("large", 0)
+    assert found.bound == pytest.approx(1 - 0.05 ** (1 / found.good))
+    assert upper_bound(0, found.good, 0.05 / 100) > 0.05
+
+
 def test_calibration_equals_a_plain_loop(labelled):
     values = F.array(*map(F.expr, RULES.values()))
     own = labelled.where("lang = 'aa' AND label IS NOT NULL AND n_words >= 50").select("label", "text_hash", values)
@@ -119,7 +138,8 @@ def test_calibration_equals_a_plain_loop(labelled):
     for margin in MARGINS:
         limits = [usual + margin * spread for usual, spread in scales]
         rejected = Counter(label for label, rules in holdout if any(map(float.__gt__, rules, limits)))
-        if exact_tail(rejected[1], good, Fraction(1, 10)) <= 0.01 / 3:
+        # Of the three strata only two are large enough to be certified, and they share the error.
+        if exact_tail(rejected[1], good, Fraction(1, 10)) <= 0.01 / 2:
             candidates.append((rejected[1] - rejected[0], [*limits, good, rejected[1]]))
     best = [row for mistakes, row in candidates if mistakes == min(candidates)[0]]
     [found] = calibrate_cutoffs(labelled, Guarantee(0.1, 0.99)).where("stratum = 'aa'").collect()
