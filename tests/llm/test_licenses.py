@@ -31,6 +31,33 @@ NOTICES = {
 }
 
 
+def licenses_by_search(text: str | None) -> list[tuple]:
+    """Run every rule without its keywords, and compare every match with every other."""
+    places = [found.span() for found in re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or "")]
+    line = f" {' '.join(plain_words(text))} "
+    matches = [
+        (set(range(line.count(" ", 0, found.start()), line.count(" ", 0, found.end()))), rule)
+        for rule in RULES
+        for found in re.finditer(f" (?:{rule.pattern})(?= )", line)
+    ]
+    outermost = [(words, rule) for words, rule in matches if not any(words < other for other, _ in matches)]
+    taken = []
+    for words, rule in sorted(outermost, key=lambda match: (-match[1].priority, -len(match[0]))):
+        if not any(words & other for other, _ in taken):
+            taken.append((words, rule))
+    found = [(rule.label, places[min(words)][0], places[max(words)][1], rule.priority / 100) for words, rule in taken]
+    return sorted(found, key=lambda own: own[1])
+
+
+def test_gated_rules_and_suppression_equal_a_search_with_every_rule(spark):
+    rng, notices = random.Random(2), [notice.split(" ") for notice in NOTICES]
+    fragments = [words[rng.randrange(3) : rng.randint(3, len(words) + 3)] for words in notices * 20]
+    texts = [" ".join(word for words in rng.choices(fragments, k=6) for word in words) for _ in range(150)] + ODD_TEXTS
+    rows, expected = by_id(find_licenses(documents(spark, texts))), list(map(licenses_by_search, texts))
+    assert [list(map(tuple, rows[number].licenses)) for number in range(len(texts))] == expected
+    assert sum(map(len, expected)) > 300
+
+
 def test_notices_get_their_most_specific_label(spark):
     rows = by_id(find_licenses(documents(spark, NOTICES)))
     assert {text: [found.label for found in rows[row].licenses] for row, text in enumerate(NOTICES)} == NOTICES

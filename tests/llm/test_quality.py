@@ -38,6 +38,33 @@ def test_partition_sums_give_the_ridge_solution_of_all_rows(model):
     assert model.weights == pytest.approx(np.linalg.lstsq(gram, (labels - np.mean(labels)) @ values)[0], abs=1e-7)
 
 
+def test_scores_equal_refitting_without_each_row_and_a_search_for_the_rising_curve(spark):
+    rng = random.Random(6)
+    rows = [(text, label ^ (rng.random() < 0.2)) for text, label in examples(6, 50)]
+    model = fit_quality_model(frame(spark, SCHEMA, rows).repartition(3), feature_count=24)
+    texts, labels = [text for text, _ in rows], np.array([label for _, label in rows])
+    values = model.features(document_statistics(Texts(texts)))
+
+    def ridge_scores(learned: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        gram = values[learned].T @ values[learned] + quality.RIDGE * np.eye(24)
+        return labels.mean() + scored @ np.linalg.lstsq(gram, (labels[learned] - labels.mean()) @ values[learned])[0]
+
+    left_out = np.array([ridge_scores(np.arange(50) != row, values[row]) for row in range(50)])
+    edges = np.linspace(-0.5, 1.5, quality.CALIBRATION_BINS + 1)[1:-1]
+    bins = np.unique(np.digitize(left_out, edges), return_inverse=True)[1]
+    every = range(bins.max() + 1)
+    curve = [
+        max(min(labels[(low <= bins) & (bins <= high)].mean() for high in every[own:]) for low in every[: own + 1])
+        for own in every
+    ]
+    unseen = [text for text, _ in examples(7, 40)] + ODD_TEXTS
+    raw = ridge_scores(np.arange(50), model.features(document_statistics(Texts(unseen))))
+    expected = np.interp(raw, [left_out[bins == own].mean() for own in every], curve)
+    scored = by_id(score_quality(documents(spark, unseen), model))
+    assert [scored[number].score for number in range(len(unseen))] == pytest.approx(expected, abs=1e-6)
+    assert len(set(curve)) > 2
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     rng = random.Random(3)
     noisy = [(text, int(rng.random() < (0.8 if label else 0.1))) for text, label in examples(3, 1500)]

@@ -2,7 +2,7 @@
 
 import random
 import string
-from itertools import product
+from itertools import product, takewhile
 
 import numpy as np
 import pytest
@@ -118,3 +118,47 @@ def test_redaction_replaces_overlapping_findings_once_and_keeps_all_else(spark,
     redacted = redact_secrets(docs.union(docs), tagger)
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted.select("doc_id", "text"), [*enumerate(["é token=[REDACTED], [REDACTED]", *ODD_TEXTS])] * 2)
+
+
+def base_spans_by_walking(text: str) -> list[tuple[str, int, int]]:
+    """The three patterns, found character by character without a regular expression."""
+
+    def skip(place: int, allowed: str, at_most: int | None = None) -> int:
+        return place + len(list(takewhile(allowed.__contains__, text[place:][:at_most])))
+
+    def assignment(place: int) -> tuple[int, int]:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            word = text[place : place + len(name)]
+            if word.isascii() and word.lower() == name:
+                sign = skip(skip(place + len(name), "\"'", 1), " ")
+                if skip(sign, ":=", 1) > sign:
+                    start = skip(skip(sign + 1, " "), "\"'", 1)
+                    return start, skip(start, string.ascii_letters + string.digits + "+/_.=-")
+        return place, place
+
+    def access_key(place: int) -> tuple[int, int]:
+        return place, skip(place, string.ascii_uppercase + string.digits) if text.startswith("AKIA", place) else place
+
+    def hex_run(place: int) -> tuple[int, int]:
+        return place, skip(place, "0123456789abcdef")
+
+    spans = []
+    for kind, read, least in [("assign", assignment, 6), ("access", access_key, 20), ("hex", hex_run, 24)]:
+        place = 0
+        while place < len(text):
+            start, end = read(place)
+            if end - start >= least:
+                spans.append((kind, start, end))
+            place = end if end > start else place + 1
+    return sorted(spans, key=lambda span: span[1])
+
+
+def test_base_spans_equal_a_walk_over_the_characters_whatever_the_tagger_adds(spark, tagger):
+    rng = random.Random(4)
+    parts = ["Token=", "passwd' : '", "API_KEY", "apikey:", "ſecret=", "secret", "AKIA", "AKIA" + "Q7" * 7, "XY"]
+    parts += [HEX, HEX[:12], "abcde", " ", " ", "=", '"', "\n", "😀", "é"]
+    texts = ["".join(rng.choices(parts, k=14)) for _ in range(300)] + ODD_TEXTS
+    rows = by_id(find_secrets(documents(spark, texts), tagger))
+    found = [[tuple(span) for span in rows[row].secrets if span.kind != "tagged"] for row in range(len(texts))]
+    assert found == [base_spans_by_walking(text or "") for text in texts]
+    assert {kind for spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
