@@ -149,7 +149,7 @@ def _sum_within_slices(points: DataFrame) -> DataFrame:
 
 
 def _slice_offsets(points: DataFrame) -> DataFrame:
-    """A summary of each slice of a cut lap, with ``offset_m``: the distance from the lap's start to its first sample."""
+    """A summary of each slice of a cut lap, with ``offset_m``: the metres from the lap's start to its first sample."""
     slices = (
         _sum_within_slices(points)
         .groupBy(*_LAP_SLICE)
