@@ -13,6 +13,7 @@ from lapforge.plans.feed.ingest import TABLES, prepare_pages
 from lapforge.plans.feed.tables import CIRCUIT_CONTEXT, RACE_FACTS
 from lapforge.runtime import literal_table, run_together, scratch_space
 from lapforge.sources.feed import DATASETS, LISTINGS, whole_records
+from lapforge.sources.publishing import published_together
 from lapforge.sources.tables import read_saved, save_unless_empty
 
 _PLACE = ["page_id", "record_no"]
@@ -42,10 +43,10 @@ def save_full_tables(pages: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Save each of the feed's tables as Parquet with a column for every key of its records, announced or not.
 
     A row starts with its page, its place there and its race context. A dataset without records is not written.
-    Returns the saved tables by dataset.
+    No table is replaced until all are written. Returns the saved tables by dataset.
     """
     spark = pages.sparkSession
-    with scratch_space(spark):
+    with scratch_space(spark), published_together(spark):
         current, calendar = prepare_pages(pages)
 
         def save(name: str) -> int:

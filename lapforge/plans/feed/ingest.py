@@ -13,6 +13,7 @@ from lapforge.plans.feed.tables import race_calendar, sorted_feed_table
 from lapforge.runtime import LoopState, literal_table, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
 from lapforge.sources.feed import DATASETS, LISTINGS, REQUEST, current_pages, failure, whole_records
+from lapforge.sources.publishing import published_together
 from lapforge.sources.responses import read_responses
 from lapforge.sources.tables import as_declared, write_parquet
 
@@ -46,12 +47,12 @@ def ingest_feed(pages: DataFrame, output_dir: str, seasons: Seasons | None = DEF
     """Save each of ``TABLES`` as a CSV folder and return ``table_name``, ``row_count`` and ``written``.
 
     The listings are saved whole and the other tables for the given seasons, or all for ``None``. Files and lines
-    follow the order of the feed. An empty table is not written.
+    follow the order of the feed. An empty table is not written, and no table is replaced until all are written.
     Requests without a usable response never stop the job: they are skipped and listed in ``skipped_requests``.
     """
     spark = pages.sparkSession
     pages = _of_seasons(pages.where(F.col("dataset").isin(*DATASETS)), seasons)
-    with scratch_space(spark):
+    with scratch_space(spark), published_together(spark):
         current, calendar = prepare_pages(pages)
 
         def save(name: str) -> tuple[str, int, bool]:
@@ -78,7 +79,7 @@ def ingest_responses(
     contents = {"body": F.when(is_broken, F.col("body")), "payload": F.when(~is_broken, F.col("payload"))}
     # Only the report outlives the scratch space.
     report = LoopState()
-    with scratch_space(spark):
+    with scratch_space(spark), published_together(spark):
         files = materialize(files.withColumns(contents))
         write_parquet(files.where(is_broken).drop("http_status", "payload"), f"{output_dir}/quarantine")
         ingest_feed(as_declared(files, "feed_pages"), output_dir, seasons)

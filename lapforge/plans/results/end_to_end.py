@@ -16,6 +16,7 @@ from lapforge.plans.results.training import PACE_SEASONS, TrainingInputs, read_p
 from lapforge.plans.timing.features import FEATURE_SCHEMA
 from lapforge.runtime import run_together, scratch_space
 from lapforge.sources.feed import RECORD_ORDER
+from lapforge.sources.publishing import published_together
 from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.tables import read_parquet, read_table, write_parquet
 
@@ -37,7 +38,7 @@ SUMMARY_COLUMNS = """season round driver_driverid constructor_constructorid race
 
 def save_feed_tables(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Stage 1: save the ``FEED_INPUTS`` of all seasons as Parquet, with each record's place in the feed."""
-    with scratch_space(spark):
+    with scratch_space(spark), published_together(spark):
         current, calendar = prepare_pages(read_table(spark, data_dir, "feed_pages"), FEED_INPUTS.values())
 
         def save(table: str) -> None:

@@ -14,6 +14,7 @@ from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, Sessi
 from lapforge.plans.timing.telemetry import BOUNDS, lap_totals
 from lapforge.runtime import LoopState, materialize, run_together, scratch_space
 from lapforge.sources.csv_files import write_csv
+from lapforge.sources.publishing import published_together
 from lapforge.sources.session_store import SessionStore
 
 # The telemetry channels to export, as far as the samples have them.
@@ -111,11 +112,12 @@ def export_sessions(
     """Save ``laps``, ``telemetry`` and ``weather`` as CSV folders and return the rows saved per session.
 
     An empty table is not written. Each table is computed once, as Parquet, which is then both counted and saved.
+    No table is replaced until all are written.
     """
     # Only the report outlives the scratch space.
     spark, report = laps.sparkSession, LoopState()
     make_folder(spark, output_dir)
-    with scratch_space(spark):
+    with scratch_space(spark), published_together(spark):
         tables = {
             "laps": lap_table(schedule, laps, sessions),
             "telemetry": telemetry_table(schedule, laps, samples, sessions),

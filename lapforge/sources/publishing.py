@@ -7,7 +7,9 @@ it stays in ``_replaced/<name>/`` beside the new one, until its owner lets it ex
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,9 @@ from lapforge.paths import exists, find_paths, locate
 
 _WRITTEN_BY_SPARK = re.compile(r"part-\d.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
 
+# The staging folders of the open block, each with the path that it is meant for once it is whole.
+_staged: ContextVar[dict[str, str | None] | None] = ContextVar("staged", default=None)
+
 
 def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], unless_empty: bool = False) -> int:
     """Put ``df`` at ``path`` whole or not at all, and return its number of rows. ``write`` fills a new folder.
@@ -29,14 +34,37 @@ def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], u
     _settle(spark, path)
     _require_output(spark, path)
     staging, written = _beside(spark, path, f"_staging-{uuid.uuid4().hex}-"), Observation()
-    try:
+    with published_together(spark):
+        staged = _staged.get()
+        staged[staging] = None
         write(df.observe(written, F.count("*").alias("rows")), staging)
         if written.get["rows"] or not unless_empty:
-            _swap_in(spark, staging, path)
-        return written.get["rows"]
+            staged[staging] = path
+    return written.get["rows"]
+
+
+@contextmanager
+def published_together(spark: SparkSession) -> Iterator[None]:
+    """Hold back every table that a block publishes until the block has ended without an error.
+
+    So a job that fails on its last table leaves all earlier ones as they were, and they still fit each other. Only a
+    stop during the renames at the very end can leave whole tables of two runs. Inside the block, a path still has its
+    earlier table. A block within another one is a part of it.
+    """
+    if _staged.get() is not None:
+        yield
+        return
+    outer = _staged.set(staged := {})
+    try:
+        yield
+        for staging, path in staged.items():
+            if path:
+                _swap_in(spark, staging, path)
     finally:
-        file_system, location = locate(spark, staging)
-        file_system.delete(location, True)
+        _staged.reset(outer)
+        for staging in staged:
+            file_system, location = locate(spark, staging)
+            file_system.delete(location, True)
 
 
 def published_path(spark: SparkSession, path: str) -> str:

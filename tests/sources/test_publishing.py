@@ -4,11 +4,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
+from lapforge.plans.feed.ingest import ingest_feed
+from lapforge.runtime import run_together
 from lapforge.sources import publishing
 from lapforge.sources.csv_files import find_csv, read_csv, write_csv
-from lapforge.sources.publishing import earlier_editions
+from lapforge.sources.publishing import earlier_editions, published_together
 from lapforge.sources.tables import read_saved, write_parquet
-from tests.support import rows_of
+from tests.pages import page, result
+from tests.support import rows_of, table
 
 
 def files_under(folder: Path) -> dict[Path, bytes]:
@@ -60,3 +63,29 @@ def test_after_a_stop_at_any_step_one_whole_table_is_readable(spark, tmp_path, r
     assert read_csv(spark, find_csv(spark, str(tmp_path), "table"), "id bigint").count() == rows
     write_csv(spark.range(0), path, unless_empty=True)
     assert read_csv(spark, path, "id bigint").count() == rows
+
+
+def test_tables_published_together_appear_only_when_all_are_written(spark, tmp_path):
+    paths = [f"{tmp_path}/{name}" for name in ("one", "two", "left alone")]
+
+    def sizes() -> list[int]:
+        return [read_saved(spark, path).count() for path in paths]
+
+    run_together(spark, lambda path: write_parquet(spark.range(1), path), paths)
+    with published_together(spark):
+        with published_together(spark):
+            assert run_together(spark, lambda path: write_parquet(spark.range(2), path), paths[:2]) == [2, 2]
+        write_parquet(spark.range(0), paths[2], unless_empty=True)
+        assert sizes() == [1, 1, 1]
+    assert sizes() == [2, 2, 1]
+    assert not list(tmp_path.glob("_staging*"))
+
+
+def test_an_ingestion_that_fails_on_its_last_table_replaces_none(spark, tmp_path):
+    write_csv(spark.range(2), f"{tmp_path}/Results")
+    (tmp_path / "skipped_requests").mkdir()
+    (tmp_path / "skipped_requests" / "notes.txt").write_text("in the way")
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ingest_feed(table(spark, "feed_pages", [page("results", [result("ana")])]), str(tmp_path))
+    assert files_under(tmp_path) == before
