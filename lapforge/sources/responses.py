@@ -9,9 +9,11 @@ Or it carries tags, as folders or joined by commas, with percent-encoded values:
     dataset=results/season=2024/round=5,page_offset=0,fetched_at=20240601T120000,page_id=17.json
 
 Without a tag, the offset is the one that the body states, or else 0, the time of the fetch is that of the file, and
-the page id is a hash of the path.
+the page id is a hash of the path. A file whose name ends in ``.gz`` is unpacked.
 """
 
+import gzip
+import zlib
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,8 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.paths import literal_path, locate, require_path
+from lapforge.runtime import ship_package
 from lapforge.sources.feed import DATASETS
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PACKED = ".gz"
 _TAGS = r"[/,]?\w+=[^/,]*"
 _ADDRESS = r"(?:\A|/)([0-9]{4})(?:/([0-9]+))?(?:/[^/]*|[-_][0-9]+)?\z"
 _CALENDAR = r"(?:\A|/)[0-9]{4}(?:[-_][0-9]+)?\z"
@@ -31,23 +36,64 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: the columns of ``feed_pages``, its ``path`` within the folder, ``byte_count`` and raw ``body``.
 
     Each file is one document, however many lines it has, and is read by an executor. A filter on the request or the
-    path keeps other files from being opened. A body that is not UTF-8 has no ``payload``. A missing folder is an error.
+    path keeps other files from being opened. A body that is not UTF-8, or cannot be unpacked whole, has no ``payload``.
+    A missing folder is an error.
     """
-    require_path(spark, folder)
+    depth = _depth(spark, folder)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
+    filled, uris = _files(scan, depth), scan.inputFiles()
+    # A scan skips empty files. They are only in the listing that Spark has made for it.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    empty = listed.select(_within_folder(F.col("uri"), depth)).join(filled.select("path"), "path", "left_anti")
+    files = filled.union(empty.selectExpr("path", "0", "binary('')", "NULL"))
+    return _with_request(_with_payload(files, any(uri.endswith(_PACKED) for uri in uris)))
+
+
+def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """The files that arrive in ``folder``, as a stream of the rows of ``read_responses``.
+
+    ``options`` are those of Spark's file streams. A path is read once, so a file must arrive whole, by a rename, and a
+    request that is fetched again needs a new name. Empty files are skipped.
+    """
+    depth = _depth(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(recursiveFileLookup=True, **options)
+    return _with_request(_with_payload(_files(reader.load(folder), depth), may_be_packed=True))
+
+
+def _depth(spark: SparkSession, folder: str) -> int:
+    require_path(spark, folder)
     file_system, location = locate(spark, folder)
-    depth = urlsplit(file_system.makeQualified(location).toUri().toString()).path.rstrip("/").count("/")
-    filled = scan.select(
+    return urlsplit(file_system.makeQualified(location).toUri().toString()).path.rstrip("/").count("/")
+
+
+def _files(scan: DataFrame, depth: int) -> DataFrame:
+    return scan.select(
         _within_folder(F.col("_metadata.file_path"), depth),
         F.col("length").alias("byte_count"),
         F.col("content").alias("body"),
         F.expr("convert_timezone('UTC', modificationTime) AS modified"),
     )
-    # A scan skips empty files. They are only in the listing that Spark has made for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(_within_folder(F.col("uri"), depth)).join(filled.select("path"), "path", "left_anti")
-    files = filled.union(empty.selectExpr("path", "0", "binary('')", "NULL"))
-    return _with_request(files.withColumn("payload", F.try_validate_utf8(F.col("body").cast("string"))))
+
+
+def _with_payload(files: DataFrame, may_be_packed: bool) -> DataFrame:
+    """Only packed bodies leave the JVM. Spark's own unpacking would either stop at a broken file or hide it."""
+    content = F.col("body")
+    if may_be_packed:
+        ship_package(files.sparkSession)
+        is_packed = F.col("path").endswith(_PACKED)
+        content = F.when(is_packed, F.arrow_udf(_unpack_all, "binary")(F.when(is_packed, content))).otherwise(content)
+    return files.withColumn("payload", F.try_validate_utf8(content.cast("string")))
+
+
+def _unpack_all(bodies: pa.Array) -> pa.Array:
+    return pa.array([_unpack(body) if body else None for body in bodies.to_pylist()], pa.binary())
+
+
+def _unpack(body: bytes) -> bytes | None:
+    try:
+        return gzip.decompress(body)
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return None
 
 
 def _within_folder(uri: Column, depth: int) -> Column:
@@ -59,7 +105,7 @@ def _decoded(text: Column) -> Column:
 
 
 def _with_request(files: DataFrame) -> DataFrame:
-    stem = F.regexp_replace("path", r"\.json\z", "")
+    stem = F.regexp_replace("path", r"(?:\.json)?(?:\.gz)?\z", "")
     address = F.regexp_replace(stem, _TAGS, "")
 
     def tag(name: str) -> Column:

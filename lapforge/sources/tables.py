@@ -20,10 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     NaN becomes null here, once, and the jobs rely on that. A column that the files lack is null. In place of the
     table ``feed_pages`` there may be a folder ``RAW_RESPONSES`` with one file per response.
     """
-    path, raw = f"{data_dir}/{name}.parquet", f"{data_dir}/{RAW_RESPONSES}"
-    if name == "feed_pages" and not exists(spark, path) and exists(spark, raw):
+    if raw := raw_folder(spark, data_dir, name):
         return as_declared(read_responses(spark, raw), name)
-    return as_declared(read_parquet(spark, path, SCHEMAS[name]), name)
+    return as_declared(read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name]), name)
+
+
+def raw_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The folder of raw responses, if it stands in for the input table ``name``."""
+    path, raw = f"{data_dir}/{name}.parquet", f"{data_dir}/{RAW_RESPONSES}"
+    return raw if name == "feed_pages" and not exists(spark, path) and exists(spark, raw) else None
 
 
 def as_declared(scan: DataFrame, name: str) -> DataFrame:

@@ -5,19 +5,23 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.runtime import new_folder
+from lapforge.sources.responses import stream_responses
 from lapforge.sources.schemas import SCHEMAS
-from lapforge.sources.tables import as_declared, read_parquet, read_table
+from lapforge.sources.tables import as_declared, raw_folder, read_parquet, read_table
 
 REPLAY_BATCHES = 3
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in the folder ``path``, as a stream with the declared schema of ``table``."""
-    # By default Spark skips a file whose timestamp is a week older than the newest one's.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return as_declared(reader.parquet(path), table)
+    return as_declared(spark.readStream.schema(SCHEMAS[table]).options(**_pacing(files_per_batch)).parquet(path), table)
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table of a data folder as a stream: its Parquet files, or the raw responses that stand in for them."""
+    if raw := raw_folder(spark, data_dir, table):
+        return as_declared(stream_responses(spark, raw, **_pacing(files_per_batch)), table)
+    return read_stream(spark, f"{data_dir}/{table}.parquet", table, files_per_batch)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -26,9 +30,14 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     A table of many files is streamed where it lies. Only one with too few files is first cut into more.
     """
     rows = read_table(spark, data_dir, table)
-    path, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
-    if files < max(batches, 2):
-        path = new_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        files = len(read_parquet(spark, path, rows.schema).inputFiles())
+    if (files := len(rows.inputFiles())) >= max(batches, 2):
+        return stream_table(spark, data_dir, table, math.ceil(files / batches))
+    path = new_folder(spark, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    files = len(read_parquet(spark, path, rows.schema).inputFiles())
     return read_stream(spark, path, table, math.ceil(files / batches))
+
+
+def _pacing(files_per_batch: int | None) -> dict[str, str | int]:
+    # By default Spark skips a file whose timestamp is a week older than the newest one's.
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})

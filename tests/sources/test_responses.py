@@ -1,5 +1,6 @@
 """Folders of raw responses. All bodies, the broken ones too, are made up for the tests."""
 
+import gzip
 import json
 import os
 from datetime import datetime
@@ -14,6 +15,9 @@ from lapforge.plans.feed.ingest import TABLES, ingest_feed, ingest_responses
 from lapforge.sources.feed import REQUEST
 from lapforge.sources.responses import read_responses
 from lapforge.sources.tables import read_saved, read_table
+from lapforge.streaming.inputs import stream_table
+from lapforge.streaming.queries import streaming_feed_results
+from lapforge.streaming.results import LiveResults
 from tests.pages import page, result
 from tests.support import assert_matches_sql, assert_rows, csv_rows, rows_of, settings, statement_for
 
@@ -101,3 +105,37 @@ def test_the_saved_tables_equal_those_made_from_the_table(spark, small_data_dir,
     ingest_feed(read_table(spark, small_data_dir, "feed_pages"), f"{tmp_path}/direct", seasons=None)
     assert all(csv_rows(tmp_path / "raw" / name) == csv_rows(tmp_path / "direct" / name) for name in TABLES)
     assert csv_rows(tmp_path / "raw" / "Results")
+
+
+def test_packed_files_are_unpacked_and_broken_ones_keep_their_bytes(spark, tmp_path):
+    text = results_of("ana")
+    packed = gzip.compress(text.encode())
+    broken = {"cut": packed[:-4], "garbled": packed[:10] + b"\xff" * 9, "plain": text.encode(), "empty": b""}
+    bodies = {f"{name}/2024.json.gz": body for name, body in broken.items()}
+    sound = {"2024.json.gz": packed, "2024.json": text.encode()}
+    files = read_responses(spark, write_files(tmp_path, bodies | sound | {"2023.json.gz": " " * 9999}))
+    expected = [(path, "calendar", body, text if path in sound else None) for path, body in (bodies | sound).items()]
+    # Opening the file of the other season would fail.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+        assert_rows(files.where("season = 2024").select("path", "dataset", "body", "payload"), expected)
+
+
+def test_live_results_follow_raw_files_as_they_land(spark, tmp_path):
+    def after_landing(bodies: dict[str, str | bytes]) -> list[tuple]:
+        write_files(tmp_path / "responses", bodies)
+        results = LiveResults(spark, f"{tmp_path}/live").catch_up(stream_table(spark, str(tmp_path), "feed_pages"))
+        return rows_of(results, "round", "driver_driverid")
+
+    assert after_landing({"2024/1/results.json": results_of("ana", "bo")}) == [(1, "ana"), (1, "bo")]
+    later = {
+        "2024/1/results,fetched_at=20240602T000000.json": results_of("bo"),
+        "2024/1/results,fetched_at=20240603T000000.json": results_of("cut off")[:-9],
+        "season=2024/round=2/results.json.gz": gzip.compress(results_of("cy").encode()),
+    }
+    assert after_landing(later) == [(1, "bo"), (2, "cy")]
+    assert rows_of(LiveResults(spark, f"{tmp_path}/live").quarantine.read(), "round", "verdict") == [(1, "bad_json")]
+
+
+def test_raw_files_are_replayed_like_the_table(spark, small_data_dir, raw_data_dir):
+    results = streaming_feed_results(spark, raw_data_dir)
+    assert_matches_sql(results, statement_for("streaming_feed_results"), small_data_dir)
