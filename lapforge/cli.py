@@ -17,13 +17,14 @@ from lapforge.plans.results import end_to_end, from_csv
 from lapforge.plans.results.publication import publish_results
 from lapforge.plans.timing.reimport import ExportNames, features_from_export, join_exported_sessions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
-from lapforge.runtime import build_session, scratch_space
+from lapforge.runtime import build_session, materialize, scratch_space
 from lapforge.sources.csv_files import write_csv
-from lapforge.sources.imports import import_table
+from lapforge.sources.csv_scans import FILE_ORDER
+from lapforge.sources.imports import import_defects, import_table
 from lapforge.sources.schemas import SCHEMAS
 from lapforge.sources.session_store import LAYOUTS, SessionStore
 from lapforge.sources.tables import read_table, stack_saved_tables, write_parquet
-from lapforge.streaming.inputs import read_stream
+from lapforge.streaming.inputs import stream_table
 from lapforge.streaming.results import LivePitSummary, LiveResults
 from lapforge.streaming.timing import LiveFeatures, LiveLapTelemetry, LiveLeaderboard, LiveMinutes
 
@@ -125,6 +126,8 @@ def _add_table_jobs(commands: argparse.Action) -> None:
     importing = add_job("import", _run_import, "a CSV file, or a folder of them", _INPUT_HELP)
     importing.add_argument("table", choices=SCHEMAS)
     importing.add_argument("--load-no", type=int, help="load a timing table into a session store, under this number")
+    importing.add_argument("--defects", metavar="PATH", help="save the misshapen records and unreadable values there")
+    importing.add_argument("--strict", action="store_true", help="import nothing if there is such a defect")
     _add_strict_option(importing)
 
     store = add_job("store", _load_store, _INPUT_HELP, "the folder of the session store")
@@ -247,6 +250,8 @@ def _ingest_responses(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn CSV files into an input table."""
+    if args.defects or args.strict:
+        _report_defects(spark, args)
     if args.load_no is None:
         rows = import_table(spark, args.input, args.table, strict_dates=args.strict_dates)
         rows.write.parquet(f"{args.output}/{args.table}.parquet")
@@ -256,6 +261,15 @@ def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"A session store holds only {', '.join(LAYOUTS)}")
 
 
+def _report_defects(spark: SparkSession, args: argparse.Namespace) -> None:
+    defects = materialize(import_defects(spark, args.input, args.table))
+    if args.defects:
+        write_parquet(defects, args.defects)
+    if args.strict and (first := defects.orderBy(*FILE_ORDER, "column").first()):
+        where = f"{first.column} of {first.origin.file}" if first.column else first.origin.file
+        raise SystemExit(f"Nothing was imported. Defect 1 of {defects.count()}: {first.text!r} in {where}")
+
+
 def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load seasons into a session store, from those of its tables that the input has."""
     names = [name for name in LAYOUTS if exists(spark, f"{args.input}/{name}.parquet")]
@@ -281,6 +295,6 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = LiveFeatures(spark, args.output, args.input, _chosen_sessions(args))
     else:
         job = _STREAM_JOBS[args.job](spark, args.output)
-    streams = [read_stream(spark, f"{args.input}/{name}.parquet", name, args.files_per_batch) for name in job.sources]
+    streams = [stream_table(spark, args.input, name, args.files_per_batch) for name in job.sources]
     job.start(*streams, interval=args.interval).awaitTermination()
     job.result().show()

@@ -13,7 +13,7 @@ from lapforge.operators.columns import quoted, union_by_name
 from lapforge.operators.types import NESTED
 from lapforge.paths import exists, literal_path, require_path
 from lapforge.runtime import literal_table
-from lapforge.sources.csv_scans import QUOTING, survey_files
+from lapforge.sources.csv_scans import MISFIT, QUOTING, survey_files
 from lapforge.sources.publishing import publish, published_path
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -73,21 +73,24 @@ def read_csv_by_name(
     return union_by_name([literal_table(spark, schema), *scans]).select(*map(quoted, schema.names))
 
 
-def scans_by_header(spark: SparkSession, path: str | list[str], schema: StructType) -> list[DataFrame]:
+def scans_by_header(
+    spark: SparkSession, path: str | list[str], schema: StructType, with_misfits: bool = False
+) -> list[DataFrame]:
     """One scan per group of files under ``path`` that share a header, since Spark binds a schema by position.
 
     A scan has those columns of ``schema`` that its header names, and a struct ``origin``: the ``file``, the ``offset``
-    of the row's split, a ``line`` that rises within the split, and when the file was ``modified``.
+    of the row's split, a ``line`` that rises within the split, and when the file was ``modified``. ``with_misfits`` adds
+    the column ``MISFIT``: the whole text of a record that has more or fewer fields than its header, and else null.
     """
-    scans = []
+    scans, misfit = [], [StructField(MISFIT, StringType())] if with_misfits else []
     for header, scan in survey_files(spark, path):
         unread = {field.name.lower(): field for field in schema}
         layout = [
             unread.pop(name.lower(), StructField(f"_ignored_{place}", StringType()))
             for place, name in enumerate(header)
         ]
-        found = [quoted(field.name) for field in schema if field.name.lower() not in unread]
-        scans.append(scan(StructType(layout)).select(*found, "origin"))
+        found = [quoted(field.name) for field in [*schema, *misfit] if field.name.lower() not in unread]
+        scans.append(scan(StructType(layout + misfit)).select(*found, "origin"))
     return scans
 
 

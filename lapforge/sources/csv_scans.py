@@ -6,8 +6,6 @@ the raw lines, on the executors, finds each file's header and whether it has suc
 * a file without them is split like any text file;
 * a small or compressed file with them is read whole;
 * a large file with them is split too, and the lines of its broken records are put together again afterwards.
-
-Only a quote that begins a field opens quotes. Elsewhere, as in ``5" disk``, it is plain text.
 """
 
 import csv
@@ -16,13 +14,12 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapforge.operators.ordered import before_here, up_to_here
 from lapforge.paths import literal_path
-from lapforge.runtime import materialize
+from lapforge.sources.csv_quotes import ends_inside_quotes, is_white, with_records
 
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -30,12 +27,11 @@ MAX_RECORD_BYTES = 128 * 1024 * 1024
 
 ORIGIN_SCHEMA = "origin struct<file: string, offset: bigint, line: bigint, modified: timestamp>"
 FILE_ORDER = ["origin.file", "origin.offset", "origin.line"]
+# A schema may end in a text column of this name, for those records that do not have a field for every other column.
+MISFIT = "_misfit"
 
 _ORIGIN = """struct(_metadata.file_path AS file, _metadata.file_block_start AS offset,
     monotonically_increasing_id() AS line, _metadata.file_modification_time AS modified) AS origin"""
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-_SPLIT = ["file", "offset"]
 
 
 class CsvFiles(NamedTuple):
@@ -55,9 +51,10 @@ def survey_files(spark: SparkSession, path: str | list[str]) -> Iterator[CsvFile
         return
     is_large = f"_metadata.file_size > greatest({MAX_WHOLE_FILE_BYTES}, _metadata.file_block_length) AS is_large"
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr("value", _ORIGIN, is_large)
+    value = F.col("value")
     # A split scan skips a line of white space alone, although that can be a row.
-    is_irregular = _ends_inside_quotes(starts_inside=False) | (F.col("value") != "") & _is_white()
-    first_filled = F.when((F.col("origin.offset") == 0) & ~_is_white(), F.col("origin.line"))
+    is_irregular = ends_inside_quotes(value) | (value != "") & is_white(value)
+    first_filled = F.when((F.col("origin.offset") == 0) & ~is_white(value), F.col("origin.line"))
     files = (
         lines.withColumn("is_irregular", is_irregular)
         .where("origin.offset = 0 OR is_irregular")
@@ -67,7 +64,7 @@ def survey_files(spark: SparkSession, path: str | list[str]) -> Iterator[CsvFile
         .where("header IS NOT NULL")
         .withColumn("is_irregular", F.array_max("verdicts"))
     )
-    needs_mending = F.expr("is_irregular AND is_large") | F.col("header").rlike(_ENDS_INSIDE_QUOTES)
+    needs_mending = F.expr("is_irregular AND is_large") | ends_inside_quotes(F.col("header"))
     groups = files.groupBy("header", "is_irregular", needs_mending).agg(F.collect_list("file"))
     for line, is_irregular, needs_mending, uris in sorted(groups.collect()):
         if needs_mending:
@@ -76,21 +73,27 @@ def survey_files(spark: SparkSession, path: str | list[str]) -> Iterator[CsvFile
             yield CsvFiles(_names(line), partial(_scan_files, spark, uris, is_irregular))
 
 
+def _options(schema: StructType) -> dict[str, str]:
+    """Spark counts a record's fields only if it is kept from skipping those that nobody asks for."""
+    counting = {"columnNameOfCorruptRecord": MISFIT, "columnPruning": "false"}
+    return QUOTING | counting if MISFIT in schema.names else QUOTING
+
+
 def _scan_files(spark: SparkSession, uris: list[str], whole: bool, schema: StructType) -> DataFrame:
-    reader = spark.read.schema(schema).options(**QUOTING, header=True, multiLine=whole)
+    reader = spark.read.schema(schema).options(**_options(schema), header=True, multiLine=whole)
     return reader.csv(_paths(uris)).selectExpr("*", _ORIGIN)
 
 
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    parsed = records.select(F.from_csv("value", schema.toDDL(), QUOTING).alias("record"), "origin")
+    parsed = records.select(F.from_csv("value", schema.toDDL(), _options(schema)).alias("record"), "origin")
     return parsed.select("record.*", "origin")
 
 
 def _mended_files(spark: SparkSession, uris: list[str]) -> Iterator[CsvFiles]:
     """The files in groups by their first record. It may run over several lines like any other."""
-    lines = _lines_with_records(spark, uris)
+    lines = with_records(spark.read.text(_paths(uris), lineSep="\n").selectExpr("value", _ORIGIN))
     _require_bounded_records(lines)
-    headers = _records(lines.where("is_heading")).where(~_is_white()).groupBy("value")
+    headers = _records(lines.where("is_heading")).where(~is_white(F.col("value"))).groupBy("value")
     for header, own in sorted(headers.agg(F.collect_list("origin.file")).collect()):
         records = _records(lines.where(F.col("file").isin(own) & ~F.col("is_heading")))
         yield CsvFiles(_names(header), partial(_parse_records, records))
@@ -104,7 +107,7 @@ def _require_bounded_records(lines: DataFrame) -> None:
 
 def _records(lines: DataFrame) -> DataFrame:
     """The ``value`` and ``origin`` of each record. Only the lines of broken ones are shuffled for it."""
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "origin.line", "value")))["value"], "\n")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("origin.offset", "origin.line", "value")))["value"], "\n")
     broken = lines.where("NOT is_whole").groupBy("file", "record")
     mended = broken.agg(text.alias("value"), F.min("origin").alias("origin"))
     records = lines.where("is_whole").select("value", "origin").union(mended.select("value", "origin"))
@@ -112,72 +115,9 @@ def _records(lines: DataFrame) -> DataFrame:
     return records.withColumn("value", without_return).where("value != ''")
 
 
-def _lines_with_records(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Every line with the number of its ``record``, whether it ``is_whole`` as one, and whether it ``is_heading``.
-
-    A split cannot know whether it starts outside quotes (state 0) or inside (state 1), so its lines are worked out for
-    both. One row per split then carries the true state and the count of records on to the later ones.
-    """
-    in_split, in_file = Window.partitionBy(*_SPLIT).orderBy("origin.line"), Window.partitionBy("file").orderBy("offset")
-    exits = _for_both_states(lambda state: _ends_inside_quotes(bool(state)).cast("int"))
-    lines = spark.read.text(_paths(uris), lineSep="\n").select("value", exits.alias("exits"), F.expr(_ORIGIN))
-    lines = _with_entries(lines.select("*", "origin.file", "origin.offset"), in_split)
-    ends_filled_record = ~_is_white() & F.expr("exits[entries[0]] = 0")
-    lines = materialize(
-        lines.withColumns(
-            {
-                "begun": _for_both_states(lambda state: F.sum(1 - F.col("entries")[state]).over(up_to_here(in_split))),
-                "is_heading": (F.col("offset") == 0) & (_sum_before(ends_filled_record, in_split) == 0),
-                "size": F.octet_length("value"),
-            }
-        )
-    )
-    splits = lines.groupBy(*_SPLIT).agg(
-        _for_both_states(lambda state: F.expr(f"max_by(exits[entries[{state}]], origin.line)")).alias("exits"),
-        _for_both_states(lambda state: F.max(F.col("begun")[state])).alias("begun"),
-    )
-    earlier = _sum_before(F.expr("begun[entries[0]]"), in_file).alias("earlier")
-    carried = materialize(_with_entries(splits, in_file).select(*_SPLIT, F.expr("entries[0] AS state"), earlier))
-    return lines.join(carried, _SPLIT).selectExpr(
-        "*", "earlier + begun[state] AS record", "entries[state] = 0 AND exits[0] = 0 AS is_whole"
-    )
-
-
-def _with_entries(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``entries``: the state in which a line or split starts, for each state in which the window's first may.
-
-    Its ``exits`` are the states in which it ends, for each in which it may start. They keep the state, swap it, or
-    set it whatever it was. So a state follows from the last step that set it and the number of swaps since.
-    """
-    steps = steps.withColumn("swaps", _sum_before(F.expr("exits[0] > exits[1]"), window))
-    last_set = F.last(F.expr("if(exits[0] = exits[1], exits[0] + swaps, NULL)"), True).over(before_here(window))
-    entries = _for_both_states(lambda state: F.expr(f"int((coalesce(last_set, {state}) + swaps) % 2)"))
-    return steps.withColumn("last_set", last_set).withColumn("entries", entries).drop("swaps", "last_set")
-
-
-def _for_both_states(value: Callable[[int], Column]) -> Column:
-    return F.array(value(0), value(1))
-
-
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value.cast("long")).over(before_here(window)), F.lit(0))
-
-
-def _ends_inside_quotes(starts_inside: bool) -> Column:
-    line = F.concat(F.lit('"'), "value") if starts_inside else F.col("value")
-    # A last quote that follows plain text either closes a field or is text itself. That settles most lines cheaply.
-    before_last_quote = F.substring_index(F.substring_index("value", '"', -2), '"', 1)
-    may_be_open = (before_last_quote == "") | before_last_quote.endswith(",")
-    return F.when(F.col("value").contains('"'), may_be_open & line.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside)
-
-
 def _names(header: str) -> list[str]:
     return next(csv.reader([header]))
 
 
-def _is_white() -> Column:
-    return (F.col("value") < "!") & ~F.col("value").rlike(r"[^\x00-\x20]")
-
-
 def _paths(uris: list[str]) -> list[str]:
     return [literal_path(unquote(uri)) for uri in sorted(uris)]

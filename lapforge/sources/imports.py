@@ -1,6 +1,6 @@
 """Turn CSV files of the feeds, of the archive or of this library's own exports into input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from lapforge.operators.columns import union_by_name
 from lapforge.operators.ordered import OrderedScan, row_number
 from lapforge.runtime import literal_table, materialize
 from lapforge.sources.csv_files import require_columns, scans_by_header
-from lapforge.sources.csv_scans import FILE_ORDER, ORIGIN_SCHEMA
+from lapforge.sources.csv_scans import FILE_ORDER, MISFIT, ORIGIN_SCHEMA
 from lapforge.sources.schemas import SCHEMAS
 
 # The other headers that a column has in the feeds, the archive and the exports. Case never matters.
@@ -94,6 +94,7 @@ REQUIRED = {
 }
 
 _DEFAULTS = {"is_testing": "false", "received_at": "convert_timezone('UTC', origin.modified)"}
+_DEFECT_SCHEMA = f"defect string, column string, text string, {ORIGIN_SCHEMA}"
 _ORDER_IDS = ("row_id", "page_id")
 _KEY_IDS = ("driver_key", "race_id")
 
@@ -135,16 +136,8 @@ def read_with_origin(
     It is an error if no file has one of the table's ``REQUIRED`` columns, or of the further ``required`` ones.
     With ``strict_dates``, a date that is neither missing nor valid fails the job that reads it.
     """
-    schema = StructType.fromDDL(f"{SCHEMAS[table]}, source_order bigint")
-    choices = {name: [name, *HEADERS.get(table, {}).get(name, "").lower().split()] for name in schema.names}
-    headers = sorted({"driverref"}.union(*choices.values()))
-    tables = []
-    for scan in scans_by_header(spark, path, StructType([StructField(header, StringType()) for header in headers])):
-        found = {name: header for name, own in choices.items() for header in reversed(own) if header in scan.columns}
-        if table == "drivers" and "driverref" in scan.columns:
-            # The archive calls the slug driverRef, and means the number by driverId.
-            number = {"driver_key": found["driverid"]} if "driverid" in found else {}
-            found = number | found | {"driverid": "driverref"}
+    schema, tables = _schema(table), []
+    for scan, found in _scans(spark, path, table):
         values = (_value(schema[name], header, strict_dates) for name, header in found.items())
         tables.append(scan.select(*values, "origin"))
     require_columns(path, [rows.columns for rows in tables], [*REQUIRED[table], *required])
@@ -153,6 +146,46 @@ def read_with_origin(
     return rows.withColumns(defaults)
 
 
+def import_defects(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """All that importing the files would pass over: each ``defect`` with its ``column``, ``text`` and ``origin``.
+
+    ``field_count`` is a record with more or fewer fields than its header, such as one with an unquoted comma or the
+    last of a file that was cut off. It has no column, and its whole text is given. ``unreadable`` is a value that is
+    not blank but becomes null. The files are scanned as for the import, and the defects need no shuffle of their own.
+    """
+    schema, reports = _schema(table), []
+
+    def defect(kind: str, name: str | None, text: Column) -> Column:
+        return F.struct(F.lit(kind).alias("defect"), F.lit(name).cast("string").alias("column"), text.alias("text"))
+
+    for scan, found in _scans(spark, path, table, with_misfits=True):
+        defects = [defect("field_count", None, F.col(MISFIT))]
+        for name, header in found.items():
+            is_lost = _value(schema[name], header, strict_dates=False).isNull() & F.col(header).rlike(r"\S")
+            defects.append(defect("unreadable", name, F.when(is_lost, F.col(header))))
+        reports.append(scan.select(F.inline(F.array(*defects)), "origin").where("text IS NOT NULL"))
+    return union_by_name([literal_table(spark, _DEFECT_SCHEMA), *reports])
+
+
+def _schema(table: str) -> StructType:
+    return StructType.fromDDL(f"{SCHEMAS[table]}, source_order bigint")
+
+
+def _scans(
+    spark: SparkSession, path: str | list[str], table: str, with_misfits: bool = False
+) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+    """The files as text, in groups, each with the header under which it has a column of ``table``."""
+    choices = {name: [name, *HEADERS.get(table, {}).get(name, "").lower().split()] for name in _schema(table).names}
+    texts = StructType([StructField(header, StringType()) for header in sorted({"driverref"}.union(*choices.values()))])
+    for scan in scans_by_header(spark, path, texts, with_misfits):
+        found = {name: header for name, own in choices.items() for header in reversed(own) if header in scan.columns}
+        if table == "drivers" and "driverref" in scan.columns:
+            # The archive calls the slug driverRef, and means the number by driverId.
+            number = {"driver_key": found["driverid"]} if "driverid" in found else {}
+            found = number | found | {"driverid": "driverref"}
+        yield scan, found
+
+
 def _value(field: StructField, header: str, strict_dates: bool) -> Column:
     if strict_dates and field.dataType == DateType():
         value = to_date(header, strict=True)

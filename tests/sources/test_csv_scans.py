@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 from collections.abc import Iterator
 from pathlib import Path
 from unittest.mock import patch
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapforge.cli import main
 from lapforge.operators.columns import union_by_name
 from lapforge.sources import csv_scans
 from lapforge.sources.csv_files import scans_by_header
 from lapforge.sources.csv_scans import FILE_ORDER
-from lapforge.sources.imports import import_table
-from tests.support import assert_rows, settings
+from lapforge.sources.imports import import_defects, import_table
+from lapforge.sources.tables import read_saved
+from tests.support import assert_rows, final_plan, rows_of, settings
 
 ONE_LINE = [None, "NA", "a,b", '"', '""', 'say "hi", then', "back\\", " ", " padded ", "#hash", "Zoë 車", "long " * 90]
 BROKEN = ["two\nlines", "\n", "\n\n \n", '"\n"', '7,"x"\n8,y\n', "lone\rreturn", "both\r\nends\r", "many\n" * 3000]
@@ -116,3 +119,45 @@ def test_rows_without_ids_are_numbered_through_all_splits(spark, tmp_path):
     (tmp_path / "drivers.csv").write_text("driverId\n" + "".join(f"d{number}\n" for number in range(9000, 0, -1)))
     imported = import_table(spark, str(tmp_path), "drivers").select("driver_key", "driverid")
     assert_rows(imported, [(9001 - number, f"d{number}") for number in range(1, 9001)])
+
+
+def test_a_record_may_break_at_every_place_of_a_run_of_lines(spark, tmp_path):
+    texts = [text for breaks in (1, 2, 63, 64, 65, 130) for gap in range(66) for text in ["\n" * breaks, *"a" * gap]]
+    expected = write_file(tmp_path / "runs.csv", texts)
+    assert in_file_order(scan(spark, tmp_path)) == expected
+
+
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    write_file(tmp_path / "one break.csv", [*ONE_LINE * 100, "two\nlines", *ONE_LINE * 100])
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", final_plan(scan(spark, tmp_path)))
+    assert [re.sub(r"#\w+", "", keys) for keys in shuffles] == ["file, record"]
+
+
+@pytest.mark.parametrize(("name", "copies"), [("Ana", 1), ('"A\nna"', 1), ("Ana", 900), ('"A\nna"', 900)])
+def test_every_way_of_reading_finds_the_same_defects(spark, tmp_path, name, copies):
+    sound = [f"ana,{name},7.0,1990-01-31", "bo,, ,"] * copies
+    faulty = ["cy,Cy,seven,1990-02-30", "di,Di,8,1990-01-31,more", "ed,E"]
+    header = "driverId,givenName,permanentNumber,dateOfBirth"
+    (tmp_path / "drivers.csv").write_text("\n".join([header, *sound, *faulty]))
+    assert_rows(
+        import_defects(spark, str(tmp_path), "drivers").drop("origin"),
+        [
+            ("unreadable", "permanentnumber", "seven"),
+            ("unreadable", "dateofbirth", "1990-02-30"),
+            ("field_count", None, faulty[1]),
+            ("field_count", None, faulty[2]),
+        ],
+    )
+
+
+def test_a_strict_import_names_the_first_defect_and_imports_nothing(spark, tmp_path):
+    source, table = tmp_path / "drivers.csv", tmp_path / "data" / "drivers.parquet"
+    command = ["import", "drivers", "--input", str(source), "--output", str(table.parent), "--strict"]
+    source.write_text("driverId,note\nana,one\nbo,two, three\ncy\n")
+    with pytest.raises(SystemExit, match="1 of 2: 'bo,two, three' in .*drivers.csv"):
+        main([*command, "--defects", f"{tmp_path}/defects"])
+    assert rows_of(read_saved(spark, f"{tmp_path}/defects"), "text") == [("bo,two, three",), ("cy",)]
+    assert not table.exists()
+    source.write_text("driverId,note\nana,one\n")
+    main(command)
+    assert rows_of(read_saved(spark, str(table)), "driverid") == [("ana",)]
