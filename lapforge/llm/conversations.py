@@ -2,9 +2,10 @@
 
 A repaired conversation is empty, or an optional system turn followed by whole exchanges of user and assistant.
 
-Faults are found on digests, so a text is shuffled only once, when the repaired turns are put together. Rows are
-parsed in blocks of bounded size, each from every stack top that it could start at. The cheapest route through a
-conversation's blocks is then chosen from their costs alone. So a conversation of any length spreads over all tasks.
+Rows are parsed in blocks of bounded size. A conversation that fits one block is brought together by a single shuffle
+and repaired in place. A longer one has its faults found on digests, and each of its blocks is parsed from every stack
+top that it could start at. The cheapest route through the blocks is then chosen from their costs alone. So a
+conversation of any length spreads over all tasks.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,22 +27,27 @@ from lapforge.operators.ordered import OrderedScan, last_before, row_number
 from lapforge.runtime import materialize
 
 BLOCK_ROWS = 512
+BLOCK_BYTES = 256 * 1024
 FAULTS = ["blank", "duplicate", "truncated", "illegal"]
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _SLOT = ["conv_id", "turn", "role"]
 _OPTIONS = "options array<struct<entry: int, exit: int, cost: bigint, size: bigint>>, audits array<string>"
 _ROUTE = "route array<struct<choice: int, cost: bigint, ending: string, turns_before: bigint, turns_in_all: bigint>>"
+_EDITS = "edits array<struct<edit: string, row: int>>"
+_EDITS_TYPE = pa.list_(pa.struct({"edit": pa.string(), "row": pa.int32()}))
 _DIGESTS_PER_BATCH = 4096
 
 
 class RepairedConversations(NamedTuple):
-    """The two results of ``repair_conversations``."""
+    """The results of ``repair_conversations``."""
 
     report: DataFrame
     """Per ``conv_id``: the ``gaps`` in its turns, its ``FAULTS``, and the ``cost`` and ``audit`` of its edits."""
     turns: DataFrame
     """``conv_id``, ``turn`` counted from 0, ``role``, ``text``, the ``edit`` behind the row and its ``source_turn``."""
+    stretches: DataFrame
+    """The same as lists of consecutive ``turns`` of a ``conv_id``, and whether a list ``is_whole`` by itself."""
 
 
 def repair_conversations(
@@ -69,20 +75,27 @@ def repair_conversations(
         F.coalesce(column(role_col).cast("string"), F.lit("")).alias("role"),
         F.coalesce(column(text_col).cast("string"), F.lit("")).alias("text"),
     )
-    content = F.concat(F.to_json(F.struct("conv_id", "role")), "text")
-    rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2(content, 256), 1, 32)))
-    blocks = _blocks(_with_faults(_distinct_rows(rows)), block_rows)
-    parse = partial(_parse_blocks, costs)
-    parsed = materialize(with_fields(blocks, parse, _OPTIONS, F.array_join("rows.tokens", ""), F.col("block")))
-    repaired = materialize(_along_cheapest_route(parsed, costs))
-    return RepairedConversations(_report(repaired), _repaired_turns(repaired, rows))
+    is_long = (F.count("*") > block_rows) | (F.sum(F.octet_length("role") + F.octet_length("text")) > BLOCK_BYTES)
+    long_ones = materialize(rows.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id"))
+    report, stretches = _repair_whole(join_with_null_keys(rows, long_ones, ["conv_id"], "left_anti"), costs)
+    if not long_ones.isEmpty():
+        long_rows = join_with_null_keys(rows, long_ones, ["conv_id"], "left_semi")
+        long_report, long_stretches = _repair_in_blocks(long_rows, costs, block_rows)
+        report, stretches = report.unionByName(long_report), stretches.unionByName(long_stretches)
+    return RepairedConversations(report, stretches.select("conv_id", F.inline("turns")), stretches)
 
 
-def transcript_digests(turns: DataFrame) -> DataFrame:
-    """Per ``conv_id`` of repaired turns, the ``sha256`` of its lines ``role:text``, to tell transcripts apart.
+def transcript_digests(stretches: DataFrame) -> DataFrame:
+    """Per ``conv_id`` that has repaired turns, the ``sha256`` of its lines ``role:text``, to tell transcripts apart.
 
-    The hash cannot be computed in parts, so a conversation's turns stream through it in order, a batch at a time.
+    The hash cannot be computed in parts, so a long conversation's turns stream through it in order, a batch at a time.
     """
+    transcript = F.array_join(F.expr("transform(turns, own -> concat(own.role, ':', own.text))"), "\n")
+    whole = stretches.where("is_whole AND size(turns) > 0").select("conv_id", F.sha2(transcript, 256).alias("sha256"))
+    return whole.union(_streamed_digests(stretches.where("NOT is_whole").select("conv_id", F.inline("turns"))))
+
+
+def _streamed_digests(turns: DataFrame) -> DataFrame:
     prepare_workers(turns.sparkSession)
     lines = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn")
     lines = lines.select("conv_id", F.expr("binary(concat(if(turn = 0, '', '\\n'), role, ':', text)) AS line"))
@@ -104,11 +117,99 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return lines.mapInArrow(digest_partition, schema)
 
 
+def _repair_whole(rows: DataFrame, costs: EditCosts) -> tuple[DataFrame, DataFrame]:
+    """The report and the stretches of conversations that are one block each. Only their tokens leave the JVM."""
+
+    def token(row: Column, place: Column) -> Column:
+        is_seen = F.exists(F.slice("rows", 1, place), lambda own: (own.text == row.text) & (own.role == row.role))
+        last_character = _last_character(row.text)
+        return F.when(last_character != "", F.when(is_seen, DOOMED).otherwise(_token(row.role, last_character)))
+
+    def turn(edit: Column, place: Column) -> Column:
+        source = F.get("rows", edit.row)
+        return _repaired_turn(place.cast("long"), F.size("edits"), edit.edit, source.turn, source.role, source.text)
+
+    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"))
+    gathered = gathered.withColumn("tokens", F.transform("rows", token))
+    found, tokens = f"cost bigint, audit string, {_EDITS}", F.array_join("tokens", "", DOOMED)
+    parsed = with_fields(gathered, partial(_parse_whole, costs), found, tokens)
+    symbols = F.array_join(F.transform("rows.role", _symbol), "")
+    faults = {
+        "blank": F.size("rows") - F.length(F.array_join("tokens", "")),
+        "duplicate": F.regexp_count(F.array_join("tokens", ""), F.lit(DOOMED)),
+        "truncated": F.regexp_count(F.array_join("tokens", ""), F.lit("[A-Z]")),
+        "illegal": F.size("rows") - 1 - F.regexp_count(symbols, F.lit("(?=su|ua|au).")),
+    }
+    known_turns = F.size(F.array_distinct(F.array_compact("rows.turn")))
+    repaired = materialize(
+        parsed.select(
+            "conv_id",
+            _gaps(F.array_min("rows.turn"), F.array_max("rows.turn"), known_turns),
+            *(faults[name].cast("long").alias(name) for name in FAULTS),
+            *("cost", "audit"),
+            F.transform("edits", turn).alias("turns"),
+        )
+    )
+    return repaired.drop("turns"), repaired.select("conv_id", "turns", F.lit(True).alias("is_whole"))
+
+
+def _parse_whole(costs: EditCosts, tokens: pa.Array) -> list[pa.Array]:
+    """The cost, audit and surviving edits of each conversation. Those with equal tokens are parsed once."""
+    distinct = tokens.dictionary_encode()
+    repairs = (
+        min(repair.then(cheapest_ending(top, costs)) for top, repair in cheapest_repairs(START, own, costs).items())
+        for own in distinct.dictionary.to_pylist()
+    )
+    prices, audits = map(pa.array, zip(*repairs))
+    [edits] = _surviving_edits(audits, distinct.dictionary)
+    return [values.take(distinct.indices) for values in (prices, audits, pa.array(edits, _EDITS_TYPE))]
+
+
+def _repair_in_blocks(rows: DataFrame, costs: EditCosts, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The report and the stretches of conversations of any length."""
+    content = F.concat(F.to_json(F.struct("conv_id", "role")), "text")
+    rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2(content, 256), 1, 32)))
+    blocks = _blocks(_with_faults(_distinct_rows(rows)), block_rows)
+    parse = partial(_parse_blocks, costs)
+    parsed = materialize(with_fields(blocks, parse, _OPTIONS, F.array_join("rows.tokens", ""), F.col("block")))
+    repaired = materialize(_along_cheapest_route(parsed, costs))
+    return _report(repaired), _repaired_turns(repaired, rows)
+
+
+def _last_character(text: Column) -> Column:
+    return F.substring(F.rtrim(text, F.lit(_WHITE_SPACE)), -1, 1)
+
+
+def _symbol(role: Column) -> Column:
+    initial = F.left(role, F.lit(1))
+    return F.when(initial.isin(*"sua"), initial).otherwise("o")
+
+
+def _token(role: Column, last_character: Column) -> Column:
+    return F.when(last_character.isin(*".!?"), _symbol(role)).otherwise(F.translate(_symbol(role), "suao", "SUAO"))
+
+
+def _gaps(first_turn: Column, last_turn: Column, known_turns: Column) -> Column:
+    missing = (last_turn.cast("decimal(20, 0)") - first_turn + 1 - known_turns).try_cast("long")
+    return F.when(known_turns == 0, 0).otherwise(missing).alias("gaps")
+
+
+def _repaired_turn(turn: Column, total: Column, edit: Column, source: Column, role: Column, text: Column) -> Column:
+    due_role = F.when((total - turn) % 2 == 1, "assistant").otherwise("user")
+    return F.struct(
+        turn.alias("turn"),
+        F.when(edit == "K", role).otherwise(due_role).alias("role"),
+        F.coalesce(text, F.lit("")).alias("text"),
+        edit.alias("edit"),
+        F.when(edit != "I", source).alias("source_turn"),
+    )
+
+
 def _distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies``. Its text comes along, as ``tie``, only where the order depends on it."""
     is_tied = F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))
     ties = materialize(rows.groupBy(*_SLOT).agg(is_tied.alias("is_tied")).where("is_tied"))
-    last_character = F.substring(F.rtrim("text", F.lit(_WHITE_SPACE)), -1, 1).alias("last_character")
+    last_character = _last_character(F.col("text")).alias("last_character")
     return materialize(
         join_with_null_keys(rows, ties, _SLOT, "left")
         .groupBy(*_SLOT, "digest", F.expr("if(is_tied, text, NULL) AS tie"), last_character)
@@ -128,8 +229,7 @@ def _with_faults(distinct: DataFrame) -> DataFrame:
     is_blank, initial = F.col("last_character") == "", F.col("initial")
     may_stay = ~is_blank & F.expr("first IS NULL OR first.turn <=> turn")
     is_cut_off = may_stay & ~F.col("last_character").isin(*".!?")
-    symbol = F.when(initial.isin(*"sua"), initial).otherwise("o")
-    token = F.when(is_cut_off, F.upper(symbol)).when(may_stay, symbol).otherwise(DOOMED)
+    token = F.when(may_stay, _token(initial, F.col("last_character"))).otherwise(DOOMED)
     follows_wrongly = ~F.concat("previous.initial", "initial").isin("su", "ua", "au")
     return ordered.withColumns(
         {
@@ -202,9 +302,8 @@ def _along_cheapest_route(parsed: DataFrame, costs: EditCosts) -> DataFrame:
 
 
 def _report(repaired: DataFrame) -> DataFrame:
-    missing_turns = "try_cast(cast(max(last_turn) AS decimal(20, 0)) - min(first_turn) + 1 - sum(new_turns) AS bigint)"
     return repaired.groupBy("conv_id").agg(
-        F.expr(f"if(sum(new_turns) = 0, 0, {missing_turns}) AS gaps"),
+        _gaps(F.min("first_turn"), F.max("last_turn"), F.sum("new_turns")),
         *(F.sum(name).alias(name) for name in [*FAULTS, "cost"]),
         F.array_join(F.sort_array(F.collect_list(F.struct("block", "audit")))["audit"], "").alias("audit"),
     )
@@ -221,8 +320,7 @@ def _surviving_edits(audits: pa.Array, tokens: pa.Array) -> list[list]:
 
 
 def _repaired_turns(repaired: DataFrame, rows: DataFrame) -> DataFrame:
-    schema = "edits array<struct<edit: string, row: int>>"
-    blocks = with_fields(repaired, _surviving_edits, schema, F.col("audit"), F.col("rows.tokens"))
+    blocks = with_fields(repaired, _surviving_edits, _EDITS, F.col("audit"), F.col("rows.tokens"))
     # An inserted turn has no source. It gets one that matches nothing but is its own, so that no key is hot.
     turns = blocks.selectExpr(
         "conv_id",
@@ -234,11 +332,6 @@ def _repaired_turns(repaired: DataFrame, rows: DataFrame) -> DataFrame:
         )))""",
     )
     texts = rows.select(F.struct("digest", "turn").alias("source"), "role", "text").dropDuplicates(["source"])
-    return turns.join(texts, "source", "left").selectExpr(
-        "conv_id",
-        "turn",
-        "CASE WHEN edit = 'K' THEN role WHEN (turns_in_all - turn) % 2 = 1 THEN 'assistant' ELSE 'user' END AS role",
-        "coalesce(text, '') AS text",
-        "edit",
-        "if(edit = 'I', NULL, source.turn) AS source_turn",
-    )
+    turn = _repaired_turn(*map(F.col, ["turn", "turns_in_all", "edit", "source.turn", "role", "text"]))
+    filled = turns.join(texts, "source", "left")
+    return filled.select("conv_id", F.array(turn).alias("turns"), F.lit(False).alias("is_whole"))

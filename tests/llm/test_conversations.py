@@ -92,15 +92,16 @@ def test_odd_conversations_are_repaired_as_by_a_search_whatever_the_blocks(spark
     rows += rows[::9]
     expected = repair_by_search(rows, costs)
     chats = with_clashes(frame(spark, SCHEMA, rows).repartition(3), "digest place block cost audit edit")
-    report, turns = repair_conversations(chats, costs, block_rows=block_rows)
+    report, turns, stretches = repair_conversations(chats, costs, block_rows=block_rows)
     assert_rows(report, [(conv_id, *own[:-1]) for conv_id, own in expected.items()])
     repaired = [(conv_id, place, *turn) for conv_id, own in expected.items() for place, turn in enumerate(own[-1])]
     assert_rows(turns.drop("edit", "source_turn"), repaired)
-    assert_rows(transcript_digests(turns), [(key, digest_of(own[-1])) for key, own in expected.items() if own[-1]])
+    assert_rows(transcript_digests(stretches), [(key, digest_of(own[-1])) for key, own in expected.items() if own[-1]])
 
 
-def test_a_worked_example_under_other_column_names(spark):
-    long_answer = "So it goes. " * 200_000
+@pytest.mark.parametrize("sentences", [2, 200_000])
+def test_a_worked_example_under_other_column_names(spark, sentences):
+    long_answer = "So it goes. " * sentences
     rows = [
         ("a", 0, "system", "Be brief."),
         ("a", 1, "user", "Why?"),
@@ -110,7 +111,7 @@ def test_a_worked_example_under_other_column_names(spark):
         ("a", 6, "user", "Thanks!"),
     ]
     chats = frame(spark, "`chat.id` string, step int, who string, body string", rows)
-    report, turns = repair_conversations(chats, EditCosts(), "chat.id", "step", "who", "body")
+    report, turns, _ = repair_conversations(chats, EditCosts(), "chat.id", "step", "who", "body")
     assert rows_of(report) == [("a", 2, 1, 1, 0, 2, 10, "KKDIKDR")]
     assert rows_of(turns.drop("conv_id")) == [
         (0, "system", "Be brief.", "K", 0),
@@ -124,14 +125,14 @@ def test_a_worked_example_under_other_column_names(spark):
 def test_a_conversation_that_holds_most_rows_is_repaired_in_slices(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"Line {turn}.") for turn in range(6000) if turn != 3001]
     rows += [(1, 6000, "user", "Line 0.")] * 2000 + [(2, 0, "assistant", "Hello.")]
-    report, turns = repair_conversations(frame(spark, SCHEMA, rows).repartition(4))
+    report, turns, _ = repair_conversations(frame(spark, SCHEMA, rows).repartition(4))
     audit = "K" * 3001 + "I" + "K" * 2998 + "D" * 2000
     assert_rows(report, [(1, 1, 0, 2000, 0, 2000, 6002, audit), (2, 0, 0, 0, 0, 0, 2, "IK")])
     assert_rows(turns.where("conv_id = 1").drop("edit", "source_turn"), [*rows[:5999], (1, 3001, "assistant", "")])
 
 
 def test_an_empty_table_gives_empty_results_and_free_insertions_are_refused(spark):
-    report, turns = repair_conversations(frame(spark, SCHEMA, []))
-    assert rows_of(report) == rows_of(turns) == rows_of(transcript_digests(turns)) == []
+    report, turns, stretches = repair_conversations(frame(spark, SCHEMA, []))
+    assert rows_of(report) == rows_of(turns) == rows_of(transcript_digests(stretches)) == []
     with pytest.raises(ValueError, match="must cost"):
         EditCosts(insert=0)
