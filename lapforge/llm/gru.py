@@ -13,7 +13,7 @@ from lapforge.llm.numerics import Adam
 
 END = 0
 
-_TOKENS_PER_WINDOW = 8192
+_TOKENS_PER_WINDOW = 16384
 _MAX_WINDOW_STEPS = 512
 # The gates of this many lanes still fit the processor's cache.
 _MAX_LANES = 1024

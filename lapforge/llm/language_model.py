@@ -34,7 +34,6 @@ from lapforge.llm.gru import END, Network
 from lapforge.llm.texts import bounds_of, mix, sums_between
 from lapforge.llm.word_code import WordCode
 from lapforge.operators.joins import lookup
-from lapforge.operators.ordered import OrderedScan, row_number
 from lapforge.runtime import LoopState
 
 # The more documents advance side by side, the less a step costs each of them.
@@ -129,9 +128,7 @@ def count_words(docs: DataFrame, settings: Settings = Settings(), text_col: str
     texts = docs.select(column(text_col).cast("string").alias("text"))
     counted, state = texts.mapInArrow(_count_words, "word binary, count long"), LoopState()
     counts = state.advance(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    order = [-F.floor(2 * F.log2("count")), F.substring("word", 1, _ORDERING_BYTES), F.xxhash64("word")]
-    ranked = OrderedScan.fit(counts, [], order).apply(counts, rank=row_number())
-    table = state.advance(ranked.withColumn("rank", F.col("rank") - 1))
+    table = _ranked(counts, state)
     words, *totals = table.selectExpr("count(*)", "coalesce(sum(count), 0)", "count_if(count = 1)").first()
     listed = table.where(f"rank < {settings.listed_words} AND count > 1 AND length(word) <= {_MAX_LISTED_WORD_BYTES}")
     code = WordCode(words, settings.own_tokens, settings.radix)
@@ -236,6 +233,20 @@ def score_spelled(spelled: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _ranked(counts: DataFrame, state: LoopState) -> DataFrame:
+    """Add each word's ``rank``. A sort numbers the words within its ranges, and one size per range is collected."""
+    rarity = F.unhex(F.hex(255 - F.floor(2 * F.log2("count"))))
+    key = F.concat(rarity, F.substring("word", 1, _ORDERING_BYTES))
+    places = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
+    ordered = counts.withColumn("key", key).orderBy("key", F.xxhash64("word"))
+    ordered = state.advance(ordered.select("word", "count", *places))
+    shifts, earlier = {}, 0
+    for number, first, size in sorted(ordered.groupBy("range").agg(F.min("place"), F.count("*")).collect()):
+        shifts[number], earlier = earlier - first, earlier + size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return ordered.selectExpr("word", "count", f"place + array({listed})[range] AS rank")
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and each text's bounds among them."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
