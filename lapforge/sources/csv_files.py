@@ -79,8 +79,8 @@ def scans_by_header(
     """One scan per group of files under ``path`` that share a header, since Spark binds a schema by position.
 
     A scan has those columns of ``schema`` that its header names, and a struct ``origin``: the ``file``, the ``offset``
-    of the row's split, a ``line`` that rises within the split, and when the file was ``modified``. ``with_misfits`` adds
-    the column ``MISFIT``: the whole text of a record that has more or fewer fields than its header, and else null.
+    of the row's split, a ``line`` that rises within the split, and when the file was ``modified``. ``with_misfits``
+    adds the column ``MISFIT``: the whole text of a record with more or fewer fields than its header, and else null.
     """
     scans, misfit = [], [StructField(MISFIT, StringType())] if with_misfits else []
     for header, scan in survey_files(spark, path):
