@@ -96,7 +96,7 @@ def test_digests_of_secrets_and_licenses(spark, tmp_path):
     # The token is made up for the test.
     text = f"token = {'a1' * 12}\nAll rights reserved. Under the MIT license, CC BY-NC, under the MIT License"
     folder = write_documents(spark, tmp_path, [(1, text, None), (2, None, None)])
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:0:32,hex:8:32"
     secrets = queries.document_secrets(spark, folder)
     assert_rows(secrets, [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")])
     licensed = (1, 16, 3, 5, 12, "cc-by-nc,mit", "all-rights-reserved,cc-by-nc,mit", 0.85)

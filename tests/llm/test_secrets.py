@@ -78,9 +78,9 @@ def test_unseen_examples_are_tagged_exactly(tagger):
 def test_the_patterns_at_their_edges(spark, untrained):
     access = "AKIA" + "X" * 16
     cases = {
-        f'😀 Token = "{HEX}"': [("assign", 11, 35), ("hex", 11, 35)],
-        "passwd:12345 API_KEY':  'abc/+=": [("assign", 25, 31)],
-        "token=secret=abcdef": [("assign", 6, 19)],
+        f'😀 Token = "{HEX}"': [("assign", 2, 35), ("hex", 11, 35)],
+        "passwd:12345 API_KEY':  'abc/+=": [("assign", 13, 31)],
+        "token=secret=abcdef": [("assign", 0, 19)],
         "secret=token = abcdef": [],
         "token\t=abcdefg toKen=abcdefg ſecret=abcdefg": [],
         f"{access[:-1]} x{access}z": [("access", 21, 41)],
@@ -92,6 +92,12 @@ def test_the_patterns_at_their_edges(spark, untrained):
     assert [list(map(tuple, rows[number].secrets)) for number in range(len(cases))] == list(cases.values())
 
 
+def test_an_assignment_is_found_from_its_name_but_only_its_value_is_measured_and_redacted(spark, untrained):
+    docs = documents(spark, ["my password = 'abcdef', password = 'abcde'"])
+    assert list(map(tuple, by_id(find_secrets(docs, untrained))[0].secrets)) == [("assign", 3, 21)]
+    assert_rows(redact_secrets(docs, untrained).select("text"), [("my password = '[REDACTED]', password = 'abcde'",)])
+
+
 def test_the_tagger_adds_what_no_pattern_finds_and_spares_look_alikes(spark, tagger):
     secrets = {
         "curl -H Authorization: Bearer {} and so on": made_up_key(32),
@@ -148,7 +154,7 @@ def base_spans_by_walking(text: str) -> list[tuple[str, int, int]]:
         while place < len(text):
             start, end = read(place)
             if end - start >= least:
-                spans.append((kind, start, end))
+                spans.append((kind, place, end))
             place = end if end > start else place + 1
     return sorted(spans, key=lambda span: span[1])
 
