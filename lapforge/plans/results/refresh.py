@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lapforge.keys import CONSTRUCTOR, ENTRY, RACE
 from lapforge.operators.columns import stack_tables, union_by_name
-from lapforge.operators.joins import KeySet, lookup
+from lapforge.operators.joins import lookup
 from lapforge.plans.feed.tables import ordered_feed_table
 from lapforge.plans.feed.upserts import INITIAL_ROWS, merged_calendar
 from lapforge.plans.results.end_to_end import FEED_INPUTS
@@ -69,7 +69,7 @@ class ModellingStore:
 
     def read(self) -> DataFrame:
         """The modelling table. ``merge_action`` says what the latest delivery with a row's result did to it."""
-        return self._modelling_table(self._modelling_rows(None).schema).read()
+        return self._modelling_table(self._modelling_rows([]).schema).read()
 
     def _fill(self, data_dir: str, load: int) -> None:
         self.drivers.overwrite(read_table(self._spark, data_dir, "drivers"))
@@ -88,8 +88,9 @@ class ModellingStore:
             return materialize(rows.withColumn("row_id", F.array("page_offset", "item_no")).select(*stored_columns))
 
         incoming = dict(zip(MERGE_KEYS, run_together(self._spark, flatten, MERGE_KEYS)))
-        seasons = KeySet(union_by_name(rows.where(_has_key(name)).select("season") for name, rows in incoming.items()))
-        earlier = seasons.narrow(self.tables["race_results"].loads.read()).where(F.col(LOAD) < load)
+        touched = union_by_name(rows.where(_has_key(name)).select("season") for name, rows in incoming.items())
+        seasons = sorted(row.season for row in touched.distinct().collect())
+        earlier = _of_seasons(self.tables["race_results"].loads.read(), seasons).where(F.col(LOAD) < load)
         known = earlier.select(*ENTRY).distinct().withColumn("merge_action", F.lit("replaced"))
         results = lookup(incoming["race_results"], known, ENTRY).na.fill({"merge_action": "inserted"})
         self._merge(incoming | {"race_results": results}, load)
@@ -102,22 +103,35 @@ class ModellingStore:
         keyed = {self.tables[name]: rows.where(_has_key(name)) for name, rows in tables.items()}
         run_together(self._spark, lambda table: table.merge(keyed[table], load), keyed)
 
-    def _rebuild(self, seasons: KeySet | None) -> None:
+    def _rebuild(self, seasons: list[int] | None) -> None:
         rows = self._modelling_rows(seasons)
         self._modelling_table(rows.schema).overwrite(rows)
 
-    def _modelling_rows(self, seasons: KeySet | None) -> DataFrame:
+    def _modelling_rows(self, seasons: list[int] | None) -> DataFrame:
         tables = {name: table.read() for name, table in (self.tables | {"session_features": self.features}).items()}
-        chosen = {name: seasons.narrow(rows) if seasons else rows for name, rows in tables.items()}
+        chosen = {name: rows if seasons is None else _of_seasons(rows, seasons) for name, rows in tables.items()}
         return training_table(TrainingInputs(**chosen, drivers=self.drivers.read()))
 
     def _modelling_table(self, schema: StructType) -> PartitionedTable:
         return PartitionedTable(self._spark, f"{self._folder}/training_table", schema, ["season"])
 
 
+def _of_seasons(rows: DataFrame, seasons: list[int]) -> DataFrame:
+    """The rows of some seasons; the folders of the others are not opened.
+
+    With ``isin``, Spark would also prune each side of every join by a subquery that repeats the other side. That finds
+    nothing more to skip, and doubles the plan with each join.
+    """
+    return rows.where(F.array_contains(F.lit(seasons).cast("array<int>"), F.col("season")))
+
+
 def _of_latest_load(keys: list[str], loaded: DataFrame) -> DataFrame:
-    """A load may have several rows of a key, and together they replace all its earlier ones."""
-    return lookup(loaded, loaded.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_semi")
+    """A load may have several rows of a key, and together they replace all its earlier ones.
+
+    The first load, which holds most rows, replaces nothing. So only the keys of the later ones are looked up.
+    """
+    latest = loaded.where(F.col(LOAD) > 0).groupBy(*keys).agg(F.max(LOAD).alias("latest_load"))
+    return lookup(loaded, latest, keys).where(f"{LOAD} = coalesce(latest_load, 0)").drop("latest_load")
 
 
 def _schema(table: str) -> str:
