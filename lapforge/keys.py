@@ -15,14 +15,16 @@ SESSION = [*RACE, "session_type"]
 CAR = [*SESSION, "driver_number"]
 LAP = [*CAR, "lap_number"]
 
-# A table with a few rows per race is partitioned by runs of round numbers. Those stay small however large a season is.
+# Races that share folders go by runs of round numbers. The runs are dealt out to a fixed number of groups, because
+# every folder costs a listing, a file and a rename however few rows it holds.
 RACE_GROUP = ["season", "round_group"]
 ROUNDS_PER_GROUP = 256
+GROUPS_PER_SEASON = 16
 
 
 def with_round_group(df: DataFrame) -> DataFrame:
     """``df`` with the column that ``RACE_GROUP`` needs."""
-    return df.withColumn("round_group", F.expr(f"round div {ROUNDS_PER_GROUP}"))
+    return df.withColumn("round_group", F.expr(f"(round div {ROUNDS_PER_GROUP}) % {GROUPS_PER_SEASON}"))
 
 
 class Seasons(NamedTuple):

@@ -43,7 +43,9 @@ class PartitionedTable:
         rows = rows.withColumns({name: F.lit(value) for name, value in constants.items()})
         rows = rows.selectExpr(*self.schema.names)
         if varying := [name for name in self.partition_by if name not in constants]:
-            rows = rows.hint("rebalance", *varying)
+            # Without adaptive execution, as in the batches of a stream with state, Spark ignores the hint.
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+            rows = rows.hint("rebalance", *varying) if is_adaptive else rows.repartition(*varying)
         if self.partition_by:
             rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition_by)
         else:

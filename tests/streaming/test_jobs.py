@@ -84,6 +84,14 @@ def test_the_pit_summary_carries_on_after_a_stop(spark, tmp_path):
     assert_rows(live.run(), [(2023, 1, "ana", 2, 50.0, 25.0, 3.0), (2023, 1, "bo", 1, 0.0, None, 9.0)])
 
 
+def test_the_pit_summary_writes_few_files_however_many_races_and_tasks_there_are(spark, tmp_path):
+    live = Deployment(spark, tmp_path, LivePitSummary)
+    entries = [(256 * run, f"driver {number}") for run in range(40) for number in range(10)]
+    live.deliver(pit_stops=[{"season": 2023, "round": race, "driverid": name, "stop_no": 1} for race, name in entries])
+    assert_rows(live.run().select("round", DRIVER, "pitstop_count"), [(*entry, 1) for entry in entries])
+    assert len(list(tmp_path.glob("out/pit_summary*/**/*.parquet"))) == 2 * 16
+
+
 def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     live = Deployment(spark, tmp_path, LiveMinutes)
     live.deliver(car_samples=[sample(0)])
