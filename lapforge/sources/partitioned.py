@@ -76,6 +76,10 @@ class MergedTable(PartitionedTable):
     def merge(self, rows: DataFrame, load: int | str) -> None:
         """Keep ``rows`` as that load, and compute the partitions that they touch again. No other one is read."""
         self.loads.overwrite(rows, load=load)
+        self.recompute(load)
+
+    def recompute(self, load: int | str) -> None:
+        """Compute the partitions that a kept load touches again."""
         loaded = self.loads.read()
         if self.partition_by:
             loaded = KeySet(loaded.where(F.col(LOAD) == load).select(*self.partition_by)).narrow(loaded)

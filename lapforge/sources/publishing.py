@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapforge.paths import exists, find_paths, locate
 
-_WRITTEN_BY_SPARK = re.compile(r"part-\d.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
+_WRITTEN_BY_SPARK = re.compile(r"part-\d.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc|\w+=.*")
 
 # The staging folders of the open block, each with the path that it is meant for once it is whole.
 _staged: ContextVar[dict[str, str | None] | None] = ContextVar("staged", default=None)

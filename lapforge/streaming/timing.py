@@ -1,4 +1,4 @@
-"""Live tables of the timing feed. They are partitioned by race, so a batch reads and writes only its own races."""
+"""Live tables of the timing feed. A batch reads and writes only the folders that hold its own races."""
 
 from functools import partial
 
@@ -17,6 +17,7 @@ from lapforge.plans.timing.laps import latest_versions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals
 from lapforge.sources.partitioned import LOAD, MergedTable, PartitionedTable
+from lapforge.sources.race_tables import MergedRaces, RaceLoads
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.tables import read_tables
 from lapforge.streaming.job import StreamJob
@@ -137,9 +138,9 @@ class LiveLapTelemetry(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.laps = PartitionedTable(spark, f"{folder}/laps", _BOUNDED_LAP, [*RACE, LOAD])
-        self.samples = PartitionedTable(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int", [*RACE, LOAD])
-        self.figures = MergedTable(spark, f"{folder}/lap_figures", _LAP_FIGURES, RACE, self._add_up, _LAP_GAINS)
+        self.laps = RaceLoads(spark, f"{folder}/laps", _BOUNDED_LAP)
+        self.samples = RaceLoads(spark, f"{folder}/samples", f"{_SAMPLE}, bucket int")
+        self.figures = MergedRaces(spark, f"{folder}/lap_figures", _LAP_FIGURES, self._add_up, _LAP_GAINS)
 
     @staticmethod
     def _add_up(gains: DataFrame) -> DataFrame:
@@ -154,8 +155,8 @@ class LiveLapTelemetry(StreamJob):
         is_lap, is_new = F.col("row_id").isNotNull(), F.col(LOAD) == number
         self.laps.overwrite(batch.where(is_lap), load=number)
         self.samples.overwrite(batch.where(~is_lap), load=number)
-        laps, samples = self.laps.read(), self.samples.read()
-        new_laps, new_samples = laps.where(is_new), samples.where(is_new)
+        new_laps, new_samples = self.laps.read().where(is_new), self.samples.read().where(is_new)
+        laps, samples = self.laps.read_near(new_samples), self.samples.read_near(new_laps)
         # Only the samples near a new lap are read back, so a car's long history is not shuffled again.
         near_new_laps = KeySet(spread_over_buckets(new_laps, *BOUNDS, "bucket").select(*CAR, "bucket"))
         earlier_laps = KeySet(new_samples.select(*CAR)).narrow(laps.where(~is_new))

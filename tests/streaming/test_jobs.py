@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapforge.keys import DRIVER
+from lapforge.sources import race_tables
 from lapforge.sources.partitioned import PartitionedTable
 from lapforge.streaming.inputs import read_stream, replay_table
 from lapforge.streaming.results import LivePitSummary, LiveResults
@@ -180,3 +181,18 @@ def test_a_batch_with_a_late_row_opens_only_the_history_of_its_own_races(spark,
         file.write_bytes(contents[file])
     untouched = {(2021, 1, 1), *((2020, race, 1) for race in range(2, 20))}
     assert set(rows_of(rows, "season", "round", "sample_count")) == {(2020, 1, 2), (2023, 2, 1), *untouched}
+
+
+def race_folders(folder) -> set[str]:
+    return {path.name for path in folder.glob("out/*/season=*/*")}
+
+
+def test_lap_figures_survive_stops_while_their_races_move_into_shared_folders(spark, tmp_path):
+    live, races = Deployment(spark, tmp_path, LiveLapTelemetry), range(race_tables.MAX_RACE_FOLDERS + 1)
+    live.deliver(session_laps=[lap(1, 0, 100, row_id=1000)], car_samples=[sample(10, round=256)])
+    live.run()
+    live.deliver(session_laps=[lap(2, 5, 100, round=race) for race in races])
+    live.deliver(car_samples=[sample(20, round=race) for race in races])
+    expected = [(1, 1, 1), *((race, 2, 1 + (race == 256)) for race in races)]
+    assert_rows(live.run_with_stops().select("round", "lap_number", "sample_count"), expected)
+    assert race_folders(tmp_path) == {"round_group=0", "round_group=1"}
