@@ -16,7 +16,7 @@ from lapforge.plans.timing.lap_reports import leaderboard
 from lapforge.plans.timing.laps import latest_versions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals
-from lapforge.sources.partitioned import LOAD, MergedTable, PartitionedTable
+from lapforge.sources.partitioned import LOAD, MergedTable
 from lapforge.sources.race_tables import MergedRaces, RaceLoads
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.tables import read_tables
@@ -101,9 +101,9 @@ class LiveMinutes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         sample = f"{_SAMPLE}, window_start timestamp_ntz"
-        self.samples = PartitionedTable(spark, f"{folder}/samples", sample, [*RACE, LOAD])
+        self.samples = RaceLoads(spark, f"{folder}/samples", sample)
         latest = partial(keep_last, keys=self._KEY, order=[LOAD])
-        self.minutes = MergedTable(spark, f"{folder}/minutes", _MINUTE, RACE, latest)
+        self.minutes = MergedRaces(spark, f"{folder}/minutes", _MINUTE, latest)
 
     def prepare(self, samples: DataFrame) -> DataFrame:
         timed = samples.withColumn("window_start", minute_start("sampled_at"))
@@ -111,9 +111,9 @@ class LiveMinutes(StreamJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         self.samples.overwrite(batch, load=number)
-        samples = self.samples.read()
-        touched = KeySet(samples.where(F.col(LOAD) == number).select(*self._KEY))
-        distinct = touched.narrow(samples).drop(LOAD).distinct()
+        new_samples = self.samples.read().where(F.col(LOAD) == number)
+        touched = KeySet(new_samples.select(*self._KEY))
+        distinct = touched.narrow(self.samples.read_near(new_samples)).drop(LOAD).distinct()
         minutes = distinct.groupBy(*self._KEY).agg(
             F.count("*").alias("sample_count"),
             F.avg("speed").alias("mean_speed"),

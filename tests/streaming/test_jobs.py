@@ -196,3 +196,20 @@ def test_lap_figures_survive_stops_while_their_races_move_into_shared_folders(sp
     expected = [(1, 1, 1), *((race, 2, 1 + (race == 256)) for race in races)]
     assert_rows(live.run_with_stops().select("round", "lap_number", "sample_count"), expected)
     assert race_folders(tmp_path) == {"round_group=0", "round_group=1"}
+
+
+def test_the_minutes_of_many_races_share_folders_and_still_count_a_resent_sample_once(spark, tmp_path):
+    live, races = Deployment(spark, tmp_path, LiveMinutes), range(race_tables.MAX_RACE_FOLDERS + 1)
+    live.deliver(car_samples=[sample(10, round=race) for race in races])
+    live.run()
+    # The files of the other group are deliberately corrupted, so that opening one would fail.
+    contents = {file: file.read_bytes() for file in tmp_path.glob("out/*/*/round_group=1/**/*.parquet")}
+    assert len(contents) == 3
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    live.deliver(car_samples=[sample(10), sample(20)])
+    rows = live.run()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_rows(rows.select("round", "sample_count"), [(race, 1 + (race == 1)) for race in races])
+    assert race_folders(tmp_path) == {"round_group=0", "round_group=1"}
