@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.keys import LAP, RACE
+from lapforge.keys import LAP
 from lapforge.operators.dedup import keep_last
-from lapforge.sources.partitioned import LOAD, MergedTable
+from lapforge.sources.partitioned import LOAD
+from lapforge.sources.race_tables import MergedRaces
 from lapforge.sources.schemas import SESSION_SCHEMA
 
 ARRIVAL_ORDER = ["received_at", "row_id"]
@@ -31,10 +32,10 @@ def latest_versions(laps: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_last(laps.select(*LAP, *ARRIVAL_ORDER, *columns), LAP, ARRIVAL_ORDER)
 
 
-def open_lap_table(spark: SparkSession, path: str) -> MergedTable:
+def open_lap_table(spark: SparkSession, path: str) -> MergedRaces:
     """The table of each lap's latest version and its number of ``versions``."""
 
     def latest(loaded: DataFrame) -> DataFrame:
         return keep_last(loaded, LAP, ARRIVAL_ORDER, versions=F.count("*"))
 
-    return MergedTable(spark, path, f"{_LAP_VERSION}, versions bigint", RACE, latest, f"{_LAP_VERSION}, {LOAD} string")
+    return MergedRaces(spark, path, f"{_LAP_VERSION}, versions bigint", latest, f"{_LAP_VERSION}, {LOAD} string")

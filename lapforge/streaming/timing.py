@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.values import minute_start
-from lapforge.keys import CAR, LAP, RACE, TIME
+from lapforge.keys import CAR, LAP, TIME
 from lapforge.operators.columns import select_existing, union_by_name
 from lapforge.operators.dedup import keep_last
 from lapforge.operators.joins import KeySet
@@ -16,7 +16,7 @@ from lapforge.plans.timing.lap_reports import leaderboard
 from lapforge.plans.timing.laps import latest_versions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, lap_figures, lap_totals
-from lapforge.sources.partitioned import LOAD, MergedTable
+from lapforge.sources.partitioned import LOAD
 from lapforge.sources.race_tables import MergedRaces, RaceLoads
 from lapforge.sources.schemas import SESSION_SCHEMA
 from lapforge.sources.tables import read_tables
@@ -73,7 +73,7 @@ class LiveLeaderboard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.board = MergedTable(spark, f"{folder}/leaderboard", _BOARD, RACE, self._rank, _TIMED_LAP)
+        self.board = MergedRaces(spark, f"{folder}/leaderboard", _BOARD, self._rank, _TIMED_LAP)
 
     @staticmethod
     def _rank(laps: DataFrame) -> DataFrame:

@@ -213,3 +213,13 @@ def test_the_minutes_of_many_races_share_folders_and_still_count_a_resent_sample
         file.write_bytes(content)
     assert_rows(rows.select("round", "sample_count"), [(race, 1 + (race == 1)) for race in races])
     assert race_folders(tmp_path) == {"round_group=0", "round_group=1"}
+
+
+def test_races_that_share_a_folder_keep_leaderboards_of_their_own(spark, tmp_path):
+    live, races = Deployment(spark, tmp_path, LiveLeaderboard), range(race_tables.MAX_RACE_FOLDERS + 1)
+    live.deliver(session_laps=[lap(1, 0, 90, 80 + race, round=race) for race in races])
+    live.run()
+    live.deliver(session_laps=[lap(1, 0, 90, None, row_id=1000, received_at=LATER)])
+    expected = [(race, micros(80 + race), 1) for race in races if race != 1]
+    assert_rows(live.run().select("round", "best_lap_us", "place"), expected)
+    assert race_folders(tmp_path) == {"round_group=0", "round_group=1"}
