@@ -12,6 +12,7 @@ evenly the work is spread: any cuts give the same answer.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from lapforge.operators.joins import join_with_null_keys
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 SAMPLE_ROWS_PER_SLICE = 32
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,8 @@ class OrderedScan:
     position_type: DataType
     cut_values: Mapping[str, set]
     """For each integer or text key column, its values in the groups that are cut."""
+    tasks: int | None = None
+    """The tasks that sort the table with about ``ROWS_PER_TASK`` rows each at most, unless one per core is enough."""
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedScan:
@@ -131,9 +135,12 @@ class OrderedScan:
         """
         order = [as_column(term) for term in order]
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample_rows = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLE_ROWS_PER_SLICE
+        rows = df.count()
+        needed = math.ceil(rows / ROWS_PER_TASK)
+        tasks = max(needed, partitions) if needed > df.sparkSession.sparkContext.defaultParallelism else None
+        sample_rows = min(max(partitions * SLICES_PER_PARTITION, needed), MAX_SLICES) * SAMPLE_ROWS_PER_SLICE
         terms = [f"term_{place}" for place in range(len(order))]
-        sample = df.sample(sample_rows / max(df.count(), sample_rows), seed=17)
+        sample = df.sample(sample_rows / max(rows, sample_rows), seed=17)
         plain_keys = [name for name, kind in df.dtypes if name in keys and kind in ("int", "bigint", "string")]
         position = ["group_hash", *terms]
         positions = sample.select(_group_hash(keys, order), *order, *plain_keys).toDF(*position, *plain_keys)
@@ -144,7 +151,7 @@ class OrderedScan:
             .collect()
         )
         cut_values = {name: {cut[name] for cut in cuts} for name in plain_keys}
-        return cls(keys, order, [cut[0] for cut in cuts], positions.schema[: len(position)], cut_values)
+        return cls(keys, order, [cut[0] for cut in cuts], positions.schema[: len(position)], cut_values, tasks)
 
     @property
     def has_piles(self) -> bool:

@@ -35,7 +35,14 @@ def spread_over_buckets(intervals: DataFrame, start: str, end: str, name: str) -
 
 
 def interval_join(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, start: str, end: str, how: str = "inner"
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: str,
+    end: str,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair each point with the intervals of its key that hold its ``time``, both bounds included.
 
@@ -43,13 +50,16 @@ def interval_join(
 
     The time bucket is part of the join key. A point therefore meets only the intervals near it, and a hot key
     spreads over many tasks; Spark's skew handling splits a bucket that is still too large. Intervals are copied
-    into their buckets, but points are never copied.
+    into their buckets, but points are never copied. With a number of ``tasks``, Spark neither merges nor splits them,
+    so give one only for points without a hot key.
     """
     # Mixing the key into the bucket gives the join a first sort key that tells most rows apart.
     cell = F.hash(*keys).bitwiseXOR(F.col("_cell"))
     aliases = {key: f"_interval_{key}" for key in ["_cell", *keys]}
     placed = points.withColumn("_cell", bucket_of(time)).withColumn("_cell", cell)
     spread = spread_over_buckets(intervals, start, end, "_cell").withColumn("_cell", cell).withColumnsRenamed(aliases)
+    if tasks:
+        placed, spread = placed.repartition(tasks, *aliases), spread.repartition(tasks, *aliases.values())
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     # Spark's size estimate ignores the copies, so left to itself it could broadcast far more than it means to.
     joined = placed.join(spread.hint("merge"), [*matches, F.col(time).between(F.col(start), F.col(end))], how)

@@ -22,21 +22,23 @@ def lap_time_delta(laps: DataFrame, samples: DataFrame, marks: int = MARKS_PER_L
     """When each timed clean lap passes evenly spaced marks, and how much later than the session's fastest lap.
 
     Integrated distances differ a little from lap to lap, so the marks divide each lap's own length. A lap that
-    covers no distance is left out, and is nobody's reference.
+    covers no distance is left out, and is nobody's reference. A lap stays one row until it has met its reference.
     """
     latest = latest_versions(laps, *BOUNDS, "lap_time_us", is_clean().alias("is_clean"))
     timed = materialize(latest.where("is_clean AND lap_time_us IS NOT NULL"))
     passed = _passing_times(lap_steps(timed, samples), marks)
     passed = passed.join(timed.select("row_id", *LAP, "lap_time_us"), "row_id")
-    fastest = F.min(F.struct("lap_time_us", "row_id", "elapsed_s"))
-    return with_group_values(passed, [*SESSION, "mark_no"], reference=fastest).select(
+    fastest = F.min(F.struct("lap_time_us", "row_id", "times_s"))
+    compared = with_group_values(passed, SESSION, reference=fastest)
+    mark_no = F.col("place") + 1
+    return compared.select("*", F.posexplode("times_s").alias("place", "elapsed_s")).select(
         "row_id",
         *LAP,
-        "mark_no",
-        "distance_m",
+        mark_no.alias("mark_no"),
+        (F.col("length_m") * mark_no / marks).alias("distance_m"),
         "elapsed_s",
         F.col("reference.row_id").alias("reference_row_id"),
-        zero_if_tiny(F.col("elapsed_s") - F.col("reference.elapsed_s"), _MICROSECOND).alias("delta_s"),
+        zero_if_tiny(F.col("elapsed_s") - F.expr("reference.times_s[place]"), _MICROSECOND).alias("delta_s"),
     )
 
 
@@ -64,7 +66,7 @@ def race_gaps(laps: DataFrame) -> DataFrame:
 
 
 def _passing_times(steps: DataFrame, marks: int) -> DataFrame:
-    """For each lap and mark, when the straight lines from the start through the lap's points first reach it."""
+    """Per lap its length and ``times_s``: when the straight lines through its points first reach each mark."""
     steps = steps.where("length_m > 0")
     since_s, since_m = (F.coalesce(name, F.lit(0.0)) for name in ("since_s", "since_m"))
 
@@ -78,7 +80,9 @@ def _passing_times(steps: DataFrame, marks: int) -> DataFrame:
     mark_m = F.col("length_m") * F.col("mark_no") / marks
     share = F.when(mark_m < F.col("distance_m"), (mark_m - since_m) / (F.col("distance_m") - since_m)).otherwise(1)
     elapsed_s = since_s + share * (F.col("time_s") - since_s)
-    return crossings.groupBy("row_id", "mark_no", mark_m.alias("distance_m")).agg(F.min(elapsed_s).alias("elapsed_s"))
+    earliest = (F.expr(f"min(elapsed_s) FILTER (WHERE mark_no = {mark_no})") for mark_no in range(1, marks + 1))
+    times_s = F.array(*earliest).cast("array<double>").alias("times_s")
+    return crossings.withColumn("elapsed_s", elapsed_s).groupBy("row_id", "length_m").agg(times_s)
 
 
 def _earlier_crossings(ended: DataFrame) -> DataFrame:

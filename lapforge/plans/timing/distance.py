@@ -39,10 +39,11 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
 
     if keep_repeats and in_time_order.has_piles:
         # No slice can split a pile of copies, so the sums are taken without them and then looked up.
-        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct()).drop("speed")
+        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct(), in_time_order.tasks).drop("speed")
         traced = lookup(points, sums.join(lap_slices, _LAP_SLICE), _INSTANT)
     else:
-        traced = _sum_within_slices(points if keep_repeats else points.distinct()).join(lap_slices, _LAP_SLICE)
+        sums = _sum_within_slices(points if keep_repeats else points.distinct(), in_time_order.tasks)
+        traced = sums.join(lap_slices, _LAP_SLICE)
     return traced.select(
         *laps.columns,
         *channels,
@@ -60,14 +61,14 @@ def lap_steps(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     points, dense = _sliced_points(laps, samples.select(*CAR, TIME, "speed"), in_time_order)
-    steps = _sum_within_slices(points.distinct() if in_time_order.has_piles else points).select(
+    steps = _sum_within_slices(points.distinct() if in_time_order.has_piles else points, in_time_order.tasks).select(
         *_INSTANT,
         _if_measured("within_m").alias("within_m"),
         F.max(_if_measured("elapsed_us")).over(before_here(_in_slice())).alias("since_us"),
         F.lag("within_m").over(_in_slice()).alias("since_m"),
         F.max(_if_measured("within_m")).over(_throughout(_in_slice())).alias("reach_m"),
     )
-    steps = steps.where("within_m IS NOT NULL").join(_slice_surroundings(dense), _LAP_SLICE, "left")
+    steps = steps.where("within_m IS NOT NULL").join(_slice_surroundings(dense, in_time_order), _LAP_SLICE, "left")
     return steps.na.fill(0.0, "offset_m").select(
         "row_id",
         micros_to_seconds(F.coalesce("since_us", "carried_us")).alias("since_s"),
@@ -119,11 +120,12 @@ def _sliced_points(laps: DataFrame, samples: DataFrame, in_time_order: OrderedSc
     """The channels of all samples by lap, slice and instant, and the speeds of those in cut laps once more."""
     channels = samples.drop(*CAR, TIME).columns
 
-    def matched(cars: Column) -> DataFrame:
-        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN))
+    def matched(cars: Column, tasks: int | None = None) -> DataFrame:
+        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN), tasks=tasks)
         return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
 
-    points = matched(~in_time_order.is_cut()).withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
+    uncut = matched(~in_time_order.is_cut(), in_time_order.tasks)
+    points = uncut.withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
     dense = points.limit(0)
     if in_time_order.cuts:
         dense = materialize(in_time_order.with_slice(matched(in_time_order.is_cut())).select(*_INSTANT, *channels))
@@ -138,20 +140,23 @@ def _lap_slices(laps: DataFrame, dense: DataFrame, in_time_order: OrderedScan) -
     for bound, name in zip(BOUNDS, ("_first", "_last")):
         bounded = in_time_order.with_slice(bounded.withColumn(TIME, F.col(bound)), name)
     slices = bounded.selectExpr(*laps.columns, "explode(sequence(_first, _last)) AS _slice")
-    return slices.join(_slice_offsets(dense).select(*_LAP_SLICE, "offset_m"), _LAP_SLICE, "left")
+    return slices.join(_slice_offsets(dense, in_time_order).select(*_LAP_SLICE, "offset_m"), _LAP_SLICE, "left")
 
 
-def _sum_within_slices(points: DataFrame) -> DataFrame:
+def _sum_within_slices(points: DataFrame, tasks: int | None) -> DataFrame:
     """Add ``within_m``: the distance since the start of an uncut lap, or since the first sample of a slice."""
+    # Spark sizes its tasks by compressed bytes, and would give each of them millions of these narrow rows to sort.
+    if tasks:
+        points = points.repartition(tasks, *_LAP_SLICE)
     since = F.coalesce(F.lag("elapsed_us").over(_in_slice()), F.expr("if(_slice = 0, 0, elapsed_us)"))
     steps = points.withColumn("within_m", _metres_since(since))
     return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(_in_slice())))
 
 
-def _slice_offsets(points: DataFrame) -> DataFrame:
+def _slice_offsets(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """A summary of each slice of a cut lap, with ``offset_m``: the metres from the lap's start to its first sample."""
     slices = (
-        _sum_within_slices(points)
+        _sum_within_slices(points, in_time_order.tasks)
         .groupBy(*_LAP_SLICE)
         .agg(
             F.min("elapsed_us").alias("elapsed_us"),
@@ -168,9 +173,9 @@ def _slice_offsets(points: DataFrame) -> DataFrame:
     )
 
 
-def _slice_surroundings(points: DataFrame) -> DataFrame:
+def _slice_surroundings(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """For each slice of a cut lap: its offset, the last point with a distance before it, and how far the lap gets."""
-    return _slice_offsets(points).select(
+    return _slice_offsets(points, in_time_order).select(
         *_LAP_SLICE,
         "offset_m",
         F.max("last_measured_us").over(before_here(_in_lap())).alias("carried_us"),

@@ -20,10 +20,11 @@ SPAN = [*CAR, *BOUNDS]
 DRIVING_CHANNELS = ["speed", "throttle", "brake"]
 
 
-def samples_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner") -> DataFrame:
+def samples_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
     """One row per sample and lap that holds it. Samples from a session store are not shuffled for it."""
-    join = cell_join if CELL in samples.columns else interval_join
-    return join(samples, laps, CAR, TIME, *BOUNDS, how)
+    if CELL in samples.columns:
+        return cell_join(samples, laps, CAR, TIME, *BOUNDS, how)
+    return interval_join(samples, laps, CAR, TIME, *BOUNDS, how, tasks)
 
 
 def driving_totals(spans: DataFrame, samples: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """The steps of a lap's curve against a plain loop, for laps that are summed whole and in slices."""
 
 import random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapforge.operators import ordered
+from lapforge.plans.timing.comparisons import lap_time_delta
 from lapforge.plans.timing.distance import lap_steps
 from tests.sessions import lap, sample
-from tests.support import assert_rows, final_plan, table
+from tests.support import assert_rows, final_plan, rows_of, table
 
 
 def plain_steps(row_id: int, start: int, end: int, speeds: dict[int, float | None]) -> list[tuple]:
@@ -38,3 +42,22 @@ def test_steps_reach_across_slices_and_stretches_without_speed(spark, copies):
 def test_the_samples_of_a_lap_are_shuffled_and_sorted_once(spark):
     plan = final_plan(lap_steps(table(spark, "session_laps", [lap(1, 0, 9)]), table(spark, "car_samples", [sample(5)])))
     assert plan.count("Exchange hashpartitioning(row_id") == plan.count("Sort [row_id") == 1
+
+
+def test_more_samples_make_more_tasks_rather_than_larger_ones(spark):
+    cars = [str(number) for number in range(50 * spark.sparkContext.defaultParallelism)]
+    speeds = dict.fromkeys(range(1, 11), 36.0)
+    laps = table(spark, "session_laps", [lap(1, 0, 10, driver_number=car) for car in cars])
+    samples = table(spark, "car_samples", [sample(at, 36.0, driver_number=car) for car in cars for at in speeds])
+    with patch.object(ordered, "ROWS_PER_TASK", 100):
+        steps = lap_steps(laps, samples)
+    assert_rows(steps, [step for key in range(1, len(cars) + 1) for step in plain_steps(key, 0, 10, speeds)])
+    assert max(size for _, size in rows_of(steps.groupBy(F.spark_partition_id()).count())) <= 300
+
+
+def test_a_lap_is_one_row_until_it_has_met_its_reference(spark):
+    laps = table(spark, "session_laps", [lap(1, 0, 10, 10), lap(2, 20, 40, 20)])
+    deltas = lap_time_delta(laps, table(spark, "car_samples", [sample(10, 72), sample(40, 36)]), marks=2)
+    expected = [(1, 1, 100.0, 1, 0.0), (1, 2, 200.0, 1, 0.0), (2, 1, 100.0, 1, 5.0), (2, 2, 200.0, 1, 10.0)]
+    assert_rows(deltas.select("row_id", "mark_no", "distance_m", "reference_row_id", "delta_s"), expected)
+    assert spark.read.parquet(*deltas.inputFiles()).count() == 2
