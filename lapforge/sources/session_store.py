@@ -6,6 +6,7 @@ is shuffled once, when it is loaded, and never again by the jobs that match it w
 """
 
 import hashlib
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ LAYOUTS = {
     "weather_readings": ["season", "session_type"],
 }
 IDS_PER_LOAD = 10**12
+SAMPLES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 8192
 
 # An empty file with this name and the number of buckets marks a store. Only that number is needed to read it again.
 _MARKER = "_buckets-"
@@ -35,23 +38,25 @@ _MARKER = "_buckets-"
 class SessionStore:
     """The store in ``folder``, which is begun if there is none.
 
-    The number of ``buckets`` is fixed then, and is the number of tasks that match samples with laps. It defaults to the
-    cores of the cluster. Choose it so that a bucket of all seasons together stays within a few gigabytes.
+    The number of ``buckets`` never changes. To match samples with laps, one task sorts a bucket of all seasons. Unless
+    the number is given, the first load fixes it: one per ``SAMPLES_PER_BUCKET`` of its samples up to ``MAX_BUCKETS``,
+    and at least one per core. Give it yourself if later loads will bring many times more than the first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self._spark = spark
+        self._spark, self._folder = spark, folder
         saved = _saved_buckets(spark, folder)
         if saved and buckets not in (None, saved):
             raise ValueError(f"The store in {folder} has {saved} buckets, not {buckets}")
-        self.buckets = saved or buckets or spark.sparkContext.defaultParallelism
         if not saved:
-            _begin(spark, folder, self.buckets)
+            _require_no_tables(spark, folder)
         self._tables = {
             name: PartitionedTable(spark, f"{folder}/{name}.parquet", f"{SCHEMAS[name]}, load_no int", layout)
             for name, layout in LAYOUTS.items()
         }
-        self._tables["car_samples"] = _BucketedSamples(self._tables["car_samples"], self.buckets)
+        self.buckets: int | None = None
+        if saved or buckets:
+            self._open(saved or buckets)
 
     def load(self, load_no: int, **tables: DataFrame) -> None:
         """Store the rows of some of the ``LAYOUTS`` tables unchanged, marked with ``load_no``.
@@ -59,6 +64,7 @@ class SessionStore:
         In each table they replace all stored rows of the seasons and session types that they bring, and leave the
         files of all others alone. So a load that was stopped, or made twice, is simply made again.
         """
+        self._begin(tables.get("car_samples"))
         with scratch_space(self._spark):
             run_together(self._spark, lambda name: self._tables[name].overwrite(tables[name], load_no=load_no), tables)
 
@@ -75,10 +81,23 @@ class SessionStore:
 
     def read(self, name: str) -> DataFrame:
         """A table with its ``load_no``; samples also have their cells. Filters on the layout open no other files."""
+        self._begin(None)
         rows = self._tables[name].read()
         # A session type is never null, but Spark reads the folder of the empty one as null.
         return rows.na.fill("", ["session_type"]) if "session_type" in rows.columns else rows
 
+    def _begin(self, samples: DataFrame | None) -> None:
+        if self.buckets is None:
+            needed = 0 if samples is None else min(math.ceil(samples.count() / SAMPLES_PER_BUCKET), MAX_BUCKETS)
+            cores = self._spark.sparkContext.defaultParallelism
+            self._open(_saved_buckets(self._spark, self._folder) or max(needed, cores))
+
+    def _open(self, buckets: int) -> None:
+        file_system, marker = locate(self._spark, f"{self._folder}/{_MARKER}{buckets}")
+        file_system.createNewFile(marker)
+        self.buckets = buckets
+        self._tables["car_samples"] = _BucketedSamples(self._tables["car_samples"], buckets)
+
 
 def read_timing_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """``read_tables``, except that the samples of a session store come with their cells and buckets."""
@@ -126,8 +145,6 @@ def _saved_buckets(spark: SparkSession, folder: str) -> int | None:
     return int(markers[0].rsplit(_MARKER, 1)[1]) if markers else None
 
 
-def _begin(spark: SparkSession, folder: str, buckets: int) -> None:
+def _require_no_tables(spark: SparkSession, folder: str) -> None:
     if tables := find_paths(spark, folder, "{" + ",".join(LAYOUTS) + "}.parquet"):
         raise FileExistsError(f"{folder} is not a session store, but already holds {tables[0]}")
-    file_system, marker = locate(spark, f"{folder}/{_MARKER}{buckets}")
-    file_system.createNewFile(marker)

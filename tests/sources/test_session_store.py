@@ -11,6 +11,7 @@ from lapforge.catalog import QUERIES
 from lapforge.operators import temporal
 from lapforge.plans.timing.exports import stored_sessions
 from lapforge.plans.timing.telemetry import samples_to_laps
+from lapforge.sources import session_store
 from lapforge.sources.session_store import LAYOUTS, SessionStore
 from lapforge.sources.tables import read_table
 from tests.sessions import lap, reading, sample, stint
@@ -126,3 +127,14 @@ def test_a_store_keeps_its_buckets_and_is_never_begun_over_plain_tables(spark, s
     (tmp_path / "car_samples.parquet").mkdir()
     with pytest.raises(FileExistsError, match="car_samples"):
         SessionStore(spark, str(tmp_path))
+
+
+def test_a_large_first_load_gets_more_buckets_than_there_are_cores(spark, tmp_path):
+    buckets = 3 * spark.sparkContext.defaultParallelism
+    samples = table(spark, "car_samples", [sample(150, driver_number=str(car)) for car in range(20 * buckets)])
+    with patch.object(session_store, "SAMPLES_PER_BUCKET", 20):
+        SessionStore(spark, str(tmp_path)).load(1, car_samples=samples)
+    store = SessionStore(spark, str(tmp_path))
+    store.load(2, session_laps=table(spark, "session_laps", stint(1)))
+    assert store.buckets == buckets
+    assert_rows(stored_sessions(store).select("sample_rows", "paired_rows"), [(20 * buckets, 1)])
