@@ -8,12 +8,12 @@ from lapforge.keys import CAR, LAP, SESSION, TIME
 from lapforge.operators.columns import in_seconds, select_existing, stack_tables, union_by_name
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup
-from lapforge.paths import make_folder
+from lapforge.paths import literal_path, make_folder
 from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.sessions import EVENT_CONTEXT, EXPORT_SESSIONS, SessionChoice
 from lapforge.plans.timing.telemetry import BOUNDS, lap_totals
 from lapforge.runtime import LoopState, materialize, run_together, scratch_space
-from lapforge.sources.csv_files import write_csv
+from lapforge.sources.csv_files import read_csv_by_name, write_csv
 from lapforge.sources.publishing import published_together
 from lapforge.sources.session_store import SessionStore
 
@@ -111,26 +111,31 @@ def export_sessions(
 ) -> DataFrame:
     """Save ``laps``, ``telemetry`` and ``weather`` as CSV folders and return the rows saved per session.
 
-    An empty table is not written. Each table is computed once, as Parquet, which is then both counted and saved.
-    No table is replaced until all are written.
+    An empty table is not written. Each table goes straight to its files, and is counted from them, so that no second
+    copy is stored. No table is replaced until all are written.
     """
     # Only the report outlives the scratch space.
     spark, report = laps.sparkSession, LoopState()
     make_folder(spark, output_dir)
-    with scratch_space(spark), published_together(spark):
+    with scratch_space(spark):
         tables = {
             "laps": lap_table(schedule, laps, sessions),
             "telemetry": telemetry_table(schedule, laps, samples, sessions),
             "weather": weather_table(schedule, weather, sessions),
         }
 
-        def save(name: str) -> DataFrame:
-            rows = materialize(tables[name])
-            if not rows.isEmpty():
-                write_csv(rows, f"{output_dir}/{name}")
-            return rows
+        def save(name: str) -> int:
+            return write_csv(tables[name], f"{output_dir}/{name}", unless_empty=True)
 
-        saved = dict(zip(("lap_rows", "telemetry_rows", "weather_rows"), run_together(spark, save, tables)))
+        with published_together(spark):
+            written = dict(zip(tables, run_together(spark, save, tables)))
+
+        def reread(name: str) -> DataFrame:
+            paths = [literal_path(f"{output_dir}/{name}")] if written[name] else []
+            # A session type is never null, but the empty one reads back as null.
+            return read_csv_by_name(spark, paths, tables[name].select(*SESSION).schema).na.fill("")
+
+        saved = dict(zip(("lap_rows", "telemetry_rows", "weather_rows"), run_together(spark, reread, tables)))
         return report.advance(rows_per_session(**saved))
 
 
