@@ -29,7 +29,7 @@ class RaceLoads(PartitionedTable):
 
     def is_grouped(self) -> bool:
         """Whether the races share their folders."""
-        return _has_folders(self._grouped)
+        return bool(_folders(self._grouped))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """``read`` without the shared folders that hold none of the races of ``rows``.
@@ -42,12 +42,12 @@ class RaceLoads(PartitionedTable):
 
     def overwrite(self, rows: DataFrame, **constants: int | str) -> None:
         if not self.is_grouped():
-            stored = self.read()
-            if rows.select(*RACE).union(stored.select(*RACE)).distinct().count() <= MAX_RACE_FOLDERS:
+            stored, races = _folders(self), rows.select(*RACE).distinct().take(MAX_RACE_FOLDERS + 1)
+            if len(stored | {f"season={race.season}/round={race.round}" for race in races}) <= MAX_RACE_FOLDERS:
                 super().overwrite(rows, **constants)
                 return
-            if _has_folders(self):
-                _lay_out(self._grouped, with_round_group(stored))
+            if stored:
+                _lay_out(self._grouped, with_round_group(self.read()))
         self._grouped.overwrite(with_round_group(rows), **constants)
 
 
@@ -78,7 +78,7 @@ class MergedRaces(MergedTable):
     def recompute(self, load: int | str) -> None:
         if not self.loads.is_grouped():
             super().recompute(load)
-        elif _has_folders(self):
+        elif _folders(self):
             _lay_out(self._grouped, self._combine_groups(self.loads.read()))
         else:
             self._grouped.recompute(load)
@@ -91,9 +91,10 @@ def _grouped_schema(schema: str) -> str:
     return f"{schema}, round_group bigint"
 
 
-def _has_folders(table: PartitionedTable) -> bool:
+def _folders(table: PartitionedTable) -> set[str]:
     pattern = "/".join(f"{name}=*" for name in table.partition_by if name != LOAD)
-    return bool(find_paths(table.spark, published_path(table.spark, table.path), pattern))
+    paths = find_paths(table.spark, published_path(table.spark, table.path), pattern)
+    return {"/".join(path.split("/")[-2:]) for path in paths}
 
 
 def _lay_out(table: PartitionedTable, rows: DataFrame) -> None:
