@@ -39,10 +39,10 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
 
     if keep_repeats and in_time_order.has_piles:
         # No slice can split a pile of copies, so the sums are taken without them and then looked up.
-        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct(), in_time_order.tasks).drop("speed")
+        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct(), in_time_order).drop("speed")
         traced = lookup(points, sums.join(lap_slices, _LAP_SLICE), _INSTANT)
     else:
-        sums = _sum_within_slices(points if keep_repeats else points.distinct(), in_time_order.tasks)
+        sums = _sum_within_slices(points if keep_repeats else points.distinct(), in_time_order)
         traced = sums.join(lap_slices, _LAP_SLICE)
     return traced.select(
         *laps.columns,
@@ -61,7 +61,7 @@ def lap_steps(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     points, dense = _sliced_points(laps, samples.select(*CAR, TIME, "speed"), in_time_order)
-    steps = _sum_within_slices(points.distinct() if in_time_order.has_piles else points, in_time_order.tasks).select(
+    steps = _sum_within_slices(points.distinct() if in_time_order.has_piles else points, in_time_order).select(
         *_INSTANT,
         _if_measured("within_m").alias("within_m"),
         F.max(_if_measured("elapsed_us")).over(before_here(_in_slice())).alias("since_us"),
@@ -143,11 +143,12 @@ def _lap_slices(laps: DataFrame, dense: DataFrame, in_time_order: OrderedScan) -
     return slices.join(_slice_offsets(dense, in_time_order).select(*_LAP_SLICE, "offset_m"), _LAP_SLICE, "left")
 
 
-def _sum_within_slices(points: DataFrame, tasks: int | None) -> DataFrame:
+def _sum_within_slices(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """Add ``within_m``: the distance since the start of an uncut lap, or since the first sample of a slice."""
     # Spark sizes its tasks by compressed bytes, and would give each of them millions of these narrow rows to sort.
-    if tasks:
-        points = points.repartition(tasks, *_LAP_SLICE)
+    # Without cuts the slice is a constant, which Spark drops from the window's key; it would then shuffle again.
+    if in_time_order.tasks:
+        points = points.repartition(in_time_order.tasks, *(_LAP_SLICE if in_time_order.cuts else ["row_id"]))
     since = F.coalesce(F.lag("elapsed_us").over(_in_slice()), F.expr("if(_slice = 0, 0, elapsed_us)"))
     steps = points.withColumn("within_m", _metres_since(since))
     return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(_in_slice())))
@@ -156,7 +157,7 @@ def _sum_within_slices(points: DataFrame, tasks: int | None) -> DataFrame:
 def _slice_offsets(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
     """A summary of each slice of a cut lap, with ``offset_m``: the metres from the lap's start to its first sample."""
     slices = (
-        _sum_within_slices(points, in_time_order.tasks)
+        _sum_within_slices(points, in_time_order)
         .groupBy(*_LAP_SLICE)
         .agg(
             F.min("elapsed_us").alias("elapsed_us"),
