@@ -18,7 +18,7 @@ from lapforge.plans.results.publication import publish_results
 from lapforge.plans.timing.reimport import ExportNames, features_from_export, join_exported_sessions
 from lapforge.plans.timing.sessions import FEATURE_SESSIONS, SessionChoice
 from lapforge.runtime import build_session, materialize, scratch_space
-from lapforge.sources.csv_files import write_csv
+from lapforge.sources.csv_files import COMPRESSIONS, write_csv
 from lapforge.sources.csv_scans import FILE_ORDER
 from lapforge.sources.imports import import_defects, import_table
 from lapforge.sources.schemas import SCHEMAS
@@ -162,6 +162,8 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         parser.add_argument("--features", help="a saved feature table, Parquet or CSV, in place of the telemetry")
     if "model" in parameters:
         parser.add_argument("--model", help="a saved model to score with, in place of fitting one")
+    if "compression" in parameters:
+        parser.add_argument("--compression", choices=COMPRESSIONS, help="default: gzip beyond about a million rows")
     if "strict_dates" in parameters:
         _add_strict_option(parser)
     parser.add_argument("--save", metavar="PATH", help="a new folder for the rows; without it the first are shown")
@@ -189,7 +191,8 @@ def _chosen_sessions(args: argparse.Namespace) -> SessionChoice:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save and exists(spark, args.save):
         raise SystemExit(f"{args.save} already exists")
-    options = {name: getattr(args, name) for name in ("delivery", "features", "model", "strict_dates") if name in args}
+    passed_on = ("delivery", "features", "model", "compression", "strict_dates")
+    options = {name: getattr(args, name) for name in passed_on if name in args}
     if "output" in args:
         options["output_dir"] = args.output
     if "session_types" in args:

@@ -17,6 +17,8 @@ CELL, LANE = "time_cell", "time_lane"
 CELL_SCHEMA = f"{CELL} bigint, {LANE} int"
 MAX_CELL_ROWS = 2_000_000
 
+TASK = "_task"
+
 
 def bucket_of(time: str) -> Column:
     """The bucket that an instant falls in. Bucket numbers wrap around like a clock face."""
@@ -34,6 +36,14 @@ def spread_over_buckets(intervals: DataFrame, start: str, end: str, name: str) -
     return spread.withColumn(name, (bucket_of(start) + F.col(name)) % BUCKETS_PER_TURN)
 
 
+def deal_by_key(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """``df`` in a number of ``tasks``, with all rows of a key in the same one, and its number as ``TASK``.
+
+    Windows, groups and joins of tables dealt alike need no further shuffle if ``TASK`` is among their keys.
+    """
+    return df.withColumn(TASK, F.pmod(F.hash(*keys), F.lit(tasks))).repartitionById(tasks, F.col(TASK))
+
+
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -50,16 +60,16 @@ def interval_join(
 
     The time bucket is part of the join key. A point therefore meets only the intervals near it, and a hot key
     spreads over many tasks; Spark's skew handling splits a bucket that is still too large. Intervals are copied
-    into their buckets, but points are never copied. With a number of ``tasks``, Spark neither merges nor splits them,
-    so give one only for points without a hot key.
+    into their buckets, but points are never copied. With a number of ``tasks``, the pairs come as from ``deal_by_key``.
+    A key is then never split, so give one only for points without a hot key.
     """
     # Mixing the key into the bucket gives the join a first sort key that tells most rows apart.
     cell = F.hash(*keys).bitwiseXOR(F.col("_cell"))
+    if tasks:
+        points, intervals, keys = deal_by_key(points, keys, tasks), deal_by_key(intervals, keys, tasks), [*keys, TASK]
     aliases = {key: f"_interval_{key}" for key in ["_cell", *keys]}
     placed = points.withColumn("_cell", bucket_of(time)).withColumn("_cell", cell)
     spread = spread_over_buckets(intervals, start, end, "_cell").withColumn("_cell", cell).withColumnsRenamed(aliases)
-    if tasks:
-        placed, spread = placed.repartition(tasks, *aliases), spread.repartition(tasks, *aliases.values())
     matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     # Spark's size estimate ignores the copies, so left to itself it could broadcast far more than it means to.
     joined = placed.join(spread.hint("merge"), [*matches, F.col(time).between(F.col(start), F.col(end))], how)

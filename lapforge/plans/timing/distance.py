@@ -8,6 +8,7 @@ from lapforge.keys import CAR, SESSION, TIME
 from lapforge.operators.dedup import keep_first
 from lapforge.operators.joins import lookup, with_group_values
 from lapforge.operators.ordered import OrderedScan, before_here, up_to_here
+from lapforge.operators.temporal import TASK, deal_by_key
 from lapforge.plans.timing.laps import is_clean
 from lapforge.plans.timing.telemetry import BOUNDS, SPAN, samples_to_laps
 from lapforge.runtime import materialize
@@ -15,6 +16,7 @@ from lapforge.runtime import materialize
 KMH_PER_METRE_PER_SECOND = 3.6
 SEGMENT_METRES = 200
 
+_WHOLE_LAP = ["row_id", TASK]
 _LAP_SLICE = ["row_id", "_slice"]
 _INSTANT = [*_LAP_SLICE, "elapsed_us"]
 
@@ -28,22 +30,17 @@ def trace_laps(laps: DataFrame, samples: DataFrame, keep_repeats: bool = True) -
     The lap of an ordinary car is summed in one piece, and a densely logged lap in many slices side by side.
     Samples travel with just their lap's id. The lap's other columns are joined after the sum, on the same
     partitioning, so they are neither shuffled nor sorted once per sample. Every sample meets the laps once: those
-    of densely logged cars, which are needed twice, are matched apart from the rest and kept.
+    of densely logged cars, which are needed twice, are matched apart from the rest and kept. A car with a large share
+    of the laps goes the same way, so that its laps spread over the tasks.
     """
     in_time_order = OrderedScan.fit(samples, CAR, [TIME])
     channels = samples.drop(*CAR, TIME).columns
-    points, dense = _sliced_points(laps, samples, in_time_order)
-    lap_slices = laps.withColumns({"_slice": F.lit(0), "offset_m": F.lit(None)})
-    if in_time_order.cuts:
-        lap_slices = _lap_slices(laps, dense, in_time_order)
-
-    if keep_repeats and in_time_order.has_piles:
-        # No slice can split a pile of copies, so the sums are taken without them and then looked up.
-        sums = _sum_within_slices(points.select(*_INSTANT, "speed").distinct(), in_time_order).drop("speed")
-        traced = lookup(points, sums.join(lap_slices, _LAP_SLICE), _INSTANT)
-    else:
-        sums = _sum_within_slices(points if keep_repeats else points.distinct(), in_time_order)
-        traced = sums.join(lap_slices, _LAP_SLICE)
+    in_lap_order = OrderedScan.fit(laps, CAR, ["row_id"])
+    is_hot = in_time_order.is_cut() | in_lap_order.is_cut()
+    traced = _trace_by_car(laps.where(~is_hot), samples.where(~is_hot), in_time_order.tasks, keep_repeats)
+    if in_time_order.cuts or in_lap_order.cuts:
+        sliced = _trace_by_slice(laps.where(is_hot), samples.where(is_hot), in_time_order, keep_repeats)
+        traced = traced.unionByName(sliced)
     return traced.select(
         *laps.columns,
         *channels,
@@ -116,22 +113,55 @@ def _throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sliced_points(laps: DataFrame, samples: DataFrame, in_time_order: OrderedScan) -> tuple[DataFrame, DataFrame]:
-    """The channels of all samples by lap, slice and instant, and the speeds of those in cut laps once more."""
-    channels = samples.drop(*CAR, TIME).columns
+def _matched(laps: DataFrame, samples: DataFrame, tasks: int | None = None) -> DataFrame:
+    pairs = samples_to_laps(samples, laps.select("row_id", *SPAN), tasks=tasks)
+    return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
+
+
+def _trace_by_car(laps: DataFrame, samples: DataFrame, tasks: int | None, keep_repeats: bool) -> DataFrame:
+    """``_trace_by_slice`` for cars that fit into a task. One shuffle serves the match, the sum and the last join."""
+    tasks = tasks or laps.sparkSession.sparkContext.defaultParallelism
+    points = _matched(laps, samples, tasks).select(*_WHOLE_LAP, "elapsed_us", *samples.drop(*CAR, TIME).columns)
+    in_whole_lap = Window.partitionBy(*_WHOLE_LAP).orderBy("elapsed_us")
+    sums = _sum_along(points if keep_repeats else points.distinct(), in_whole_lap, F.lit(0))
+    traced = sums.join(deal_by_key(laps, CAR, tasks).hint("merge"), _WHOLE_LAP)
+    return traced.drop(TASK).withColumn("offset_m", F.lit(0.0))
 
-    def matched(cars: Column, tasks: int | None = None) -> DataFrame:
-        pairs = samples_to_laps(samples.where(cars), laps.where(cars).select("row_id", *SPAN), tasks=tasks)
-        return pairs.withColumn("elapsed_us", F.try_subtract(TIME, "lap_start_us"))
 
-    uncut = matched(~in_time_order.is_cut(), in_time_order.tasks)
-    points = uncut.withColumn("_slice", F.lit(0)).select(*_INSTANT, *channels)
+def _trace_by_slice(laps: DataFrame, samples: DataFrame, in_time_order: OrderedScan, keep_repeats: bool) -> DataFrame:
+    """Each lap row with each of its samples, the ``offset_m`` of the sample's slice and the metres ``within_m`` it."""
+    points = _dense_points(laps, samples, in_time_order)
+    speeds = _speeds(points, in_time_order)
+    lap_slices = _lap_slices(laps, speeds.where("_slice > 0"), in_time_order)
+    if keep_repeats and in_time_order.has_piles:
+        # No slice can split a pile of copies, so the sums are taken without them and then looked up.
+        sums = _sum_within_slices(speeds, in_time_order).drop("speed")
+        return lookup(points, sums.join(lap_slices, _LAP_SLICE), _INSTANT).drop("_slice")
+    sums = _sum_within_slices(points if keep_repeats else points.distinct(), in_time_order)
+    return sums.join(lap_slices, _LAP_SLICE).drop("_slice")
+
+
+def _dense_points(laps: DataFrame, samples: DataFrame, in_time_order: OrderedScan) -> DataFrame:
+    """The channels of the samples by lap, slice and instant, kept for more than one use."""
+    pairs = in_time_order.with_slice(_matched(laps, samples))
+    return materialize(pairs.select(*_INSTANT, *samples.drop(*CAR, TIME).columns))
+
+
+def _speeds(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:
+    speeds = points.select(*_INSTANT, "speed")
+    return speeds.distinct() if in_time_order.has_piles else speeds
+
+
+def _sliced_points(laps: DataFrame, samples: DataFrame, in_time_order: OrderedScan) -> tuple[DataFrame, DataFrame]:
+    """The channels of all samples by lap, slice and instant, and the speeds of those in cut laps once more."""
+    is_cut = in_time_order.is_cut()
+    uncut = _matched(laps.where(~is_cut), samples.where(~is_cut), in_time_order.tasks)
+    points = uncut.withColumn("_slice", F.lit(0)).select(*_INSTANT, *samples.drop(*CAR, TIME).columns)
     dense = points.limit(0)
     if in_time_order.cuts:
-        dense = materialize(in_time_order.with_slice(matched(in_time_order.is_cut())).select(*_INSTANT, *channels))
+        dense = _dense_points(laps.where(is_cut), samples.where(is_cut), in_time_order)
         points = points.union(dense)
-    speeds = dense.select(*_INSTANT, "speed")
-    return points, speeds.distinct() if in_time_order.has_piles else speeds
+    return points, _speeds(dense, in_time_order)
 
 
 def _lap_slices(laps: DataFrame, dense: DataFrame, in_time_order: OrderedScan) -> DataFrame:
@@ -149,9 +179,12 @@ def _sum_within_slices(points: DataFrame, in_time_order: OrderedScan) -> DataFra
     # Without cuts the slice is a constant, which Spark drops from the window's key; it would then shuffle again.
     if in_time_order.tasks:
         points = points.repartition(in_time_order.tasks, *(_LAP_SLICE if in_time_order.cuts else ["row_id"]))
-    since = F.coalesce(F.lag("elapsed_us").over(_in_slice()), F.expr("if(_slice = 0, 0, elapsed_us)"))
-    steps = points.withColumn("within_m", _metres_since(since))
-    return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(_in_slice())))
+    return _sum_along(points, _in_slice(), F.expr("if(_slice = 0, 0, elapsed_us)"))
+
+
+def _sum_along(points: DataFrame, window: WindowSpec, start_us: Column) -> DataFrame:
+    steps = points.withColumn("within_m", _metres_since(F.coalesce(F.lag("elapsed_us").over(window), start_us)))
+    return steps.withColumn("within_m", F.sum("within_m").over(up_to_here(window)))
 
 
 def _slice_offsets(points: DataFrame, in_time_order: OrderedScan) -> DataFrame:

@@ -38,6 +38,9 @@ LAP_DURATIONS = {
     "pit_out_us": "pit_out_time",
 }
 
+# The rows that a spreadsheet can hold.
+MAX_PLAIN_ROWS = 2**20
+
 _CONTEXT = [*SESSION, *EVENT_CONTEXT]
 _ENTRY_KEY = [*SESSION, "driver_code"]
 
@@ -101,6 +104,15 @@ def stored_sessions(store: SessionStore) -> DataFrame:
     )
 
 
+def export_compression(*inputs: DataFrame, sessions: SessionChoice = EXPORT_SESSIONS) -> str:
+    """How to pack the export of some timing tables: with gzip if one has more than ``MAX_PLAIN_ROWS`` to offer.
+
+    Every exported row spells out its event, and every sample its driver and team too, so plain files are many times
+    the size of their source. A small export stays plain all the same, to be opened as it is.
+    """
+    return "gzip" if any(sessions.prune(rows).count() > MAX_PLAIN_ROWS for rows in inputs) else "none"
+
+
 def export_sessions(
     schedule: DataFrame,
     laps: DataFrame,
@@ -108,14 +120,17 @@ def export_sessions(
     weather: DataFrame,
     output_dir: str,
     sessions: SessionChoice = EXPORT_SESSIONS,
+    compression: str | None = None,
 ) -> DataFrame:
     """Save ``laps``, ``telemetry`` and ``weather`` as CSV folders and return the rows saved per session.
 
     An empty table is not written. Each table goes straight to its files, and is counted from them, so that no second
-    copy is stored. No table is replaced until all are written.
+    copy is stored. No table is replaced until all are written. Without a ``compression``, ``export_compression``
+    chooses one for all three.
     """
     # Only the report outlives the scratch space.
     spark, report = laps.sparkSession, LoopState()
+    compression = compression or export_compression(samples, laps, weather, sessions=sessions)
     make_folder(spark, output_dir)
     with scratch_space(spark):
         tables = {
@@ -125,7 +140,7 @@ def export_sessions(
         }
 
         def save(name: str) -> int:
-            return write_csv(tables[name], f"{output_dir}/{name}", unless_empty=True)
+            return write_csv(tables[name], f"{output_dir}/{name}", unless_empty=True, compression=compression)
 
         with published_together(spark):
             written = dict(zip(tables, run_together(spark, save, tables)))

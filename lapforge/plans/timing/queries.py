@@ -124,11 +124,15 @@ def telemetry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sessions: SessionChoice = EXPORT_SESSIONS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sessions: SessionChoice = EXPORT_SESSIONS,
+    compression: str | None = None,
 ) -> DataFrame:
     """Export laps, telemetry and weather as CSV and report the rows per session."""
     inputs = read_tables(spark, data_dir, "event_schedule", "session_laps", "car_samples", "weather_readings")
-    return exports.export_sessions(*inputs, output_dir or new_folder(spark, "export"), sessions)
+    return exports.export_sessions(*inputs, output_dir or new_folder(spark, "export"), sessions, compression)
 
 
 def lap_export(

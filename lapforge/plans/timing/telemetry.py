@@ -12,7 +12,7 @@ from lapforge.keys import CAR, LAP, TIME
 from lapforge.operators.columns import select_existing
 from lapforge.operators.joins import lookup
 from lapforge.operators.ordered import OrderedScan, greatest_before
-from lapforge.operators.temporal import CELL, LANE, cell_join, interval_join
+from lapforge.operators.temporal import CELL, LANE, cell_join, deal_by_key, interval_join
 from lapforge.plans.timing.laps import latest_versions
 
 BOUNDS = ["lap_start_us", "lap_end_us"]
@@ -21,9 +21,13 @@ DRIVING_CHANNELS = ["speed", "throttle", "brake"]
 
 
 def samples_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
-    """One row per sample and lap that holds it. Samples from a session store are not shuffled for it."""
+    """One row per sample and lap that holds it. Samples from a session store are not shuffled for it.
+
+    With a number of ``tasks``, the rows come dealt out by car, as from ``deal_by_key``.
+    """
     if CELL in samples.columns:
-        return cell_join(samples, laps, CAR, TIME, *BOUNDS, how)
+        pairs = cell_join(samples, laps, CAR, TIME, *BOUNDS, how)
+        return deal_by_key(pairs, CAR, tasks) if tasks else pairs
     return interval_join(samples, laps, CAR, TIME, *BOUNDS, how, tasks)
 
 

@@ -17,6 +17,7 @@ from lapforge.sources.csv_scans import MISFIT, QUOTING, survey_files
 from lapforge.sources.publishing import publish, published_path
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+COMPRESSIONS = ("none", "gzip")
 
 _WRITING = {
     **QUOTING,
@@ -28,17 +29,21 @@ _WRITING = {
 }
 
 
-def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False, unless_empty: bool = False) -> int:
+def write_csv(
+    df: DataFrame, path: str, byte_order_mark: bool = False, unless_empty: bool = False, compression: str = "none"
+) -> int:
     """``publish`` a CSV folder in place of earlier output, and return the number of rows.
 
     Lists, maps and structs become JSON text, and the files of a sorted table follow its order. ``byte_order_mark``
-    starts each file with the mark that spreadsheets need to recognize UTF-8.
+    starts each file with the mark that spreadsheets need to recognize UTF-8. ``compression`` is one of
+    ``COMPRESSIONS``; a gzip file ends in ``.csv.gz`` and unpacks to the very bytes of the plain one.
     """
     nested = [field.name for field in df.schema if isinstance(field.dataType, NESTED)]
     flat = df.withColumns({name: F.to_json(quoted(name)) for name in nested}) if nested else df
     if byte_order_mark:
         flat = flat.withColumnRenamed(flat.columns[0], BYTE_ORDER_MARK + flat.columns[0])
-    return publish(flat, path, lambda rows, folder: rows.write.options(**_WRITING).csv(folder), unless_empty)
+    options = _WRITING | {"compression": compression}
+    return publish(flat, path, lambda rows, folder: rows.write.options(**options).csv(folder), unless_empty)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:

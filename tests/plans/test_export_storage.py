@@ -1,11 +1,20 @@
-"""What an export stores besides its CSV tables."""
+"""What an export shuffles and stores."""
 
+import gzip
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import functions as F
+
 from lapforge import runtime
+from lapforge.cli import main
+from lapforge.plans.timing import exports
+from lapforge.plans.timing.distance import trace_laps
 from lapforge.plans.timing.queries import session_export
-from tests.sessions import event, lap, sample
-from tests.support import assert_rows, csv_rows, write_tables
+from lapforge.plans.timing.reimport import join_exported_sessions
+from lapforge.sources.tables import read_tables
+from tests.sessions import event, lap, reading, sample, stint
+from tests.support import assert_rows, csv_rows, rows_of, settings, table, write_tables
 
 
 def test_the_telemetry_is_stored_only_as_csv(spark, tmp_path):
@@ -16,3 +25,42 @@ def test_the_telemetry_is_stored_only_as_csv(spark, tmp_path):
     assert_rows(report, [(2023, 1, "FP2", 1, 2, 0)])
     assert [row["team"] for row in csv_rows(tmp_path / "an [export]" / "telemetry")] == ["Two\nlines"] * 2
     assert not any("distance_m" in call.args[0].columns for call in store.call_args_list)
+
+
+def test_a_large_export_is_packed_and_holds_the_same_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_PLAIN_ROWS", 19)
+    rows = {"session_laps": [lap(1, 0, 90, team='Zoë, "two"\nlines')], "weather_readings": [reading(0, track_temp=30)]}
+    folder = write_tables(tmp_path / "in", event_schedule=[event()], car_samples=list(map(sample, range(20))), **rows)
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    assert_rows(session_export(spark, folder, str(packed)), [(2023, 1, "FP2", 1, 20, 1)])
+    main(["run", "session_export", "--input", folder, "--output", str(plain), "--compression", "none"])
+    assert not list(packed.glob("*/*.csv"))
+    for name in ("laps", "telemetry", "weather"):
+        texts = [gzip.decompress(file.read_bytes()) for file in sorted(packed.glob(f"{name}/*.csv.gz"))]
+        assert texts and texts == [file.read_bytes() for file in sorted(plain.glob(f"{name}/*.csv"))]
+    joined = join_exported_sessions(spark, str(packed))
+    assert rows_of(joined, "team", "telemetry_rows", "track_temp") == [('Zoë, "two"\nlines', 20, 30.0)]
+
+
+@pytest.mark.parametrize("keep_repeats", [True, False])
+def test_the_samples_of_ordinary_cars_are_shuffled_once(spark, tmp_path, capsys, keep_repeats):
+    laps = stint(2) + stint(1, driver_number="8")
+    samples = [sample(at, speed=36) for at in (110, 190, 190, 200, 290)] + [sample(150, speed=72, driver_number="8")]
+    folder = write_tables(tmp_path, session_laps=laps, car_samples=samples)
+    expected = [(1, 100.0), (1, 900.0), (1, 900.0), (1, 1000.0), (2, 0.0), (2, 900.0), (3, 1000.0)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        traced = trace_laps(*read_tables(spark, folder, "session_laps", "car_samples"), keep_repeats)
+        traced.explain("formatted")
+        assert_rows(traced.select("row_id", "distance_m"), expected if keep_repeats else set(expected))
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert sum("throttle" in step for step in shuffles) == 1
+
+
+def test_the_laps_of_a_car_with_very_many_are_spread_over_tasks(spark):
+    laps = table(spark, "session_laps", [lap(1, 0, 10)] * 200 + [lap(1, 0, 10, driver_number="8")])
+    samples = table(spark, "car_samples", [sample(at, speed=36, driver_number=car) for car in "78" for at in (2, 5)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        traced = trace_laps(laps, samples).select("row_id", "distance_m", F.spark_partition_id().alias("task"))
+        traced = runtime.materialize(traced)
+    assert_rows(traced.drop("task"), [(row_id, metres) for row_id in range(1, 202) for metres in (20.0, 50.0)])
+    assert max(size for _, size in rows_of(traced.groupBy("task").count())) <= 100
